@@ -48,7 +48,9 @@ def _haversine(lat_apart: str, lon_apart: str, lat_a: str, lat_b: str) -> Column
 
 def metres_between(lat_a: str, lon_a: str, lat_b: str, lon_b: str) -> Column:
     """The distance between the positions in the named columns."""
-    return _haversine(f"{lat_b} - {lat_a}", f"{lon_b} - {lon_a}", lat_a, lat_b)
+    apart = _haversine(f"{lat_b} - {lat_a}", f"{lon_b} - {lon_a}", lat_a, lat_b)
+    # Most sightings are of parked vehicles, for which this spares the trigonometry.
+    return F.when(F.expr(f"{lat_a} = {lat_b} AND {lon_a} = {lon_b}"), 0.0).otherwise(apart)
 
 
 def least_metres(a: Extent, b: Extent) -> Column:
@@ -71,11 +73,16 @@ def most_metres(a: Extent, b: Extent) -> Column:
     return bound + _SLACK
 
 
-def cells_near(extent: Extent, metres: float, width: float) -> tuple[Column, Column]:
-    """The rows and the columns, in a grid of `width` degrees, that lie within `metres` of `extent`."""
-    north_south = f"{(metres + _SLACK) / METRES_PER_DEGREE}D"
+def margins(extent: Extent, metres: str) -> tuple[str, str]:
+    """SQL for the degrees of latitude and longitude that cover a distance from all of `extent`."""
+    north_south = f"(({metres} + {_SLACK}) / {METRES_PER_DEGREE}D)"
     poleward = f"least(greatest({extent.north}, -{extent.south}) + {north_south}, 90D)"
-    east_west = f"least({north_south} / cos(radians({poleward})), 180D)"
+    return north_south, f"least({north_south} / cos(radians({poleward})), 180D)"
+
+
+def cells_near(extent: Extent, metres: float, width: float) -> tuple[Column, Column]:
+    """The rows and the columns of a grid of `width` degrees within `metres` of `extent`."""
+    north_south, east_west = margins(extent, f"{float(metres)}D")
 
     def cells(low: str, high: str, margin: str) -> Column:
         first, last = f"({low} - {margin}) / {width}D", f"({high} + {margin}) / {width}D"

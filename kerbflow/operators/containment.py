@@ -39,9 +39,13 @@ _HITS = f"""filter(
     hit -> coalesce(hit.inside, true))"""
 
 # Rings are listed from the last feature to the first, so the first outer ring that holds is wanted.
-_WINNER = """slice(filter(hits, hit -> hit.ring.ring_idx = 0 AND NOT exists(hits, other ->
+_WINNER = """get(filter(hits, hit -> hit.ring.ring_idx = 0 AND NOT exists(hits, other ->
     other.ring.feature_idx = hit.ring.feature_idx AND (other.inside IS NULL
-        OR other.ring.part_idx = hit.ring.part_idx AND other.ring.ring_idx > 0))), 1, 1)"""
+        OR other.ring.part_idx = hit.ring.part_idx AND other.ring.ring_idx > 0))), 0).ring"""
+
+# Whether the cell's last feature covers all of it, so that no point there needs a test.
+_IS_COVERED = """forall(rings, r -> r.ring.feature_idx < rings[0].ring.feature_idx
+    OR r.ring.ring_idx = 0 AND size(r.edges) = 0)"""
 
 
 def city_zones(features: DataFrame) -> DataFrame:
@@ -60,7 +64,8 @@ class ZoneIndex:
     def build(cls, zones: DataFrame, cells_per_degree: float = CELLS_PER_DEGREE) -> "ZoneIndex":
         """Index `zones`, which have `feature_idx`, `qname`, `qnr` and a `polygon` in degrees."""
         # Every later step groups within a grid row, so this is the only shuffle.
-        edges = _edges_by_cell(zones, cells_per_degree).repartition("cell_y")
+        cores = zones.sparkSession.sparkContext.defaultParallelism
+        edges = _edges_by_cell(zones, cells_per_degree).repartition(cores, "cell_y")
         return cls(measured_lookup(_rings_by_cell(edges)), cells_per_degree)
 
     @classmethod
@@ -79,11 +84,12 @@ class ZoneIndex:
             f"{_cell('lon', self.cells_per_degree)} AS cell_x",
             f"{_cell('lat', self.cells_per_degree)} AS cell_y",
         )
+        # Unpacked by a generator, so that later filters on the zone do not repeat the test.
+        zone = f"if(rings IS NULL, array(covering), transform(array({_HITS}), hits -> {_WINNER}))"
         return (
             placed.join(self.cells, ["cell_x", "cell_y"], "left")
-            .selectExpr("*", f"{_HITS} AS hits")
-            .selectExpr("*", f"inline_outer({_WINNER})")
-            .select(*points.columns, "ring.feature_idx", "ring.qname", "ring.qnr")
+            .selectExpr("*", f"inline({zone})")
+            .select(*points.columns, "feature_idx", "qname", "qnr")
         )
 
 
@@ -137,7 +143,7 @@ def _rings_by_cell(edges: DataFrame) -> DataFrame:
         .selectExpr("*", f"sum(leaving) {sweep} AS passed", f"lead(cell_x) {sweep} AS next_border")
         .withColumnRenamed("cell_x", "border")
     )
-    covered = borders.selectExpr(
+    entries = borders.selectExpr(
         "*", "explode(sequence(if(passed % 2 = 1, next_border + 1, border), border)) AS cell_x"
     ).selectExpr(
         "cell_y",
@@ -147,4 +153,10 @@ def _rings_by_cell(edges: DataFrame) -> DataFrame:
             if(cell_x = border, edges, array()) AS edges) AS entry""",
     )
     rings = F.sort_array(F.collect_list("entry"), asc=False)
-    return covered.groupBy("cell_x", "cell_y").agg(rings.alias("rings"))
+    cells = entries.groupBy("cell_x", "cell_y").agg(rings.alias("rings"))
+    return cells.selectExpr("*", f"{_IS_COVERED} AS is_covered").selectExpr(
+        "cell_x",
+        "cell_y",
+        "if(is_covered, rings[0].ring, NULL) AS covering",
+        "if(is_covered, NULL, rings) AS rings",
+    )

@@ -9,8 +9,9 @@ then are points compared with sites, and only across the links that are left.
 Positions are not matched across the 180th meridian.
 """
 
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,10 +21,11 @@ from kerbflow.functions.distance import (
     Extent,
     cells_near,
     least_metres,
+    margins,
     metres_between,
     most_metres,
 )
-from kerbflow.operators.checkpoints import materialize, materialize_with
+from kerbflow.operators.checkpoints import materialize, materialize_with, measured_lookup
 from kerbflow.session import run_together
 
 # Grid coordinates have this many bits below the widest cell; a cell is a prefix of them.
@@ -34,7 +36,7 @@ _CHILDREN = 4**_SPLIT_BITS
 # A cell is split only if its points would each meet more sites than this...
 _FEW_SITES = 24
 # ...and the comparisons outnumber the links that a split can make by this factor.
-_LINK_COST = 4
+_LINK_COST = 2
 
 _POINTS, _SITES = Extent.named("point"), Extent.named("site")
 _POINT_CELL, _SITE_CELL = ["point_y", "point_x"], ["site_y", "site_x"]
@@ -50,30 +52,25 @@ def nearest_within(
     null where no site is near enough.
     """
     on = list(on)
-    positions = sites.groupBy(*on, "lat", "lon").agg(F.min(label).alias(label))
+    positions = sites.groupBy("lat", "lon", *on).agg(F.min(label).alias(label))
     gridded_points, gridded_sites = run_together(
         points.sparkSession,
         lambda: materialize(_on_grid(points, metres)),
         lambda: materialize(_on_grid(positions, metres)),
     )
-    links, shifts = _link_cells(gridded_points, gridded_sites, metres, on)
-
-    linked_sites = _in_cells(gridded_sites, "site", shifts).selectExpr(
-        *on, "shift", *_SITE_CELL, "lat AS site_lat", "lon AS site_lon", label
-    )
-    shortlists = links.join(linked_sites, [*on, "shift", *_SITE_CELL])
-    matches = (
-        _in_cells(gridded_points, "point", shifts)
-        .join(shortlists, [*on, "shift", *_POINT_CELL])
-        .withColumn("metres", metres_between("lat", "lon", "site_lat", "site_lon"))
-        .where("metres <= reach")
-        .select(*points.columns, F.struct("metres", label).alias("match"))
+    matches = reduce(
+        DataFrame.unionByName,
+        (
+            level.pairs(on).select(*points.columns, F.struct("metres", label).alias("match"))
+            for level in _descend(gridded_points, gridded_sites, metres, on)
+        ),
     )
     every_point = gridded_points.select(*points.columns)
     return (
         matches.unionByName(every_point, allowMissingColumns=True)
         .groupBy(*points.columns)
         .agg(F.min("match").alias("match"))
+        .withColumn("match", F.when(F.col("match.metres") <= metres, F.col("match")))
         .select(*points.columns, f"match.{label}", "match.metres")
     )
 
@@ -85,48 +82,77 @@ def _on_grid(rows: DataFrame, metres: float) -> DataFrame:
     )
 
 
-def _in_cells(rows: DataFrame, side: str, shifts: list[int]) -> DataFrame:
-    """Each row once per cell size in `shifts`, with the cell that holds it."""
-    sizes = ", ".join(map(str, shifts))
-    return rows.selectExpr("*", f"explode(array({sizes})) AS shift").selectExpr(
-        "*", f"shiftright(grid_y, shift) AS {side}_y", f"shiftright(grid_x, shift) AS {side}_x"
+def _in_cells(rows: DataFrame, side: str, shift: int) -> DataFrame:
+    return rows.selectExpr(
+        "*", *(f"shiftright(grid_{axis}, {shift}) AS {side}_{axis}" for axis in "yx")
     )
 
 
-def _summarise(rows: DataFrame, side: str, shift: int, on: list[str]) -> DataFrame:
+def _summarise(rows: DataFrame, side: str, on: list[str]) -> DataFrame:
     """Per cell: how many rows it has, their bounds, and the longitude of the southernmost."""
-    return (
-        _in_cells(rows, side, [shift])
-        .groupBy(*on, f"{side}_y", f"{side}_x")
-        .agg(
-            F.count("*").alias(f"{side}_count"),
-            F.min_by("lon", "lat").alias(f"{side}_south_lon"),
-            *Extent.named(side).around("lat", "lon"),
-        )
+    return rows.groupBy(*on, f"{side}_y", f"{side}_x").agg(
+        F.count("*").alias(f"{side}_count"),
+        F.min_by("lon", "lat").alias(f"{side}_south_lon"),
+        *Extent.named(side).around("lat", "lon"),
     )
 
 
-def _link_cells(
-    points: DataFrame, sites: DataFrame, metres: float, on: list[str]
-) -> tuple[DataFrame, list[int]]:
-    """The final links from point cells to site cells, and the cell sizes that occur in them."""
-    finished, shifts, crowded = [], [], None
+@dataclass(frozen=True)
+class _Level:
+    """The links that are final at one cell size, with the points and sites in cells of that size."""
+
+    points: DataFrame
+    sites: DataFrame
+    links: DataFrame
+    has_fewer_points: bool
+
+    def pairs(self, on: list[str]) -> DataFrame:
+        """Each point with the linked sites within its reach, and their distance.
+
+        The links repeat whichever side they meet first, so that is the smaller one. The pairs
+        themselves are never shuffled, and most fail a test that needs no trigonometry.
+        """
+        points = self.points.drop("grid_y", "grid_x")
+        sites = self.sites.drop("grid_y", "grid_x")
+        sites = sites.withColumnsRenamed({"lat": "site_lat", "lon": "site_lon"})
+        joins = [(points, [*on, *_POINT_CELL]), (sites, [*on, *_SITE_CELL])]
+        first, second = joins if self.has_fewer_points else reversed(joins)
+        is_close = F.expr("abs(site_lat - lat) <= reach_lat AND abs(site_lon - lon) <= reach_lon")
+        paired = self.links.join(*first).join(*second).where(is_close)
+        return paired.withColumn("metres", metres_between("lat", "lon", "site_lat", "site_lon"))
+
+
+def _descend(points: DataFrame, sites: DataFrame, metres: float, on: list[str]) -> Iterator[_Level]:
+    """The levels from the widest cells down to the first at which none is crowded."""
+    crowded = None
     for shift in range(_GRID_BITS, -1, -_SPLIT_BITS):
-        point_cells = _summarise(points, "point", shift, on)
-        site_cells = _summarise(sites, "site", shift, on)
+        points, sites = _in_cells(points, "point", shift), _in_cells(sites, "site", shift)
+        point_cells, site_cells = _summarise(points, "point", on), _summarise(sites, "site", on)
         if crowded is None:
             candidates = _neighbours(point_cells, metres).join(site_cells, [*on, *_SITE_CELL])
         else:
             candidates = _split(_split(crowded, point_cells, "point", on), site_cells, "site", on)
         links, found = materialize_with(
-            _prune(candidates, on, may_split=shift > 0), crowded=F.count_if("crowded")
+            _prune(candidates, on, may_split=shift > 0),
+            crowded=F.count_if("crowded"),
+            surplus=F.expr("coalesce(sum(if(crowded, 0, surplus)), 0)"),
         )
-        finished.append(links.where("NOT crowded").drop("crowded").withColumn("shift", F.lit(shift)))
-        shifts.append(shift)
+        final = links.where("NOT crowded").drop("crowded", "surplus", "reach")
+        yield _Level(points, sites, final, has_fewer_points=found["surplus"] > 0)
         if not found["crowded"]:
-            break
-        crowded = links.where("crowded").drop("crowded")
-    return reduce(DataFrame.unionByName, finished), shifts
+            return
+        crowded = links.where("crowded").select(*on, *_POINT_CELL, *_SITE_CELL, "reach")
+        points, sites = run_together(
+            points.sparkSession,
+            partial(_still_needed, points, crowded, [*on, *_POINT_CELL]),
+            partial(_still_needed, sites, crowded, [*on, *_SITE_CELL]),
+        )
+
+
+def _still_needed(rows: DataFrame, crowded: DataFrame, cell: list[str]) -> DataFrame:
+    """The rows at one end of the crowded links; deeper levels read nothing else."""
+    wanted = measured_lookup(crowded.select(cell).distinct())
+    return materialize(rows.join(wanted, cell, "left_semi").drop(*cell[-2:]))
 
 
 def _neighbours(point_cells: DataFrame, metres: float) -> DataFrame:
@@ -171,4 +197,14 @@ def _prune(candidates: DataFrame, on: list[str], may_split: bool) -> DataFrame:
     )
     crowded = f"""{may_split} AND sites > {_FEW_SITES} AND double(point_count) * sites
         > {_LINK_COST} * least(point_count, {_CHILDREN}) * site_children"""
-    return sized.selectExpr(*on, *_POINT_CELL, *_SITE_CELL, "reach", f"{crowded} AS crowded")
+    reach_lat, reach_lon = margins(_POINTS, "reach")
+    return sized.selectExpr(
+        *on,
+        *_POINT_CELL,
+        *_SITE_CELL,
+        "reach",
+        f"{reach_lat} AS reach_lat",
+        f"{reach_lon} AS reach_lon",
+        "site_count - point_count AS surplus",
+        f"{crowded} AS crowded",
+    )

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kerbflow.operators.checkpoints import measured_lookup
+
 
 def sample_distinct(rows: DataFrame, groups: Sequence[str], size: int, seed: int) -> DataFrame:
     """`size` distinct rows of each group, or all if it has fewer; each is equally likely.
@@ -22,7 +24,7 @@ def sample_distinct(rows: DataFrame, groups: Sequence[str], size: int, seed: int
         .agg(F.get(F.sort_array(F.collect_list("ticket")), size - 1).alias("ceiling"))
     )
     finalists = (
-        ticketed.join(ceilings, list(groups), "left")
+        ticketed.join(measured_lookup(ceilings), list(groups), "left")
         .where("ceiling IS NULL OR ticket <= ceiling")
         .distinct()
     )

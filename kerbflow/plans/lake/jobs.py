@@ -20,7 +20,7 @@ class Lookups:
     """The newest provider and station lists and the zone index, each built once when needed."""
 
     def __init__(self, landing: Landing):
-        self.landing = landing
+        self.landing = landing.with_earlier_replies()
 
     @cached_property
     def providers(self) -> DataFrame:

@@ -16,15 +16,16 @@ from kerbflow.session import run_together
 
 CLUSTER_SUMMARY = columns(cluster_id=INT, stations=LONG, mean_profile=ArrayType(DOUBLE))
 
-_RISK_FEATURES = (
-    "double(recent IS NULL)",
-    "double(recent <=> 0)",
-    "double(recent <=> 1)",
-    "log1p(coalesce(recent, 0))",
-    "log1p(greatest(coalesce(recent + usual_change, recent), 0D))",
-    "ln((times_empty + 0.25D) / (times_seen - times_empty + 1.75D))",
-    "double(weekend)",
-)
+# Features are taken to the nearest eighth. Equal examples can then be counted once, and the
+# optimizer's many passes go over a table that does not grow with the number of stations.
+_RISK_FEATURES = {
+    "is_unknown": "double(recent IS NULL)",
+    "was_empty": "double(recent <=> 0)",
+    "had_one": "double(recent <=> 1)",
+    "log_stock": "log1p(coalesce(recent, 0))",
+    "log_expected": "log1p(greatest(coalesce(recent + usual_change, recent), 0D))",
+    "usual_log_odds": "ln((times_empty + 0.25D) / (times_seen - times_empty + 1.75D))",
+}
 
 # k-means can end in a poor local optimum, so the best of several starts is kept.
 _KMEANS_STARTS = 3
@@ -53,17 +54,17 @@ def _risk_examples(station_status: DataFrame, lead_hours: int) -> DataFrame:
             "station_id",
             "hour",
             "double(stock = 0) AS label",
-            f"array({', '.join(_RISK_FEATURES)}) AS features",
+            *(f"rint(({value}) * 8) / 8 AS {name}" for name, value in _RISK_FEATURES.items()),
         )
     )
 
 
 def _fitted_risk(training: DataFrame) -> Column:
-    """The model fitted on `training`, as a plain expression on `features`."""
-    examples = training.select("label", array_to_vector("features").alias("features"))
-    model = LogisticRegression(regParam=1e-4, maxIter=30, tol=1e-4).fit(examples)
-    weights = enumerate(model.coefficients.toArray().tolist())
-    log_odds = " + ".join(f"{weight!r}D * features[{place}]" for place, weight in weights)
+    """The model fitted on counted examples, as a plain expression on the feature columns."""
+    examples = training.withColumn("features", array_to_vector(F.array(*_RISK_FEATURES)))
+    model = LogisticRegression(weightCol="count", regParam=1e-4, maxIter=30, tol=1e-4).fit(examples)
+    weights = zip(_RISK_FEATURES, model.coefficients.toArray().tolist())
+    log_odds = " + ".join(f"{weight!r}D * {name}" for name, weight in weights)
     return F.expr(f"1 / (1 + exp(-({model.intercept!r}D + {log_odds})))")
 
 
@@ -76,10 +77,13 @@ def empty_risk(station_status: DataFrame, lead_hours: int = 3) -> Evaluation:
     examples, found = materialize_with(_risk_examples(station_status, lead_hours), last=F.max("hour"))
     known = examples.where("label IS NOT NULL")
     is_training = F.col("hour") < first_test_hour(found["last"])
-    training, test = known.where(is_training), known.where(~is_training)
-    (share,) = training.selectExpr("coalesce(avg(label), 0.5D)").first()
+    training, found = materialize_with(
+        known.where(is_training).groupBy("label", *_RISK_FEATURES).count(),
+        share=F.expr("coalesce(sum(label * count) / sum(count), 0.5D)"),
+    )
+    share = found["share"]
     risk = _fitted_risk(training) if 0 < share < 1 else F.lit(share)
-    scored = test.select(
+    scored = known.where(~is_training).select(
         "station_id",
         hour_start("hour").alias("nearest_hour"),
         F.expr("label = 1 AS is_empty"),

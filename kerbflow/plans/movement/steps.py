@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from kerbflow.functions.clock import epoch_seconds
 from kerbflow.functions.distance import metres_between
-from kerbflow.functions.values import fields_of
+from kerbflow.functions.values import fields_of, nulls_last
+from kerbflow.operators.skew import reduce_hot_keys
 
 # Sightings further apart in time than this are not compared.
 MAX_GAP_HOURS = 3
@@ -14,6 +15,8 @@ MIN_MOVE_METRES = 100
 
 # A vehicle's history is handled in spans of this length, so that no id fills one task.
 _SPAN_SECONDS = 2 * 86_400
+_MAX_GAP_SECONDS = MAX_GAP_HOURS * 3600
+_PLACE = ("lat", "lon", "qnr")
 
 IN_SPAN = "OVER (PARTITION BY vehicle_id, span ORDER BY last_updated)"
 
@@ -21,31 +24,41 @@ IN_SPAN = "OVER (PARTITION BY vehicle_id, span ORDER BY last_updated)"
 def steps(vehicle_log: DataFrame) -> DataFrame:
     """One sighting per vehicle and poll, with `metres` and `from_qnr` from the one before it.
 
-    Both are null if that one is missing or too long ago. Of a vehicle seen at several places in
+    `metres` is null if that one is missing or too long ago. Of a vehicle seen at several places in
     one poll, the least position is kept. The last hours of a span are copied into the next one, so
     no pair is lost at a border. The result is partitioned and sorted as `IN_SPAN` needs it.
     """
-    sightings = (
-        vehicle_log.where("vehicle_id IS NOT NULL")
-        .groupBy("vehicle_id", "last_updated")
-        .agg(F.expr("min(struct(lat, lon, qnr IS NULL, qnr)) AS place"))
-        .select("vehicle_id", "last_updated", *fields_of("place", "lat", "lon", "qnr"))
-        .withColumn("second", epoch_seconds("last_updated"))
-    )
+    identified = vehicle_log.where("vehicle_id IS NOT NULL").select("vehicle_id", "last_updated", *_PLACE)
+    sightings = reduce_hot_keys(identified, "vehicle_id", _one_per_poll)
     own_span = f"floor(second / {_SPAN_SECONDS})"
-    last_needed_in = f"floor((second + {MAX_GAP_HOURS * 3600}) / {_SPAN_SECONDS})"
-    paired = sightings.selectExpr(
-        "*", f"explode(sequence({own_span}, {last_needed_in})) AS span"
-    ).selectExpr("*", f"lag(struct(last_updated, lat, lon, qnr)) {IN_SPAN} AS before")
-    is_recent = F.expr(f"last_updated - before.last_updated <= INTERVAL {MAX_GAP_HOURS} HOURS")
-    return (
-        paired.where(f"span = {own_span}")
-        .withColumn("metres", F.when(is_recent, metres_between("before.lat", "before.lon", "lat", "lon")))
-        .withColumn("from_qnr", F.when(is_recent, F.col("before.qnr")))
-        .drop("second", "before")
+    last_needed_in = f"floor((second + {_MAX_GAP_SECONDS}) / {_SPAN_SECONDS})"
+    by_place = "OVER (PARTITION BY vehicle_id, span ORDER BY last_updated, lat, lon, qnr NULLS LAST)"
+    compared = ("second", "last_updated", *_PLACE)
+    paired = (
+        sightings.withColumn("second", epoch_seconds("last_updated"))
+        .selectExpr("*", f"explode(sequence({own_span}, {last_needed_in})) AS span")
+        .selectExpr("*", f"last_updated <=> lag(last_updated) {by_place} AS is_repeat")
+        .where("NOT is_repeat")
+        .selectExpr("*", *(f"lag({name}) {IN_SPAN} AS from_{name}" for name in compared))
+        .where(f"span = {own_span}")
+    )
+    # Whole seconds settle nearly every pair, and are far cheaper than exact intervals.
+    is_recent = F.expr(
+        f"""second - from_second < {_MAX_GAP_SECONDS}
+            OR last_updated - from_last_updated <= INTERVAL {MAX_GAP_HOURS} HOURS"""
+    )
+    metres = F.when(is_recent, metres_between("from_lat", "from_lon", "lat", "lon"))
+    return paired.select(
+        "vehicle_id", "span", "last_updated", *_PLACE, "from_qnr", metres.alias("metres")
     )
 
 
+def _one_per_poll(sightings: DataFrame) -> DataFrame:
+    least = F.min(nulls_last(*_PLACE)).alias("place")
+    kept = sightings.groupBy("vehicle_id", "last_updated").agg(least)
+    return kept.select("vehicle_id", "last_updated", *fields_of("place", *_PLACE))
+
+
 def zoned_moves(vehicle_log: DataFrame) -> DataFrame:
     """The steps that are moves, and start and end in a numbered zone."""
     moves = steps(vehicle_log).where(F.col("metres") >= MIN_MOVE_METRES)

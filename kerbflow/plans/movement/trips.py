@@ -22,9 +22,12 @@ from kerbflow.functions.clock import hour_number, service_date
 from kerbflow.functions.distance import metres_between
 from kerbflow.operators.checkpoints import materialize
 from kerbflow.operators.nearest import nearest_within
+from kerbflow.operators.skew import reduce_hot_keys
 from kerbflow.plans.movement.steps import MAX_GAP_HOURS, MIN_MOVE_METRES
 from kerbflow.session import run_together
 
+_SEEN = ("last_updated", "lat", "lon", "qnr", "is_disabled")
+
 
 @dataclass(frozen=True)
 class TripRules:
@@ -82,25 +85,38 @@ def zone_demand(events: DataFrame) -> DataFrame:
 def _changes(vehicle_log: DataFrame, rules: TripRules) -> DataFrame:
     """Each id's first and last sighting, and those that follow a move or a long absence.
 
-    Only the last sighting of an hour is used, so an id's window is bounded by the calendar.
+    Only the last sighting of an hour is used, so a hot id's window is bounded by the calendar.
     """
-    hourly = (
-        vehicle_log.where("vehicle_id IS NOT NULL")
-        .groupBy("provider_id", "vehicle_id", hour_number("last_updated").alias("hour"))
-        .agg(F.expr("max(struct(last_updated, lat, lon, qnr, is_disabled)) AS last"))
-        .selectExpr("provider_id", "vehicle_id", "hour", "struct(vehicle_id, hour, last.*) AS seen")
+    identified = vehicle_log.where("vehicle_id IS NOT NULL").select(
+        "provider_id", "vehicle_id", hour_number("last_updated").alias("hour"), *_SEEN
+    )
+    in_time = f"OVER (PARTITION BY vehicle_id, provider_id ORDER BY {', '.join(_SEEN)})"
+    carried = ("hour", *_SEEN)
+    tracked = (
+        reduce_hot_keys(identified, "vehicle_id", _last_of_each_hour)
+        .selectExpr("*", f"lead(hour) {in_time} AS next_hour")
+        .where("NOT hour <=> next_hour")
+        .selectExpr("*", *(f"lag({name}) {in_time} AS from_{name}" for name in carried))
     )
-    in_time = "OVER (PARTITION BY provider_id, vehicle_id ORDER BY hour)"
-    tracked = hourly.selectExpr(
-        "provider_id",
-        "seen",
-        f"lag(seen) {in_time} AS before",
-        f"lead(hour) {in_time} IS NULL AS is_last",
+    moved = metres_between("from_lat", "from_lon", "lat", "lon") >= MIN_MOVE_METRES
+    was_away = F.expr(f"hour - from_hour > {rules.ride_hours}")
+    before = ", ".join(f"from_{name} AS {name}" for name in carried)
+    return (
+        tracked.withColumn("is_change", moved | was_away)
+        .where("from_hour IS NULL OR next_hour IS NULL OR is_change")
+        .selectExpr(
+            "provider_id",
+            f"struct(vehicle_id, {', '.join(carried)}) AS seen",
+            f"if(from_hour IS NULL, NULL, struct(vehicle_id, {before})) AS before",
+            "next_hour IS NULL AS is_last",
+            "is_change",
+        )
     )
-    moved = metres_between("before.lat", "before.lon", "seen.lat", "seen.lon") >= MIN_MOVE_METRES
-    was_away = F.expr(f"seen.hour - before.hour > {rules.ride_hours}")
-    flagged = tracked.withColumn("is_change", moved | was_away)
-    return flagged.where("before IS NULL OR is_last OR is_change")
+
+
+def _last_of_each_hour(sightings: DataFrame) -> DataFrame:
+    keys = ("provider_id", "vehicle_id", "hour")
+    return sightings.groupBy(*keys).agg(F.max(F.struct(*_SEEN)).alias("last")).select(*keys, "last.*")
 
 
 def _numbered_polls(vehicle_log: DataFrame) -> DataFrame:

@@ -5,7 +5,14 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbflow.functions.geometry import SUPPORTED_EPSG, geometry_type, parse_polygon, to_lon_lat
+from kerbflow.functions.geometry import (
+    LON_LAT,
+    SUPPORTED_EPSG,
+    geometry_type,
+    parse_polygon,
+    to_geojson,
+    to_lon_lat,
+)
 from kerbflow.schemas import ZONE_PROPERTIES
 
 log = logging.getLogger(__name__)
@@ -23,11 +30,17 @@ def report_unsupported(features: DataFrame) -> None:
 
 
 def reproject(features: DataFrame) -> DataFrame:
-    """The features with a `polygon` in degrees, null where there is none. They can be indexed."""
+    """The features with a `polygon` in degrees, null where there is none."""
     parsed = features.withColumn("polygon", parse_polygon("geometry"))
     return parsed.withColumn("polygon", to_lon_lat("polygon", "epsg")).drop("epsg", "geometry")
 
 
+def in_degrees(features: DataFrame) -> DataFrame:
+    """The features with their GeoJSON converted to degrees, so that loads take them as zones."""
+    converted = {"epsg": F.lit(LON_LAT), "geometry": to_geojson("polygon")}
+    return reproject(features).withColumns(converted).drop("polygon")
+
+
 def vertices(zones: DataFrame) -> DataFrame:
     """One row per vertex of each polygon, numbered as written."""
     return (

@@ -8,12 +8,14 @@ from kerbflow.plans.places import boundaries, hotspots, walking
 from kerbflow.session import scratch_folder
 from kerbflow.sources import geojson
 from kerbflow.sources.landing import Landing
+from kerbflow.sources.splits import spread_if_small
 
 
 def assign_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sighting of the older, unzoned log with the neighbourhood it lies in, if any."""
     zones = ZoneIndex.of_features(Landing(spark, data_dir).zone_features())
-    return zones.assign(Lake(spark, data_dir).legacy_log.read())
+    log = Lake(spark, data_dir).legacy_log
+    return zones.assign(spread_if_small(log.read(), log.path, "vehicle_id", "last_updated"))
 
 
 def reproject_zones(spark: SparkSession, data_dir: str) -> DataFrame:

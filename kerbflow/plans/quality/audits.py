@@ -99,8 +99,12 @@ def star_integrity(fact: DataFrame, dimensions: Mapping[str, DataFrame]) -> Data
     Both sides are counted per key rather than joined, so the facts are read once and a repeated
     dimension row multiplies nothing.
     """
-    keys = ", ".join(f"'{name}', string({column})" for name, (column, _) in _KEYS.items())
-    uses = fact.selectExpr(f"stack({len(_KEYS)}, {keys}) AS (dimension, key)", "1 AS facts")
+    foreign = {name: column for name, (column, _) in _KEYS.items()}
+    counted_by = " ".join(f"WHEN grouping({key}) = 0 THEN '{name}'" for name, key in foreign.items())
+    uses = fact.groupingSets([[key] for key in foreign.values()], *foreign.values()).agg(
+        F.expr(f"CASE {counted_by} END AS dimension"), F.count("*").alias("facts")
+    )
+    uses = uses.withColumn("key", F.coalesce(*(uses[key].cast("string") for key in foreign.values())))
     offers = (
         dimensions[name].selectExpr(f"'{name}' AS dimension", f"string({key}) AS key", "1 AS rows")
         for name, (_, key) in _KEYS.items()

@@ -4,43 +4,36 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbflow.operators.containment import ZoneIndex
-from kerbflow.plans.lake.jobs import Lookups
 from kerbflow.plans.lake.store import Lake
-from kerbflow.plans.lake.transforms import zoned_stations
-from kerbflow.plans.upkeep import history, stations
-from kerbflow.plans.upkeep.conditions import ConditionCatalog
-from kerbflow.plans.upkeep.vehicles import VehicleStates
+from kerbflow.plans.upkeep import history, merges, stations
 from kerbflow.session import run_together, scratch_folder
 from kerbflow.settings import LAKE_OFFSET_HOURS
 from kerbflow.sources import feeds
 from kerbflow.sources.landing import Landing
-from kerbflow.sources.tables import SnapshotTable
 
 
-def _listings(landing: Landing) -> DataFrame:
-    documents = landing.station_information()
-    return feeds.scan_records(documents, feeds.STATION_INFORMATION, LAKE_OFFSET_HOURS)
+def _into_scratch(spark: SparkSession, data_dir: str) -> tuple[Landing, Lake, str]:
+    return Landing(spark, data_dir), Lake(spark, data_dir), scratch_folder(spark)
 
 
 def station_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored stations after merging in the newest list, with what happened to each."""
-    landing = Landing(spark, data_dir)
-    register = stations.StationRegister(spark, scratch_folder(spark))
-    _, (providers, zones) = run_together(
-        spark,
-        lambda: register.merge(Lake(spark, data_dir).station_loc.read()),
-        Lookups(landing).providers_and_zones,
-    )
-    newest = feeds.newest_records(landing.station_information(), feeds.STATION_INFORMATION)
-    register.merge(zoned_stations(newest, providers, zones))
-    return register.table.read()
+    return merges.merge_stations(*_into_scratch(spark, data_dir))
+
+
+def vehicle_state_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vehicle's last known state, from the history with the new polls merged in."""
+    return merges.merge_vehicle_states(*_into_scratch(spark, data_dir))
+
+
+def weather_condition_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The commonest wording of each condition code, in the lake and the new replies together."""
+    return merges.merge_conditions(*_into_scratch(spark, data_dir))
 
 
 def station_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's names, providers and positions over time."""
-    table = SnapshotTable(spark, scratch_folder(spark), stations.HISTORY)
-    table.replace(stations.change_history(_listings(Landing(spark, data_dir))))
-    return table.read()
+    return merges.rebuild_station_history(Landing(spark, data_dir), scratch_folder(spark))
 
 
 def status_asof_station(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,23 +43,7 @@ def status_asof_station(spark: SparkSession, data_dir: str) -> DataFrame:
     status = records.select(
         "doc_id", "record_idx", "station_id", "num_bikes_available", "last_updated"
     )
-    return stations.status_with_listing(status, _listings(landing))
-
-
-def vehicle_state_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every vehicle's last known state, from the history with the new polls merged in."""
-    states = VehicleStates(spark, scratch_folder(spark))
-    states.merge(Lake(spark, data_dir).vehicle_log.read())
-    states.merge(feeds.scan_sightings(Landing(spark, data_dir).vehicles(), LAKE_OFFSET_HOURS))
-    return states.table.read()
-
-
-def weather_condition_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The commonest wording of each condition code, in the lake and the new replies together."""
-    catalog = ConditionCatalog(spark, scratch_folder(spark))
-    catalog.rebuild(Lake(spark, data_dir).weather_info.read())
-    catalog.merge(Landing(spark, data_dir).weather())
-    return catalog.table.read()
+    return stations.status_with_listing(status, merges.station_listings(landing))
 
 
 def legacy_migration(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -113,10 +113,7 @@ def fact_availability(lake: LakeRows) -> DataFrame:
         .join(providers, "provider_id")
         .select(free_floating.columns)
     )
-    observations = join_weather_conditions(lake.weather_log, lake.weather_info)
-    return (
-        free_floating.unionByName(docked)
-        .join(observations.selectExpr("hour", "id AS weather_id"), "hour")
-        .withColumn("nearest_hour", hour_start("hour"))
-        .select(schemas.FACT.names)
+    observations = join_weather_conditions(lake.weather_log, lake.weather_info).select(
+        "hour", hour_start("hour").alias("nearest_hour"), F.col("id").alias("weather_id")
     )
+    return free_floating.unionByName(docked).join(observations, "hour").select(schemas.FACT.names)

@@ -1,48 +1,74 @@
 """The landing area, where pollers leave replies: a `doc_id`, `fetched_at` and `body` for each."""
 
-from dataclasses import dataclass
+import datetime as dt
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kerbflow import schemas
-from kerbflow.functions.clock import epoch_to_timestamp
+from kerbflow.functions.clock import epoch_to_timestamp, timestamp_literal
+from kerbflow.sources.splits import spread_if_small
 
 
 @dataclass(frozen=True)
 class Landing:
-    """A folder with one Parquet table of replies per feed, and the zone boundaries."""
+    """A folder with one Parquet table of replies per feed, and the zone boundaries.
+
+    `fetched_from` and `fetched_before`, in UTC, limit the replies to those that landed in between,
+    so that a scheduled load takes each reply once.
+    """
 
     spark: SparkSession
     root: str
+    fetched_from: dt.datetime | None = None
+    fetched_before: dt.datetime | None = None
+
+    def path(self, table: str) -> str:
+        return f"{self.root}/{table}.parquet"
 
-    def _read(self, name: str, schema: StructType) -> DataFrame:
-        path = f"{self.root}/{name}.parquet"
-        return self.spark.read.schema(schema).parquet(path).select(schema.names)
+    def with_earlier_replies(self) -> "Landing":
+        """The same area without the lower limit: a list stays in force until the next one."""
+        return replace(self, fetched_from=None)
 
     def vehicles(self) -> DataFrame:
-        return self._read("vehicle_feed", schemas.DOCUMENTS)
+        return self._polls("vehicle_feed", schemas.DOCUMENTS)
 
     def stations(self) -> DataFrame:
         """Both station feeds; the column `feed` says which a reply belongs to."""
-        return self._read("station_feed", schemas.STATION_DOCUMENTS)
+        return self._polls("station_feed", schemas.STATION_DOCUMENTS)
 
     def station_status(self) -> DataFrame:
         return self.stations().where("feed = 'status'").drop("feed")
 
     def station_information(self) -> DataFrame:
-        return self.stations().where("feed = 'information'").drop("feed")
+        stations = self._replies("station_feed", schemas.STATION_DOCUMENTS)
+        return stations.where("feed = 'information'").drop("feed")
 
     def providers(self) -> DataFrame:
-        return self._read("provider_feed", schemas.DOCUMENTS)
+        return self._replies("provider_feed", schemas.DOCUMENTS)
 
     def weather(self) -> DataFrame:
-        return self._read("weather_feed", schemas.DOCUMENTS)
+        return self._replies("weather_feed", schemas.DOCUMENTS)
 
     def zone_features(self) -> DataFrame:
         return self._read("zone_features", schemas.ZONE_FEATURES)
 
+    def _read(self, table: str, schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(self.path(table)).select(schema.names)
+
+    def _replies(self, table: str, schema: StructType) -> DataFrame:
+        replies = self._read(table, schema)
+        if self.fetched_from:
+            replies = replies.where(F.col("fetched_at") >= timestamp_literal(self.fetched_from))
+        if self.fetched_before:
+            replies = replies.where(F.col("fetched_at") < timestamp_literal(self.fetched_before))
+        return replies
+
+    def _polls(self, table: str, schema: StructType) -> DataFrame:
+        return spread_if_small(self._replies(table, schema), self.path(table), "doc_id")
+
 
 def write_reply_archive(documents: DataFrame, folder: str) -> None:
     """Add replies to a folder of JSON Lines files, one line each, with the body kept verbatim.

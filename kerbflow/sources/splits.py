@@ -1,0 +1,20 @@
+"""Using all cores on inputs that are small on disk but costly per row."""
+
+from pyspark.sql import DataFrame
+
+from kerbflow.sources import storage
+
+_BYTES_PER_CORE = 16 * 1024 * 1024
+
+
+def spread_if_small(rows: DataFrame, path: str, *keys: str) -> DataFrame:
+    """`rows`, which were read from `path`, dealt out by `keys` if their files are too few.
+
+    Spark splits files by compressed size. Replies shrink some twentyfold, so a few megabytes that
+    make one split can take many seconds to parse. Large inputs have splits enough and are left alone.
+    """
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if storage.size(spark, path) < cores * _BYTES_PER_CORE and len(rows.inputFiles()) < cores:
+        return rows.repartition(cores, *keys)
+    return rows

@@ -14,6 +14,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all files under a folder."""
+    system, location = _open(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless they are there already."""
     system, location = _open(spark, path)

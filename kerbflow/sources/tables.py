@@ -168,6 +168,10 @@ class SnapshotTable(_Table):
     def _copy(self, version: int) -> str:
         return f"{self.path}/copy-{version % 2}"
 
+    def is_written(self) -> bool:
+        """Whether any write has succeeded yet."""
+        return self._version() > 0
+
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole content of the table, creating it if need be."""
         version = self._version() + 1

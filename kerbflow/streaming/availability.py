@@ -33,7 +33,7 @@ class PartialSums:
     def add(self, sums: DataFrame, load_id: str) -> Days:
         """Record a batch's sums by `hour`, and return the days they touch."""
         dated = sums.withColumn("nearest_hour", clock.hour_start("hour"))
-        self._journal.append(dated, load_id, rebalance=True)
+        self._journal.append(dated, load_id)
         return self._journal.days_of(load_id)
 
     def totals(self, days: Days) -> DataFrame:

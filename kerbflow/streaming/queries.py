@@ -1,5 +1,7 @@
 """Each streaming job, fed with a data folder's tables in several deliveries and read back."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbflow import schemas
@@ -8,9 +10,10 @@ from kerbflow.plans.lake.store import Lake
 from kerbflow.session import scratch_folder
 from kerbflow.sources.landing import Landing
 from kerbflow.sources.tables import LoadTable
-from kerbflow.streaming import availability, ingest
+from kerbflow.streaming import availability, closed_hours, ingest
 from kerbflow.streaming.alerts import EmptyStationAlerts
-from kerbflow.streaming.replay import replay
+from kerbflow.streaming.replay import Replay, replay
+from kerbflow.streaming.runner import start
 from kerbflow.streaming.sightings import UniqueSightings
 
 
@@ -51,6 +54,20 @@ def stream_hourly_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.table.read()
 
 
+def stream_closed_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same counts, each published once, three days after its hour.
+
+    Watermarks depend on the order of arrival, which stored files do not keep, so the history is
+    played in order of time.
+    """
+    history = Lake(spark, data_dir).vehicle_log.read()
+    ordered = history.repartitionByRange("last_updated", "vehicle_id").sortWithinPartitions("last_updated")
+    source = Replay(ordered.select("provider_id", "qnr", "is_disabled", "last_updated"))
+    path = scratch_folder(spark)
+    source.run(partial(closed_hours.publish_closed_hours, source.streams[0], path=path))
+    return closed_hours.read_closed_hours(spark, path)
+
+
 def stream_station_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running totals of vehicles at renting stations per provider, hour and neighbourhood."""
     lake = Lake(spark, data_dir)
@@ -71,7 +88,8 @@ def stream_daily_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_weather_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running vehicle counts per weather observation, from two streams."""
     lake, job = Lake(spark, data_dir), availability.WeatherJoin(spark, scratch_folder(spark))
-    replay(job, lake.vehicle_log.read(), lake.weather_log.read(), combine=job.combine)
+    sources = Replay(lake.vehicle_log.read(), lake.weather_log.read())
+    sources.run(partial(start, job.combine(*sources.streams), job))
     return job.table.read()
 
 

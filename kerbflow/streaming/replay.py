@@ -1,47 +1,61 @@
 """Playing stored tables through a streaming job, to backfill it or to rehearse it."""
 
+import math
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from kerbflow.session import run_together, scratch_folder
 from kerbflow.sources import storage
 from kerbflow.streaming.runner import BatchJob, read_stream, start
 
-
-def replay(
-    job: BatchJob,
-    *tables: DataFrame,
-    combine: Callable[..., DataFrame] = lambda stream: stream,
-    deliveries: int = 3,
-) -> None:
-    """Deliver all rows of `tables`, unchanged and in stored order, as streams to `job`.
-
-    `combine` makes one stream of several. The query ends after each delivery and is started again
-    from its checkpoint for the next, as it would be when run on a schedule.
-    """
-    spark = tables[0].sparkSession
-    root = scratch_folder(spark)
-    folders = [f"{root}/source-{number}" for number in range(len(tables))]
-    staged = zip(tables, folders)
-    run_together(spark, *(lambda pair=pair: _stage(*pair, deliveries) for pair in staged))
-    streams = (read_stream(spark, f"{f}/inbox", table.schema) for table, f in zip(tables, folders))
-    stream = combine(*streams)
-    for delivery in range(deliveries):
-        for folder in folders:
-            waiting = f"{folder}/waiting/delivery={delivery}"
-            if storage.exists(spark, waiting):
-                storage.publish(spark, waiting, f"{folder}/inbox/{delivery}")
-        start(stream, job, f"{root}/checkpoint").awaitTermination()
-
-
-def _stage(table: DataFrame, folder: str, deliveries: int) -> None:
-    """Cut a table into consecutive deliveries of about equal size, without a shuffle."""
-    placed = table.withColumn("place", F.monotonically_increasing_id())
-    shares = [step / deliveries for step in range(1, deliveries)]
-    borders = placed.approxQuantile("place", shares, 0.01) if shares else []
-    delivery = sum(((F.col("place") > border).cast("int") for border in borders), F.lit(0))
-    cut = placed.withColumn("delivery", delivery).drop("place")
-    cut.write.partitionBy("delivery").parquet(f"{folder}/waiting")
-    storage.make_folder(table.sparkSession, f"{folder}/inbox")
+DELIVERIES = 3
+
+
+class Replay:
+    """All rows of some tables, unchanged, as `streams` that receive a few files at a time."""
+
+    def __init__(self, *tables: DataFrame, deliveries: int = DELIVERIES):
+        self._spark = tables[0].sparkSession
+        self._root = scratch_folder(self._spark)
+        self._deliveries = deliveries
+        self._files = run_together(
+            self._spark, *(partial(self._stage, *source) for source in enumerate(tables))
+        )
+        self.streams = [
+            read_stream(self._spark, self._inbox(source), table.schema)
+            for source, table in enumerate(tables)
+        ]
+
+    def run(self, launch: Callable[[str], StreamingQuery]) -> None:
+        """Make each delivery, and have it worked off by the query that `launch` starts.
+
+        `launch` is given the checkpoint folder. The query ends after each delivery and resumes
+        from there for the next, as it would when run on a schedule.
+        """
+        for delivery in range(self._deliveries):
+            for source, files in enumerate(self._files):
+                first, end = (len(files) * n // self._deliveries for n in (delivery, delivery + 1))
+                for place in range(first, end):
+                    storage.publish(self._spark, files[place], f"{self._inbox(source)}/{place}.parquet")
+            launch(f"{self._root}/checkpoint").awaitTermination()
+
+    def _inbox(self, source: int) -> str:
+        return f"{self._root}/inbox-{source}"
+
+    def _stage(self, source: int, table: DataFrame) -> list[str]:
+        """Copy a table into at least one file per delivery, and list the files in order."""
+        waiting = f"{self._root}/waiting-{source}"
+        rows_per_file = max(1, math.ceil(table.count() / self._deliveries))
+        table.write.option("maxRecordsPerFile", rows_per_file).parquet(waiting)
+        storage.make_folder(self._spark, self._inbox(source))
+        files = storage.matching(self._spark, f"{waiting}/part-*")
+        return sorted(files, key=lambda file: (len(file), file))
+
+
+def replay(job: BatchJob, table: DataFrame) -> None:
+    """Play one table through a batch job."""
+    source = Replay(table)
+    source.run(partial(start, source.streams[0], job))

@@ -3,7 +3,7 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 # A job takes a batch and the name of its load. Given both again, it must change nothing.
@@ -20,20 +20,27 @@ def read_stream(
     return reader.parquet(folder)
 
 
+def writer_for(stream: DataFrame, checkpoint: str, every: str | None = None) -> DataStreamWriter:
+    """A writer that resumes from `checkpoint`.
+
+    With an interval such as "5 minutes" its query keeps running; without, it works off what has
+    arrived and ends.
+    """
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    return stream.writeStream.trigger(**trigger).option("checkpointLocation", checkpoint)
+
+
 def start(
     stream: DataFrame, job: BatchJob, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
-    """Run `job` on each batch of `stream`, resuming from `checkpoint`.
+    """Run `job` on each batch of `stream`.
 
-    With an interval such as "5 minutes" the query keeps running; without, it works off what has
-    arrived and ends. Load names hold the query's id, which lives as long as the checkpoint, so a
-    query with a new checkpoint cannot overwrite an older one's loads.
+    Load names hold the query's id, which lives as long as the checkpoint, so a query with a new
+    checkpoint cannot overwrite an older one's loads.
     """
 
     def run_batch(batch: DataFrame, batch_id: int) -> None:
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         job(batch, f"stream-{query_id}-{batch_id}")
 
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(run_batch).trigger(**trigger)
-    return writer.option("checkpointLocation", checkpoint).start()
+    return writer_for(stream, checkpoint, every).foreachBatch(run_batch).start()

@@ -1,0 +1,6 @@
+-- The hours that ended at least 72 hours before the last enabled sighting.
+-- uses: stream_hourly_availability
+SELECT *
+FROM stream_hourly_availability
+WHERE nearest_hour + INTERVAL 30 MINUTE + INTERVAL 72 HOUR
+    <= (SELECT max(last_updated) FROM vehicle_log WHERE NOT is_disabled)
