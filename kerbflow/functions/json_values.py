@@ -4,14 +4,20 @@
 the first value, accepts single quotes and NaN, and reads any value at all into a text field.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kerbflow.functions import ColumnOrName, as_column
-from kerbflow.schemas import FLAG, columns
+from kerbflow.schemas import FLAG, TEXT, columns
 
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_PARSING = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "upset",
+}
 
 # For each column type, the variant types that may fill it.
 _ACCEPTED = {
@@ -23,14 +29,27 @@ _ACCEPTED = {
 }
 
 
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with `value` computed once however often `use` refers to it."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
 def parse_reply(body: ColumnOrName, schema: T.StructType) -> Column:
-    """Parse `body` into `struct<reply, complete>`; `reply` counts only where `complete` is true.
+    """`body` as a struct of `schema`; null unless it is exactly one well-formed JSON object.
 
-    The body is parsed as the first member of an enclosing object. The second member is reached
-    only if the body is one whole JSON value: neither cut off nor followed by anything.
+    The body is parsed as the only element of an array, followed by a marker that is reached only
+    if the body is neither cut off nor followed by anything. The parser recovers from a mistyped
+    field and from some syntax errors alike, so a body that upset it is checked again.
     """
-    enclosed = F.concat(F.lit('{"reply":'), as_column(body), F.lit(',"complete":true}'))
-    return F.from_json(enclosed, columns(reply=schema, complete=FLAG), _STANDARD_JSON)
+    enclosed = F.concat(F.lit('{"replies":['), as_column(body), F.lit('],"complete":true}'))
+    enclosure = columns(replies=T.ArrayType(schema), complete=FLAG, upset=TEXT)
+
+    def only_reply(parsed: Column) -> Column:
+        is_alone = parsed["complete"] & (F.array_size(parsed["replies"]) == 1)
+        is_well_formed = parsed["upset"].isNull() | F.try_parse_json(enclosed).isNotNull()
+        return F.when(is_alone & is_well_formed, F.get(parsed["replies"], 0))
+
+    return let(F.from_json(enclosed, enclosure, _PARSING), only_reply)
 
 
 def once(struct: Column) -> Column:

@@ -79,16 +79,16 @@ def empty_risk(station_status: DataFrame, lead_hours: int = 3) -> Evaluation:
     is_training = F.col("hour") < first_test_hour(found["last"])
     training, found = materialize_with(
         known.where(is_training).groupBy("label", *_RISK_FEATURES).count(),
-        share=F.expr("coalesce(sum(label * count) / sum(count), 0.5D)"),
+        share=F.expr("sum(label * count) / sum(count)"),
     )
-    share = found["share"]
-    risk = _fitted_risk(training) if 0 < share < 1 else F.lit(share)
+    baseline = F.lit(0.5 if found["share"] is None else found["share"])
+    risk = baseline if found["share"] in (None, 0, 1) else _fitted_risk(training)
     scored = known.where(~is_training).select(
         "station_id",
         hour_start("hour").alias("nearest_hour"),
         F.expr("label = 1 AS is_empty"),
         risk.alias("risk"),
-        F.lit(share).alias("baseline"),
+        baseline.alias("baseline"),
     )
     return evaluate("Empty station risk", scored, "is_empty", "risk")
 

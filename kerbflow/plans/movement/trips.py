@@ -50,11 +50,10 @@ def vehicle_events(vehicle_log: DataFrame, rules: TripRules = TripRules()) -> Da
     ends = changes.where("is_last").selectExpr("provider_id", "seen AS left")
     starts = changes.where("before IS NULL").selectExpr("provider_id", "seen AS back")
 
+    # The surest links come first: the same spot, and then ever longer rides among the ids left.
+    rides = [(hours, rules.ride_metres) for hours in range(1, rules.ride_hours + 1)]
     events = same_id
-    for hours, metres in (
-        (rules.same_spot_hours, rules.same_spot_metres),
-        (rules.ride_hours, rules.ride_metres),
-    ):
+    for hours, metres in [(rules.same_spot_hours, rules.same_spot_metres), *rides]:
         linked = materialize(_link_ids(ends, starts, hours, metres))
         events = events.unionByName(linked)
         ends = ends.join(linked, ["provider_id", "left"], "left_anti")

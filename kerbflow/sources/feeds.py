@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kerbflow.functions import clock
-from kerbflow.functions.json_values import once, parse_reply, typed_records
+from kerbflow.functions.json_values import let, once, parse_reply, typed_records
 from kerbflow.schemas import DOUBLE, FLAG, INT, LONG, TEXT, columns
 from kerbflow.settings import LATE_AFTER_SECONDS
 
@@ -54,29 +54,25 @@ PROVIDERS = Feed(
 )
 
 
-def defect(time: str, checks: dict[str, str]) -> Column:
-    """Why a parsed document is unusable, or null: the first of the general and given checks.
+def defect(reply: Column, time: str, checks: dict[str, Column], strict: bool = False) -> Column:
+    """Why a document with the parsed `reply` is unusable, or null: the first reason that applies.
 
-    `checks` maps each further reason to the SQL condition under which it applies.
+    `time` names the reply's epoch seconds, and `checks` maps further reasons to their conditions.
+    If `strict`, a defect fails the job instead.
     """
-    further = " ".join(f"WHEN {applies} THEN '{reason}'" for reason, applies in checks.items())
-    return F.expr(
-        rf"""CASE
-            WHEN complete IS NULL OR reply IS NULL THEN
-                if(body RLIKE r'[^ \t\r\n]', 'not_json', 'empty')
-            WHEN {time} IS NULL OR {time} < {clock.EARLIEST_EPOCH} OR {time} > {clock.LATEST_EPOCH}
-                THEN 'no_time'
-            {further}
-        END AS defect"""
-    )
+    has_time = reply[time].between(clock.EARLIEST_EPOCH, clock.LATEST_EPOCH).eqNullSafe(True)
+    reason = F.when(reply.isNull(), F.expr(r"if(body RLIKE r'[^ \t\r\n]', 'not_json', 'empty')"))
+    for name, applies in {"no_time": ~has_time, **checks}.items():
+        reason = reason.when(applies, name)
+    if strict:
+        failure = F.raise_error(F.format_string("Document %s is invalid: %s", "doc_id", reason))
+        reason = F.when(reason.isNotNull(), failure.cast("string"))
+    return reason.alias("defect")
 
 
-def keep_valid(parsed: DataFrame, strict: bool = False) -> DataFrame:
-    """The parsed documents without a defect. If `strict`, a defect fails the job instead."""
-    if not strict:
-        return parsed.where("defect IS NULL")
-    failure = "raise_error(concat('Document ', doc_id, ' is invalid: ', defect))"
-    return parsed.where(f"if(defect IS NULL, true, {failure})")
+def keep_valid(parsed: DataFrame) -> DataFrame:
+    """The parsed documents without a defect."""
+    return parsed.where("defect IS NULL")
 
 
 def _parse(feed: Feed, element: T.DataType) -> Column:
@@ -85,24 +81,32 @@ def _parse(feed: Feed, element: T.DataType) -> Column:
 
 
 def _untyped_elements(feed: Feed) -> Column:
-    return _parse(feed, T.VariantType())["reply"]["data"][feed.array]
+    return _parse(feed, T.VariantType())["data"][feed.array]
 
 
 def _open(
-    documents: DataFrame, feed: Feed, element: T.DataType, second_try: Column | None = None
+    documents: DataFrame,
+    feed: Feed,
+    element: T.DataType,
+    second_try: Column | None = None,
+    strict: bool = False,
 ) -> DataFrame:
     """The documents with `polled` (epoch seconds), `records` and `defect`.
 
     One element that is not an object makes the typed parser give up on the whole array. Only
     such documents pay for `second_try`, which reads their elements one by one.
     """
-    records = F.col(f"reply.data.{feed.array}")
-    if second_try is not None:
-        records = F.coalesce(records, second_try)
-    parsed = documents.select("*", once(_parse(feed, element)))
-    found = parsed.select("*", F.col("reply.last_updated").alias("polled"), records.alias("records"))
-    verdict = defect("polled", {"no_records": "records IS NULL"})
-    return found.select(*documents.columns, "polled", "records", verdict)
+
+    def judged(reply: Column, records: Column) -> Column:
+        verdict = defect(reply, "last_updated", {"no_records": records.isNull()}, strict)
+        return F.struct(reply["last_updated"].alias("polled"), records.alias("records"), verdict)
+
+    def contents(reply: Column) -> Column:
+        typed = reply["data"][feed.array]
+        records = typed if second_try is None else F.coalesce(typed, second_try)
+        return let(records, lambda found: judged(reply, found))
+
+    return documents.select("*", once(let(_parse(feed, element), contents)))
 
 
 def parse_envelopes(documents: DataFrame, feed: Feed) -> DataFrame:
@@ -148,7 +152,7 @@ def scan_records(
     second_try = typed_records(_untyped_elements(feed), feed.record).cast(T.ArrayType(raw))
     kept = [name for name in documents.columns if name != "body"]
     poll_time = clock.to_local_time(clock.epoch_to_timestamp("polled"), offset)
-    valid = keep_valid(_open(documents, feed, raw, second_try), strict)
+    valid = keep_valid(_open(documents, feed, raw, second_try, strict))
     chosen = valid if only is None else valid.where(only)
     return (
         chosen.withColumn("last_updated", poll_time)

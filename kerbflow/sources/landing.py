@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from kerbflow import schemas
 from kerbflow.functions.clock import epoch_to_timestamp, timestamp_literal
+from kerbflow.sources import storage
 from kerbflow.sources.splits import spread_if_small
 
 
@@ -56,7 +57,8 @@ class Landing:
         return self._read("zone_features", schemas.ZONE_FEATURES)
 
     def _read(self, table: str, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(self.path(table)).select(schema.names)
+        path = storage.literal(self.path(table))
+        return self.spark.read.schema(schema).parquet(path).select(schema.names)
 
     def _replies(self, table: str, schema: StructType) -> DataFrame:
         replies = self._read(table, schema)

@@ -1,5 +1,7 @@
 """Folder operations on whatever file system Spark itself reads: HDFS, object stores or local."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -27,9 +29,14 @@ def make_folder(spark: SparkSession, path: str) -> None:
         raise OSError(f"Cannot create the folder {path}")
 
 
-def matching(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob pattern."""
-    system, location = _open(spark, pattern)
+def literal(path: str) -> str:
+    """`path` escaped for Spark's readers, which take brackets, braces and stars as a pattern."""
+    return re.sub(r"[][{}*?]", r"\\\g<0>", path)
+
+
+def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths under `folder` that match a glob pattern."""
+    system, location = _open(spark, f"{literal(folder)}/{pattern}")
     return [entry.getPath().toString() for entry in system.globStatus(location) or []]
 
 

@@ -42,13 +42,16 @@ class _Table:
         if not paths:
             nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
             return self.spark.range(0).select(*nulls)
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
+        reader = self.spark.read.schema(schema)
+        if paths != [self.path]:
+            reader = reader.option("basePath", self.path)
+        return reader.parquet(*map(storage.literal, paths))
 
-    def _day_folder(self, day: dt.date | str) -> str:
+    def _day_folder(self, day: dt.date) -> str:
         return f"{self.path}/service_date={day}"
 
     def _stored_days(self, holding: str = "") -> set[dt.date]:
-        folders = storage.matching(self.spark, self._day_folder("*") + holding)
+        folders = storage.matching(self.spark, self.path, f"service_date=*{holding}")
         return {dt.date.fromisoformat(re.findall("service_date=([^/]+)", f)[-1]) for f in folders}
 
     def _day_folders(self, days: Collection[dt.date]) -> list[str]:
@@ -100,7 +103,7 @@ class LoadTable(_Table):
         """Like `read`, with the `load_id` of each row."""
         schema = columns(self.schema, load_id=TEXT)
         if days is None:
-            rows = self.spark.read.schema(schema).parquet(self.path)
+            rows = self._scan(schema, [self.path])
         elif folders := self._day_folders(days):
             rows = self._scan(schema, folders)
         elif self._stored_days():
@@ -162,7 +165,7 @@ class SnapshotTable(_Table):
     """
 
     def _version(self) -> int:
-        markers = storage.matching(self.spark, f"{self.path}/_versions/*")
+        markers = storage.matching(self.spark, self.path, "_versions/*")
         return max((int(marker.rpartition("/")[2]) for marker in markers), default=0)
 
     def _copy(self, version: int) -> str:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kerbflow.functions import clock
-from kerbflow.functions.json_values import once, parse_reply, typed_records
+from kerbflow.functions.json_values import let, once, parse_reply, typed_records
 from kerbflow.schemas import DOUBLE, INT, LONG, TEXT, columns
 from kerbflow.sources.feeds import defect, keep_valid
 
@@ -16,31 +16,34 @@ REPLY = columns(
     main=columns(temp=DOUBLE, feels_like=DOUBLE, pressure=DOUBLE, humidity=DOUBLE),
     weather=T.ArrayType(T.VariantType()),
 )
-_SPELLINGS = columns(coord=columns(lat=TEXT, lon=TEXT), main=columns(temp=TEXT, feels_like=TEXT))
-_MEASURES = ("main.temp", "main.feels_like", "coord.lat", "coord.lon")
+_MEASURES = columns(coord=columns(lat=TEXT, lon=TEXT), main=columns(temp=TEXT, feels_like=TEXT))
 
 
-def parse_weather(documents: DataFrame) -> DataFrame:
+def parse_weather(documents: DataFrame, strict: bool = False) -> DataFrame:
     """Every document with its typed `reply`, its `conditions` and its `defect` as an observation."""
-    parsed = documents.select("*", once(parse_reply("body", REPLY)))
-    whole = parsed.withColumn("reply", F.expr("if(complete, reply, NULL)"))
-    typed = whole.withColumn("conditions", typed_records(F.col("reply.weather"), CONDITION))
-    checks = {
-        "no_records": "get(conditions, 0).id IS NULL",
-        "no_measure": " OR ".join(f"reply.{measure} IS NULL" for measure in _MEASURES),
-    }
-    return typed.select(*documents.columns, "reply", "conditions", defect("reply.dt", checks))
+
+    def contents(reply: Column) -> Column:
+        conditions = typed_records(reply["weather"], CONDITION)
+        measures = F.array(*(reply[group.name][f.name] for group in _MEASURES for f in group.dataType))
+        checks = {
+            "no_records": F.get(conditions, 0)["id"].isNull(),
+            "no_measure": F.exists(measures, lambda measure: measure.isNull()),
+        }
+        verdict = defect(reply, "dt", checks, strict)
+        return F.struct(reply.alias("reply"), conditions.alias("conditions"), verdict)
+
+    return documents.select("*", once(let(parse_reply("body", REPLY), contents)))
 
 
 def _measures_as_spelt() -> Column:
     """The measures as text. They are quoted first, or the parser would turn 1.50 into 1.5."""
     measure = r'("(?:temp|feels_like|lat|lon)"\s*:\s*)(-?[0-9][0-9.eE+-]*)'
-    return F.from_json(F.regexp_replace("body", measure, '$1"$2"'), _SPELLINGS)
+    return F.from_json(F.regexp_replace("body", measure, '$1"$2"'), _MEASURES)
 
 
 def scan_observations(documents: DataFrame, offset: clock.Clock, strict: bool = False) -> DataFrame:
     """One lake row, still without its id, per reply that has a time, a condition and all measures."""
-    valid = keep_valid(parse_weather(documents), strict)
+    valid = keep_valid(parse_weather(documents, strict))
     observed = clock.to_local_time(clock.epoch_to_timestamp("reply.dt"), offset)
     return valid.withColumns({"spelt": _measures_as_spelt(), "time_request": observed}).selectExpr(
         "doc_id",

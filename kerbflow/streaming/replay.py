@@ -51,7 +51,7 @@ class Replay:
         rows_per_file = max(1, math.ceil(table.count() / self._deliveries))
         table.write.option("maxRecordsPerFile", rows_per_file).parquet(waiting)
         storage.make_folder(self._spark, self._inbox(source))
-        files = storage.matching(self._spark, f"{waiting}/part-*")
+        files = storage.matching(self._spark, waiting, "part-*")
         return sorted(files, key=lambda file: (len(file), file))
 
 

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from kerbflow.sources import storage
+
 # A job takes a batch and the name of its load. Given both again, it must change nothing.
 BatchJob = Callable[[DataFrame, str], object]
 
@@ -17,7 +19,7 @@ def read_stream(
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    return reader.parquet(storage.literal(folder))
 
 
 def writer_for(stream: DataFrame, checkpoint: str, every: str | None = None) -> DataStreamWriter:

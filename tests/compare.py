@@ -33,6 +33,11 @@ def assert_rows(actual: DataFrame, expected: Iterable[tuple] | DataFrame) -> Non
     assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)}"
 
 
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan as text."""
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a DuckDB statement over the tables in a folder."""
     with duckdb.connect() as connection:
