@@ -177,10 +177,11 @@ def stream_ingest(spark: SparkSession, args: Namespace) -> None:
 
 def follow_feed(spark: SparkSession, args: Namespace) -> None:
     """Keep a table current from vehicle replies as they land."""
-    kind = {"unique-sightings": UniqueSightings, "daily-cutoff": availability.DailyCutoff}[args.table]
+    kinds = {"unique-sightings": UniqueSightings, "daily-cutoff": availability.DailyCutoff}
+    job = kinds[args.table](spark, args.output)
     path = Landing(spark, args.landing).path("vehicle_feed")
     documents = _follow(spark, args, path, schemas.DOCUMENTS)
-    runner.start(documents, kind(spark, args.output), args.checkpoint, args.every).awaitTermination()
+    runner.start(documents, job, args.checkpoint, args.every).awaitTermination()
 
 
 def follow_lake(spark: SparkSession, args: Namespace) -> None:

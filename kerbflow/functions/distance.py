@@ -88,7 +88,8 @@ def cells_near(extent: Extent, metres: float, width: float) -> tuple[Column, Col
         first, last = f"({low} - {margin}) / {width}D", f"({high} + {margin}) / {width}D"
         return F.expr(f"sequence(floor({first}), floor({last}))")
 
-    return cells(extent.south, extent.north, north_south), cells(extent.west, extent.east, east_west)
+    rows = cells(extent.south, extent.north, north_south)
+    return rows, cells(extent.west, extent.east, east_west)
 
 
 def tile_x(lon: str, zoom: int) -> Column:

@@ -37,6 +37,8 @@ _CHILDREN = 4**_SPLIT_BITS
 _FEW_SITES = 24
 # ...and the comparisons outnumber the links that a split can make by this factor.
 _LINK_COST = 2
+# So few comparisons in all crowded cells together take less time than another level.
+_FEW_PAIRS = 200_000
 
 _POINTS, _SITES = Extent.named("point"), Extent.named("site")
 _POINT_CELL, _SITE_CELL = ["point_y", "point_x"], ["site_y", "site_x"]
@@ -47,21 +49,17 @@ def nearest_within(
 ) -> DataFrame:
     """Each row of `points` with the `label` of its nearest site and the distance as `metres`.
 
-    Both frames have `lat` and `lon`; rows of `points` must be distinct. Only sites that agree on
-    the columns `on` are considered. Equal distances go to the least label. Both added columns are
-    null where no site is near enough.
+    Both frames have `lat` and `lon`. Rows of `points` must be distinct, and `sites` is read more
+    than once. Only sites that agree on the columns `on` are considered. Equal distances go to the
+    least label. Both added columns are null where no site is near enough.
     """
     on = list(on)
-    positions = sites.groupBy("lat", "lon", *on).agg(F.min(label).alias(label))
-    gridded_points, gridded_sites = run_together(
-        points.sparkSession,
-        lambda: materialize(_on_grid(points, metres)),
-        lambda: materialize(_on_grid(positions, metres)),
-    )
+    gridded_points = materialize(_on_grid(points, metres))
+    gridded_sites = _on_grid(sites.select(*on, "lat", "lon", F.col(label).alias("label")), metres)
     matches = reduce(
         DataFrame.unionByName,
         (
-            level.pairs(on).select(*points.columns, F.struct("metres", label).alias("match"))
+            level.pairs(on).select(*points.columns, F.struct("metres", "label").alias("match"))
             for level in _descend(gridded_points, gridded_sites, metres, on)
         ),
     )
@@ -71,7 +69,7 @@ def nearest_within(
         .groupBy(*points.columns)
         .agg(F.min("match").alias("match"))
         .withColumn("match", F.when(F.col("match.metres") <= metres, F.col("match")))
-        .select(*points.columns, f"match.{label}", "match.metres")
+        .select(*points.columns, F.col("match.label").alias(label), "match.metres")
     )
 
 
@@ -99,7 +97,7 @@ def _summarise(rows: DataFrame, side: str, on: list[str]) -> DataFrame:
 
 @dataclass(frozen=True)
 class _Level:
-    """The links that are final at one cell size, with the points and sites in cells of that size."""
+    """The links that are final at one cell size, with the points and sites in such cells."""
 
     points: DataFrame
     sites: DataFrame
@@ -134,25 +132,37 @@ def _descend(points: DataFrame, sites: DataFrame, metres: float, on: list[str])
             candidates = _split(_split(crowded, point_cells, "point", on), site_cells, "site", on)
         links, found = materialize_with(
             _prune(candidates, on, may_split=shift > 0),
-            crowded=F.count_if("crowded"),
+            crowded_pairs=F.expr("coalesce(sum(if(crowded, pairs, 0)), 0)"),
             surplus=F.expr("coalesce(sum(if(crowded, 0, surplus)), 0)"),
         )
-        final = links.where("NOT crowded").drop("crowded", "surplus", "reach")
+        is_last = found["crowded_pairs"] <= _FEW_PAIRS
+        final = links if is_last else links.where("NOT crowded")
+        final = final.select(*on, *_POINT_CELL, *_SITE_CELL, "reach_lat", "reach_lon")
         yield _Level(points, sites, final, has_fewer_points=found["surplus"] > 0)
-        if not found["crowded"]:
+        if is_last:
             return
         crowded = links.where("crowded").select(*on, *_POINT_CELL, *_SITE_CELL, "reach")
         points, sites = run_together(
             points.sparkSession,
-            partial(_still_needed, points, crowded, [*on, *_POINT_CELL]),
-            partial(_still_needed, sites, crowded, [*on, *_SITE_CELL]),
+            partial(_crowded_points, points, crowded, on),
+            partial(_crowded_sites, sites, crowded, on),
         )
 
 
-def _still_needed(rows: DataFrame, crowded: DataFrame, cell: list[str]) -> DataFrame:
-    """The rows at one end of the crowded links; deeper levels read nothing else."""
-    wanted = measured_lookup(crowded.select(cell).distinct())
-    return materialize(rows.join(wanted, cell, "left_semi").drop(*cell[-2:]))
+def _linked(rows: DataFrame, links: DataFrame, cell: list[str]) -> DataFrame:
+    return rows.join(measured_lookup(links.select(cell).distinct()), cell, "left_semi")
+
+
+def _crowded_points(points: DataFrame, crowded: DataFrame, on: list[str]) -> DataFrame:
+    """The points that deeper levels have to read."""
+    return materialize(_linked(points, crowded, [*on, *_POINT_CELL]).drop(*_POINT_CELL))
+
+
+def _crowded_sites(sites: DataFrame, crowded: DataFrame, on: list[str]) -> DataFrame:
+    """The sites that deeper levels have to read: one per position, as no split can part those."""
+    linked = _linked(sites, crowded, [*on, *_SITE_CELL])
+    positions = linked.groupBy("grid_y", "grid_x", "lat", "lon", *on)
+    return materialize(positions.agg(F.min("label").alias("label")))
 
 
 def _neighbours(point_cells: DataFrame, metres: float) -> DataFrame:
@@ -206,5 +216,6 @@ def _prune(candidates: DataFrame, on: list[str], may_split: bool) -> DataFrame:
         f"{reach_lat} AS reach_lat",
         f"{reach_lon} AS reach_lon",
         "site_count - point_count AS surplus",
+        "double(site_count) * point_count AS pairs",
         f"{crowded} AS crowded",
     )

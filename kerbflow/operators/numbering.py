@@ -14,7 +14,8 @@ def number_rows(rows: DataFrame, order: Sequence[str], column: str, after: int =
     The rows are cut into ordered ranges and numbered within each. Only the sizes of the ranges
     meet in one task. Ranges are chosen by sampling, so they are fixed by a checkpoint.
     """
-    ranged = materialize(rows.repartitionByRange(*order).withColumn("range", F.spark_partition_id()))
+    in_ranges = rows.repartitionByRange(*order)
+    ranged = materialize(in_ranges.withColumn("range", F.spark_partition_id()))
     sizes = ranged.groupBy("range").count()
     earlier = F.sum("count").over(Window.orderBy("range")) - F.col("count")
     starts = sizes.select("range", (earlier + after).alias("start"))

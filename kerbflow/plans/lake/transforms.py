@@ -97,7 +97,9 @@ def unzoned_vehicles(
     return filter_providers(sightings, rules.providers).select(schemas.LEGACY_LOG.names)
 
 
-def ebikes(documents: DataFrame, providers: DataFrame, rules: LoadRules = DEFAULT_RULES) -> DataFrame:
+def ebikes(
+    documents: DataFrame, providers: DataFrame, rules: LoadRules = DEFAULT_RULES
+) -> DataFrame:
     """Sightings of any provider's e-bikes in the box, on the older loads' clock."""
     sightings = _city_sightings(documents, providers, rules, rules.legacy_offset)
     chosen = filter_vehicle_types(sightings, rules.ebike_types)

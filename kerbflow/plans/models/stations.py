@@ -74,7 +74,9 @@ def empty_risk(station_status: DataFrame, lead_hours: int = 3) -> Evaluation:
     The baseline always predicts the training share of empty hours, or one half without any. It is
     also the prediction if training holds only one of the two outcomes.
     """
-    examples, found = materialize_with(_risk_examples(station_status, lead_hours), last=F.max("hour"))
+    examples, found = materialize_with(
+        _risk_examples(station_status, lead_hours), last=F.max("hour")
+    )
     known = examples.where("label IS NOT NULL")
     is_training = F.col("hour") < first_test_hour(found["last"])
     training, found = materialize_with(

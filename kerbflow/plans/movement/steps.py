@@ -18,7 +18,8 @@ _SPAN_SECONDS = 2 * 86_400
 _MAX_GAP_SECONDS = MAX_GAP_HOURS * 3600
 _PLACE = ("lat", "lon", "qnr")
 
-IN_SPAN = "OVER (PARTITION BY vehicle_id, span ORDER BY last_updated)"
+_SPAN_IN_TIME = "PARTITION BY vehicle_id, span ORDER BY last_updated"
+IN_SPAN = f"OVER ({_SPAN_IN_TIME})"
 
 
 def steps(vehicle_log: DataFrame) -> DataFrame:
@@ -28,11 +29,12 @@ def steps(vehicle_log: DataFrame) -> DataFrame:
     one poll, the least position is kept. The last hours of a span are copied into the next one, so
     no pair is lost at a border. The result is partitioned and sorted as `IN_SPAN` needs it.
     """
-    identified = vehicle_log.where("vehicle_id IS NOT NULL").select("vehicle_id", "last_updated", *_PLACE)
+    needed = vehicle_log.select("vehicle_id", "last_updated", *_PLACE)
+    identified = needed.where("vehicle_id IS NOT NULL")
     sightings = reduce_hot_keys(identified, "vehicle_id", _one_per_poll)
     own_span = f"floor(second / {_SPAN_SECONDS})"
     last_needed_in = f"floor((second + {_MAX_GAP_SECONDS}) / {_SPAN_SECONDS})"
-    by_place = "OVER (PARTITION BY vehicle_id, span ORDER BY last_updated, lat, lon, qnr NULLS LAST)"
+    by_place = f"OVER ({_SPAN_IN_TIME}, lat, lon, qnr NULLS LAST)"
     compared = ("second", "last_updated", *_PLACE)
     paired = (
         sightings.withColumn("second", epoch_seconds("last_updated"))

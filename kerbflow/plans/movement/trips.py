@@ -46,21 +46,20 @@ def vehicle_events(vehicle_log: DataFrame, rules: TripRules = TripRules()) -> Da
         lambda: materialize(_changes(vehicle_log, rules)),
         lambda: materialize(_numbered_polls(vehicle_log)),
     )
-    same_id = changes.where("is_change").selectExpr("provider_id", "before AS left", "seen AS back")
+    events = changes.where("is_change").selectExpr("provider_id", "before AS left", "seen AS back")
     ends = changes.where("is_last").selectExpr("provider_id", "seen AS left")
     starts = changes.where("before IS NULL").selectExpr("provider_id", "seen AS back")
+    unlinked = ends.unionByName(starts, allowMissingColumns=True)
 
     # The surest links come first: the same spot, and then ever longer rides among the ids left.
     rides = [(hours, rules.ride_metres) for hours in range(1, rules.ride_hours + 1)]
-    events = same_id
     for hours, metres in [(rules.same_spot_hours, rules.same_spot_metres), *rides]:
-        linked = materialize(_link_ids(ends, starts, hours, metres))
+        unlinked = materialize(unlinked)
+        linked = materialize(_link_ids(unlinked, hours, metres))
         events = events.unionByName(linked)
-        ends = ends.join(linked, ["provider_id", "left"], "left_anti")
-        starts = starts.join(linked, ["provider_id", "back"], "left_anti")
-    for unlinked in (ends, starts):
-        events = events.unionByName(unlinked, allowMissingColumns=True)
-    return _classify(events, polls, rules)
+        taken = linked.selectExpr("provider_id", "stack(2, left, NULL, NULL, back) AS (left, back)")
+        unlinked = unlinked.subtract(taken)
+    return _classify(events.unionByName(unlinked), polls, rules)
 
 
 def zone_demand(events: DataFrame) -> DataFrame:
@@ -115,7 +114,8 @@ def _changes(vehicle_log: DataFrame, rules: TripRules) -> DataFrame:
 
 def _last_of_each_hour(sightings: DataFrame) -> DataFrame:
     keys = ("provider_id", "vehicle_id", "hour")
-    return sightings.groupBy(*keys).agg(F.max(F.struct(*_SEEN)).alias("last")).select(*keys, "last.*")
+    hourly = sightings.groupBy(*keys).agg(F.max(F.struct(*_SEEN)).alias("last"))
+    return hourly.select(*keys, "last.*")
 
 
 def _numbered_polls(vehicle_log: DataFrame) -> DataFrame:
@@ -128,15 +128,16 @@ def _numbered_polls(vehicle_log: DataFrame) -> DataFrame:
     )
 
 
-def _link_ids(ends: DataFrame, starts: DataFrame, hours: int, metres: float) -> DataFrame:
+def _link_ids(unlinked: DataFrame, hours: int, metres: float) -> DataFrame:
     """Pair ids that end with ids of the same provider that start soon after and near by.
 
     A start chooses its nearest end, and an end takes the first start to choose it, so no id is
     continued twice.
     """
-    waiting = ends.selectExpr(
-        "*", "left.lat", "left.lon", f"explode(sequence(left.hour + 1, left.hour + {hours})) AS hour"
-    )
+    ends = unlinked.where("back IS NULL").drop("back")
+    starts = unlinked.where("left IS NULL").drop("left")
+    following_hours = f"explode(sequence(left.hour + 1, left.hour + {hours})) AS hour"
+    waiting = ends.selectExpr("*", "left.lat", "left.lon", following_hours)
     appearing = starts.selectExpr("*", "back.lat", "back.lon", "back.hour")
     chosen = nearest_within(appearing, waiting, metres, "left", on=["provider_id", "hour"])
     return (

@@ -12,7 +12,9 @@ CELLS_PER_DEGREE = (1024, 2048)
 
 
 def parking_hotspots(
-    vehicle_log: DataFrame, times_mean: int = 3, cells_per_degree: tuple[int, int] = CELLS_PER_DEGREE
+    vehicle_log: DataFrame,
+    times_mean: int = 3,
+    cells_per_degree: tuple[int, int] = CELLS_PER_DEGREE,
 ) -> DataFrame:
     """Groups of touching cells that each have `times_mean` times the usual number of sightings.
 
@@ -24,10 +26,13 @@ def parking_hotspots(
             F.expr(f"floor(lon * {cells_per_degree[0]}) AS cell_x"),
             F.expr(f"floor(lat * {cells_per_degree[1]}) AS cell_y"),
         )
-        .agg(F.count("*").alias("sightings"), F.sum("lat").alias("lats"), F.sum("lon").alias("lons"))
+        .agg(
+            F.count("*").alias("sightings"), F.sum("lat").alias("lats"), F.sum("lon").alias("lons")
+        )
     )
     cells, totals = materialize_with(counted, cells=F.count("*"), sightings=F.sum("sightings"))
-    dense = cells.where(F.col("sightings") * totals["cells"] >= times_mean * (totals["sightings"] or 0))
+    all_sightings = totals["sightings"] or 0
+    dense = cells.where(F.col("sightings") * totals["cells"] >= times_mean * all_sightings)
 
     # Four of the eight neighbours are enough, since each of the others links back.
     neighbours = dense.selectExpr("*", "stack(4, 1, -1, 1, 0, 1, 1, 0, 1) AS (east, north)")

@@ -25,7 +25,9 @@ def _stack(*frames: DataFrame) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
-def poll_gaps(vehicle_log: DataFrame, station_status: DataFrame, weather_log: DataFrame) -> DataFrame:
+def poll_gaps(
+    vehicle_log: DataFrame, station_status: DataFrame, weather_log: DataFrame
+) -> DataFrame:
     """The stretches of hours in which a provider, a station or the weather has no row at all."""
 
     def hours(rows: DataFrame, source: str, entity: Column, time: str) -> DataFrame:
@@ -99,12 +101,13 @@ def star_integrity(fact: DataFrame, dimensions: Mapping[str, DataFrame]) -> Data
     Both sides are counted per key rather than joined, so the facts are read once and a repeated
     dimension row multiplies nothing.
     """
-    foreign = {name: column for name, (column, _) in _KEYS.items()}
-    counted_by = " ".join(f"WHEN grouping({key}) = 0 THEN '{name}'" for name, key in foreign.items())
-    uses = fact.groupingSets([[key] for key in foreign.values()], *foreign.values()).agg(
-        F.expr(f"CASE {counted_by} END AS dimension"), F.count("*").alias("facts")
+    foreign = [column for column, _ in _KEYS.values()]
+    counted_by = (F.when(F.grouping(key) == 0, name) for name, key in zip(_KEYS, foreign))
+    uses = (
+        fact.groupingSets([[key] for key in foreign], *foreign)
+        .agg(F.coalesce(*counted_by).alias("dimension"), F.count("*").alias("facts"))
+        .withColumn("key", F.coalesce(*(F.col(key).cast("string") for key in foreign)))
     )
-    uses = uses.withColumn("key", F.coalesce(*(uses[key].cast("string") for key in foreign.values())))
     offers = (
         dimensions[name].selectExpr(f"'{name}' AS dimension", f"string({key}) AS key", "1 AS rows")
         for name, (_, key) in _KEYS.items()

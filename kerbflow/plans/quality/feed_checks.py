@@ -31,11 +31,12 @@ def _across_feeds(
 
 
 def field_drift(landing: Landing) -> DataFrame:
-    """For each key that records carry and each JSON type it has: how often, and from when to when."""
+    """For each key that records carry, and each JSON type it has: how often, first and last."""
     fields = _across_feeds(landing, feeds.scan_untyped).selectExpr(
         "feed", "polled", "explode(try_cast(record AS map<string, variant>)) AS (field, value)"
     )
-    per_variant_type = fields.groupBy("feed", "field", F.schema_of_variant("value").alias("kind")).agg(
+    kind = F.schema_of_variant("value").alias("kind")
+    per_variant_type = fields.groupBy("feed", "field", kind).agg(
         F.count("*").alias("records"), F.min("polled").alias("first"), F.max("polled").alias("last")
     )
     return per_variant_type.groupBy("feed", "field", json_type("kind").alias("json_type")).agg(

@@ -62,8 +62,9 @@ class Quarantine:
         load_id = new_load_id()
         staging = f"{self.root}/_staging/{load_id}"
         verdict = F.expr("if(reason IS NULL, 'accepted', 'rejected')")
-        validate(landing).withColumn("verdict", verdict).write.partitionBy("verdict").parquet(staging)
-        check_each_once(landed_documents(landing), self.spark.read.schema(ACCEPTED).parquet(staging))
+        judged = validate(landing).withColumn("verdict", verdict)
+        judged.write.partitionBy("verdict").parquet(staging)
+        check_each_once(landed_documents(landing), LoadTable(self.spark, staging, ACCEPTED).read())
         for name, table in (("accepted", self.accepted), ("rejected", self.rejected)):
             table.create()
             staged = f"{staging}/verdict={name}"

@@ -14,7 +14,7 @@ def _zoned_facts(fact: DataFrame) -> DataFrame:
 
 
 def by_weather(fact: DataFrame, dim_weather: DataFrame, dim_provider: DataFrame) -> DataFrame:
-    """Vehicles per kind of weather and vehicle type: in all, and per observation of that weather."""
+    """Vehicles per kind of weather and vehicle type: in all, and per observation of that kind."""
     sums = fact.distinct().groupBy("weather_id", "provider_id").sum("no_of_vehicles")
     labelled = materialize(
         sums.toDF("weather_id", "provider_id", "vehicles")
@@ -22,10 +22,15 @@ def by_weather(fact: DataFrame, dim_weather: DataFrame, dim_provider: DataFrame)
         .join(dim_provider.select("provider_id", "vehicle_type").distinct(), "provider_id", "left")
         .fillna("unknown", ["main", "vehicle_type"])
     )
-    observations = labelled.groupBy("main").agg(F.count_distinct("weather_id").alias("observations"))
+    observed = F.count_distinct("weather_id").alias("observations")
+    observations = labelled.groupBy("main").agg(observed)
     vehicles = labelled.groupBy("main", "vehicle_type").agg(F.sum("vehicles").alias("vehicles"))
     return vehicles.join(observations, "main").selectExpr(
-        "main", "vehicle_type", "observations", "vehicles", "vehicles / observations AS mean_vehicles"
+        "main",
+        "vehicle_type",
+        "observations",
+        "vehicles",
+        "vehicles / observations AS mean_vehicles",
     )
 
 
@@ -67,7 +72,9 @@ def district_rollup(fact: DataFrame, zone_features: DataFrame) -> DataFrame:
     daily = (
         _zoned_facts(fact)
         .groupBy(
-            F.expr("date(nearest_hour) AS service_date"), F.expr("location_id AS qnr"), "provider_id"
+            F.expr("date(nearest_hour) AS service_date"),
+            F.expr("location_id AS qnr"),
+            "provider_id",
         )
         .agg(F.sum("no_of_vehicles").alias("vehicle_hours"))
     )

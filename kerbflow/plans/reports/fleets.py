@@ -42,7 +42,7 @@ def fleet_health(vehicle_log: DataFrame) -> DataFrame:
 
 
 def daily_sketches(vehicle_log: DataFrame) -> DataFrame:
-    """Per zone and `day`: the sightings of enabled vehicles, and a HyperLogLog sketch of their ids."""
+    """Per zone and `day`: sightings of enabled vehicles, and a HyperLogLog sketch of their ids."""
     usable = filter_enabled(vehicle_log).dropna(subset=["vehicle_id", "qnr"])
     # Sketches ignore the empty string, which is an id like any other; its hash they count.
     sketch = F.hll_sketch_agg(F.xxhash64("vehicle_id"), _SKETCH_BITS)

@@ -88,9 +88,10 @@ def density(
     counts = materialize(zone_counts(vehicle_log))
     polled_hours = counts.select(F.count_distinct("hour")).scalar()
     totals = counts.groupBy("qnr").agg(F.sum("supply").alias("vehicle_hours"))
+    mean_supply = F.coalesce(F.try_divide("vehicle_hours", polled_hours), F.lit(0))
     return (
         areas.join(totals, "qnr", "left")
-        .withColumn("mean_vehicles", F.coalesce(F.try_divide("vehicle_hours", polled_hours), F.lit(0)))
+        .withColumn("mean_vehicles", mean_supply)
         .withColumn("vehicles_per_km2", F.try_divide("mean_vehicles", "area_km2"))
         .drop("vehicle_hours")
     )

@@ -27,7 +27,7 @@ def by_temperature(vehicle_log: DataFrame, weather_log: DataFrame, band: int = 5
 
 
 def rain_effect(supply: DataFrame, wetness: DataFrame) -> DataFrame:
-    """Each zone's mean supply in wet and in dry hours. Hours of unknown weather count for neither."""
+    """Each zone's mean supply in wet and in dry hours; hours of unknown weather are neither."""
     return (
         supply.join(wetness, "hour", "left")
         .groupBy("qnr")
@@ -50,8 +50,9 @@ def with_nearest_weather(
     go to the earlier observation, then to the smaller id.
     """
     own_hour = hour_number("time_request")
+    within_reach = F.sequence(own_hour - max_hours, own_hour + max_hours)
     bids = (
-        weather_log.withColumn("hour", F.explode(F.sequence(own_hour - max_hours, own_hour + max_hours)))
+        weather_log.withColumn("hour", F.explode(within_reach))
         .withColumn("apart", F.abs(F.col("time_request") - hour_start("hour")))
         .where(f"apart <= INTERVAL {int(max_hours)} HOURS")
     )

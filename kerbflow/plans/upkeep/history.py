@@ -23,8 +23,10 @@ def migrate_legacy(legacy_log: DataFrame, zones: ZoneIndex, vehicle_log: LoadTab
     days = sightings.select(clock.service_date("last_updated").alias("day")).distinct().collect()
     hour = clock.hour_number("last_updated").alias("hour")
     stored = vehicle_log.read([row.day for row in days]).select("vehicle_id", hour).distinct()
-    missing = sightings.distinct().select("*", hour).join(stored, ["vehicle_id", "hour"], "left_anti")
-    vehicle_log.append(drop_unzoned(zones.assign(missing)), _MIGRATED + new_load_id(), rebalance=True)
+    offered = sightings.distinct().select("*", hour)
+    missing = offered.join(stored, ["vehicle_id", "hour"], "left_anti")
+    zoned = drop_unzoned(zones.assign(missing))
+    vehicle_log.append(zoned, _MIGRATED + new_load_id(), rebalance=True)
 
 
 def migration_counts(vehicle_log: LoadTable) -> DataFrame:

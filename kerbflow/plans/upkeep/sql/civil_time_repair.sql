@@ -5,7 +5,8 @@ WITH counted AS (
     FROM legacy_log WHERE NOT is_disabled GROUP BY ALL
 ),
 shifted AS (
-    SELECT *, make_date(year(utc_hour), 3, 31) AS march, make_date(year(utc_hour), 10, 31) AS october,
+    SELECT *, make_date(year(utc_hour), 3, 31) AS march,
+           make_date(year(utc_hour), 10, 31) AS october,
            if(utc_hour >= march - dayofweek(march)::INTEGER + INTERVAL 1 HOUR
               AND utc_hour < october - dayofweek(october)::INTEGER + INTERVAL 1 HOUR, 2, 1)
                AS offset_hours

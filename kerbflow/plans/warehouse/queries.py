@@ -5,6 +5,7 @@ from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kerbflow.functions.clock import hour_start
 from kerbflow.operators.checkpoints import materialize
 from kerbflow.plans.lake.jobs import LakeLoader
 from kerbflow.plans.lake.store import Lake
@@ -28,6 +29,26 @@ def fact_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     return fact.read()
 
 
+def _with_nearest_hour(hourly: DataFrame) -> DataFrame:
+    return hourly.withColumn("hour", hour_start("hour")).withColumnRenamed("hour", "nearest_hour")
+
+
+def count_free_floating(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hourly free-floating counts behind the facts, before providers and weather join in."""
+    return _with_nearest_hour(star.count_free_floating(Lake(spark, data_dir).vehicle_log.read()))
+
+
+def sum_station_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's hourly vehicles, for tracing a zone's facts back to single stations."""
+    return _with_nearest_hour(star.sum_station_hours(Lake(spark, data_dir).station_status.read()))
+
+
+def join_station_providers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The directory of scooter and bike stations, with their neighbourhoods and providers."""
+    lake = Lake(spark, data_dir)
+    return star.join_station_providers(lake.station_loc.read(), lake.providers.read())
+
+
 def dim_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every weather observation with its wording and its temperatures as numbers."""
     lake, table = Lake(spark, data_dir), _scratch_warehouse(spark).weather

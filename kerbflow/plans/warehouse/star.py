@@ -71,6 +71,24 @@ def count_free_floating(vehicle_log: DataFrame) -> DataFrame:
     )
 
 
+def sum_station_hours(station_status: DataFrame) -> DataFrame:
+    """Vehicles reported by each renting station per `hour`. Every poll in an hour counts."""
+    return (
+        filter_renting(station_status)
+        .groupBy("station_id", hour_number("last_updated").alias("hour"))
+        .agg(F.sum("number_vehicles_available").alias("no_of_vehicles"))
+    )
+
+
+def join_station_providers(station_loc: DataFrame, providers: DataFrame) -> DataFrame:
+    """Each distinct version of a scooter or bike station, with each version of its provider."""
+    stations = station_loc.selectExpr(
+        "station_id", "name AS station_name", "qnr AS location_id", "provider_id"
+    )
+    named = dim_provider(providers).withColumnRenamed("name", "provider_name")
+    return stations.distinct().join(named, "provider_id")
+
+
 def dedup_stations(station_loc: DataFrame) -> DataFrame:
     """The distinct zoned stations. One that was stored under two names stays twice."""
     zoned = station_loc.where("qnr IS NOT NULL")

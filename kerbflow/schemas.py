@@ -62,7 +62,7 @@ STATION_LOC = columns(
     station_id=TEXT, name=TEXT, provider_id=TEXT, lat=DOUBLE, lon=DOUBLE, qname=TEXT, qnr=LONG
 )
 PROVIDERS = columns(provider_id=TEXT, name=TEXT, vehicle_type=TEXT, operator=TEXT)
-# In the lake `weather_id` is the condition code. `temp_fees_like` is spelt as existing lakes have it.
+# In the lake `weather_id` is the condition code. `temp_fees_like` is spelt as in existing lakes.
 WEATHER_LOG = columns(
     id=LONG,
     temperature=TEXT,

@@ -144,7 +144,8 @@ def scan_records(
     """
     # Text is parsed as a variant, of which only a true JSON string casts to binary.
     text = feed.text_fields
-    raw = columns(**{f.name: T.VariantType() if f.name in text else f.dataType for f in feed.record})
+    declared = {field.name: field.dataType for field in feed.record}
+    raw = columns(**declared | dict.fromkeys(text, T.VariantType()))
     fields = [
         f"string(try_cast(record.{name} AS binary)) AS {name}" if name in text else f"record.{name}"
         for name in feed.record.names

@@ -11,7 +11,7 @@ def spread_if_small(rows: DataFrame, path: str, *keys: str) -> DataFrame:
     """`rows`, which were read from `path`, dealt out by `keys` if their files are too few.
 
     Spark splits files by compressed size. Replies shrink some twentyfold, so a few megabytes that
-    make one split can take many seconds to parse. Large inputs have splits enough and are left alone.
+    make one split can take seconds to parse. Large inputs have splits enough and are left alone.
     """
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism

@@ -20,11 +20,12 @@ _MEASURES = columns(coord=columns(lat=TEXT, lon=TEXT), main=columns(temp=TEXT, f
 
 
 def parse_weather(documents: DataFrame, strict: bool = False) -> DataFrame:
-    """Every document with its typed `reply`, its `conditions` and its `defect` as an observation."""
+    """Every document with its typed `reply` and `conditions`, and its `defect` as observation."""
 
     def contents(reply: Column) -> Column:
         conditions = typed_records(reply["weather"], CONDITION)
-        measures = F.array(*(reply[group.name][f.name] for group in _MEASURES for f in group.dataType))
+        needed = [(group.name, name) for group in _MEASURES for name in group.dataType.names]
+        measures = F.array(*(reply[group][name] for group, name in needed))
         checks = {
             "no_records": F.get(conditions, 0)["id"].isNull(),
             "no_measure": F.exists(measures, lambda measure: measure.isNull()),
@@ -42,7 +43,7 @@ def _measures_as_spelt() -> Column:
 
 
 def scan_observations(documents: DataFrame, offset: clock.Clock, strict: bool = False) -> DataFrame:
-    """One lake row, still without its id, per reply that has a time, a condition and all measures."""
+    """One lake row, without an id yet, per reply that has a time, a condition and all measures."""
     valid = keep_valid(parse_weather(documents, strict))
     observed = clock.to_local_time(clock.epoch_to_timestamp("reply.dt"), offset)
     return valid.withColumns({"spelt": _measures_as_spelt(), "time_request": observed}).selectExpr(

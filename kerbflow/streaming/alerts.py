@@ -59,7 +59,8 @@ class EmptyStationAlerts:
 
         alerts = (
             spells.withColumn("first", F.col("since"))
-            .select("station_id", *run_columns(), hour_start(F.expr("last + 1")).alias("settled_at"))
+            .withColumn("settled_at", hour_start(F.expr("last + 1")))
+            .select("station_id", *run_columns(), "settled_at")
             .where(F.col("hours") >= self.min_hours)
         )
         still_open = (

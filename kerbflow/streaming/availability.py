@@ -71,7 +71,9 @@ class StationAvailability(_RunningTotals):
     A station counts once per provider and zone it is stored with, whatever its names.
     """
 
-    def __init__(self, spark: SparkSession, root: str, station_loc: DataFrame, providers: DataFrame):
+    def __init__(
+        self, spark: SparkSession, root: str, station_loc: DataFrame, providers: DataFrame
+    ):
         super().__init__(spark, root, _ZONE_HOUR, "reports", "no_of_vehicles")
         stations = star.dedup_stations(station_loc).drop("name").distinct()
         known = stations.join(star.dim_provider(providers), "provider_id", "left_semi")
@@ -157,7 +159,8 @@ class WeatherJoin:
     def __call__(self, batch: DataFrame, load_id: str) -> None:
         counts = star.count_free_floating(batch.where("NOT is_weather"))
         observations = batch.where("is_weather").select(
-            F.col("id").alias("weather_id"), clock.nearest_hour("time_request").alias("nearest_hour")
+            F.col("id").alias("weather_id"),
+            clock.nearest_hour("time_request").alias("nearest_hour"),
         )
         counted_days, _ = run_together(
             batch.sparkSession,

@@ -14,6 +14,9 @@ CLOSED_HOURS = columns(provider_id=TEXT, nearest_hour=TIME, location_id=LONG, no
 # Polls have been seen to reach the lake up to two days late.
 WAIT_HOURS = 72
 
+# The state has one row per provider, zone and open hour, however large the fleets are.
+_STATE_PARTITIONS = 8
+
 
 def closed_hour_counts(sightings: DataFrame, wait_hours: int = WAIT_HOURS) -> DataFrame:
     """Enabled sightings per provider, hour and zone, for a stream in append mode.
@@ -42,8 +45,15 @@ def publish_closed_hours(
     every: str | None = None,
 ) -> StreamingQuery:
     """Append each hour's counts to the table at `path`, exactly once, as the hour closes."""
-    counts = closed_hour_counts(sightings, wait_hours)
-    return writer_for(counts, checkpoint, every).format("parquet").start(path)
+    writer = writer_for(closed_hour_counts(sightings, wait_hours), checkpoint, every)
+    # A query fixes its number of state stores when it first starts, from this setting.
+    settings, partitions = sightings.sparkSession.conf, "spark.sql.shuffle.partitions"
+    usual = settings.get(partitions)
+    settings.set(partitions, _STATE_PARTITIONS)
+    try:
+        return writer.format("parquet").start(path)
+    finally:
+        settings.set(partitions, usual)
 
 
 def read_closed_hours(spark: SparkSession, path: str) -> DataFrame:

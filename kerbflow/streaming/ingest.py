@@ -14,7 +14,9 @@ from kerbflow.sources.weather import scan_observations
 from kerbflow.streaming.runner import BatchJob
 
 
-def vehicle_ingest(table: LoadTable, lookups: Lookups, rules: LoadRules = DEFAULT_RULES) -> BatchJob:
+def vehicle_ingest(
+    table: LoadTable, lookups: Lookups, rules: LoadRules = DEFAULT_RULES
+) -> BatchJob:
     """A job that appends the zoned sightings in vehicle documents to `table`."""
     providers, zones = lookups.providers_and_zones()
     table.create()
@@ -25,7 +27,9 @@ def vehicle_ingest(table: LoadTable, lookups: Lookups, rules: LoadRules = DEFAUL
     return append
 
 
-def station_ingest(table: LoadTable, lookups: Lookups, rules: LoadRules = DEFAULT_RULES) -> BatchJob:
+def station_ingest(
+    table: LoadTable, lookups: Lookups, rules: LoadRules = DEFAULT_RULES
+) -> BatchJob:
     """A job that appends the reports in station status documents to `table`."""
     providers, stations = lookups.providers_and_stations()
     table.create()

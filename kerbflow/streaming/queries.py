@@ -36,7 +36,8 @@ def stream_weather_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake(spark, scratch_folder(spark))
     traced = schemas.columns(schemas.columns(doc_id=schemas.LONG), schemas.WEATHER_LOG)
     observations = LoadTable(spark, lake.weather_log.path, traced)
-    replay(ingest.weather_ingest(observations, lake.weather_info), Landing(spark, data_dir).weather())
+    job = ingest.weather_ingest(observations, lake.weather_info)
+    replay(job, Landing(spark, data_dir).weather())
     return observations.read()
 
 
@@ -61,7 +62,8 @@ def stream_closed_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     played in order of time.
     """
     history = Lake(spark, data_dir).vehicle_log.read()
-    ordered = history.repartitionByRange("last_updated", "vehicle_id").sortWithinPartitions("last_updated")
+    ranged = history.repartitionByRange("last_updated", "vehicle_id")
+    ordered = ranged.sortWithinPartitions("last_updated")
     source = Replay(ordered.select("provider_id", "qnr", "is_disabled", "last_updated"))
     path = scratch_folder(spark)
     source.run(partial(closed_hours.publish_closed_hours, source.streams[0], path=path))

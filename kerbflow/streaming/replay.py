@@ -39,7 +39,8 @@ class Replay:
             for source, files in enumerate(self._files):
                 first, end = (len(files) * n // self._deliveries for n in (delivery, delivery + 1))
                 for place in range(first, end):
-                    storage.publish(self._spark, files[place], f"{self._inbox(source)}/{place}.parquet")
+                    delivered = f"{self._inbox(source)}/{place}.parquet"
+                    storage.publish(self._spark, files[place], delivered)
             launch(f"{self._root}/checkpoint").awaitTermination()
 
     def _inbox(self, source: int) -> str:

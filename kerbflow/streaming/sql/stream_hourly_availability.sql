@@ -1,3 +1,2 @@
--- uses: hourly_sightings
-SELECT provider_id, nearest_hour, qnr AS location_id, count(*) AS no_of_vehicles
-FROM hourly_sightings WHERE NOT is_disabled GROUP BY ALL
+-- uses: count_free_floating
+SELECT * FROM count_free_floating

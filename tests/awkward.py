@@ -66,7 +66,8 @@ class _Maker(random.Random):
     def polls(self, array: str, hours, record) -> list[tuple]:
         pages = [time for hour in hours for time in [self.time(hour)] * 3]
         data = ({array: [self.spoilt(record()) for _ in range(self.randrange(8))]} for _ in pages)
-        return self.landed([(t, {"last_updated": epoch(t), "data": d}) for t, d in zip(pages, data)])
+        replies = [(t, {"last_updated": epoch(t), "data": d}) for t, d in zip(pages, data)]
+        return self.landed(replies)
 
     def placed(self, id_key: str) -> dict:
         lat, lon = self.mostly(self.position(), (CITY_BOX.min_lat, 8.5), (0, 0), (8.5, 47.38))
@@ -81,7 +82,8 @@ class _Maker(random.Random):
         return self.placed("station_id") | {"name": self.choice(_IDS)}
 
     def status(self) -> dict:
-        flags = dict.fromkeys(("is_installed", "is_renting", "is_returning"), self.mostly(True, False))
+        names = ("is_installed", "is_renting", "is_returning")
+        flags = {name: self.mostly(True, False) for name in names}
         return self.placed("station_id") | flags | {"num_bikes_available": self.randrange(-1, 5)}
 
     def provider(self) -> dict:
@@ -156,7 +158,9 @@ def tables(seed: int) -> dict[str, list[tuple]]:
     listings = make.polls("stations", [150, 235, 236, 250], make.listing)
     labelled = [("status", *r[1:]) for r in status] + [("information", *r[1:]) for r in listings]
     stations = [
-        (station, make.choice([*_IDS, None]), make.choice(_PROVIDERS), *make.position(), *make.zone())
+        (station, make.choice([*_IDS, None]), make.choice(_PROVIDERS))
+        + make.position()
+        + make.zone()
         for station in make.choices([*_IDS[1:], "silent", None], k=16)
     ]
     observed = [hour for hour in make.choices(range(_HOURS), k=_HOURS) if not 100 < hour < 112]
@@ -170,7 +174,8 @@ def tables(seed: int) -> dict[str, list[tuple]]:
         "legacy_log": make.repeated([row[:7] for v in ["a", "old", None] for row in make.track(v)]),
         "station_status": make.repeated([row for s in _IDS for row in make.stock_series(s)]),
         "station_loc": make.repeated(stations),
-        "providers": [(None, None, "Bike", None)] + [(*make.provider().values(),) for _ in range(14)],
+        "providers": [(None, None, "Bike", None)]
+        + [tuple(make.provider().values()) for _ in range(14)],
         "weather_log": [
             (3 * i, make.choice(_DEGREES), make.choice(_CODES), "47", "8", "1", make.time(hour))
             for i, hour in enumerate(observed)

@@ -42,7 +42,7 @@ class Site:
         write_parquet(self.root / f"landing/{table}.parquet/{self.landed}.parquet", schema, [row])
 
     def poll(self, time):
-        vehicles = [HERE | {"provider_id": name, "is_disabled": False} for name in ("glyvo", "pedal")]
+        vehicles = [HERE | provider | {"is_disabled": False} for provider in PROVIDERS]
         status = STATION | {"is_renting": True, "num_bikes_available": 4}
         self.land("vehicle_feed", time, poll("bikes", vehicles, time))
         self.land("station_feed", time, poll("stations", [status], time), "status")

@@ -117,5 +117,6 @@ def test_the_exported_file_is_one_valid_collection_in_feature_order(spark, tmp_p
     collection = json.loads(file.read_text())
     first, second = collection["features"]
     assert collection["type"] == "FeatureCollection"
-    assert first == {"type": "Feature", "properties": {"qname": 'A "b"\n', "knr": 3}, "geometry": None}
+    properties = {"qname": 'A "b"\n', "knr": 3}
+    assert first == {"type": "Feature", "properties": properties, "geometry": None}
     assert second["geometry"] == json.loads(exact[-1])

@@ -56,7 +56,8 @@ def test_each_kind_of_unusable_reply_gets_its_reason(spark):
 
 def test_randomly_damaged_replies_are_judged_as_a_strict_parser_would(spark):
     chance = random.Random(1)
-    intact = poll("bikes", [VEHICLE | {"extra": {"a": [1, "é"]}}, VEHICLE | {"lat": "n/a"}, VEHICLE])
+    records = [VEHICLE | {"extra": {"a": [1, "é"]}}, VEHICLE | {"lat": "n/a"}, VEHICLE]
+    intact = poll("bikes", records)
 
     def damaged():
         start = chance.randrange(len(intact) + 1)
@@ -72,9 +73,10 @@ def test_randomly_damaged_replies_are_judged_as_a_strict_parser_would(spark):
     bodies = [damaged() for _ in range(5000)]
     parsed = feeds.parse_envelopes(documents(spark, *bodies), feeds.VEHICLES).collect()
     assert [row.body for row in parsed if (row.defect == "not_json") == is_object(row.body)] == []
+    valid = {row.doc_id: json.loads(row.body) for row in parsed if not row.defect}
     assert_rows(
         vehicles(spark, *bodies).groupBy("doc_id").count(),
-        [(row.doc_id, len(json.loads(row.body)["data"]["bikes"])) for row in parsed if not row.defect],
+        [(doc_id, len(reply["data"]["bikes"])) for doc_id, reply in valid.items()],
     )
 
 

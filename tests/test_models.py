@@ -83,7 +83,8 @@ def test_the_forecast_holds_up_against_the_zone_mean(spark, request, data, allow
     folder = request.getfixturevalue(data)
     truth = defined_table("zone_supply", folder)
     forecast = queries.availability_forecast(spark, folder).toPandas()
-    assert len(forecast.merge(truth[~is_training(truth)])) == len(forecast) == (~is_training(truth)).sum()
+    held_out = truth[~is_training(truth)]
+    assert len(forecast.merge(held_out)) == len(forecast) == len(held_out)
     baseline = forecast.qnr.map(truth[is_training(truth)].groupby("qnr").supply.mean())
     errors = [((guess - forecast.supply) ** 2).sum() for guess in (forecast.predicted, baseline)]
     assert (forecast.predicted >= 0).all()
@@ -93,7 +94,7 @@ def test_the_forecast_holds_up_against_the_zone_mean(spark, request, data, allow
 def test_the_forecast_needs_no_weather_and_never_sees_the_test_week(spark):
     hours = spark.range(14 * 24).toDF("hour")
     nothing = hours.where("false")
-    weather = (nothing.selectExpr("hour", "0D AS temperature"), nothing.selectExpr("hour", "true AS wet"))
+    weather = [nothing.selectExpr("hour", value) for value in ("0D AS temperature", "true AS wet")]
 
     def forecast(test_week):
         value = f"if(hour < 168, abs(hour % 24 - 12), {test_week}) AS supply"
@@ -115,7 +116,8 @@ def test_the_empty_risk_beats_the_training_share(spark, request, data):
     assert len(risks.merge(test)) == len(risks) == len(test)
     assert risks.risk.between(0, 1).all()
     assert result.model_error == pytest.approx(((risks.risk - risks.is_empty) ** 2).mean())
-    assert result.baseline_error == pytest.approx(((training.is_empty.mean() - test.is_empty) ** 2).mean())
+    baseline_errors = (training.is_empty.mean() - test.is_empty) ** 2
+    assert result.baseline_error == pytest.approx(baseline_errors.mean())
     assert result.model_error <= 0.9 * result.baseline_error
 
 
@@ -165,7 +167,11 @@ def test_station_clusters_are_tight_and_stable(spark, request, data):
 @pytest.mark.parametrize("shapes", [1, 2, 4])
 def test_as_many_clusters_are_used_as_there_are_shapes(spark, shapes):
     peaks = [0] * 40 + list(range(1, shapes))
-    rows = [report(f"s{s}", hour(n), int(n == peak)) for s, peak in enumerate(peaks) for n in range(24)]
+    rows = [
+        report(f"s{station}", hour(n), int(n == peak))
+        for station, peak in enumerate(peaks)
+        for n in range(24)
+    ]
     flat = [report("flat", hour(n), 3) for n in range(24)]
     profiles = stations.daily_profiles(frame(spark, schemas.STATION_STATUS, rows + flat))
     found = stations.cluster_profiles(profiles).collect()

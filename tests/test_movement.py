@@ -89,7 +89,8 @@ def test_most_rides_of_a_fleet_with_known_history_are_found(spark):
             stay = range(now, now + chance.randrange(1, 12))
             rows += parked(name, stay, place[0], lon=place[1])
             cause = chance.choices(["ride", "collected", "serviced"], [8, 1, 1])[0]
-            now = stay[-1] + (chance.choice([1, 1, 2]) if cause == "ride" else chance.randrange(5, 11))
+            away = chance.choice([1, 1, 2]) if cause == "ride" else chance.randrange(5, 11)
+            now = stay[-1] + away
             if cause == "ride" and now < 150:
                 rides.add((name, hour(stay[-1])))
             if cause != "serviced":

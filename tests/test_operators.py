@@ -27,7 +27,8 @@ def test_runs_and_gaps_agree_with_a_walk_through_the_hours(spark, stretches):
     walk = itertools.groupby(range(min(hours), max(hours) + 1), key=hours.__contains__)
     pieces = [(is_present, list(piece)) for is_present, piece in walk]
     rows = frame(spark, "key string, hour long", [("k", number) for number in hours])
-    runs, gaps = ([("k", p[0], p[-1]) for held, p in pieces if held is kind] for kind in (True, False))
+    runs = [("k", piece[0], piece[-1]) for is_present, piece in pieces if is_present]
+    gaps = [("k", piece[0], piece[-1]) for is_present, piece in pieces if not is_present]
     assert_rows(consecutive_runs(rows, ["key"]), runs)
     assert_rows(gaps_between(rows.union(rows), ["key"]), gaps)
 
@@ -46,7 +47,7 @@ def test_asof_join_agrees_with_brute_force(spark):
     events = [(key, hour(number)) for key in ("a", "a", "b", "c", None) for number in range(240)]
 
     def in_force(key, time):
-        earlier = [row[1:] for row in versions if key is not None and row[0] == key and row[1] <= time]
+        earlier = [row[1:] for row in versions if key and row[0] == key and row[1] <= time]
         return max(earlier, default=(None, None))
 
     joined = join_asof(
@@ -103,7 +104,7 @@ def walked_shares(nodes, links, damping):
     totals = weights.sum(axis=1, keepdims=True)
     following = np.where(totals > 0, weights / np.maximum(totals, 1), 1 / len(nodes))
     shares = np.linalg.matrix_power(damping * following + (1 - damping) / len(nodes), 512)[0]
-    return [(node, int(total[0]), float(share)) for node, total, share in zip(nodes, totals, shares)]
+    return list(zip(nodes, totals.ravel().astype(int).tolist(), shares.tolist()))
 
 
 @pytest.mark.parametrize("direct_limit", [1000, 0])

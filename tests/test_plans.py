@@ -27,7 +27,9 @@ def test_the_vehicle_load_needs_no_shuffle_and_repeats_no_costly_step(spark, sma
     assert plan.count("aggregate(") == 1
 
 
-@pytest.mark.parametrize(("limit", "join"), [("64000000", "BroadcastHashJoin"), ("9", "SortMergeJoin")])
+@pytest.mark.parametrize(
+    ("limit", "join"), [("64000000", "BroadcastHashJoin"), ("9", "SortMergeJoin")]
+)
 def test_a_lookup_is_broadcast_only_within_the_limit(spark, settings, small_data, limit, join):
     settings(BROADCAST_LIMIT_SETTING, limit)
     assert re.findall(r"\w+Join", plan_of(assign_zone(spark, small_data))) == [join]

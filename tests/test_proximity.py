@@ -25,7 +25,8 @@ def groups_of(nodes, are_linked):
 
 
 @pytest.mark.parametrize(("lat", "lon"), [(47.37, 8.53), (0.0, 0.0), (-69.0, -120.0)])
-def test_nearest_sites_agree_with_brute_force(spark, lat, lon):
+def test_nearest_sites_agree_with_brute_force(spark, monkeypatch, lat, lon):
+    monkeypatch.setattr(nearest, "_FEW_PAIRS", 0)
     chance = random.Random(lat)
     spots = scattered(chance, 300, lat, lon, 0.02) + scattered(chance, 300, lat + 2e-4, lon, 2e-5)
     places = scattered(chance, 150, lat, lon, 0.01) + scattered(chance, 600, lat, lon, 2e-5)

@@ -87,7 +87,8 @@ def test_late_reports_join_split_and_withdraw_alerts_across_days(spark, tmp_path
     job = EmptyStationAlerts(spark, str(tmp_path))
 
     def deliver(name, hours, stock, spells):
-        job(frame(spark, schemas.STATION_STATUS, [report("s", hour(n), stock) for n in hours]), name)
+        reports = [report("s", hour(number), stock) for number in hours]
+        job(frame(spark, schemas.STATION_STATUS, reports), name)
         assert_rows(job.table.read(), [("s", hour(a), hour(b), b - a + 1) for a, b in spells])
 
     deliver("raise", [21, 22, 23, *range(25, 48)], 0, [(21, 23), (25, 47)])
