@@ -1,8 +1,9 @@
 """Serial numbers without gaps, and without sorting all rows in one task."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbflow.operators.checkpoints import materialize
@@ -11,14 +12,15 @@ from kerbflow.operators.checkpoints import materialize
 def number_rows(rows: DataFrame, order: Sequence[str], column: str, after: int = 0) -> DataFrame:
     """`rows` with `column` counting on from `after`, in the given order, which must be unique.
 
-    The rows are cut into ordered ranges and numbered within each. Only the sizes of the ranges
-    meet in one task. Ranges are chosen by sampling, so they are fixed by a checkpoint.
+    The rows are cut into ordered ranges and numbered within each. Only one row per range is
+    collected, to close the gaps between them. Ranges are chosen by sampling, so they are fixed by
+    a checkpoint.
     """
-    in_ranges = rows.repartitionByRange(*order)
-    ranged = materialize(in_ranges.withColumn("range", F.spark_partition_id()))
-    sizes = ranged.groupBy("range").count()
-    earlier = F.sum("count").over(Window.orderBy("range")) - F.col("count")
-    starts = sizes.select("range", (earlier + after).alias("start"))
-    place = F.row_number().over(Window.partitionBy("range").orderBy(*order))
-    numbered = ranged.withColumn("place", place).join(starts, "range")
-    return numbered.select(*rows.columns, F.expr("start + place").alias(column))
+    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    marks = {"range": F.spark_partition_id(), "place": F.monotonically_increasing_id()}
+    ranged = materialize(in_order.withColumns(marks))
+    ranges = sorted(ranged.groupBy("range").agg(F.min("place"), F.count("*")).collect())
+    starts = accumulate((size for _, _, size in ranges), initial=after + 1)
+    shifts = {number: start - first for (number, first, _), start in zip(ranges, starts)}
+    listed = ", ".join(f"{shifts.get(number, 0)}L" for number in range(max(shifts, default=0) + 1))
+    return ranged.select(*rows.columns, F.expr(f"place + array({listed})[range]").alias(column))

@@ -1,4 +1,4 @@
-"""Shrinking hot keys before a shuffle that gathers each key's rows."""
+"""Shrinking hot keys before a window or a join gathers each key's rows."""
 
 from collections.abc import Callable
 
@@ -24,7 +24,8 @@ def reduce_hot_keys(
     """
     sample = rows.select(key).sample(min(1.0, _SAMPLED_HOT_ROWS / hot_rows), seed=1)
     counted = sample.groupBy(key).count()
-    hot = measured_lookup(counted.where(F.col("count") >= _SAMPLED_HOT_ROWS).select(key))
+    hot = counted.where(F.col("count") >= _SAMPLED_HOT_ROWS).select(key)
     if hot.isEmpty():
         return rows
+    hot = measured_lookup(hot)
     return rows.join(hot, key, "left_anti").unionByName(reduce(rows.join(hot, key, "left_semi")))

@@ -4,7 +4,7 @@ Feeds show only parked vehicles, and a vehicle may come back under a new id. An
 between the sighting at which a vehicle `left` and the one at which it was `back`:
 
 * `ride`: it moved, and nothing speaks against a customer having moved it.
-* `relocation`: it moved, but was disabled, or stayed away too long, or went too far for a ride.
+* `relocation`: it moved, but was disabled, or stayed away too long, or went too fast for a ride.
 * `service`: it was off the feed and came back where it had stood, as after a battery swap.
 * `collection`: it never came back, under any id.
 * `deployment`: it appeared, and continues no vehicle that had left.
@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbflow.functions.clock import hour_number, service_date
+from kerbflow.functions.clock import epoch_seconds, hour_number, service_date
 from kerbflow.functions.distance import metres_between
 from kerbflow.operators.checkpoints import materialize
 from kerbflow.operators.nearest import nearest_within
@@ -31,9 +31,10 @@ _SEEN = ("last_updated", "lat", "lon", "qnr", "is_disabled")
 
 @dataclass(frozen=True)
 class TripRules:
-    """The limits of a ride, and of recognising a vehicle by the spot where it stands."""
+    """The limits of a ride, and how far a vehicle's new id is looked for in time and space."""
 
     ride_hours: int = MAX_GAP_HOURS
+    ride_kmh: float = 25.0
     ride_metres: float = 10_000.0
     same_spot_hours: int = 12
     same_spot_metres: float = 30.0
@@ -155,6 +156,7 @@ def _classify(events: DataFrame, polls: DataFrame, rules: TripRules) -> DataFram
     measured = events.withColumns(
         {
             "metres": metres_between("left.lat", "left.lon", "back.lat", "back.lon"),
+            "seconds": epoch_seconds("back.last_updated") - epoch_seconds("left.last_updated"),
             "missed_polls": F.expr("before_back - before_left - 1"),
         }
     )
@@ -169,7 +171,7 @@ def _classify(events: DataFrame, polls: DataFrame, rules: TripRules) -> DataFram
                 array('service', 'same_place'), NULL)
         WHEN left.is_disabled THEN array('relocation', 'was_disabled')
         WHEN missed_polls >= {rules.ride_hours} THEN array('relocation', 'away_too_long')
-        WHEN metres > {rules.ride_metres} THEN array('relocation', 'too_far')
+        WHEN metres * 3.6 > {rules.ride_kmh} * seconds THEN array('relocation', 'too_fast')
         ELSE array('ride', if(left.vehicle_id = back.vehicle_id, 'same_id', 'nearest_new_id'))
     END"""
     return (

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from kerbflow.functions.clock import hour_date, hour_number, hour_of_day
 from kerbflow.operators.filters import filter_renting
+from kerbflow.operators.skew import reduce_hot_keys
 from kerbflow.plans.reports.series import station_hours, station_stock
 
 
@@ -47,14 +48,18 @@ def stock_quantiles(station_status: DataFrame, station_loc: DataFrame) -> DataFr
     easily and is exact.
     """
     zones = station_loc.where("qnr IS NOT NULL").select("station_id", "qnr").distinct()
-    histogram = (
-        filter_renting(station_status)
-        .withColumnRenamed("number_vehicles_available", "stock")
-        .where("stock >= 0")
-        .join(zones, "station_id")
-        .groupBy("qnr", hour_of_day(hour_number("last_updated")).alias("hour"), "stock")
-        .count()
+    reports = filter_renting(station_status).select(
+        "station_id",
+        hour_of_day(hour_number("last_updated")).alias("hour"),
+        F.col("number_vehicles_available").alias("stock"),
+        F.expr("1L AS count"),
     )
+
+    def tally(rows: DataFrame, per: str = "station_id") -> DataFrame:
+        return rows.groupBy(per, "hour", "stock").agg(F.sum("count").alias("count"))
+
+    usable = reduce_hot_keys(reports.where("stock >= 0"), "station_id", tally)
+    histogram = tally(usable.join(zones, "station_id"), per="qnr")
     cumulative = histogram.selectExpr(
         "*",
         "sum(count) OVER (PARTITION BY qnr, hour ORDER BY stock) AS at_most",

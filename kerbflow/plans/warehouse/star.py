@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from kerbflow import schemas
 from kerbflow.functions.clock import calendar_parts, hour_number, hour_start
-from kerbflow.functions.values import finite_number, sum_or_zero
+from kerbflow.functions.values import finite_number
 from kerbflow.operators.containment import city_zones
 from kerbflow.operators.filters import filter_enabled, filter_renting, filter_vehicle_types
+from kerbflow.operators.skew import reduce_hot_keys
 from kerbflow.plans.lake.store import LakeRows
 from kerbflow.settings import LIGHT_VEHICLE_TYPES
 
@@ -71,15 +72,25 @@ def count_free_floating(vehicle_log: DataFrame) -> DataFrame:
     )
 
 
-def sum_station_hours(station_status: DataFrame) -> DataFrame:
-    """Vehicles reported by each renting station per `hour`. Every poll in an hour counts."""
-    return (
-        filter_renting(station_status)
-        .groupBy("station_id", hour_number("last_updated").alias("hour"))
-        .agg(F.sum("number_vehicles_available").alias("no_of_vehicles"))
+def _renting_reports(station_status: DataFrame) -> DataFrame:
+    return filter_renting(station_status).select(
+        "station_id",
+        hour_number("last_updated").alias("hour"),
+        F.expr("1L AS reports"),
+        F.expr("bigint(number_vehicles_available) AS no_of_vehicles"),
     )
 
 
+def _per_station_hour(reports: DataFrame) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in ("reports", "no_of_vehicles"))
+    return reports.groupBy("station_id", "hour").agg(*sums)
+
+
+def sum_station_hours(station_status: DataFrame) -> DataFrame:
+    """Reports and vehicles of each renting station per `hour`. Every poll in an hour counts."""
+    return _per_station_hour(_renting_reports(station_status))
+
+
 def join_station_providers(station_loc: DataFrame, providers: DataFrame) -> DataFrame:
     """Each distinct version of a scooter or bike station, with each version of its provider."""
     stations = station_loc.selectExpr(
@@ -90,28 +101,26 @@ def join_station_providers(station_loc: DataFrame, providers: DataFrame) -> Data
 
 
 def dedup_stations(station_loc: DataFrame) -> DataFrame:
-    """The distinct zoned stations. One that was stored under two names stays twice."""
+    """Each station once per provider and zone, with the number of its names there as `weight`."""
     zoned = station_loc.where("qnr IS NOT NULL")
-    return zoned.select("station_id", "name", "provider_id", "qnr").distinct()
+    versions = zoned.select("station_id", "name", "provider_id", "qnr").distinct()
+    return versions.groupBy("station_id", "provider_id", "qnr").agg(F.count("*").alias("weight"))
 
 
 def sum_zone_hours(station_status: DataFrame, stations: DataFrame) -> DataFrame:
-    """Reports of renting stations and their vehicles per provider, `hour` and zone.
+    """Reports and vehicles per provider, `hour` and zone; a station counts `weight` times.
 
     A station reports about once an hour, so summing by station first would shuffle every row and
-    save nothing. Joining first lets each task reduce its rows to a few per zone and hour.
+    save nothing. Only hot stations take that step. The others join at once, and each task then
+    reduces its rows to a few per zone and hour.
     """
     return (
-        filter_renting(station_status)
+        reduce_hot_keys(_renting_reports(station_status), "station_id", _per_station_hour)
         .join(stations, "station_id")
-        .groupBy(
-            "provider_id",
-            hour_number("last_updated").alias("hour"),
-            F.col("qnr").alias("location_id"),
-        )
+        .groupBy("provider_id", "hour", F.col("qnr").alias("location_id"))
         .agg(
-            F.count("*").alias("reports"),
-            sum_or_zero("number_vehicles_available").alias("no_of_vehicles"),
+            F.expr("sum(reports * weight) AS reports"),
+            F.expr("coalesce(sum(no_of_vehicles * weight), 0) AS no_of_vehicles"),
         )
     )
 

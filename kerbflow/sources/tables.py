@@ -61,10 +61,20 @@ class _Table:
         dated = rows.withColumn("service_date", service_date(dated_by))
         return dated.to(columns(self.schema, service_date=DATE))
 
-    def _replace_partitions(self, rows: DataFrame, *partitions: str) -> None:
-        """Spark stages the files and swaps them in only after every task has succeeded."""
+    def _overwrite(self, rows: DataFrame, partitions: list[str], outdated: set[tuple]) -> None:
+        """Replace the partitions that `rows` has, and empty the rest of the `outdated` ones.
+
+        Spark stages the files and swaps them in only after every task has succeeded.
+        """
+        written = Observation()
+        if outdated:
+            rows = rows.observe(written, F.collect_set(F.struct(*partitions)).alias("values"))
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(*partitions).parquet(self.path)
+        unwritten = outdated - set(map(tuple, written.get["values"])) if outdated else ()
+        for values in unwritten:
+            folder = "/".join(f"{name}={value}" for name, value in zip(partitions, values))
+            self._scan(self.schema, []).write.mode("overwrite").parquet(f"{self.path}/{folder}")
 
 
 @dataclass(frozen=True)
@@ -72,7 +82,7 @@ class LoadTable(_Table):
     """An append-only table with a folder per load, inside a folder per day if `dated_by` is set.
 
     Appending under a load id used before replaces that load, so a retry adds nothing. A plain
-    Parquet file or folder with the same columns can be read as such a table too.
+    Parquet file or folder with the same columns can be read as such a table, but not extended.
     """
 
     dated_by: str | None = None
@@ -86,13 +96,20 @@ class LoadTable(_Table):
         load_id = load_id or new_load_id()
         if not re.fullmatch(r"[A-Za-z0-9._-]+", load_id):
             raise ValueError(f"A load id holds only letters, digits, '.', '_' and '-': {load_id!r}")
+        if storage.matching(self.spark, self.path, "*.parquet"):
+            raise ValueError(f"Load folders would hide the plain files in {self.path}.")
         self.create()
-        typed = self._dated(rows, self.dated_by) if self.dated_by else rows.to(self.schema)
-        typed = typed.withColumn("load_id", F.lit(load_id))
-        partitions = ["service_date", "load_id"] if self.dated_by else ["load_id"]
+        if self.dated_by:
+            typed, partitions = self._dated(rows, self.dated_by), ["service_date", "load_id"]
+            earlier = {(day, load_id) for day in self.days_of(load_id)}
+        else:
+            typed, partitions = rows.to(self.schema), ["load_id"]
+            is_repeat = storage.exists(self.spark, f"{self.path}/load_id={load_id}")
+            earlier = {(load_id,)} if is_repeat else set()
+        named = typed.withColumn("load_id", F.lit(load_id))
         if rebalance:
-            typed = typed.hint("rebalance", *partitions)
-        self._replace_partitions(typed, *partitions)
+            named = named.hint("rebalance", *partitions)
+        self._overwrite(named, partitions, earlier)
         return load_id
 
     def read(self, days: Days = None) -> DataFrame:
@@ -135,16 +152,9 @@ class DailyTable(_Table):
         self.create()
         stored = self._stored_days()
         outdated = stored if days is None else stored & set(days)
-        written = Observation()
         # Rebalancing merges small days into few files and splits large ones over many tasks.
         dated = self._dated(rows, self.dated_by).hint("rebalance", "service_date")
-        if outdated:
-            dated = dated.observe(written, F.collect_set("service_date").alias("days"))
-        self._replace_partitions(dated, "service_date")
-        if outdated:
-            # A partition overwrite leaves alone those days for which it has no rows.
-            for day in outdated - set(written.get["days"]):
-                self._scan(self.schema, []).write.mode("overwrite").parquet(self._day_folder(day))
+        self._overwrite(dated, ["service_date"], {(day,) for day in outdated})
 
     def read(self, days: Days = None) -> DataFrame:
         """The rows of `days`. The folders of other days are not even listed."""

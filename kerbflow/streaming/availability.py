@@ -75,7 +75,7 @@ class StationAvailability(_RunningTotals):
         self, spark: SparkSession, root: str, station_loc: DataFrame, providers: DataFrame
     ):
         super().__init__(spark, root, _ZONE_HOUR, "reports", "no_of_vehicles")
-        stations = star.dedup_stations(station_loc).drop("name").distinct()
+        stations = star.dedup_stations(station_loc).withColumn("weight", F.lit(1))
         known = stations.join(star.dim_provider(providers), "provider_id", "left_semi")
         self._stations = measured_lookup(known)
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbflow.functions.clock import Clock, service_date
+from kerbflow.functions.clock import Clock, hour_number, service_date
 from kerbflow.operators.checkpoints import materialize_with
 from kerbflow.schemas import LEGACY_LOG
 from kerbflow.settings import LAKE_OFFSET_HOURS
@@ -14,7 +14,7 @@ from kerbflow.sources.tables import LoadTable
 class UniqueSightings:
     """A job that appends to `table` the identified sightings which it does not hold yet.
 
-    All copies of a sighting have the same poll time, so only the batch's own days are searched.
+    All copies of a sighting have the same poll time, so only the batch's own hours are searched.
     """
 
     def __init__(self, spark: SparkSession, path: str, offset: Clock = LAKE_OFFSET_HOURS):
@@ -27,8 +27,11 @@ class UniqueSightings:
         arrived, found = materialize_with(
             identified.select(LEGACY_LOG.names).distinct(),
             days=F.collect_set(service_date("last_updated")),
+            hours=F.collect_set(hour_number("last_updated")),
         )
-        stored = self.table.read_loads(found["days"]).where(F.col("load_id") != load_id)
+        in_same_hours = hour_number("last_updated").isin(found["hours"])
+        earlier = self.table.read_loads(found["days"]).where(F.col("load_id") != load_id)
+        stored = earlier.where(in_same_hours)
         is_same = " AND ".join(f"arrived.{name} <=> stored.{name}" for name in LEGACY_LOG.names)
         unseen = arrived.alias("arrived").join(stored.alias("stored"), F.expr(is_same), "left_anti")
         self.table.append(unseen, load_id)

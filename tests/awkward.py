@@ -63,8 +63,8 @@ class _Maker(random.Random):
             for doc_id, (time, body) in enumerate(self.repeated(bodies))
         ]
 
-    def polls(self, array: str, hours, record) -> list[tuple]:
-        pages = [time for hour in hours for time in [self.time(hour)] * 3]
+    def polls(self, array: str, hours, record, pages_per_poll: int = 3) -> list[tuple]:
+        pages = [time for hour in hours for time in [self.time(hour)] * pages_per_poll]
         data = ({array: [self.spoilt(record()) for _ in range(self.randrange(8))]} for _ in pages)
         replies = [(t, {"last_updated": epoch(t), "data": d}) for t, d in zip(pages, data)]
         return self.landed(replies)
@@ -155,7 +155,7 @@ def tables(seed: int) -> dict[str, list[tuple]]:
     make = _Maker(seed)
     feed_hours = range(_HOURS - 10, _HOURS + 20)
     status = make.polls("stations", feed_hours, make.status)
-    listings = make.polls("stations", [150, 235, 236, 250], make.listing)
+    listings = make.polls("stations", [150, 235, 236, 250], make.listing, pages_per_poll=4)
     labelled = [("status", *r[1:]) for r in status] + [("information", *r[1:]) for r in listings]
     stations = [
         (station, make.choice([*_IDS, None]), make.choice(_PROVIDERS))
@@ -167,7 +167,7 @@ def tables(seed: int) -> dict[str, list[tuple]]:
     return {
         "vehicle_feed": make.polls("bikes", feed_hours, make.vehicle),
         "station_feed": [(doc_id, *row) for doc_id, row in enumerate(labelled)],
-        "provider_feed": make.polls("providers", [230, 240], make.provider),
+        "provider_feed": make.polls("providers", [230, 240], make.provider, pages_per_poll=8),
         "weather_feed": make.landed([make.weather(hour) for hour in [*feed_hours] * 2]),
         "zone_features": _zone_features(),
         "vehicle_log": make.repeated([row for v in [*_IDS, None] for row in make.track(v)]),

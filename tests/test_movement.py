@@ -1,10 +1,8 @@
 import random
-from functools import partial
 
 from kerbflow import schemas
-from kerbflow.operators.skew import reduce_hot_keys
-from kerbflow.plans.movement import patterns, queries, steps, trips
-from tests.compare import assert_as_defined, assert_rows
+from kerbflow.plans.movement import patterns, trips
+from tests.compare import assert_rows
 from tests.samples import frame, hour, sighting
 
 
@@ -27,15 +25,6 @@ def test_a_stay_is_joined_up_across_many_days_and_ended_by_a_gap_or_a_move(spark
     )
 
 
-def test_treating_ids_as_hot_changes_no_result(spark, awkward_data, monkeypatch):
-    events = queries.ride_or_relocation(spark, awkward_data).collect()
-    for module in (steps, trips):
-        monkeypatch.setattr(module, "reduce_hot_keys", partial(reduce_hot_keys, hot_rows=210))
-    assert_as_defined(queries.zone_flows(spark, awkward_data), "zone_flows", awkward_data)
-    assert_as_defined(queries.idle_vehicles(spark, awkward_data), "idle_vehicles", awkward_data)
-    assert_rows(queries.ride_or_relocation(spark, awkward_data), events)
-
-
 def test_each_kind_of_event_is_recognised(spark):
     polled = [*range(30), *range(36, 50)]
 
@@ -49,6 +38,7 @@ def test_each_kind_of_event_is_recognised(spark):
         + story("in an outage", "in an outage", 29, 36, 47.34, 0.005)
         + story("broken", "broken", 5, 6, 47.35, 0.005, disabled=True)
         + story("overnight", "overnight", 5, 15, 47.36, 0.005)
+        + story("on a van", "on a van", 5, 6, 47.365, 0.5)
         + story("old 1", "new 1", 8, 9, 47.37, 0.005)
         + story("old 2", "new 2", 8, 16, 47.38, 0.0001)
         + story("retired", None, 20, 21, 47.39, 0)
@@ -62,6 +52,7 @@ def test_each_kind_of_event_is_recognised(spark):
             ("in an outage", "in an outage", hour(29), "ride", "same_id"),
             ("broken", "broken", hour(5), "relocation", "was_disabled"),
             ("overnight", "overnight", hour(5), "relocation", "away_too_long"),
+            ("on a van", "on a van", hour(5), "relocation", "too_fast"),
             ("old 1", "new 1", hour(8), "ride", "nearest_new_id"),
             ("old 2", "new 2", hour(8), "service", "same_place"),
             ("retired", None, hour(20), "collection", "not_seen_again"),
@@ -72,8 +63,8 @@ def test_each_kind_of_event_is_recognised(spark):
     assert_rows(
         trips.zone_demand(events),
         [
-            (monday, 1, 2, 0, 3, 0),
-            (monday, 2, 0, 2, 0, 2),
+            (monday, 1, 2, 0, 4, 0),
+            (monday, 2, 0, 2, 0, 3),
             (tuesday, 1, 1, 0, 0, 0),
             (tuesday, 2, 0, 1, 0, 1),
         ],

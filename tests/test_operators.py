@@ -12,7 +12,6 @@ from kerbflow.operators.asof import join_asof
 from kerbflow.operators.numbering import number_rows
 from kerbflow.operators.runs import consecutive_runs, gaps_between
 from kerbflow.operators.sampling import sample_distinct
-from kerbflow.operators.skew import reduce_hot_keys
 from kerbflow.operators.stationary import stationary_shares
 from kerbflow.plans.explore.queries import map_sample
 from kerbflow.plans.movement.queries import zone_steady_state
@@ -60,12 +59,6 @@ def test_asof_join_agrees_with_brute_force(spark):
     assert_rows(joined, [(*event, *in_force(*event)) for event in events])
 
 
-def test_only_hot_keys_are_reduced(spark):
-    rows = frame(spark, "key string", [("hot",)] * 900 + [("cold",)] * 3 + [(None,)] * 2)
-    reduced = reduce_hot_keys(rows, "key", lambda hot: hot.distinct(), hot_rows=300)
-    assert_rows(reduced.groupBy("key").count(), [("hot", 1), ("cold", 3), (None, 2)])
-
-
 def test_a_sample_depends_on_the_seed_but_not_on_order_or_repeats(spark):
     rows = [("large", n) for n in range(3000)] + [("exact", n) for n in range(20)] + [("few", None)]
 

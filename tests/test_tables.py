@@ -32,6 +32,25 @@ def test_loads_add_up_unless_they_have_the_same_id(spark, tmp_path, rows):
     assert table.days_of(second) == {TUESDAY}
 
 
+@pytest.mark.parametrize("dated_by", ["nearest_hour", None])
+def test_a_repeated_load_leaves_none_of_its_earlier_rows(spark, tmp_path, rows, dated_by):
+    table = LoadTable(spark, str(tmp_path / "t"), SCHEMA, dated_by)
+    table.append(rows, "kept")
+    table.append(rows, "corrected")
+    table.append(rows.where("n = 1"), "corrected")
+    assert_rows(table.read(), ROWS + ROWS[:1])
+    table.append(rows.where("n = 9"), "corrected")
+    assert_rows(table.read(), ROWS)
+
+
+def test_a_folder_of_plain_files_can_be_read_but_not_extended(spark, tmp_path, rows):
+    table = LoadTable(spark, str(tmp_path / "t"), SCHEMA, "nearest_hour")
+    rows.write.parquet(table.path)
+    assert_rows(table.read([MONDAY]), ROWS[:2])
+    with pytest.raises(ValueError, match="plain files"):
+        table.append(rows)
+
+
 def test_a_load_id_cannot_be_a_path(spark, tmp_path, rows):
     with pytest.raises(ValueError):
         LoadTable(spark, str(tmp_path), SCHEMA).append(rows, "../elsewhere")
