@@ -163,7 +163,7 @@ def stream_ingest(spark: SparkSession, args: Namespace) -> None:
     """Append replies to the lake as they land."""
     landing, lake, rules = Landing(spark, args.landing), Lake(spark, args.lake), _rules(args)
     if args.feed == "vehicles":
-        job = ingest.vehicle_ingest(lake.vehicle_log, Lookups(landing), rules)
+        job = ingest.vehicle_ingest(lake.vehicle_log, Lookups(landing, rules.box), rules)
         documents = _follow(spark, args, landing.path("vehicle_feed"), schemas.DOCUMENTS)
     elif args.feed == "station-status":
         job = ingest.station_ingest(lake.station_status, Lookups(landing), rules)

@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 
 from kerbflow.functions.geometry import LON_LAT, parse_polygon
 from kerbflow.operators.checkpoints import measured_lookup
+from kerbflow.settings import CITY_BOX, Box
 
-# Cells of about 200 m suit neighbourhoods. Use fewer per degree for regions or countries.
-CELLS_PER_DEGREE = 512
+# Over a city this makes cells of about 150 m, so that most lie wholly inside a neighbourhood.
+CELLS_ACROSS = 96
 
 _RING = ("feature_idx", "qname", "qnr", "part_idx", "ring_idx")
 
@@ -53,25 +54,43 @@ def city_zones(features: DataFrame) -> DataFrame:
     return features.where(F.col("epsg") == LON_LAT).withColumn("polygon", parse_polygon("geometry"))
 
 
+@dataclass(frozen=True)
+class Grid:
+    """Equal cells over `box`, in a frame of cells that reach outwards without end.
+
+    Every position has a cell, so results do not depend on the grid, and no zone can have more
+    cells than the grid, however far it reaches. Only points inside `box` are fast.
+    """
+
+    box: Box = CITY_BOX
+    cells_across: int = CELLS_ACROSS
+
+    def column(self, lon: str) -> str:
+        return self._cell(lon, self.box.min_lon, self.box.max_lon)
+
+    def row(self, lat: str) -> str:
+        return self._cell(lat, self.box.min_lat, self.box.max_lat)
+
+    def _cell(self, degrees: str, low: float, high: float) -> str:
+        place = f"({degrees} - {float(low)}D) * {self.cells_across / (high - low)}D"
+        return f"int(floor(least(greatest({place}, -1D), {self.cells_across}D)))"
+
+
 @dataclass(frozen=True)
 class ZoneIndex:
     """Zones laid out on a grid. Build it once and use it for any number of point sets."""
 
     cells: DataFrame
-    cells_per_degree: float
-
-    @classmethod
-    def build(cls, zones: DataFrame, cells_per_degree: float = CELLS_PER_DEGREE) -> "ZoneIndex":
-        """Index `zones`, which have `feature_idx`, `qname`, `qnr` and a `polygon` in degrees."""
-        # Every later step groups within a grid row, so this is the only shuffle.
-        cores = zones.sparkSession.sparkContext.defaultParallelism
-        edges = _edges_by_cell(zones, cells_per_degree).repartition(cores, "cell_y")
-        return cls(measured_lookup(_rings_by_cell(edges)), cells_per_degree)
+    grid: Grid
 
     @classmethod
-    def of_features(cls, features: DataFrame) -> "ZoneIndex":
+    def of_features(cls, features: DataFrame, grid: Grid = Grid()) -> "ZoneIndex":
         """Index the city's zones among the boundary features."""
-        return cls.build(city_zones(features))
+        # Every later step groups within a grid row, so this is the only shuffle.
+        cores = features.sparkSession.sparkContext.defaultParallelism
+        edges = _edges_by_cell(city_zones(features), grid)
+        by_row = edges.repartition(min(cores, grid.cells_across), "cell_y")
+        return cls(measured_lookup(_rings_by_cell(by_row)), grid)
 
     def assign(self, points: DataFrame) -> DataFrame:
         """Every row of `points` with the `feature_idx`, `qname` and `qnr` of its zone, or nulls.
@@ -80,9 +99,7 @@ class ZoneIndex:
         the greatest `feature_idx` wins.
         """
         placed = points.selectExpr(
-            "*",
-            f"{_cell('lon', self.cells_per_degree)} AS cell_x",
-            f"{_cell('lat', self.cells_per_degree)} AS cell_y",
+            "*", f"{self.grid.column('lon')} AS cell_x", f"{self.grid.row('lat')} AS cell_y"
         )
         # Unpacked by a generator, so that later filters on the zone do not repeat the test.
         zone = f"if(rings IS NULL, array(covering), transform(array({_HITS}), hits -> {_WINNER}))"
@@ -93,11 +110,7 @@ class ZoneIndex:
         )
 
 
-def _cell(degrees: str, cells_per_degree: float) -> str:
-    return f"try_cast(floor({degrees} * {float(cells_per_degree)}D) AS int)"
-
-
-def _edges_by_cell(zones: DataFrame, cells_per_degree: float) -> DataFrame:
+def _edges_by_cell(zones: DataFrame, grid: Grid) -> DataFrame:
     """Each edge, turned to run northwards, once for every cell that its bounding box reaches."""
     rings = zones.selectExpr("*", "posexplode_outer(polygon) AS (part_idx, part)").selectExpr(
         *_RING[:-1], "posexplode(part) AS (ring_idx, vertices)"
@@ -108,11 +121,12 @@ def _edges_by_cell(zones: DataFrame, cells_per_degree: float) -> DataFrame:
         f"""explode(transform(vertices, (v, i) ->
             if(v[1] <= {following}[1], array(v, {following}), array({following}, v)))) AS ends""",
     )
-    corners = {"x1": "ends[0][0]", "y1": "ends[0][1]", "x2": "ends[1][0]", "y2": "ends[1][1]"}
     edges = ends.selectExpr(
-        "ring",
-        *(f"{value} AS {name}" for name, value in corners.items()),
-        *(f"{_cell(value, cells_per_degree)} AS cell_{name}" for name, value in corners.items()),
+        "ring", "ends[0][0] AS x1", "ends[0][1] AS y1", "ends[1][0] AS x2", "ends[1][1] AS y2"
+    ).selectExpr(
+        "*",
+        *(f"{grid.column(x)} AS cell_{x}" for x in ("x1", "x2")),
+        *(f"{grid.row(y)} AS cell_{y}" for y in ("y1", "y2")),
     )
     return (
         edges.selectExpr("*", "explode(sequence(cell_y1, cell_y2)) AS cell_y")

@@ -1,16 +1,17 @@
 """The loads that append landed feeds to the lake."""
 
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbflow.operators.containment import ZoneIndex
+from kerbflow.operators.containment import Grid, ZoneIndex
 from kerbflow.operators.numbering import number_rows
 from kerbflow.plans.lake import transforms
 from kerbflow.plans.lake.store import Lake
 from kerbflow.plans.lake.transforms import DEFAULT_RULES, LoadRules
 from kerbflow.session import run_together
+from kerbflow.settings import CITY_BOX, Box
 from kerbflow.sources import feeds, weather
 from kerbflow.sources.landing import Landing
 from kerbflow.sources.tables import LoadTable, new_load_id
@@ -19,8 +20,9 @@ from kerbflow.sources.tables import LoadTable, new_load_id
 class Lookups:
     """The newest provider and station lists and the zone index, each built once when needed."""
 
-    def __init__(self, landing: Landing):
+    def __init__(self, landing: Landing, box: Box = CITY_BOX):
         self.landing = landing.with_earlier_replies()
+        self.box = box
 
     @cached_property
     def providers(self) -> DataFrame:
@@ -32,7 +34,7 @@ class Lookups:
 
     @cached_property
     def zones(self) -> ZoneIndex:
-        return ZoneIndex.of_features(self.landing.zone_features())
+        return ZoneIndex.of_features(self.landing.zone_features(), Grid(self.box))
 
     def providers_and_zones(self) -> list:
         """Both lookups, built side by side."""
@@ -76,7 +78,7 @@ class LakeLoader:
         self.landing = landing
         self.lake = lake
         self.rules = rules
-        self.lookups = lookups or Lookups(landing)
+        self.lookups = lookups or Lookups(landing, rules.box)
 
     def vehicles(self, load_id: str | None = None) -> str:
         providers, zones = self.lookups.providers_and_zones()
@@ -138,5 +140,5 @@ class LakeLoader:
     def _together(self, load_id: str | None, *loads) -> str:
         load_id = load_id or new_load_id()
         self.lookups.build_all()
-        run_together(self.lake.spark, *(lambda load=load: load(load_id) for load in loads))
+        run_together(self.lake.spark, *(partial(load, load_id) for load in loads))
         return load_id

@@ -1,5 +1,7 @@
 """Models of station stock."""
 
+from functools import partial
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -10,7 +12,7 @@ from pyspark.sql.types import ArrayType
 from kerbflow.functions.clock import hour_of_day, hour_start, is_weekend
 from kerbflow.operators.checkpoints import materialize_with
 from kerbflow.plans.models.evaluation import Evaluation, evaluate, first_test_hour
-from kerbflow.plans.reports.series import station_hours, station_stock
+from kerbflow.plans.reports.series import station_series
 from kerbflow.schemas import DOUBLE, INT, LONG, columns
 from kerbflow.session import run_together
 
@@ -41,7 +43,7 @@ def _risk_examples(station_status: DataFrame, lead_hours: int) -> DataFrame:
     so_far = f"OVER (PARTITION BY station_id ORDER BY hour {early_enough})"
     earlier_days = f"OVER (PARTITION BY station_id, pmod(hour, 24) ORDER BY hour {early_enough})"
     return (
-        station_hours(station_status)
+        station_series(station_status)
         .selectExpr("*", f"last(stock, true) {so_far} AS recent")
         .selectExpr(
             "*",
@@ -101,7 +103,8 @@ def daily_profiles(station_status: DataFrame) -> DataFrame:
     Stations that lack an hour, or whose medians are all equal, have no shape and are left out.
     """
     medians = (
-        station_stock(station_status)
+        station_series(station_status)
+        .where("stock IS NOT NULL")
         .groupBy("station_id", hour_of_day("hour").alias("time_of_day"))
         .agg(F.median("stock").alias("usual"))
         .groupBy("station_id")
@@ -130,7 +133,7 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 4, seed: int = 1) -> D
         kmeans = KMeans(k=clusters, seed=seed + start, initSteps=3, maxIter=100)
         return kmeans.setPredictionCol("cluster_id").fit(points)
 
-    fits = (lambda start=start: fit(start) for start in range(_KMEANS_STARTS))
+    fits = (partial(fit, start) for start in range(_KMEANS_STARTS))
     models = run_together(profiles.sparkSession, *fits)
     best = min(models, key=lambda model: model.summary.trainingCost)
     return best.transform(points).drop("features")

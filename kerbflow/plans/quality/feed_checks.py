@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from kerbflow.functions.clock import epoch_seconds, epoch_to_timestamp
 from kerbflow.functions.json_values import json_type
 from kerbflow.operators.checkpoints import measured_lookup
-from kerbflow.operators.containment import ZoneIndex
+from kerbflow.operators.containment import Grid, ZoneIndex
 from kerbflow.operators.filters import in_box
 from kerbflow.plans.lake.transforms import DEFAULT_RULES, LoadRules
 from kerbflow.session import run_together
@@ -73,7 +73,7 @@ def drop_reasons(landing: Landing, rules: LoadRules = DEFAULT_RULES) -> DataFram
     known, zones = run_together(
         landing.spark,
         lambda: measured_lookup(listed.selectExpr("provider_id", "true AS is_known").distinct()),
-        lambda: ZoneIndex.of_features(landing.zone_features()),
+        lambda: ZoneIndex.of_features(landing.zone_features(), Grid(rules.box)),
     )
     records = feeds.scan_records(landing.vehicles(), feeds.VEHICLES)
     outcome = (

@@ -10,8 +10,11 @@ from pyspark.sql import functions as F
 from kerbflow.functions.clock import hour_number
 from kerbflow.functions.values import finite_number
 from kerbflow.operators.checkpoints import materialize
+from kerbflow.operators.skew import reduce_hot_keys
 from kerbflow.settings import WET_CONDITIONS
 
+_STATES_STOCK = "is_renting AND number_vehicles_available >= 0"
+
 
 def distinct_enabled() -> Column:
     """The number of different identified, enabled vehicles in a group of sightings."""
@@ -39,22 +42,38 @@ def zone_supply(vehicle_log: DataFrame) -> DataFrame:
     return filled.groupBy("qnr", "hour").agg(F.sum("supply").alias("supply"))
 
 
+def _station_reports(station_status: DataFrame) -> DataFrame:
+    return station_status.select(
+        "station_id",
+        hour_number("last_updated").alias("hour"),
+        F.col("is_renting").alias("was_renting"),
+        F.expr(f"if({_STATES_STOCK}, number_vehicles_available, NULL) AS stock"),
+    )
+
+
+def _one_per_hour(reports: DataFrame) -> DataFrame:
+    return reports.groupBy("station_id", "hour").agg(
+        F.bool_or("was_renting").alias("was_renting"), F.max("stock").alias("stock")
+    )
+
+
 def station_hours(station_status: DataFrame) -> DataFrame:
     """Per station and `hour` with any report: whether it `was_renting`, and its `stock`.
 
     The stock is the greatest non-negative count reported while renting, and null if there is none.
     """
-    usable = "is_renting AND number_vehicles_available >= 0"
-    return station_status.groupBy("station_id", hour_number("last_updated").alias("hour")).agg(
-        F.expr("bool_or(is_renting) AS was_renting"),
-        F.expr(f"max(number_vehicles_available) FILTER (WHERE {usable}) AS stock"),
-    )
+    return _one_per_hour(_station_reports(station_status))
+
+
+def station_series(station_status: DataFrame) -> DataFrame:
+    """`station_hours` partitioned by station, so that work per station needs no second shuffle."""
+    reports = reduce_hot_keys(_station_reports(station_status), "station_id", _one_per_hour)
+    return _one_per_hour(reports.repartition("station_id"))
 
 
 def station_stock(station_status: DataFrame) -> DataFrame:
     """The `stock` of each station in those hours in which it is known."""
-    usable = station_status.where("is_renting AND number_vehicles_available >= 0")
-    return station_hours(usable).drop("was_renting")
+    return station_hours(station_status.where(_STATES_STOCK)).drop("was_renting")
 
 
 def hourly_temperature(weather_log: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from kerbflow.functions.clock import hour_date, hour_number, hour_of_day
 from kerbflow.operators.filters import filter_renting
 from kerbflow.operators.skew import reduce_hot_keys
-from kerbflow.plans.reports.series import station_hours, station_stock
+from kerbflow.plans.reports.series import station_hours, station_series
 
 
 def reliability(station_status: DataFrame) -> DataFrame:
@@ -28,11 +28,11 @@ def turnover(station_status: DataFrame) -> DataFrame:
     """Daily pickups and dropoffs per station, as far as changes from hour to hour reveal them."""
     in_time = "OVER (PARTITION BY station_id ORDER BY hour)"
     changes = (
-        station_stock(station_status)
+        station_series(station_status)
         .selectExpr(
             "*", f"stock - lag(stock) {in_time} AS change", f"hour - lag(hour) {in_time} AS apart"
         )
-        .where("apart = 1")
+        .where("apart = 1 AND change IS NOT NULL")
     )
     return changes.groupBy("station_id", hour_date("hour").alias("service_date")).agg(
         F.expr("count(*) AS compared_hours"),

@@ -12,7 +12,7 @@ from kerbflow.sources.landing import Landing
 from kerbflow.sources.tables import LoadTable
 from kerbflow.streaming import availability, closed_hours, ingest
 from kerbflow.streaming.alerts import EmptyStationAlerts
-from kerbflow.streaming.replay import Replay, replay
+from kerbflow.streaming.replay import Replay, in_order_of, replay
 from kerbflow.streaming.runner import start
 from kerbflow.streaming.sightings import UniqueSightings
 
@@ -61,10 +61,9 @@ def stream_closed_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     Watermarks depend on the order of arrival, which stored files do not keep, so the history is
     played in order of time.
     """
-    history = Lake(spark, data_dir).vehicle_log.read()
-    ranged = history.repartitionByRange("last_updated", "vehicle_id")
-    ordered = ranged.sortWithinPartitions("last_updated")
-    source = Replay(ordered.select("provider_id", "qnr", "is_disabled", "last_updated"))
+    needed = ("provider_id", "qnr", "is_disabled", "last_updated")
+    history = Lake(spark, data_dir).vehicle_log.read().select(*needed)
+    source = Replay(in_order_of(history, "last_updated"))
     path = scratch_folder(spark)
     source.run(partial(closed_hours.publish_closed_hours, source.streams[0], path=path))
     return closed_hours.read_closed_hours(spark, path)

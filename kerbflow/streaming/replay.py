@@ -5,6 +5,7 @@ from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kerbflow.session import run_together, scratch_folder
@@ -56,6 +57,11 @@ class Replay:
         return sorted(files, key=lambda file: (len(file), file))
 
 
+def in_order_of(table: DataFrame, time: str) -> DataFrame:
+    """`table` sorted by `time`. The second sort key lets a very common time span several tasks."""
+    return table.withColumn("origin", F.spark_partition_id()).orderBy(time, "origin").drop("origin")
+
+
 def replay(job: BatchJob, table: DataFrame) -> None:
     """Play one table through a batch job."""
     source = Replay(table)

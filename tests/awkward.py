@@ -182,6 +182,6 @@ def tables(seed: int) -> dict[str, list[tuple]]:
         ],
         "weather_info": make.repeated(
             [(code, make.choice(["x", "X", None]), make.choice(_GROUPS)) for code in _CODES[:4] * 2]
-            + [(None, "x", "Rain")]
+            + [(None, "x", "Rain"), ("500", "x", "Rain")]
         ),
     }

@@ -12,7 +12,7 @@ from kerbflow.definitions import definition
 
 def _sort_key(row: tuple) -> tuple:
     """Orders by the exact columns first, so that last-digit differences cannot reorder rows."""
-    exact = [repr(value) for value in row if not isinstance(value, float)]
+    exact = ["" if isinstance(value, float) else repr(value) for value in row]
     return exact, [value for value in row if isinstance(value, float)]
 
 

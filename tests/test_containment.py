@@ -7,12 +7,20 @@ import pytest
 
 from kerbflow import schemas
 from kerbflow.operators.checkpoints import BROADCAST_LIMIT_SETTING
-from kerbflow.operators.containment import ZoneIndex, city_zones
+from kerbflow.operators.containment import Grid, ZoneIndex
 from kerbflow.plans.places import boundaries
+from kerbflow.settings import Box
 from kerbflow.sources import geojson
 from tests.compare import assert_rows
 from tests.samples import feature, frame, ring
 
+# Cell borders through every vertex, coarse cells, a box smaller than the zones, and one elsewhere.
+GRIDS = [
+    Grid(Box(-32, 32, -32, 32), 128),
+    Grid(Box(-30, 31, -29, 33), 7),
+    Grid(Box(-5, 3.3, -7, 2.9), 13),
+    Grid(),
+]
 NOTCHED = [[6, 0], [10, 0], [10, 4], [8, 2], [6, 4], [6, 0]]
 ZONES = [
     feature(1, [ring(0, 0, 4, 4), ring(1, 1, 2, 2)], [NOTCHED]),
@@ -35,24 +43,26 @@ CASES = {
     "island in a hole": (-5.0, -5.0, 3),
     "far away": (1e300, 20.0, None),
     "no position": (None, None, None),
+    "no latitude": (-1.5, None, None),
+    "no longitude": (None, -1.5, None),
 }
 
 
-def assigned(spark, features, points, cells_per_degree):
-    zones = city_zones(frame(spark, schemas.ZONE_FEATURES, features))
-    index = ZoneIndex.build(zones, cells_per_degree)
+def assigned(spark, features, points, grid):
+    index = ZoneIndex.of_features(frame(spark, schemas.ZONE_FEATURES, features), grid)
     return index.assign(frame(spark, "lon double, lat double", points)).select("lon", "lat", "qnr")
 
 
-@pytest.mark.parametrize("cells_per_degree", [0.01, 1, 3.7])
-def test_borders_and_holes_are_outside_on_any_grid(spark, cells_per_degree):
+@pytest.mark.parametrize("grid", GRIDS)
+def test_borders_and_holes_are_outside_on_any_grid(spark, grid):
     points = [case[:2] for case in CASES.values()]
-    assert_rows(assigned(spark, ZONES, points, cells_per_degree), CASES.values())
+    assert_rows(assigned(spark, ZONES, points, grid), CASES.values())
 
 
 def test_an_index_too_large_to_broadcast_gives_the_same_zones(spark, settings):
     settings(BROADCAST_LIMIT_SETTING, "0")
-    assert_rows(assigned(spark, ZONES, [case[:2] for case in CASES.values()], 2), CASES.values())
+    points = [case[:2] for case in CASES.values()]
+    assert_rows(assigned(spark, ZONES, points, GRIDS[0]), CASES.values())
 
 
 def side_of_ring(x, y, vertices):
@@ -73,9 +83,9 @@ def contains(parts, x, y):
     return inside and not any(0 in part for part in sides)
 
 
-@pytest.mark.parametrize("cells_per_degree", [0.13, 0.5, 2])
-def test_jagged_overlapping_zones_agree_with_exact_brute_force(spark, cells_per_degree):
-    chance = random.Random(cells_per_degree)
+@pytest.mark.parametrize("grid", GRIDS)
+def test_jagged_overlapping_zones_agree_with_exact_brute_force(spark, grid):
+    chance = random.Random(grid.cells_across)
 
     def star(x, y, nearest, furthest):
         spokes = [(math.tau * n / 11, chance.uniform(nearest, furthest)) for n in range(11)]
@@ -93,7 +103,7 @@ def test_jagged_overlapping_zones_agree_with_exact_brute_force(spark, cells_per_
         for x, y in points
     ]
     features = [feature(index, *parts) for index, parts in shapes.items()]
-    assert_rows(assigned(spark, features, points, cells_per_degree), expected)
+    assert_rows(assigned(spark, features, points, grid), expected)
 
 
 def test_zones_on_the_swiss_grid_can_be_used_once_converted(spark):

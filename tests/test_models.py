@@ -61,6 +61,7 @@ def test_weather_effects_equal_a_plain_least_squares_fit(spark, request, data):
     for qnr, zone in hours.groupby("qnr"):
         weekend = zone.nearest_hour.dt.weekday >= 5
         design = np.column_stack([np.ones(len(zone)), zone.degrees, zone.wet.eq(True), weekend])
+        assert np.linalg.matrix_rank(design) == 4
         expected.append((qnr, len(zone), *np.linalg.lstsq(design, zone.supply)[0].tolist()))
     assert_rows(queries.weather_regression(spark, folder), expected)
 
