@@ -25,7 +25,7 @@ from kerbflow.session import build_session
 from kerbflow.settings import Box
 from kerbflow.sources import geojson
 from kerbflow.sources.landing import Landing
-from kerbflow.sources.tables import Days
+from kerbflow.sources.tables import Days, LoadTable
 from kerbflow.streaming import availability, closed_hours, ingest, runner
 from kerbflow.streaming.alerts import EmptyStationAlerts
 from kerbflow.streaming.sightings import UniqueSightings
@@ -78,6 +78,11 @@ def _days(args: Namespace) -> Days:
     return [jobs.previous_day(args.run_date)] if args.run_date else args.days
 
 
+def _databases(spark: SparkSession, args: Namespace) -> Databases:
+    names = dict(pair.split("=", 1) for pair in args.table_names)
+    return Databases.from_environment(spark, table_names=names)
+
+
 def load(spark: SparkSession, args: Namespace) -> None:
     """Append landed replies to the lake."""
     print(_LOADS[args.table](_loader(spark, args), args.load_id))
@@ -89,7 +94,7 @@ def build(spark: SparkSession, args: Namespace) -> None:
 
 
 def late_polls(spark: SparkSession, args: Namespace) -> None:
-    """Append the late polls to the lake and reload the days they touch."""
+    """Add the polls that `--arrival punctual` left out, and reload the days they touch."""
     jobs.load_late_polls(_loader(spark, args), Warehouse(spark, args.warehouse), args.load_id)
 
 
@@ -112,14 +117,18 @@ def load_dimensions(spark: SparkSession, args: Namespace) -> None:
 
 def transfer(spark: SparkSession, args: Namespace) -> None:
     """Load a warehouse database from two lake databases, all named in the environment."""
-    names = dict(pair.split("=", 1) for pair in args.table_names)
-    databases = Databases.from_environment(spark, table_names=names)
+    databases = _databases(spark, args)
     databases.load_providers()
     if args.zones:
         databases.load_locations(geojson.read_zones(spark, args.zones))
     databases.load_days(_days(args))
 
 
+def export_lake(spark: SparkSession, args: Namespace) -> None:
+    """Append days of the lake, and its lookup tables, to the two lake databases."""
+    _databases(spark, args).append_to_lake(Lake(spark, args.lake).rows(_days(args)))
+
+
 def import_zones(spark: SparkSession, args: Namespace) -> None:
     """Make a GeoJSON file the zone boundaries of a landing area that has none yet."""
     features = boundaries.in_degrees(geojson.read_zones(spark, args.file, args.epsg))
@@ -188,7 +197,7 @@ def follow_lake(spark: SparkSession, args: Namespace) -> None:
     """Keep a table current from rows as they reach the lake."""
     lake = Lake(spark, args.lake)
 
-    def rows_of(table) -> DataFrame:
+    def rows_of(table: LoadTable) -> DataFrame:
         return _follow(spark, args, table.path, table.schema)
 
     if args.table == "closed-hours":
@@ -281,7 +290,8 @@ def build_parser() -> ArgumentParser:
     command(load_dimensions, "landing lake warehouse")
     between_databases = command(transfer, "", _add_days)
     between_databases.add_argument("--zones", help="GeoJSON file for the location dimension")
-    between_databases.add_argument("--table-names", nargs="+", default=[], metavar="TABLE=NAME")
+    for renaming in (between_databases, command(export_lake, "lake", _add_days)):
+        renaming.add_argument("--table-names", nargs="+", default=[], metavar="TABLE=NAME")
 
     importing = command(import_zones, "landing")
     importing.add_argument("file")

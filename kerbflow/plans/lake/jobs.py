@@ -81,26 +81,31 @@ class LakeLoader:
         self.lookups = lookups or Lookups(landing, rules.box)
 
     def vehicles(self, load_id: str | None = None) -> str:
+        """The chosen fleets' sightings, each with its zone."""
         providers, zones = self.lookups.providers_and_zones()
         rows = transforms.zoned_vehicles(self.landing.vehicles(), providers, zones, self.rules)
         return self.lake.vehicle_log.append(rows, load_id)
 
     def unzoned_vehicles(self, load_id: str | None = None) -> str:
+        """The chosen fleets' sightings without zones, on the older loads' clock."""
         documents = self.landing.vehicles()
         rows = transforms.unzoned_vehicles(documents, self.lookups.providers, self.rules)
         return self.lake.legacy_log.append(rows, load_id)
 
     def ebikes(self, load_id: str | None = None) -> str:
+        """All providers' free-floating e-bikes, on the older loads' clock."""
         rows = transforms.ebikes(self.landing.vehicles(), self.lookups.providers, self.rules)
         return self.lake.ebike_log.append(rows, load_id)
 
     def station_status(self, load_id: str | None = None) -> str:
+        """What the bike stations in the box reported."""
         providers, stations = self.lookups.providers_and_stations()
         documents = self.landing.station_status()
         rows = transforms.station_reports(documents, providers, stations, self.rules)
         return self.lake.station_status.append(rows, load_id)
 
     def stations(self, load_id: str | None = None) -> str:
+        """The listed stations, each with its zone."""
         providers, zones = self.lookups.providers_and_zones()
         documents = self.landing.station_information()
         records = feeds.scan_records(documents, feeds.STATION_INFORMATION, strict=self.rules.strict)
@@ -108,16 +113,19 @@ class LakeLoader:
         return self.lake.station_loc.append(rows, load_id)
 
     def providers(self, load_id: str | None = None) -> str:
+        """All entries of all provider lists."""
         documents = self.landing.providers()
         rows = feeds.scan_records(documents, feeds.PROVIDERS, strict=self.rules.strict)
         return self.lake.providers.append(rows, load_id)
 
     def weather(self, load_id: str | None = None) -> str:
+        """One numbered observation per usable weather reply."""
         documents = self.landing.weather()
         rows = weather.scan_observations(documents, self.rules.offset, self.rules.strict)
         return append_with_id(self.lake.weather_log, rows, load_id)
 
     def weather_conditions(self, load_id: str | None = None) -> str:
+        """The wording of each weather reply's first condition."""
         rows = transforms.leading_conditions(self.landing.weather())
         return self.lake.weather_info.append(rows, load_id)
 

@@ -93,7 +93,8 @@ def build_from_feeds(loader: LakeLoader, warehouse: Warehouse, load_id: str | No
 def load_late_polls(loader: LakeLoader, warehouse: Warehouse, load_id: str) -> set[dt.date]:
     """Append the late polls to the lake, and replace and return the fact days that gained rows.
 
-    The load has a name so that running it again replaces its rows rather than doubling them.
+    The lake must have been loaded with the punctual polls only. The load has a name so that
+    running it again replaces its rows rather than doubling them.
     """
     lake = loader.lake
     late_rules = replace(loader.rules, arrival="late")

@@ -126,6 +126,6 @@ def warehouse_database_transfer(spark: SparkSession, data_dir: str) -> DataFrame
     with ExitStack() as stack:
         urls = {f"{name}_URL": stack.enter_context(embedded_database(spark)) for name in PREFIXES}
         databases = Databases.from_environment(spark, urls)
-        databases.append_to_lake(Lake(spark, data_dir).rows())
+        databases.insert_into_lake(Lake(spark, data_dir).rows())
         databases.load_days()
         return materialize(databases.read_facts())

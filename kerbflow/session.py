@@ -18,8 +18,6 @@ _SESSION_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Aggregates are small in bytes but still take work per row, so keep them on several cores.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
-    # A task that holds only a few days writes them side by side instead of sorting its rows.
-    "spark.sql.maxConcurrentOutputFileWriters": "4",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression slows plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

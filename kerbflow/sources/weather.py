@@ -6,10 +6,10 @@ from pyspark.sql import types as T
 
 from kerbflow.functions import clock
 from kerbflow.functions.json_values import let, once, parse_reply, typed_records
-from kerbflow.schemas import DOUBLE, INT, LONG, TEXT, columns
+from kerbflow.schemas import DOUBLE, LONG, TEXT, columns
 from kerbflow.sources.feeds import defect, keep_valid
 
-CONDITION = columns(id=INT, main=TEXT, description=TEXT)
+CONDITION = columns(id=LONG, main=TEXT, description=TEXT)
 REPLY = columns(
     dt=LONG,
     coord=columns(lat=DOUBLE, lon=DOUBLE),
@@ -83,7 +83,7 @@ def scan_conditions(documents: DataFrame) -> DataFrame:
         "doc_id",
         "condition_idx",
         clock.epoch_to_timestamp("reply.dt").alias("observed_at"),
-        F.col("stated.id").alias("condition_code"),
+        F.col("stated.id").try_cast("int").alias("condition_code"),
         "stated.main",
         "stated.description",
         "reply.main.*",

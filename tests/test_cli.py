@@ -102,7 +102,7 @@ def test_a_day_is_transferred_between_databases_named_in_the_environment(spark,
         for prefix in PREFIXES:
             monkeypatch.setenv(f"{prefix}_URL", url)
         databases = Databases.from_environment(spark, table_names={"vehicle_log": "scooters"})
-        databases.append_to_lake(Lake(spark, site.folder("lake")).rows())
+        site.run("export-lake --all-days --table-names vehicle_log=scooters", "lake")
         site.run("transfer --run-date 2024-12-11 --table-names vehicle_log=scooters", "zones")
         assert_rows(databases.read_facts(), facts_at(hour(32), 2))
         for table, rows in {"weather": 1, "time": 1, "location": 1, "provider": 2}.items():
