@@ -66,6 +66,7 @@ def _rules(args: Namespace) -> LoadRules:
         legacy_offset=args.legacy_offset,
         arrival=args.arrival,
         strict=args.strict,
+        json_keys=dict(args.json_keys),
     )
 
 
@@ -79,8 +80,7 @@ def _days(args: Namespace) -> Days:
 
 
 def _databases(spark: SparkSession, args: Namespace) -> Databases:
-    names = dict(pair.split("=", 1) for pair in args.table_names)
-    return Databases.from_environment(spark, table_names=names)
+    return Databases.from_environment(spark, table_names=dict(args.table_names))
 
 
 def load(spark: SparkSession, args: Namespace) -> None:
@@ -232,6 +232,14 @@ def _clock(text: str) -> Clock:
     return int(text) if text.lstrip("+-").isdigit() else text
 
 
+def _renaming(text: str) -> tuple[str, str]:
+    usual, actual = text.split("=", 1)
+    return usual, actual
+
+
+_RENAMINGS = {"nargs": "+", "type": _renaming, "default": [], "metavar": "USUAL=ACTUAL"}
+
+
 def _add_rules(parser: ArgumentParser) -> None:
     add = parser.add_argument_group("what to load").add_argument
     defaults = DEFAULT_RULES
@@ -241,6 +249,7 @@ def _add_rules(parser: ArgumentParser) -> None:
     add("--status-types", nargs="+", default=defaults.status_types, help="for station status")
     add("--offset", type=_clock, default=defaults.offset, help="hours ahead of UTC, or a time zone")
     add("--legacy-offset", type=_clock, default=defaults.legacy_offset, help="for unzoned loads")
+    add("--json-keys", **_RENAMINGS, help="such as bike_id=vehicle_id")
     add("--arrival", choices=("any", "punctual", "late"), default=defaults.arrival)
     add("--strict", action="store_true", help="fail on an invalid reply instead of skipping it")
 
@@ -291,7 +300,7 @@ def build_parser() -> ArgumentParser:
     between_databases = command(transfer, "", _add_days)
     between_databases.add_argument("--zones", help="GeoJSON file for the location dimension")
     for renaming in (between_databases, command(export_lake, "lake", _add_days)):
-        renaming.add_argument("--table-names", nargs="+", default=[], metavar="TABLE=NAME")
+        renaming.add_argument("--table-names", **_RENAMINGS)
 
     importing = command(import_zones, "landing")
     importing.add_argument("file")

@@ -3,10 +3,11 @@
 Polls pass through without a shuffle as long as the lookups are small enough to broadcast.
 """
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 
 from kerbflow import schemas, settings
 from kerbflow.functions.clock import Clock
@@ -25,8 +26,9 @@ from kerbflow.sources import feeds, weather
 class LoadRules:
     """What a load keeps, and on which clock it stores times.
 
-    `arrival` limits vehicle and status polls to the punctual or the late ones. With `strict`, an
-    invalid document fails the load instead of being skipped.
+    `arrival` limits vehicle and status polls to the punctual or the late ones, and `json_keys`
+    maps their usual keys to those that the publisher uses. With `strict`, an invalid document
+    fails the load instead of being skipped.
     """
 
     box: settings.Box = settings.CITY_BOX
@@ -38,11 +40,15 @@ class LoadRules:
     legacy_offset: Clock = settings.LEGACY_OFFSET_HOURS
     arrival: Literal["any", "punctual", "late"] = "any"
     strict: bool = False
+    json_keys: Mapping[str, str] = field(default_factory=dict)
 
-    def arrived_as_wanted(self) -> Column | None:
-        if self.arrival == "any":
-            return None
-        return {"late": feeds.is_late(), "punctual": ~feeds.is_late()}[self.arrival]
+    def scan_polls(self, documents: DataFrame, feed: feeds.Feed, offset: Clock) -> DataFrame:
+        """The records of those vehicle or status documents that these rules let in."""
+        wanted = None
+        if self.arrival != "any":
+            wanted = {"late": feeds.is_late(), "punctual": ~feeds.is_late()}[self.arrival]
+        published = feed.with_keys(self.json_keys)
+        return feeds.scan_records(documents, published, offset, self.strict, wanted)
 
 
 DEFAULT_RULES = LoadRules()
@@ -76,7 +82,8 @@ def join_status_stations(status: DataFrame, providers: DataFrame, stations: Data
 def _city_sightings(
     documents: DataFrame, providers: DataFrame, rules: LoadRules, offset: Clock
 ) -> DataFrame:
-    sightings = feeds.scan_sightings(documents, offset, rules.strict, rules.arrived_as_wanted())
+    records = rules.scan_polls(documents, feeds.VEHICLES, offset)
+    sightings = records.withColumnRenamed("bike_id", "vehicle_id")
     return join_feed_providers(filter_bbox(sightings, rules.box), providers)
 
 
@@ -113,9 +120,8 @@ def station_reports(
     rules: LoadRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Status of the stations of the chosen types in the box, whether or not they are in a zone."""
-    status = feeds.scan_records(
-        documents, feeds.STATION_STATUS, rules.offset, rules.strict, rules.arrived_as_wanted()
-    ).withColumnRenamed("num_bikes_available", "number_vehicles_available")
+    records = rules.scan_polls(documents, feeds.STATION_STATUS, rules.offset)
+    status = records.withColumnRenamed("num_bikes_available", "number_vehicles_available")
     located = filter_bbox(join_status_stations(status, providers, stations), rules.box)
     return filter_vehicle_types(located, rules.status_types).select(schemas.STATION_STATUS.names)
 

@@ -5,7 +5,8 @@ array. Within a valid document, a missing or mistyped field is null and spoils n
 scans work alike on a batch and on a stream of documents.
 """
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,14 +20,18 @@ from kerbflow.settings import LATE_AFTER_SECONDS
 
 @dataclass(frozen=True)
 class Feed:
-    """The key of a feed's record array, and the declared fields of its records."""
+    """The key of a feed's record array, and the declared fields of its records.
+
+    `keys` gives the JSON key of each field that a publisher names differently.
+    """
 
     array: str
     record: T.StructType
+    keys: Mapping[str, str] = field(default_factory=dict)
 
-    @property
-    def text_fields(self) -> list[str]:
-        return [field.name for field in self.record if field.dataType == TEXT]
+    def with_keys(self, keys: Mapping[str, str]) -> "Feed":
+        """The same feed under other JSON keys, for its fields or its array."""
+        return Feed(keys.get(self.array, self.array), self.record, keys)
 
 
 VEHICLES = Feed(
@@ -142,15 +147,16 @@ def scan_records(
     and the document's `last_updated` on the clock `offset`. `only` picks documents by their own
     columns and `polled`, the epoch seconds in their body.
     """
-    # Text is parsed as a variant, of which only a true JSON string casts to binary.
-    text = feed.text_fields
-    declared = {field.name: field.dataType for field in feed.record}
-    raw = columns(**declared | dict.fromkeys(text, T.VariantType()))
-    fields = [
-        f"string(try_cast(record.{name} AS binary)) AS {name}" if name in text else f"record.{name}"
-        for name in feed.record.names
-    ]
-    second_try = typed_records(_untyped_elements(feed), feed.record).cast(T.ArrayType(raw))
+    published, parsed, fields = {}, {}, []
+    for column in feed.record:
+        key, is_text = feed.keys.get(column.name, column.name), column.dataType == TEXT
+        published[key] = column.dataType
+        # Text is parsed as a variant, of which only a true JSON string casts to binary.
+        parsed[key] = T.VariantType() if is_text else column.dataType
+        value = f"string(try_cast(record.`{key}` AS binary))" if is_text else f"record.`{key}`"
+        fields.append(f"{value} AS {column.name}")
+    raw = columns(**parsed)
+    second_try = typed_records(_untyped_elements(feed), columns(**published)).cast(T.ArrayType(raw))
     kept = [name for name in documents.columns if name != "body"]
     poll_time = clock.to_local_time(clock.epoch_to_timestamp("polled"), offset)
     valid = keep_valid(_open(documents, feed, raw, second_try, strict))
@@ -173,9 +179,6 @@ def newest_records(documents: DataFrame, feed: Feed) -> DataFrame:
     return records.where(F.col("last_updated") == latest).select(feed.record.names)
 
 
-def scan_sightings(
-    documents: DataFrame, offset: clock.Clock, strict: bool = False, only: Column | None = None
-) -> DataFrame:
+def scan_sightings(documents: DataFrame, offset: clock.Clock) -> DataFrame:
     """The records of vehicle documents under the lake's column names."""
-    records = scan_records(documents, VEHICLES, offset, strict, only)
-    return records.withColumnRenamed("bike_id", "vehicle_id")
+    return scan_records(documents, VEHICLES, offset).withColumnRenamed("bike_id", "vehicle_id")

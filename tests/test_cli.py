@@ -19,6 +19,7 @@ PROVIDERS = [
     {"provider_id": "glyvo", "vehicle_type": "E-Scooter"},
     {"provider_id": "pedal", "vehicle_type": "Bike"},
 ]
+VEHICLE = HERE | {"provider_id": "glyvo", "is_disabled": False}
 STATION = {"station_id": "s", "provider_id": "pedal"}
 
 
@@ -42,7 +43,7 @@ class Site:
         write_parquet(self.root / f"landing/{table}.parquet/{self.landed}.parquet", schema, [row])
 
     def poll(self, time):
-        vehicles = [HERE | provider | {"is_disabled": False} for provider in PROVIDERS]
+        vehicles = [VEHICLE | provider for provider in PROVIDERS]
         status = STATION | {"is_renting": True, "num_bikes_available": 4}
         self.land("vehicle_feed", time, poll("bikes", vehicles, time))
         self.land("station_feed", time, poll("stations", [status], time), "status")
@@ -81,9 +82,13 @@ def test_scheduled_loads_extend_a_built_warehouse(spark, site):
 
 def test_load_rules_can_be_set(spark, site):
     site.run("load vehicles --providers pedal --offset Asia/Tokyo", "landing lake")
+    site.run("load vehicles --json-keys bike_id=vehicle_type", "landing lake")
     site.run("load vehicles --box 47.38 47.4 8.5 8.6", "landing lake")
     loaded = Lake(spark, site.folder("lake")).vehicle_log.read()
-    assert_rows(loaded.select("provider_id", "last_updated"), [("pedal", hour(16))])
+    assert_rows(
+        loaded.select("vehicle_id", "provider_id", "last_updated"),
+        [(None, "pedal", hour(16)), ("E-Scooter", "glyvo", hour(8))],
+    )
 
 
 def test_one_stream_fills_the_lake_and_another_follows_it(spark, site):
@@ -107,3 +112,37 @@ def test_a_day_is_transferred_between_databases_named_in_the_environment(spark,
         assert_rows(databases.read_facts(), facts_at(hour(32), 2))
         for table, rows in {"weather": 1, "time": 1, "location": 1, "provider": 2}.items():
             assert databases.warehouse.query(f'SELECT * FROM "{table}"').count() == rows
+
+
+def test_the_maintenance_commands_work_on_a_loaded_lake(spark, site):
+    site.run("load everything --arrival punctual", "landing lake")
+    site.land("vehicle_feed", hour(12), poll("bikes", [VEHICLE | {"bike_id": "late"}], hour(7)))
+    site.run("load-dimensions", "landing lake warehouse")
+    site.run("catch-up --before 2024-12-10", "lake warehouse")
+    site.run("late-polls --load-id late", "landing lake warehouse")
+    fact = Warehouse(spark, site.folder("warehouse")).fact.read()
+    assert_rows(fact.select("provider_id", "no_of_vehicles"), [("glyvo", 2), ("pedal", 4)])
+
+    site.land("vehicle_feed", hour(20), poll("bikes", [VEHICLE | {"bike_id": "old"}], hour(20)))
+    site.run("load unzoned-vehicles", "landing lake")
+    site.run("migrate", "landing lake")
+    site.run("compact --all-days", "lake output")
+    compacted = Lake(spark, site.folder("output")).vehicle_log.read()
+    assert_rows(compacted.select("vehicle_id"), [(None,), ("late",), ("old",)])
+
+
+def test_each_command_that_keeps_a_table_fills_it(spark, site):
+    site.run("load everything", "landing lake")
+    tables = {
+        "quarantine": ("landing", "accepted", 5),
+        "station-history": ("landing", "copy-1", 1),
+        "merge stations": ("landing lake", "copy-0", 1),
+        "follow-feed daily-cutoff": ("landing", "totals", 2),
+        "follow-lake station-availability": ("lake", "totals", 1),
+        "follow-lake weather-join": ("lake", "matched", 1),
+    }
+    for number, (command, (locations, table, rows)) in enumerate(tables.items()):
+        output = site.folder(f"output-{number}")
+        progress = f"--checkpoint {output}-checkpoint" if command.startswith("follow") else ""
+        site.run(f"{command} --output {output} {progress}", locations)
+        assert spark.read.parquet(f"{output}/{table}").count() == rows, command

@@ -101,10 +101,12 @@ def test_the_newest_list_is_the_latest_valid_poll_with_all_its_pages(spark):
     assert feeds.newest_records(emptied, feeds.PROVIDERS).isEmpty()
 
 
-def test_a_feed_with_other_key_names_is_only_another_declaration(spark):
-    feed = feeds.Feed("vehicles", schemas.columns(vehicle_id=schemas.TEXT))
-    records = feeds.scan_records(documents(spark, poll("vehicles", [{"vehicle_id": "v"}])), feed)
-    assert_rows(records.select("vehicle_id", "last_updated"), [("v", START)])
+def test_a_feed_can_be_read_under_other_key_names(spark):
+    feed = feeds.VEHICLES.with_keys({"bikes": "vehicles", "bike_id": "vehicle-id"})
+    record = {"vehicle-id": "v", "bike_id": "ignored", "lat": 1}
+    bodies = [poll("vehicles", [record]), poll("vehicles", [record, 5])]
+    records = feeds.scan_records(documents(spark, *bodies), feed)
+    assert_rows(records.select("bike_id", "lat"), [("v", 1.0), ("v", 1.0), (None, None)])
 
 
 def test_weather_measures_keep_their_spelling(spark):
