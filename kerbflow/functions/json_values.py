@@ -4,13 +4,12 @@
 the first value, accepts single quotes and NaN, and reads any value at all into a text field.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kerbflow.functions import ColumnOrName, as_column
+from kerbflow.functions.values import let
 from kerbflow.schemas import FLAG, TEXT, columns
 
 _PARSING = {
@@ -29,11 +28,6 @@ _ACCEPTED = {
 }
 
 
-def let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """`use(value)`, with `value` computed once however often `use` refers to it."""
-    return F.get(F.transform(F.array(value), use), 0)
-
-
 def parse_reply(body: ColumnOrName, schema: T.StructType) -> Column:
     """`body` as a struct of `schema`; null unless it is exactly one well-formed JSON object.
 
@@ -52,15 +46,6 @@ def parse_reply(body: ColumnOrName, schema: T.StructType) -> Column:
     return let(F.from_json(enclosed, enclosure, _PARSING), only_reply)
 
 
-def once(struct: Column) -> Column:
-    """The fields of `struct` as columns, computed a single time per row.
-
-    The optimizer copies a projected expression into every filter on it. It never moves a filter
-    below the generator that makes its column, so a costly parse is safe behind one.
-    """
-    return F.inline(F.array(struct))
-
-
 def typed_records(elements: Column, record: T.StructType) -> Column:
     """An array of variants as an array of `record`, with null for missing or mistyped fields."""
 

@@ -1,5 +1,7 @@
 """Small expressions on plain values."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -36,3 +38,17 @@ def fields_of(struct: str, *names: str) -> list[str]:
 def sum_or_zero(value: ColumnOrName) -> Column:
     """The sum of a group, and 0 rather than null if it holds no value."""
     return F.coalesce(F.sum(value), F.lit(0))
+
+
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with `value` computed once however often `use` refers to it."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
+def once(struct: Column) -> Column:
+    """The fields of `struct` as columns, computed a single time per row.
+
+    The optimizer copies a projected expression into every filter on it. It never moves a filter
+    below the generator that makes its column, so a costly one is safe there.
+    """
+    return F.inline(F.array(struct))

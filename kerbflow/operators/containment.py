@@ -15,11 +15,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbflow.functions.geometry import LON_LAT, parse_polygon
+from kerbflow.functions.values import once
 from kerbflow.operators.checkpoints import measured_lookup
 from kerbflow.settings import CITY_BOX, Box
 
-# Over a city this makes cells of about 150 m, so that most lie wholly inside a neighbourhood.
-CELLS_ACROSS = 96
+# Over a city this makes cells of about 110 m, so that most lie wholly inside a neighbourhood.
+CELLS_ACROSS = 128
 
 _RING = ("feature_idx", "qname", "qnr", "part_idx", "ring_idx")
 
@@ -101,13 +102,10 @@ class ZoneIndex:
         placed = points.selectExpr(
             "*", f"{self.grid.column('lon')} AS cell_x", f"{self.grid.row('lat')} AS cell_y"
         )
-        # Unpacked by a generator, so that later filters on the zone do not repeat the test.
-        zone = f"if(rings IS NULL, array(covering), transform(array({_HITS}), hits -> {_WINNER}))"
-        return (
-            placed.join(self.cells, ["cell_x", "cell_y"], "left")
-            .selectExpr("*", f"inline({zone})")
-            .select(*points.columns, "feature_idx", "qname", "qnr")
-        )
+        zone = f"if(rings IS NULL, covering, transform(array({_HITS}), hits -> {_WINNER})[0])"
+        joined = placed.join(self.cells, ["cell_x", "cell_y"], "left")
+        tested = joined.select(*points.columns, F.expr(zone).alias("zone"))
+        return tested.select(*points.columns, once(F.col("zone"))).drop("part_idx", "ring_idx")
 
 
 def _edges_by_cell(zones: DataFrame, grid: Grid) -> DataFrame:

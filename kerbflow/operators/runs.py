@@ -1,4 +1,4 @@
-"""Runs and gaps in series of hour numbers.
+"""Runs, gaps and distinct counts in series of hour numbers.
 
 Windows here see at most one row per key and hour, so their size is bounded by the calendar, no
 matter how many raw rows a key has.
@@ -26,17 +26,36 @@ def consecutive_runs(hourly: DataFrame, keys: Sequence[str], *aggregates: Column
     )
 
 
+def _presence(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key and `block` of 64 hours, the hours that have a row, as the bits of `present`."""
+    return rows.groupBy(*keys, F.expr("shiftright(hour, 6) AS block")).agg(
+        F.expr("bit_or(shiftleft(1L, int(hour & 63))) AS present")
+    )
+
+
+def count_distinct_per_hour(rows: DataFrame, keys: Sequence[str], counted: str) -> DataFrame:
+    """The exact `count` of different non-null values of `counted`, per key and `hour` with rows.
+
+    A value that stays under one key for many hours is shuffled once, with a bit for each hour.
+    """
+    return (
+        _presence(rows, [*keys, counted])
+        .selectExpr("*", "explode(sequence(0, 63)) AS bit")
+        .where("getbit(present, bit) = 1")
+        .groupBy(*keys, F.expr("block * 64 + bit AS hour"))
+        .agg(F.count(counted).alias("count"))
+    )
+
+
 def gaps_between(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per key and maximal run of missing hours, `first` to `last`, between present ones.
 
     Rows may repeat hours. Presence is shuffled as one bit per hour, and only the hours at the
     edge of a present stretch are unpacked again and sorted.
     """
-    blocks = rows.groupBy(*keys, F.expr("shiftright(hour, 6) AS block")).agg(
-        F.expr("bit_or(shiftleft(1L, int(hour & 63))) AS present")
-    )
     edges = (
-        blocks.selectExpr(
+        _presence(rows, keys)
+        .selectExpr(
             "*",
             "present & ~shiftleft(present, 1) AS opening",
             "present & ~shiftrightunsigned(present, 1) AS closing",

@@ -10,7 +10,7 @@ from kerbflow.functions.clock import hour_number, hour_start
 from kerbflow.functions.values import sum_or_zero
 from kerbflow.operators.runs import gaps_between, run_columns
 from kerbflow.plans.lake.store import LakeRows
-from kerbflow.plans.reports.series import distinct_enabled, station_hours
+from kerbflow.plans.reports.series import hourly_supply, station_hours
 
 # For each dimension, the fact's column and the dimension's own name for it.
 _KEYS = {
@@ -73,9 +73,7 @@ def overcount(fact: DataFrame, lake: LakeRows) -> DataFrame:
     observed = lake.weather_log.groupBy(hour_number("time_request").alias("hour")).agg(
         F.count("*").alias("weather_rows")
     )
-    free_floating = lake.vehicle_log.groupBy(hour_number("last_updated").alias("hour")).agg(
-        distinct_enabled().alias("free_vehicles")
-    )
+    free_floating = hourly_supply(lake.vehicle_log).withColumnRenamed("supply", "free_vehicles")
     known = lake.station_loc.selectExpr("station_id", "true AS is_known").distinct()
     docked = (
         station_hours(lake.station_status)

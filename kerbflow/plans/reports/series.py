@@ -4,27 +4,27 @@ Unlike the fact table, these count each vehicle and station once per hour, so re
 repeated loads do not change them.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbflow.functions.clock import hour_number
 from kerbflow.functions.values import finite_number
 from kerbflow.operators.checkpoints import materialize
+from kerbflow.operators.runs import count_distinct_per_hour
 from kerbflow.operators.skew import reduce_hot_keys
 from kerbflow.settings import WET_CONDITIONS
 
 _STATES_STOCK = "is_renting AND number_vehicles_available >= 0"
 
 
-def distinct_enabled() -> Column:
-    """The number of different identified, enabled vehicles in a group of sightings."""
-    return F.expr("count(DISTINCT if(NOT is_disabled, vehicle_id, NULL))")
-
-
-def zone_counts(vehicle_log: DataFrame) -> DataFrame:
-    """The `supply` of enabled vehicles for each `qnr`, null included, and `hour` with any row."""
-    keys = ("qnr", hour_number("last_updated").alias("hour"))
-    return vehicle_log.groupBy(*keys).agg(distinct_enabled().alias("supply"))
+def hourly_supply(vehicle_log: DataFrame, *keys: str) -> DataFrame:
+    """The `supply` of different enabled vehicles for each key and `hour` with any sighting."""
+    sightings = vehicle_log.select(
+        *keys,
+        hour_number("last_updated").alias("hour"),
+        F.expr("if(NOT is_disabled, vehicle_id, NULL) AS enabled"),
+    )
+    return count_distinct_per_hour(sightings, keys, "enabled").withColumnRenamed("count", "supply")
 
 
 def zone_supply(vehicle_log: DataFrame) -> DataFrame:
@@ -33,7 +33,7 @@ def zone_supply(vehicle_log: DataFrame) -> DataFrame:
     An hour without any poll is absent rather than zero. The log is read once; all that follows
     grows with zones and the calendar, not with the fleets. The result is partitioned by zone.
     """
-    counts = materialize(zone_counts(vehicle_log))
+    counts = materialize(hourly_supply(vehicle_log, "qnr"))
     zoned = counts.where("qnr IS NOT NULL")
     polled_hours = counts.select(F.collect_set("hour")).scalar()
     zones = zoned.select("qnr").distinct().withColumn("hours", polled_hours)

@@ -10,7 +10,7 @@ from kerbflow.operators.checkpoints import materialize
 from kerbflow.operators.containment import city_zones
 from kerbflow.operators.filters import filter_enabled
 from kerbflow.operators.runs import consecutive_runs, run_columns
-from kerbflow.plans.reports.series import zone_counts
+from kerbflow.plans.reports.series import hourly_supply
 
 # Kilometres per degree of longitude and of latitude in the city.
 KM_PER_DEGREE = (75.3, 111.2)
@@ -19,7 +19,7 @@ KM_PER_DEGREE = (75.3, 111.2)
 def top_zones(vehicle_log: DataFrame, count: int = 5) -> DataFrame:
     """The `count` zones with the most enabled vehicles in each hour, with their shares."""
     usable = filter_enabled(vehicle_log).dropna(subset=["vehicle_id", "qnr"])
-    ranked = zone_counts(usable).select(
+    ranked = hourly_supply(usable, "qnr").select(
         hour_start("hour").alias("nearest_hour"),
         F.expr("row_number() OVER (PARTITION BY hour ORDER BY supply DESC, qnr) AS zone_rank"),
         "qnr",
@@ -85,7 +85,7 @@ def density(
         .groupBy("qnr")
         .agg(F.max_by("qname", "feature_idx").alias("qname"), sum_or_zero("area").alias("area_km2"))
     )
-    counts = materialize(zone_counts(vehicle_log))
+    counts = materialize(hourly_supply(vehicle_log, "qnr"))
     polled_hours = counts.select(F.count_distinct("hour")).scalar()
     totals = counts.groupBy("qnr").agg(F.sum("supply").alias("vehicle_hours"))
     mean_supply = F.coalesce(F.try_divide("vehicle_hours", polled_hours), F.lit(0))

@@ -4,24 +4,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbflow.functions.clock import epoch_seconds, hour_number, hour_start
-from kerbflow.plans.reports.series import distinct_enabled, hourly_temperature
+from kerbflow.plans.reports.series import hourly_supply, hourly_temperature
 from kerbflow.plans.warehouse.star import count_free_floating
 
 
 def by_temperature(vehicle_log: DataFrame, weather_log: DataFrame, band: int = 5) -> DataFrame:
     """The size of each provider's fleet on the street, by temperature bands of `band` degrees."""
-    fleets = vehicle_log.groupBy("provider_id", hour_number("last_updated").alias("hour")).agg(
-        distinct_enabled().alias("fleet")
-    )
+    fleets = hourly_supply(vehicle_log, "provider_id")
     band_start = F.expr(f"try_cast(double(floor(temperature / {band})) * {band} AS int)")
     return (
         fleets.join(hourly_temperature(weather_log), "hour")
         .groupBy("provider_id", band_start.alias("band_start"))
         .agg(
             F.count("*").alias("hours"),
-            F.avg("fleet").alias("mean_vehicles"),
-            F.min("fleet").alias("min_vehicles"),
-            F.max("fleet").alias("max_vehicles"),
+            F.avg("supply").alias("mean_vehicles"),
+            F.min("supply").alias("min_vehicles"),
+            F.max("supply").alias("max_vehicles"),
         )
     )
 

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kerbflow.functions import clock
-from kerbflow.functions.json_values import let, once, parse_reply, typed_records
+from kerbflow.functions.json_values import parse_reply, typed_records
+from kerbflow.functions.values import let, once
 from kerbflow.schemas import DOUBLE, FLAG, INT, LONG, TEXT, columns
 from kerbflow.settings import LATE_AFTER_SECONDS
 

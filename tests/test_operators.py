@@ -7,10 +7,11 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from kerbflow.operators.asof import join_asof
 from kerbflow.operators.numbering import number_rows
-from kerbflow.operators.runs import consecutive_runs, gaps_between
+from kerbflow.operators.runs import consecutive_runs, count_distinct_per_hour, gaps_between
 from kerbflow.operators.sampling import sample_distinct
 from kerbflow.operators.stationary import stationary_shares
 from kerbflow.plans.explore.queries import map_sample
@@ -32,6 +33,17 @@ def test_runs_and_gaps_agree_with_a_walk_through_the_hours(spark, stretches):
     assert_rows(gaps_between(rows.union(rows), ["key"]), gaps)
 
 
+def test_distinct_counts_per_hour_agree_with_a_plain_distinct_count(spark):
+    chance = random.Random(1)
+    values = [None, "", "a", "b"]
+    rows = [(*chance.choices(values, k=2), chance.randrange(-70, 140)) for _ in range(1500)]
+    table = frame(spark, "key string, value string, hour long", rows)
+    assert_rows(
+        count_distinct_per_hour(table, ["key"], "value"),
+        table.groupBy("key", "hour").agg(F.count_distinct("value")),
+    )
+
+
 def test_serial_numbers_have_no_gaps_across_ranges(spark, settings):
     settings("spark.sql.adaptive.coalescePartitions.enabled", "false")
     rows = [(min(number % 9, 3), number) for number in range(500)]
