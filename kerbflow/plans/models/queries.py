@@ -1,5 +1,7 @@
 """The models, fitted on the lake in a data folder."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbflow.plans.lake.store import Lake
@@ -8,6 +10,8 @@ from kerbflow.plans.reports import series
 from kerbflow.session import scratch_folder
 from kerbflow.sources.tables import SnapshotTable
 
+log = logging.getLogger(__name__)
+
 
 def _supply_and_weather(spark: SparkSession, data_dir: str) -> tuple[DataFrame, ...]:
     lake = Lake(spark, data_dir)
@@ -34,10 +38,16 @@ def station_empty_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     return stations.empty_risk(Lake(spark, data_dir).station_status.read()).predictions
 
 
-def station_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Four kinds of station by daily rhythm. Each kind's size and mean profile are stored."""
+def station_profile_clusters(
+    spark: SparkSession, data_dir: str, summary_path: str | None = None
+) -> DataFrame:
+    """Four kinds of station by daily rhythm.
+
+    Each kind's size and mean profile are stored at `summary_path`, or else in a scratch folder.
+    """
     profiles = stations.daily_profiles(Lake(spark, data_dir).station_status.read())
     clustered = stations.cluster_profiles(profiles)
-    summary = SnapshotTable(spark, scratch_folder(spark), stations.CLUSTER_SUMMARY)
+    summary = SnapshotTable(spark, summary_path or scratch_folder(spark), stations.CLUSTER_SUMMARY)
     summary.replace(stations.summarise_clusters(clustered))
+    log.info("Stored the clusters' sizes and mean profiles in %s", summary.path)
     return clustered.drop("profile")

@@ -84,18 +84,30 @@ def zone_demand(events: DataFrame) -> DataFrame:
 def _changes(vehicle_log: DataFrame, rules: TripRules) -> DataFrame:
     """Each id's first and last sighting, and those that follow a move or a long absence.
 
-    Only the last sighting of an hour is used, so a hot id's window is bounded by the calendar.
+    The last sighting of each hour is used. An hour whose only poll lists the id at two places is
+    passed over, since choosing the wrong one would invent a ride there and another one back.
     """
     identified = vehicle_log.where("vehicle_id IS NOT NULL").select(
         "provider_id", "vehicle_id", hour_number("last_updated").alias("hour"), *_SEEN
     )
-    in_time = f"OVER (PARTITION BY vehicle_id, provider_id ORDER BY {', '.join(_SEEN)})"
+    order = ", ".join(_SEEN)
+    in_time = f"OVER (PARTITION BY vehicle_id, provider_id ORDER BY hour, {order})"
+    in_hour = f"OVER (PARTITION BY vehicle_id, provider_id, hour ORDER BY {order})"
     carried = ("hour", *_SEEN)
     tracked = (
-        reduce_hot_keys(identified, "vehicle_id", _last_of_each_hour)
-        .selectExpr("*", f"lead(hour) {in_time} AS next_hour")
-        .where("NOT hour <=> next_hour")
-        .selectExpr("*", *(f"lag({name}) {in_time} AS from_{name}" for name in carried))
+        reduce_hot_keys(identified, "vehicle_id", _ends_of_each_hour)
+        .selectExpr(
+            "*",
+            f"lead(hour) {in_hour} IS NULL AS ends_hour",
+            *(f"first({name}) {in_hour} AS first_{name}" for name in _SEEN[:3]),
+        )
+        .where("ends_hour")
+        .where("last_updated > first_last_updated OR lat = first_lat AND lon = first_lon")
+        .selectExpr(
+            "*",
+            f"lead(hour) {in_time} AS next_hour",
+            *(f"lag({name}) {in_time} AS from_{name}" for name in carried),
+        )
     )
     moved = metres_between("from_lat", "from_lon", "lat", "lon") >= MIN_MOVE_METRES
     was_away = F.expr(f"hour - from_hour > {rules.ride_hours}")
@@ -113,10 +125,11 @@ def _changes(vehicle_log: DataFrame, rules: TripRules) -> DataFrame:
     )
 
 
-def _last_of_each_hour(sightings: DataFrame) -> DataFrame:
-    keys = ("provider_id", "vehicle_id", "hour")
-    hourly = sightings.groupBy(*keys).agg(F.max(F.struct(*_SEEN)).alias("last"))
-    return hourly.select(*keys, "last.*")
+def _ends_of_each_hour(sightings: DataFrame) -> DataFrame:
+    """The first and last sighting of each hour, which bounds a hot id's window by the calendar."""
+    keys, seen = ("provider_id", "vehicle_id", "hour"), F.struct(*_SEEN)
+    hourly = sightings.groupBy(*keys).agg(F.array(F.min(seen), F.max(seen)).alias("ends"))
+    return hourly.select(*keys, F.inline("ends"))
 
 
 def _numbered_polls(vehicle_log: DataFrame) -> DataFrame:

@@ -34,6 +34,8 @@ def test_each_kind_of_event_is_recognised(spark):
 
     rows = (
         story("drifts", "drifts", 5, 6, 47.32, 0.0001)
+        + story("listed twice", "listed twice", 5, 6, 47.325, 0)
+        + parked("listed twice", [12], 47.42)
         + story("ridden", "ridden", 5, 6, 47.33, 0.005)
         + story("in an outage", "in an outage", 29, 36, 47.34, 0.005)
         + story("broken", "broken", 5, 6, 47.35, 0.005, disabled=True)
