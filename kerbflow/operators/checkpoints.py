@@ -24,14 +24,20 @@ def materialize_with(frame: DataFrame, **metrics: Column) -> tuple[DataFrame, di
     return materialize(observed), observation.get
 
 
+def measure(frame: DataFrame) -> tuple[DataFrame, bool]:
+    """`frame` computed once, and whether it proved small enough to broadcast."""
+    row_bytes = F.expr("octet_length(to_json(struct(*))) + 16")
+    stored, size = materialize_with(frame, bytes=F.sum(row_bytes))
+    limit = int(frame.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+    return stored, (size["bytes"] or 0) <= limit
+
+
 def measured_lookup(frame: DataFrame) -> DataFrame:
     """`frame` computed once, measured, and marked for broadcast only if it proves small.
 
     The planner can size a plain scan, but only guesses at a side made by exploding documents or
-    polygons. Beyond the limit the join is a sort-merge join, whose hot keys adaptive execution
-    splits over several tasks.
+    polygons. Beyond the limit the join is a sort-merge join. Where a key may be hot, use
+    `skew.join_lookup` instead.
     """
-    row_bytes = F.expr("octet_length(to_json(struct(*))) + 16")
-    stored, size = materialize_with(frame, bytes=F.sum(row_bytes))
-    limit = int(frame.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    return stored.hint("broadcast" if (size["bytes"] or 0) <= limit else "merge")
+    stored, is_small = measure(frame)
+    return stored.hint("broadcast" if is_small else "merge")

@@ -1,17 +1,20 @@
-"""Shrinking hot keys before a window or a join gathers each key's rows."""
+"""Shrinking or splitting hot keys before a window or a join gathers each key's rows."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbflow.operators.checkpoints import measured_lookup
+from kerbflow.operators.checkpoints import measure, measured_lookup
 
 # A key with more rows than about this is hot.
 HOT_ROWS = 50_000
 # Such a key leaves this many rows in the sample, so one twice as large cannot be overlooked.
 _SAMPLED_HOT_ROWS = 100
 
+SALT = "kerbflow_salt"
+_WAYS = "kerbflow_ways"
+
 
 def reduce_hot_keys(
     rows: DataFrame, key: str, reduce: Callable[[DataFrame], DataFrame], hot_rows: int = HOT_ROWS
@@ -29,3 +32,39 @@ def reduce_hot_keys(
         return rows
     hot = measured_lookup(hot)
     return rows.join(hot, key, "left_anti").unionByName(reduce(rows.join(hot, key, "left_semi")))
+
+
+def salt_hot_keys(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread: Sequence[str],
+    hot_rows: int = HOT_ROWS,
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides of a join with a further key, `SALT`, that splits the hot keys of `rows`.
+
+    A key's rows are dealt by their `spread` columns into shares of about `hot_rows`, and its lookup
+    rows are repeated for each share. Other keys keep one share, so nothing else is copied.
+    """
+    counted = rows.groupBy(*keys).agg(F.ceil(F.count("*") / hot_rows).alias(_WAYS))
+    hot = measured_lookup(counted.where(F.col(_WAYS) > 1))
+    ways = F.coalesce(_WAYS, F.lit(1))
+    dealt = rows.join(hot, list(keys), "left").withColumn(SALT, F.pmod(F.xxhash64(*spread), ways))
+    every_share = F.explode(F.sequence(F.lit(0), ways - 1))
+    copied = lookup.join(hot, list(keys), "left").withColumn(SALT, every_share)
+    return dealt.drop(_WAYS), copied.drop(_WAYS)
+
+
+def join_lookup(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread: Sequence[str],
+    how: str = "inner",
+) -> DataFrame:
+    """`rows` joined to `lookup`: by broadcast if it measures small, else with hot keys salted."""
+    stored, is_small = measure(lookup)
+    if is_small:
+        return rows.join(F.broadcast(stored), list(keys), how)
+    dealt, copied = salt_hot_keys(rows, stored, keys, spread)
+    return dealt.join(copied, [*keys, SALT], how).drop(SALT)
