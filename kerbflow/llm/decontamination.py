@@ -61,7 +61,7 @@ def find_overlaps(
         F.max("found.n_words").alias("n_words"),
         gathered("starts").alias("starts"),
         gathered("ends").alias("ends"),
-        F.array_distinct(gathered("item_ids")).alias("item_ids"),
+        F.array_distinct(F.array_compact(gathered("item_ids"))).alias("item_ids"),
     )
     # With starts and ends sorted separately, a gap shows as a start beyond the end before it.
     spans = """zip_with(
