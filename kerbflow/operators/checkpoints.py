@@ -10,11 +10,22 @@ from kerbflow.session import shared_folder
 BROADCAST_LIMIT_SETTING = "spark.kerbflow.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
+_RUNAWAY_SIZE = 2**256
+
 
 def materialize(frame: DataFrame) -> DataFrame:
-    """`frame` checkpointed, for results that are used more than once or grow in a loop."""
-    shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    """`frame` checkpointed, for results that are used more than once or grow in a loop.
+
+    A checkpoint inherits the planner's guess at its size, and each join multiplies such guesses. In
+    a loop the digits double until planning never ends, so a guess that has run away is dropped.
+    """
+    spark = frame.sparkSession
+    shared_folder(spark)
+    stored = frame.checkpoint()
+    if stored._jdf.queryExecution().analyzed().stats().sizeInBytes() < _RUNAWAY_SIZE:
+        return stored
+    rows, schema = stored._jdf.rdd(), stored._jdf.schema()
+    return DataFrame(spark._jsparkSession.createDataFrame(rows, schema), spark)
 
 
 def materialize_with(frame: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
