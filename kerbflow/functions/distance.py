@@ -37,20 +37,23 @@ class Extent(NamedTuple):
         return [F.expr(f"{bound} AS {name}") for bound, name in zip(bounds, self)]
 
 
-def _haversine(lat_apart: str, lon_apart: str, lat_a: str, lat_b: str) -> Column:
-    return F.expr(
-        f"""2 * {EARTH_RADIUS_METRES}D * asin(sqrt(
-            pow(sin(radians({lat_apart}) / 2), 2)
-            + cos(radians({lat_a})) * cos(radians({lat_b})) * pow(sin(radians({lon_apart}) / 2), 2)
-        ))"""
-    )
+def _haversine(lat_apart: str, lon_apart: str, lat_a: str, lat_b: str) -> str:
+    return f"""2 * {EARTH_RADIUS_METRES}D * asin(sqrt(
+        pow(sin(radians({lat_apart}) / 2), 2)
+        + cos(radians({lat_a})) * cos(radians({lat_b})) * pow(sin(radians({lon_apart}) / 2), 2)
+    ))"""
 
 
-def metres_between(lat_a: str, lon_a: str, lat_b: str, lon_b: str) -> Column:
-    """The distance between the positions in the named columns."""
+def metres_sql(lat_a: str, lon_a: str, lat_b: str, lon_b: str) -> str:
+    """SQL for the distance between two positions."""
     apart = _haversine(f"{lat_b} - {lat_a}", f"{lon_b} - {lon_a}", lat_a, lat_b)
     # Most sightings are of parked vehicles, for which this spares the trigonometry.
-    return F.when(F.expr(f"{lat_a} = {lat_b} AND {lon_a} = {lon_b}"), 0.0).otherwise(apart)
+    return f"if({lat_a} = {lat_b} AND {lon_a} = {lon_b}, 0D, {apart})"
+
+
+def metres_between(lat_a: str, lon_a: str, lat_b: str, lon_b: str) -> Column:
+    """The distance between the positions in the named columns."""
+    return F.expr(metres_sql(lat_a, lon_a, lat_b, lon_b))
 
 
 def least_metres(a: Extent, b: Extent) -> Column:
@@ -60,7 +63,7 @@ def least_metres(a: Extent, b: Extent) -> Column:
         f"greatest({a.west} - {b.east}, {b.west} - {a.east}, 0D)",
         *(f"greatest({box.north}, -{box.south})" for box in (a, b)),
     )
-    return bound - _SLACK
+    return F.expr(bound) - _SLACK
 
 
 def most_metres(a: Extent, b: Extent) -> Column:
@@ -70,7 +73,7 @@ def most_metres(a: Extent, b: Extent) -> Column:
         f"greatest({a.east} - {b.west}, {b.east} - {a.west})",
         *(f"greatest({box.south}, -{box.north}, 0D)" for box in (a, b)),
     )
-    return bound + _SLACK
+    return F.expr(bound) + _SLACK
 
 
 def margins(extent: Extent, metres: str) -> tuple[str, str]:

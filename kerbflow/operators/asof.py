@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbflow.functions.clock import epoch_seconds
-from kerbflow.operators.checkpoints import measured_lookup
+from kerbflow.operators.checkpoints import materialize
+from kerbflow.operators.skew import join_lookup
 
 _DAY_SECONDS = 86_400
 
@@ -16,29 +17,25 @@ def join_asof(
 
     `versions` must have at most one row per key and time. Versions become periods, and a closed
     period is listed under each day it touches, so an event meets only the versions of its own day
-    and the key's last one. Events are never gathered by key, so a hot key is an ordinary join skew.
+    and the key's last one. Events are never gathered by key, and a hot key's are split.
     """
     values = [name for name in versions.columns if name != key]
     until = F.lead(version_time).over(Window.partitionBy(key).orderBy(version_time))
     periods = versions.where(F.col(key).isNotNull()).withColumn("until", until)
     days = F.sequence(_day(version_time), _day("until"))
-    listed = measured_lookup(
-        periods.select(
-            F.col(key).alias("owner"),
-            F.explode_outer(days).alias("day"),
-            "until",
-            F.struct(*values).alias("version"),
-        )
-    )
-
-    has_begun = F.expr(f"owner = `{key}` AND version.`{version_time}` <= `{event_time}`")
-    is_running = (F.col("day") == _day(event_time)) & (F.col(event_time) < F.col("until"))
-    with_closed = events.join(listed, has_begun & is_running, "left").select(
-        *events.columns, F.col("version").alias("closed")
-    )
-    with_open = with_closed.join(listed, has_begun & F.col("until").isNull(), "left")
-    in_force = with_open.withColumn("in_force", F.coalesce("closed", "version"))
-    return in_force.select(*events.columns, "in_force.*")
+    periods = materialize(periods.select(key, "until", F.struct(*values).alias("version")))
+    days = F.explode(F.sequence(_day(f"version.`{version_time}`"), _day("until")))
+    closed = periods.withColumn("day", days).groupBy(key, "day")
+    closed = closed.agg(F.collect_list(F.struct("until", "version")).alias("periods"))
+    last = periods.where("until IS NULL").select(key, "version")
+
+    dated = events.withColumn("day", _day(event_time))
+    with_closed = join_lookup(dated, closed, [key, "day"], events.columns, "left")
+    with_both = join_lookup(with_closed, last, [key], events.columns, "left")
+    has_begun = f"version.`{version_time}` <= `{event_time}`"
+    in_force = f"""if({has_begun}, version,
+        get(filter(periods, p -> p.{has_begun} AND `{event_time}` < p.until), 0).version)"""
+    return with_both.withColumn("in_force", F.expr(in_force)).select(*events.columns, "in_force.*")
 
 
 def _day(time: str):

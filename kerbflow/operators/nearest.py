@@ -10,7 +10,6 @@ Positions are not matched across the 180th meridian.
 """
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Window
@@ -22,10 +21,12 @@ from kerbflow.functions.distance import (
     cells_near,
     least_metres,
     margins,
-    metres_between,
+    metres_sql,
     most_metres,
 )
+from kerbflow.functions.values import let, once
 from kerbflow.operators.checkpoints import materialize, materialize_with, measured_lookup
+from kerbflow.operators.skew import join_lookup
 from kerbflow.session import run_together
 
 # Grid coordinates have this many bits below the widest cell; a cell is a prefix of them.
@@ -49,28 +50,20 @@ def nearest_within(
 ) -> DataFrame:
     """Each row of `points` with the `label` of its nearest site and the distance as `metres`.
 
-    Both frames have `lat` and `lon`. Rows of `points` must be distinct, and `sites` is read more
-    than once. Only sites that agree on the columns `on` are considered. Equal distances go to the
-    least label. Both added columns are null where no site is near enough.
+    Both frames have `lat` and `lon`, and `sites` is read more than once. Only sites that agree on
+    the columns `on` are considered. Equal distances go to the least label. Both added columns are
+    null where no site is near enough.
     """
     on = list(on)
     gridded_points = materialize(_on_grid(points, metres))
     gridded_sites = _on_grid(sites.select(*on, "lat", "lon", F.col(label).alias("label")), metres)
-    matches = reduce(
-        DataFrame.unionByName,
-        (
-            level.pairs(on).select(*points.columns, F.struct("metres", "label").alias("match"))
-            for level in _descend(gridded_points, gridded_sites, metres, on)
-        ),
-    )
-    every_point = gridded_points.select(*points.columns)
-    return (
-        matches.unionByName(every_point, allowMissingColumns=True)
-        .groupBy(*points.columns)
-        .agg(F.min("match").alias("match"))
-        .withColumn("match", F.when(F.col("match.metres") <= metres, F.col("match")))
-        .select(*points.columns, F.col("match.label").alias(label), "match.metres")
-    )
+    levels = _descend(gridded_points, gridded_sites, metres, on)
+    with_sites = reduce(lambda a, b: a.unionByName(b), levels)
+    distance = metres_sql("lat", "lon", "site.lat", "site.lon")
+    walks = F.expr(f"transform(sites, site -> struct({distance} AS metres, site.label))")
+    match = let(F.array_min(walks), lambda found: F.when(found["metres"] <= metres, found))
+    matched = with_sites.select(*points.columns, once(match))
+    return matched.select(*points.columns, F.col("label").alias(label), "metres")
 
 
 def _on_grid(rows: DataFrame, metres: float) -> DataFrame:
@@ -95,33 +88,22 @@ def _summarise(rows: DataFrame, side: str, on: list[str]) -> DataFrame:
     )
 
 
-@dataclass(frozen=True)
-class _Level:
-    """The links that are final at one cell size, with the points and sites in such cells."""
-
-    points: DataFrame
-    sites: DataFrame
-    links: DataFrame
-    has_fewer_points: bool
+def _with_sites(points: DataFrame, sites: DataFrame, links: DataFrame, on: list[str]) -> DataFrame:
+    """Each point with the `sites` within reach of its cell, as one array.
 
-    def pairs(self, on: list[str]) -> DataFrame:
-        """Each point with the linked sites within its reach, and their distance.
-
-        The links repeat whichever side they meet first, so that is the smaller one. The pairs
-        themselves are never shuffled, and most fail a test that needs no trigonometry.
-        """
-        points = self.points.drop("grid_y", "grid_x")
-        sites = self.sites.drop("grid_y", "grid_x")
-        sites = sites.withColumnsRenamed({"lat": "site_lat", "lon": "site_lon"})
-        joins = [(points, [*on, *_POINT_CELL]), (sites, [*on, *_SITE_CELL])]
-        first, second = joins if self.has_fewer_points else reversed(joins)
-        is_close = F.expr("abs(site_lat - lat) <= reach_lat AND abs(site_lon - lon) <= reach_lon")
-        paired = self.links.join(*first).join(*second).where(is_close)
-        return paired.withColumn("metres", metres_between("lat", "lon", "site_lat", "site_lon"))
+    A cell that is not split has few of them. Its points are then never gathered or multiplied.
+    """
+    in_reach = F.expr("lat BETWEEN south AND north AND lon BETWEEN west AND east")
+    linked = links.join(sites, [*on, *_SITE_CELL]).where(in_reach)
+    cell = [*on, *_POINT_CELL]
+    near = linked.groupBy(cell).agg(F.collect_set(F.struct("lat", "lon", "label")).alias("sites"))
+    return join_lookup(points, near, cell, ["lat", "lon"], "left")
 
 
-def _descend(points: DataFrame, sites: DataFrame, metres: float, on: list[str]) -> Iterator[_Level]:
-    """The levels from the widest cells down to the first at which none is crowded."""
+def _descend(
+    points: DataFrame, sites: DataFrame, metres: float, on: list[str]
+) -> Iterator[DataFrame]:
+    """The points with their `sites`, level by level, down to the first without a crowded cell."""
     crowded = None
     for shift in range(_GRID_BITS, -1, -_SPLIT_BITS):
         points, sites = _in_cells(points, "point", shift), _in_cells(sites, "site", shift)
@@ -133,15 +115,13 @@ def _descend(points: DataFrame, sites: DataFrame, metres: float, on: list[str])
         links, found = materialize_with(
             _prune(candidates, on, may_split=shift > 0),
             crowded_pairs=F.expr("coalesce(sum(if(crowded, pairs, 0)), 0)"),
-            surplus=F.expr("coalesce(sum(if(crowded, 0, surplus)), 0)"),
         )
-        is_last = found["crowded_pairs"] <= _FEW_PAIRS
-        final = links if is_last else links.where("NOT crowded")
-        final = final.select(*on, *_POINT_CELL, *_SITE_CELL, "reach_lat", "reach_lon")
-        yield _Level(points, sites, final, has_fewer_points=found["surplus"] > 0)
-        if is_last:
+        if found["crowded_pairs"] <= _FEW_PAIRS:
+            yield _with_sites(points, sites, links, on)
             return
         crowded = links.where("crowded").select(*on, *_POINT_CELL, *_SITE_CELL, "reach")
+        settled = _linked(points, crowded, [*on, *_POINT_CELL], "left_anti")
+        yield _with_sites(settled, sites, links.where("NOT crowded"), on)
         points, sites = run_together(
             points.sparkSession,
             partial(_crowded_points, points, crowded, on),
@@ -149,8 +129,10 @@ def _descend(points: DataFrame, sites: DataFrame, metres: float, on: list[str])
         )
 
 
-def _linked(rows: DataFrame, links: DataFrame, cell: list[str]) -> DataFrame:
-    return rows.join(measured_lookup(links.select(cell).distinct()), cell, "left_semi")
+def _linked(
+    rows: DataFrame, links: DataFrame, cell: list[str], how: str = "left_semi"
+) -> DataFrame:
+    return rows.join(measured_lookup(links.select(cell).distinct()), cell, how)
 
 
 def _crowded_points(points: DataFrame, crowded: DataFrame, on: list[str]) -> DataFrame:
@@ -213,9 +195,10 @@ def _prune(candidates: DataFrame, on: list[str], may_split: bool) -> DataFrame:
         *_POINT_CELL,
         *_SITE_CELL,
         "reach",
-        f"{reach_lat} AS reach_lat",
-        f"{reach_lon} AS reach_lon",
-        "site_count - point_count AS surplus",
+        f"{_POINTS.south} - {reach_lat} AS south",
+        f"{_POINTS.north} + {reach_lat} AS north",
+        f"{_POINTS.west} - {reach_lon} AS west",
+        f"{_POINTS.east} + {reach_lon} AS east",
         "double(site_count) * point_count AS pairs",
         f"{crowded} AS crowded",
     )

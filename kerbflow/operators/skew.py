@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbflow.operators.checkpoints import measure, measured_lookup
+from kerbflow.operators.checkpoints import materialize_with, measure, measured_lookup
 
 # A key with more rows than about this is hot.
 HOT_ROWS = 50_000
@@ -27,8 +27,9 @@ def reduce_hot_keys(
     """
     sample = rows.select(key).sample(min(1.0, _SAMPLED_HOT_ROWS / hot_rows), seed=1)
     counted = sample.groupBy(key).count()
-    hot = counted.where(F.col("count") >= _SAMPLED_HOT_ROWS).select(key)
-    if hot.isEmpty():
+    frequent = counted.where(F.col("count") >= _SAMPLED_HOT_ROWS).select(key)
+    hot, found = materialize_with(frequent, keys=F.count("*"))
+    if not found["keys"]:
         return rows
     hot = measured_lookup(hot)
     return rows.join(hot, key, "left_anti").unionByName(reduce(rows.join(hot, key, "left_semi")))
@@ -55,6 +56,22 @@ def salt_hot_keys(
     return dealt.drop(_WAYS), copied.drop(_WAYS)
 
 
+class Lookup:
+    """A table that is computed and measured once, to be joined any number of times."""
+
+    def __init__(self, frame: DataFrame):
+        self._stored, self._is_small = measure(frame)
+
+    def join(
+        self, rows: DataFrame, keys: Sequence[str], spread: Sequence[str], how: str = "inner"
+    ) -> DataFrame:
+        """`rows` joined to it: by broadcast if it is small, else with their hot keys salted."""
+        if self._is_small:
+            return rows.join(F.broadcast(self._stored), list(keys), how)
+        dealt, copied = salt_hot_keys(rows, self._stored, keys, spread)
+        return dealt.join(copied, [*keys, SALT], how).drop(SALT)
+
+
 def join_lookup(
     rows: DataFrame,
     lookup: DataFrame,
@@ -62,9 +79,5 @@ def join_lookup(
     spread: Sequence[str],
     how: str = "inner",
 ) -> DataFrame:
-    """`rows` joined to `lookup`: by broadcast if it measures small, else with hot keys salted."""
-    stored, is_small = measure(lookup)
-    if is_small:
-        return rows.join(F.broadcast(stored), list(keys), how)
-    dealt, copied = salt_hot_keys(rows, stored, keys, spread)
-    return dealt.join(copied, [*keys, SALT], how).drop(SALT)
+    """`rows` joined to a `Lookup` that is needed only once."""
+    return Lookup(lookup).join(rows, keys, spread, how)
