@@ -1,22 +1,15 @@
 """The long-run distribution of a damped random walk over weighted links."""
 
-import numpy as np
-import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbflow.operators.checkpoints import materialize_with
+from kerbflow.operators.checkpoints import materialize_with, measured_lookup
 
-# Up to this many nodes the transition matrix takes at most 8 MB and is solved outright.
-DIRECT_SOLVE_NODES = 1000
+_STEPS_PER_CHECKPOINT = 8
+_TOLERANCE = 1e-10
 
-_TOLERANCE = 1e-11
 
-
-def stationary_shares(
-    nodes: DataFrame, links: DataFrame, damping: float, direct_limit: int = DIRECT_SOLVE_NODES
-) -> DataFrame:
+def stationary_shares(nodes: DataFrame, links: DataFrame, damping: float) -> DataFrame:
     """Each `node` with its `weight_out` and its long-run `share`; the shares add up to 1.
 
     `links` has one row per `source` and `target`, with a positive integer `weight`, and should be
@@ -24,42 +17,31 @@ def stationary_shares(
     Otherwise, or if the node has no link, it goes to any node with equal chance.
 
     Both kinds of jump land uniformly, so the shares are proportional to the solution of
-    `visits = 1 + damping * inflow(visits)`.
+    `visits = jumps + damping * inflow(visits)`. Setting `jumps` to what currently jumps keeps the
+    total steady, which saves most of the steps.
     """
     outgoing = links.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("weight_out"))
-    nodes, found = materialize_with(
-        nodes.join(outgoing, "node", "left").fillna(0, ["weight_out"]), count=F.count("*")
-    )
-    steps = links.join(nodes.withColumnRenamed("node", "source"), "source").selectExpr(
-        "source", "target", f"{float(damping)}D * weight / weight_out AS chance"
+    weighted = nodes.join(outgoing, "node", "left").fillna(0, ["weight_out"])
+    progress = {
+        "total": F.sum("visits"),
+        "change": F.expr("sum(abs(visits - before)) / sum(visits)"),
+        "jumps": F.expr(f"avg(visits * if(weight_out > 0, {1 - damping}D, 1))"),
+    }
+    evenly = weighted.selectExpr("*", "1D AS visits", "0D AS before")
+    current, found = materialize_with(evenly, **progress)
+    steps = measured_lookup(
+        links.join(current.withColumnRenamed("node", "source"), "source").selectExpr(
+            "source AS node", "target", f"{float(damping)}D * weight / weight_out AS chance"
+        )
     )
-    if 0 < found["count"] <= direct_limit:
-        return _solve_directly(nodes, steps)
-    return _iterate(nodes, steps)
-
 
-def _solve_directly(nodes: DataFrame, steps: DataFrame) -> DataFrame:
-    table, chances = nodes.toPandas(), steps.toPandas()
-    place = pd.Index(table["node"]).get_indexer
-    system = np.eye(len(table))
-    system[place(chances["target"]), place(chances["source"])] -= chances["chance"].to_numpy(float)
-    visits = np.linalg.solve(system, np.ones(len(table)))
-    shares = pa.Table.from_pandas(table.assign(share=visits / visits.sum()))
-    return nodes.sparkSession.createDataFrame(shares)
-
-
-def _iterate(nodes: DataFrame, steps: DataFrame) -> DataFrame:
-    """Visits only ever grow, so the growth of their total is the whole change of a pass."""
-    current, total, growth = nodes.withColumn("visits", F.lit(1.0)), 0.0, 1.0
-    while growth > _TOLERANCE * total:
-        inflow = (
-            steps.join(current.selectExpr("node AS source", "visits"), "source")
-            .groupBy(F.col("target").alias("node"))
-            .agg(F.expr("sum(chance * visits) AS inflow"))
-        )
-        updated = nodes.join(inflow, "node", "left").selectExpr(
-            "node", "weight_out", "1 + coalesce(inflow, 0) AS visits"
-        )
-        current, found = materialize_with(updated, total=F.expr("coalesce(sum(visits), 0)"))
-        total, growth = found["total"], found["total"] - total
-    return current.select("node", "weight_out", F.try_divide("visits", F.lit(total)).alias("share"))
+    while (found["change"] or 0) > _TOLERANCE:
+        landing = current.select("node", F.lit(found["jumps"]).alias("visits"))
+        visits = current.select("node", "visits")
+        for _ in range(_STEPS_PER_CHECKPOINT):
+            inflow = visits.join(steps, "node").selectExpr("target", "visits * chance")
+            visits = landing.union(inflow).groupBy("node").agg(F.sum("visits").alias("visits"))
+        earlier = current.selectExpr("node", "weight_out", "visits AS before")
+        current, found = materialize_with(earlier.join(visits, "node"), **progress)
+    share = F.col("visits") / (found["total"] or 1)
+    return current.select("node", "weight_out", share.alias("share"))

@@ -112,14 +112,12 @@ def walked_shares(nodes, links, damping):
     return list(zip(nodes, totals.ravel().astype(int).tolist(), shares.tolist()))
 
 
-@pytest.mark.parametrize("direct_limit", [1000, 0])
-def test_both_ways_to_the_stationary_shares_agree_with_walking(spark, direct_limit):
+def test_the_stationary_shares_agree_with_walking(spark):
     nodes, links = [1, 2, 3, 4], [(1, 1, 2), (1, 2, 5), (2, 1, 1), (2, 3, 3)]
     shares = stationary_shares(
         frame(spark, "node long", [(node,) for node in nodes]),
         frame(spark, "source long, target long, weight long", links),
         0.3,
-        direct_limit,
     )
     assert_rows(shares, walked_shares(nodes, links, 0.3))
 
