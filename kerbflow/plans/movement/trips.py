@@ -4,7 +4,8 @@ Feeds show only parked vehicles, and a vehicle may come back under a new id. An
 between the sighting at which a vehicle `left` and the one at which it was `back`:
 
 * `ride`: it moved, and nothing speaks against a customer having moved it.
-* `relocation`: it moved, but was disabled, or stayed away too long, or went too fast for a ride.
+* `relocation`: it moved, but was disabled, stayed away too long or went too fast for a ride, or was
+  put down together with unusually many others.
 * `service`: it was off the feed and came back where it had stood, as after a battery swap.
 * `collection`: it never came back, under any id.
 * `deployment`: it appeared, and continues no vehicle that had left.
@@ -14,15 +15,16 @@ counted in the provider's polled hours, so an outage of the feed is not held aga
 """
 
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbflow.functions.clock import epoch_seconds, hour_number, service_date
 from kerbflow.functions.distance import metres_between
 from kerbflow.operators.checkpoints import materialize
-from kerbflow.operators.nearest import nearest_within
-from kerbflow.operators.skew import reduce_hot_keys
+from kerbflow.operators.pairing import Reach, grid_cell, pair_off
+from kerbflow.operators.skew import join_lookup, reduce_hot_keys
 from kerbflow.plans.movement.steps import MAX_GAP_HOURS, MIN_MOVE_METRES
 from kerbflow.session import run_together
 
@@ -38,6 +40,11 @@ class TripRules:
     ride_metres: float = 10_000.0
     same_spot_hours: int = 12
     same_spot_metres: float = 30.0
+    # A spot where this many moves of known vehicles end is a rack that customers use.
+    rack_arrivals: int = 5
+    # Vehicles that reach one spot in one hour came by van if they are this many more than three
+    # times what the spot gets in its other hours.
+    van_load: int = 5
 
 
 def vehicle_events(vehicle_log: DataFrame, rules: TripRules = TripRules()) -> DataFrame:
@@ -47,20 +54,9 @@ def vehicle_events(vehicle_log: DataFrame, rules: TripRules = TripRules()) -> Da
         lambda: materialize(_changes(vehicle_log, rules)),
         lambda: materialize(_numbered_polls(vehicle_log)),
     )
-    events = changes.where("is_change").selectExpr("provider_id", "before AS left", "seen AS back")
-    ends = changes.where("is_last").selectExpr("provider_id", "seen AS left")
-    starts = changes.where("before IS NULL").selectExpr("provider_id", "seen AS back")
-    unlinked = ends.unionByName(starts, allowMissingColumns=True)
-
-    # The surest links come first: the same spot, and then ever longer rides among the ids left.
-    rides = [(hours, rules.ride_metres) for hours in range(1, rules.ride_hours + 1)]
-    for hours, metres in [(rules.same_spot_hours, rules.same_spot_metres), *rides]:
-        unlinked = materialize(unlinked)
-        linked = materialize(_link_ids(unlinked, hours, metres))
-        events = events.unionByName(linked)
-        taken = linked.selectExpr("provider_id", "stack(2, left, NULL, NULL, back) AS (left, back)")
-        unlinked = unlinked.subtract(taken)
-    return _classify(events.unionByName(unlinked), polls, rules)
+    known = changes.where("is_change").selectExpr("provider_id", "before AS left", "seen AS back")
+    events = materialize(known.unionByName(_link_ids(changes, known, rules)))
+    return _classify(_mark_van_loads(events, polls, rules), polls, rules)
 
 
 def zone_demand(events: DataFrame) -> DataFrame:
@@ -142,23 +138,64 @@ def _numbered_polls(vehicle_log: DataFrame) -> DataFrame:
     )
 
 
-def _link_ids(unlinked: DataFrame, hours: int, metres: float) -> DataFrame:
-    """Pair ids that end with ids of the same provider that start soon after and near by.
+def _spot(sighting: str, rules: TripRules) -> Column:
+    cell = grid_cell(f"{sighting}.lat", f"{sighting}.lon", rules.same_spot_metres)
+    return F.xxhash64("provider_id", *cell.values())
 
-    A start chooses its nearest end, and an end takes the first start to choose it, so no id is
-    continued twice.
+
+def _has_moved() -> Column:
+    return metres_between("left.lat", "left.lon", "back.lat", "back.lon") >= MIN_MOVE_METRES
+
+
+def _link_ids(changes: DataFrame, known: DataFrame, rules: TripRules) -> DataFrame:
+    """Each id's end as `left` and each id's start as `back`, in one row if one continues the other.
+
+    A new id at the very spot of an old one is the surest link, so those come first, and then rides
+    among the ids left. Last come new ids a little further off, or at a rack where vehicles come
+    and go all day.
     """
-    ends = unlinked.where("back IS NULL").drop("back")
-    starts = unlinked.where("left IS NULL").drop("left")
-    following_hours = f"explode(sequence(left.hour + 1, left.hour + {hours})) AS hour"
-    waiting = ends.selectExpr("*", "left.lat", "left.lon", following_hours)
-    appearing = starts.selectExpr("*", "back.lat", "back.lon", "back.hour")
-    chosen = nearest_within(appearing, waiting, metres, "left", on=["provider_id", "hour"])
-    return (
-        chosen.where("left IS NOT NULL")
-        .groupBy("provider_id", "left")
-        .agg(F.expr("min(struct(hour, metres, back)).back AS back"))
+    ends = changes.where("is_last").withColumn("is_start", F.lit(False))
+    starts = changes.where("before IS NULL").withColumn("is_start", F.lit(True))
+    loose = ends.union(starts).select("provider_id", "is_start", "seen")
+    arrivals = known.where(_has_moved()).groupBy(_spot("back", rules).alias("spot")).count()
+    racks = arrivals.where(F.col("count") >= rules.rack_arrivals).selectExpr("spot", "true AS rack")
+    spotted = loose.withColumn("spot", _spot("seen", rules))
+    loose = materialize(
+        join_lookup(spotted, racks, ["spot"], ["seen"], "left").selectExpr(
+            *loose.columns, "seen.hour", "seen.lat", "seen.lon", "rack IS NOT NULL AS at_rack"
+        )
+    )
+
+    radius = rules.same_spot_metres
+    stages = (
+        (Reach(rules.same_spot_hours, radius / 2, cell=radius / 4), "NOT at_rack"),
+        (Reach(rules.ride_hours, rules.ride_metres, cell=rules.ride_metres / 20), "true"),
+        (Reach(rules.same_spot_hours, radius, cell=radius / 2), "true"),
+    )
+    sides = [F.expr("if(is_start, NULL, seen) AS left"), F.expr("if(is_start, seen, NULL) AS back")]
+    linked = []
+    for reach, taking_part in stages:
+        pairs, rest = pair_off(loose.where(taking_part), "provider_id", "seen", reach)
+        linked.append(pairs.toDF("provider_id", "left", "back"))
+        loose = materialize(loose.where(f"NOT ({taking_part})").unionByName(rest))
+    return reduce(lambda a, b: a.union(b), linked, loose.select("provider_id", *sides))
+
+
+def _mark_van_loads(events: DataFrame, polls: DataFrame, rules: TripRules) -> DataFrame:
+    """The events with `by_van` set where unusually many vehicles reached a spot in one hour."""
+    spotted = events.withColumns({"spot": _spot("back", rules), "hour": F.col("back.hour")})
+    arrivals = spotted.where(F.col("left").isNull() | _has_moved())
+    hourly = arrivals.groupBy("provider_id", "spot", "hour").count()
+    in_other_hours = F.sum("count").over(Window.partitionBy("spot")) - F.col("count")
+    usual = F.col("others") / F.expr("greatest(polls_before + polls_after, 1)")
+    loads = (
+        hourly.withColumn("others", in_other_hours)
+        .where(F.col("count") >= rules.van_load)
+        .join(polls, ["provider_id", "hour"])
+        .where(F.col("count") >= rules.van_load + 3 * usual)
+        .selectExpr("spot", "hour", "true AS by_van")
     )
+    return join_lookup(spotted, loads, ["spot", "hour"], ["left", "back"], "left")
 
 
 def _classify(events: DataFrame, polls: DataFrame, rules: TripRules) -> DataFrame:
@@ -185,6 +222,7 @@ def _classify(events: DataFrame, polls: DataFrame, rules: TripRules) -> DataFram
         WHEN left.is_disabled THEN array('relocation', 'was_disabled')
         WHEN missed_polls >= {rules.ride_hours} THEN array('relocation', 'away_too_long')
         WHEN metres * 3.6 > {rules.ride_kmh} * seconds THEN array('relocation', 'too_fast')
+        WHEN by_van THEN array('relocation', 'arrived_in_group')
         ELSE array('ride', if(left.vehicle_id = back.vehicle_id, 'same_id', 'nearest_new_id'))
     END"""
     return (

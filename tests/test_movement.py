@@ -1,9 +1,13 @@
+import math
 import random
 
+import pytest
+
 from kerbflow import schemas
+from kerbflow.operators.pairing import Reach, pair_off
 from kerbflow.plans.movement import patterns, trips
 from tests.compare import assert_rows
-from tests.samples import frame, hour, sighting
+from tests.samples import frame, hour, metres, sighting
 
 
 def parked(vehicle, hours, lat, **others):
@@ -73,23 +77,70 @@ def test_each_kind_of_event_is_recognised(spark):
     )
 
 
-def test_most_rides_of_a_fleet_with_known_history_are_found(spark):
+def test_a_whole_rack_of_changed_ids_is_linked_and_a_van_load_is_no_ride(spark):
+    rows = parked("always", range(20), 47.42)
+    for n in range(10):
+        rows += parked(f"old {n}", range(6), 47.33) + parked(f"new {n}", range(12, 20), 47.33)
+    for n in range(20):
+        rows += parked(f"{n}", range(6), 47.35 + n / 1000) + parked(f"{n}", range(7, 20), 47.38)
+    events = trips.vehicle_events(frame(spark, schemas.VEHICLE_LOG, rows))
+    assert_rows(
+        events.groupBy("kind", "evidence").count(),
+        [("service", "same_place", 10), ("relocation", "arrived_in_group", 20)],
+    )
+
+
+def test_pairing_leaves_no_end_with_a_free_start_in_reach(spark):
+    chance = random.Random(1)
+    racks = [(chance.uniform(47.3, 47.4), chance.uniform(8.5, 8.6)) for _ in range(3)]
+    street = [(47.35 + step / 10_000, 8.53) for step in range(600)]
+    rows = [
+        (n, chance.choice("ab"), n % 2 == 0, chance.randrange(85, 105), *chance.choice(places))
+        for n, places in enumerate([racks] * 600 + [street] * 2400)
+    ]
+    schema = "id long, fleet string, is_start boolean, hour long, lat double, lon double"
+    result = pair_off(frame(spark, schema, rows), "fleet", "id", Reach(3, 50, 10))
+    pairs, rest = (each.collect() for each in result)
+
+    def apart(end, start):
+        fits = end[1] == start[1] and start[2] > end[2] and 1 <= start[3] - end[3] <= 3
+        return metres(*end[4:], *start[4:]) if fits else math.inf
+
+    used = [n for pair in pairs for n in (pair.end, pair.start)] + [row.id for row in rest]
+    assert sorted(used) == list(range(len(rows)))
+    assert all(apart(rows[pair.end], rows[pair.start]) < 70 for pair in pairs)
+    assert all(apart(end, start) > 35 for end in rest for start in rest)
+
+
+@pytest.mark.parametrize(("fleet", "racks", "vans"), [(40, 0, 0), (2000, 30, 12)])
+def test_most_rides_of_a_fleet_with_known_history_are_found(spark, fleet, racks, vans):
     chance = random.Random(1)
+
+    def anywhere():
+        return chance.uniform(47.35, 47.4), chance.uniform(8.5, 8.57)
+
+    rack_places = [anywhere() for _ in range(racks)]
+    van_stops = {10 + 11 * number: anywhere() for number in range(vans)}
     rows, rides = [], set()
-    for vehicle in range(40):
-        now, name, place = 0, f"{vehicle}", (47.33 + vehicle / 500, 8.53)
+    for vehicle in range(fleet):
+        now, name = 0, f"{vehicle}"
+        place = (47.33 + vehicle % 40 / 500, 8.53 + vehicle // 40 / 1000)
         while now < 150:
             stay = range(now, now + chance.randrange(1, 12))
             rows += parked(name, stay, place[0], lon=place[1])
+            if stay[-1] in van_stops and chance.random() < 0.8:
+                now, place = stay[-1] + 2, van_stops[stay[-1]]
+                continue
             cause = chance.choices(["ride", "collected", "serviced"], [8, 1, 1])[0]
             away = chance.choice([1, 1, 2]) if cause == "ride" else chance.randrange(5, 11)
             now = stay[-1] + away
             if cause == "ride" and now < 150:
                 rides.add((name, hour(stay[-1])))
             if cause != "serviced":
-                place = (chance.uniform(47.35, 47.4), chance.uniform(8.5, 8.57))
+                is_racked = racks and chance.random() < 0.3
+                place = chance.choice(rack_places) if is_racked else anywhere()
             if chance.random() < 0.25:
                 name = f"{vehicle}-{now}"
     events = trips.vehicle_events(frame(spark, schemas.VEHICLE_LOG, rows)).collect()
     found = {(event.from_vehicle_id, event.left_at) for event in events if event.kind == "ride"}
-    assert len(found & rides) >= 0.95 * max(len(found), len(rides))
+    assert len(found & rides) / max(len(found), len(rides)) >= 0.95
