@@ -15,17 +15,18 @@ def fit_per_group(
     design: DataFrame,
     group: str,
     target: str,
-    penalties: Sequence[float],
+    *settings: Sequence[float],
 ) -> DataFrame:
-    """Per group: the `rows` used, their mean `level`, and the fit's `intercept` and `slopes`.
+    """Per group and `setting`: the `rows` used, their mean `level`, `intercept` and `slopes`.
 
     `design` has one array of `features` per `hour`, and each group has one observation in every
     such hour. All groups then share the features' covariances, so that small matrix is inverted
-    once, and each fit is a single aggregate. A feature's ridge penalty is a multiple of its own
-    variance; 0 leaves it free. The coefficients are null if the fit is not unique.
+    once, and each fit is a single aggregate. A setting gives each feature a ridge penalty, as a
+    multiple of its own variance; 0 leaves it free. The coefficients are null if the fit is not
+    unique.
     """
-    count = len(penalties)
-    inverse = _inverse_covariance(design, np.asarray(penalties, float))
+    count = len(settings[0])
+    covariance = _covariance(design, count)
     moments = (
         observations.join(design, "hour", "left")
         .groupBy(group)
@@ -36,16 +37,20 @@ def fit_per_group(
             *(F.expr(f"covar_pop(features[{i}], {target}) AS c{i}") for i in range(count)),
         )
     )
-    if inverse is None:
-        slopes = "CAST(NULL AS array<double>)"
-    else:
-        slopes = _array(
+
+    def slopes(penalties: Sequence[float]) -> str:
+        inverse = _penalised_inverse(covariance, np.asarray(penalties, float))
+        if inverse is None:
+            return "CAST(NULL AS array<double>)"
+        return _array(
             " + ".join(f"{weight!r}D * c{i}" for i, weight in enumerate(row))
             for row in inverse.tolist()
         )
-    fitted = moments.withColumn("slopes", F.expr(slopes))
-    intercept = F.col("level") - dot("slopes", "means")
-    return fitted.select(group, "rows", "level", intercept.alias("intercept"), "slopes")
+
+    fits = f"posexplode({_array(map(slopes, settings))}) AS (setting, slopes)"
+    intercept = (F.col("level") - dot("slopes", "means")).alias("intercept")
+    fitted = moments.selectExpr("*", fits)
+    return fitted.select(group, "setting", "rows", "level", intercept, "slopes")
 
 
 def dot(left: str, right: str) -> Column:
@@ -58,17 +63,21 @@ def _array(expressions) -> str:
     return f"array({', '.join(expressions)})"
 
 
-def _inverse_covariance(design: DataFrame, penalties: np.ndarray) -> np.ndarray | None:
-    """The inverse of the penalised covariances. A penalised constant feature gets slope 0."""
+def _covariance(design: DataFrame, count: int) -> np.ndarray:
     entries = (
         design.selectExpr("features", "posexplode(features) AS (i, x)")
         .selectExpr("i", "x", "posexplode(features) AS (j, y)")
         .groupBy("i", "j")
         .agg(F.expr("if(min(x) < max(x) AND min(y) < max(y), covar_pop(x, y), 0D)"))
     )
-    covariance = np.zeros((len(penalties), len(penalties)))
+    covariance = np.zeros((count, count))
     for i, j, value in entries.collect():
         covariance[i, j] = value
+    return covariance
+
+
+def _penalised_inverse(covariance: np.ndarray, penalties: np.ndarray) -> np.ndarray | None:
+    """The inverse of the penalised covariances. A penalised constant feature gets slope 0."""
     varies = covariance.diagonal() > 0
     deviations = np.sqrt(np.where(varies, covariance.diagonal(), 1.0))
     scale = np.outer(deviations, deviations)

@@ -1,17 +1,33 @@
 """Holding out the last week, and scoring a model on it against a simple baseline."""
 
+import datetime as dt
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerbflow.functions.clock import timestamp_literal
 from kerbflow.operators.checkpoints import materialize_with
+from kerbflow.schemas import DOUBLE, TEXT, TIME, columns
+from kerbflow.session import shared_folder
+from kerbflow.sources.tables import LoadTable
 
 log = logging.getLogger(__name__)
 
 TEST_DAYS = 7
 
+ERRORS = columns(
+    model=TEXT, data=TEXT, evaluated_at=TIME, model_error=DOUBLE, baseline_error=DOUBLE
+)
+ERROR_LOG_SETTING = "spark.kerbflow.modelErrorLog"
+
+
+def error_log(spark: SparkSession) -> LoadTable:
+    """The table of all evaluations: where the setting says, or else in the shared folder."""
+    path = spark.conf.get(ERROR_LOG_SETTING, None) or f"{shared_folder(spark)}/model_errors"
+    return LoadTable(spark, path, ERRORS)
+
 
 @dataclass(frozen=True)
 class Evaluation:
@@ -21,6 +37,15 @@ class Evaluation:
     model_error: float | None
     baseline_error: float | None
 
+    def recorded(self, model: str, data: str) -> DataFrame:
+        """The predictions, after adding both errors to the `error_log` under these names."""
+        spark = self.predictions.sparkSession
+        now = timestamp_literal(dt.datetime.now(dt.UTC).replace(tzinfo=None))
+        values = (model, data, now, self.model_error, self.baseline_error)
+        row = (F.lit(value).cast(field.dataType) for value, field in zip(values, ERRORS))
+        error_log(spark).append(spark.range(1, numPartitions=1).select(*row).toDF(*ERRORS.names))
+        return self.predictions
+
 
 def first_test_hour(last_hour: int | None, test_days: int = TEST_DAYS) -> int:
     """The midnight, as an hour number, that begins the last `test_days` dates of the data."""

@@ -29,13 +29,15 @@ def weather_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def availability_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The last week's supply per neighbourhood, true and forecast. The errors are logged."""
-    return supply.forecast(*_supply_and_weather(spark, data_dir)).predictions
+    """The last week's supply per neighbourhood, true and forecast. The errors are recorded."""
+    evaluation = supply.forecast(*_supply_and_weather(spark, data_dir))
+    return evaluation.recorded("availability_forecast", data_dir)
 
 
 def station_empty_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """For the last week, each station's chance of being empty, as seen three hours earlier."""
-    return stations.empty_risk(Lake(spark, data_dir).station_status.read()).predictions
+    evaluation = stations.empty_risk(Lake(spark, data_dir).station_status.read())
+    return evaluation.recorded("station_empty_risk", data_dir)
 
 
 def station_profile_clusters(

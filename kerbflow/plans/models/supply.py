@@ -1,5 +1,7 @@
 """Models of each zone's hourly free-floating supply."""
 
+from itertools import combinations
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,19 +10,20 @@ from kerbflow.operators.checkpoints import materialize, materialize_with
 from kerbflow.operators.regression import dot, fit_per_group
 from kerbflow.plans.models.evaluation import Evaluation, evaluate, first_test_hour
 
-# The forecast's features and their ridge penalties. The daily rhythm repeats in every training
-# day. Weather and weekends last long, so a few weeks hold few independent cases of them, and
-# their effects are shrunk much harder.
 _ANGLE = "2 * pi() * pmod(hour, 24) / 24"
-_FORECAST_FEATURES = {
-    f"sin({_ANGLE})": 0.3,
-    f"cos({_ANGLE})": 0.3,
-    f"sin(2 * {_ANGLE})": 0.3,
-    f"cos(2 * {_ANGLE})": 0.3,
-    "double(weekend)": 5.0,
-    "coalesce(double(wet), usual.wet, 0D)": 5.0,
-    "coalesce(least(greatest(coalesce(temperature, usual.mild), usual.cold), usual.warm), 0D)": 5.0,
-}
+_RHYTHM = (f"sin({_ANGLE})", f"cos({_ANGLE})", f"sin(2 * {_ANGLE})", f"cos(2 * {_ANGLE})")
+_CONDITIONS = (
+    "double(weekend)",
+    "coalesce(double(wet), usual.wet, 0D)",
+    "coalesce(least(greatest(coalesce(temperature, usual.mild), usual.cold), usual.warm), 0D)",
+)
+# The ridge penalties to choose from. The daily rhythm repeats in every training day. Weather and
+# weekends last long, so a few weeks hold few independent cases of them, and their effects are
+# shrunk harder.
+_PENALTIES = [
+    [rhythm] * len(_RHYTHM) + [conditions] * len(_CONDITIONS)
+    for rhythm, conditions in combinations((0.1, 1.0, 10.0, 100.0), 2)
+]
 
 
 def _polled_hours(supply: DataFrame, temperature: DataFrame, wetness: DataFrame) -> DataFrame:
@@ -37,7 +40,7 @@ def weather_effects(supply: DataFrame, temperature: DataFrame, wetness: DataFram
     hours = _polled_hours(supply, temperature, wetness).where("temperature IS NOT NULL")
     features = "array(temperature, double(wet IS TRUE), double(weekend)) AS features"
     design = materialize(hours.selectExpr("hour", features))
-    return fit_per_group(supply, design, "qnr", "supply", penalties=[0, 0, 0]).selectExpr(
+    return fit_per_group(supply, design, "qnr", "supply", [0, 0, 0]).selectExpr(
         "qnr",
         "rows AS hours",
         "intercept",
@@ -50,28 +53,44 @@ def weather_effects(supply: DataFrame, temperature: DataFrame, wetness: DataFram
 def forecast(supply: DataFrame, temperature: DataFrame, wetness: DataFrame) -> Evaluation:
     """Fit a ridge regression per zone on all but the last week, and forecast that week.
 
-    Missing weather is replaced by the training mean, and temperatures are kept within the range
-    seen in training. The baseline is each zone's mean training supply.
+    The penalties are those that best forecast the last training week from the weeks before it. The
+    baseline is each zone's mean training supply.
     """
+    supply = materialize(supply)
     hours, found = materialize_with(_polled_hours(supply, temperature, wetness), last=F.max("hour"))
-    is_training = F.col("hour") < first_test_hour(found["last"])
+    test_start = first_test_hour(found["last"])
+    training = supply.where(F.col("hour") < test_start)
+    trials = _predict(training, hours, first_test_hour(test_start - 1), _PENALTIES)
+    errors = trials.groupBy("setting").agg(F.expr("sum(pow(predicted - supply, 2)) AS error"))
+    _, best = min(errors.select("error", "setting").collect(), default=(None, 0))
+    scored = _predict(supply, hours, test_start, [_PENALTIES[best]]).drop("setting")
+    return evaluate("Supply forecast", scored, "supply", "predicted")
+
+
+def _predict(supply: DataFrame, hours: DataFrame, start: int, settings: list) -> DataFrame:
+    """The supply from hour `start` on, as each `setting` forecasts it from the hours before.
+
+    Missing weather is replaced by the training mean, and temperatures are kept within the range
+    seen in training.
+    """
+    is_training = F.col("hour") < start
     usual = hours.where(is_training).selectExpr(
         """struct(avg(double(wet)) AS wet, min(temperature) AS cold, avg(temperature) AS mild,
             max(temperature) AS warm)"""
     )
     design = hours.withColumn("usual", usual.scalar()).selectExpr(
-        "hour", f"array({', '.join(_FORECAST_FEATURES)}) AS features"
+        "hour", f"array({', '.join(_RHYTHM + _CONDITIONS)}) AS features"
     )
     design = materialize(design)
     training = supply.where(is_training)
-    penalties = list(_FORECAST_FEATURES.values())
-    models = fit_per_group(training, design.where(is_training), "qnr", "supply", penalties)
+    models = fit_per_group(training, design.where(is_training), "qnr", "supply", *settings)
     predicted = F.greatest(F.col("intercept") + dot("slopes", "features"), F.lit(0.0))
-    scored = (
+    return (
         supply.where(~is_training)
         .join(models, "qnr", "left")
         .join(design, "hour")
         .select(
+            F.expr("coalesce(setting, 0) AS setting"),
             "qnr",
             hour_start("hour").alias("nearest_hour"),
             "supply",
@@ -79,4 +98,3 @@ def forecast(supply: DataFrame, temperature: DataFrame, wetness: DataFrame) -> E
             F.expr("coalesce(level, 0D) AS baseline"),
         )
     )
-    return evaluate("Supply forecast", scored, "supply", "predicted")

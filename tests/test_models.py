@@ -10,6 +10,7 @@ from kerbflow.definitions import definition
 from kerbflow.functions.clock import timestamp_literal
 from kerbflow.plans.lake.store import Lake
 from kerbflow.plans.models import queries, stations, supply
+from kerbflow.plans.models.evaluation import ERROR_LOG_SETTING, error_log
 from kerbflow.plans.reports import fleets
 from kerbflow.plans.reports.queries import approx_fleet_size
 from tests.compare import assert_rows, defined_rows, run_sql
@@ -178,3 +179,13 @@ def test_as_many_clusters_are_used_as_there_are_shapes(spark, shapes):
     found = stations.cluster_profiles(profiles).collect()
     assert len(found) == len(peaks)
     assert {row.cluster_id for row in found} == set(range(shapes))
+
+
+@pytest.mark.parametrize("name", ["availability_forecast", "station_empty_risk"])
+def test_both_errors_can_be_read_back_after_a_query(spark, settings, tmp_path, small_data, name):
+    settings(ERROR_LOG_SETTING, str(tmp_path))
+    *_, truth, predicted = getattr(queries, name)(spark, small_data).toPandas().T.values
+    (logged,) = error_log(spark).read().collect()
+    assert (logged.model, logged.data) == (name, small_data)
+    assert logged.model_error == pytest.approx(((predicted - truth) ** 2).mean())
+    assert logged.baseline_error > 0
