@@ -4,68 +4,111 @@
 the first value, accepts single quotes and NaN, and reads any value at all into a text field.
 """
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kerbflow.functions import ColumnOrName, as_column
 from kerbflow.functions.values import let
-from kerbflow.schemas import FLAG, TEXT, columns
+from kerbflow.schemas import DOUBLE, FLAG, TEXT, columns
+
+# For `read_reply`: an integer of any size, held as the nearest long.
+ANY_INTEGER = T.DecimalType(38)
+# For `read_reply`: an object as the JSON type of each of its keys.
+KEY_TYPES = T.MapType(TEXT, TEXT)
 
 _PARSING = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "upset",
 }
-
-# For each column type, the variant types that may fill it.
-_ACCEPTED = {
-    "string": "^STRING",
-    "boolean": "^BOOLEAN",
-    "int": "^BIGINT",
-    "bigint": "^BIGINT",
-    "double": "^(BIGINT|DECIMAL|DOUBLE)",
-}
+# A key that no body can know, and so none can forge.
+_SEAL = f"seal_{uuid.uuid4().hex}"
+_INSIDE_STRING = r'(?:[^"\\]++|\\.)*+'
+_MARK = "~"
 
 
 def parse_reply(body: ColumnOrName, schema: T.StructType) -> Column:
-    """`body` as a struct of `schema`; null unless it is exactly one well-formed JSON object.
+    """`body` as a struct of `schema`, in one pass; null unless it is exactly one JSON object.
 
-    The body is parsed as the only element of an array, followed by a marker that is reached only
-    if the body is neither cut off nor followed by anything. The parser recovers from a mistyped
-    field and from some syntax errors alike, so a body that upset it is checked again.
-    """
-    enclosed = F.concat(F.lit('{"replies":['), as_column(body), F.lit('],"complete":true}'))
-    enclosure = columns(replies=T.ArrayType(schema), complete=FLAG, upset=TEXT)
-
-    def only_reply(parsed: Column) -> Column:
-        is_alone = parsed["complete"] & (F.array_size(parsed["replies"]) == 1)
-        is_well_formed = parsed["upset"].isNull() | F.try_parse_json(enclosed).isNotNull()
-        return F.when(is_alone & is_well_formed, F.get(parsed["replies"], 0))
+    The body is parsed as the first of two elements of an array. The second is a seal, which is in
+    its place only if the body is neither cut off nor followed by anything. The parser recovers from
+    a mistyped field and from some syntax errors alike, so a body that upset it is checked again
+    without reading any field.
 
-    return let(F.from_json(enclosed, enclosure, _PARSING), only_reply)
+    Some valid bodies defeat this pass, such as an array with elements of mixed types. The result,
+    or that array, is then null, and `read_reply` has the last word.
+    """
+    enclosed = F.concat(F.lit(f'{{"{_SEAL}":['), as_column(body), F.lit(f',{{"{_SEAL}":true}}]}}'))
 
+    def parsed(fields: T.StructType) -> Column:
+        elements = T.ArrayType(columns(fields, **{_SEAL: FLAG}))
+        return F.from_json(enclosed, columns(**{_SEAL: elements}, upset=TEXT), _PARSING)
 
-def typed_records(elements: Column, record: T.StructType) -> Column:
-    """An array of variants as an array of `record`, with null for missing or mistyped fields."""
+    def only_reply(result: Column) -> Column:
+        is_well_formed = result["upset"].isNull() | parsed(columns())["upset"].isNull()
+        return F.when(F.get(result[_SEAL], 1)[_SEAL] & is_well_formed, F.get(result[_SEAL], 0))
 
-    def typed_field(element: Column, field: T.StructField) -> Column:
-        value = F.try_variant_get(element, f"$.{field.name}", "variant")
-        fits = F.schema_of_variant(value).rlike(_ACCEPTED[field.dataType.simpleString()])
-        return F.when(fits, value.try_cast(field.dataType.simpleString())).alias(field.name)
+    return let(parsed(schema), only_reply)
 
-    return F.transform(elements, lambda e: F.struct(*(typed_field(e, field) for field in record)))
 
+def read_reply(body: ColumnOrName, schema: T.StructType) -> Column:
+    """Like `parse_reply` and a few times slower, but right for every body.
 
-def json_type(variant_type: str) -> Column:
-    """JSON's own name for the variant type, as `schema_of_variant` spells it, in a column."""
-    return F.expr(
-        f"""CASE regexp_extract(coalesce({variant_type}, 'VOID'), '^[A-Z]+', 0)
-            WHEN 'VOID' THEN 'null'
-            WHEN 'BOOLEAN' THEN 'boolean'
-            WHEN 'STRING' THEN 'string'
-            WHEN 'ARRAY' THEN 'array'
-            WHEN 'OBJECT' THEN 'object'
-            ELSE 'number'
-        END"""
+    A missing or mistyped value is null at any depth, and of a repeated key the last value counts.
+    Every string is first given a mark, so that all values can be read as text and still told apart.
+    """
+    marked = F.regexp_replace(body, f'"({_INSIDE_STRING})"', f'"{_MARK}$1"')
+    return let(parse_reply(marked, _as_texts(schema)), lambda texts: _typed_fields(texts, schema))
+
+
+def quote_numbers(body: ColumnOrName) -> Column:
+    """A well-formed body with its numbers as strings, which keeps a parser from respelling them."""
+    before = f'(?:"{_INSIDE_STRING}"|[^"0-9-]++)*+'
+    return F.regexp_replace(body, rf"\G({before})([0-9.eE+-]++)", '$1"$2"')
+
+
+def _as_texts(schema: T.StructType) -> T.StructType:
+    return columns(**{_MARK + name: TEXT for name in schema.names})
+
+
+def _typed_fields(texts: Column, schema: T.StructType) -> Column:
+    fields = (_typed(texts[_MARK + each.name], each.dataType).alias(each.name) for each in schema)
+    return F.when(texts.isNotNull(), F.struct(*fields))
+
+
+def _typed(text: Column, kind: T.DataType) -> Column:
+    """The value that the marked JSON `text` holds, if it is of that kind."""
+    if isinstance(kind, T.StructType):
+        texts = F.when(text.startswith("{"), F.from_json(text, _as_texts(kind)))
+        return let(texts, lambda found: _typed_fields(found, kind))
+    if isinstance(kind, T.ArrayType):
+        elements = F.when(text.startswith("["), F.from_json(text, T.ArrayType(TEXT)))
+        return F.transform(elements, lambda element: _typed(element, kind.elementType))
+    if kind == KEY_TYPES:
+        members = F.map_entries(F.when(text.startswith("{"), F.from_json(text, kind)))
+        return F.transform(members, _key_and_type)
+    if kind == TEXT:
+        return F.when(text.startswith(_MARK), F.substr(text, F.lit(2)))
+    if kind == FLAG:
+        return F.when(text.isin("true", "false"), text == "true")
+    if kind == ANY_INTEGER:
+        limit = F.when(text.startswith("-"), -(2**63)).otherwise(2**63 - 1)
+        return F.when(text.rlike(r"\A-?\d+\z"), F.coalesce(text.try_cast("long"), limit))
+    is_number = text.rlike(r"\A-?\d" if kind == DOUBLE else r"\A-?\d+\z")
+    return F.when(is_number, text.try_cast(kind.simpleString()))
+
+
+def _key_and_type(member: Column) -> Column:
+    first = F.left(member["value"], F.lit(1))
+    json_type = (
+        F.when(first.isNull(), "null")
+        .when(first == _MARK, "string")
+        .when(first == "[", "array")
+        .when(first == "{", "object")
+        .when(first.isin("t", "f"), "boolean")
+        .otherwise("number")
     )
+    return F.struct(_typed(member["key"], TEXT).alias("field"), json_type.alias("json_type"))

@@ -1,36 +1,58 @@
 """The loads that append landed feeds to the lake."""
 
+import logging
+import uuid
+from collections.abc import Callable
+from dataclasses import replace
 from functools import cached_property, partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kerbflow.operators.checkpoints import materialize
 from kerbflow.operators.containment import Grid, ZoneIndex
 from kerbflow.operators.numbering import number_rows
+from kerbflow.operators.skew import Lookup
 from kerbflow.plans.lake import transforms
 from kerbflow.plans.lake.store import Lake
 from kerbflow.plans.lake.transforms import DEFAULT_RULES, LoadRules
+from kerbflow.schemas import LONG, TIME, columns
 from kerbflow.session import run_together
 from kerbflow.settings import CITY_BOX, Box
 from kerbflow.sources import feeds, weather
 from kerbflow.sources.landing import Landing
-from kerbflow.sources.tables import LoadTable, new_load_id
+from kerbflow.sources.tables import Bookmarks, LoadTable, new_load_id
+
+log = logging.getLogger(__name__)
+
+# Only a body with so long an integer can have a time outside the years 1 to 9999.
+_LONG_INTEGER = r":\s*[-0-9]\d{11}"
 
 
 class Lookups:
-    """The newest provider and station lists and the zone index, each built once when needed."""
+    """The newest provider and station lists and the zone index, each built once when needed.
 
-    def __init__(self, landing: Landing, box: Box = CITY_BOX):
+    Given a `lake`, it notes there when each list landed. Later loads start their search from that
+    time, and so read only the lists that have landed since.
+    """
+
+    def __init__(self, landing: Landing, box: Box = CITY_BOX, lake: Lake | None = None):
         self.landing = landing.with_earlier_replies()
         self.box = box
+        self.lake = lake
+
+    def refreshed(self) -> "Lookups":
+        """Lookups that see the lists and boundaries as they are now."""
+        return Lookups(self.landing, self.box, self.lake)
 
     @cached_property
     def providers(self) -> DataFrame:
-        return transforms.provider_entries(self.landing.providers())
+        return transforms.provider_entries(self._newest(Landing.providers, feeds.PROVIDERS))
 
     @cached_property
-    def stations(self) -> DataFrame:
-        return transforms.station_entries(self.landing.station_information())
+    def stations(self) -> Lookup:
+        listed = self._newest(Landing.station_information, feeds.STATION_INFORMATION)
+        return transforms.station_entries(listed)
 
     @cached_property
     def zones(self) -> ZoneIndex:
@@ -40,25 +62,117 @@ class Lookups:
         """Both lookups, built side by side."""
         return run_together(self.landing.spark, lambda: self.providers, lambda: self.zones)
 
-    def providers_and_stations(self) -> list[DataFrame]:
+    def providers_and_stations(self) -> list:
         """Both lookups, built side by side."""
         return run_together(self.landing.spark, lambda: self.providers, lambda: self.stations)
 
     def build_all(self) -> None:
         run_together(self.landing.spark, self.providers_and_zones, lambda: self.stations)
 
+    def _newest(self, replies: Callable[[Landing], DataFrame], feed: feeds.Feed) -> DataFrame:
+        if self.lake is None:
+            return feeds.newest_records(replies(self.landing), feed)
+        area = uuid.uuid5(uuid.NAMESPACE_URL, self.landing.root)
+        marks = Bookmarks(self.lake.spark, f"{self.lake.root}/newest_lists/{area}/{feed.array}")
+        since = marks.latest(before=self.landing.fetched_before)
+        documents = replies(replace(self.landing, fetched_from=since))
+        if poll := feeds.newest_poll(documents, feed):
+            marks.add(poll.first_fetched)
+        return feeds.poll_records(documents, feed, poll)
+
+
+def unstorable_documents(table: LoadTable) -> LoadTable:
+    """The table, beside `table`, of the valid documents whose time it could not store."""
+    path = f"{table.path.removesuffix('.parquet')}_unstorable.parquet"
+    return LoadTable(table.spark, path, columns(doc_id=LONG, fetched_at=TIME))
+
+
+def set_aside_unstorable(table: LoadTable, parsed: DataFrame, load_id: str) -> None:
+    """List the parsed documents whose time cannot be stored, and warn if there are any."""
+    found = parsed.where(F.col("defect") == feeds.UNSTORABLE_TIME)
+    if count := found.count():
+        listed = unstorable_documents(table)
+        listed.append(found, load_id)
+        log.warning("%d document(s) have a time that cannot be stored; see %s", count, listed.path)
+
+
+def load_documents(
+    table: LoadTable,
+    documents: DataFrame,
+    feed: feeds.Feed | None,
+    to_rows: Callable[[DataFrame], DataFrame],
+    load_id: str | None = None,
+) -> str:
+    """Append the rows of `documents`, and report those that are left out only for their time.
+
+    Without a `feed` they are weather replies, whose rows are given ids.
+    """
+    load_id = load_id or new_load_id()
+    append = LoadTable.append if feed else append_with_id
+
+    def report() -> None:
+        suspects = documents.where(F.col("body").rlike(_LONG_INTEGER))
+        if not suspects.isEmpty():
+            parse = partial(feeds.parse_envelopes, feed=feed) if feed else weather.parse_weather
+            set_aside_unstorable(table, parse(suspects), load_id)
+
+    run_together(table.spark, lambda: append(table, to_rows(documents), load_id), report)
+    return load_id
+
 
 def append_with_id(table: LoadTable, observations: DataFrame, load_id: str | None = None) -> str:
     """Append weather observations, numbered on from the greatest stored id in order of time.
 
-    The load's own earlier rows are left out of that maximum, so a retry hands out the same ids.
+    Facts refer to these ids, so a repeated load keeps all its stored rows as they are, and adds
+    only the observations that it lacks.
     """
     load_id = load_id or new_load_id()
     table.create()
-    others = table.read_loads().where(~F.col("load_id").eqNullSafe(load_id))
-    (greatest,) = others.select(F.max("id")).first()
+    is_own = F.col("load_id") == load_id
+    greatest, own = table.read_loads().select(F.max("id"), F.count_if(is_own)).first()
+    stored = table.read_load(load_id)
+    if own:
+        stored = materialize(stored)
+        values = F.struct(*(name for name in table.schema.names if name != "id"))
+
+        def copies(rows: DataFrame, order: str) -> DataFrame:
+            nth = F.row_number().over(Window.partitionBy(values).orderBy(order))
+            return rows.withColumns({"values": values, "copy": nth})
+
+        offered = copies(observations, "doc_id")
+        observations = offered.join(copies(stored, "id"), ["values", "copy"], "left_anti")
     numbered = number_rows(observations, ["time_request", "doc_id"], "id", after=greatest or 0)
-    return table.append(numbered, load_id)
+    return table.append(stored.union(numbered.to(table.schema)), load_id)
+
+
+def load_vehicles(
+    table: LoadTable, lookups: Lookups, rules: LoadRules, documents: DataFrame, load_id: str | None
+) -> str:
+    """Append the chosen fleets' sightings, each with its zone."""
+
+    def rows(polls: DataFrame) -> DataFrame:
+        return transforms.zoned_vehicles(polls, *lookups.providers_and_zones(), rules)
+
+    return load_documents(table, documents, rules.published(feeds.VEHICLES), rows, load_id)
+
+
+def load_station_status(
+    table: LoadTable, lookups: Lookups, rules: LoadRules, documents: DataFrame, load_id: str | None
+) -> str:
+    """Append what the bike stations in the box reported."""
+
+    def rows(polls: DataFrame) -> DataFrame:
+        return transforms.station_reports(polls, *lookups.providers_and_stations(), rules)
+
+    return load_documents(table, documents, rules.published(feeds.STATION_STATUS), rows, load_id)
+
+
+def load_weather(
+    table: LoadTable, rules: LoadRules, documents: DataFrame, load_id: str | None
+) -> str:
+    """Append one numbered observation per usable weather reply."""
+    rows = partial(weather.scan_observations, offset=rules.offset, strict=rules.strict)
+    return load_documents(table, documents, None, rows, load_id)
 
 
 class LakeLoader:
@@ -78,51 +192,46 @@ class LakeLoader:
         self.landing = landing
         self.lake = lake
         self.rules = rules
-        self.lookups = lookups or Lookups(landing, rules.box)
+        self.lookups = lookups or Lookups(landing, rules.box, lake)
 
     def vehicles(self, load_id: str | None = None) -> str:
         """The chosen fleets' sightings, each with its zone."""
-        providers, zones = self.lookups.providers_and_zones()
-        rows = transforms.zoned_vehicles(self.landing.vehicles(), providers, zones, self.rules)
-        return self.lake.vehicle_log.append(rows, load_id)
+        table, documents = self.lake.vehicle_log, self.landing.vehicles()
+        return load_vehicles(table, self.lookups, self.rules, documents, load_id)
 
     def unzoned_vehicles(self, load_id: str | None = None) -> str:
         """The chosen fleets' sightings without zones, on the older loads' clock."""
-        documents = self.landing.vehicles()
-        rows = transforms.unzoned_vehicles(documents, self.lookups.providers, self.rules)
-        return self.lake.legacy_log.append(rows, load_id)
+        return self._unzoned(self.lake.legacy_log, transforms.unzoned_vehicles, load_id)
 
     def ebikes(self, load_id: str | None = None) -> str:
         """All providers' free-floating e-bikes, on the older loads' clock."""
-        rows = transforms.ebikes(self.landing.vehicles(), self.lookups.providers, self.rules)
-        return self.lake.ebike_log.append(rows, load_id)
+        return self._unzoned(self.lake.ebike_log, transforms.ebikes, load_id)
 
     def station_status(self, load_id: str | None = None) -> str:
         """What the bike stations in the box reported."""
-        providers, stations = self.lookups.providers_and_stations()
-        documents = self.landing.station_status()
-        rows = transforms.station_reports(documents, providers, stations, self.rules)
-        return self.lake.station_status.append(rows, load_id)
+        table, documents = self.lake.station_status, self.landing.station_status()
+        return load_station_status(table, self.lookups, self.rules, documents, load_id)
 
     def stations(self, load_id: str | None = None) -> str:
         """The listed stations, each with its zone."""
-        providers, zones = self.lookups.providers_and_zones()
-        documents = self.landing.station_information()
-        records = feeds.scan_records(documents, feeds.STATION_INFORMATION, strict=self.rules.strict)
-        rows = transforms.zoned_stations(records, providers, zones, self.rules)
-        return self.lake.station_loc.append(rows, load_id)
+        feed, documents = feeds.STATION_INFORMATION, self.landing.station_information()
+
+        def rows(lists: DataFrame) -> DataFrame:
+            records = feeds.scan_records(lists, feed, strict=self.rules.strict)
+            providers, zones = self.lookups.providers_and_zones()
+            return transforms.zoned_stations(records, providers, zones, self.rules)
+
+        return load_documents(self.lake.station_loc, documents, feed, rows, load_id)
 
     def providers(self, load_id: str | None = None) -> str:
         """All entries of all provider lists."""
-        documents = self.landing.providers()
-        rows = feeds.scan_records(documents, feeds.PROVIDERS, strict=self.rules.strict)
-        return self.lake.providers.append(rows, load_id)
+        feed, documents = feeds.PROVIDERS, self.landing.providers()
+        rows = partial(feeds.scan_records, feed=feed, strict=self.rules.strict)
+        return load_documents(self.lake.providers, documents, feed, rows, load_id)
 
     def weather(self, load_id: str | None = None) -> str:
         """One numbered observation per usable weather reply."""
-        documents = self.landing.weather()
-        rows = weather.scan_observations(documents, self.rules.offset, self.rules.strict)
-        return append_with_id(self.lake.weather_log, rows, load_id)
+        return load_weather(self.lake.weather_log, self.rules, self.landing.weather(), load_id)
 
     def weather_conditions(self, load_id: str | None = None) -> str:
         """The wording of each weather reply's first condition."""
@@ -145,6 +254,11 @@ class LakeLoader:
             self.weather_conditions,
         )
 
+    def _unzoned(self, table: LoadTable, transform: Callable, load_id: str | None) -> str:
+        rows = partial(transform, providers=self.lookups.providers, rules=self.rules)
+        feed = self.rules.published(feeds.VEHICLES)
+        return load_documents(table, self.landing.vehicles(), feed, rows, load_id)
+
     def _together(self, load_id: str | None, *loads) -> str:
         load_id = load_id or new_load_id()
         self.lookups.build_all()

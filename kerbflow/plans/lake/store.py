@@ -23,13 +23,18 @@ class LakeRows:
 
 
 class Lake:
-    """The lake tables under one folder. Those that grow with the fleets are kept by day."""
+    """The lake tables under one folder. Those that grow with the fleets are kept by day.
 
-    def __init__(self, spark: SparkSession, root: str):
+    In a `traced` lake each row also has the `doc_id` of the reply it came from.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, traced: bool = False):
         def table(name: str, schema: StructType, dated_by: str | None = None) -> LoadTable:
-            return LoadTable(spark, f"{root}/{name}.parquet", schema, dated_by)
+            stored = schemas.columns(schema, doc_id=schemas.LONG) if traced else schema
+            return LoadTable(spark, f"{root}/{name}.parquet", stored, dated_by)
 
         self.spark = spark
+        self.root = root
         self.vehicle_log = table("vehicle_log", schemas.VEHICLE_LOG, "last_updated")
         self.legacy_log = table("legacy_log", schemas.LEGACY_LOG, "last_updated")
         self.ebike_log = table("ebike_log", schemas.EBIKE_LOG, "last_updated")

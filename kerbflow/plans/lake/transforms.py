@@ -8,6 +8,7 @@ from dataclasses import dataclass, field
 from typing import Literal
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from kerbflow import schemas, settings
 from kerbflow.functions.clock import Clock
@@ -19,6 +20,7 @@ from kerbflow.operators.filters import (
     filter_providers,
     filter_vehicle_types,
 )
+from kerbflow.operators.skew import Lookup
 from kerbflow.sources import feeds, weather
 
 
@@ -42,31 +44,37 @@ class LoadRules:
     strict: bool = False
     json_keys: Mapping[str, str] = field(default_factory=dict)
 
+    def published(self, feed: feeds.Feed) -> feeds.Feed:
+        """A vehicle or status feed under the keys that the publisher uses."""
+        return feed.with_keys(self.json_keys)
+
     def scan_polls(self, documents: DataFrame, feed: feeds.Feed, offset: Clock) -> DataFrame:
         """The records of those vehicle or status documents that these rules let in."""
         wanted = None
         if self.arrival != "any":
             wanted = {"late": feeds.is_late(), "punctual": ~feeds.is_late()}[self.arrival]
-        published = feed.with_keys(self.json_keys)
-        return feeds.scan_records(documents, published, offset, self.strict, wanted)
+        return feeds.scan_records(documents, self.published(feed), offset, self.strict, wanted)
 
 
 DEFAULT_RULES = LoadRules()
 
 
-def provider_entries(documents: DataFrame) -> DataFrame:
-    """The id and vehicle type of each distinct entry in the newest provider list.
+def provider_entries(listed: DataFrame) -> DataFrame:
+    """The id and vehicle type of each distinct entry in one provider list.
 
     An id that is listed under two names has two entries, and doubles the records joined to it.
     """
-    entries = feeds.newest_records(documents, feeds.PROVIDERS).distinct()
-    return measured_lookup(entries.select("provider_id", "vehicle_type"))
+    return measured_lookup(listed.distinct().select("provider_id", "vehicle_type"))
+
+
+def station_entries(listed: DataFrame) -> Lookup:
+    """The id and position of each distinct entry in one station list."""
+    return Lookup(listed.distinct().select("station_id", "lat", "lon"))
 
 
-def station_entries(documents: DataFrame) -> DataFrame:
-    """The id and position of each distinct entry in the newest station list."""
-    entries = feeds.newest_records(documents, feeds.STATION_INFORMATION).distinct()
-    return measured_lookup(entries.select("station_id", "lat", "lon"))
+def _lake_rows(rows: DataFrame, schema: StructType) -> DataFrame:
+    """The columns of a lake table, and the `doc_id` where the rows come from documents."""
+    return rows.select(*schema.names, *({"doc_id"} & set(rows.columns)))
 
 
 def join_feed_providers(records: DataFrame, providers: DataFrame) -> DataFrame:
@@ -74,9 +82,10 @@ def join_feed_providers(records: DataFrame, providers: DataFrame) -> DataFrame:
     return records.join(providers, "provider_id")
 
 
-def join_status_stations(status: DataFrame, providers: DataFrame, stations: DataFrame) -> DataFrame:
+def join_status_stations(status: DataFrame, providers: DataFrame, stations: Lookup) -> DataFrame:
     """Status records with vehicle type and position. The status's own provider counts."""
-    return join_feed_providers(status, providers).join(stations, "station_id")
+    provided = join_feed_providers(status, providers)
+    return stations.join(provided, ["station_id"], spread=["doc_id", "record_idx"])
 
 
 def _city_sightings(
@@ -93,7 +102,7 @@ def zoned_vehicles(
     """Sightings of the chosen providers that lie in a named zone."""
     sightings = _city_sightings(documents, providers, rules, rules.offset)
     zoned = zones.assign(filter_providers(sightings, rules.providers))
-    return drop_unzoned(zoned).select(schemas.VEHICLE_LOG.names)
+    return _lake_rows(drop_unzoned(zoned), schemas.VEHICLE_LOG)
 
 
 def unzoned_vehicles(
@@ -101,7 +110,7 @@ def unzoned_vehicles(
 ) -> DataFrame:
     """Sightings of the chosen providers anywhere in the box, on the older loads' clock."""
     sightings = _city_sightings(documents, providers, rules, rules.legacy_offset)
-    return filter_providers(sightings, rules.providers).select(schemas.LEGACY_LOG.names)
+    return _lake_rows(filter_providers(sightings, rules.providers), schemas.LEGACY_LOG)
 
 
 def ebikes(
@@ -110,20 +119,20 @@ def ebikes(
     """Sightings of any provider's e-bikes in the box, on the older loads' clock."""
     sightings = _city_sightings(documents, providers, rules, rules.legacy_offset)
     chosen = filter_vehicle_types(sightings, rules.ebike_types)
-    return chosen.withColumnRenamed("vehicle_id", "id").select(schemas.EBIKE_LOG.names)
+    return _lake_rows(chosen.withColumnRenamed("vehicle_id", "id"), schemas.EBIKE_LOG)
 
 
 def station_reports(
     documents: DataFrame,
     providers: DataFrame,
-    stations: DataFrame,
+    stations: Lookup,
     rules: LoadRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Status of the stations of the chosen types in the box, whether or not they are in a zone."""
     records = rules.scan_polls(documents, feeds.STATION_STATUS, rules.offset)
     status = records.withColumnRenamed("num_bikes_available", "number_vehicles_available")
     located = filter_bbox(join_status_stations(status, providers, stations), rules.box)
-    return filter_vehicle_types(located, rules.status_types).select(schemas.STATION_STATUS.names)
+    return _lake_rows(filter_vehicle_types(located, rules.status_types), schemas.STATION_STATUS)
 
 
 def zoned_stations(
@@ -132,10 +141,10 @@ def zoned_stations(
     """The station list records of the chosen types that lie in a named zone."""
     listed = join_feed_providers(filter_bbox(records, rules.box), providers)
     zoned = zones.assign(filter_vehicle_types(listed, rules.station_types))
-    return drop_unzoned(zoned).select(schemas.STATION_LOC.names)
+    return _lake_rows(drop_unzoned(zoned), schemas.STATION_LOC)
 
 
 def leading_conditions(documents: DataFrame) -> DataFrame:
     """The code and wording of each weather reply's first condition."""
     wordings = weather.scan_wordings(documents)
-    return wordings.where("condition_idx = 0").select(schemas.WEATHER_INFO.names)
+    return _lake_rows(wordings.where("condition_idx = 0"), schemas.WEATHER_INFO)

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbflow.functions.clock import epoch_seconds, epoch_to_timestamp
-from kerbflow.functions.json_values import json_type
 from kerbflow.operators.checkpoints import measured_lookup
 from kerbflow.operators.containment import Grid, ZoneIndex
 from kerbflow.operators.filters import in_box
@@ -32,17 +31,11 @@ def _across_feeds(
 
 def field_drift(landing: Landing) -> DataFrame:
     """For each key that records carry, and each JSON type it has: how often, first and last."""
-    fields = _across_feeds(landing, feeds.scan_untyped).selectExpr(
-        "feed", "polled", "explode(try_cast(record AS map<string, variant>)) AS (field, value)"
-    )
-    kind = F.schema_of_variant("value").alias("kind")
-    per_variant_type = fields.groupBy("feed", "field", kind).agg(
-        F.count("*").alias("records"), F.min("polled").alias("first"), F.max("polled").alias("last")
-    )
-    return per_variant_type.groupBy("feed", "field", json_type("kind").alias("json_type")).agg(
-        F.sum("records").alias("records"),
-        epoch_to_timestamp(F.min("first")).alias("first_seen"),
-        epoch_to_timestamp(F.max("last")).alias("last_seen"),
+    fields = _across_feeds(landing, feeds.scan_field_types)
+    return fields.groupBy("feed", "field", "json_type").agg(
+        F.count("*").alias("records"),
+        epoch_to_timestamp(F.min("polled")).alias("first_seen"),
+        epoch_to_timestamp(F.max("polled")).alias("last_seen"),
     )
 
 

@@ -5,14 +5,18 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerbflow.operators.checkpoints import materialize, measured_lookup
 from kerbflow.schemas import DOCUMENTS, TEXT, columns
-from kerbflow.sources import feeds, storage, weather
+from kerbflow.session import run_together
+from kerbflow.sources import feeds, weather
 from kerbflow.sources.landing import Landing
 from kerbflow.sources.tables import LoadTable, new_load_id
 
 ACCEPTED = columns(columns(source=TEXT), DOCUMENTS, feed=TEXT)
 REJECTED = columns(ACCEPTED, reason=TEXT)
 
+_DOCUMENT = ["source", "doc_id"]
+
 
 def _labelled(frames: dict[str, DataFrame]) -> DataFrame:
     named = (frame.withColumn("source", F.lit(source)) for source, frame in frames.items())
@@ -32,7 +36,10 @@ def landed_documents(landing: Landing) -> DataFrame:
 
 
 def validate(landing: Landing) -> DataFrame:
-    """Every landed document with the `reason` why the loads skip it, or null."""
+    """Every landed document with the `reason` why it is invalid, or null.
+
+    Any integer is a valid time. The loads themselves report those that the lake cannot store.
+    """
     parsed = _labelled(
         {
             "vehicle_feed": feeds.parse_envelopes(landing.vehicles(), feeds.VEHICLES),
@@ -41,7 +48,8 @@ def validate(landing: Landing) -> DataFrame:
             "weather_feed": weather.parse_weather(landing.weather()),
         }
     )
-    return parsed.withColumnRenamed("defect", "reason").to(REJECTED)
+    reason = F.nullif("defect", F.lit(feeds.UNSTORABLE_TIME))
+    return parsed.withColumn("reason", reason).to(REJECTED)
 
 
 class Quarantine:
@@ -49,29 +57,35 @@ class Quarantine:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = root
         self.accepted = LoadTable(spark, f"{root}/accepted", ACCEPTED)
         self.rejected = LoadTable(spark, f"{root}/rejected", REJECTED)
 
-    def sort(self, landing: Landing) -> str:
-        """Add each landed document to one of the tables, and return the id of the load.
+    def sort(self, landing: Landing, load_id: str | None = None) -> str:
+        """Put each landed document into one of the tables, and return the id of the load.
 
-        One pass parses the bodies and stages both outputs. They are published only after a check
-        that they hold every document exactly once.
+        A repeat under the same id replaces that load, and documents that another load holds are
+        left to it. Afterwards both tables are checked to hold every landed document exactly once.
         """
-        load_id = new_load_id()
-        staging = f"{self.root}/_staging/{load_id}"
-        verdict = F.expr("if(reason IS NULL, 'accepted', 'rejected')")
-        judged = validate(landing).withColumn("verdict", verdict)
-        judged.write.partitionBy("verdict").parquet(staging)
-        check_each_once(landed_documents(landing), LoadTable(self.spark, staging, ACCEPTED).read())
-        for name, table in (("accepted", self.accepted), ("rejected", self.rejected)):
-            table.create()
-            staged = f"{staging}/verdict={name}"
-            if storage.exists(self.spark, staged):
-                storage.publish(self.spark, staged, f"{table.path}/load_id={load_id}")
+        load_id = load_id or new_load_id()
+        others = self._held(landing).where(F.col("load_id") != load_id).select(_DOCUMENT)
+        unsorted = validate(landing).join(measured_lookup(others), _DOCUMENT, "left_anti")
+        judged = materialize(unsorted)
+        run_together(
+            self.spark,
+            lambda: self.accepted.append(judged.where("reason IS NULL"), load_id),
+            lambda: self.rejected.append(judged.where("reason IS NOT NULL"), load_id),
+        )
+        landed = landed_documents(landing)
+        check_each_once(landed, self._held(landing).join(landed, _DOCUMENT, "left_semi"))
         return load_id
 
+    def _held(self, landing: Landing) -> DataFrame:
+        """The documents in either table that were fetched within the landing area's limits."""
+        self.accepted.create()
+        self.rejected.create()
+        both = self.accepted.read_loads().unionByName(self.rejected.read_loads().drop("reason"))
+        return landing.in_fetch_window(both)
+
 
 def check_each_once(landed: DataFrame, sorted_out: DataFrame) -> None:
     """Raise unless `sorted_out` holds each landed document once, and nothing else."""

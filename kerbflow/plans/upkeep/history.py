@@ -45,12 +45,12 @@ def migration_counts(vehicle_log: LoadTable) -> DataFrame:
 def compact(source: LoadTable, target: LoadTable, days: Days = None) -> None:
     """Write `days` of `source` to `target` with one copy of each row, in few files per day.
 
-    `source` is not changed, and compacting a day again replaces it in `target`.
+    `source` is not changed, and in `target` only those days are replaced.
     """
-    if source.path.rstrip("/") == target.path.rstrip("/"):
+    if source.is_same_as(target):
         raise ValueError("Compaction needs a target other than its source.")
     unique = source.read(days).distinct()
-    target.append(unique, "compacted", rebalance=True)
+    target.append(unique, "compacted", rebalance=True, days=days)
 
 
 def compaction_counts(source: LoadTable, target: LoadTable) -> DataFrame:

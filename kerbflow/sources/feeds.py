@@ -5,19 +5,24 @@ array. Within a valid document, a missing or mistyped field is null and spoils n
 scans work alike on a batch and on a stream of documents.
 """
 
+import datetime as dt
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kerbflow.functions import clock
-from kerbflow.functions.json_values import parse_reply, typed_records
+from kerbflow.functions.json_values import ANY_INTEGER, KEY_TYPES, parse_reply, read_reply
 from kerbflow.functions.values import let, once
 from kerbflow.schemas import DOUBLE, FLAG, INT, LONG, TEXT, columns
 from kerbflow.settings import LATE_AFTER_SECONDS
 
+# The defect of a valid document whose time lies outside the years 1 to 9999, as milliseconds do.
+UNSTORABLE_TIME = "unstorable_time"
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -66,9 +71,10 @@ def defect(reply: Column, time: str, checks: dict[str, Column], strict: bool = F
     `time` names the reply's epoch seconds, and `checks` maps further reasons to their conditions.
     If `strict`, a defect fails the job instead.
     """
-    has_time = reply[time].between(clock.EARLIEST_EPOCH, clock.LATEST_EPOCH).eqNullSafe(True)
+    is_storable = reply[time].between(clock.EARLIEST_EPOCH, clock.LATEST_EPOCH)
+    checks = {"no_time": reply[time].isNull(), **checks, UNSTORABLE_TIME: ~is_storable}
     reason = F.when(reply.isNull(), F.expr(r"if(body RLIKE r'[^ \t\r\n]', 'not_json', 'empty')"))
-    for name, applies in {"no_time": ~has_time, **checks}.items():
+    for name, applies in checks.items():
         reason = reason.when(applies, name)
     if strict:
         failure = F.raise_error(F.format_string("Document %s is invalid: %s", "doc_id", reason))
@@ -81,52 +87,55 @@ def keep_valid(parsed: DataFrame) -> DataFrame:
     return parsed.where("defect IS NULL")
 
 
-def _parse(feed: Feed, element: T.DataType) -> Column:
-    data = columns(**{feed.array: T.ArrayType(element)})
-    return parse_reply("body", columns(last_updated=LONG, data=data))
-
-
-def _untyped_elements(feed: Feed) -> Column:
-    return _parse(feed, T.VariantType())["data"][feed.array]
-
-
 def _open(
     documents: DataFrame,
     feed: Feed,
     element: T.DataType,
-    second_try: Column | None = None,
+    quick_element: T.DataType | None = None,
     strict: bool = False,
 ) -> DataFrame:
     """The documents with `polled` (epoch seconds), `records` and `defect`.
 
-    One element that is not an object makes the typed parser give up on the whole array. Only
-    such documents pay for `second_try`, which reads their elements one by one.
+    Records are first parsed in one pass as `quick_element`. Only documents for which that yields no
+    time or no array pay for the thorough reading, which alone can find a defect. All scans thus
+    agree on which documents are valid.
     """
 
-    def judged(reply: Column, records: Column) -> Column:
-        verdict = defect(reply, "last_updated", {"no_records": records.isNull()}, strict)
-        return F.struct(reply["last_updated"].alias("polled"), records.alias("records"), verdict)
+    def reply(read, time: T.DataType, kind: T.DataType) -> Column:
+        data = columns(**{feed.array: T.ArrayType(kind)})
+        return read("body", columns(last_updated=time, data=data))
+
+    def opened(found: Column, verdict: Column) -> Column:
+        records = found["data"][feed.array]
+        if quick_element is not None:
+            records = records.cast(T.ArrayType(quick_element))
+        return F.struct(found["last_updated"].alias("polled"), records.alias("records"), verdict)
 
-    def contents(reply: Column) -> Column:
-        typed = reply["data"][feed.array]
-        records = typed if second_try is None else F.coalesce(typed, second_try)
-        return let(records, lambda found: judged(reply, found))
+    def judged(found: Column) -> Column:
+        checks = {"no_records": found["data"][feed.array].isNull()}
+        return opened(found, defect(found, "last_updated", checks, strict))
 
-    return documents.select("*", once(let(_parse(feed, element), contents)))
+    def if_sound(found: Column) -> Column:
+        reason = defect(found, "last_updated", {"no_records": found["data"][feed.array].isNull()})
+        return F.when(reason.isNull(), opened(found, F.lit(None).cast(TEXT).alias("defect")))
+
+    contents = let(reply(read_reply, ANY_INTEGER, element), judged)
+    if quick_element is not None:
+        contents = F.coalesce(let(reply(parse_reply, LONG, quick_element), if_sound), contents)
+    return documents.select("*", once(contents))
 
 
 def parse_envelopes(documents: DataFrame, feed: Feed) -> DataFrame:
     """Every document with `polled`, `defect` and `record_count`; no record field is read."""
-    blank = T.StructType()
-    second_try = F.transform(_untyped_elements(feed), lambda _: F.lit(None).cast(blank))
-    opened = _open(documents, feed, blank, second_try)
+    opened = _open(documents, feed, columns(), columns())
     return opened.withColumn("record_count", F.array_size("records")).drop("records")
 
 
-def scan_untyped(documents: DataFrame, feed: Feed) -> DataFrame:
-    """One row per record of the valid documents, with `polled` and the `record` as a variant."""
-    valid = keep_valid(_open(documents, feed, T.VariantType()))
-    return valid.select(*documents.columns, "polled", F.explode("records").alias("record"))
+def scan_field_types(documents: DataFrame, feed: Feed) -> DataFrame:
+    """One row per key of each record of the valid documents: `polled`, `field` and `json_type`."""
+    valid = keep_valid(_open(documents, feed, KEY_TYPES))
+    fields = F.flatten(F.array_compact("records"))
+    return valid.select(*documents.columns, "polled", F.inline(fields))
 
 
 def is_late() -> Column:
@@ -156,11 +165,9 @@ def scan_records(
         parsed[key] = T.VariantType() if is_text else column.dataType
         value = f"string(try_cast(record.`{key}` AS binary))" if is_text else f"record.`{key}`"
         fields.append(f"{value} AS {column.name}")
-    raw = columns(**parsed)
-    second_try = typed_records(_untyped_elements(feed), columns(**published)).cast(T.ArrayType(raw))
     kept = [name for name in documents.columns if name != "body"]
     poll_time = clock.to_local_time(clock.epoch_to_timestamp("polled"), offset)
-    valid = keep_valid(_open(documents, feed, raw, second_try, strict))
+    valid = keep_valid(_open(documents, feed, columns(**published), columns(**parsed), strict))
     chosen = valid if only is None else valid.where(only)
     return (
         chosen.withColumn("last_updated", poll_time)
@@ -169,15 +176,39 @@ def scan_records(
     )
 
 
+class Poll(NamedTuple):
+    """The epoch seconds of a poll, and when its first and last valid page landed."""
+
+    polled: int
+    first_fetched: dt.datetime
+    last_fetched: dt.datetime
+
+
+def newest_poll(documents: DataFrame, feed: Feed) -> Poll | None:
+    """The latest poll that has a valid page, found without reading any record."""
+    envelopes = keep_valid(parse_envelopes(documents, feed))
+    first, last = envelopes.selectExpr(
+        "min(struct(-polled, fetched_at))", "max(struct(polled, fetched_at))"
+    ).first()
+    return last and Poll(last.polled, first.fetched_at, last.fetched_at)
+
+
+def poll_records(documents: DataFrame, feed: Feed, poll: Poll | None) -> DataFrame:
+    """The records of one poll, or none. Only the documents that landed with it are parsed."""
+    if poll is None:
+        return scan_records(documents.where("false"), feed).select(feed.record.names)
+    first, last = map(clock.timestamp_literal, (poll.first_fetched, poll.last_fetched))
+    landed_with_it = documents.where(F.col("fetched_at").between(first, last))
+    records = scan_records(landed_with_it, feed, only=F.col("polled") == poll.polled)
+    return records.select(feed.record.names)
+
+
 def newest_records(documents: DataFrame, feed: Feed) -> DataFrame:
     """The records of the latest poll alone, from all of its valid pages.
 
     A lookup feed repeats its whole list in every poll, so joining to all polls would multiply rows.
     """
-    envelopes = keep_valid(parse_envelopes(documents, feed))
-    latest = envelopes.select(clock.epoch_to_timestamp(F.max("polled"))).scalar()
-    records = scan_records(documents, feed)
-    return records.where(F.col("last_updated") == latest).select(feed.record.names)
+    return poll_records(documents, feed, newest_poll(documents, feed))
 
 
 def scan_sightings(documents: DataFrame, offset: clock.Clock) -> DataFrame:

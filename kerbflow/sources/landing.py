@@ -2,6 +2,7 @@
 
 import datetime as dt
 from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,15 @@ from pyspark.sql.types import StructType
 from kerbflow import schemas
 from kerbflow.functions.clock import epoch_to_timestamp, timestamp_literal
 from kerbflow.sources import storage
-from kerbflow.sources.splits import spread_if_small
+from kerbflow.sources.tables import SnapshotTable
+
+# For each table of replies, the folders that stand for it in a raw landing area.
+RAW_FOLDERS = {
+    "vehicle_feed": ("vehicles",),
+    "station_feed": ("status", "information"),
+    "provider_feed": ("providers",),
+    "weather_feed": ("weather",),
+}
 
 
 @dataclass(frozen=True)
@@ -34,18 +43,17 @@ class Landing:
         return replace(self, fetched_from=None)
 
     def vehicles(self) -> DataFrame:
-        return self._polls("vehicle_feed", schemas.DOCUMENTS)
+        return self._replies("vehicle_feed", schemas.DOCUMENTS)
 
     def stations(self) -> DataFrame:
         """Both station feeds; the column `feed` says which a reply belongs to."""
-        return self._polls("station_feed", schemas.STATION_DOCUMENTS)
+        return self._replies("station_feed", schemas.STATION_DOCUMENTS)
 
     def station_status(self) -> DataFrame:
         return self.stations().where("feed = 'status'").drop("feed")
 
     def station_information(self) -> DataFrame:
-        stations = self._replies("station_feed", schemas.STATION_DOCUMENTS)
-        return stations.where("feed = 'information'").drop("feed")
+        return self.stations().where("feed = 'information'").drop("feed")
 
     def providers(self) -> DataFrame:
         return self._replies("provider_feed", schemas.DOCUMENTS)
@@ -54,22 +62,60 @@ class Landing:
         return self._replies("weather_feed", schemas.DOCUMENTS)
 
     def zone_features(self) -> DataFrame:
+        """The boundaries last imported, or else those in the plain table `zone_features`."""
+        imported = self._imported_zones()
+        if imported.is_written():
+            return imported.read()
         return self._read("zone_features", schemas.ZONE_FEATURES)
 
+    def import_zones(self, features: DataFrame) -> None:
+        """Replace the boundaries for all later jobs. If this fails, the old ones stay in force."""
+        self._imported_zones().replace(features)
+
+    def in_fetch_window(self, rows: DataFrame) -> DataFrame:
+        """The rows whose `fetched_at` lies within this area's limits."""
+        if self.fetched_from:
+            rows = rows.where(F.col("fetched_at") >= timestamp_literal(self.fetched_from))
+        if self.fetched_before:
+            rows = rows.where(F.col("fetched_at") < timestamp_literal(self.fetched_before))
+        return rows
+
+    def _imported_zones(self) -> SnapshotTable:
+        return SnapshotTable(self.spark, f"{self.root}/zones", schemas.ZONE_FEATURES)
+
     def _read(self, table: str, schema: StructType) -> DataFrame:
         path = storage.literal(self.path(table))
         return self.spark.read.schema(schema).parquet(path).select(schema.names)
 
     def _replies(self, table: str, schema: StructType) -> DataFrame:
-        replies = self._read(table, schema)
-        if self.fetched_from:
-            replies = replies.where(F.col("fetched_at") >= timestamp_literal(self.fetched_from))
-        if self.fetched_before:
-            replies = replies.where(F.col("fetched_at") < timestamp_literal(self.fetched_before))
-        return replies
+        return self.in_fetch_window(self._read(table, schema))
+
+
+@dataclass(frozen=True)
+class RawLanding(Landing):
+    """A landing area in which each reply is a file of its own, under one of the `RAW_FOLDERS`.
+
+    `only` limits the replies to those with a listed `feed` and `doc_id`.
+    """
+
+    only: DataFrame | None = None
+
+    def files(self) -> DataFrame:
+        """`feed`, `doc_id`, `fetched_at` and `size_bytes` of all replies. No file is opened."""
+        return self._files(*(feed for feeds in RAW_FOLDERS.values() for feed in feeds)).drop("body")
+
+    def _replies(self, table: str, schema: StructType) -> DataFrame:
+        return self._files(*RAW_FOLDERS[table]).select(schema.names)
+
+    def _files(self, *feeds: str) -> DataFrame:
+        def of_feed(feed: str) -> DataFrame:
+            files = read_reply_files(self.spark, f"{self.root}/{feed}", self.fetched_from)
+            return files.withColumn("feed", F.lit(feed))
 
-    def _polls(self, table: str, schema: StructType) -> DataFrame:
-        return spread_if_small(self._replies(table, schema), self.path(table), "doc_id")
+        files = self.in_fetch_window(reduce(lambda a, b: a.union(b), map(of_feed, feeds)))
+        if self.only is None:
+            return files
+        return files.join(self.only, ["feed", "doc_id"], "left_semi")
 
 
 def write_reply_archive(documents: DataFrame, folder: str) -> None:
@@ -86,14 +132,27 @@ def read_reply_archive(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(schemas.DOCUMENTS).option("mode", "FAILFAST").json(folder)
 
 
-def read_reply_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The replies in a folder tree that holds one raw body per file.
+def read_reply_files(
+    spark: SparkSession, folder: str, since: dt.datetime | None = None
+) -> DataFrame:
+    """The replies, with `size_bytes`, in a folder tree that holds one raw body per file.
 
-    `doc_id` is a hash of the file's path, and `fetched_at` the time it was last changed.
+    `doc_id` is the number in a name such as `17.json` directly in the folder, and otherwise a hash
+    of the path. `fetched_at` is when the file was last changed; files older than `since`, in UTC,
+    are not opened. A missing folder has no replies.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+    if not storage.exists(spark, folder):
+        sized = schemas.columns(schemas.DOCUMENTS, size_bytes=schemas.LONG)
+        return spark.createDataFrame([], sized).limit(0)
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+    files = reader.load(storage.literal(folder))
+    if since:
+        files = files.where(F.col("modificationTime") >= since.replace(tzinfo=dt.UTC))
+    depth = storage.full_path(spark, folder).count("/") + 1
+    number = F.regexp_extract("path", rf"^(?:[^/]*/){{{depth}}}(0|-?[1-9]\d*)\.json$", 1)
     return files.select(
-        F.xxhash64("path").alias("doc_id"),
+        F.coalesce(number.try_cast("long"), F.xxhash64("path")).alias("doc_id"),
         epoch_to_timestamp(F.unix_seconds("modificationTime")).alias("fetched_at"),
         F.col("content").cast("string").alias("body"),
+        F.col("length").alias("size_bytes"),
     )

@@ -16,10 +16,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def size(spark: SparkSession, path: str) -> int:
-    """The bytes in a file, or in all files under a folder."""
+def full_path(spark: SparkSession, path: str) -> str:
+    """`path` with its file system, in one spelling."""
     system, location = _open(spark, path)
-    return system.getContentSummary(location).getLength()
+    return system.makeQualified(location).toString()
 
 
 def make_folder(spark: SparkSession, path: str) -> None:

@@ -38,6 +38,10 @@ class _Table:
         """Create the table, empty, unless it exists."""
         storage.make_folder(self.spark, self.path)
 
+    def is_same_as(self, other: "_Table") -> bool:
+        """Whether both are one folder, however its path is spelt."""
+        return storage.full_path(self.spark, self.path) == storage.full_path(self.spark, other.path)
+
     def _scan(self, schema: StructType, paths: list[str]) -> DataFrame:
         if not paths:
             nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
@@ -87,9 +91,17 @@ class LoadTable(_Table):
 
     dated_by: str | None = None
 
-    def append(self, rows: DataFrame, load_id: str | None = None, rebalance: bool = False) -> str:
+    def append(
+        self,
+        rows: DataFrame,
+        load_id: str | None = None,
+        rebalance: bool = False,
+        days: Days = None,
+    ) -> str:
         """Append `rows` and return the id of the load.
 
+        If they are only those of `days`, the load's rows of other days stay as they are.
+
         Polls arrive roughly in time order and are written without a shuffle. Ask to `rebalance`
         rows that come from a shuffle, or every task would write a small file for every day.
         """
@@ -101,7 +113,7 @@ class LoadTable(_Table):
         self.create()
         if self.dated_by:
             typed, partitions = self._dated(rows, self.dated_by), ["service_date", "load_id"]
-            earlier = {(day, load_id) for day in self.days_of(load_id)}
+            earlier = {(d, load_id) for d in self.days_of(load_id) if days is None or d in days}
         else:
             typed, partitions = rows.to(self.schema), ["load_id"]
             is_repeat = storage.exists(self.spark, f"{self.path}/load_id={load_id}")
@@ -129,6 +141,17 @@ class LoadTable(_Table):
             rows = filter_service_days(self.read_loads(), self.dated_by, days)
         return rows.select(schema.names)
 
+    def read_load(self, load_id: str) -> DataFrame:
+        """The rows of one load."""
+        days = "service_date=*/" if self.dated_by else ""
+        folders = storage.matching(self.spark, self.path, f"{days}load_id={load_id}")
+        return self._scan(self.schema, folders).select(self.schema.names)
+
+    def read_sections(self, names: Collection[str]) -> DataFrame:
+        """The rows in some of the folders or files that lie directly in the table."""
+        paths = [f"{self.path}/{name}" for name in names]
+        return self._scan(self.schema, paths).select(self.schema.names)
+
     def days_of(self, load_id: str) -> set[dt.date]:
         """The days to which a load added rows."""
         return self._stored_days(holding=f"/load_id={load_id}")
@@ -195,3 +218,20 @@ class SnapshotTable(_Table):
         """The current rows; none before the first write."""
         version = self._version()
         return self._scan(self.schema, [self._copy(version)] if version else [])
+
+
+@dataclass(frozen=True)
+class Bookmarks:
+    """Points in time that a job has reached. Each is an empty folder, and so appears at once."""
+
+    spark: SparkSession
+    path: str
+
+    def add(self, moment: dt.datetime) -> None:
+        storage.make_folder(self.spark, f"{self.path}/{moment.isoformat().replace(':', '')}")
+
+    def latest(self, before: dt.datetime | None = None) -> dt.datetime | None:
+        """The latest bookmark, or the latest before a time; None if there is none."""
+        names = (path.rpartition("/")[2] for path in storage.matching(self.spark, self.path, "*"))
+        moments = map(dt.datetime.fromisoformat, names)
+        return max((each for each in moments if before is None or each < before), default=None)

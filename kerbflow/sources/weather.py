@@ -5,17 +5,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kerbflow.functions import clock
-from kerbflow.functions.json_values import parse_reply, typed_records
+from kerbflow.functions.json_values import ANY_INTEGER, quote_numbers, read_reply
 from kerbflow.functions.values import let, once
 from kerbflow.schemas import DOUBLE, LONG, TEXT, columns
 from kerbflow.sources.feeds import defect, keep_valid
 
 CONDITION = columns(id=LONG, main=TEXT, description=TEXT)
 REPLY = columns(
-    dt=LONG,
+    dt=ANY_INTEGER,
     coord=columns(lat=DOUBLE, lon=DOUBLE),
     main=columns(temp=DOUBLE, feels_like=DOUBLE, pressure=DOUBLE, humidity=DOUBLE),
-    weather=T.ArrayType(T.VariantType()),
+    weather=T.ArrayType(CONDITION),
 )
 _MEASURES = columns(coord=columns(lat=TEXT, lon=TEXT), main=columns(temp=TEXT, feels_like=TEXT))
 
@@ -24,7 +24,7 @@ def parse_weather(documents: DataFrame, strict: bool = False) -> DataFrame:
     """Every document with its typed `reply` and `conditions`, and its `defect` as observation."""
 
     def contents(reply: Column) -> Column:
-        conditions = typed_records(reply["weather"], CONDITION)
+        conditions = reply["weather"]
         needed = [(group.name, name) for group in _MEASURES for name in group.dataType.names]
         measures = F.array(*(reply[group][name] for group, name in needed))
         checks = {
@@ -34,13 +34,12 @@ def parse_weather(documents: DataFrame, strict: bool = False) -> DataFrame:
         verdict = defect(reply, "dt", checks, strict)
         return F.struct(reply.alias("reply"), conditions.alias("conditions"), verdict)
 
-    return documents.select("*", once(let(parse_reply("body", REPLY), contents)))
+    return documents.select("*", once(let(read_reply("body", REPLY), contents)))
 
 
 def _measures_as_spelt() -> Column:
     """The measures as text. They are quoted first, or the parser would turn 1.50 into 1.5."""
-    measure = r'("(?:temp|feels_like|lat|lon)"\s*:\s*)(-?[0-9][0-9.eE+-]*)'
-    return F.from_json(F.regexp_replace("body", measure, '$1"$2"'), _MEASURES)
+    return F.from_json(quote_numbers("body"), _MEASURES)
 
 
 def scan_observations(documents: DataFrame, offset: clock.Clock, strict: bool = False) -> DataFrame:

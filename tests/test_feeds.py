@@ -34,6 +34,22 @@ def test_a_mistyped_field_is_null_and_spoils_nothing_else(spark):
     )
 
 
+def test_repeated_keys_cost_no_record_and_all_scans_agree(spark):
+    records = [
+        '{"bike_id": "v", "lat": "n/a", "x": 1, "x": 2}',
+        '{"bike_id": {"a": {"x": 1, "x": 2}}, "lat": 2}',
+        '5, {"bike_id": "old", "bike_id": "~new", "lat": 3}',
+    ]
+    bodies = [poll("bikes", ["?", VEHICLE]).replace('"?"', record) for record in records]
+    own = [(0, "v", None), (1, None, 2.0), (2, None, None), (2, "~new", 3.0)]
+    found = vehicles(spark, *bodies).select("doc_id", "bike_id", "lat")
+    assert_rows(found, own + [(doc_id, "v1", 47.5) for doc_id in range(3)])
+    envelopes = feeds.parse_envelopes(documents(spark, *bodies), feeds.VEHICLES)
+    assert_rows(envelopes.select("defect", "record_count"), [(None, 2), (None, 2), (None, 3)])
+    fields = feeds.scan_field_types(documents(spark, *bodies), feeds.VEHICLES)
+    assert fields.where("field = 'lon' AND json_type = 'number'").count() == 3
+
+
 def test_each_kind_of_unusable_reply_gets_its_reason(spark):
     good = poll("bikes", [])
     reasons = {
@@ -46,7 +62,11 @@ def test_each_kind_of_unusable_reply_gets_its_reason(spark):
         good.replace('"', "'"): "not_json",
         '{"last_updated": "1", "data": {"bikes": []}}': "no_time",
         '{"last_updated": 1.0, "data": {"bikes": []}}': "no_time",
-        '{"last_updated": 9000000000000000000, "data": {"bikes": []}}': "no_time",
+        '{"last_updated": 9000000000000000000, "data": {"bikes": []}}': "unstorable_time",
+        '{"last_updated": -99999999999999999999, "data": {"bikes": []}}': "unstorable_time",
+        good + '],"x":[1': "not_json",
+        good + '],"complete":true}': "not_json",
+        f"{good},{good}": "not_json",
         '{"last_updated": 1, "data": {"bikes": {}}}': "no_records",
         '{"last_updated": 1, "data": []}': "no_records",
     }
@@ -110,8 +130,9 @@ def test_a_feed_can_be_read_under_other_key_names(spark):
 
 
 def test_weather_measures_keep_their_spelling(spark):
-    body = """{"dt": 0, "weather": [{"id": 500, "description": "\\"temp\\": 9"}, {"id": 701}],
-        "main": {"temp" : 1.50, "feels_like": -0}, "coord": {"lat": 4.7E1, "lon": 8.0}}"""
+    body = """{"dt": 0,
+        "weather": [{"id": 500, "description": "\\"temp\\": 9"}, {"id": 1, "id": 2}],
+        "main": {"t\\u0065mp" : 1.50, "feels_like": -0}, "coord": {"lat": 4.7E1, "lon": 8.0}}"""
     assert_rows(
         weather.scan_observations(documents(spark, body), offset=1),
         [(0, "1.50", "500", "4.7E1", "8.0", "-0", at("1970-01-01 01:00"))],

@@ -17,13 +17,14 @@ from tests.samples import hour
 
 
 def test_the_vehicle_load_needs_no_shuffle_and_repeats_no_costly_step(spark, small_data):
-    documents = spark.read.parquet(f"{small_data}/vehicle_feed.parquet")
-    lookups = Lookups(Landing(spark, small_data)).providers_and_zones()
-    plan = plan_of(transforms.zoned_vehicles(documents, *lookups))
+    landing = Landing(spark, small_data)
+    lookups = Lookups(landing).providers_and_zones()
+    plan = plan_of(transforms.zoned_vehicles(landing.vehicles(), *lookups))
     assert not re.search(r"\bExchange|Python", plan)
     assert plan.count("BroadcastHashJoin") == 2
-    # The second parse is the fallback for arrays that hold something other than objects.
-    assert plan.count("from_json(") == 2
+    # The quick parse and its fallback stand once each, in a single step of the plan.
+    (parsing,) = (step for step in plan.splitlines() if "from_json(" in step)
+    assert parsing.count("(last_updated,LongType") == parsing.count("(~last_updated,String") == 1
     assert plan.count("aggregate(") == 1
 
 
