@@ -4,18 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerbflow.operators.containment import ZoneIndex
 from kerbflow.plans.lake.store import Lake
-from kerbflow.plans.places import boundaries, hotspots, walking
+from kerbflow.plans.places import boundaries, coverage, hotspots, walking
 from kerbflow.session import scratch_folder
 from kerbflow.sources import geojson
 from kerbflow.sources.landing import Landing
-from kerbflow.sources.splits import spread_if_small
 
 
 def assign_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sighting of the older, unzoned log with the neighbourhood it lies in, if any."""
     zones = ZoneIndex.of_features(Landing(spark, data_dir).zone_features())
-    log = Lake(spark, data_dir).legacy_log
-    return zones.assign(spread_if_small(log.read(), log.path, "vehicle_id", "last_updated"))
+    return zones.assign(Lake(spark, data_dir).legacy_log.read())
 
 
 def reproject_zones(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,6 +44,13 @@ def empty_station_alternatives(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def zone_walk_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hour by hour, the share of each neighbourhood within 300 m of a vehicle for hire."""
+    zones = ZoneIndex.of_features(Landing(spark, data_dir).zone_features())
+    lake = Lake(spark, data_dir).rows()
+    return coverage.walk_coverage(zones, lake.vehicle_log, lake.station_status, lake.station_loc)
+
+
 def station_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hubs that stations of all providers form when walks of 100 m link them."""
     return walking.hubs(Lake(spark, data_dir).station_loc.read())

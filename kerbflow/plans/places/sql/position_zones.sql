@@ -1,6 +1,10 @@
--- The zone of every position in the feeds and the older log that has one, by casting a ray east.
--- uses: zone_vertices, typed_records
-WITH positions AS (SELECT lat, lon FROM legacy_log UNION SELECT lat, lon FROM typed_records),
+-- The zone of every position in the feeds, the older log and the lattice, by casting a ray east.
+-- uses: zone_vertices, typed_records, lattice_points
+WITH positions AS (
+    SELECT lat, lon FROM legacy_log
+    UNION SELECT lat, lon FROM typed_records
+    UNION SELECT lat, lon FROM lattice_points
+),
 edges AS (
     SELECT feature_idx, part_idx, ring_idx, x AS x1, y AS y1,
            lead(x) OVER ring AS x2, lead(y) OVER ring AS y2
