@@ -23,11 +23,8 @@ def previous_day(run_date: dt.date) -> dt.date:
     return run_date - dt.timedelta(days=1)
 
 
-def load_days(lake: Lake, warehouse: Warehouse, days: Days = None) -> None:
-    """Replace `days` in the fact, weather and time tables, and then record them as loaded.
-
-    With None the tables are rebuilt whole. No day is recorded then, as the last may still be open.
-    """
+def _replace_days(lake: Lake, warehouse: Warehouse, days: Days) -> None:
+    """Replace facts together with the dimension rows that they refer to."""
     rows = lake.rows(days)
     observed = (rows.weather_log, rows.weather_info)
     run_together(
@@ -36,6 +33,14 @@ def load_days(lake: Lake, warehouse: Warehouse, days: Days = None) -> None:
         lambda: warehouse.weather.replace(star.dim_weather(*observed), days),
         lambda: warehouse.time.replace(star.dim_time(*observed), days),
     )
+
+
+def load_days(lake: Lake, warehouse: Warehouse, days: Days = None) -> None:
+    """Replace `days` in the fact, weather and time tables, and then record them as loaded.
+
+    With None the tables are rebuilt whole. No day is recorded then, as the last may still be open.
+    """
+    _replace_days(lake, warehouse, days)
     if days:
         warehouse.mark_loaded(days)
         log.info("Loaded %d day(s) from %s to %s", len(days), min(days), max(days))
@@ -91,7 +96,7 @@ def build_from_feeds(loader: LakeLoader, warehouse: Warehouse, load_id: str | No
 
 
 def load_late_polls(loader: LakeLoader, warehouse: Warehouse, load_id: str) -> set[dt.date]:
-    """Append the late polls to the lake, and replace and return the fact days that gained rows.
+    """Append the late polls to the lake, and replace and return the days that gained rows.
 
     The lake must have been loaded with the punctual polls only. The load has a name so that
     running it again replaces its rows rather than doubling them.
@@ -100,7 +105,7 @@ def load_late_polls(loader: LakeLoader, warehouse: Warehouse, load_id: str) -> s
     late_rules = replace(loader.rules, arrival="late")
     LakeLoader(loader.landing, lake, late_rules, loader.lookups).polls(load_id)
     days = lake.vehicle_log.days_of(load_id) | lake.station_status.days_of(load_id)
-    warehouse.fact.replace(star.fact_availability(lake.rows(days)), days)
+    _replace_days(lake, warehouse, days)
     return days
 
 

@@ -17,7 +17,6 @@ from kerbflow.functions.clock import calendar_parts, hour_number, hour_start
 from kerbflow.functions.values import finite_number
 from kerbflow.operators.containment import city_zones
 from kerbflow.operators.filters import filter_enabled, filter_renting, filter_vehicle_types
-from kerbflow.operators.skew import reduce_hot_keys
 from kerbflow.plans.lake.store import LakeRows
 from kerbflow.settings import LIGHT_VEHICLE_TYPES
 
@@ -72,23 +71,16 @@ def count_free_floating(vehicle_log: DataFrame) -> DataFrame:
     )
 
 
-def _renting_reports(station_status: DataFrame) -> DataFrame:
-    return filter_renting(station_status).select(
-        "station_id",
-        hour_number("last_updated").alias("hour"),
-        F.expr("1L AS reports"),
-        F.expr("bigint(number_vehicles_available) AS no_of_vehicles"),
-    )
-
-
-def _per_station_hour(reports: DataFrame) -> DataFrame:
-    sums = (F.sum(name).alias(name) for name in ("reports", "no_of_vehicles"))
-    return reports.groupBy("station_id", "hour").agg(*sums)
-
-
 def sum_station_hours(station_status: DataFrame) -> DataFrame:
     """Reports and vehicles of each renting station per `hour`. Every poll in an hour counts."""
-    return _per_station_hour(_renting_reports(station_status))
+    return (
+        filter_renting(station_status)
+        .groupBy("station_id", hour_number("last_updated").alias("hour"))
+        .agg(
+            F.count("*").alias("reports"),
+            F.sum("number_vehicles_available").alias("no_of_vehicles"),
+        )
+    )
 
 
 def join_station_providers(station_loc: DataFrame, providers: DataFrame) -> DataFrame:
@@ -110,12 +102,11 @@ def dedup_stations(station_loc: DataFrame) -> DataFrame:
 def sum_zone_hours(station_status: DataFrame, stations: DataFrame) -> DataFrame:
     """Reports and vehicles per provider, `hour` and zone; a station counts `weight` times.
 
-    A station reports about once an hour, so summing by station first would shuffle every row and
-    save nothing. Only hot stations take that step. The others join at once, and each task then
-    reduces its rows to a few per zone and hour.
+    Reports are summed per station and hour first, so that no station, however often it reports,
+    brings more rows to the join than there are hours.
     """
     return (
-        reduce_hot_keys(_renting_reports(station_status), "station_id", _per_station_hour)
+        sum_station_hours(station_status)
         .join(stations, "station_id")
         .groupBy("provider_id", "hour", F.col("qnr").alias("location_id"))
         .agg(

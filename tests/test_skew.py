@@ -6,10 +6,9 @@ import pytest
 
 from kerbflow.catalog import all_queries
 from kerbflow.operators.checkpoints import BROADCAST_LIMIT_SETTING
-from kerbflow.operators.skew import reduce_hot_keys
+from kerbflow.operators.skew import SALT, reduce_hot_keys, salt_hot_keys
 from kerbflow.plans.movement import queries, steps, trips
 from kerbflow.plans.reports import stations
-from kerbflow.plans.warehouse import star
 from tests.compare import assert_as_defined, assert_rows
 from tests.samples import frame
 
@@ -23,12 +22,21 @@ def test_only_hot_keys_are_reduced(spark):
     assert_rows(reduced.groupBy("key").count(), [("hot", 1), ("cold", 3), (None, 2)])
 
 
+def test_only_hot_keys_are_split_and_the_join_stays_whole(spark):
+    rows = spark.range(1000).selectExpr("id", "if(id < 900, 0, id % 3 + 1) AS key")
+    lookup = spark.range(3).selectExpr("id AS key", "id * 10 AS value")
+    dealt, copied = salt_hot_keys(rows, lookup, ["key"], ["id"], hot_rows=100)
+    assert max(row["count"] for row in dealt.groupBy("key", SALT).count().collect()) < 150
+    assert copied.count() == 9 + 2
+    salted = dealt.join(copied, ["key", SALT], "left").drop(SALT)
+    assert_rows(salted, rows.join(lookup, "key", "left"))
+
+
 @pytest.mark.parametrize(
     ("module", "name", "defined_as"),
     [
         (steps, "zone_flows", "zone_flows"),
         (steps, "idle_vehicles", "idle_vehicles"),
-        (star, "fact_availability", "fact_availability"),
         (stations, "approx_station_quantiles", "station_stock_quantiles"),
     ],
 )
