@@ -13,21 +13,27 @@ from kerbflow.catalog import all_queries
 from kerbflow.functions.clock import Clock
 from kerbflow.functions.geometry import LON_LAT, SUPPORTED_EPSG
 from kerbflow.plans.lake.jobs import LakeLoader, Lookups
+from kerbflow.plans.lake.raw_files import load_new_files
 from kerbflow.plans.lake.store import Lake
 from kerbflow.plans.lake.transforms import DEFAULT_RULES, LoadRules
 from kerbflow.plans.places import boundaries
 from kerbflow.plans.quality.quarantine import Quarantine
+from kerbflow.plans.reports.stored import REPORTS
 from kerbflow.plans.upkeep import history, merges
+from kerbflow.plans.upkeep.rezoning import Rezoning
 from kerbflow.plans.warehouse import jobs
 from kerbflow.plans.warehouse.store import Warehouse
 from kerbflow.plans.warehouse.transfer import Databases
 from kerbflow.session import build_session
 from kerbflow.settings import Box
 from kerbflow.sources import geojson
-from kerbflow.sources.landing import Landing
-from kerbflow.sources.tables import Days, LoadTable
-from kerbflow.streaming import availability, closed_hours, ingest, runner
+from kerbflow.sources.landing import Landing, RawLanding
+from kerbflow.sources.tables import Days
+from kerbflow.streaming import availability, ingest, runner
 from kerbflow.streaming.alerts import EmptyStationAlerts
+from kerbflow.streaming.closed_hours import ClosedHours
+from kerbflow.streaming.following import follow
+from kerbflow.streaming.live_lake import LiveLake
 from kerbflow.streaming.sightings import UniqueSightings
 
 _LOADS = {
@@ -70,9 +76,13 @@ def _rules(args: Namespace) -> LoadRules:
     )
 
 
+def _landing(spark: SparkSession, args: Namespace) -> Landing:
+    kind = RawLanding if args.raw else Landing
+    return kind(spark, args.landing, args.fetched_from, args.fetched_before)
+
+
 def _loader(spark: SparkSession, args: Namespace) -> LakeLoader:
-    landing = Landing(spark, args.landing, args.fetched_from, args.fetched_before)
-    return LakeLoader(landing, Lake(spark, args.lake), _rules(args))
+    return LakeLoader(_landing(spark, args), Lake(spark, args.lake), _rules(args))
 
 
 def _days(args: Namespace) -> Days:
@@ -88,6 +98,11 @@ def load(spark: SparkSession, args: Namespace) -> None:
     print(_LOADS[args.table](_loader(spark, args), args.load_id))
 
 
+def load_files(spark: SparkSession, args: Namespace) -> None:
+    """Load the raw reply files that the lake's register does not list yet."""
+    load_new_files(RawLanding(spark, args.landing), args.lake, _rules(args))
+
+
 def build(spark: SparkSession, args: Namespace) -> None:
     """Load all feeds into the lake and rebuild the whole star schema."""
     jobs.build_from_feeds(_loader(spark, args), Warehouse(spark, args.warehouse), args.load_id)
@@ -125,20 +140,27 @@ def transfer(spark: SparkSession, args: Namespace) -> None:
 
 
 def export_lake(spark: SparkSession, args: Namespace) -> None:
-    """Append days of the lake, and its lookup tables, to the two lake databases."""
-    _databases(spark, args).append_to_lake(Lake(spark, args.lake).rows(_days(args)))
+    """Replace days in the two lake databases, and add the lookup rows that they lack."""
+    _databases(spark, args).export_lake(Lake(spark, args.lake).rows(_days(args)), _days(args))
 
 
 def import_zones(spark: SparkSession, args: Namespace) -> None:
-    """Make a GeoJSON file the zone boundaries of a landing area that has none yet."""
+    """Make a GeoJSON file the zone boundaries of a landing area, in place of any earlier ones."""
     features = boundaries.in_degrees(geojson.read_zones(spark, args.file, args.epsg))
-    features.write.parquet(Landing(spark, args.landing).path("zone_features"))
+    if features.where("geometry IS NOT NULL").isEmpty():
+        raise ValueError(f"{args.file} holds no polygon.")
+    Landing(spark, args.landing).import_zones(features)
+
+
+def rezone(spark: SparkSession, args: Namespace) -> None:
+    """Copy sightings and stations to another lake, with their zones under today's boundaries."""
+    zones = Lookups(Landing(spark, args.landing)).zones
+    Rezoning(spark, args.output).restate(Lake(spark, args.lake), zones, _days(args))
 
 
 def quarantine(spark: SparkSession, args: Namespace) -> None:
     """Sort landed replies into an accepted and a rejected table."""
-    landing = Landing(spark, args.landing, args.fetched_from, args.fetched_before)
-    Quarantine(spark, args.output).sort(landing)
+    Quarantine(spark, args.output).sort(_landing(spark, args), args.load_id)
 
 
 def merge(spark: SparkSession, args: Namespace) -> None:
@@ -171,16 +193,24 @@ def _follow(spark: SparkSession, args: Namespace, path: str, schema: StructType)
 def stream_ingest(spark: SparkSession, args: Namespace) -> None:
     """Append replies to the lake as they land."""
     landing, lake, rules = Landing(spark, args.landing), Lake(spark, args.lake), _rules(args)
+    lookups = Lookups(landing, rules.box, lake)
+
+    def replies(table: str) -> DataFrame:
+        schema = schemas.STATION_DOCUMENTS if table == "station_feed" else schemas.DOCUMENTS
+        return _follow(spark, args, landing.path(table), schema)
+
     if args.feed == "vehicles":
-        job = ingest.vehicle_ingest(lake.vehicle_log, Lookups(landing, rules.box), rules)
-        documents = _follow(spark, args, landing.path("vehicle_feed"), schemas.DOCUMENTS)
+        job = ingest.vehicle_ingest(lake.vehicle_log, lookups, rules)
+        documents = replies("vehicle_feed")
     elif args.feed == "station-status":
-        job = ingest.station_ingest(lake.station_status, Lookups(landing), rules)
-        both = _follow(spark, args, landing.path("station_feed"), schemas.STATION_DOCUMENTS)
-        documents = both.where("feed = 'status'")
+        job = ingest.station_ingest(lake.station_status, lookups, rules)
+        documents = replies("station_feed").where("feed = 'status'")
+    elif args.feed == "live":
+        job = LiveLake(spark, args.lake, lookups.zones, rules)
+        documents = job.combine(*map(replies, ("vehicle_feed", "station_feed", "provider_feed")))
     else:
         job = ingest.weather_ingest(lake.weather_log, lake.weather_info, rules)
-        documents = _follow(spark, args, landing.path("weather_feed"), schemas.DOCUMENTS)
+        documents = replies("weather_feed")
     runner.start(documents, job, args.checkpoint, args.every).awaitTermination()
 
 
@@ -194,40 +224,41 @@ def follow_feed(spark: SparkSession, args: Namespace) -> None:
 
 
 def follow_lake(spark: SparkSession, args: Namespace) -> None:
-    """Keep a table current from rows as they reach the lake."""
-    lake = Lake(spark, args.lake)
-
-    def rows_of(table: LoadTable) -> DataFrame:
-        return _follow(spark, args, table.path, table.schema)
-
+    """Keep a table current as loads reach the lake or are replaced there."""
+    lake, options = Lake(spark, args.lake), {"every": args.every, "max_files": args.max_files}
     if args.table == "closed-hours":
-        closed_hours.publish_closed_hours(
-            rows_of(lake.vehicle_log), args.checkpoint, args.output, every=args.every
-        ).awaitTermination()
-        return
-    if args.table == "hourly-availability":
-        job, rows = availability.HourlyAvailability(spark, args.output), rows_of(lake.vehicle_log)
+        job, tables = ClosedHours(spark, args.output), [lake.vehicle_log]
+    elif args.table == "hourly-availability":
+        job, tables = availability.HourlyAvailability(spark, args.output), [lake.vehicle_log]
     elif args.table == "station-availability":
         lookups = (lake.station_loc.read(), lake.providers.read())
         job = availability.StationAvailability(spark, args.output, *lookups)
-        rows = rows_of(lake.station_status)
+        tables = [lake.station_status]
     elif args.table == "weather-join":
         job = availability.WeatherJoin(spark, args.output)
-        rows = job.combine(rows_of(lake.vehicle_log), rows_of(lake.weather_log))
+        tables, options["combine"] = [lake.vehicle_log, lake.weather_log], job.combine
     else:
-        job, rows = EmptyStationAlerts(spark, args.output), rows_of(lake.station_status)
-    runner.start(rows, job, args.checkpoint, args.every).awaitTermination()
+        job, tables = EmptyStationAlerts(spark, args.output), [lake.station_status]
+    follow(tables, job, args.checkpoint, **options).awaitTermination()
 
 
-def query(spark: SparkSession, args: Namespace) -> None:
-    """Run a ready-made query, and show its first rows or write all of them."""
-    result = all_queries()[args.name](spark, args.data)
+def _deliver(result: DataFrame, args: Namespace) -> None:
     if args.output:
         result.write.parquet(args.output)
     else:
         result.show(truncate=40)
 
 
+def report(spark: SparkSession, args: Namespace) -> None:
+    """Run a report on days of the stored warehouse, and show its first rows or write them all."""
+    _deliver(REPORTS[args.name](Warehouse(spark, args.warehouse), _days(args)), args)
+
+
+def query(spark: SparkSession, args: Namespace) -> None:
+    """Run a ready-made query, and show its first rows or write all of them."""
+    _deliver(all_queries()[args.name](spark, args.data), args)
+
+
 def _clock(text: str) -> Clock:
     return int(text) if text.lstrip("+-").isdigit() else text
 
@@ -257,6 +288,7 @@ def _add_rules(parser: ArgumentParser) -> None:
 def _add_fetch_times(parser: ArgumentParser) -> None:
     for option in ("--fetched-from", "--fetched-before"):
         parser.add_argument(option, type=dt.datetime.fromisoformat, metavar="UTC_TIME")
+    parser.add_argument("--raw", action="store_true", help="replies are JSON files, one each")
 
 
 def _add_days(parser: ArgumentParser) -> None:
@@ -289,9 +321,11 @@ def build_parser() -> ArgumentParser:
     loading.add_argument("table", choices=_LOADS)
     building = command(build, "landing lake warehouse", _add_rules, _add_fetch_times)
     late = command(late_polls, "landing lake warehouse", _add_rules, _add_fetch_times)
-    for named in (loading, building, late):
+    sorting = command(quarantine, "landing output", _add_fetch_times)
+    for named in (loading, building, late, sorting):
         named.add_argument("--load-id", required=named is late, help="a repeat replaces this load")
 
+    command(load_files, "landing lake", _add_rules)
     command(load_warehouse, "lake warehouse", _add_days)
     command(catch_up, "lake warehouse").add_argument(
         "--before", type=dt.date.fromisoformat, required=True, help="the first day still open"
@@ -305,14 +339,14 @@ def build_parser() -> ArgumentParser:
     importing = command(import_zones, "landing")
     importing.add_argument("file")
     importing.add_argument("--epsg", type=int, choices=SUPPORTED_EPSG, default=LON_LAT)
-    command(quarantine, "landing output", _add_fetch_times)
+    command(rezone, "landing lake output", _add_days)
     command(merge, "landing lake output").add_argument("table", choices=_MERGES)
     command(station_history, "landing output")
     command(migrate, "landing lake")
     command(compact, "lake output", _add_days)
 
     command(stream_ingest, "landing lake checkpoint", _add_rules, _add_streaming).add_argument(
-        "feed", choices=("vehicles", "station-status", "weather")
+        "feed", choices=("vehicles", "station-status", "live", "weather")
     )
     command(follow_feed, "landing output checkpoint", _add_streaming).add_argument(
         "table", choices=("unique-sightings", "daily-cutoff")
@@ -322,9 +356,10 @@ def build_parser() -> ArgumentParser:
         "table", choices=(*followers, "empty-station-alerts")
     )
 
-    querying = command(query, "data")
-    querying.add_argument("name", choices=all_queries(), metavar="name", help="one of: %(choices)s")
-    querying.add_argument("--output", help="new folder that receives the result as Parquet")
+    reporting, querying = command(report, "warehouse", _add_days), command(query, "data")
+    for reading, names in ((reporting, REPORTS), (querying, all_queries())):
+        reading.add_argument("name", choices=names, metavar="name", help="one of: %(choices)s")
+        reading.add_argument("--output", help="new folder that receives the result as Parquet")
     return parser
 
 

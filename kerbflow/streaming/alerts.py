@@ -5,13 +5,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbflow.functions.clock import hour_number, hour_start
-from kerbflow.operators.checkpoints import materialize
+from kerbflow.functions.clock import hour_date, hour_number, hour_start
+from kerbflow.operators.checkpoints import materialize, measured_lookup
 from kerbflow.operators.runs import consecutive_runs, run_columns
 from kerbflow.plans.reports.series import station_stock
 from kerbflow.schemas import INT, LONG, TEXT, TIME, columns
-from kerbflow.session import run_together
-from kerbflow.sources.tables import DailyTable, LoadTable
+from kerbflow.sources.tables import DailyTable, Days, LoadTable
 
 ALERTS = columns(station_id=TEXT, first_hour=TIME, last_hour=TIME, hours=LONG)
 _STOCKS = columns(station_id=TEXT, nearest_hour=TIME, stock=INT)
@@ -23,54 +22,81 @@ _ONE_DAY = dt.timedelta(days=1)
 class EmptyStationAlerts:
     """A job that keeps in `table` every spell of at least `min_hours` empty hours in a row.
 
-    A late report can extend, join, split or withdraw spells, but only from its own day on. So a
-    batch recomputes from its earliest day, starting with the spells that were open at the midnight
-    before. Those are stored for every midnight. An alert is filed under the day of the hour after
-    its end, the first day on which it is settled, so no earlier day ever has to change.
+    A late report can extend, join, split or withdraw spells, but only its own station's and only
+    from its own day on. So a batch recomputes its stations from its earliest day, starting with the
+    spells that were open at the midnight before, and goes beyond its last day only while the spells
+    open at midnight differ from the stored ones. An alert is filed under the day of the hour after
+    its end, the first day on which it is settled. Only days whose rows change are rewritten.
     """
 
     def __init__(self, spark: SparkSession, root: str, min_hours: int = 3):
         self.min_hours = min_hours
         self._stocks = LoadTable(spark, f"{root}/stocks", _STOCKS, dated_by="nearest_hour")
-        self._open_at_midnight = DailyTable(spark, f"{root}/open_spells", _OPEN_SPELLS)
-        self.table = DailyTable(spark, f"{root}/alerts", ALERTS, dated_by="settled_at")
+        self._open_at_midnight = DailyTable(spark, f"{root}/open_spells", _OPEN_SPELLS, "midnight")
+        self.table = DailyTable(spark, f"{root}/alerts", ALERTS, "midnight")
         self.table.create()
 
     def __call__(self, status: DataFrame, load_id: str) -> None:
         stocks = station_stock(status).withColumn("nearest_hour", hour_start("hour"))
+        replaced = self._stocks.read_load(load_id).select("station_id")
+        stations = measured_lookup(status.select("station_id").union(replaced).distinct())
         self._stocks.append(stocks, load_id, rebalance=True)
         if touched := self._stocks.days_of(load_id):
-            self._recompute_from(min(touched))
+            self._recompute(stations, min(touched), max(touched))
 
-    def _recompute_from(self, first_day: dt.date) -> None:
-        days = {day for day in self._stocks.days() if day >= first_day}
+    def _recompute(self, stations: DataFrame, first_day: dt.date, last_day: dt.date) -> None:
+        later = sorted(day for day in self._stocks.days() if day >= first_day)
+        days = later[: later.index(last_day) + 1]
+        while True:
+            spells = self._spells(stations, days)
+            still_open = (
+                spells.selectExpr("station_id", "explode(sequence(first, last)) AS hour", "since")
+                .where("pmod(hour, 24) = 23")
+                .withColumn("service_date", hour_date("hour"))
+            )
+            stored = self._open_at_midnight
+            if days == later or not _changed(stored, stations, still_open, days[-1:]):
+                break
+            days = later[: 2 * len(days)]
+
+        alerts = (
+            spells.withColumn("first", F.col("since"))
+            .withColumn("service_date", hour_date(F.col("last") + 1))
+            .select("station_id", *run_columns(), "service_date")
+            .where(F.col("hours") >= self.min_hours)
+        )
+        settled = {*days, *(day + _ONE_DAY for day in (days if days == later else days[:-1]))}
+        # The open spells tell a retry how far to go, so they are written last.
+        _patch(self.table, stations, alerts, settled)
+        _patch(self._open_at_midnight, stations, still_open, days)
+
+    def _spells(self, stations: DataFrame, days: list[dt.date]) -> DataFrame:
+        """The stations' runs of empty hours on `days`, each with the hour `since` it began."""
         empty_hours = (
             self._stocks.read(days)
+            .join(stations, "station_id", "left_semi")
             .groupBy("station_id", hour_number("nearest_hour").alias("hour"))
             .agg(F.max("stock").alias("stock"))
             .where("stock = 0")
             .selectExpr("station_id", "hour", "hour AS since")
         )
-        carried_in = self._open_at_midnight.read([first_day - _ONE_DAY])
-        runs = consecutive_runs(
-            empty_hours.unionByName(carried_in), ["station_id"], F.min("since").alias("since")
-        )
-        spells = materialize(runs)
+        open_before = self._open_at_midnight.read([days[0] - _ONE_DAY])
+        hours = empty_hours.unionByName(open_before.join(stations, "station_id", "left_semi"))
+        return materialize(consecutive_runs(hours, ["station_id"], F.min("since").alias("since")))
 
-        alerts = (
-            spells.withColumn("first", F.col("since"))
-            .withColumn("settled_at", hour_start(F.expr("last + 1")))
-            .select("station_id", *run_columns(), "settled_at")
-            .where(F.col("hours") >= self.min_hours)
-        )
-        still_open = (
-            spells.selectExpr("station_id", "since", "explode(sequence(first, last)) AS hour")
-            .where("pmod(hour, 24) = 23")
-            .withColumn("nearest_hour", hour_start("hour"))
-            .where(F.col("nearest_hour").cast("date") >= first_day)
-        )
-        run_together(
-            self.table.spark,
-            lambda: self.table.replace(alerts, days | {day + _ONE_DAY for day in days}),
-            lambda: self._open_at_midnight.replace(still_open, days),
-        )
+
+def _changed(table: DailyTable, stations: DataFrame, rows: DataFrame, days: Days) -> list[dt.date]:
+    """Those of `days` on which `rows` are not what `table` holds for the `stations`."""
+    stored = table.read_dated(days).join(stations, "station_id", "left_semi")
+    both = stored.unionByName(rows.where(F.col("service_date").isin(*days)))
+    unmatched = both.groupBy(both.columns).count().where("count = 1")
+    return unmatched.select(F.collect_set("service_date")).first()[0]
+
+
+def _patch(table: DailyTable, stations: DataFrame, rows: DataFrame, days: Days) -> None:
+    """Make `rows` what `table` holds for the `stations` on `days`."""
+    if changed := _changed(table, stations, rows, days):
+        others = table.read_dated(changed).join(stations, "station_id", "left_anti")
+        patched = others.unionByName(rows.where(F.col("service_date").isin(changed)))
+        midnight = F.col("service_date").cast("timestamp_ntz")
+        table.replace(patched.withColumn("midnight", midnight), changed)

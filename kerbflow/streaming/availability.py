@@ -18,7 +18,7 @@ from kerbflow.sources import feeds
 from kerbflow.sources.tables import DailyTable, Days, LoadTable
 
 _PROVIDER_HOUR = columns(provider_id=TEXT, nearest_hour=TIME)
-_ZONE_HOUR = columns(_PROVIDER_HOUR, location_id=LONG)
+ZONE_HOUR = columns(_PROVIDER_HOUR, location_id=LONG)
 
 
 class PartialSums:
@@ -36,6 +36,10 @@ class PartialSums:
         self._journal.append(dated, load_id)
         return self._journal.days_of(load_id)
 
+    def days(self) -> Days:
+        """The days that any batch has touched."""
+        return self._journal.days()
+
     def totals(self, days: Days) -> DataFrame:
         """The sums of all batches so far for `days`."""
         sums = (F.sum(name).alias(name) for name in self.measures)
@@ -59,7 +63,7 @@ class HourlyAvailability(_RunningTotals):
     """A job that counts sightings of enabled vehicles per provider, hour and zone."""
 
     def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root, _ZONE_HOUR, "no_of_vehicles")
+        super().__init__(spark, root, ZONE_HOUR, "no_of_vehicles")
 
     def __call__(self, sightings: DataFrame, load_id: str) -> None:
         self._add(star.count_free_floating(sightings), load_id)
@@ -74,7 +78,7 @@ class StationAvailability(_RunningTotals):
     def __init__(
         self, spark: SparkSession, root: str, station_loc: DataFrame, providers: DataFrame
     ):
-        super().__init__(spark, root, _ZONE_HOUR, "reports", "no_of_vehicles")
+        super().__init__(spark, root, ZONE_HOUR, "reports", "no_of_vehicles")
         stations = star.dedup_stations(station_loc).withColumn("weight", F.lit(1))
         known = stations.join(star.dim_provider(providers), "provider_id", "left_semi")
         self._stations = measured_lookup(known)
@@ -142,7 +146,7 @@ class WeatherJoin:
 
     def __init__(self, spark: SparkSession, root: str):
         observed = columns(weather_id=LONG, nearest_hour=TIME)
-        self._counts = PartialSums(spark, f"{root}/counts", _ZONE_HOUR, ["no_of_vehicles"])
+        self._counts = PartialSums(spark, f"{root}/counts", ZONE_HOUR, ["no_of_vehicles"])
         self._observations = LoadTable(spark, f"{root}/observations", observed, "nearest_hour")
         self.table = DailyTable(spark, f"{root}/matched", schemas.FACT)
         self.table.create()

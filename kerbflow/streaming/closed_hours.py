@@ -1,61 +1,68 @@
 """Hourly counts that are emitted once and never revised, for consumers that cannot take updates."""
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
-
-from kerbflow.functions.clock import epoch_seconds, epoch_to_timestamp
-from kerbflow.operators.filters import filter_enabled
-from kerbflow.schemas import LONG, TEXT, TIME, columns
-from kerbflow.streaming.runner import writer_for
 
-CLOSED_HOURS = columns(provider_id=TEXT, nearest_hour=TIME, location_id=LONG, no_of_vehicles=LONG)
+from kerbflow.functions.clock import timestamp_literal
+from kerbflow.plans.warehouse import star
+from kerbflow.sources.tables import Bookmarks, DailyTable, LoadTable
+from kerbflow.streaming.availability import ZONE_HOUR, PartialSums
 
 # Polls have been seen to reach the lake up to two days late.
 WAIT_HOURS = 72
 
-# The state has one row per provider, zone and open hour, however large the fleets are.
-_STATE_PARTITIONS = 8
-
 
-def closed_hour_counts(sightings: DataFrame, wait_hours: int = WAIT_HOURS) -> DataFrame:
-    """Enabled sightings per provider, hour and zone, for a stream in append mode.
+class ClosedHours:
+    """A job that appends the counts of enabled vehicles to `published` as their hours close.
 
-    An hour closes once a poll `wait_hours` past its end has been seen. Its state is then dropped,
-    and rows that come later still are not counted; `HourlyAvailability` counts those too.
+    An hour closes once `wait_hours` different later hours have sightings. Unlike a watermark, a
+    wrong clock thus moves the limit by one hour, however far off it is. Nothing is discarded: what
+    arrives for a closed hour is counted in `late`, where a withdrawn sighting counts negatively.
     """
-    # Watermarks need an instant, so the lake's zoneless time stands in as if it were UTC.
-    timed = sightings.withColumn("seen", F.timestamp_seconds(epoch_seconds("last_updated")))
-    around_the_hour = F.window("seen", "1 hour", startTime="30 minutes")
-    counts = (
-        filter_enabled(timed)
-        .withWatermark("seen", f"{wait_hours} hours")
-        .groupBy("provider_id", around_the_hour, "qnr")
-        .count()
-    )
-    middle = epoch_to_timestamp(F.unix_seconds("window.start") + 1800)
-    return counts.select("provider_id", middle, "qnr", "count").toDF(*CLOSED_HOURS.names)
-
-
-def publish_closed_hours(
-    sightings: DataFrame,
-    checkpoint: str,
-    path: str,
-    wait_hours: int = WAIT_HOURS,
-    every: str | None = None,
-) -> StreamingQuery:
-    """Append each hour's counts to the table at `path`, exactly once, as the hour closes."""
-    writer = writer_for(closed_hour_counts(sightings, wait_hours), checkpoint, every)
-    # A query fixes its number of state stores when it first starts, from this setting.
-    settings, partitions = sightings.sparkSession.conf, "spark.sql.shuffle.partitions"
-    usual = settings.get(partitions)
-    settings.set(partitions, _STATE_PARTITIONS)
-    try:
-        return writer.format("parquet").start(path)
-    finally:
-        settings.set(partitions, usual)
-
-
-def read_closed_hours(spark: SparkSession, path: str) -> DataFrame:
-    """The hours published so far."""
-    return spark.read.schema(CLOSED_HOURS).parquet(path)
+
+    def __init__(self, spark: SparkSession, root: str, wait_hours: int = WAIT_HOURS):
+        self.wait_hours = wait_hours
+        self._sums = PartialSums(spark, f"{root}/journal", ZONE_HOUR, ["no_of_vehicles"])
+        self._limits = Bookmarks(spark, f"{root}/closed_before")
+        self.published = LoadTable(spark, f"{root}/published", self._sums.schema, "nearest_hour")
+        self.late = DailyTable(spark, f"{root}/late", self._sums.schema)
+        self.published.create()
+        self.late.create()
+
+    def __call__(self, sightings: DataFrame, load_id: str) -> None:
+        touched = self._sums.add(star.count_free_floating(sightings), load_id)
+        limit = self._first_open_hour()
+        if closed_days := {day for day in touched if day <= limit.date()}:
+            self.late.replace(self._unpublished(closed_days, limit), closed_days)
+
+        waiting = self.open_hours()
+        hours = sorted(waiting.select(F.collect_set("nearest_hour")).first()[0])
+        if len(hours) > self.wait_hours:
+            new_limit = hours[-self.wait_hours]
+            closing = waiting.where(F.col("nearest_hour") < timestamp_literal(new_limit))
+            self.published.append(closing, f"from-{limit.date()}T{limit.hour:02}", rebalance=True)
+            self._limits.add(new_limit)
+
+    def open_hours(self) -> DataFrame:
+        """The counts so far of the hours that have not closed yet."""
+        limit = self._first_open_hour()
+        totals = self._sums.totals({day for day in self._sums.days() if day >= limit.date()})
+        return totals.where(F.col("nearest_hour") >= timestamp_literal(limit))
+
+    def all_counts(self) -> DataFrame:
+        """Every enabled sighting so far, counted under its `state`: published, late or open."""
+        published = self.published.read().withColumn("state", F.lit("published"))
+        late = self.late.read().withColumn("state", F.lit("late"))
+        return published.union(late).union(self.open_hours().withColumn("state", F.lit("open")))
+
+    def _first_open_hour(self) -> dt.datetime:
+        return self._limits.latest() or dt.datetime.min
+
+    def _unpublished(self, days: set[dt.date], limit: dt.datetime) -> DataFrame:
+        counted = self._sums.totals(days).where(F.col("nearest_hour") < timestamp_literal(limit))
+        told = self.published.read(days).withColumn("no_of_vehicles", -F.col("no_of_vehicles"))
+        balance = F.sum("no_of_vehicles").alias("no_of_vehicles")
+        balances = counted.union(told).groupBy(*ZONE_HOUR.names).agg(balance)
+        return balances.where("no_of_vehicles != 0")

@@ -1,41 +1,40 @@
 """Appending newly landed documents to the lake, each exactly once.
 
-The jobs use the batch loads' transforms and write to the same tables. Lookups are built when a job
-is made, so a query that is restarted on a schedule picks up new provider and station lists.
+The jobs run the batch loads and write to the same tables. With `refresh`, each batch meets the
+newest lists and boundaries; without, those that the first batch found.
 """
 
 from pyspark.sql import DataFrame
 
-from kerbflow.plans.lake import transforms
-from kerbflow.plans.lake.jobs import Lookups, append_with_id
+from kerbflow.plans.lake import jobs, transforms
+from kerbflow.plans.lake.jobs import Lookups
 from kerbflow.plans.lake.transforms import DEFAULT_RULES, LoadRules
 from kerbflow.sources.tables import LoadTable
-from kerbflow.sources.weather import scan_observations
 from kerbflow.streaming.runner import BatchJob
 
 
 def vehicle_ingest(
-    table: LoadTable, lookups: Lookups, rules: LoadRules = DEFAULT_RULES
+    table: LoadTable, lookups: Lookups, rules: LoadRules = DEFAULT_RULES, refresh: bool = True
 ) -> BatchJob:
     """A job that appends the zoned sightings in vehicle documents to `table`."""
-    providers, zones = lookups.providers_and_zones()
     table.create()
 
     def append(documents: DataFrame, load_id: str) -> None:
-        table.append(transforms.zoned_vehicles(documents, providers, zones, rules), load_id)
+        current = lookups.refreshed() if refresh else lookups
+        jobs.load_vehicles(table, current, rules, documents, load_id)
 
     return append
 
 
 def station_ingest(
-    table: LoadTable, lookups: Lookups, rules: LoadRules = DEFAULT_RULES
+    table: LoadTable, lookups: Lookups, rules: LoadRules = DEFAULT_RULES, refresh: bool = True
 ) -> BatchJob:
     """A job that appends the reports in station status documents to `table`."""
-    providers, stations = lookups.providers_and_stations()
     table.create()
 
     def append(documents: DataFrame, load_id: str) -> None:
-        table.append(transforms.station_reports(documents, providers, stations, rules), load_id)
+        current = lookups.refreshed() if refresh else lookups
+        jobs.load_station_status(table, current, rules, documents, load_id)
 
     return append
 
@@ -49,7 +48,6 @@ def weather_ingest(
 
     def append(documents: DataFrame, load_id: str) -> None:
         conditions.append(transforms.leading_conditions(documents), load_id)
-        observed = scan_observations(documents, rules.offset, rules.strict)
-        append_with_id(observations, observed, load_id)
+        jobs.load_weather(observations, rules, documents, load_id)
 
     return append

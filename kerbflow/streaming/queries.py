@@ -10,27 +10,61 @@ from kerbflow.plans.lake.store import Lake
 from kerbflow.session import scratch_folder
 from kerbflow.sources.landing import Landing
 from kerbflow.sources.tables import LoadTable
-from kerbflow.streaming import availability, closed_hours, ingest
+from kerbflow.streaming import availability, ingest
 from kerbflow.streaming.alerts import EmptyStationAlerts
-from kerbflow.streaming.replay import Replay, in_order_of, replay
+from kerbflow.streaming.closed_hours import ClosedHours
+from kerbflow.streaming.live_lake import LiveLake
+from kerbflow.streaming.replay import Replay, replay
 from kerbflow.streaming.runner import start
 from kerbflow.streaming.sightings import UniqueSightings
 
 
+def _counted_sightings(lake: Lake) -> DataFrame:
+    return lake.vehicle_log.read().select("provider_id", "qnr", "is_disabled", "last_updated")
+
+
+def _stock_reports(lake: Lake) -> DataFrame:
+    return lake.station_status.read().drop("is_installed", "is_returning")
+
+
 def stream_vehicle_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lake's vehicle table after streaming the vehicle feed into it."""
     landing, table = Landing(spark, data_dir), Lake(spark, scratch_folder(spark)).vehicle_log
-    replay(ingest.vehicle_ingest(table, Lookups(landing)), landing.vehicles())
+    replay(ingest.vehicle_ingest(table, Lookups(landing), refresh=False), landing.vehicles())
     return table.read()
 
 
 def stream_station_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lake's station status table after streaming the status feed into it."""
     landing, table = Landing(spark, data_dir), Lake(spark, scratch_folder(spark)).station_status
-    replay(ingest.station_ingest(table, Lookups(landing)), landing.station_status())
+    replay(ingest.station_ingest(table, Lookups(landing), refresh=False), landing.station_status())
     return table.read()
 
 
+def stream_live_lake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of both poll tables after streaming polls and lists, with the lists each met."""
+    landing = Landing(spark, data_dir)
+    job = LiveLake(spark, scratch_folder(spark), Lookups(landing).zones)
+    tables = (landing.vehicles(), landing.stations(), landing.providers())
+    sources = Replay(*tables, in_order_of="fetched_at")
+    sources.run(partial(start, job.combine(*sources.streams), job))
+    vehicles = job.vehicle_log.read().selectExpr(
+        "*", "'vehicles' AS source", "vehicle_id AS entity_id"
+    )
+    stations = job.station_status.read().selectExpr(
+        "*", "'stations' AS source", "station_id AS entity_id"
+    )
+    return vehicles.unionByName(stations, allowMissingColumns=True).select(
+        "source",
+        "entity_id",
+        "last_updated",
+        "qnr",
+        "number_vehicles_available",
+        "providers_at",
+        "stations_at",
+    )
+
+
 def stream_weather_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbered observations after streaming the weather feed, each traced to its document."""
     lake = Lake(spark, scratch_folder(spark))
@@ -51,22 +85,15 @@ def stream_unique_sightings(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_hourly_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running counts of free-floating vehicles per provider, hour and neighbourhood."""
     job = availability.HourlyAvailability(spark, scratch_folder(spark))
-    replay(job, Lake(spark, data_dir).vehicle_log.read())
+    replay(job, _counted_sightings(Lake(spark, data_dir)))
     return job.table.read()
 
 
 def stream_closed_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same counts, each published once, three days after its hour.
-
-    Watermarks depend on the order of arrival, which stored files do not keep, so the history is
-    played in order of time.
-    """
-    needed = ("provider_id", "qnr", "is_disabled", "last_updated")
-    history = Lake(spark, data_dir).vehicle_log.read().select(*needed)
-    source = Replay(in_order_of(history, "last_updated"))
-    path = scratch_folder(spark)
-    source.run(partial(closed_hours.publish_closed_hours, source.streams[0], path=path))
-    return closed_hours.read_closed_hours(spark, path)
+    """The same counts by `state`: published after 72 later hours, too late for that, or open."""
+    job = ClosedHours(spark, scratch_folder(spark))
+    replay(job, _counted_sightings(Lake(spark, data_dir)))
+    return job.all_counts()
 
 
 def stream_station_availability(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +102,7 @@ def stream_station_availability(spark: SparkSession, data_dir: str) -> DataFrame
     job = availability.StationAvailability(
         spark, scratch_folder(spark), lake.station_loc.read(), lake.providers.read()
     )
-    replay(job, lake.station_status.read())
+    replay(job, _stock_reports(lake))
     return job.table.read()
 
 
@@ -89,7 +116,7 @@ def stream_daily_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_weather_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running vehicle counts per weather observation, from two streams."""
     lake, job = Lake(spark, data_dir), availability.WeatherJoin(spark, scratch_folder(spark))
-    sources = Replay(lake.vehicle_log.read(), lake.weather_log.read())
+    sources = Replay(_counted_sightings(lake), lake.weather_log.read().select("id", "time_request"))
     sources.run(partial(start, job.combine(*sources.streams), job))
     return job.table.read()
 
@@ -97,5 +124,5 @@ def stream_weather_join(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_empty_station_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spells of three hours or more in which a renting station had no vehicle."""
     job = EmptyStationAlerts(spark, scratch_folder(spark))
-    replay(job, Lake(spark, data_dir).station_status.read())
+    replay(job, _stock_reports(Lake(spark, data_dir)))
     return job.table.read()

@@ -1,13 +1,13 @@
 """Playing stored tables through a streaming job, to backfill it or to rehearse it."""
 
-import math
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from kerbflow.functions.clock import epoch_seconds
 from kerbflow.session import run_together, scratch_folder
 from kerbflow.sources import storage
 from kerbflow.streaming.runner import BatchJob, read_stream, start
@@ -16,17 +16,23 @@ DELIVERIES = 3
 
 
 class Replay:
-    """All rows of some tables, unchanged, as `streams` that receive a few files at a time."""
+    """All rows of some tables, unchanged, as `streams` that receive one folder at a time.
 
-    def __init__(self, *tables: DataFrame, deliveries: int = DELIVERIES):
+    Rows come in stored order, or in that of the timestamp `in_order_of`. They are copied once, so
+    select only the columns that the job reads.
+    """
+
+    def __init__(
+        self, *tables: DataFrame, deliveries: int = DELIVERIES, in_order_of: str | None = None
+    ):
         self._spark = tables[0].sparkSession
         self._root = scratch_folder(self._spark)
         self._deliveries = deliveries
-        self._files = run_together(
-            self._spark, *(partial(self._stage, *source) for source in enumerate(tables))
-        )
+        order = epoch_seconds(in_order_of) if in_order_of else F.monotonically_increasing_id()
+        stagings = (partial(self._stage, order, *source) for source in enumerate(tables))
+        run_together(self._spark, *stagings)
         self.streams = [
-            read_stream(self._spark, self._inbox(source), table.schema)
+            read_stream(self._spark, f"{self._root}/inbox-{source}", table.schema)
             for source, table in enumerate(tables)
         ]
 
@@ -37,32 +43,24 @@ class Replay:
         from there for the next, as it would when run on a schedule.
         """
         for delivery in range(self._deliveries):
-            for source, files in enumerate(self._files):
-                first, end = (len(files) * n // self._deliveries for n in (delivery, delivery + 1))
-                for place in range(first, end):
-                    delivered = f"{self._inbox(source)}/{place}.parquet"
-                    storage.publish(self._spark, files[place], delivered)
+            for source in range(len(self.streams)):
+                waiting = f"{self._root}/waiting-{source}/delivery={delivery}"
+                if storage.exists(self._spark, waiting):
+                    storage.publish(self._spark, waiting, f"{self._root}/inbox-{source}/{delivery}")
             launch(f"{self._root}/checkpoint").awaitTermination()
 
-    def _inbox(self, source: int) -> str:
-        return f"{self._root}/inbox-{source}"
-
-    def _stage(self, source: int, table: DataFrame) -> list[str]:
-        """Copy a table into at least one file per delivery, and list the files in order."""
-        waiting = f"{self._root}/waiting-{source}"
-        rows_per_file = max(1, math.ceil(table.count() / self._deliveries))
-        table.write.option("maxRecordsPerFile", rows_per_file).parquet(waiting)
-        storage.make_folder(self._spark, self._inbox(source))
-        files = storage.matching(self._spark, waiting, "part-*")
-        return sorted(files, key=lambda file: (len(file), file))
-
-
-def in_order_of(table: DataFrame, time: str) -> DataFrame:
-    """`table` sorted by `time`. The second sort key lets a very common time span several tasks."""
-    return table.withColumn("origin", F.spark_partition_id()).orderBy(time, "origin").drop("origin")
+    def _stage(self, order: Column, source: int, table: DataFrame) -> None:
+        """Copy a table, without a shuffle, into about equally large deliveries."""
+        ordered = table.withColumn("delivery", order)
+        shares = [number / self._deliveries for number in range(1, self._deliveries + 1)]
+        borders = ordered.agg(F.percentile_approx("delivery", shares, 100)).first()[0] or []
+        passed = ((F.col("delivery") > border).cast("int") for border in borders[:-1])
+        dealt = ordered.withColumn("delivery", sum(passed, F.lit(0)))
+        dealt.write.partitionBy("delivery").parquet(f"{self._root}/waiting-{source}")
+        storage.make_folder(self._spark, f"{self._root}/inbox-{source}")
 
 
-def replay(job: BatchJob, table: DataFrame) -> None:
+def replay(job: BatchJob, table: DataFrame, in_order_of: str | None = None) -> None:
     """Play one table through a batch job."""
-    source = Replay(table)
+    source = Replay(table, in_order_of=in_order_of)
     source.run(partial(start, source.streams[0], job))

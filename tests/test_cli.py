@@ -6,13 +6,18 @@ import pytest
 
 from kerbflow import schemas
 from kerbflow.cli import main
+from kerbflow.plans.lake.jobs import Lookups, unstorable_documents
 from kerbflow.plans.lake.store import Lake
+from kerbflow.plans.quality.quarantine import Quarantine
 from kerbflow.plans.warehouse.store import Warehouse
 from kerbflow.plans.warehouse.transfer import PREFIXES, Databases
+from kerbflow.sources import feeds
 from kerbflow.sources.embedded import embedded_database
+from kerbflow.sources.landing import RAW_FOLDERS, Landing
+from kerbflow.streaming import ingest
 from kerbflow.streaming.availability import HourlyAvailability
 from tests.compare import assert_rows
-from tests.samples import hour, poll, ring, weather_reply, write_parquet
+from tests.samples import frame, hour, poll, ring, weather_reply, write_parquet
 
 HERE = {"lat": 47.37, "lon": 8.53}
 PROVIDERS = [
@@ -41,6 +46,17 @@ class Site:
         schema = schemas.STATION_DOCUMENTS if feed else schemas.DOCUMENTS
         row = (self.landed, feed, time, body) if feed else (self.landed, time, body)
         write_parquet(self.root / f"landing/{table}.parquet/{self.landed}.parquet", schema, [row])
+        raw = self.root / "landing" / (feed or RAW_FOLDERS[table][0]) / f"{self.landed}.json"
+        raw.parent.mkdir(exist_ok=True)
+        raw.write_text(body)
+
+    def import_zone(self, qnr):
+        geometry = {"type": "Polygon", "coordinates": [ring(8.5, 47.35, 8.6, 47.4)]}
+        properties = {"qname": "Centre", "qnr": qnr}
+        zone = {"type": "Feature", "properties": properties, "geometry": geometry}
+        collection = {"type": "FeatureCollection", "features": [zone]}
+        (self.root / "zones").write_text(json.dumps(collection))
+        self.run(f"import-zones {self.folder('zones')}", "landing")
 
     def poll(self, time):
         vehicles = [VEHICLE | provider for provider in PROVIDERS]
@@ -53,10 +69,7 @@ class Site:
 @pytest.fixture
 def site(spark, tmp_path):
     site = Site(tmp_path)
-    geometry = {"type": "Polygon", "coordinates": [ring(8.5, 47.35, 8.6, 47.4)]}
-    zone = {"type": "Feature", "properties": {"qname": "Centre", "qnr": 1}, "geometry": geometry}
-    (tmp_path / "zones").write_text(json.dumps({"type": "FeatureCollection", "features": [zone]}))
-    site.run(f"import-zones {site.folder('zones')}", "landing")
+    site.import_zone(1)
     site.land("provider_feed", hour(0), poll("providers", PROVIDERS))
     site.land("station_feed", hour(0), poll("stations", [STATION | HERE]), "information")
     site.poll(hour(7))
@@ -107,8 +120,13 @@ def test_a_day_is_transferred_between_databases_named_in_the_environment(spark,
         for prefix in PREFIXES:
             monkeypatch.setenv(f"{prefix}_URL", url)
         databases = Databases.from_environment(spark, table_names={"vehicle_log": "scooters"})
-        site.run("export-lake --all-days --table-names vehicle_log=scooters", "lake")
-        site.run("transfer --run-date 2024-12-11 --table-names vehicle_log=scooters", "zones")
+        existing = {"fact": schemas.FACT, "weather": schemas.DIM_WEATHER, "time": schemas.DIM_TIME}
+        for table, schema in existing.items():
+            databases.warehouse.create(frame(spark, schema, []), table)
+        for days in ("--all-days", "--run-date 2024-12-11"):
+            site.run(f"export-lake {days} --table-names vehicle_log=scooters", "lake")
+            site.run("transfer --run-date 2024-12-11 --table-names vehicle_log=scooters", "zones")
+        assert [rows.count() for rows in vars(databases.read_lake()).values()] == [2, 2, 1, 2, 2, 2]
         assert_rows(databases.read_facts(), facts_at(hour(32), 2))
         for table, rows in {"weather": 1, "time": 1, "location": 1, "provider": 2}.items():
             assert databases.warehouse.query(f'SELECT * FROM "{table}"').count() == rows
@@ -146,3 +164,105 @@ def test_each_command_that_keeps_a_table_fills_it(spark, site):
         progress = f"--checkpoint {output}-checkpoint" if command.startswith("follow") else ""
         site.run(f"{command} --output {output} {progress}", locations)
         assert spark.read.parquet(f"{output}/{table}").count() == rows, command
+
+
+def test_compacting_a_day_leaves_the_other_days_whole(spark, site):
+    site.poll(hour(31))
+    site.run("load everything", "landing lake")
+    for day in ("2024-12-09", "2024-12-10", "2024-12-09"):
+        site.run(f"compact --days {day}", "lake output")
+    compacted = Lake(spark, site.folder("output")).vehicle_log.read()
+    assert_rows(compacted.select("last_updated"), [(hour(8),), (hour(32),)])
+
+
+def test_repeating_an_earlier_weather_load_changes_no_id(spark, site):
+    monday = "load everything --arrival punctual --fetched-before 2024-12-10 --load-id monday"
+    site.run(monday, "landing lake")
+    site.poll(hour(31))
+    site.run("load everything --fetched-from 2024-12-10 --load-id tuesday", "landing lake")
+    site.run("load-warehouse --all-days", "lake warehouse")
+    site.land("weather_feed", hour(3), weather_reply(hour(3)))
+    site.land("vehicle_feed", hour(12), poll("bikes", [VEHICLE], hour(3)))
+    site.run(monday, "landing lake")
+    stored = Lake(spark, site.folder("lake")).weather_log.read()
+    assert_rows(stored.select("id", "time_request"), [(1, hour(8)), (2, hour(32)), (3, hour(4))])
+
+    site.run("late-polls --load-id late", "landing lake warehouse")
+    warehouse = Warehouse(spark, site.folder("warehouse"))
+    assert warehouse.fact.read().join(warehouse.weather.read(), "weather_id").count() == 5
+    site.run("report provider_zone_share --days 2024-12-10", "warehouse output")
+    shares = spark.read.parquet(site.folder("output"))
+    assert_rows(shares.select("provider_id", "share"), [("glyvo", 0.2), ("pedal", 0.8)])
+
+
+def test_a_time_in_milliseconds_passes_the_quarantine_once_and_loads_report_it(spark, site, caplog):
+    site.land("vehicle_feed", hour(9), "<html>")
+    site.land("vehicle_feed", hour(9), poll("bikes", [VEHICLE]).replace(",", "000,", 1))
+    for _ in range(2):
+        site.run("quarantine", "landing output")
+    sorted_out = Quarantine(spark, site.folder("output"))
+    assert_rows(sorted_out.rejected.read().select("reason"), [("not_json",)])
+    assert sorted_out.accepted.read().count() == site.landed - 1
+
+    site.run("load vehicles", "landing lake")
+    table = Lake(spark, site.folder("lake")).vehicle_log
+    assert_rows(unstorable_documents(table).read(), [(site.landed, hour(9))])
+    assert "cannot be stored" in caplog.text and table.read().count() == 1
+
+
+def test_a_follower_counts_a_replaced_load_as_it_now_is(spark, site):
+    for options, expected in (("", [(1,)]), ("", [(1,)]), ("--providers nobody", [])):
+        site.run(f"load vehicles --load-id first {options}", "landing lake")
+        site.run("follow-lake hourly-availability", "lake output checkpoint")
+        counts = HourlyAvailability(spark, site.folder("output")).table.read()
+        assert_rows(counts.select("no_of_vehicles"), expected)
+
+
+def test_a_running_stream_meets_new_stations_without_rereading_old_lists(spark, site, monkeypatch):
+    searched, newest_poll = [], feeds.newest_poll
+
+    def counting(documents, feed):
+        if feed == feeds.STATION_INFORMATION:
+            searched.append(documents.count())
+        return newest_poll(documents, feed)
+
+    monkeypatch.setattr(feeds, "newest_poll", counting)
+    lake = Lake(spark, site.folder("lake"))
+    lookups = Lookups(Landing(spark, site.folder("landing")), lake=lake)
+    job = ingest.station_ingest(lake.station_status, lookups)
+    for number in (1, 2, 3):
+        body = poll("stations", [STATION | HERE | {"station_id": f"{number}"}], hour(number))
+        site.land("station_feed", hour(number), body, "information")
+        job(frame(spark, schemas.DOCUMENTS, [(number, hour(number), body)]), f"batch-{number}")
+    assert_rows(lake.station_status.read().select("station_id"), [("1",), ("2",), ("3",)])
+    assert searched == [2, 2, 2]
+
+
+def test_raw_files_load_like_tables_and_each_only_once(spark, site):
+    site.run("load-files", "landing lake")
+    site.poll(hour(8))
+    site.run("load-files", "landing lake")
+    site.run(f"load vehicles --lake {site.folder('from-tables')}", "landing")
+    site.run(f"load vehicles --raw --lake {site.folder('from-files')}", "landing")
+    expected, *others = (
+        Lake(spark, site.folder(name)).vehicle_log.read()
+        for name in ("from-tables", "from-files", "lake")
+    )
+    for loaded in others:
+        assert_rows(loaded, expected)
+    register = spark.read.parquet(site.folder("lake/loaded_files.parquet"))
+    assert_rows(register.select("doc_id", "rows_loaded"), enumerate([2, 1, 1, 1, 2, 1, 1, 2], 1))
+
+
+def test_new_boundaries_apply_to_later_loads_and_a_failed_import_keeps_the_old(spark, site):
+    site.run("load everything", "landing lake")
+    site.import_zone(2)
+    for broken in ('{"features": [', "{}"):
+        (site.root / "zones").write_text(broken)
+        with pytest.raises(Exception, match="MALFORMED|no polygon"):
+            site.run(f"import-zones {site.folder('zones')}", "landing")
+    site.run("load vehicles", "landing lake")
+    for _ in range(2):
+        site.run("rezone --all-days", "landing lake output")
+    for lake, zones in (("lake", [(1,), (2,)]), ("output", [(2,), (2,)])):
+        assert_rows(Lake(spark, site.folder(lake)).vehicle_log.read().select("qnr"), zones)

@@ -5,11 +5,15 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from kerbflow import schemas
+from kerbflow.functions.clock import hour_number
 from kerbflow.plans.lake.jobs import Lookups
 from kerbflow.plans.lake.store import Lake
+from kerbflow.plans.warehouse import star
 from kerbflow.sources.landing import Landing
-from kerbflow.streaming import availability, closed_hours, ingest, queries, runner
+from kerbflow.streaming import availability, ingest, queries, runner
 from kerbflow.streaming.alerts import EmptyStationAlerts
+from kerbflow.streaming.closed_hours import ClosedHours
+from kerbflow.streaming.live_lake import LiveLake
 from kerbflow.streaming.replay import replay
 from kerbflow.streaming.sightings import UniqueSightings
 from tests.compare import assert_as_defined, assert_rows, defined_rows
@@ -97,6 +101,33 @@ def test_late_reports_join_split_and_withdraw_alerts_across_days(spark, tmp_path
     deliver("split-and-withdraw", [23, 30], 4, [(24, 29), (31, 49)])
 
 
+def test_a_late_report_rewrites_only_the_days_whose_alerts_it_changes(spark, tmp_path):
+    job = EmptyStationAlerts(spark, str(tmp_path))
+    mornings = [report("daily", hour(24 * day + at), 0) for day in range(8) for at in (5, 6, 7)]
+    long_spell = [report("long", hour(at), 0) for at in range(10, 130)]
+    job(frame(spark, schemas.STATION_STATUS, mornings + long_spell), "history")
+    files = set(job.table.read().inputFiles())
+
+    job(frame(spark, schemas.STATION_STATUS, [report("other", hour(3), 0)]), "unrelated")
+    assert set(job.table.read().inputFiles()) == files
+    job(frame(spark, schemas.STATION_STATUS, [report("long", hour(9), 0)]), "earlier-start")
+    (rewritten,) = files - set(job.table.read().inputFiles())
+    assert str(hour(130).date()) in rewritten
+    assert_rows(job.table.read().where("hours > 3"), [("long", hour(9), hour(129), 121)])
+    assert job.table.read().count() == 9
+
+
+def test_late_lists_correct_the_polls_they_govern(spark, tmp_path, landing, awkward_data):
+    job = LiveLake(spark, str(tmp_path), Lookups(landing).zones)
+    feed_in_disorder(job, job.combine(landing.vehicles(), landing.stations(), landing.providers()))
+    expected = defined_rows("stream_live_lake", awkward_data)
+    vehicles = job.vehicle_log.read().select("vehicle_id", "last_updated", "qnr", "providers_at")
+    assert_rows(vehicles, [(*row[1:4], row[5]) for row in expected if row[0] == "vehicles"])
+    times = ("last_updated", "providers_at", "stations_at")
+    reports = job.station_status.read().select("station_id", *times)
+    assert_rows(reports, [row[1:3] + row[5:] for row in expected if row[0] == "stations"])
+
+
 def test_weather_ids_go_on_from_batch_to_batch_and_survive_a_replay(spark, tmp_path):
     lake = Lake(spark, str(tmp_path))
     job = ingest.weather_ingest(lake.weather_log, lake.weather_info)
@@ -147,16 +178,33 @@ def test_a_replay_delivers_every_row_once_in_several_named_batches(spark):
     assert sorted(sum(batches.values(), [])) == sorted([*range(10)] * 2)
 
 
-def test_a_closed_hour_is_published_once_and_never_revised(spark, tmp_path):
-    inbox, checkpoint, table = (str(tmp_path / name) for name in ("inbox", "checkpoint", "table"))
+def test_a_closed_hour_is_published_once_and_a_wrong_clock_closes_nothing(spark, tmp_path):
+    job = ClosedHours(spark, str(tmp_path), wait_hours=2)
 
     def deliver(*hours):
-        rows = [sighting("v", hour(number)) for number in hours]
-        write_parquet(tmp_path / "inbox" / f"{hours[0]}.parquet", schemas.VEHICLE_LOG, rows)
-        stream = runner.read_stream(spark, inbox, schemas.VEHICLE_LOG)
-        closed_hours.publish_closed_hours(stream, checkpoint, table, 2).awaitTermination()
-        return closed_hours.read_closed_hours(spark, table)
-
-    assert_rows(deliver(7.5, 10.4), [])
-    assert_rows(deliver(8.4, 10.5), [("glyvo", hour(8), 1, 2)])
-    assert_rows(deliver(8), [("glyvo", hour(8), 1, 2)])
+        rows = frame(spark, schemas.VEHICLE_LOG, [sighting("v", hour(number)) for number in hours])
+        for _ in range(2):
+            job(rows, f"batch-{hours[0]}")
+        return job.all_counts().select("nearest_hour", "no_of_vehicles", "state")
+
+    next_year = (hour(9000), 1, "open")
+    assert_rows(deliver(7.5, 9000), [(hour(8), 1, "open"), next_year])
+    settled = [(hour(8), 2, "published"), (hour(11), 1, "open"), next_year]
+    assert_rows(deliver(8.4, 10.5), settled)
+    assert_rows(deliver(8), [*settled, (hour(8), 1, "late")])
+
+
+def test_no_sighting_is_lost_to_delays_or_wrong_clocks(spark, tmp_path, small_data):
+    arrivals = spark.read.parquet(f"{small_data}/vehicle_arrivals.parquet")
+    job = ClosedHours(spark, str(tmp_path), wait_hours=24)
+    replay(job, arrivals, in_order_of="arrived_at")
+    counts = job.all_counts()
+    assert counts.select("state").distinct().count() == 3
+    totals = counts.groupBy("provider_id", hour_number("nearest_hour"), "location_id")
+    assert_rows(totals.agg(F.sum("no_of_vehicles")), star.count_free_floating(arrivals))
+
+
+def test_the_closed_hours_of_a_stored_log_add_up_to_its_counts(spark, awkward_data):
+    counts = queries.stream_closed_hours(spark, awkward_data)
+    totals = counts.groupBy(availability.ZONE_HOUR.names).agg(F.sum("no_of_vehicles"))
+    assert_rows(totals, defined_rows("count_free_floating", awkward_data))
