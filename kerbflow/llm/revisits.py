@@ -4,12 +4,14 @@ A crawler that gets the answer 304 stores only its headers. The page is that of
 full response for the same URL, if the validators agree, with its headers updated as a cache would.
 
 Records have `record_id`, `warc_type`, `target_uri`, `warc_date`, `profile`, `payload_digest`,
-`truncated` (a reason, or null), `http_head` (status line and header lines) and `payload`.
+`truncated` (a reason, or null), `http_head` (status line and header lines) and `payload`, as
+`warc.read_warc` returns them.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kerbflow.functions.values import let
 from kerbflow.operators.checkpoints import materialize
 from kerbflow.operators.skew import SALT, salt_hot_keys
 
@@ -189,9 +191,9 @@ def _merged_headers() -> Column:
 
 
 def _except(headers: Column, names: Column) -> Column:
-    """`headers` without those called one of `names`, which is evaluated once and not per header."""
+    """`headers` without those called one of `names`."""
 
     def kept(barred: Column) -> Column:
         return F.filter(headers, lambda field: ~F.array_contains(barred, field["name"]))
 
-    return F.flatten(F.transform(F.array(names), kept))
+    return let(names, kept)

@@ -1,10 +1,12 @@
 import datetime as dt
+import gzip
 import random
 
 import pytest
 from pyspark.sql import functions as F
 
 from kerbflow.llm.revisits import canonical_url, resolve_revisits
+from kerbflow.llm.warc import read_warc
 
 SCHEMA = (
     "record_id string, warc_type string, target_uri string, warc_date timestamp, profile string,"
@@ -78,7 +80,7 @@ def test_validators_decide_and_only_permitted_headers_are_merged(spark):
         "X-Kept: one\r\n two",
         "Keep-Alive: 5",
     )
-    fresh = ("content-length: 0", "Set-Cookie: a=1", "SET-COOKIE: b=2", "Connection: X-Hop", "X-Hop: 1")
+    fresh = ("content-length: 0", "Set-Cookie: a=1", "SET-COOKIE: b=2", "Connection: Hop", "Hop: 1")
     url, weak = "http://site.example/", "http://weak.example/"
     found = resolved(
         spark,
@@ -110,6 +112,27 @@ def test_validators_decide_and_only_permitted_headers_are_merged(spark):
     ]
 
 
+def test_records_are_read_from_plain_and_gzipped_files(spark, tmp_path):
+    def spelt(name, kind, day, block):
+        head = (
+            f"WARC/1.1\r\nWARC-Record-ID: {name}\r\nWARC-Type: {kind}\r\n"
+            f"WARC-Target-URI: http://a/\r\nWARC-Date: 2025-01-0{day}T00:00:00Z\r\n"
+            f"WARC-Profile: {NOT_MODIFIED}\r\nContent-Length: {len(block)}\r\n\r\n"
+        )
+        return head.encode() + block + b"\r\n\r\n"
+
+    page = b"\xff\r\n\r\nWARC/1.1\r\nnot a record"
+    full = b'HTTP/1.1 200 OK\r\nETag: "a"\r\n\r\n' + page
+    members = [spelt("info", "warcinfo", 1, b""), spelt("r", "response", 1, full)]
+    (tmp_path / "first.warc.gz").write_bytes(b"".join(map(gzip.compress, members)))
+    later = spelt("v", "revisit", 3, b'HTTP/1.1 304 Not Modified\r\nETag: "a"')
+    (tmp_path / "second.warc").write_bytes(later + spelt("cut", "response", 2, full)[:-9])
+
+    records = read_warc(spark, str(tmp_path))
+    found = resolve_revisits(records).select("record_id", "outcome", "response_id", "payload")
+    assert (records.count(), found.collect()) == (4, [("v", "confirmed", "r", page)])
+
+
 def test_odd_records(spark):
     long = b"x" * 3_000_000
     records = [
