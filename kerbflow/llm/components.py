@@ -15,7 +15,7 @@ def least_connected(edges: DataFrame) -> DataFrame:
     no task holds all edges of a hub.
     """
     while True:
-        both_ways = F.expr("inline(array(struct(node, other), struct(other AS node, node AS other)))")
+        both_ways = F.expr("stack(2, node, other, other, node) AS (node, other)")
         edges = materialize(edges.where("node != other").select(both_ways).distinct())
         least = F.least("node", F.min("other")).alias("root")
         roots, progress = materialize_with(

@@ -174,6 +174,7 @@ class _Phrases:
         text_starts = words.bounds + np.arange(len(words.bounds))
         text = np.searchsorted(text_starts, positions, side="right") - 1
         first = positions - text
-        occurrences = {"text": text, "phrase": phrase, "first": first, "end": first + lengths[phrase]}
+        end = first + lengths[phrase]
+        occurrences = {"text": text, "phrase": phrase, "first": first, "end": end}
         items = {"phrase": phrase_of.ravel(), "item": self._items[windows[low < high]]}
         return pd.DataFrame(occurrences).sort_values("first"), pd.DataFrame(items).drop_duplicates()

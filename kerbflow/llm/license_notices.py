@@ -12,7 +12,11 @@ NAMES = {
     "MPL": ("the Mozilla Public License", "the MPL 2.0"),
     "CC-BY": ("CC BY 3.0", "CC BY 4.0", "a Creative Commons Attribution 4.0 License"),
     "CC-BY-SA": ("CC BY-SA", "CC BY-SA 4.0", "a Creative Commons Attribution-ShareAlike License"),
-    "CC-BY-ND": ("CC BY-ND", "CC BY-ND 4.0", "a Creative Commons Attribution-NoDerivatives License"),
+    "CC-BY-ND": (
+        "CC BY-ND",
+        "CC BY-ND 4.0",
+        "a Creative Commons Attribution-NoDerivatives License",
+    ),
     "CC-BY-NC": (
         "CC BY-NC",
         "CC BY-NC 4.0",

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kerbflow.functions.values import let
 from kerbflow.llm.documents import attach, doc_key, with_text
 from kerbflow.operators.checkpoints import materialize
 from kerbflow.operators.skew import join_lookup
@@ -94,8 +95,7 @@ def drop_recurring_lines(
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), _DROPPED)
         return F.transform(kept, lambda number: F.get(lines, number))
 
-    # Passing the lines through a one-element array splits the text once, not once per line.
-    lines = F.flatten(F.transform(F.array(F.split("text", "\n")), remaining))
+    lines = let(F.split("text", "\n"), remaining)
     text = F.when(F.col(_DROPPED).isNull(), F.col("text")).otherwise(F.array_join(lines, "\n"))
     cleaned = with_text(attach(docs, dropped), text)
     if report:

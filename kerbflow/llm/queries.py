@@ -1,4 +1,4 @@
-"""The corpus operators, run on a data folder with the tables `documents`, `labels` and `benchmark`."""
+"""The corpus operators, run on a data folder with `documents`, `labels` and `benchmark`."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F

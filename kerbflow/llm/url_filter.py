@@ -94,9 +94,9 @@ def mine_rules(
 def judge_urls(pages: DataFrame, rules: DataFrame, listed: Sequence[ListedRule] = ()) -> DataFrame:
     """Every row of `pages` with `host`, `path`, `rule`, `mined_rule`, `confidence` and `verdict`.
 
-    `rule` is the longest of the `listed` rules that fits the `url`, and its verdict holds; of two
-    equally long ones, the first. Otherwise a URL is blocked if it holds all tokens of one of the
-    mined `rules`. `mined_rule` is the best such by confidence, then support, then spelling.
+    Pages have `page_id` and `url`. `rule` is the longest of the `listed` rules that fits, and its
+    verdict holds; of two equally long ones, the first. Otherwise a URL is blocked if it holds all
+    tokens of a mined rule. `mined_rule` is the best such by confidence, support and spelling.
 
     A null URL, or one without `://`, has an empty host and path and is allowed. URLs of any length
     are read whole. Repeated rows stay, and columns named like the results are replaced.
@@ -105,7 +105,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, listed: Sequence[ListedRule]
     best = F.max(F.struct("confidence", "support", F.sort_array("items").alias("mined_rule")))
     caught = _matches(urls, rules).groupBy("url").agg(best.alias("best"))
     caught = caught.select("url", "best.mined_rule", "best.confidence")
-    judged = join_lookup(pages.drop("mined_rule", "confidence"), caught, ["url"], ["page_id"], "left")
+    unjudged = pages.drop("mined_rule", "confidence")
+    judged = join_lookup(unjudged, caught, ["url"], ["page_id"], "left")
 
     host, path = F.col("host"), F.col("path")
     name = F.lit(None).cast("string")

@@ -51,7 +51,7 @@ def test_overlaps_equal_a_plain_search_however_the_work_is_cut(spark, sizes):
     chance = random.Random(1)
 
     def text(shortest, longest):
-        words = chance.choices(["a", "A", "b", "É", "é", "\U0001f6f4", "7"], k=chance.randint(shortest, longest))
+        words = chance.choices("aAbÉé\U0001f6f47", k=chance.randint(shortest, longest))
         return "".join(chance.choice([" ", ", ", "\n", "_"]) + word for word in words)[1:]
 
     items, texts = [(n, text(2, 7)) for n in range(25)], [text(0, 40) for _ in range(200)]

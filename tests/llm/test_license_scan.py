@@ -25,7 +25,8 @@ UNSEEN_PROSE = (
 @pytest.fixture(scope="module")
 def model():
     # The unlabelled background holds some real notices, as a corpus would.
-    return LicenseModel(license_notices.templates(), [prose(n, 30) for n in range(500)] + [MIT] * 40)
+    background = [prose(n, 30) for n in range(500)] + [MIT] * 40
+    return LicenseModel(license_notices.templates(), background)
 
 
 def test_held_out_wordings_are_classified_with_fitting_confidence(model):
@@ -39,10 +40,12 @@ def test_held_out_wordings_are_classified_with_fitting_confidence(model):
 
 
 def test_a_prediction_counts_only_if_a_template_confirms_it(spark, model):
-    texts = [f"é\U0001f6f4\n{MIT}\n{prose(1)}\nAll rights reserved", "License: MIT, under licensed", *UNSEEN_PROSE]
+    licensed = f"é\U0001f6f4\n{MIT}\n{prose(1)}\nAll rights reserved"
+    texts = [licensed, "License: MIT, under licensed", *UNSEEN_PROSE]
     found = by_id(scan_licenses(documents(spark, texts), model))
     assert found[0].licenses == ["MIT", "proprietary"]
-    assert [texts[0][each.start : each.end] for each in found[0].notices] == [MIT, "All rights reserved"]
+    quoted = [licensed[each.start : each.end] for each in found[0].notices]
+    assert quoted == [MIT, "All rights reserved"]
     assert [(each.family, each.is_confirmed) for each in found[1].notices] == [("MIT", False)]
     assert not any(found[n].licenses for n in range(1, len(texts)))
 

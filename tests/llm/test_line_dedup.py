@@ -46,7 +46,8 @@ def test_only_templates_in_enough_different_texts_go(spark, keep_first):
 
 def test_in_a_corpus_repeated_lines_go_and_nearly_all_unique_ones_stay(spark, medium_data):
     docs = stored(medium_data, "documents")
-    texts = Counter(line for text in {doc["text"] for doc in docs} for line in set(text.split("\n")))
+    different = {doc["text"] for doc in docs}
+    texts = Counter(line for text in different for line in set(text.split("\n")))
     found, lost = by_id(documents_without_boilerplate(spark, medium_data)), 0
     for doc in docs:
         row, lines = found[doc["doc_id"]], doc["text"].split("\n")
@@ -61,7 +62,8 @@ def test_odd_rows_stay(spark):
     long = "\n".join(prose(n, 12) for n in range(5000))
     rest = [(None, "a"), (1, "b"), (1, "b"), (1, "c"), (2, long)]
     rows = [(doc_id, f"{text}\n{BANNER}") for doc_id, text in rest]
-    docs = documents(spark, [*rows, (3, BANNER), (4, None), (5, "")], "line", "doc_key", "dropped_lines")
+    rows += [(3, BANNER), (4, None), (5, "")]
+    docs = documents(spark, rows, "line", "doc_key", "dropped_lines")
     cleaned = drop_recurring_lines(docs, report=None)
     assert cleaned.columns == docs.columns
     expected = [(*row, "mine", "mine", "mine") for row in [*rest, (3, ""), (4, None), (5, "")]]

@@ -15,7 +15,7 @@ PREFERENCES = "winner_id long, loser_id long"
 
 def test_held_out_labels_are_predicted_and_have_no_influence(spark, medium_data):
     found = by_id(quality_scores(spark, medium_data))
-    labelled = [(found[label["doc_id"]], label["quality"]) for label in stored(medium_data, "labels")]
+    labelled = [(found[row["doc_id"]], row["quality"]) for row in stored(medium_data, "labels")]
     assert mean(row.predicted == truth for row, truth in labelled if row.held_out) >= 0.95
     assert mean(row.is_rejected for row, truth in labelled if truth) <= 0.01
     assert mean(row.is_rejected for row, truth in labelled if not truth) >= 0.9
@@ -30,7 +30,10 @@ def test_noisy_preferences_reveal_an_order_that_the_quantile_cuts(spark):
     chance = random.Random(1)
     docs = documents(spark, [reworded(prose(n, 200), *range(n), mark="$") for n in range(200)])
     contests = [sorted(chance.sample(range(0, 200, 2), 2)) for _ in range(3000)]
-    decided = [(a, b) if chance.random() < 1 / (1 + math.exp((a - b) / 20)) else (b, a) for a, b in contests]
+    decided = [
+        (a, b) if chance.random() < 1 / (1 + math.exp((a - b) / 20)) else (b, a)
+        for a, b in contests
+    ]
     ranker = quality.fit_ranker(docs, spark.createDataFrame(decided, PREFERENCES))
     found = by_id(quality.score_documents(docs, ranker, reject_share=0.25))
     assert mean(found[n].score > found[n + 40].score for n in range(1, 160, 2)) >= 0.95
@@ -49,7 +52,8 @@ def test_odd_rows(spark):
 
     scores = quality.score_documents(docs, ranker)
     score_of = {row.doc_id: row.score for row in scores.collect()}
-    assert score_of[None] == score_of[0] < 0.5 < score_of[10] and 0 <= score_of[30] == score_of[31] <= 1
+    assert score_of[None] == score_of[0] < 0.5 < score_of[10]
+    assert 0 <= score_of[30] == score_of[31] <= 1
     kept = quality.drop_rejected(docs, scores)
     assert kept.columns == docs.columns
     ids = [row.doc_id for row in kept.where("coalesce(doc_id, 0) < 30").collect()]

@@ -15,7 +15,11 @@ OPAQUE = "madeUpKey1/NotReal2+xyzXYZ3"
 URL = "https://storage.example/bucket"
 
 PATTERNS = (
-    ("assign", r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 6),
+    (
+        "assign",
+        r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""",
+        6,
+    ),
     ("access", "(AKIA[A-Z0-9]+)", 20),
     ("hex", "([0-9a-f]+)", 24),
 )
@@ -36,11 +40,12 @@ def parts(row):
 
 
 def test_certain_kinds_equal_a_plain_search(spark, medium_data, tmp_path):
-    pieces = ["token", "PassWord", "api_key", "ſecret", "=", ": ", '"', " ", "\n", "\U0001f6f4", "é"]
+    pieces = ["token", "PassWord", "api_key", "ſecret", ": ", *'=" \n\U0001f6f4é']
     pieces += ["AKIA", "ABCD1234", "0123456789ab", "xyz", ACCESS, OPAQUE, URL]
     chance = random.Random(1)
     texts = ["".join(chance.choices(pieces, k=40)) for _ in range(400)]
-    texts += [None, "", "token=token: abcdefgh", *(row["text"] for row in stored(medium_data, "documents"))]
+    texts += [None, "", "token=token: abcdefgh"]
+    texts += [row["text"] for row in stored(medium_data, "documents")]
     table = pa.table({"doc_id": range(len(texts)), "text": texts})
     pq.write_table(table, tmp_path / "documents.parquet")
 

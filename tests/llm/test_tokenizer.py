@@ -15,7 +15,7 @@ from tests.llm.corpus import by_id, documents, prose, stored
 
 def both_encoders(tokens):
     ranks = {token: rank for rank, token in enumerate(tokens) if token}
-    known = tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    known = tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     return Codec(tokens), known.encode_ordinary
 
 

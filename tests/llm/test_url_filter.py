@@ -13,7 +13,7 @@ WORDS = "free win news bet shop blog cash help".split()
 
 
 def invented(count, seed):
-    """Made-up URLs with their tokens. Bets are unwanted, and so is free cash, but not either word."""
+    """Made-up URLs with their tokens. Bets are unwanted, and so are "free" and "cash" together."""
     chance = random.Random(seed)
     for number in range(count):
         host, *path = chance.choices(WORDS, k=4)
@@ -28,7 +28,8 @@ def pages(spark, urls):
 
 @pytest.mark.usefixtures("no_broadcasts")
 def test_rules_equal_those_of_counting_all_combinations_and_hold_on_new_urls(spark):
-    labelled = [(url, tokens, bad != (n % 50 == 0)) for n, (url, tokens, bad) in enumerate(invented(800, 1))]
+    truths = enumerate(invented(800, 1))
+    labelled = [(url, tokens, bad != (n % 50 == 0)) for n, (url, tokens, bad) in truths]
     seen, blocked = Counter(), Counter()
     for _, tokens, is_blocked in labelled:
         subsets = [frozenset(each) for size in range(1, 6) for each in combinations(tokens, size)]
