@@ -1,7 +1,7 @@
 """Dropping lines whose template recurs across documents: banners, footers, bylines and logs.
 
 Lines are parsed like log messages, by a tree of fixed depth. The first level is the number of
-tokens and the next ones are the leading tokens. Within a leaf, lines gather round more frequent
+tokens and the next ones are the leading tokens. Within a leaf, lines join more frequent
 ones that they resemble, and the places where they differ become the template's variable fields.
 The tree is a chain of groupings, so nothing depends on the order of rows and no task holds a whole
 leaf. All steps are built-in Spark functions.
@@ -41,6 +41,9 @@ class TemplateTree:
     min_texts: int = 5
     # Shorter lines recur by chance in any prose, and have no template.
     min_tokens: int = 3
+    # The longest text with a template must be so many times the shortest. Near copies are about
+    # equally long, so a ratio above 1 leaves them whole, to be found and dropped as copies.
+    min_length_ratio: float = 1.0
 
 
 def recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
@@ -65,8 +68,12 @@ def recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> Dat
     )
 
     uses = join_lookup(lines.drop("line"), members, ["leaf", "line_id"], ["doc_key"])
-    counted = uses.groupBy("leaf", "seed_id").agg(n_texts, F.min("doc_key").alias("first"))
-    recurring = counted.where(recurs).join(templates, ["leaf", "seed_id"])
+    counted = uses.groupBy("leaf", "seed_id").agg(
+        n_texts,
+        F.min("doc_key").alias("first"),
+        (F.max("n_bytes") >= tree.min_length_ratio * F.min("n_bytes")).alias("is_varied"),
+    )
+    recurring = counted.where(recurs & F.col("is_varied")).join(templates, ["leaf", "seed_id"])
     is_first = F.col("first.text_hash") == F.col("doc_key.text_hash")
     found = join_lookup(uses, recurring, ["leaf", "seed_id"], ["doc_key"])
     return found.select("doc_key", "line_no", "template", "n_texts", is_first.alias("is_first"))
@@ -112,8 +119,8 @@ def _parse(docs: DataFrame, tree: TemplateTree) -> DataFrame:
     text = F.col("text")
     is_untidy = text.contains("\t") | text.contains("\r") | text.contains("  ")
     tidy = F.when(is_untidy, F.regexp_replace(text, r"[ \t\r]+", " ")).otherwise(text)
-    lines = docs.select(doc_key(), "text").select(
-        "doc_key", F.posexplode(F.split(tidy, "\n")).alias("line_no", "line")
+    lines = docs.select(doc_key(), F.octet_length(text).alias("n_bytes"), "text").select(
+        "doc_key", "n_bytes", F.posexplode(F.split(tidy, "\n")).alias("line_no", "line")
     )
     line = F.trim("line")
     spaces = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" ")))
