@@ -10,8 +10,8 @@ from kerbflow.operators.skew import join_lookup
 def least_connected(edges: DataFrame) -> DataFrame:
     """For each `node` of the edges (`node`, `other`), the least node it reaches, as `root`.
 
-    Large-star and small-star steps alternate until every component is a star round its least node
-    (Kiveris et al., 2014). Chains halve in each round, and neighbours are only ever aggregated, so
+    Large-star and small-star steps alternate until every component is a star on its least node
+    (Kiveris et al., 2014). Chains halve in each pass, and neighbours are only ever aggregated, so
     no task holds all edges of a hub.
     """
     while True:

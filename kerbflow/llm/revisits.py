@@ -39,7 +39,7 @@ PAYLOAD_HEADERS = (
 
 _TRACKING_PARAMETER = r"(?i)^(utm_[^=]*|gclid|fbclid)(=|$)"
 _URL = r"(?s)^\s*<?(?:([A-Za-z][A-Za-z0-9+.-]*+://)(?:[^/?#]*@)?([^/?#>]*))?([^?#>]*)\??([^#>]*)"
-_HOUR_MICROSECONDS = 3_600_000_000
+_MINUTE_MICROSECONDS = 60_000_000
 
 
 def canonical_url(url: Column | str) -> Column:
@@ -103,25 +103,25 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
 def _with_earlier_response(captures: DataFrame) -> DataFrame:
     """The revisits, each with the latest earlier `response` for its URL.
 
-    Captures are ordered within each URL and hour, and only one summary per hour is ordered across
-    hours. A URL that is fetched all the time is thus spread over many tasks.
+    Captures are ordered within each URL and minute, and only one summary per minute is ordered
+    across minutes. A URL that is fetched all the time is thus spread over many tasks.
     """
     is_placed = F.col("url").isNotNull() & F.col("warc_date").isNotNull()
     placed = captures.where(is_placed).withColumns(
         {
-            "hour": F.floor(F.unix_micros("warc_date") / _HOUR_MICROSECONDS),
+            "minute": F.floor(F.unix_micros("warc_date") / _MINUTE_MICROSECONDS),
             "offer": F.when(F.col("is_response"), F.struct("warc_date", "record")),
         }
     )
-    by_hour = Window.partitionBy("url").orderBy("hour")
-    hours = placed.groupBy("url", "hour").agg(F.max("offer").alias("offer"))
-    carried = F.max("offer").over(by_hour.rowsBetween(Window.unboundedPreceding, -1))
-    hours = hours.select("url", "hour", carried.alias("carried"))
+    by_minute = Window.partitionBy("url").orderBy("minute")
+    minutes = placed.groupBy("url", "minute").agg(F.max("offer").alias("offer"))
+    carried = F.max("offer").over(by_minute.rowsBetween(Window.unboundedPreceding, -1))
+    minutes = minutes.select("url", "minute", carried.alias("carried"))
 
     # At one instant revisits come first, so that they see only strictly earlier responses.
-    in_hour = Window.partitionBy("url", "hour").orderBy("warc_date", "is_response")
-    latest = F.coalesce(F.max("offer").over(in_hour), "carried")
-    matched = placed.join(hours, ["url", "hour"]).withColumn("response", latest)
+    in_minute = Window.partitionBy("url", "minute").orderBy("warc_date", "is_response")
+    latest = F.coalesce(F.max("offer").over(in_minute), "carried")
+    matched = placed.join(minutes, ["url", "minute"]).withColumn("response", latest)
     everything = matched.unionByName(captures.where(~is_placed), allowMissingColumns=True)
     return everything.where("NOT is_response").select("url", "warc_date", "record", "response")
 

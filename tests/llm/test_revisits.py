@@ -55,7 +55,7 @@ def test_each_revisit_meets_the_latest_strictly_earlier_full_response(spark):
     chance = random.Random(1)
 
     def capture():
-        return f"http://{chance.choice('aaabcdefg')}.example/", chance.randrange(0, 3000, 20)
+        return f"http://{chance.choice('aaabcdefg')}.example/", chance.randrange(150) / 4
 
     kinds = [{}, {}, {"status": 206}, {"status": 404}, {"truncated": "length"}]
     responses = [response(f"r{n}", *capture(), **chance.choice(kinds)) for n in range(300)]
@@ -146,7 +146,7 @@ def test_odd_records(spark):
         revisit("no date", "http://a/", None),
         (None,) * 9,
     ]
-    clashing = {name: F.lit(1) for name in ("url", "hour", "outcome", "response")}
+    clashing = {name: F.lit(1) for name in ("url", "minute", "outcome", "response")}
     table = spark.createDataFrame(records, SCHEMA).withColumns(clashing)
     found = resolve_revisits(table).orderBy("record_id").select("outcome", "payload").collect()
     assert found == [("unverified", long), *[("unverified", b"")] * 2, *[("missing", None)] * 2]
