@@ -55,13 +55,14 @@ def test_equal_distances_go_to_the_least_label(spark):
 
 
 def test_two_crowds_side_by_side_are_not_compared_pair_by_pair(spark, monkeypatch):
-    compared, pairs = [], nearest._Level.pairs
+    compared, with_sites = [], nearest._with_sites
 
-    def counted_pairs(level, on):
-        compared.append(pairs(level, on).count())
-        return pairs(level, on)
+    def counted(*level):
+        points = with_sites(*level)
+        compared.append(points.selectExpr("explode(sites)").count())
+        return points
 
-    monkeypatch.setattr(nearest._Level, "pairs", counted_pairs)
+    monkeypatch.setattr(nearest, "_with_sites", counted)
     chance = random.Random(1)
     points = frame(spark, "lat double, lon double", scattered(chance, 5000, 47.3703, 8.53, 3e-5))
     sites = frame(spark, "lat double, lon double", scattered(chance, 5000, 47.37, 8.53, 3e-5))
