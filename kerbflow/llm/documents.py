@@ -10,12 +10,24 @@ from pyspark.sql import functions as F
 from kerbflow.operators.checkpoints import measured_lookup
 from kerbflow.sources import storage
 
+_TICKETS = 1 << 52
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The Parquet table `name` in a data folder."""
     return spark.read.parquet(storage.literal(f"{data_dir}/{name}.parquet"))
 
 
+def bounded_sample(rows: DataFrame, size: int, *by: str) -> DataFrame:
+    """At most `size` rows, those with the least hashes of the columns `by`.
+
+    Rows are thinned to about twice that first, so what is gathered does not grow with the tasks.
+    """
+    ticket = F.pmod(F.xxhash64(*by), _TICKETS)
+    likely = rows.where(ticket < _TICKETS * 2 * size / max(rows.count(), 1))
+    return likely.orderBy(ticket, *by).limit(size)
+
+
 def or_empty(text: Column | str = "text") -> Column:
     """`text`, with null read as the empty text."""
     return F.coalesce(text, F.lit(""))

@@ -18,8 +18,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kerbflow.functions.values import let
 from kerbflow.llm import license_notices
-from kerbflow.llm.documents import or_empty
+from kerbflow.llm.documents import bounded_sample, or_empty
 from kerbflow.llm.words import Words, bounds_of, distinct, lists_by_owner, owners_of, slices
 
 UNKNOWN = "unknown"
@@ -45,7 +46,8 @@ class _Features(NamedTuple):
 
     def times(self, weights: np.ndarray) -> np.ndarray:
         """A score for each class and paragraph, given a weight for each class and n-gram."""
-        return np.array([np.bincount(self.rows, each[self.columns], self.count) for each in weights])
+        scores = [np.bincount(self.rows, each[self.columns], self.count) for each in weights]
+        return np.array(scores)
 
 
 class LicenseModel:
@@ -60,7 +62,8 @@ class LicenseModel:
         words = Words.of(pa.array(wordings))
         numbers, self._words = words.numbered()
         is_inner = np.diff(owners_of(words.bounds)) == 0
-        self._bigrams = pd.Index(distinct((numbers[:-1] * len(self._words) + numbers[1:])[is_inner]))
+        pairs = numbers[:-1] * len(self._words) + numbers[1:]
+        self._bigrams = pd.Index(distinct(pairs[is_inner]))
         width = len(self._words) + len(self._bigrams)
 
         known = self._features(pa.array(wordings))
@@ -71,7 +74,8 @@ class LicenseModel:
 
         # The corpus is unlabelled, so paragraphs that resemble a template cannot stand for prose.
         sampled = self._features(pa.array(background, pa.string()))
-        prose = [text for at, text in enumerate(background) if self._held(sampled.of(at)).max() < 0.5]
+        resemblance = (self._held(sampled.of(row)).max() for row in range(sampled.count))
+        prose = [text for text, held in zip(background, resemblance) if held < 0.5]
         texts, labels = zip(*_examples(templates, prose))
         labels = np.array([self.classes.index(label) for label in labels])
         is_held_out = np.arange(len(texts)) % 5 == 0
@@ -119,7 +123,8 @@ class LicenseModel:
         places = np.flatnonzero(numbers >= 0)
         numbers, rows = numbers[places].astype(np.int64), owners_of(words.bounds)[places]
         firsts = np.flatnonzero((np.diff(places) == 1) & (np.diff(rows) == 0))
-        bigrams = self._bigrams.get_indexer(numbers[firsts] * len(self._words) + numbers[firsts + 1])
+        pairs = numbers[firsts] * len(self._words) + numbers[firsts + 1]
+        bigrams = self._bigrams.get_indexer(pairs)
         width = len(self._words) + len(self._bigrams)
         bigram_cells = (rows[firsts] * width + len(self._words) + bigrams)[bigrams >= 0]
         cells = distinct(np.concatenate([rows * width + numbers, bigram_cells]))
@@ -138,12 +143,13 @@ class LicenseModel:
             transposed = _Features(features.columns, features.rows, self._weights.shape[1])
             weight_slope = transposed.times(errors) + penalty * self._weights
             bias_slope = errors.sum(axis=1, keepdims=True)
-            weight_energy, bias_energy = weight_energy + weight_slope**2, bias_energy + bias_slope**2
+            weight_energy += weight_slope**2
+            bias_energy += bias_slope**2
             self._weights -= weight_slope / np.sqrt(weight_energy)
             self._bias -= bias_slope / np.sqrt(bias_energy)
 
     def _calibrate(self, features: _Features, labels: np.ndarray) -> None:
-        """Scale all scores, and shift that of "unknown", for the least log loss on held-out rows."""
+        """Scale all scores, and shift that of "unknown", for the least held-out log loss."""
         scores = features.times(self._weights) + self._bias
         is_unknown = np.arange(len(self.classes))[:, None] == 0
 
@@ -183,10 +189,10 @@ def fit_license_model(
     Prose is learned from a repeatable sample of at most `max_background` lines of `docs`, one per
     document and none longer than 2,000 characters. An empty corpus still gives a model.
     """
-    lines = docs.select(F.xxhash64("text").alias("ticket"), F.split("text", "\n").alias("lines"))
-    picked = lines.selectExpr("ticket", "get(lines, int(pmod(ticket, size(lines)))) AS line")
-    usable = F.when(F.length("line") <= _MAX_BACKGROUND_CHARS, F.col("line")).alias("line")
-    sample = picked.select("ticket", usable).orderBy("ticket").limit(max_background).collect()
+    line = let(F.split("text", "\n"), lambda lines: lines[F.pmod(F.hash("doc_id"), F.size(lines))])
+    picked = docs.select("doc_id", line.alias("line"))
+    usable = F.when(F.length("line") <= _MAX_BACKGROUND_CHARS, F.col("line"))
+    sample = bounded_sample(picked.withColumn("line", usable), max_background, "doc_id").collect()
     background = list(dict.fromkeys(row.line for row in sample if row.line))
     return LicenseModel(templates or license_notices.templates(), background)
 

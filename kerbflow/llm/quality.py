@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbflow.llm.documents import doc_key, or_empty, without
+from kerbflow.llm.documents import bounded_sample, doc_key, or_empty, without
 from kerbflow.llm.words import Words, distinct, owners_of, slices, utf8_bytes
 from kerbflow.operators.checkpoints import materialize_with
 
@@ -99,8 +99,8 @@ def preferences_from_labels(
     A repeatable sample of at most `max_labels` labels is used, and each of them meets at least
     `rivals` of the other kind. Null labels and ids are skipped. With only one kind there are none.
     """
-    known = labels.selectExpr("CAST(doc_id AS long)", "CAST(quality AS int)").dropna().distinct()
-    sample = known.orderBy(F.xxhash64("doc_id"), "quality").limit(max_labels).toArrow()
+    known = labels.selectExpr("CAST(doc_id AS long)", "CAST(quality AS int)").dropna()
+    sample = bounded_sample(known, max_labels, "doc_id", "quality").toArrow()
     ids, quality = sample["doc_id"].to_numpy(), sample["quality"].to_numpy()
     good, poor = ids[quality == 1], ids[quality == 0]
     size = max(len(good), len(poor)) if len(good) and len(poor) else 0
@@ -122,8 +122,7 @@ def fit_ranker(
     Pairs with an unknown document are skipped, and without any the result is the default model.
     """
     pairs = preferences.selectExpr("CAST(winner_id AS long)", "CAST(loser_id AS long)").dropna()
-    in_random_order = pairs.orderBy(F.xxhash64("winner_id", "loser_id"))
-    sample = in_random_order.limit(max_pairs).toArrow()
+    sample = bounded_sample(pairs, max_pairs, "winner_id", "loser_id").toArrow()
     ends = np.column_stack([sample["winner_id"].to_numpy(), sample["loser_id"].to_numpy()])
     ids, features = _features_by_id(docs, distinct(ends.ravel()))
     winners, losers = np.searchsorted(ids, ends[np.isin(ends, ids).all(axis=1)]).T
@@ -141,7 +140,9 @@ def fit_ranker(
     return Ranker(tuple((slope * weights).tolist()), float(offset - slope * centre))
 
 
-def score_documents(docs: DataFrame, ranker: Ranker, reject_share: float | None = None) -> DataFrame:
+def score_documents(
+    docs: DataFrame, ranker: Ranker, reject_share: float | None = None
+) -> DataFrame:
     """For each row of `docs`: `doc_key`, `doc_id`, `strength`, `score` and `is_rejected`.
 
     `score` is the chance, from 0 to 1, that the document is good. Documents below the
