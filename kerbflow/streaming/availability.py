@@ -29,6 +29,7 @@ class PartialSums:
         self.measures = measures
         self.schema = columns(keys, **dict.fromkeys(measures, LONG))
         self._journal = LoadTable(spark, path, self.schema, dated_by="nearest_hour")
+        self._journal.create()
 
     def add(self, sums: DataFrame, load_id: str) -> Days:
         """Record a batch's sums by `hour`, and return the days they touch."""
