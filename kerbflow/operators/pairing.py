@@ -6,6 +6,7 @@ are numbered so that each spot is a range of numbers, and a match of counts pair
 """
 
 import math
+from collections.abc import Iterator
 from itertools import product
 from typing import NamedTuple
 
@@ -24,6 +25,7 @@ _LEAST_TILE = (96, 256, 256)
 # axis, so there is always one in which they meet.
 _TILINGS = 4
 _PAIRS_PER_ROW = 100_000
+_PROBES_AT_ONCE = 1 << 20
 _SPOTS = "key string, is_start boolean, hour long, cell_y long, cell_x long"
 _RANGES = "first long, count long, partner long"
 
@@ -92,16 +94,23 @@ def _tile_matcher(offsets: np.ndarray, tile: list[int]):
     strides = np.array([4 * tile[1] * tile[2], 2 * tile[2], 1])
     steps = offsets @ strides
 
+    def promising(ends: np.ndarray, starts: np.ndarray) -> Iterator[int]:
+        """The steps under which any end faces a start. Most tiles have few."""
+        if len(ends) and len(starts):
+            for some in np.array_split(steps, len(steps) * len(ends) // _PROBES_AT_ONCE + 1):
+                wanted = some[:, None] + ends
+                nearest = starts.take(np.searchsorted(starts, wanted), mode="clip")
+                yield from some[(nearest == wanted).any(axis=1)]
+
     def match(spots: pa.Table) -> pa.Table:
         first, count, partner = np.vstack([spots["first"], spots["count"], spots["partner"]])
         is_start = spots["is_start"].to_numpy()
         places = np.column_stack([spots[axis].to_numpy() for axis in _AXES]) @ strides
-        ends, starts = (np.flatnonzero((partner == 0) & side) for side in (~is_start, is_start))
-        starts = starts[np.argsort(places[starts])]
+        free = np.flatnonzero(partner == 0)
+        free = free[np.argsort(places[free])]
+        ends, starts = free[~is_start[free]], free[is_start[free]]
         sought, found = places[starts], []
-        for step in steps if len(starts) else ():
-            if not len(ends):
-                break
+        for step in promising(places[ends], sought):
             facing = starts.take(np.searchsorted(sought, places[ends] + step), mode="clip")
             meets = (places[facing] == places[ends] + step) & (count[facing] > 0)
             if meets.any():

@@ -8,6 +8,7 @@ scans work alike on a batch and on a stream of documents.
 import datetime as dt
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -87,14 +88,11 @@ def keep_valid(parsed: DataFrame) -> DataFrame:
     return parsed.where("defect IS NULL")
 
 
-def _open(
-    documents: DataFrame,
-    feed: Feed,
-    element: T.DataType,
-    quick_element: T.DataType | None = None,
-    strict: bool = False,
-) -> DataFrame:
-    """The documents with `polled` (epoch seconds), `records` and `defect`.
+@cache
+def _contents(
+    array: str, element: T.DataType, quick_element: T.DataType | None = None, strict: bool = False
+) -> Column:
+    """A document's `polled` (epoch seconds), `records` and `defect`, built once per kind of feed.
 
     Records are first parsed in one pass as `quick_element`. Only documents for which that yields no
     time or no array pay for the thorough reading, which alone can find a defect. All scans thus
@@ -102,38 +100,36 @@ def _open(
     """
 
     def reply(read, time: T.DataType, kind: T.DataType) -> Column:
-        data = columns(**{feed.array: T.ArrayType(kind)})
-        return read("body", columns(last_updated=time, data=data))
+        return read("body", columns(last_updated=time, data=columns(**{array: T.ArrayType(kind)})))
+
+    def verdict(found: Column, fails: bool) -> Column:
+        return defect(found, "last_updated", {"no_records": found["data"][array].isNull()}, fails)
 
-    def opened(found: Column, verdict: Column) -> Column:
-        records = found["data"][feed.array]
+    def opened(found: Column) -> Column:
+        records = found["data"][array]
         if quick_element is not None:
             records = records.cast(T.ArrayType(quick_element))
-        return F.struct(found["last_updated"].alias("polled"), records.alias("records"), verdict)
-
-    def judged(found: Column) -> Column:
-        checks = {"no_records": found["data"][feed.array].isNull()}
-        return opened(found, defect(found, "last_updated", checks, strict))
+        polled = found["last_updated"].alias("polled")
+        return F.struct(polled, records.alias("records"), verdict(found, strict))
 
     def if_sound(found: Column) -> Column:
-        reason = defect(found, "last_updated", {"no_records": found["data"][feed.array].isNull()})
-        return F.when(reason.isNull(), opened(found, F.lit(None).cast(TEXT).alias("defect")))
+        return F.when(verdict(found, fails=False).isNull(), opened(found))
 
-    contents = let(reply(read_reply, ANY_INTEGER, element), judged)
-    if quick_element is not None:
-        contents = F.coalesce(let(reply(parse_reply, LONG, quick_element), if_sound), contents)
-    return documents.select("*", once(contents))
+    thorough = let(reply(read_reply, ANY_INTEGER, element), opened)
+    if quick_element is None:
+        return once(thorough)
+    return once(F.coalesce(let(reply(parse_reply, LONG, quick_element), if_sound), thorough))
 
 
 def parse_envelopes(documents: DataFrame, feed: Feed) -> DataFrame:
     """Every document with `polled`, `defect` and `record_count`; no record field is read."""
-    opened = _open(documents, feed, columns(), columns())
+    opened = documents.select("*", _contents(feed.array, columns(), columns()))
     return opened.withColumn("record_count", F.array_size("records")).drop("records")
 
 
 def scan_field_types(documents: DataFrame, feed: Feed) -> DataFrame:
     """One row per key of each record of the valid documents: `polled`, `field` and `json_type`."""
-    valid = keep_valid(_open(documents, feed, KEY_TYPES))
+    valid = keep_valid(documents.select("*", _contents(feed.array, KEY_TYPES)))
     fields = F.flatten(F.array_compact("records"))
     return valid.select(*documents.columns, "polled", F.inline(fields))
 
@@ -167,7 +163,8 @@ def scan_records(
         fields.append(f"{value} AS {column.name}")
     kept = [name for name in documents.columns if name != "body"]
     poll_time = clock.to_local_time(clock.epoch_to_timestamp("polled"), offset)
-    valid = keep_valid(_open(documents, feed, columns(**published), columns(**parsed), strict))
+    contents = _contents(feed.array, columns(**published), columns(**parsed), strict)
+    valid = keep_valid(documents.select("*", contents))
     chosen = valid if only is None else valid.where(only)
     return (
         chosen.withColumn("last_updated", poll_time)
