@@ -1,46 +1,93 @@
-"""Deciding exactly whether two texts are within a number of edits."""
+"""Deciding exactly which pairs of texts are within a number of edits, many pairs at a time."""
+
+from collections.abc import Sequence
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-_STRIDE = 64
+from kerbflow.llm.words import bounds_of
+
+# Most runs of equal characters end at once, so they are followed in ever longer strides.
+_STRIDES = (4, 256)
+_TRIGRAM_BINS = 1024
+_CELLS_AT_ONCE = 1 << 19
 
 
 def code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), "<i4")
 
 
-def within_edits(first: np.ndarray, second: np.ndarray, limit: int) -> bool:
-    """Whether `limit` insertions, deletions and substitutions can make one sequence the other.
-
-    Each round allows one more edit and finds how far every diagonal of the table then gets
-    (Ukkonen, 1985), so near copies are cheap however long they are.
-    """
-    goal = len(second) - len(first)
-    if abs(goal) > limit:
-        return False
-    # Unequal padding stops every run of matches at the end of either sequence.
-    ahead_first = sliding_window_view(np.append(first, np.full(_STRIDE, -1, np.int32)), _STRIDE)
-    ahead_second = sliding_window_view(np.append(second, np.full(_STRIDE, -2, np.int32)), _STRIDE)
-    reached = np.full(2 * limit + 3, -len(first) - len(second) - 2)
-    centre = limit + 1
-    reached[centre] = -1
-
-    for edits in range(limit + 1):
-        spare = limit - edits
-        low, high = max(-edits, goal - spare, -len(first)), min(edits, goal + spare, len(second))
-        diagonals = np.arange(low, high + 1)
-        around = reached[centre + low - 1 : centre + high + 2]
-        rows = np.maximum(np.maximum(around[1:-1], around[2:]) + 1, around[:-2])
-        rows = np.minimum(rows, np.minimum(len(first), len(second) - diagonals))
-        sliding = np.flatnonzero(ahead_first[rows, 0] == ahead_second[rows + diagonals, 0])
-        while len(sliding):
-            at = rows[sliding]
-            differs = ahead_first[at] != ahead_second[at + diagonals[sliding]]
+class EditComparer:
+    """Compares the texts of one tile by insertions, deletions and substitutions of characters."""
+
+    def __init__(self, texts: Sequence[str]):
+        spelt = [code_points(text) for text in texts]
+        self.lengths = np.array([len(text) for text in spelt], np.int64)
+        self._starts = bounds_of(self.lengths + 1)
+        self._trigrams = np.array([_trigram_counts(text) for text in spelt], np.int32)
+        # Each text has an end mark of its own, which stops every run of equal characters.
+        marked = [np.append(text, np.int32(-1 - number)) for number, text in enumerate(spelt)]
+        self._characters = np.concatenate([*marked, np.zeros(_STRIDES[-1], np.int32)])
+        self._ahead = sliding_window_view(self._characters, _STRIDES[-1])
+
+    def within(self, ones: np.ndarray, others: np.ndarray, limits: np.ndarray) -> np.ndarray:
+        """For pairs of different text numbers, whether their distance is at most their limit.
+
+        An edit changes at most three trigrams, which rules out most false pairs beforehand.
+        """
+        is_within = np.zeros(len(ones), bool)
+        step = _CELLS_AT_ONCE // (limits.max(initial=0) + _TRIGRAM_BINS) + 1
+        for first in range(0, len(ones), step):
+            some = np.arange(first, min(first + step, len(ones)))
+            surplus = self._trigrams[ones[some]] - self._trigrams[others[some]]
+            unshared = np.abs(surplus).sum(axis=1) + np.abs(surplus.sum(axis=1))
+            longer_by = np.abs(self.lengths[ones[some]] - self.lengths[others[some]])
+            some = some[(unshared <= 6 * limits[some]) & (longer_by <= limits[some])]
+            is_within[some] = self._follow_diagonals(ones[some], others[some], limits[some])
+        return is_within
+
+    def _follow_diagonals(self, ones: np.ndarray, others: np.ndarray, limits: np.ndarray):
+        """Each pass allows one more edit and finds how far every diagonal of every pair's table
+        then gets (Ukkonen, 1985), so near copies are cheap however long they are.
+        """
+        is_within, centre, edits = np.zeros(len(ones), bool), limits.max(initial=0) + 1, 0
+        sizes, starts = self.lengths[[ones, others]], self._starts[[ones, others]]
+        pairs = np.vstack([np.arange(len(ones)), limits, *sizes, *starts])[:, :, None]
+        reached = np.full((len(ones), 2 * centre + 1), -len(self._characters))
+        reached[:, centre] = -1
+        while len(reached):
+            number, limit, height, width, top, left = pairs
+            goal, spare = width - height, limit - edits
+            low, high = max(-edits, (goal - spare).min()), min(edits, (goal + spare).max())
+            diagonals = np.arange(low, high + 1)
+            around = reached[:, centre + low - 1 : centre + high + 2]
+            rows = np.maximum(np.maximum(around[:, 1:-1], around[:, 2:]) + 1, around[:, :-2])
+            rows = np.minimum(rows, np.minimum(height, width - diagonals))
+            here, there = top + np.maximum(rows, 0), left + np.maximum(rows + diagonals, 0)
+            runs = self._equal_runs(here.ravel(), there.ravel())
+            around[:, 1:-1] = rows + runs.reshape(rows.shape)
+
+            arrived = reached[np.arange(len(reached)), centre + goal[:, 0]] == height[:, 0]
+            if (is_decided := arrived | (spare[:, 0] == 0)).any():
+                is_within[number[arrived]] = True
+                pairs, reached = pairs[:, ~is_decided], reached[~is_decided]
+            edits += 1
+        return is_within
+
+    def _equal_runs(self, here: np.ndarray, there: np.ndarray) -> np.ndarray:
+        """How many characters agree from each two places on."""
+        runs = (self._characters[here] == self._characters[there]).astype(np.int64)
+        going, strides = runs.nonzero()[0], iter(_STRIDES)
+        while len(going):
+            ahead, done = self._ahead[:, : next(strides, _STRIDES[-1])], runs[going]
+            differs = ahead[here[going] + done] != ahead[there[going] + done]
             stops = differs.any(axis=1)
-            rows[sliding] += np.where(stops, differs.argmax(axis=1), _STRIDE)
-            sliding = sliding[~stops]
-        reached[centre + low : centre + high + 1] = rows
-        if reached[centre + goal] == len(first):
-            return True
-    return False
+            runs[going] += np.where(stops, differs.argmax(axis=1), ahead.shape[1])
+            going = going[~stops]
+        return runs
+
+
+def _trigram_counts(text: np.ndarray) -> np.ndarray:
+    wide = text.astype(np.int64)
+    bins = (wide[:-2] * 961 + wide[1:-1] * 31 + wide[2:]) % _TRIGRAM_BINS
+    return np.bincount(bins, minlength=_TRIGRAM_BINS)

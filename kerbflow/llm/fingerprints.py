@@ -7,7 +7,7 @@ a few bits of what several such walks read, at steps spread over the whole text.
 """
 
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import pairwise
 
 import numpy as np
@@ -16,9 +16,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbflow.llm.documents import or_empty
-from kerbflow.llm.edit_distance import code_points, within_edits
-from kerbflow.llm.linking import BLOCK_BYTES, identity_columns, link_documents
+from kerbflow.llm.edit_distance import EditComparer, code_points
+from kerbflow.llm.linking import BLOCK_BYTES, first_reached, identity_columns, link_documents
 from kerbflow.llm.words import bounds_of, scramble
 from kerbflow.operators.checkpoints import materialize
 
@@ -27,7 +26,6 @@ BAND_SAMPLES = 12
 
 _END = 0
 _STEPS_AT_ONCE = 128
-_TRIGRAM_BINS = 1024
 
 
 @dataclass(frozen=True)
@@ -118,9 +116,9 @@ def fingerprint(text: Column | str, embedding: EditEmbedding = EditEmbedding())
 
     @F.arrow_udf("array<long>")
     def embed(texts: pa.Array) -> pa.Array:
-        return embedding.bands(texts)
+        return embedding.bands(texts.fill_null(""))
 
-    return embed(or_empty(text))
+    return embed(text)
 
 
 def as_hex(bands: Column | str) -> Column:
@@ -153,8 +151,8 @@ def edit_classes(
 
     Documents are candidates if a band of their fingerprints is equal, and linked if their exact
     edit distance is at most `max_edit_share` of the longer text; a tie counts. No link is false.
-    The embedding stretches `k` edits to about `k * k` steps, so it finds nearly all pairs with up
-    to a third of the square root of their length in edits, and fewer beyond.
+    The embedding stretches `k` edits to about `k * k` steps, so it finds nine in ten pairs or
+    more up to a third of the square root of their length in edits, and fewer beyond.
 
     `fingerprints` may be a stored table of `identity_columns` and `fingerprint`. A null text counts
     as empty. Rows with one integer id are one document, rows without are left out, and other
@@ -164,11 +162,13 @@ def edit_classes(
         sketch = fingerprint("text").alias("fingerprint")
         fingerprints = materialize(docs.select(*identity_columns(), sketch))
     verify = partial(_spanning_links, max_edit_share)
-    return link_documents(docs, fingerprints, _band_buckets, verify, block_bytes).drop("n_links")
+    return link_documents(
+        docs, fingerprints, _band_buckets, verify, count_links=False, block_bytes=block_bytes
+    )
 
 
 def _band_buckets(fingerprints: DataFrame) -> DataFrame:
-    bands = fingerprints.select("doc_id", "n_bytes", F.posexplode("fingerprint").alias("at", "band"))
+    bands = fingerprints.selectExpr("doc_id", "n_bytes", "posexplode(fingerprint) AS (at, band)")
     bucket = F.shiftleft(F.col("at").cast("long"), 4 * BAND_SAMPLES) + F.col("band")
     return bands.select("doc_id", "n_bytes", bucket.alias("bucket"))
 
@@ -176,34 +176,27 @@ def _band_buckets(fingerprints: DataFrame) -> DataFrame:
 def _spanning_links(max_edit_share: float, tile: pa.Table, wanted: np.ndarray) -> np.ndarray:
     """Enough verified links to connect all that is connected; other pairs are never measured.
 
-    An edit changes at most three trigrams, which rules out most false candidates beforehand.
+    In each pass every document tries twice as many candidates from other components as before.
     """
-    texts = [code_points(text) for text in tile["text"].to_pylist()]
-    lengths = np.array([len(text) for text in texts])
-    trigrams = np.array([_trigram_counts(text) for text in texts], np.int32)
-    buckets = tile["buckets"].combine_chunks()
-    _, columns = np.unique(buckets.flatten().to_numpy(), return_inverse=True)
-    holders = buckets.value_parent_indices().to_numpy()
-
-    linked, is_unreached = np.zeros_like(wanted), np.ones(len(texts), bool)
-    pending = list(range(len(texts)))
-    while pending and is_unreached.any():
-        one = pending.pop()
-        is_unreached[one] = False
-        others = np.unique(holders[np.isin(columns, columns[holders == one])])
-        others = others[is_unreached[others] & wanted[one, others]]
-        limits = (max_edit_share * np.maximum(lengths[one], lengths[others]) + 1e-9).astype(int)
-        is_close = np.abs(trigrams[others] - trigrams[one]).sum(axis=1) <= 6 * limits
-        for other, limit in zip(others[is_close], limits[is_close].tolist()):
-            if within_edits(texts[one], texts[other], limit):
-                linked[one, other] = linked[other, one] = True
-                is_unreached[other] = False
-                pending.remove(other)
-                pending.append(other)
+    comparer = EditComparer(tile["text"].to_pylist())
+    untried, linked, tries = wanted & _share_a_bucket(tile), np.zeros_like(wanted), 1
+    while untried.any():
+        chosen = untried & (untried.cumsum(axis=1, dtype=np.int32) <= tries)
+        chosen = chosen | chosen.T
+        ones, others = np.triu(chosen).nonzero()
+        longer = np.maximum(comparer.lengths[ones], comparer.lengths[others])
+        limits = (max_edit_share * longer + 1e-9).astype(np.int64)
+        linked[ones, others] = linked[others, ones] = comparer.within(ones, others, limits)
+        roots = first_reached(linked)
+        untried &= ~chosen & (roots[:, None] != roots)
+        tries *= 2
     return linked
 
 
-def _trigram_counts(text: np.ndarray) -> np.ndarray:
-    wide = text.astype(np.int64)
-    bins = (wide[:-2] * 961 + wide[1:-1] * 31 + wide[2:]) % _TRIGRAM_BINS
-    return np.bincount(bins, minlength=_TRIGRAM_BINS)
+def _share_a_bucket(tile: pa.Table) -> np.ndarray:
+    buckets = tile["buckets"].combine_chunks()
+    values, holders = buckets.flatten().to_numpy(), buckets.value_parent_indices().to_numpy()
+    bands = values >> 4 * BAND_SAMPLES
+    by_band = np.tile(-1 - np.arange(len(tile)), (bands.max() + 1, 1))
+    by_band[bands, holders] = values
+    return reduce(np.logical_or, (band[:, None] == band for band in by_band))

@@ -67,7 +67,8 @@ class Forest:
 
         paths = np.empty((len(texts), self.trees, self.path_bytes), np.uint8)
         paths[:, :, 0] = np.arange(self.trees)
-        paths[:, :, 1:] = (least >> 1).astype("<u2").view(np.uint8).reshape(len(texts), self.trees, -1)
+        labels = (least >> 1).astype("<u2").view(np.uint8)
+        paths[:, :, 1:] = labels.reshape(len(texts), self.trees, -1)
         return pa.array([row.tobytes() for row in paths], pa.binary(), mask=~has_words)
 
     def ascend(self, leaves: pa.RecordBatch) -> pa.RecordBatch:
@@ -119,9 +120,12 @@ def jaccard_matrix(texts: pa.Array, shingle_words: int) -> np.ndarray:
 
 
 def jaccard_classes(
-    docs: DataFrame, forest: Forest = Forest(), block_bytes: int = BLOCK_BYTES
+    docs: DataFrame,
+    forest: Forest = Forest(),
+    count_links: bool = True,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
-    """One row per document: `doc_id`, `class_id`, `n_links` and `original_id`.
+    """One row per document: `doc_id`, `class_id`, `original_id` and, if wanted, `n_links`.
 
     Two documents are linked if their texts are equal or the Jaccard similarity of their shingle
     sets is at least the threshold; a tie counts. Case and punctuation do not matter, and a text of
@@ -138,7 +142,8 @@ def jaccard_classes(
         return map(forest.sign, slices(batches))
 
     signed = materialize(docs.select(*identity_columns(), sign(or_empty()).alias("paths")))
-    return link_documents(docs, signed, partial(_nodes, forest), forest.verify, block_bytes)
+    nodes = partial(_nodes, forest)
+    return link_documents(docs, signed, nodes, forest.verify, count_links, block_bytes)
 
 
 def drop_near_duplicates(docs: DataFrame, classes: DataFrame) -> DataFrame:

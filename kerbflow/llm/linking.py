@@ -2,8 +2,12 @@
 
 Exact copies collapse into their original first. Originals that share buckets are packed into blocks
 of bounded size, and a task compares one block, or the members of two blocks that meet in a bucket:
-a tile. Every candidate pair lies in exactly one tile, however many buckets propose it, and a tile
+a tile. Every candidate pair lies in at most one tile, however many buckets propose it, and a tile
 returns one row per document.
+
+Counting links takes a tile for every two blocks of a crowd. Where classes are enough, each block is
+first compared with the crowd's least member alone, and all that connects to it is settled: such
+documents need not meet each other, so a crowd of near copies costs linear time.
 """
 
 from collections.abc import Callable
@@ -41,69 +45,135 @@ def link_documents(
     sketches: DataFrame,
     to_buckets: Callable[[DataFrame], DataFrame],
     compare: Compare,
+    count_links: bool,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
-    """One row per non-null `doc_id`, with `class_id`, `original_id` and `n_links`.
+    """One row per non-null `doc_id`, with `class_id`, `original_id` and, if wanted, `n_links`.
 
     `sketches` is a stored table with the `identity_columns` of `docs`. `to_buckets` turns some of
     its rows into (`doc_id`, `n_bytes`, `bucket`). A class is named after the least id that links
     connect, and an original is the least id with the same text. Copies count as linked.
     """
-    sketches = sketches.where("doc_id IS NOT NULL")
-    copied = sketches.groupBy("digest").agg(
-        F.min("doc_id").alias("original_id"), F.count_distinct("doc_id").alias("copies")
-    )
-    members = join_lookup(sketches, copied.where("copies > 1"), ["digest"], ["doc_id"], "left")
-    members = members.withColumn("original_id", F.coalesce("original_id", "doc_id"))
-    members = members.fillna({"copies": 1})
+    members = _with_originals(sketches.where("doc_id IS NOT NULL"))
     originals = members.where("doc_id = original_id")
-
-    seats = _seats(to_buckets(originals), block_bytes)
-    copies = originals.where("copies > 1").groupBy("doc_id").agg(F.max("copies").alias("copies"))
-    seats = seats.join(copies, "doc_id", "left").fillna({"copies": 1})
+    copies = originals.where("copies > 1").select("doc_id", "copies").distinct()
     texts = docs.select(F.col("doc_id").cast("long"), or_empty().alias("text"))
-    verdicts = materialize(_verify(texts.join(measured_lookup(seats), "doc_id"), compare))
+
+    def verified(seats: DataFrame) -> DataFrame:
+        weighted = seats.join(copies, "doc_id", "left").fillna({"copies": 1})
+        return materialize(_verify(texts.join(measured_lookup(weighted), "doc_id"), compare))
+
+    packed = _pack(_homes(to_buckets(originals)), block_bytes)
+    if count_links or packed.where("blocks > 1").isEmpty():
+        verdicts = verified(_seats(packed))
+    else:
+        spokes = verified(_seats_beside_home(packed))
+        at_home = spokes.selectExpr("doc_id", "root AS home", "true AS is_settled").distinct()
+        homes = packed.drop("is_settled", "blocks").join(at_home, ["doc_id", "home"], "left")
+        repacked = _pack(materialize(homes.fillna({"is_settled": False})), block_bytes)
+        verdicts = spokes.union(verified(_seats(repacked)))
 
     roots = least_connected(verdicts.selectExpr("doc_id AS node", "root AS other"))
     counts = verdicts.groupBy(F.col("doc_id").alias("node")).agg(F.sum("links").alias("links"))
     linked = counts.join(roots, "node").withColumnRenamed("node", "original_id")
-    classed = join_lookup(members, linked, ["original_id"], ["doc_id"], "left")
-    return classed.groupBy("doc_id").agg(
+    classed = join_lookup(members, linked, ["original_id"], ["doc_id"], "left").groupBy("doc_id")
+    classes = classed.agg(
         F.min(F.coalesce("root", "original_id")).alias("class_id"),
-        F.max(F.expr("coalesce(links, 0) + copies - 1")).alias("n_links"),
         F.min("original_id").alias("original_id"),
+        F.max(F.expr("coalesce(links, 0) + copies - 1")).alias("n_links"),
+    )
+    return classes if count_links else classes.drop("n_links")
+
+
+def first_reached(linked: np.ndarray) -> np.ndarray:
+    """For each row of an adjacency matrix, the first row of its component."""
+    roots = np.full(len(linked), -1)
+    for first in range(len(linked)):
+        frontier = [first] if roots[first] < 0 else []
+        while len(frontier):
+            roots[frontier] = first
+            frontier = np.flatnonzero(linked[frontier].any(axis=0) & (roots < 0))
+    return roots
+
+
+def _with_originals(sketches: DataFrame) -> DataFrame:
+    """Each sketch with the `original_id` and the number of `copies` of its text."""
+    copied = sketches.groupBy("digest").agg(
+        F.min("doc_id").alias("original_id"), F.count_distinct("doc_id").alias("copies")
     )
+    members = join_lookup(sketches, copied.where("copies > 1"), ["digest"], ["doc_id"], "left")
+    members = members.withColumn("original_id", F.coalesce("original_id", "doc_id"))
+    return members.fillna({"copies": 1})
 
 
-def _seats(buckets: DataFrame, block_bytes: int) -> DataFrame:
-    """Each document that has company: its shared `buckets`, its `block` and the blocks it `meets`.
+def _homes(buckets: DataFrame) -> DataFrame:
+    """Each document that has company, with its shared `buckets` and its `home`.
 
-    A document is at home with the least id in any of its buckets. Near copies nearly always agree
-    on that id, so a group usually fills one block and travels once.
+    That is the least id within two buckets of it. Near copies nearly always agree on it, so a group
+    usually fills one block and travels once.
     """
-    spans = buckets.groupBy("bucket").agg(F.min("doc_id").alias("home"), F.max("doc_id").alias("top"))
-    shared = spans.where("home < top").drop("top")
-    accompanied = join_lookup(buckets, shared, ["bucket"], ["doc_id"])
-    homes = materialize(
-        accompanied.groupBy("doc_id").agg(
-            F.min("home").alias("home"),
+    neighbours = _move_home(buckets.withColumn("home", F.col("doc_id")))
+    homes = _move_home(neighbours.withColumn("bucket", F.explode("buckets")).drop("buckets"))
+    return homes.withColumn("is_settled", F.lit(False))
+
+
+def _move_home(buckets: DataFrame) -> DataFrame:
+    has_company = (F.min("doc_id") < F.max("doc_id")).alias("has_company")
+    shared = buckets.groupBy("bucket").agg(F.min("home").alias("least"), has_company)
+    shared = shared.where("has_company").drop("has_company")
+    return materialize(
+        join_lookup(buckets, shared, ["bucket"], ["doc_id"])
+        .groupBy("doc_id")
+        .agg(
+            F.min("least").alias("home"),
             F.max("n_bytes").alias("n_bytes"),
             F.collect_set("bucket").alias("buckets"),
         )
     )
 
+
+def _pack(homes: DataFrame, block_bytes: int) -> DataFrame:
+    """Each document with its `block`, and with the number of `blocks` if its home needs several."""
+    group = ["home", "is_settled"]
     needed = F.ceil(F.sum(F.col("n_bytes") + _ROW_BYTES) / block_bytes)
-    crowded = homes.groupBy("home").agg(needed.alias("blocks")).where("blocks > 1")
+    crowded = homes.groupBy(group).agg(needed.alias("blocks")).where("blocks > 1")
     share = F.pmod(F.xxhash64("doc_id"), F.coalesce("blocks", F.lit(1)))
-    packed = join_lookup(homes, crowded, ["home"], ["doc_id"], "left").select(
-        "doc_id", F.xxhash64("home", share).alias("block"), F.explode("buckets").alias("bucket")
-    )
+    counted = join_lookup(homes, crowded, group, ["doc_id"], "left")
+    return counted.withColumn("block", F.xxhash64(*group, share))
+
+
+def _seats_beside_home(packed: DataFrame) -> DataFrame:
+    """A tile for each block of a crowd, with the document that is its home as a guest."""
+    crowd = packed.where("blocks > 1")
+    invited = crowd.selectExpr("home AS doc_id", "block").distinct()
+    guests = invited.join(packed.select("doc_id", "buckets"), "doc_id")
+    return crowd.select(guests.columns).union(guests).withColumn("meets", F.array("block"))
 
-    mixed = packed.groupBy("bucket").agg(F.collect_set("block").alias("present"))
-    met = join_lookup(packed, mixed.where("size(present) > 1"), ["bucket"], ["doc_id"], "left")
-    meets = F.array_union(F.array("block"), F.flatten(F.collect_list("present")))
-    return met.groupBy("doc_id", "block").agg(
-        meets.alias("meets"), F.collect_list("bucket").alias("buckets")
+
+def _seats(packed: DataFrame) -> DataFrame:
+    """Each document with the blocks that it `meets`: its own, and other parties' in its buckets.
+
+    A block is a party by itself, except that all settled blocks of a home are one.
+    """
+    party = F.expr("if(is_settled, home, block) AS party")
+    seated = packed.select("doc_id", "block", party, F.explode("buckets").alias("bucket"))
+    rivals = (
+        seated.groupBy("bucket", "party")
+        .agg(F.collect_set("block").alias("blocks"))
+        .groupBy("bucket")
+        .agg(F.collect_list(F.struct("party", "blocks")).alias("parties"))
+        .where("size(parties) > 1")
+        .withColumn("party", F.explode("parties.party"))
+        .withColumn("rivals", F.expr("flatten(filter(parties, p -> p.party != party).blocks)"))
+        .drop("parties")
+    )
+    own = F.expr("if(party = block, array(block), array())")
+    meets = F.array_union(own, F.flatten(F.collect_set("rivals")))
+    return (
+        join_lookup(seated, rivals, ["bucket", "party"], ["doc_id"], "left")
+        .groupBy("doc_id", "block", "party")
+        .agg(meets.alias("meets"), F.collect_list("bucket").alias("buckets"))
+        .drop("party")
     )
 
 
@@ -118,20 +188,10 @@ def _verify(seated: DataFrame, compare: Compare) -> DataFrame:
         wanted = sides[:, None] != sides
         linked = compare(tile, wanted) if wanted.any() else wanted
         links = linked @ tile["copies"].to_numpy()
-        verdicts = pa.table({"doc_id": ids, "root": ids[_first_reached(linked)], "links": links})
+        verdicts = pa.table({"doc_id": ids, "root": ids[first_reached(linked)], "links": links})
         return verdicts.filter(links > 0)
 
     visits = seated.withColumn("met", F.explode("meets")).drop("meets")
-    tiles = visits.withColumns({"low": F.least("block", "met"), "high": F.greatest("block", "met")})
-    return tiles.groupBy("low", "high").applyInArrow(verify_tile, "doc_id long, root long, links long")
-
-
-def _first_reached(linked: np.ndarray) -> np.ndarray:
-    """For each row of an adjacency matrix, the first row of its component."""
-    roots = np.full(len(linked), -1)
-    for first in range(len(linked)):
-        frontier = [first] if roots[first] < 0 else []
-        while len(frontier):
-            roots[frontier] = first
-            frontier = np.flatnonzero(linked[frontier].any(axis=0) & (roots < 0))
-    return roots
+    ends = {"low": F.least("block", "met"), "high": F.greatest("block", "met")}
+    tiles = visits.withColumns(ends).groupBy(*ends)
+    return tiles.applyInArrow(verify_tile, "doc_id long, root long, links long")

@@ -1,4 +1,5 @@
 import random
+from itertools import permutations
 from statistics import mean
 
 import numpy as np
@@ -8,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from kerbflow.llm.edit_distance import code_points, within_edits
+from kerbflow.llm.edit_distance import EditComparer
 from kerbflow.llm.fingerprints import EditEmbedding, as_hex, edit_classes, fingerprint, likeness
 from tests.llm.corpus import by_id, documents, prose
 
@@ -29,15 +30,19 @@ def mistyped(text, edits, chance):
     return text
 
 
-@settings(deadline=None, max_examples=400)
-@given(st.text("ab\U0001f6f4", max_size=9), st.text("ab", max_size=9), st.integers(0, 10), st.integers(0, 70))
-def test_the_edit_limit_is_decided_exactly(first, second, limit, shared):
-    padded = (code_points("ab" * shared + text + "c" * shared) for text in (first, second))
-    assert within_edits(*padded, limit) == (distance(first, second) <= limit)
+@settings(deadline=None, max_examples=200)
+@given(st.lists(st.text("ab\U0001f6f4", max_size=9), min_size=2, max_size=4), st.integers(0, 150))
+def test_edit_limits_are_decided_exactly(texts, shared):
+    cases = [(*pair, limit) for pair in permutations(range(len(texts)), 2) for limit in range(11)]
+    expected = [distance(texts[one], texts[other]) <= limit for one, other, limit in cases]
+    comparer = EditComparer(["ab" * shared + text + "c" * shared for text in texts])
+    assert comparer.within(*np.array(cases).T).tolist() == expected
+    assert [comparer.within(*np.array([case]).T)[0] for case in cases[:11]] == expected[:11]
 
 
 def test_a_fingerprint_does_not_depend_on_the_rest_of_its_batch():
-    texts, embedding = ["", "a", prose(1, 500), prose(2, 7), "\x00é\U0001f6f4" * 99], EditEmbedding()
+    texts = ["", "a", prose(1, 500), prose(2, 7), "\x00é\U0001f6f4" * 99]
+    embedding = EditEmbedding()
     alone = [embedding.bands(pa.array([text]))[0].as_py() for text in texts]
     assert embedding.bands(pa.array(texts)).to_pylist() == alone
     assert len(np.unique(alone)) == np.size(alone)
@@ -73,7 +78,8 @@ def test_banding_finds_mistyped_copies_and_verification_rejects_mere_likeness(sp
 def test_odd_rows(spark):
     long = prose(1, 20_000)
     rows = [(1, None), (2, ""), (3, "0123456789"), (3, "0123456789"), (4, "012345678x")]
-    docs = documents(spark, [*rows, (5, long), (6, f"{long}!"), (None, "x")], "fingerprint", "digest")
+    rows += [(5, long), (6, f"{long}!"), (None, "x")]
+    docs = documents(spark, rows, "fingerprint", "digest")
     found = {doc_id: row.class_id for doc_id, row in by_id(edit_classes(docs)).items()}
     assert found == {1: 1, 2: 1, 3: 3, 4: 3, 5: 5, 6: 5}
     blank = docs.where("doc_id < 3").select(as_hex(fingerprint("text"))).distinct().collect()

@@ -33,7 +33,8 @@ def test_a_corpus_gets_the_classes_and_links_of_all_pairs(spark, medium_data):
 @pytest.mark.usefixtures("no_broadcasts")
 def test_crowds_and_chains_that_span_many_blocks_lose_no_link(spark):
     chance = random.Random(1)
-    crowd = [reworded(prose(1), *chance.sample(range(120), chance.randint(1, 3))) for _ in range(150)]
+    edits = (chance.sample(range(120), chance.randint(1, 3)) for _ in range(150))
+    crowd = [reworded(prose(1), *places) for places in edits]
     chain = [reworded(prose(2, 200), *range(0, 18 * n, 6)) for n in range(11)]
     sharing = [f"{prose(3, 60)} {prose(100 + n, n)}" for n in range(60)]
     at_threshold = [prose(4, 54), prose(4, 44), prose(5, 54), prose(5, 43)]
@@ -41,6 +42,8 @@ def test_crowds_and_chains_that_span_many_blocks_lose_no_link(spark):
     chance.shuffle(texts)
     found = jaccard_classes(documents(spark, texts), block_bytes=60_000)
     assert_as_by_all_pairs(found, dict(enumerate(texts)))
+    uncounted = jaccard_classes(documents(spark, texts), count_links=False, block_bytes=60_000)
+    assert by_id(uncounted) == by_id(found.drop("n_links"))
 
 
 @pytest.mark.parametrize("target", [0.7, 0.9, 0.99])
@@ -53,7 +56,8 @@ def test_prefixes_shorten_until_pairs_at_the_threshold_reach_the_target_recall(t
         for first in range(0, len(paths), forest.path_bytes)
     )
     tries = pa.record_batch(list(zip(*leaves)), names=["path", "pair"])
-    climbed = [leaf for at in range(0, len(tries), 99) for leaf in forest.ascend(tries[at : at + 99]).to_pylist()]
+    batches = (tries[at : at + 99] for at in range(0, len(tries), 99))
+    climbed = [leaf for batch in batches for leaf in forest.ascend(batch).to_pylist()]
     nodes = Counter((leaf["pair"], leaf["path"][: 1 + 2 * leaf["prefix"]]) for leaf in climbed)
     recall = len({pair for (pair, _), count in nodes.items() if count == 2}) / 1000
     (prefix,) = {leaf["prefix"] for leaf in climbed}
