@@ -5,17 +5,19 @@ Each stage takes the session, the documents that the stage before it kept, and t
 nulls in any column, empty and very long texts, repeated rows, extra columns and an empty table.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbflow.llm.decontamination import drop_contaminated, find_overlaps
 from kerbflow.llm.documents import read_table
 from kerbflow.llm.jaccard_join import drop_near_duplicates, jaccard_classes
-from kerbflow.llm.line_dedup import drop_recurring_lines
+from kerbflow.llm.line_dedup import TemplateTree, drop_recurring_lines
 from kerbflow.llm.quality import drop_rejected
 from kerbflow.llm.queries import rate_documents
 from kerbflow.llm.tokenizer import Tokenizer
-from kerbflow.session import scratch_folder
+from kerbflow.session import build_session, scratch_folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,9 +32,11 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop lines of recurring templates from all but the first text that holds them.
 
+    What only near copies share is left for the next stage, which would not recognise their stumps.
     Every row stays, even if no line does. Null texts stay null, and copies stay copies.
     """
-    return drop_recurring_lines(docs, keep_first=True, report=None)
+    tree = TemplateTree(min_length_ratio=1.5)
+    return drop_recurring_lines(docs, tree, keep_first=True, report=None)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,7 +44,7 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Null and empty texts are copies of each other. Rows without an id are in no class, and stay.
     """
-    return drop_near_duplicates(docs, jaccard_classes(docs))
+    return drop_near_duplicates(docs, jaccard_classes(docs, count_links=False))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -78,3 +82,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}.parquet")
         docs = read_table(spark, folder, name)
     return docs
+
+
+def main() -> None:
+    parser = ArgumentParser(description=__doc__)
+    parser.add_argument("data", help="folder with the tables documents, labels and benchmark")
+    parser.add_argument("output", help="new folder that receives the tokens as Parquet")
+    args = parser.parse_args()
+    run(build_session(), args.data).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
