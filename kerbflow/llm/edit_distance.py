@@ -3,14 +3,17 @@
 from collections.abc import Sequence
 
 import numpy as np
+import pandas as pd
 from numpy.lib.stride_tricks import sliding_window_view
 
-from kerbflow.llm.words import bounds_of
+from kerbflow.llm.words import bounds_of, owners_of, ranges
 
 # Most runs of equal characters end at once, so they are followed in ever longer strides.
 _STRIDES = (4, 256)
 _TRIGRAM_BINS = 1024
 _CELLS_AT_ONCE = 1 << 19
+# One step over bit vectors costs as much in overhead as this many words in it.
+_STEP_OVERHEAD = 2000
 
 
 def code_points(text: str) -> np.ndarray:
@@ -23,12 +26,15 @@ class EditComparer:
     def __init__(self, texts: Sequence[str]):
         spelt = [code_points(text) for text in texts]
         self.lengths = np.array([len(text) for text in spelt], np.int64)
-        self._starts = bounds_of(self.lengths + 1)
+        self._starts = bounds_of(self.lengths + 1) + 1
         self._trigrams = np.array([_trigram_counts(text) for text in spelt], np.int32)
         # Each text has an end mark of its own, which stops every run of equal characters.
         marked = [np.append(text, np.int32(-1 - number)) for number, text in enumerate(spelt)]
-        self._characters = np.concatenate([*marked, np.zeros(_STRIDES[-1], np.int32)])
-        self._ahead = sliding_window_view(self._characters, _STRIDES[-1])
+        self._characters = np.concatenate([marked[-1][-1:], *marked])
+        self._forwards, self._backwards = (
+            sliding_window_view(np.pad(self._characters[::way], (0, _STRIDES[-1])), _STRIDES[-1])
+            for way in (1, -1)
+        )
 
     def within(self, ones: np.ndarray, others: np.ndarray, limits: np.ndarray) -> np.ndarray:
         """For pairs of different text numbers, whether their distance is at most their limit.
@@ -43,9 +49,21 @@ class EditComparer:
             unshared = np.abs(surplus).sum(axis=1) + np.abs(surplus.sum(axis=1))
             longer_by = np.abs(self.lengths[ones[some]] - self.lengths[others[some]])
             some = some[(unshared <= 6 * limits[some]) & (longer_by <= limits[some])]
-            is_within[some] = self._follow_diagonals(ones[some], others[some], limits[some])
+            if len(some):
+                is_within[some] = self._decide(ones[some], others[some], limits[some])
         return is_within
 
+    def _decide(self, ones: np.ndarray, others: np.ndarray, limits: np.ndarray) -> np.ndarray:
+        """Both ways are exact. Bit vectors are much cheaper for long texts that share both ends."""
+        starts, sizes = self._starts[[ones, others]], self.lengths[[ones, others]]
+        prefixes = _equal_runs(self._forwards, *starts)
+        suffixes = _equal_runs(self._backwards, *(len(self._characters) - starts - sizes))
+        middles = sizes - np.minimum(prefixes + suffixes, sizes.min(axis=0))
+        height, width = middles.max(axis=1)
+        if width * (len(ones) * height // 64 + _STEP_OVERHEAD) < (limits**2).sum():
+            return _distances(self._characters, starts + prefixes, middles) <= limits
+        return self._follow_diagonals(ones, others, limits)
+
     def _follow_diagonals(self, ones: np.ndarray, others: np.ndarray, limits: np.ndarray):
         """Each pass allows one more edit and finds how far every diagonal of every pair's table
         then gets (Ukkonen, 1985), so near copies are cheap however long they are.
@@ -64,7 +82,7 @@ class EditComparer:
             rows = np.maximum(np.maximum(around[:, 1:-1], around[:, 2:]) + 1, around[:, :-2])
             rows = np.minimum(rows, np.minimum(height, width - diagonals))
             here, there = top + np.maximum(rows, 0), left + np.maximum(rows + diagonals, 0)
-            runs = self._equal_runs(here.ravel(), there.ravel())
+            runs = _equal_runs(self._forwards, here.ravel(), there.ravel())
             around[:, 1:-1] = rows + runs.reshape(rows.shape)
 
             arrived = reached[np.arange(len(reached)), centre + goal[:, 0]] == height[:, 0]
@@ -74,17 +92,55 @@ class EditComparer:
             edits += 1
         return is_within
 
-    def _equal_runs(self, here: np.ndarray, there: np.ndarray) -> np.ndarray:
-        """How many characters agree from each two places on."""
-        runs = (self._characters[here] == self._characters[there]).astype(np.int64)
-        going, strides = runs.nonzero()[0], iter(_STRIDES)
-        while len(going):
-            ahead, done = self._ahead[:, : next(strides, _STRIDES[-1])], runs[going]
-            differs = ahead[here[going] + done] != ahead[there[going] + done]
-            stops = differs.any(axis=1)
-            runs[going] += np.where(stops, differs.argmax(axis=1), ahead.shape[1])
-            going = going[~stops]
-        return runs
+
+def _equal_runs(windows: np.ndarray, here: np.ndarray, there: np.ndarray) -> np.ndarray:
+    """How many characters agree from each two places on."""
+    runs = (windows[:, 0][here] == windows[:, 0][there]).astype(np.int64)
+    going, strides = runs.nonzero()[0], iter(_STRIDES)
+    while len(going):
+        ahead, done = windows[:, : next(strides, _STRIDES[-1])], runs[going]
+        differs = ahead[here[going] + done] != ahead[there[going] + done]
+        stops = differs.any(axis=1)
+        runs[going] += np.where(stops, differs.argmax(axis=1), ahead.shape[1])
+        going = going[~stops]
+    return runs
+
+
+def _distances(characters: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The edit distance of each pair of stretches, by bit vectors (Myers, 1999).
+
+    A column of the table is kept as the rows where it rises and falls, 64 to a word. Each word runs
+    one column behind the word above it, so that all words of all pairs take a step together.
+    """
+    (heights, widths), pairs = sizes, np.arange(sizes.shape[1])
+    codes, alphabet = pd.factorize(characters[ranges(starts.ravel(), sizes.ravel())])
+    down, across = np.split(codes + 1, [heights.sum()])
+    words, letters = heights.max() // 64 + 1, len(alphabet) + 1
+
+    tables = np.arange(words * len(pairs)).reshape(words, -1) * letters
+    rows = ranges(np.zeros_like(pairs), heights)
+    matches = np.zeros(tables.size * letters, np.uint64)
+    cells = tables[rows >> 6, owners_of(bounds_of(heights))] + down
+    np.add.at(matches, cells, np.uint64(1) << (rows & 63).astype(np.uint64))
+    columns = np.zeros((widths.max() + 2 * words, len(pairs)), np.int64)
+    columns[ranges(np.full_like(pairs, words), widths), owners_of(bounds_of(widths))] = across
+
+    rises = np.full(tables.shape, ~np.uint64(0))
+    falls, carried_gain, carried_loss = (np.zeros_like(rises) for _ in range(3))
+    carried_gain[0] = 1
+    last_word, last_bit = np.divmod(np.maximum(heights - 1, 0), 64)
+    bottom, distances = last_word * len(pairs) + pairs, heights.copy()
+    for step in range(widths.max() + words - 1):
+        equal = matches.take(tables + columns[step + words : step : -1])
+        steady, equal = equal | falls, equal | carried_loss
+        level = (((equal & rises) + rises) ^ rises) | equal
+        gains, losses = falls | ~(level | rises), rises & level
+        gain, loss = (each.take(bottom).view(np.int64) >> last_bit & 1 for each in (gains, losses))
+        distances += (gain - loss) * (step - last_word < widths)
+        lower_gains = gains << 1 | carried_gain
+        rises, falls = losses << 1 | carried_loss | ~(steady | lower_gains), lower_gains & steady
+        carried_gain[1:], carried_loss[1:] = gains[:-1] >> 63, losses[:-1] >> 63
+    return np.where(heights > 0, distances, widths)
 
 
 def _trigram_counts(text: np.ndarray) -> np.ndarray:

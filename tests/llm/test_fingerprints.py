@@ -40,6 +40,16 @@ def test_edit_limits_are_decided_exactly(texts, shared):
     assert [comparer.within(*np.array([case]).T)[0] for case in cases[:11]] == expected[:11]
 
 
+def test_long_texts_that_differ_only_in_the_middle_are_measured_exactly():
+    middles = ["", *(prose(n, 4 * n) for n in range(1, 12))]
+    comparer = EditComparer([f"{prose(20)}{middle}{'on and ' * 500}" for middle in middles])
+    pairs = permutations(range(len(middles)), 2)
+    cases = [(one, other, distance(middles[one], middles[other])) for one, other in pairs]
+    ones, others, distances = np.array(cases).T
+    assert comparer.within(ones, others, distances).all()
+    assert not comparer.within(ones, others, distances - 1).any()
+
+
 def test_a_fingerprint_does_not_depend_on_the_rest_of_its_batch():
     texts = ["", "a", prose(1, 500), prose(2, 7), "\x00é\U0001f6f4" * 99]
     embedding = EditEmbedding()
