@@ -22,8 +22,9 @@ def data_dir(tmp_path):
 def test_each_stage_takes_effect_and_odd_rows_pass_through(spark, data_dir):
     junk = [(n, reworded(prose(n), *range(120), mark="$$$")) for n in range(20)]
     clean = [(n, prose(n, 20 * (n - 19))) for n in range(20, 59)] + [(59, prose(59, 30_000))]
-    with_banner = [(n, f"{BANNER}\n{prose(n)}") for n in range(60, 66)]
-    copies = [clean[5], (70, clean[9][1]), (71, reworded(clean[9][1], 7))]
+    bodies = [(n, prose(n, 50 * (n - 59))) for n in range(60, 66)]
+    with_banner = [(n, f"{BANNER}\n{body}") for n, body in bodies]
+    copies = [clean[5], (69, clean[9][1]), *((n, reworded(clean[9][1], n)) for n in range(70, 78))]
     leaks = [(80, f"{prose(80)} {LEAK}"), (None, f"{LEAK} {prose(81)}")]
     rows = [*junk, *clean, *with_banner, *copies, *leaks, (None, prose(82)), (90, None), (91, "")]
     clashing = ("doc_key", "score", "dropped_lines", "class_id", "spans", "n_tokens")
@@ -31,7 +32,7 @@ def test_each_stage_takes_effect_and_odd_rows_pass_through(spark, data_dir):
 
     result = corpus_pipeline.run(spark, data_dir)
     found = result.withColumn("text", Tokenizer(spark).decode("token_ids").cast("string")).collect()
-    expected = [*clean, with_banner[0], *((n, prose(n)) for n in range(61, 66)), (None, prose(82))]
+    expected = [*clean, with_banner[0], *bodies[1:], (None, prose(82))]
     texts = [(row.doc_id, row.text) for row in found if row.doc_id != 90]
     assert sorted(texts, key=repr) == sorted(expected, key=repr)
     assert all(row[name] == "mine" for row in found for name in clashing[:-1])
