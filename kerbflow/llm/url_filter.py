@@ -20,6 +20,7 @@ from kerbflow.operators.skew import join_lookup
 ALLOW, BLOCK = "allow", "block"
 
 _RULES = "items array<string>, support long, confidence double"
+_TALLIES = ("labelled", "blocked")
 
 
 class ListedRule(NamedTuple):
@@ -71,19 +72,19 @@ def mine_rules(
     labels. Repeated labels count once, those with a null are skipped, and none give no rules.
     """
     known = labels.select("url", "is_blocked").dropna().distinct()
+    tallied = known.selectExpr("url", "1L AS labelled", "bigint(is_blocked) AS blocked")
     examples, sizes = materialize_with(
-        known.withColumn("tokens", tokens_of("url")),
-        all=F.count("*"),
-        blocked=F.count_if("is_blocked"),
+        tallied.withColumn("tokens", tokens_of("url")), labelled=F.count("*")
     )
-    needed = max(min_count, math.ceil(min_support * sizes["all"]), 1)
+    needed = max(min_count, math.ceil(min_support * sizes["labelled"]), 1)
     baskets, mined = materialize_with(_baskets(examples, needed, max_tokens), rows=F.count("*"))
     if mined["rows"] < needed:
         return labels.sparkSession.createDataFrame([], _RULES)
 
     growth = FPGrowth(itemsCol="items", minSupport=(needed - 0.5) / mined["rows"])
     frequent = growth.fit(baskets).freqItemsets.select("items")
-    counted = _matches(examples, frequent).groupBy("items").agg(*_evidence())
+    alike = examples.groupBy("tokens").agg(*(F.sum(name).alias(name) for name in _TALLIES))
+    counted = _matches(alike, frequent).groupBy("items").agg(*_evidence())
     rules = materialize(counted.where(F.col("confidence") >= min_confidence))
 
     nested = _matches(rules.select(F.col("items").alias("tokens")), rules.select("items"))
@@ -121,15 +122,15 @@ def judge_urls(pages: DataFrame, rules: DataFrame, listed: Sequence[ListedRule]
 
 
 def _evidence() -> tuple[Column, Column]:
-    support = F.count_if("is_blocked")
-    return support.alias("support"), (support / F.count("*")).alias("confidence")
+    support = F.sum("blocked")
+    return support.alias("support"), (support / F.sum("labelled")).alias("confidence")
 
 
 def _baskets(examples: DataFrame, needed: int, max_tokens: int) -> DataFrame:
     """The `items` of each blocked URL: its frequent tokens that most often mean a block."""
-    held = examples.select("url", "is_blocked", F.explode("tokens").alias("token"))
+    held = examples.select("url", *_TALLIES, F.explode("tokens").alias("token"))
     frequent = held.groupBy("token").agg(*_evidence()).where(F.col("support") >= needed)
-    rated = join_lookup(held.where("is_blocked"), frequent, ["token"], ["url"])
+    rated = join_lookup(held.where("blocked = 1"), frequent, ["token"], ["url"])
     best_first = F.sort_array(F.collect_list(F.struct("confidence", "support", "token")), asc=False)
     return rated.groupBy("url").agg(F.slice(best_first, 1, max_tokens)["token"].alias("items"))
 
@@ -143,4 +144,4 @@ def _matches(rows: DataFrame, rules: DataFrame) -> DataFrame:
     postings = rules.withColumn("token", F.get("items", 0))
     probes = rows.withColumn("token", F.explode("tokens"))
     met = join_lookup(probes, postings, ["token"], ["tokens"])
-    return met.where(F.forall("items", lambda item: F.array_contains("tokens", item)))
+    return met.where(F.size(F.array_except("items", "tokens")) == 0)
