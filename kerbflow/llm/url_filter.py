@@ -6,7 +6,8 @@ rarely occur in allowed ones become rules, and an inverted index matches them.
 
 import math
 import string
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.ml.fpm import FPGrowth
@@ -67,9 +68,10 @@ def mine_rules(
     of all labelled ones. Of the labelled URLs that hold them, the share `confidence` is blocked.
     Rules that only add tokens to another rule are pruned.
 
-    A URL of `n` frequent tokens has `2 ** n` combinations, so each proposes only those of its
-    `max_tokens` most telling ones. Support and confidence are then counted on all tokens of all
-    labels. Repeated labels count once, those with a null are skipped, and none give no rules.
+    FP-growth lists all `2 ** n` combinations of `n` tokens that are frequent together. URLs with
+    more than `max_tokens` frequent ones are therefore searched token by token instead, which finds
+    the same rules. Repeated labels count once, those with a null are skipped, and none give no
+    rules.
     """
     known = labels.select("url", "is_blocked").dropna().distinct()
     tallied = known.selectExpr("url", "1L AS labelled", "bigint(is_blocked) AS blocked")
@@ -77,15 +79,26 @@ def mine_rules(
         tallied.withColumn("tokens", tokens_of("url")), labelled=F.count("*")
     )
     needed = max(min_count, math.ceil(min_support * sizes["labelled"]), 1)
-    baskets, mined = materialize_with(_baskets(examples, needed, max_tokens), rows=F.count("*"))
-    if mined["rows"] < needed:
+    is_short = F.size("items") <= max_tokens
+    baskets, held = materialize_with(
+        _baskets(examples, needed), rows=F.count("*"), short=F.count_if(is_short)
+    )
+    if held["rows"] < needed:
         return labels.sparkSession.createDataFrame([], _RULES)
 
-    growth = FPGrowth(itemsCol="items", minSupport=(needed - 0.5) / mined["rows"])
-    frequent = growth.fit(baskets).freqItemsets.select("items")
     alike = examples.groupBy("tokens").agg(*(F.sum(name).alias(name) for name in _TALLIES))
-    counted = _matches(alike, frequent).groupBy("items").agg(*_evidence())
-    rules = materialize(counted.where(F.col("confidence") >= min_confidence))
+    rated = []
+    if held["short"] >= needed:
+        growth = FPGrowth(itemsCol="items", minSupport=(needed - 0.5) / held["short"])
+        frequent = growth.fit(baskets.where(is_short)).freqItemsets.select("items")
+        rated.append(_matches(alike, frequent).groupBy("items").agg(*_evidence()))
+    if held["short"] < held["rows"]:
+        rated.extend(_grow(baskets.where(~is_short), materialize(alike), needed, min_confidence))
+    sure = reduce(lambda a, b: a.union(b), rated).where(F.col("confidence") >= min_confidence)
+    spellings = sure.groupBy(F.sort_array("items"), "support", "confidence")
+    rules = materialize(
+        spellings.agg(F.min("items").alias("items")).select("items", "support", "confidence")
+    )
 
     nested = _matches(rules.select(F.col("items").alias("tokens")), rules.select("items"))
     redundant = nested.where("size(items) < size(tokens)").select(F.col("tokens").alias("items"))
@@ -126,19 +139,53 @@ def _evidence() -> tuple[Column, Column]:
     return support.alias("support"), (support / F.sum("labelled")).alias("confidence")
 
 
-def _baskets(examples: DataFrame, needed: int, max_tokens: int) -> DataFrame:
-    """The `items` of each blocked URL: its frequent tokens that most often mean a block."""
+def _baskets(examples: DataFrame, needed: int) -> DataFrame:
+    """The `items` of each blocked URL: its frequent tokens, rarest first."""
     held = examples.select("url", *_TALLIES, F.explode("tokens").alias("token"))
     frequent = held.groupBy("token").agg(*_evidence()).where(F.col("support") >= needed)
     rated = join_lookup(held.where("blocked = 1"), frequent, ["token"], ["url"])
-    best_first = F.sort_array(F.collect_list(F.struct("confidence", "support", "token")), asc=False)
-    return rated.groupBy("url").agg(F.slice(best_first, 1, max_tokens)["token"].alias("items"))
+    rarest_first = F.sort_array(F.collect_list(F.struct("support", "token")))
+    return rated.groupBy("url").agg(rarest_first["token"].alias("items"))
+
+
+def _grow(
+    baskets: DataFrame, alike: DataFrame, needed: int, min_confidence: float
+) -> Iterator[DataFrame]:
+    """Frequent combinations from `baskets`, rated, among them every rule that lies in a basket.
+
+    Each pass appends one token. A combination stops growing once it is rare or sure, or if its last
+    token excluded no URL. It also stops within a basket if the allowed URLs that hold the whole
+    basket, and which no further token can exclude, already keep it from becoming sure.
+    """
+    allowed = F.sum(F.col("labelled") - F.col("blocked")).alias("allowed")
+    whole = _matches(alike, baskets.select("items").distinct()).groupBy("items").agg(allowed)
+    holders = materialize(whole.withColumnRenamed("items", "tokens"))
+    firsts = holders.select(F.explode("tokens").alias("next"))
+    offered = firsts.selectExpr("array(next) AS items", "bigint(NULL) AS seen_before")
+    is_unsure = F.col("confidence") < min_confidence
+    later = "slice(tokens, array_position(tokens, element_at(items, -1)) + 1, size(tokens))"
+    while True:
+        met = _matches(alike, offered.distinct()).groupBy("items", "seen_before")
+        counted = met.agg(*_evidence(), F.sum("labelled").alias("seen"))
+        useful, left = materialize_with(
+            counted.where(F.col("support") >= needed).where("NOT seen <=> seen_before"),
+            unsure=F.count_if(is_unsure),
+        )
+        yield useful.select("items", "support", "confidence")
+        if not left["unsure"]:
+            return
+        offered = (
+            _matches(holders, useful.where(is_unsure))
+            .where(F.expr("support / (support + allowed)") >= min_confidence)
+            .selectExpr("items", "seen", f"explode({later}) AS next")
+            .selectExpr("array_append(items, next) AS items", "seen AS seen_before")
+        )
 
 
 def _matches(rows: DataFrame, rules: DataFrame) -> DataFrame:
     """Each row with each rule whose `items` are all among its `tokens`.
 
-    The index lists a rule under just one of its items, the first, which FP-growth makes the rarest.
+    The index lists a rule under just one of its items, the first, which mining makes the rarest.
     A row thus meets a rule at most once, and common tokens such as `host:com` have short lists.
     """
     postings = rules.withColumn("token", F.get("items", 0))

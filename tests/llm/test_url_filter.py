@@ -26,13 +26,12 @@ def pages(spark, urls):
     return spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
 
 
-@pytest.mark.usefixtures("no_broadcasts")
-def test_rules_equal_those_of_counting_all_combinations_and_hold_on_new_urls(spark):
-    truths = enumerate(invented(800, 1))
-    labelled = [(url, tokens, bad != (n % 50 == 0)) for n, (url, tokens, bad) in truths]
+def mined_as_by_counting(spark, labelled, **options):
+    """The rules for rows of URL, tokens and label, compared with a count of all combinations."""
     seen, blocked = Counter(), Counter()
     for _, tokens, is_blocked in labelled:
-        subsets = [frozenset(each) for size in range(1, 6) for each in combinations(tokens, size)]
+        sizes = range(1, len(tokens) + 1)
+        subsets = [frozenset(each) for size in sizes for each in combinations(tokens, size)]
         seen.update(subsets)
         blocked.update(subsets if is_blocked else [])
     sure = {items for items, count in blocked.items() if count >= 8 and count / seen[items] >= 0.9}
@@ -42,13 +41,40 @@ def test_rules_equal_those_of_counting_all_combinations_and_hold_on_new_urls(spa
         if not any(other < items for other in sure)
     }
     labels = spark.createDataFrame([(url, bad) for url, _, bad in labelled], LABELS)
-    rules = mine_rules(labels, min_support=0.01, min_confidence=0.9)
-    assert {frozenset(row["items"]): row[1:] for row in rules.collect()} == expected
+    rules = mine_rules(labels, min_confidence=0.9, **options)
+    found = [(frozenset(row["items"]), row[1:]) for row in rules.collect()]
+    assert Counter(found) == Counter(expected.items())
+    return rules
+
+
+def noisy_labels():
+    truths = enumerate(invented(800, 1))
+    return [(url, tokens, bad != (n % 50 == 0)) for n, (url, tokens, bad) in truths]
+
 
+@pytest.mark.usefixtures("no_broadcasts")
+def test_rules_equal_those_of_counting_all_combinations_and_hold_on_new_urls(spark):
+    rules = mined_as_by_counting(spark, noisy_labels(), min_support=0.01)
     truth = {url: BLOCK if bad else ALLOW for url, _, bad in invented(300, 2)}
     assert dict(judge_urls(pages(spark, truth), rules).select("url", "verdict").collect()) == truth
 
 
+def test_rules_that_short_and_long_urls_support_together_are_found_once(spark):
+    mined_as_by_counting(spark, noisy_labels(), min_support=0.01, max_tokens=4)
+
+
+def test_a_rule_is_found_among_many_tokens_that_say_nothing(spark):
+    query = "&".join("".join(each) for each in combinations("abcdefghij", 2))
+    paths = {"free-cash": True, "free": False, "cash": False}
+    marks = [
+        (f"http://a/{path}/{n}?{query}", bad or n == 0)
+        for path, bad in paths.items()
+        for n in range(9)
+    ]
+    rules = mine_rules(spark.createDataFrame(marks, LABELS)).collect()
+    assert [(set(row["items"]), row.support) for row in rules] == [({"path:free", "path:cash"}, 9)]
+
+
 def test_the_longest_listed_rule_comes_before_mined_ones(spark):
     listed = [ListedRule(BLOCK, "a.example", "/en/"), ListedRule(ALLOW, "example", "/")]
     expected = {
@@ -71,7 +97,7 @@ def test_odd_rows(spark):
     marks = [(f"{wordy}/{n}", True) for n in range(5)] + [("http://b/", True)] * 9
     labels = spark.createDataFrame([*marks, (None, True), ("http://c/", None), ("", False)], LABELS)
     rules = mine_rules(labels.withColumn("tokens", F.lit(1)), max_tokens=4)
-    assert [(len(row["items"]), row.support) for row in rules.collect()] == [(1, 5)] * 4
+    assert [(len(row["items"]), row.support) for row in rules.collect()] == [(1, 5)] * 1821
 
     rows = [(1, wordy), (1, wordy), (None, "http://b/")]
     table = spark.createDataFrame(rows, "page_id long, url string")
