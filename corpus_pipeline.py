@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from kerbflow.llm.decontamination import drop_contaminated, find_overlaps
 from kerbflow.llm.documents import read_table
-from kerbflow.llm.jaccard_join import drop_near_duplicates, jaccard_classes
-from kerbflow.llm.line_dedup import TemplateTree, drop_recurring_lines
+from kerbflow.llm.jaccard_join import Forest, drop_near_duplicates, jaccard_classes
+from kerbflow.llm.line_dedup import drop_repeats_outside_copies
 from kerbflow.llm.quality import drop_rejected
 from kerbflow.llm.queries import rate_documents
 from kerbflow.llm.tokenizer import Tokenizer
@@ -32,11 +32,10 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop lines of recurring templates from all but the first text that holds them.
 
-    What only near copies share is left for the next stage, which would not recognise their stumps.
+    Its verified near copies keep them for the next stage, which would not recognise their stumps.
     Every row stays, even if no line does. Null texts stay null, and copies stay copies.
     """
-    tree = TemplateTree(min_length_ratio=1.5)
-    return drop_recurring_lines(docs, tree, keep_first=True, report=None)
+    return drop_repeats_outside_copies(docs, Forest.threshold, Forest.shingle_words)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

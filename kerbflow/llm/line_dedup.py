@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from kerbflow.functions.values import let
 from kerbflow.llm.documents import attach, doc_key, with_text
-from kerbflow.operators.checkpoints import materialize
+from kerbflow.llm.shingles import similar_pairs
+from kerbflow.operators.checkpoints import materialize, materialize_with, measured_lookup
 from kerbflow.operators.skew import join_lookup
 
 WILDCARD = "<*>"
@@ -41,16 +42,13 @@ class TemplateTree:
     min_texts: int = 5
     # Shorter lines recur by chance in any prose, and have no template.
     min_tokens: int = 3
-    # The longest text with a template must be so many times the shortest. Near copies are about
-    # equally long, so a ratio above 1 leaves them whole, to be found and dropped as copies.
-    min_length_ratio: float = 1.0
 
 
 def recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
     """The lines with a recurring template: `doc_key`, `line_no` from 0, `template`, `n_texts`.
 
-    `is_first` marks the text with the least id among all that hold the template. A line that
-    resembles several templates is listed for each.
+    `first` is the key with the least id among all that hold the template, and `is_first` marks its
+    text. A line that resembles several templates is listed for each.
     """
     lines = _parse(docs, tree)
     n_texts = F.count_distinct("doc_key.text_hash").alias("n_texts")
@@ -68,15 +66,11 @@ def recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> Dat
     )
 
     uses = join_lookup(lines.drop("line"), members, ["leaf", "line_id"], ["doc_key"])
-    counted = uses.groupBy("leaf", "seed_id").agg(
-        n_texts,
-        F.min("doc_key").alias("first"),
-        (F.max("n_bytes") >= tree.min_length_ratio * F.min("n_bytes")).alias("is_varied"),
-    )
-    recurring = counted.where(recurs & F.col("is_varied")).join(templates, ["leaf", "seed_id"])
-    is_first = F.col("first.text_hash") == F.col("doc_key.text_hash")
+    counted = uses.groupBy("leaf", "seed_id").agg(n_texts, F.min("doc_key").alias("first"))
+    recurring = counted.where(recurs).join(templates, ["leaf", "seed_id"])
+    is_first = (F.col("first.text_hash") == F.col("doc_key.text_hash")).alias("is_first")
     found = join_lookup(uses, recurring, ["leaf", "seed_id"], ["doc_key"])
-    return found.select("doc_key", "line_no", "template", "n_texts", is_first.alias("is_first"))
+    return found.select("doc_key", "line_no", "template", "n_texts", "first", is_first)
 
 
 def drop_recurring_lines(
@@ -95,8 +89,51 @@ def drop_recurring_lines(
     other copy or document. `n_chars` is brought up to date, and other columns pass unchanged.
     """
     found = recurring_lines(docs, tree)
+    return _without_lines(docs, found.where("NOT is_first") if keep_first else found, report)
+
+
+def drop_repeats_outside_copies(
+    docs: DataFrame, threshold: float, shingle_words: int, tree: TemplateTree = TemplateTree()
+) -> DataFrame:
+    """`drop_recurring_lines` with `keep_first`, which also spares the first text's near copies.
+
+    They can then still be recognised and dropped whole. A near copy has an id of its own, and its
+    shingles reach the Jaccard `threshold` with the first text's, both before and after the two lose
+    their other lines. Texts that fall short lose more lines, so this is repeated until none does.
+    """
+    pair = ["one", "other"]
+    repeats = materialize(
+        recurring_lines(docs, tree)
+        .where("NOT is_first")
+        .drop("template", "n_texts", "is_first")
+        .selectExpr("*", "doc_key.text_hash AS one", "first.text_hash AS other")
+    )
+
+    def named_in(pairs: DataFrame) -> DataFrame:
+        named = measured_lookup(pairs.selectExpr("stack(2, one, other) AS text_hash").distinct())
+        texts = docs.select("doc_id", "text", doc_key()["text_hash"].alias("text_hash"))
+        return texts.join(named, "text_hash", "left_semi").dropDuplicates(["text_hash"])
+
+    def verified(pairs: DataFrame, texts: DataFrame) -> tuple[DataFrame, int]:
+        similar = similar_pairs(pairs, texts, threshold, shingle_words)
+        stored, counted = materialize_with(similar, pairs=F.count("*"))
+        return stored, counted["pairs"]
+
+    def outside(copies: DataFrame) -> DataFrame:
+        return join_lookup(repeats, copies, pair, ["doc_key"], "left_anti")
+
+    offered = materialize(repeats.where("doc_key.doc_id != first.doc_id").select(pair).distinct())
+    copies, count = verified(offered, named_in(offered))
+    texts, before = materialize(named_in(copies)), None
+    while count and count != before:
+        before = count
+        copies, count = verified(copies, _without_lines(texts, outside(copies)))
+    return _without_lines(docs, outside(copies))
+
+
+def _without_lines(docs: DataFrame, found: DataFrame, report: str | None = None) -> DataFrame:
     numbers = F.sort_array(F.collect_set("line_no")).alias(_DROPPED)
-    dropped = (found.where("NOT is_first") if keep_first else found).groupBy("doc_key").agg(numbers)
+    dropped = found.groupBy("doc_key").agg(numbers)
 
     def remaining(lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), _DROPPED)
@@ -119,8 +156,8 @@ def _parse(docs: DataFrame, tree: TemplateTree) -> DataFrame:
     text = F.col("text")
     is_untidy = text.contains("\t") | text.contains("\r") | text.contains("  ")
     tidy = F.when(is_untidy, F.regexp_replace(text, r"[ \t\r]+", " ")).otherwise(text)
-    lines = docs.select(doc_key(), F.octet_length(text).alias("n_bytes"), "text").select(
-        "doc_key", "n_bytes", F.posexplode(F.split(tidy, "\n")).alias("line_no", "line")
+    lines = docs.select(doc_key(), "text").select(
+        "doc_key", F.posexplode(F.split(tidy, "\n")).alias("line_no", "line")
     )
     line = F.trim("line")
     spaces = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" ")))

@@ -4,7 +4,7 @@ import pytest
 
 import corpus_pipeline
 from kerbflow.llm.tokenizer import Tokenizer
-from tests.llm.corpus import documents, prose, reworded
+from tests.llm.corpus import by_id, documents, prose, reworded
 
 BANNER = "We use cookies on this site."
 LEAK = prose(500, 30)
@@ -19,10 +19,11 @@ def data_dir(tmp_path):
     return str(tmp_path)
 
 
-def test_each_stage_takes_effect_and_odd_rows_pass_through(spark, data_dir):
+@pytest.mark.parametrize("lengths", [[120] * 6, range(50, 301, 50)], ids=["equal", "varied"])
+def test_each_stage_takes_effect_and_odd_rows_pass_through(spark, data_dir, lengths):
     junk = [(n, reworded(prose(n), *range(120), mark="$$$")) for n in range(20)]
     clean = [(n, prose(n, 20 * (n - 19))) for n in range(20, 59)] + [(59, prose(59, 30_000))]
-    bodies = [(n, prose(n, 50 * (n - 59))) for n in range(60, 66)]
+    bodies = [(n, prose(n, length)) for n, length in enumerate(lengths, 60)]
     with_banner = [(n, f"{BANNER}\n{body}") for n, body in bodies]
     copies = [clean[5], (69, clean[9][1]), *((n, reworded(clean[9][1], n)) for n in range(70, 78))]
     leaks = [(80, f"{prose(80)} {LEAK}"), (None, f"{LEAK} {prose(81)}")]
@@ -39,6 +40,18 @@ def test_each_stage_takes_effect_and_odd_rows_pass_through(spark, data_dir):
     assert all(row.n_tokens == len(row.token_ids) for row in found)
 
 
+def test_only_texts_that_remain_near_copies_keep_a_repeated_line(spark, data_dir):
+    passage, shared = prose(50, 400), prose(51, 12)
+    unrelated = [f"{passage}\n{prose(n)}" for n in range(5)]
+    alike_by_passage = [f"{passage}\n{shared}\n{prose(n, 15)}" for n in range(5, 10)]
+    copies = [f"{prose(52)}\n{reworded(prose(53), n)}" for n in range(10, 16)]
+    docs = documents(spark, [*unrelated, *alike_by_passage, *copies])
+    found = by_id(corpus_pipeline.drop_boilerplate(spark, docs, data_dir))
+    expected = [unrelated[0], *map(prose, range(1, 5)), f"{shared}\n{prose(5, 15)}"]
+    expected += [*(prose(n, 15) for n in range(6, 10)), *copies]
+    assert [found[n].text for n in range(16)] == expected
+
+
 @pytest.mark.parametrize("texts", [[], [None]])
 def test_every_stage_accepts_an_empty_table_and_a_null_text(spark, data_dir, texts):
     docs = documents(spark, texts, "lang")
