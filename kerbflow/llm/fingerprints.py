@@ -4,8 +4,12 @@ A walk reads a text one character per step, and moves on or stays by a coin that
 step and the character (Chakraborty, Goldenberg and Koucký, 2016). All texts share the coins, so two
 walks that an edit has put out of step soon meet again and then stay together. A fingerprint samples
 a few bits of what several such walks read, at steps spread over the whole text.
+
+Many edits keep two walks apart for good, however long the texts are. Candidates for a class
+therefore also come from short chunks that are chosen by their content, wherever they have moved.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import pairwise
@@ -16,16 +20,19 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kerbflow.llm.documents import or_empty
 from kerbflow.llm.edit_distance import EditComparer, code_points
 from kerbflow.llm.linking import BLOCK_BYTES, first_reached, identity_columns, link_documents
-from kerbflow.llm.words import bounds_of, scramble
-from kerbflow.operators.checkpoints import materialize
+from kerbflow.llm.words import bounds_of, ranges, scramble, slices
+from kerbflow.operators.checkpoints import materialize, measured_lookup
 
 # A band is one long: this many samples of four bits.
 BAND_SAMPLES = 12
 
 _END = 0
 _STEPS_AT_ONCE = 128
+# Every band passes over all chunk hashes of a slice; this keeps them in cache.
+_SAMPLED_BYTES = 1 << 17
 
 
 @dataclass(frozen=True)
@@ -99,6 +106,57 @@ class EditEmbedding:
         return read.reshape(sampled.shape)
 
 
+@dataclass(frozen=True)
+class ChunkSampler:
+    """Bands whose chance to agree depends on the share of edits, and not on their number.
+
+    A band joins the chunk with the least hash in each half of a text and the text's rough length.
+    A line that unrelated texts share seldom lies in both halves, so it does not make them meet.
+    """
+
+    n_bands: int = 96
+    chunk_chars: int = 12
+    # Short texts have few chunks, and need smaller ones for some to escape the edits. Each entry is
+    # a length and the size that holds below it. Bands change over one by one, up to twice that.
+    smaller: tuple[tuple[int, int], ...] = ((200, 9), (70, 6), (25, 3))
+    seed: int = 1
+
+    def bands(self, texts: pa.Array) -> pa.Array:
+        """The bands of each text, which depend on no other text."""
+        lengths = pc.utf8_length(texts).to_numpy()[:, None]
+        stagger = np.arange(self.n_bands) / self.n_bands
+        chunks = self._least_chunks(texts, self.chunk_chars)
+        for length, size in self.smaller:
+            if len(short := np.flatnonzero(lengths < 2 * length)):
+                finer = self._least_chunks(texts.take(short), size)
+                chunks[short] = np.where(lengths[short] < length * 2**stagger, finer, chunks[short])
+        rough_length = (np.log2(lengths + 1) * 2 + stagger).astype(np.uint64)
+        bands = scramble(scramble(chunks) + rough_length) >> np.uint64(64 - 4 * BAND_SAMPLES)
+        offsets = np.arange(len(texts) + 1, dtype=np.int32) * self.n_bands
+        return pa.ListArray.from_arrays(offsets, bands.astype(np.int64).ravel())
+
+    def _least_chunks(self, texts: pa.Array, size: int) -> np.ndarray:
+        """For each text and band, the least chunk hashes of its two halves, as one number."""
+        symbols, bounds = _symbols(texts)
+        sizes = np.diff(bounds)
+        firsts = bounds_of(sizes + size)
+        padded = np.full(firsts[-1] + size, _END, np.uint8)
+        padded[ranges(firsts[:-1], sizes)] = symbols
+        hashes = np.zeros(firsts[-1], np.uint64)
+        for place in range(size):
+            hashes *= np.uint64(257)
+            hashes += padded[place : place + len(hashes)]
+
+        counts = np.maximum(sizes - size, 2)
+        values = scramble(scramble(hashes[ranges(firsts[:-1], counts)])).astype(np.uint32) | 1
+        halves = bounds_of(np.column_stack([counts // 2, counts - counts // 2]).ravel())[:-1]
+        random = np.random.default_rng([self.seed, 2])
+        multipliers = random.integers(1 << 32, size=self.n_bands, dtype=np.uint32) | 1
+        least = [np.minimum.reduceat(values * multiplier, halves) for multiplier in multipliers]
+        least = np.array(least, np.uint64).T
+        return least[::2] << np.uint64(32) | least[1::2]
+
+
 def _symbols(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The characters folded to non-zero bytes, an end mark after each text, and their bounds."""
     bounds = bounds_of(pc.utf8_length(texts).to_numpy() + 1)
@@ -146,13 +204,15 @@ def edit_classes(
     fingerprints: DataFrame | None = None,
     max_edit_share: float = 0.1,
     block_bytes: int = BLOCK_BYTES,
+    sampler: ChunkSampler = ChunkSampler(),
 ) -> DataFrame:
     """One row per document: `doc_id`, `class_id` and `original_id`.
 
-    Documents are candidates if a band of their fingerprints is equal, and linked if their exact
-    edit distance is at most `max_edit_share` of the longer text; a tie counts. No link is false.
-    The embedding stretches `k` edits to about `k * k` steps, so it finds nine in ten pairs or
-    more up to a third of the square root of their length in edits, and fewer beyond.
+    Documents are candidates if a band of their fingerprints or of their chunks is equal, and linked
+    if their exact edit distance is at most `max_edit_share` of the longer text; a tie counts. No
+    link is false. At any length, the default `sampler` finds nine in ten pairs or more that have a
+    tenth of their characters edited at random, and nearly all with fewer or clustered edits. Edits
+    so evenly spaced that they leave no chunk whole can hide a pair.
 
     `fingerprints` may be a stored table of `identity_columns` and `fingerprint`. A null text counts
     as empty. Rows with one integer id are one document, rows without are left out, and other
@@ -161,15 +221,29 @@ def edit_classes(
     if fingerprints is None:
         sketch = fingerprint("text").alias("fingerprint")
         fingerprints = materialize(docs.select(*identity_columns(), sketch))
+    buckets = partial(_candidate_buckets, docs, sampler)
     verify = partial(_spanning_links, max_edit_share)
     return link_documents(
-        docs, fingerprints, _band_buckets, verify, count_links=False, block_bytes=block_bytes
+        docs, fingerprints, buckets, verify, count_links=False, block_bytes=block_bytes
     )
 
 
-def _band_buckets(fingerprints: DataFrame) -> DataFrame:
-    bands = fingerprints.selectExpr("doc_id", "n_bytes", "posexplode(fingerprint) AS (at, band)")
-    bucket = F.shiftleft(F.col("at").cast("long"), 4 * BAND_SAMPLES) + F.col("band")
+def _candidate_buckets(docs: DataFrame, sampler: ChunkSampler, originals: DataFrame) -> DataFrame:
+    @F.arrow_udf("array<long>")
+    def sample(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return map(sampler.bands, slices(batches, _SAMPLED_BYTES))
+
+    texts = docs.select(F.col("doc_id").cast("long"), or_empty().alias("text"))
+    texts = texts.join(measured_lookup(originals.select("doc_id")), "doc_id", "left_semi")
+    n_bytes = F.octet_length("text").alias("n_bytes")
+    sampled = materialize(texts.select("doc_id", n_bytes, sample("text").alias("chunks")))
+    by_walks = _band_buckets(originals, "fingerprint", first=sampler.n_bands)
+    return _band_buckets(sampled, "chunks", first=0).union(by_walks)
+
+
+def _band_buckets(sketches: DataFrame, column: str, first: int) -> DataFrame:
+    bands = sketches.select("doc_id", "n_bytes", F.posexplode(column).alias("at", "band"))
+    bucket = F.shiftleft(F.col("at").cast("long") + first, 4 * BAND_SAMPLES) + F.col("band")
     return bands.select("doc_id", "n_bytes", bucket.alias("bucket"))
 
 

@@ -10,7 +10,14 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from kerbflow.llm.edit_distance import EditComparer
-from kerbflow.llm.fingerprints import EditEmbedding, as_hex, edit_classes, fingerprint, likeness
+from kerbflow.llm.fingerprints import (
+    ChunkSampler,
+    EditEmbedding,
+    as_hex,
+    edit_classes,
+    fingerprint,
+    likeness,
+)
 from tests.llm.corpus import by_id, documents, prose
 
 
@@ -85,6 +92,22 @@ def test_banding_finds_mistyped_copies_and_verification_rejects_mere_likeness(sp
     assert all(found[n].class_id == 0 for n in range(300, 380))
 
 
+def test_copies_at_the_edit_limit_are_found_at_any_length(spark):
+    chance, lengths = random.Random(1), [40, 300, 1500, 6000]
+    texts = [prose(n, 1200)[: lengths[n // 30]] for n in range(120)]
+    texts += [mistyped(text, len(text) // 10, chance) for text in texts]
+    found = by_id(edit_classes(documents(spark, texts)))
+    assert all(found[n].class_id == n for n in range(120))
+    for first in range(0, 120, 30):
+        assert mean(found[n + 120].class_id == n for n in range(first, first + 30)) >= 0.9
+
+
+def test_chunk_bands_do_not_depend_on_the_rest_of_their_batch():
+    texts = ["", "a", prose(1, 500), prose(2, 7), prose(3, 20), "\x00é\U0001f6f4" * 99]
+    alone = [ChunkSampler().bands(pa.array([text]))[0].as_py() for text in texts]
+    assert ChunkSampler().bands(pa.array(texts)).to_pylist() == alone
+
+
 def test_odd_rows(spark):
     long = prose(1, 20_000)
     rows = [(1, None), (2, ""), (3, "0123456789"), (3, "0123456789"), (4, "012345678x")]
