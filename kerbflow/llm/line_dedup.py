@@ -40,6 +40,11 @@ class TemplateTree:
     parts: int = 8
     # Different texts that must hold a template. Exact copies of a document count once.
     min_texts: int = 5
+    # A passage has so many tokens or, as in scripts without blanks, so many bytes. It cannot recur
+    # by chance, so fewer texts are enough if they hold it word for word, but for its numbers.
+    passage_tokens: int = 20
+    passage_bytes: int = 200
+    min_passage_texts: int = 2
     # Shorter lines recur by chance in any prose, and have no template.
     min_tokens: int = 3
 
@@ -52,24 +57,32 @@ def recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> Dat
     """
     lines = _parse(docs, tree)
     n_texts = F.count_distinct("doc_key.text_hash").alias("n_texts")
-    recurs = F.col("n_texts") >= tree.min_texts
-    busy = lines.groupBy("leaf").agg(n_texts).where(recurs).select("leaf")
-    lines = join_lookup(lines, busy, ["leaf"], ["doc_key"]).withColumn("line", _masked("line"))
+    needed, first = F.min("needed").alias("needed"), F.min("doc_key").alias("first")
+    recurs = F.col("n_texts") >= F.col("needed")
+    busy = lines.groupBy("leaf").agg(n_texts, needed).where(recurs).select("leaf")
+    lines = _mask_fields(join_lookup(lines, busy, ["leaf"], ["doc_key"]), tree)
     lines = materialize(lines.withColumn("line_id", F.xxhash64("line")))
 
-    variants = materialize(lines.groupBy("leaf", "line_id", "line").agg(n_texts))
+    variants = materialize(lines.groupBy("leaf", "line_id", "line").agg(n_texts, needed, first))
     followers = materialize(_follow_seeds(variants, tree))
-    alone = variants.where(recurs).selectExpr("leaf", "line_id AS seed_id", "line AS seed")
+    alone = variants.where(recurs).withColumnsRenamed({"line_id": "seed_id", "line": "seed"})
     templates = materialize(_generalise(followers.unionByName(alone, allowMissingColumns=True)))
     members = followers.select("leaf", "line_id", "seed_id").union(
         templates.select("leaf", "seed_id", "seed_id")
     )
 
     uses = join_lookup(lines.drop("line"), members, ["leaf", "line_id"], ["doc_key"])
-    counted = uses.groupBy("leaf", "seed_id").agg(n_texts, F.min("doc_key").alias("first"))
-    recurring = counted.where(recurs).join(templates, ["leaf", "seed_id"])
+    counted = uses.groupBy("leaf", "seed_id").agg(n_texts, first)
+    enough = counted.where(F.col("n_texts") >= tree.min_texts)
+    common = materialize(enough.join(templates, ["leaf", "seed_id"]))
+    # A passage whose template is not common recurs by itself, without the lines that resemble it.
+    passages = alone.join(common, ["leaf", "seed_id"], "left_anti").selectExpr(
+        "leaf", "seed_id", "n_texts", "first", "seed AS template", "true AS is_alone"
+    )
+    recurring = common.withColumn("is_alone", F.lit(False)).unionByName(passages)
     is_first = (F.col("first.text_hash") == F.col("doc_key.text_hash")).alias("is_first")
     found = join_lookup(uses, recurring, ["leaf", "seed_id"], ["doc_key"])
+    found = found.where("line_id = seed_id OR NOT is_alone")
     return found.select("doc_key", "line_no", "template", "n_texts", "first", is_first)
 
 
@@ -151,8 +164,16 @@ def _masked(line: Column | str) -> Column:
     return F.regexp_replace(line, _TOKEN_WITH_DIGIT, WILDCARD)
 
 
+def _n_tokens(line: Column) -> Column:
+    return F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" "))) + 1
+
+
+def _is_passage(line: Column, tree: TemplateTree) -> Column:
+    return (F.octet_length(line) >= tree.passage_bytes) | (_n_tokens(line) >= tree.passage_tokens)
+
+
 def _parse(docs: DataFrame, tree: TemplateTree) -> DataFrame:
-    """Each `line` with single spaces between its tokens, and its `leaf`."""
+    """Each `line` with single spaces between its tokens, its `leaf`, and the texts `needed`."""
     text = F.col("text")
     is_untidy = text.contains("\t") | text.contains("\r") | text.contains("  ")
     tidy = F.when(is_untidy, F.regexp_replace(text, r"[ \t\r]+", " ")).otherwise(text)
@@ -160,10 +181,29 @@ def _parse(docs: DataFrame, tree: TemplateTree) -> DataFrame:
         "doc_key", F.posexplode(F.split(tidy, "\n")).alias("line_no", "line")
     )
     line = F.trim("line")
-    spaces = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" ")))
-    leaf = F.xxhash64(spaces, _masked(F.substring_index(line, " ", tree.depth)))
+    leaf = F.xxhash64(_n_tokens(line), _masked(F.substring_index(line, " ", tree.depth)))
     is_long_enough = F.substring_index(line, " ", tree.min_tokens - 1) != line
-    return lines.where(is_long_enough).withColumns({"line": line, "leaf": leaf})
+    needed = F.least(F.when(_is_passage(line, tree), tree.min_passage_texts), F.lit(tree.min_texts))
+    return lines.where(is_long_enough).withColumns({"line": line, "leaf": leaf, "needed": needed})
+
+
+def _mask_fields(lines: DataFrame, tree: TemplateTree) -> DataFrame:
+    """The `lines` with wildcards for their numbers.
+
+    Without them, a passage such as a row of figures may say too little to be one. It is then an
+    ordinary line, and is also listed as it stands, in a leaf of its own.
+    """
+    line, masked, needed = F.col("line"), F.col("masked"), F.col("needed")
+    wording = F.rtrim(F.replace(F.concat(masked, F.lit(" ")), F.lit(f"{WILDCARD} ")))
+    is_figures = _is_passage(line, tree) & ~_is_passage(wording, tree)
+
+    def form(leaf: Column, line: Column, needed: Column) -> Column:
+        return F.struct(leaf.alias("leaf"), line.alias("line"), needed.alias("needed"))
+
+    ordinary = form(F.col("leaf"), masked, F.lit(tree.min_texts))
+    both = F.array(ordinary, form(F.xxhash64(line), line, needed))
+    forms = F.when(is_figures, both).otherwise(F.array(form(F.col("leaf"), masked, needed)))
+    return lines.withColumn("masked", _masked(line)).select("doc_key", "line_no", F.inline(forms))
 
 
 def _follow_seeds(variants: DataFrame, tree: TemplateTree) -> DataFrame:

@@ -4,7 +4,7 @@ import pytest
 
 from kerbflow.llm.line_dedup import drop_recurring_lines, recurring_lines
 from kerbflow.llm.queries import documents_without_boilerplate
-from tests.llm.corpus import by_id, documents, prose, stored
+from tests.llm.corpus import by_id, documents, prose, reworded, stored
 
 BANNER = "We use cookies on this site"
 # The names and log lines are made up for the tests.
@@ -44,6 +44,17 @@ def test_only_templates_in_enough_different_texts_go(spark, keep_first):
     assert found[1].dropped_lines == [0, 4]
 
 
+def test_a_passage_recurs_from_two_different_texts_on(spark):
+    figures, other_figures = (" ".join(map(str, range(n, n + 60))) for n in (0, 1))
+    passages = [prose(50, 60), prose(51, 20), figures]
+    lines = [reworded(passages[0], 30), *passages, *passages, other_figures, *[prose(52, 19)] * 2]
+    texts = [f"{prose(n)}\n{line}" for n, line in enumerate(lines)]
+    found = recurring_lines(documents(spark, texts)).collect()
+    assert sorted((row.doc_key.doc_id, row.line_no, row.is_first) for row in found) == [
+        (n, 1, n < 4) for n in range(1, 7)
+    ]
+
+
 def test_in_a_corpus_repeated_lines_go_and_nearly_all_unique_ones_stay(spark, medium_data):
     docs = stored(medium_data, "documents")
     different = {doc["text"] for doc in docs}
@@ -54,6 +65,7 @@ def test_in_a_corpus_repeated_lines_go_and_nearly_all_unique_ones_stay(spark, me
         kept = [line for at, line in enumerate(lines) if at not in row.dropped_lines]
         assert (row.text, row.n_chars) == ("\n".join(kept), len("\n".join(kept)))
         assert not any(texts[line] >= 5 and len(line.split()) >= 3 for line in kept)
+        assert not any(texts[line] >= 2 and len(line.split()) >= 20 for line in kept)
         lost += sum(texts[lines[at]] == 1 for at in row.dropped_lines)
     assert lost < 0.01 * len(texts)
 
