@@ -28,7 +28,8 @@ _DROPPED = "kerbflow_dropped_lines"
 class TemplateTree:
     """How lines are parsed, and when a template counts as recurring.
 
-    Tokens are separated by blanks, and one with a digit is always a variable field.
+    Tokens are separated by blanks, and one with a digit is a variable field. That would leave next
+    to nothing of a line of up to `short_tokens`, so there only the digits vary, if it has letters.
     """
 
     # Leading tokens that, with the number of tokens, choose a leaf.
@@ -45,8 +46,10 @@ class TemplateTree:
     passage_tokens: int = 20
     passage_bytes: int = 200
     min_passage_texts: int = 2
-    # Shorter lines recur by chance in any prose, and have no template.
-    min_tokens: int = 3
+    # Lines within both of these sizes recur by chance in any prose, so more texts must hold them.
+    short_tokens: int = 2
+    short_bytes: int = 24
+    min_short_texts: int = 10
 
 
 def recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
@@ -168,6 +171,10 @@ def _n_tokens(line: Column) -> Column:
     return F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" "))) + 1
 
 
+def _has_few_tokens(line: Column, tree: TemplateTree) -> Column:
+    return F.substring_index(line, " ", tree.short_tokens) == line
+
+
 def _is_passage(line: Column, tree: TemplateTree) -> Column:
     return (F.octet_length(line) >= tree.passage_bytes) | (_n_tokens(line) >= tree.passage_tokens)
 
@@ -182,9 +189,13 @@ def _parse(docs: DataFrame, tree: TemplateTree) -> DataFrame:
     )
     line = F.trim("line")
     leaf = F.xxhash64(_n_tokens(line), _masked(F.substring_index(line, " ", tree.depth)))
-    is_long_enough = F.substring_index(line, " ", tree.min_tokens - 1) != line
-    needed = F.least(F.when(_is_passage(line, tree), tree.min_passage_texts), F.lit(tree.min_texts))
-    return lines.where(is_long_enough).withColumns({"line": line, "leaf": leaf, "needed": needed})
+    is_short = (F.octet_length(line) <= tree.short_bytes) & _has_few_tokens(line, tree)
+    needed = (
+        F.when(_is_passage(line, tree), min(tree.min_passage_texts, tree.min_texts))
+        .when(is_short, max(tree.min_short_texts, tree.min_texts))
+        .otherwise(tree.min_texts)
+    )
+    return lines.where(line != "").withColumns({"line": line, "leaf": leaf, "needed": needed})
 
 
 def _mask_fields(lines: DataFrame, tree: TemplateTree) -> DataFrame:
@@ -203,7 +214,12 @@ def _mask_fields(lines: DataFrame, tree: TemplateTree) -> DataFrame:
     ordinary = form(F.col("leaf"), masked, F.lit(tree.min_texts))
     both = F.array(ordinary, form(F.xxhash64(line), line, needed))
     forms = F.when(is_figures, both).otherwise(F.array(form(F.col("leaf"), masked, needed)))
-    return lines.withColumn("masked", _masked(line)).select("doc_key", "line_no", F.inline(forms))
+    fields = (
+        F.when(~_has_few_tokens(line, tree), _masked(line))
+        .when(line.rlike(r"\p{L}"), F.regexp_replace(line, r"\d+", WILDCARD))
+        .otherwise(line)
+    )
+    return lines.withColumn("masked", fields).select("doc_key", "line_no", F.inline(forms))
 
 
 def _follow_seeds(variants: DataFrame, tree: TemplateTree) -> DataFrame:

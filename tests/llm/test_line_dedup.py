@@ -55,6 +55,21 @@ def test_a_passage_recurs_from_two_different_texts_on(spark):
     ]
 
 
+def test_lines_of_one_or_two_tokens_recur_too(spark):
+    # The addresses and the Japanese lines are made up for the test.
+    def page(n):
+        going = ["Advertisement", "Read more", f"Page {n}"]
+        going += ["https://news.example/subscribe", "このサイトはクッキーを使用します"] * (n < 5)
+        going += ["長い文章です。" * 12] * (n < 2)
+        staying = [prose(n), "", " ", str(n), f"https://{'abcdefghij'[n]}.example/2025"]
+        return going, staying + ["Yes."] * (n < 9)
+
+    pages = [page(n) for n in range(10)]
+    texts = ["\n".join(going + staying) for going, staying in pages]
+    found = by_id(drop_recurring_lines(documents(spark, texts)))
+    assert [found[n].text.split("\n") for n in range(10)] == [staying for _, staying in pages]
+
+
 def test_in_a_corpus_repeated_lines_go_and_nearly_all_unique_ones_stay(spark, medium_data):
     docs = stored(medium_data, "documents")
     different = {doc["text"] for doc in docs}
@@ -66,6 +81,7 @@ def test_in_a_corpus_repeated_lines_go_and_nearly_all_unique_ones_stay(spark, me
         assert (row.text, row.n_chars) == ("\n".join(kept), len("\n".join(kept)))
         assert not any(texts[line] >= 5 and len(line.split()) >= 3 for line in kept)
         assert not any(texts[line] >= 2 and len(line.split()) >= 20 for line in kept)
+        assert not any(texts[line] >= 10 and line.strip() for line in kept)
         lost += sum(texts[lines[at]] == 1 for at in row.dropped_lines)
     assert lost < 0.01 * len(texts)
 
