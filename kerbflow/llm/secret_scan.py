@@ -68,14 +68,14 @@ def scan_secrets(
     order of `detectors`. Each kind is matched by itself, leftmost and without overlap. A credential
     is a `secret` with the nearest `identifier` and the nearest `endpoint`, at least one of them, in
     its scope and at most `reach` characters away; of two equally near, the earlier. Parts of weak
-    kinds are listed only if they belong to a credential.
+    kinds are listed if they have a complement in scope and reach, whether they are nearest or not.
 
     Null and empty texts get empty lists, and texts of any length are read whole. Repeated rows and
     null ids stay, each with its own text's findings. Columns named like the results are replaced.
     """
     parts = materialize(_parts(docs, detectors))
     credentials = materialize(_link(parts, reach))
-    members = F.explode(F.array_compact(F.array(SECRET, IDENTIFIER, ENDPOINT)))
+    members = F.explode(F.array_append("partners", F.col(SECRET)))
     linked = credentials.select("doc_key", members.alias("span"))
     reported = parts.where("NOT is_weak").select("doc_key", "span").union(linked)
 
@@ -147,7 +147,7 @@ def _matches(number: int, detector: Detector) -> Column:
 
 
 def _link(parts: DataFrame, reach: int) -> DataFrame:
-    """Each secret that has partners, with the nearest of each role.
+    """Each secret that has `partners`, with all of them and with the nearest of each role.
 
     The interval join is an equi-join on cells of `reach` characters. Only so many parts fit in a
     cell, so the work stays linear even in a text that consists of credentials.
@@ -167,4 +167,5 @@ def _link(parts: DataFrame, reach: int) -> DataFrame:
     def nearest(role: str) -> Column:
         return F.min(F.when(F.col("role") == role, F.struct(gap, "partner")))["partner"].alias(role)
 
-    return near.groupBy("doc_key", SECRET).agg(nearest(IDENTIFIER), nearest(ENDPOINT))
+    matched = F.collect_set("partner").alias("partners")
+    return near.groupBy("doc_key", SECRET).agg(nearest(IDENTIFIER), nearest(ENDPOINT), matched)

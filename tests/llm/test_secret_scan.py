@@ -74,13 +74,23 @@ def test_weak_parts_are_reported_only_with_a_complement_in_scope_and_reach(spark
             ("account", "robin"),
             ("pass", "s3!x"),
         ],
-        f"ftp://a {OPAQUE} ftp://b": [("url", "ftp://a"), ("opaque", OPAQUE)],
+        f"ftp://a {OPAQUE} ftp://b": [("url", "ftp://a"), ("opaque", OPAQUE), ("url", "ftp://b")],
     }
     rows = by_id(scan_secrets(documents(spark, expected)))
     assert {row.text: parts(row) for row in rows.values()} == expected
     assert [[part.kind for part in each] for each in rows[2].credentials] == [
         ["opaque", "access", "url"]
     ]
+    assert [each.endpoint.start for each in rows[8].credentials] == [0]
+
+
+def test_every_partner_is_reported_and_the_nearest_form_the_credential(spark):
+    text = "host=a.db server=b.db login=al user=bob password=hunter22"
+    (row,) = scan_secrets(documents(spark, [text])).collect()
+    assert [part for _, part in parts(row)] == ["a.db", "b.db", "al", "bob", "hunter22"]
+    assert [[text[part.start : part.end] for part in each] for each in row.credentials] == [
+        ["hunter22", "bob", "b.db"]
+    ]
 
 
 def test_odd_rows_keep_their_own_findings(spark):
