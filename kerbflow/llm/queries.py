@@ -1,4 +1,4 @@
-"""The corpus operators, run on a data folder with `documents`, `labels` and `benchmark`."""
+"""The corpus operators, run on a data folder's documents, labels, benchmark and embeddings."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from kerbflow.llm import quality
 from kerbflow.llm.decontamination import find_overlaps
 from kerbflow.llm.documents import read_table
+from kerbflow.llm.exact_search import quantized, top_inner_products
 from kerbflow.llm.jaccard_join import jaccard_classes
+from kerbflow.llm.lexical_search import rank_documents
 from kerbflow.llm.license_scan import fit_license_model, scan_licenses
 from kerbflow.llm.line_dedup import drop_recurring_lines
 from kerbflow.llm.secret_scan import DETECTORS, scan_secrets
@@ -14,6 +16,9 @@ from kerbflow.llm.tokenizer import Tokenizer
 
 # From this score on, a report counts a document as good.
 GOOD_SCORE = 0.3
+# Embeddings are searched in so many steps per unit, for every vector with such a multiple as id.
+EMBEDDING_SCALE = 1024
+QUERY_SPACING = 100
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,3 +106,20 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted"),
         "is_rejected",
     )
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best, by BM25."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    items = benchmark.select(F.col("item_id").alias("query_id"), "text")
+    return rank_documents(docs, items, k=20).withColumnRenamed("query_id", "item_id")
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every hundredth embedding, the ten others with which its inner product is highest."""
+    vectors = read_table(spark, data_dir, "embeddings").select(
+        F.col("vec_id").alias("id"), quantized("embedding", EMBEDDING_SCALE).alias("weights")
+    )
+    queries = vectors.where(F.col("id") % QUERY_SPACING == 0)
+    found = top_inner_products(queries, vectors, k=10, skip_own=True)
+    return found.withColumnRenamed("id", "vec_id")

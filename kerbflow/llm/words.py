@@ -12,6 +12,9 @@ import pyarrow as pa
 # Working arrays take some thirty times the bytes of their texts; this keeps them in cache.
 SLICE_BYTES = 1 << 20
 
+# The words of `Words`, as a pattern for a text whose A-Z are lowered.
+WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+
 _SEPARATORS = bytes(code for code in range(128) if not chr(code).isalnum())
 _LOWER_CASE = bytes.maketrans(string.ascii_uppercase.encode(), string.ascii_lowercase.encode())
 _IS_WORD_BYTE = bytes(code not in _SEPARATORS for code in range(256))
@@ -31,11 +34,16 @@ def slices(batches: Iterable[pa.Array], size: int = SLICE_BYTES) -> Iterator[pa.
     """The texts of `batches` in order, in runs of about `size` bytes. No text is cut."""
     for texts in batches:
         if len(texts):
-            _, firsts = np.unique(utf8_bytes(texts)[1][:-1] // size, return_index=True)
-            for first, end in pairwise([*firsts.tolist(), len(texts)]):
+            for first, end in runs_within(np.diff(utf8_bytes(texts)[1]), size):
                 yield texts[first:end]
 
 
+def runs_within(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
+    """The bounds of consecutive runs of items, each within `limit` but for its last item."""
+    _, firsts = np.unique(bounds_of(sizes)[:-1] // limit, return_index=True)
+    return pairwise([*firsts.tolist(), len(sizes)])
+
+
 def bounds_of(sizes: np.ndarray) -> np.ndarray:
     """The offsets around runs of the given sizes that lie end to end."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
