@@ -19,7 +19,7 @@ from kerbflow.plans.lake.transforms import DEFAULT_RULES, LoadRules
 from kerbflow.plans.places import boundaries
 from kerbflow.plans.quality.quarantine import Quarantine
 from kerbflow.plans.reports.stored import REPORTS
-from kerbflow.plans.upkeep import history, merges
+from kerbflow.plans.upkeep import history, merges, retention
 from kerbflow.plans.upkeep.rezoning import Rezoning
 from kerbflow.plans.warehouse import jobs
 from kerbflow.plans.warehouse.store import Warehouse
@@ -28,6 +28,7 @@ from kerbflow.session import build_session
 from kerbflow.settings import Box
 from kerbflow.sources import geojson
 from kerbflow.sources.landing import Landing, RawLanding
+from kerbflow.sources.namespace import Namespace
 from kerbflow.sources.tables import Days
 from kerbflow.streaming import availability, ingest, runner
 from kerbflow.streaming.alerts import EmptyStationAlerts
@@ -93,6 +94,12 @@ def _databases(spark: SparkSession, args: Namespace) -> Databases:
     return Databases.from_environment(spark, table_names=dict(args.table_names))
 
 
+def create_tables(spark: SparkSession, args: Namespace) -> None:
+    """Create the lake's and the warehouse's tables, empty but typed, unless they exist."""
+    Lake(spark, args.lake, args.traced).create()
+    Warehouse(spark, args.warehouse).create()
+
+
 def load(spark: SparkSession, args: Namespace) -> None:
     """Append landed replies to the lake."""
     print(_LOADS[args.table](_loader(spark, args), args.load_id))
@@ -186,6 +193,11 @@ def compact(spark: SparkSession, args: Namespace) -> None:
     history.compact(source.station_status, target.station_status, _days(args))
 
 
+def expire(spark: SparkSession, args: Namespace) -> None:
+    """Replace old sightings with hourly summaries, and move them to the lake's folder `expired`."""
+    retention.expire_sightings(Lake(spark, args.lake), args.keep_from)
+
+
 def _follow(spark: SparkSession, args: Namespace, path: str, schema: StructType) -> DataFrame:
     return runner.read_stream(spark, path, schema, args.max_files)
 
@@ -259,6 +271,13 @@ def query(spark: SparkSession, args: Namespace) -> None:
     _deliver(all_queries()[args.name](spark, args.data), args)
 
 
+def sql(spark: SparkSession, args: Namespace) -> None:
+    """Run SQL on the databases `lake` and `warehouse`, and show or write its rows."""
+    for name in ("lake", "warehouse"):
+        Namespace(spark, getattr(args, name), name).publish()
+    _deliver(spark.sql(args.statement), args)
+
+
 def _clock(text: str) -> Clock:
     return int(text) if text.lstrip("+-").isdigit() else text
 
@@ -317,6 +336,9 @@ def build_parser() -> ArgumentParser:
             add_options(added)
         return added
 
+    command(create_tables, "lake warehouse").add_argument(
+        "--traced", action="store_true", help="with the doc_id that loads of raw files record"
+    )
     loading = command(load, "landing lake", _add_rules, _add_fetch_times)
     loading.add_argument("table", choices=_LOADS)
     building = command(build, "landing lake warehouse", _add_rules, _add_fetch_times)
@@ -344,6 +366,9 @@ def build_parser() -> ArgumentParser:
     command(station_history, "landing output")
     command(migrate, "landing lake")
     command(compact, "lake output", _add_days)
+    command(expire, "lake").add_argument(
+        "--keep-from", type=dt.date.fromisoformat, required=True, help="the first day to keep whole"
+    )
 
     command(stream_ingest, "landing lake checkpoint", _add_rules, _add_streaming).add_argument(
         "feed", choices=("vehicles", "station-status", "live", "weather")
@@ -359,6 +384,9 @@ def build_parser() -> ArgumentParser:
     reporting, querying = command(report, "warehouse", _add_days), command(query, "data")
     for reading, names in ((reporting, REPORTS), (querying, all_queries())):
         reading.add_argument("name", choices=names, metavar="name", help="one of: %(choices)s")
+    asking = command(sql, "lake warehouse")
+    asking.add_argument("statement")
+    for reading in (reporting, querying, asking):
         reading.add_argument("--output", help="new folder that receives the result as Parquet")
     return parser
 

@@ -1,8 +1,9 @@
 """The lake: append-only history of everything that was polled."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kerbflow import schemas
@@ -43,6 +44,29 @@ class Lake:
         self.providers = table("providers", schemas.PROVIDERS)
         self.weather_log = table("weather_log", schemas.WEATHER_LOG)
         self.weather_info = table("weather_info", schemas.WEATHER_INFO)
+        self.vehicle_hours = LoadTable(
+            spark, f"{root}/vehicle_hours.parquet", schemas.VEHICLE_HOURS, "nearest_hour"
+        )
+
+    def tables(self) -> dict[str, LoadTable]:
+        """The six tables that the warehouse is built from, by name."""
+        return {field.name: getattr(self, field.name) for field in fields(LakeRows)}
+
+    def create(self) -> None:
+        """Create whichever of the six tables are absent."""
+        for table in self.tables().values():
+            table.create()
+
+    def summaries(self, days: Days = None) -> DataFrame:
+        """One row per provider, hour and zone for the sightings of `days` that have expired."""
+        summarised = {day for day in self.vehicle_hours.days() if days is None or day in days}
+        if not summarised:
+            return self.vehicle_hours.read_sections([])
+        in_detail = [f"{day}/{load_id}" for day, load_id in self.vehicle_log.parts(summarised)]
+        part = F.concat_ws("/", F.col("nearest_hour").cast("date"), "load_id")
+        expired = self.vehicle_hours.read_loads(summarised).where(~part.isin(in_detail))
+        sums = (F.sum(name).alias(name) for name in ("sightings", "enabled"))
+        return expired.groupBy("provider_id", "nearest_hour", "qnr").agg(*sums)
 
     def rows(self, days: Days = None) -> LakeRows:
         """The observations of `days`, and the whole of the lookup tables."""

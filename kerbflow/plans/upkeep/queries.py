@@ -1,11 +1,17 @@
 """Each merge and repair, run from a data folder into scratch tables and read back."""
 
+import datetime as dt
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbflow.operators.containment import ZoneIndex
 from kerbflow.plans.lake.store import Lake
-from kerbflow.plans.upkeep import history, merges, stations
+from kerbflow.plans.upkeep import history, merges, retention, stations
+from kerbflow.plans.warehouse import star
+from kerbflow.plans.warehouse.store import Warehouse
 from kerbflow.session import run_together, scratch_folder
 from kerbflow.settings import LAKE_OFFSET_HOURS
 from kerbflow.sources import feeds
@@ -73,6 +79,25 @@ def lake_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     return vehicles.unionByName(status)
 
 
+def lake_retention(
+    spark: SparkSession,
+    data_dir: str,
+    runs: Sequence[dt.date] = (dt.date(2024, 12, 16), dt.date(2024, 12, 23), dt.date(2024, 12, 23)),
+) -> DataFrame:
+    """Sightings, summaries and rebuilt facts per day, after expiring days in a copy of the lake.
+
+    `runs` gives the first day to keep for each run of the job.
+    """
+    source, lake = Lake(spark, data_dir).tables(), Lake(spark, scratch_folder(spark))
+    copies = (partial(table.append, source[name].read()) for name, table in lake.tables().items())
+    run_together(spark, *copies)
+    for keep_from in runs:
+        retention.expire_sightings(lake, keep_from)
+    fact = Warehouse(spark, scratch_folder(spark)).fact
+    fact.replace(star.fact_availability(lake.rows(), lake.summaries()))
+    return retention.retention_counts(lake, fact.read())
+
+
 def civil_time_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """The older log's hourly availability by the wall clock, across the end of summer time."""
     return history.civil_hours(Lake(spark, data_dir).legacy_log.read())

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from kerbflow.functions.clock import service_date
 from kerbflow.plans.lake.jobs import LakeLoader
-from kerbflow.plans.lake.store import Lake
+from kerbflow.plans.lake.store import Lake, LakeRows
 from kerbflow.plans.warehouse import star
 from kerbflow.plans.warehouse.store import Warehouse
 from kerbflow.session import run_together
@@ -23,24 +23,30 @@ def previous_day(run_date: dt.date) -> dt.date:
     return run_date - dt.timedelta(days=1)
 
 
-def _replace_days(lake: Lake, warehouse: Warehouse, days: Days) -> None:
+def replace_days(
+    rows: LakeRows, warehouse: Warehouse, days: Days = None, summaries: DataFrame | None = None
+) -> None:
     """Replace facts together with the dimension rows that they refer to."""
-    rows = lake.rows(days)
     observed = (rows.weather_log, rows.weather_info)
     run_together(
         warehouse.spark,
-        lambda: warehouse.fact.replace(star.fact_availability(rows), days),
+        lambda: warehouse.fact.replace(star.fact_availability(rows, summaries), days),
         lambda: warehouse.weather.replace(star.dim_weather(*observed), days),
         lambda: warehouse.time.replace(star.dim_time(*observed), days),
     )
 
 
+def _reload(lake: Lake, warehouse: Warehouse, days: Days) -> None:
+    summaries = lake.summaries(days) if lake.vehicle_hours.days() else None
+    replace_days(lake.rows(days), warehouse, days, summaries)
+
+
 def load_days(lake: Lake, warehouse: Warehouse, days: Days = None) -> None:
     """Replace `days` in the fact, weather and time tables, and then record them as loaded.
 
     With None the tables are rebuilt whole. No day is recorded then, as the last may still be open.
     """
-    _replace_days(lake, warehouse, days)
+    _reload(lake, warehouse, days)
     if days:
         warehouse.mark_loaded(days)
         log.info("Loaded %d day(s) from %s to %s", len(days), min(days), max(days))
@@ -105,7 +111,7 @@ def load_late_polls(loader: LakeLoader, warehouse: Warehouse, load_id: str) -> s
     late_rules = replace(loader.rules, arrival="late")
     LakeLoader(loader.landing, lake, late_rules, loader.lookups).polls(load_id)
     days = lake.vehicle_log.days_of(load_id) | lake.station_status.days_of(load_id)
-    _replace_days(lake, warehouse, days)
+    _reload(lake, warehouse, days)
     return days
 
 

@@ -2,20 +2,25 @@
 
 import datetime as dt
 from contextlib import ExitStack
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kerbflow.functions.clock import hour_start
 from kerbflow.operators.checkpoints import materialize
 from kerbflow.plans.lake.jobs import LakeLoader
-from kerbflow.plans.lake.store import Lake
+from kerbflow.plans.lake.store import Lake, LakeRows
 from kerbflow.plans.lake.transforms import LoadRules
 from kerbflow.plans.warehouse import jobs, star
 from kerbflow.plans.warehouse.store import Warehouse
 from kerbflow.plans.warehouse.transfer import PREFIXES, Databases
-from kerbflow.session import scratch_folder
+from kerbflow.session import run_together, scratch_folder
 from kerbflow.sources.embedded import embedded_database
 from kerbflow.sources.landing import Landing
+from kerbflow.sources.namespace import Namespace
+from kerbflow.sources.table_types import SchemaClash
+from kerbflow.sources.tables import new_load_id
 
 
 def _scratch_warehouse(spark: SparkSession) -> Warehouse:
@@ -129,3 +134,44 @@ def warehouse_database_transfer(spark: SparkSession, data_dir: str) -> DataFrame
         databases.insert_into_lake(Lake(spark, data_dir).rows())
         databases.load_days()
         return materialize(databases.read_facts())
+
+
+def typed_table_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every column of lake and warehouse, with its type when empty and its fill when loaded.
+
+    Both are published to SQL while empty and filled by name. A load that holds a flag as text is
+    offered too, and must be refused.
+    """
+    source, folder, run = Lake(spark, data_dir).tables(), scratch_folder(spark), new_load_id()
+    lake, warehouse = Lake(spark, f"{folder}/lake"), Warehouse(spark, f"{folder}/warehouse")
+    layers = {"lake": lake, "warehouse": warehouse}
+    named = {layer: Namespace(spark, f"{folder}/{layer}", f"{layer}_{run}") for layer in layers}
+
+    def publish_empty(layer: str) -> DataFrame:
+        layers[layer].create()
+        named[layer].publish()
+        return named[layer].column_types(layers[layer].tables())
+
+    def describe(layer: str, types: DataFrame) -> DataFrame:
+        fill = named[layer].column_fill(layers[layer].tables())
+        described = types.join(fill, ["table_name", "column_name"])
+        return described.select(F.lit(layer).alias("layer"), "*")
+
+    types = run_together(spark, *(partial(publish_empty, layer) for layer in layers))
+    load = partial(named["lake"].load, load_id="history")
+    run_together(spark, *(partial(load, name, table.read()) for name, table in source.items()))
+    run_together(
+        spark,
+        lambda: jobs.replace_days(LakeRows(*map(named["lake"].read, source)), warehouse),
+        lambda: jobs.load_providers(lake, warehouse),
+        lambda: jobs.load_locations(Landing(spark, data_dir).zone_features(), warehouse),
+    )
+    named["warehouse"].publish()
+
+    as_text = F.col("is_renting").cast("string")
+    try:
+        load("station_status", source["station_status"].read().withColumn("is_renting", as_text))
+    except SchemaClash:
+        in_lake, in_warehouse = map(describe, layers, types)
+        return in_lake.union(in_warehouse)
+    raise RuntimeError("The lake took a load whose types clash with its table.")

@@ -116,14 +116,27 @@ def sum_zone_hours(station_status: DataFrame, stations: DataFrame) -> DataFrame:
     )
 
 
-def fact_availability(lake: LakeRows) -> DataFrame:
+def add_expired(counts: DataFrame, summaries: DataFrame) -> DataFrame:
+    """Free-floating `counts` as they would be had the summarised sightings been kept."""
+    expired = summaries.where("enabled > 0").select(
+        "provider_id", hour_number("nearest_hour"), "qnr", "enabled"
+    )
+    both = counts.union(expired).groupBy("provider_id", "hour", "location_id")
+    return both.agg(F.sum("no_of_vehicles").alias("no_of_vehicles"))
+
+
+def fact_availability(lake: LakeRows, summaries: DataFrame | None = None) -> DataFrame:
     """The facts of both kinds of system, unmerged, each tied to its hour's observations.
 
     Free-floating vehicles of an unknown provider are kept. Stations need a known provider, and
-    their vehicles count once for each stored version of it.
+    their vehicles count once for each stored version of it. `summaries` stand in for sightings
+    that have expired.
     """
     providers = dim_provider(lake.providers).select("provider_id")
-    free_floating = count_free_floating(lake.vehicle_log).join(providers, "provider_id", "left")
+    counts = count_free_floating(lake.vehicle_log)
+    if summaries is not None:
+        counts = add_expired(counts, summaries)
+    free_floating = counts.join(providers, "provider_id", "left")
     docked = (
         sum_zone_hours(lake.station_status, dedup_stations(lake.station_loc))
         .join(providers.groupBy("provider_id").agg(F.count("*").alias("versions")), "provider_id")

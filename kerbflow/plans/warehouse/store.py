@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from kerbflow import schemas
-from kerbflow.sources.tables import DailyTable, LoadTable, SnapshotTable
+from kerbflow.sources.tables import DailyTable, LoadTable, SnapshotTable, Table
 
 
 class Warehouse:
@@ -22,11 +22,15 @@ class Warehouse:
         self.provider = SnapshotTable(spark, f"{root}/provider", schemas.DIM_PROVIDER)
         self._ledger = LoadTable(spark, f"{root}/loaded_days", schemas.columns(day=schemas.DATE))
 
+    def tables(self) -> dict[str, Table]:
+        """The fact table and its four dimensions, by name."""
+        names = ("fact", "weather", "time", "location", "provider")
+        return {name: getattr(self, name) for name in names}
+
     def create(self) -> None:
         """Create whichever tables are absent."""
-        for table in (self.fact, self.weather, self.time, self.location, self.provider):
+        for table in (*self.tables().values(), self._ledger):
             table.create()
-        self._ledger.create()
 
     def mark_loaded(self, days: Collection[dt.date]) -> None:
         """Record that the fact, weather and time tables all hold these days."""
@@ -39,5 +43,5 @@ class Warehouse:
 
     def register_views(self) -> None:
         """Offer the tables, as they are now, to SQL: fact, weather, time, location, provider."""
-        for name in ("fact", "weather", "time", "location", "provider"):
-            getattr(self, name).read().createOrReplaceTempView(name)
+        for name, table in self.tables().items():
+            table.read().createOrReplaceTempView(name)

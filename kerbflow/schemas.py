@@ -24,6 +24,11 @@ def columns(*bases: T.StructType, **types: T.DataType) -> T.StructType:
     return T.StructType(inherited + [T.StructField(name, kind) for name, kind in types.items()])
 
 
+# What Spark's `binaryFile` source gives for each file.
+BINARY_FILES = columns(
+    path=TEXT, modificationTime=T.TimestampType(), length=LONG, content=T.BinaryType()
+)
+
 # Landing area.
 DOCUMENTS = columns(doc_id=LONG, fetched_at=TIME, body=TEXT)
 STATION_DOCUMENTS = columns(doc_id=LONG, feed=TEXT, fetched_at=TIME, body=TEXT)
@@ -41,6 +46,8 @@ LEGACY_LOG = columns(
     last_updated=TIME,
 )
 VEHICLE_LOG = columns(LEGACY_LOG, qname=TEXT, qnr=LONG)
+# What is left of expired sightings: how many there were, and how many of enabled vehicles.
+VEHICLE_HOURS = columns(provider_id=TEXT, nearest_hour=TIME, qnr=LONG, sightings=LONG, enabled=LONG)
 EBIKE_LOG = columns(
     id=TEXT,
     lat=DOUBLE,

@@ -1,12 +1,19 @@
 """Folder operations on whatever file system Spark itself reads: HDFS, object stores or local."""
 
 import re
+from collections.abc import Collection
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
 
+def _java_class(spark: SparkSession, name: str):
+    """By its full name a class is found in one call to the JVM, and not in one per package."""
+    return getattr(spark._jvm, name)
+
+
 def _open(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _java_class(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -16,6 +23,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file, and not a folder, at `path`."""
+    system, location = _open(spark, path)
+    return system.isFile(location)
+
+
 def full_path(spark: SparkSession, path: str) -> str:
     """`path` with its file system, in one spelling."""
     system, location = _open(spark, path)
@@ -34,14 +47,41 @@ def literal(path: str) -> str:
     return re.sub(r"[][{}*?]", r"\\\g<0>", path)
 
 
+def any_of(names: Collection[str]) -> str:
+    """A pattern for some plain names. A single one is looked up without listing its folder."""
+    listed = ",".join(names)
+    return listed if len(names) == 1 else f"{{{listed}}}"
+
+
+def if_present(path: str) -> str:
+    """A pattern for just `path`, by which a stream can follow a folder that is yet to be made."""
+    parent, _, name = literal(path).rpartition("/")
+    return f"{parent}/{{{name}}}"
+
+
 def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths under `folder` that match a glob pattern."""
     system, location = _open(spark, f"{literal(folder)}/{pattern}")
     return [entry.getPath().toString() for entry in system.globStatus(location) or []]
 
 
+def read_file(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
+    system, location = _open(spark, path)
+    with closing(system.open(location)) as stream:
+        return bytes(stream.readAllBytes())
+
+
+def write_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Make `content` all that a small file holds, creating its folders."""
+    system, location = _open(spark, path)
+    with closing(system.create(location)) as stream:
+        if content:
+            stream.write(content)
+
+
 def publish(spark: SparkSession, staged: str, target: str) -> None:
-    """Move a folder that this run has written to a place that must still be free."""
+    """Move a file or folder, in one step, to a place that must still be free."""
     system, destination = _open(spark, target)
     if system.exists(destination):
         raise FileExistsError(target)

@@ -1,7 +1,7 @@
 """Three ways of keeping a Parquet table so that a failed or repeated write does no harm.
 
-All of them bind columns by name, cast to the declared types and raise if a write fails. Each
-table expects one writer at a time.
+All of them store their column types, bind columns by name, refuse rows that do not fit and raise
+if a write fails. Each table expects one writer at a time.
 """
 
 import datetime as dt
@@ -18,9 +18,13 @@ from kerbflow.functions.clock import service_date
 from kerbflow.operators.filters import filter_service_days
 from kerbflow.schemas import DATE, TEXT, columns
 from kerbflow.sources import storage
+from kerbflow.sources.table_types import TableDefinition, conform
+from kerbflow.sources.write_log import WriteLog
 
 # A choice of service dates; None stands for all of them.
 Days = Collection[dt.date] | None
+# One folder of a table, by its values in the columns of `Table.partitioning`.
+Part = tuple
 
 
 def new_load_id() -> str:
@@ -29,19 +33,52 @@ def new_load_id() -> str:
 
 
 @dataclass(frozen=True)
-class _Table:
+class Table:
+    """What all tables share. With the timestamp `dated_by`, rows lie in a folder per day."""
+
     spark: SparkSession
     path: str
     schema: StructType
+    dated_by: str | None = None
+
+    @property
+    def partitioning(self) -> StructType:
+        """The columns that are stored as names of folders."""
+        return columns(service_date=DATE) if self.dated_by else columns()
 
     def create(self) -> None:
-        """Create the table, empty, unless it exists."""
-        storage.make_folder(self.spark, self.path)
+        """Create the table, empty but typed. If it exists with other types, raise `SchemaClash`."""
+        definition = TableDefinition(self.schema, type(self).__name__, self.dated_by)
+        definition.establish(self.spark, self.path)
 
-    def is_same_as(self, other: "_Table") -> bool:
+    def is_same_as(self, other: "Table") -> bool:
         """Whether both are one folder, however its path is spelt."""
         return storage.full_path(self.spark, self.path) == storage.full_path(self.spark, other.path)
 
+    def data_folder(self) -> str:
+        """The folder that another Parquet reader should be given."""
+        return self.path
+
+    def folder_of(self, part: Part) -> str:
+        """Where a part lies within the table."""
+        return "/".join(f"{name}={value}" for name, value in zip(self.partitioning.names, part))
+
+    def parts(self) -> set[Part]:
+        """The parts that readers see."""
+        return {(day,) for day in self.days()}
+
+    def days(self) -> set[dt.date]:
+        """The days that have a folder."""
+        return {day for (day,) in self._parts_like("service_date=*")}
+
+    def _parts_like(self, pattern: str) -> set[Part]:
+        def value(level: str) -> dt.date | str:
+            name, _, text = level.partition("=")
+            return dt.date.fromisoformat(text) if name == "service_date" else text
+
+        folders, depth = storage.matching(self.spark, self.path, pattern), pattern.count("/") + 1
+        return {tuple(map(value, folder.split("/")[-depth:])) for folder in folders}
+
     def _scan(self, schema: StructType, paths: list[str]) -> DataFrame:
         if not paths:
             nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
@@ -54,42 +91,51 @@ class _Table:
     def _day_folder(self, day: dt.date) -> str:
         return f"{self.path}/service_date={day}"
 
-    def _stored_days(self, holding: str = "") -> set[dt.date]:
-        folders = storage.matching(self.spark, self.path, f"service_date=*{holding}")
-        return {dt.date.fromisoformat(re.findall("service_date=([^/]+)", f)[-1]) for f in folders}
-
     def _day_folders(self, days: Collection[dt.date]) -> list[str]:
-        return [self._day_folder(day) for day in sorted(self._stored_days() & set(days))]
+        return [self._day_folder(day) for day in sorted(self.days() & set(days))]
 
-    def _dated(self, rows: DataFrame, dated_by: str) -> DataFrame:
-        dated = rows.withColumn("service_date", service_date(dated_by))
-        return dated.to(columns(self.schema, service_date=DATE))
+    def _typed(self, rows: DataFrame) -> DataFrame:
+        """`rows` as they are stored. The table is created only if they fit it."""
+        if self.dated_by in rows.columns:
+            rows = rows.withColumn("service_date", service_date(self.dated_by))
+        typed = conform(rows, columns(self.schema, self.partitioning), self.path)
+        self.create()
+        return typed
 
-    def _overwrite(self, rows: DataFrame, partitions: list[str], outdated: set[tuple]) -> None:
-        """Replace the partitions that `rows` has, and empty the rest of the `outdated` ones.
+    def _overwrite(self, typed: DataFrame, outdated: Collection[Part], rebalance: bool) -> None:
+        """Replace the parts that the rows have, and empty the rest of the `outdated` ones.
 
-        Spark stages the files and swaps them in only after every task has succeeded.
+        Spark stages the files and swaps them in only after every task has succeeded. To `rebalance`
+        merges small parts into few files and splits large ones over many tasks.
         """
-        written = Observation()
+        keys, written = self.partitioning.names, Observation()
+        if rebalance:
+            typed = typed.hint("rebalance", *keys)
         if outdated:
-            rows = rows.observe(written, F.collect_set(F.struct(*partitions)).alias("values"))
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(*partitions).parquet(self.path)
-        unwritten = outdated - set(map(tuple, written.get["values"])) if outdated else ()
-        for values in unwritten:
-            folder = "/".join(f"{name}={value}" for name, value in zip(partitions, values))
-            self._scan(self.schema, []).write.mode("overwrite").parquet(f"{self.path}/{folder}")
+            typed = typed.observe(written, F.collect_set(F.struct(*keys)).alias("parts"))
+        writer = typed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(*keys).parquet(self.path)
+        for part in set(outdated) - set(map(tuple, written.get["parts"])) if outdated else ():
+            folder = f"{self.path}/{self.folder_of(part)}"
+            self._scan(self.schema, []).write.mode("overwrite").parquet(folder)
 
 
 @dataclass(frozen=True)
-class LoadTable(_Table):
+class LoadTable(Table):
     """An append-only table with a folder per load, inside a folder per day if `dated_by` is set.
 
-    Appending under a load id used before replaces that load, so a retry adds nothing. A plain
+    Appending under a load id used before replaces that load, so a retry adds nothing. A load that
+    stops between two of its folders shows none of its rows until it is written again. A plain
     Parquet file or folder with the same columns can be read as such a table, but not extended.
     """
 
-    dated_by: str | None = None
+    @property
+    def partitioning(self) -> StructType:
+        return columns(super().partitioning, load_id=TEXT)
+
+    @property
+    def _log(self) -> WriteLog:
+        return WriteLog(self.spark, self.path, has_days=bool(self.dated_by))
 
     def append(
         self,
@@ -108,61 +154,98 @@ class LoadTable(_Table):
         load_id = load_id or new_load_id()
         if not re.fullmatch(r"[A-Za-z0-9._-]+", load_id):
             raise ValueError(f"A load id holds only letters, digits, '.', '_' and '-': {load_id!r}")
-        if storage.matching(self.spark, self.path, "*.parquet"):
-            raise ValueError(f"Load folders would hide the plain files in {self.path}.")
-        self.create()
-        if self.dated_by:
-            typed, partitions = self._dated(rows, self.dated_by), ["service_date", "load_id"]
-            earlier = {(d, load_id) for d in self.days_of(load_id) if days is None or d in days}
-        else:
-            typed, partitions = rows.to(self.schema), ["load_id"]
-            is_repeat = storage.exists(self.spark, f"{self.path}/load_id={load_id}")
-            earlier = {(load_id,)} if is_repeat else set()
-        named = typed.withColumn("load_id", F.lit(load_id))
-        if rebalance:
-            named = named.hint("rebalance", *partitions)
-        self._overwrite(named, partitions, earlier)
+        named = rows.withColumn("load_id", F.lit(load_id))
+        self._write(named, [load_id], self._stored_parts(load_id, days), rebalance)
         return load_id
 
+    def rewrite(self, rows: DataFrame, parts: Collection[Part], rebalance: bool = False) -> None:
+        """Make `rows`, which carry their `load_id`, the content of `parts`, all in one job."""
+        if parts:
+            self._write(rows, {part[-1] for part in parts}, parts, rebalance)
+
+    def detach(self, day: dt.date, target: str) -> None:
+        """Move a day out of the table in one step, into the folder `target`."""
+        storage.publish(self.spark, self._day_folder(day), f"{target}/service_date={day}")
+
+    def require_folders(self) -> None:
+        """Raise if this is a table of plain files, which can only be read."""
+        has_files = storage.matching(self.spark, self.path, "*.parquet")
+        if has_files or storage.is_file(self.spark, self.path):
+            raise ValueError(f"Load folders would hide the plain files in {self.path}.")
+
     def read(self, days: Days = None) -> DataFrame:
         """The rows of `days`. The folders of other days are not even listed."""
         return self.read_loads(days).drop("load_id")
 
     def read_loads(self, days: Days = None) -> DataFrame:
         """Like `read`, with the `load_id` of each row."""
-        schema = columns(self.schema, load_id=TEXT)
         if days is None:
-            rows = self._scan(schema, [self.path])
-        elif folders := self._day_folders(days):
-            rows = self._scan(schema, folders)
-        elif self._stored_days():
-            rows = self._scan(schema, [])
-        else:
-            rows = filter_service_days(self.read_loads(), self.dated_by, days)
-        return rows.select(schema.names)
+            return self._completed([self.path])
+        if (folders := self._day_folders(days)) or self.days():
+            return self._completed(folders)
+        return filter_service_days(self.read_loads(), self.dated_by, days)
+
+    def read_parts(self, parts: Collection[Part]) -> DataFrame:
+        """The rows of some parts, with their `load_id`."""
+        return self._completed([f"{self.path}/{self.folder_of(part)}" for part in sorted(parts)])
 
     def read_load(self, load_id: str) -> DataFrame:
         """The rows of one load."""
-        days = "service_date=*/" if self.dated_by else ""
-        folders = storage.matching(self.spark, self.path, f"{days}load_id={load_id}")
-        return self._scan(self.schema, folders).select(self.schema.names)
+        return self.read_parts(self._stored_parts(load_id)).drop("load_id")
 
     def read_sections(self, names: Collection[str]) -> DataFrame:
         """The rows in some of the folders or files that lie directly in the table."""
-        paths = [f"{self.path}/{name}" for name in names]
-        return self._scan(self.schema, paths).select(self.schema.names)
+        return self._completed([f"{self.path}/{name}" for name in names]).drop("load_id")
+
+    def parts(self, days: Days = None) -> set[Part]:
+        """The parts of `days` that readers see."""
+        torn = self._log.torn_loads()
+        return {part for part in self._stored_parts("*", days) if part[-1] not in torn}
+
+    def parts_holding(self, rows: DataFrame) -> set[Part]:
+        """The parts that some of the table's rows, read with their `load_id`, lie in."""
+        day = [service_date(self.dated_by)] if self.dated_by else []
+        return set(map(tuple, rows.select(*day, "load_id").distinct().collect()))
+
+    def has_section(self, name: str) -> bool:
+        """Whether a folder or file of that name lies directly in the table."""
+        return storage.exists(self.spark, f"{self.path}/{name}")
+
+    def has_load(self, load_id: str) -> bool:
+        """Whether a load has, or once had, any rows."""
+        return bool(self._stored_parts(load_id))
 
     def days_of(self, load_id: str) -> set[dt.date]:
         """The days to which a load added rows."""
-        return self._stored_days(holding=f"/load_id={load_id}")
+        return {day for day, _ in self._parts_like(f"service_date=*/load_id={load_id}")}
 
-    def days(self) -> set[dt.date]:
-        """The days that have a folder."""
-        return self._stored_days()
+    def unfinished_loads(self, days: Days = None) -> set[str]:
+        """The loads with folders in `days` whose last write has not ended."""
+        return {load for load in self._log.open_loads() if self._stored_parts(load, days)}
+
+    def _stored_parts(self, load: str, days: Days = None) -> set[Part]:
+        if not self.dated_by:
+            return self._parts_like(f"load_id={load}")
+        chosen = "*" if days is None else storage.any_of([str(day) for day in days])
+        return self._parts_like(f"service_date={chosen}/load_id={load}")
+
+    def _completed(self, paths: list[str]) -> DataFrame:
+        schema = columns(self.schema, load_id=TEXT)
+        rows = self._scan(schema, paths).select(schema.names)
+        torn = self._log.torn_loads() if paths else ()
+        return rows.where(~F.col("load_id").isin(*torn)) if torn else rows
+
+    def _write(
+        self, rows: DataFrame, loads: Collection[str], outdated: Collection[Part], rebalance: bool
+    ) -> None:
+        self.require_folders()
+        typed = self._typed(rows)
+        with self._log.writing(loads):
+            self._overwrite(typed, outdated, rebalance)
 
 
 @dataclass(frozen=True)
-class DailyTable(_Table):
+class DailyTable(Table):
     """A derived table with a folder per service date, each of which can be replaced alone.
 
     Rows to be written carry the timestamp `dated_by`, which need not be a stored column.
@@ -172,12 +255,8 @@ class DailyTable(_Table):
 
     def replace(self, rows: DataFrame, days: Days = None) -> None:
         """Make `rows`, which must lie within `days`, the whole content of those days."""
-        self.create()
-        stored = self._stored_days()
-        outdated = stored if days is None else stored & set(days)
-        # Rebalancing merges small days into few files and splits large ones over many tasks.
-        dated = self._dated(rows, self.dated_by).hint("rebalance", "service_date")
-        self._overwrite(dated, ["service_date"], {(day,) for day in outdated})
+        outdated = {part for part in self.parts() if days is None or part[0] in days}
+        self._overwrite(self._typed(rows), outdated, rebalance=True)
 
     def read(self, days: Days = None) -> DataFrame:
         """The rows of `days`. The folders of other days are not even listed."""
@@ -186,11 +265,11 @@ class DailyTable(_Table):
     def read_dated(self, days: Days = None) -> DataFrame:
         """Like `read`, with the `service_date` of each row."""
         paths = [self.path] if days is None else self._day_folders(days)
-        return self._scan(columns(self.schema, service_date=DATE), paths)
+        return self._scan(columns(self.schema, self.partitioning), paths)
 
 
 @dataclass(frozen=True)
-class SnapshotTable(_Table):
+class SnapshotTable(Table):
     """A table that is replaced whole or not at all.
 
     It has two copies. A write fills the spare one and then adds a numbered marker that makes it
@@ -204,6 +283,13 @@ class SnapshotTable(_Table):
     def _copy(self, version: int) -> str:
         return f"{self.path}/copy-{version % 2}"
 
+    def create(self) -> None:
+        super().create()
+        storage.make_folder(self.spark, self._copy(0))
+
+    def data_folder(self) -> str:
+        return self._copy(self._version())
+
     def is_written(self) -> bool:
         """Whether any write has succeeded yet."""
         return self._version() > 0
@@ -211,7 +297,7 @@ class SnapshotTable(_Table):
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole content of the table, creating it if need be."""
         version = self._version() + 1
-        rows.to(self.schema).write.mode("overwrite").parquet(self._copy(version))
+        self._typed(rows).write.mode("overwrite").parquet(self._copy(version))
         storage.make_folder(self.spark, f"{self.path}/_versions/{version}")
 
     def read(self) -> DataFrame:
@@ -220,6 +306,15 @@ class SnapshotTable(_Table):
         return self._scan(self.schema, [self._copy(version)] if version else [])
 
 
+def open_table(spark: SparkSession, path: str) -> Table:
+    """The table at `path`, of the kind and with the columns that it was created with."""
+    stored = TableDefinition.stored_in(spark, path)
+    if stored is None:
+        raise FileNotFoundError(f"No table has been created at {path}.")
+    kinds = {kind.__name__: kind for kind in (LoadTable, DailyTable, SnapshotTable)}
+    return kinds[stored.kind](spark, path, stored.schema, stored.dated_by)
+
+
 @dataclass(frozen=True)
 class Bookmarks:
     """Points in time that a job has reached. Each is an empty folder, and so appears at once."""

@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from kerbflow.schemas import BINARY_FILES
 from kerbflow.sources import storage
 from kerbflow.sources.tables import LoadTable
+from kerbflow.sources.write_log import FINISHED
 from kerbflow.streaming.runner import BatchJob, start
 
 # The folder of a file's day, or else that of its load, or else the file itself.
@@ -23,30 +25,44 @@ def follow(
     every: str | None = None,
     max_files: int | None = None,
     combine: Callable[..., DataFrame] = lambda rows: rows,
+    lookups: Sequence[LoadTable] = (),
+    on_new_lookups: Callable[[], object] = lambda: None,
 ) -> StreamingQuery:
-    """Give `job` each day of the lake `tables` afresh whenever a file appears in it.
+    """Give `job` each day of the lake `tables` afresh whenever a file or a load appears in it.
 
     The job gets a day under the same name every time, and so replaces what it had for it. A table
-    without days goes by load or by file. Rows of several tables are merged by `combine`.
+    without days goes by load or by file. Rows of several tables are merged by `combine`. If any of
+    the `lookups` has changed, `on_new_lookups` is called first.
     """
 
     def restate(changes: DataFrame, _: str) -> None:
-        for number, section in sorted(changes.distinct().collect()):
-            rows = [table.read_sections([]) for table in tables]
-            rows[number] = tables[number].read_sections([section])
-            job(combine(*rows), f"table-{number}-{re.sub('[^A-Za-z0-9._-]', '_', section)}")
+        changed = sorted(changes.distinct().collect())
+        if any(number >= len(tables) for number, _ in changed):
+            on_new_lookups()
+        for number, section in changed:
+            if number < len(tables) and tables[number].has_section(section):
+                rows = [table.read_sections([]) for table in tables]
+                rows[number] = tables[number].read_sections([section])
+                job(combine(*rows), f"table-{number}-{re.sub('[^A-Za-z0-9._-]', '_', section)}")
 
-    changes = (_changes(number, table, max_files) for number, table in enumerate(tables))
+    followed = enumerate([*tables, *lookups])
+    changes = (_changes(table, max_files).select(F.lit(number), "*") for number, table in followed)
     return start(reduce(lambda a, b: a.union(b), changes), restate, checkpoint, every)
 
 
-def _changes(number: int, table: LoadTable, max_files: int | None) -> DataFrame:
-    """A stream with the section of each new file, empty ones included. No file is opened."""
-    reader = table.spark.readStream.format("binaryFile").options(
-        recursiveFileLookup=True, ignoreMissingFiles=True, pathGlobFilter="*.parquet"
+def _changes(table: LoadTable, max_files: int | None) -> DataFrame:
+    """A stream with the section of each new file, and once more when its load is complete.
+
+    Empty files count too, and no file of rows is opened.
+    """
+    limit = {"maxFilesPerTrigger": max_files} if max_files else {}
+    options = {"ignoreMissingFiles": True, **limit}
+    files = (
+        table.spark.readStream.format("binaryFile")
+        .schema(BINARY_FILES)
+        .options(recursiveFileLookup=True, pathGlobFilter="*.parquet", **options)
+        .load(storage.literal(table.path))
     )
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    files = reader.schema("path string, modificationTime timestamp, length long, content binary")
-    section = F.regexp_extract("path", _SECTION, 1)
-    return files.load(storage.literal(table.path)).select(F.lit(number), section)
+    notes = storage.if_present(f"{table.path}/{FINISHED}")
+    completed = table.spark.readStream.options(**options).text(notes)
+    return completed.union(files.select(F.regexp_extract("path", _SECTION, 1)))

@@ -266,3 +266,20 @@ def test_new_boundaries_apply_to_later_loads_and_a_failed_import_keeps_the_old(s
         site.run("rezone --all-days", "landing lake output")
     for lake, zones in (("lake", [(1,), (2,)]), ("output", [(2,), (2,)])):
         assert_rows(Lake(spark, site.folder(lake)).vehicle_log.read().select("qnr"), zones)
+
+
+def test_sql_finds_tables_by_name_and_facts_outlive_their_sightings(spark, site):
+    def answer(statement):
+        output = site.folder(f"answer-{len(list(site.root.glob('answer-*')))}")
+        places = [f"--{name}={site.folder(name)}" for name in ("lake", "warehouse")]
+        main(["sql", statement, "--output", output, *places])
+        return spark.read.parquet(output)
+
+    facts = "SELECT * EXCEPT (service_date) FROM warehouse.fact"
+    site.run("create-tables", "lake warehouse")
+    assert answer(facts).schema == schemas.FACT
+    site.run("load everything", "landing lake")
+    site.run("expire --keep-from 2024-12-10", "lake")
+    site.run("load-warehouse --days 2024-12-09", "lake warehouse")
+    assert_rows(answer(facts), facts_at(hour(8), 1))
+    assert_rows(answer("SELECT count(*) AS n FROM lake.vehicle_log"), [(0,)])
