@@ -11,6 +11,11 @@ from kerbflow.sources import feeds, weather
 from kerbflow.sources.landing import Landing, read_reply_archive, write_reply_archive
 
 
+def _scan(documents: DataFrame, feed: feeds.Feed, strict: bool = False) -> DataFrame:
+    """All records of the valid replies. A time outside the years 1 to 9999 is null."""
+    return feeds.scan_records(documents, feed, strict=strict, any_time=True).drop("fetched_at")
+
+
 def scan_vehicles(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Every polled vehicle record, read from a folder of archived replies.
 
@@ -18,26 +23,22 @@ def scan_vehicles(spark: SparkSession, data_dir: str, strict: bool = False) -> D
     """
     folder = scratch_folder(spark)
     write_reply_archive(Landing(spark, data_dir).vehicles(), folder)
-    documents = read_reply_archive(spark, folder)
-    return feeds.scan_records(documents, feeds.VEHICLES, strict=strict).drop("fetched_at")
+    return _scan(read_reply_archive(spark, folder), feeds.VEHICLES, strict)
 
 
 def scan_station_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every polled station status record."""
-    documents = Landing(spark, data_dir).station_status()
-    return feeds.scan_records(documents, feeds.STATION_STATUS).drop("fetched_at")
+    return _scan(Landing(spark, data_dir).station_status(), feeds.STATION_STATUS)
 
 
 def scan_station_information(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of every station list, with its name and position."""
-    documents = Landing(spark, data_dir).station_information()
-    return feeds.scan_records(documents, feeds.STATION_INFORMATION).drop("fetched_at")
+    return _scan(Landing(spark, data_dir).station_information(), feeds.STATION_INFORMATION)
 
 
 def scan_providers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of every provider list, with the time of the list."""
-    documents = Landing(spark, data_dir).providers()
-    return feeds.scan_records(documents, feeds.PROVIDERS).drop("fetched_at")
+    return _scan(Landing(spark, data_dir).providers(), feeds.PROVIDERS)
 
 
 def scan_weather(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,6 @@
 """The loads that append landed feeds to the lake."""
 
 import logging
-import uuid
 from collections.abc import Callable
 from dataclasses import replace
 from functools import cached_property, partial
@@ -25,9 +24,6 @@ from kerbflow.sources.tables import Bookmarks, LoadTable, new_load_id
 
 log = logging.getLogger(__name__)
 
-# Only a body with so long an integer can have a time outside the years 1 to 9999.
-_LONG_INTEGER = r":\s*[-0-9]\d{11}"
-
 
 class Lookups:
     """The newest provider and station lists and the zone index, each built once when needed.
@@ -45,6 +41,13 @@ class Lookups:
         """Lookups that see the lists and boundaries as they are now."""
         return Lookups(self.landing, self.box, self.lake)
 
+    def with_newest_lists(self) -> "Lookups":
+        """Lookups that see the lists as they are now, and keep the zones if these are built."""
+        fresh = self.refreshed()
+        if "zones" in vars(self):
+            fresh.zones = self.zones
+        return fresh
+
     @cached_property
     def providers(self) -> DataFrame:
         return transforms.provider_entries(self._newest(Landing.providers, feeds.PROVIDERS))
@@ -72,7 +75,7 @@ class Lookups:
     def _newest(self, replies: Callable[[Landing], DataFrame], feed: feeds.Feed) -> DataFrame:
         if self.lake is None:
             return feeds.newest_records(replies(self.landing), feed)
-        area = uuid.uuid5(uuid.NAMESPACE_URL, self.landing.root)
+        area = self.landing.identity()
         marks = Bookmarks(self.lake.spark, f"{self.lake.root}/newest_lists/{area}/{feed.array}")
         since = marks.latest(before=self.landing.fetched_before)
         documents = replies(replace(self.landing, fetched_from=since))
@@ -87,36 +90,34 @@ def unstorable_documents(table: LoadTable) -> LoadTable:
     return LoadTable(table.spark, path, columns(doc_id=LONG, fetched_at=TIME))
 
 
-def set_aside_unstorable(table: LoadTable, parsed: DataFrame, load_id: str) -> None:
-    """List the parsed documents whose time cannot be stored, and warn if there are any."""
-    found = parsed.where(F.col("defect") == feeds.UNSTORABLE_TIME)
-    if count := found.count():
-        listed = unstorable_documents(table)
-        listed.append(found, load_id)
-        log.warning("%d document(s) have a time that cannot be stored; see %s", count, listed.path)
-
-
 def load_documents(
     table: LoadTable,
     documents: DataFrame,
     feed: feeds.Feed | None,
     to_rows: Callable[[DataFrame], DataFrame],
+    rules: LoadRules = DEFAULT_RULES,
     load_id: str | None = None,
 ) -> str:
-    """Append the rows of `documents`, and report those that are left out only for their time.
+    """Append the rows that `to_rows` makes of the parsed `documents`, and log what was skipped.
 
-    Without a `feed` they are weather replies, whose rows are given ids.
+    Without a `feed` they are weather replies, whose rows are given ids. Each body is read once.
+    Only if some are left out just for their time are these read again, to list them beside `table`.
     """
     load_id = load_id or new_load_id()
+    parse = partial(feeds.parse_records, feed=feed) if feed else weather.parse_weather
     append = LoadTable.append if feed else append_with_id
-
-    def report() -> None:
-        suspects = documents.where(F.col("body").rlike(_LONG_INTEGER))
-        if not suspects.isEmpty():
-            parse = partial(feeds.parse_envelopes, feed=feed) if feed else weather.parse_weather
-            set_aside_unstorable(table, parse(suspects), load_id)
-
-    run_together(table.spark, lambda: append(table, to_rows(documents), load_id), report)
+    tally = feeds.DefectTally(parse(documents, strict=rules.strict))
+    append(table, to_rows(tally.documents), load_id)
+
+    skipped, listed = tally.counts(), unstorable_documents(table)
+    if skipped is None:
+        skipped = dict(parse(documents).groupBy("defect").count().dropna().collect())
+    if skipped:
+        log.info("Load %s into %s skipped these documents: %s", load_id, table.path, skipped)
+    if count := skipped.get(feeds.UNSTORABLE_TIME):
+        log.warning("%d document(s) have a time that cannot be stored; see %s", count, listed.path)
+    if count or listed.has_load(load_id):
+        listed.append(parse(documents).where(F.col("defect") == feeds.UNSTORABLE_TIME), load_id)
     return load_id
 
 
@@ -153,7 +154,7 @@ def load_vehicles(
     def rows(polls: DataFrame) -> DataFrame:
         return transforms.zoned_vehicles(polls, *lookups.providers_and_zones(), rules)
 
-    return load_documents(table, documents, rules.published(feeds.VEHICLES), rows, load_id)
+    return load_documents(table, documents, rules.published(feeds.VEHICLES), rows, rules, load_id)
 
 
 def load_station_status(
@@ -164,15 +165,16 @@ def load_station_status(
     def rows(polls: DataFrame) -> DataFrame:
         return transforms.station_reports(polls, *lookups.providers_and_stations(), rules)
 
-    return load_documents(table, documents, rules.published(feeds.STATION_STATUS), rows, load_id)
+    feed = rules.published(feeds.STATION_STATUS)
+    return load_documents(table, documents, feed, rows, rules, load_id)
 
 
 def load_weather(
     table: LoadTable, rules: LoadRules, documents: DataFrame, load_id: str | None
 ) -> str:
     """Append one numbered observation per usable weather reply."""
-    rows = partial(weather.scan_observations, offset=rules.offset, strict=rules.strict)
-    return load_documents(table, documents, None, rows, load_id)
+    rows = partial(weather.observations_of, offset=rules.offset)
+    return load_documents(table, documents, None, rows, rules, load_id)
 
 
 class LakeLoader:
@@ -217,17 +219,17 @@ class LakeLoader:
         feed, documents = feeds.STATION_INFORMATION, self.landing.station_information()
 
         def rows(lists: DataFrame) -> DataFrame:
-            records = feeds.scan_records(lists, feed, strict=self.rules.strict)
+            records = feeds.records_of(lists, feed)
             providers, zones = self.lookups.providers_and_zones()
             return transforms.zoned_stations(records, providers, zones, self.rules)
 
-        return load_documents(self.lake.station_loc, documents, feed, rows, load_id)
+        return load_documents(self.lake.station_loc, documents, feed, rows, self.rules, load_id)
 
     def providers(self, load_id: str | None = None) -> str:
         """All entries of all provider lists."""
         feed, documents = feeds.PROVIDERS, self.landing.providers()
-        rows = partial(feeds.scan_records, feed=feed, strict=self.rules.strict)
-        return load_documents(self.lake.providers, documents, feed, rows, load_id)
+        rows = partial(feeds.records_of, feed=feed)
+        return load_documents(self.lake.providers, documents, feed, rows, self.rules, load_id)
 
     def weather(self, load_id: str | None = None) -> str:
         """One numbered observation per usable weather reply."""
@@ -257,7 +259,7 @@ class LakeLoader:
     def _unzoned(self, table: LoadTable, transform: Callable, load_id: str | None) -> str:
         rows = partial(transform, providers=self.lookups.providers, rules=self.rules)
         feed = self.rules.published(feeds.VEHICLES)
-        return load_documents(table, self.landing.vehicles(), feed, rows, load_id)
+        return load_documents(table, self.landing.vehicles(), feed, rows, self.rules, load_id)
 
     def _together(self, load_id: str | None, *loads) -> str:
         load_id = load_id or new_load_id()

@@ -1,5 +1,6 @@
 """Loading the lake from folders of raw replies, with a register of what each file contributed."""
 
+import datetime as dt
 from dataclasses import replace
 from functools import reduce
 
@@ -12,24 +13,36 @@ from kerbflow.plans.lake.store import Lake
 from kerbflow.plans.lake.transforms import DEFAULT_RULES, LoadRules
 from kerbflow.schemas import LONG, TEXT, columns
 from kerbflow.sources.landing import RawLanding
-from kerbflow.sources.tables import LoadTable
+from kerbflow.sources.tables import Bookmarks, LoadTable
 
 REGISTER = columns(feed=TEXT, doc_id=LONG, size_bytes=LONG, rows_loaded=LONG)
 
 _FILE = ["feed", "doc_id"]
+# A day's folder may still receive files for so long after the next day's first one.
+_GRACE = dt.timedelta(days=1)
 
 
-def load_new_files(landing: RawLanding, root: str, rules: LoadRules = DEFAULT_RULES) -> LoadTable:
+def load_new_files(
+    landing: RawLanding, root: str, rules: LoadRules = DEFAULT_RULES, all_days: bool = False
+) -> LoadTable:
     """Load the files that the register of the lake at `root` lacks, and return that register.
 
     Lake rows carry the `doc_id` of their file. The register is written last, and a load is named
     after the number of files before it, so a run that failed is replaced by the next one.
+
+    Of the landing area's day folders, a run lists those from the day before the newest file loaded
+    so far. After putting files into older ones, ask for `all_days`.
     """
     lake = Lake(landing.spark, root, traced=True)
     register = LoadTable(landing.spark, f"{root}/loaded_files.parquet", REGISTER)
     register.create()
+    loaded_until = Bookmarks(landing.spark, f"{root}/files_loaded_until/{landing.identity()}")
+    if not all_days and (newest := loaded_until.latest()):
+        landing = replace(landing, first_day=(newest - _GRACE).date())
     new, found = materialize_with(
-        landing.files().join(register.read(), _FILE, "left_anti"), first=F.min("fetched_at")
+        landing.files().join(register.read(), _FILE, "left_anti"),
+        first=F.min("fetched_at"),
+        last=F.max("fetched_at"),
     )
     if found["first"]:
         load_id = f"files-after-{register.read().count()}"
@@ -38,6 +51,7 @@ def load_new_files(landing: RawLanding, root: str, rules: LoadRules = DEFAULT_RU
         LakeLoader(unread, lake, rules, Lookups(landing, rules.box, lake)).everything(load_id)
         counted = new.join(_rows_per_file(lake, load_id), _FILE, "left")
         register.append(counted.fillna(0, ["rows_loaded"]), load_id)
+        loaded_until.add(min(found["last"], dt.datetime.now(dt.UTC).replace(tzinfo=None)))
     return register
 
 

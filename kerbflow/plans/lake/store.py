@@ -70,11 +70,9 @@ class Lake:
 
     def rows(self, days: Days = None) -> LakeRows:
         """The observations of `days`, and the whole of the lookup tables."""
-        return LakeRows(
-            vehicle_log=self.vehicle_log.read(days),
-            station_status=self.station_status.read(days),
-            station_loc=self.station_loc.read(),
-            providers=self.providers.read(),
-            weather_log=filter_service_days(self.weather_log.read(), "time_request", days),
-            weather_info=self.weather_info.read(),
-        )
+        read = {
+            name: table.read(days if table.dated_by else None).drop("doc_id")
+            for name, table in self.tables().items()
+        }
+        read["weather_log"] = filter_service_days(read["weather_log"], "time_request", days)
+        return LakeRows(**read)

@@ -1,4 +1,4 @@
-"""From documents to lake rows. Batch loads and streams share these functions.
+"""From parsed documents to lake rows. Batch loads and streams share these functions.
 
 Polls pass through without a shuffle as long as the lookups are small enough to broadcast.
 """
@@ -48,12 +48,12 @@ class LoadRules:
         """A vehicle or status feed under the keys that the publisher uses."""
         return feed.with_keys(self.json_keys)
 
-    def scan_polls(self, documents: DataFrame, feed: feeds.Feed, offset: Clock) -> DataFrame:
-        """The records of those vehicle or status documents that these rules let in."""
-        wanted = None
+    def poll_records(self, polls: DataFrame, feed: feeds.Feed, offset: Clock) -> DataFrame:
+        """The records of those parsed vehicle or status documents that these rules let in."""
         if self.arrival != "any":
             wanted = {"late": feeds.is_late(), "punctual": ~feeds.is_late()}[self.arrival]
-        return feeds.scan_records(documents, self.published(feed), offset, self.strict, wanted)
+            polls = polls.where(wanted)
+        return feeds.records_of(polls, self.published(feed), offset)
 
 
 DEFAULT_RULES = LoadRules()
@@ -89,47 +89,47 @@ def join_status_stations(status: DataFrame, providers: DataFrame, stations: Look
 
 
 def _city_sightings(
-    documents: DataFrame, providers: DataFrame, rules: LoadRules, offset: Clock
+    polls: DataFrame, providers: DataFrame, rules: LoadRules, offset: Clock
 ) -> DataFrame:
-    records = rules.scan_polls(documents, feeds.VEHICLES, offset)
+    records = rules.poll_records(polls, feeds.VEHICLES, offset)
     sightings = records.withColumnRenamed("bike_id", "vehicle_id")
     return join_feed_providers(filter_bbox(sightings, rules.box), providers)
 
 
 def zoned_vehicles(
-    documents: DataFrame, providers: DataFrame, zones: ZoneIndex, rules: LoadRules = DEFAULT_RULES
+    polls: DataFrame, providers: DataFrame, zones: ZoneIndex, rules: LoadRules = DEFAULT_RULES
 ) -> DataFrame:
     """Sightings of the chosen providers that lie in a named zone."""
-    sightings = _city_sightings(documents, providers, rules, rules.offset)
+    sightings = _city_sightings(polls, providers, rules, rules.offset)
     zoned = zones.assign(filter_providers(sightings, rules.providers))
     return _lake_rows(drop_unzoned(zoned), schemas.VEHICLE_LOG)
 
 
 def unzoned_vehicles(
-    documents: DataFrame, providers: DataFrame, rules: LoadRules = DEFAULT_RULES
+    polls: DataFrame, providers: DataFrame, rules: LoadRules = DEFAULT_RULES
 ) -> DataFrame:
     """Sightings of the chosen providers anywhere in the box, on the older loads' clock."""
-    sightings = _city_sightings(documents, providers, rules, rules.legacy_offset)
+    sightings = _city_sightings(polls, providers, rules, rules.legacy_offset)
     return _lake_rows(filter_providers(sightings, rules.providers), schemas.LEGACY_LOG)
 
 
 def ebikes(
-    documents: DataFrame, providers: DataFrame, rules: LoadRules = DEFAULT_RULES
+    polls: DataFrame, providers: DataFrame, rules: LoadRules = DEFAULT_RULES
 ) -> DataFrame:
     """Sightings of any provider's e-bikes in the box, on the older loads' clock."""
-    sightings = _city_sightings(documents, providers, rules, rules.legacy_offset)
+    sightings = _city_sightings(polls, providers, rules, rules.legacy_offset)
     chosen = filter_vehicle_types(sightings, rules.ebike_types)
     return _lake_rows(chosen.withColumnRenamed("vehicle_id", "id"), schemas.EBIKE_LOG)
 
 
 def station_reports(
-    documents: DataFrame,
+    polls: DataFrame,
     providers: DataFrame,
     stations: Lookup,
     rules: LoadRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Status of the stations of the chosen types in the box, whether or not they are in a zone."""
-    records = rules.scan_polls(documents, feeds.STATION_STATUS, rules.offset)
+    records = rules.poll_records(polls, feeds.STATION_STATUS, rules.offset)
     status = records.withColumnRenamed("num_bikes_available", "number_vehicles_available")
     located = filter_bbox(join_status_stations(status, providers, stations), rules.box)
     return _lake_rows(filter_vehicle_types(located, rules.status_types), schemas.STATION_STATUS)

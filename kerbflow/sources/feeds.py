@@ -11,7 +11,7 @@ from dataclasses import dataclass, field
 from functools import cache
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -23,6 +23,7 @@ from kerbflow.settings import LATE_AFTER_SECONDS
 
 # The defect of a valid document whose time lies outside the years 1 to 9999, as milliseconds do.
 UNSTORABLE_TIME = "unstorable_time"
+DEFECTS = ("empty", "not_json", "no_time", "no_records", "no_measure", UNSTORABLE_TIME)
 
 
 @dataclass(frozen=True)
@@ -66,14 +67,18 @@ PROVIDERS = Feed(
 )
 
 
+def is_storable(seconds: Column) -> Column:
+    """Whether epoch seconds lie within the years 1 to 9999 on any clock."""
+    return seconds.between(clock.EARLIEST_EPOCH, clock.LATEST_EPOCH)
+
+
 def defect(reply: Column, time: str, checks: dict[str, Column], strict: bool = False) -> Column:
     """Why a document with the parsed `reply` is unusable, or null: the first reason that applies.
 
     `time` names the reply's epoch seconds, and `checks` maps further reasons to their conditions.
     If `strict`, a defect fails the job instead.
     """
-    is_storable = reply[time].between(clock.EARLIEST_EPOCH, clock.LATEST_EPOCH)
-    checks = {"no_time": reply[time].isNull(), **checks, UNSTORABLE_TIME: ~is_storable}
+    checks = {"no_time": reply[time].isNull(), **checks}
     reason = F.when(reply.isNull(), F.expr(r"if(body RLIKE r'[^ \t\r\n]', 'not_json', 'empty')"))
     for name, applies in checks.items():
         reason = reason.when(applies, name)
@@ -88,9 +93,28 @@ def keep_valid(parsed: DataFrame) -> DataFrame:
     return parsed.where("defect IS NULL")
 
 
+class DefectTally:
+    """Counts the `documents` that a job skips while it reads them, and not in a pass of its own."""
+
+    def __init__(self, parsed: DataFrame):
+        self._observation = Observation()
+        counts = (F.expr(f"count_if(defect = '{name}') AS `{name}`") for name in DEFECTS)
+        self.documents = parsed.observe(self._observation, *counts)
+
+    def counts(self) -> dict[str, int] | None:
+        """Once the job has run, the documents by defect; None if it had no need to read them."""
+        if not self._observation._jo.getRow().length():
+            return None
+        return {name: count for name, count in self._observation.get.items() if count}
+
+
 @cache
 def _contents(
-    array: str, element: T.DataType, quick_element: T.DataType | None = None, strict: bool = False
+    array: str,
+    element: T.DataType,
+    quick_element: T.DataType | None = None,
+    strict: bool = False,
+    any_time: bool = False,
 ) -> Column:
     """A document's `polled` (epoch seconds), `records` and `defect`, built once per kind of feed.
 
@@ -103,7 +127,10 @@ def _contents(
         return read("body", columns(last_updated=time, data=columns(**{array: T.ArrayType(kind)})))
 
     def verdict(found: Column, fails: bool) -> Column:
-        return defect(found, "last_updated", {"no_records": found["data"][array].isNull()}, fails)
+        checks = {"no_records": found["data"][array].isNull()}
+        if not any_time:
+            checks[UNSTORABLE_TIME] = ~is_storable(found["last_updated"])
+        return defect(found, "last_updated", checks, fails)
 
     def opened(found: Column) -> Column:
         records = found["data"][array]
@@ -140,39 +167,59 @@ def is_late() -> Column:
     return F.col("fetched_at") > deadline
 
 
-def scan_records(
-    documents: DataFrame,
-    feed: Feed,
-    offset: clock.Clock = 0,
-    strict: bool = False,
-    only: Column | None = None,
+def parse_records(
+    documents: DataFrame, feed: Feed, strict: bool = False, any_time: bool = False
 ) -> DataFrame:
-    """One typed row per record of the valid documents; repeats stay.
+    """Every document with `polled` (epoch seconds), `records` and `defect` in place of its body.
 
-    Rows keep the documents' columns other than `body`, and gain `record_idx`, the feed's fields
-    and the document's `last_updated` on the clock `offset`. `only` picks documents by their own
-    columns and `polled`, the epoch seconds in their body.
+    With `any_time`, a time that cannot be stored is no defect.
     """
-    published, parsed, fields = {}, {}, []
+    published, parsed = {}, {}
     for column in feed.record:
-        key, is_text = feed.keys.get(column.name, column.name), column.dataType == TEXT
+        key = feed.keys.get(column.name, column.name)
         published[key] = column.dataType
         # Text is parsed as a variant, of which only a true JSON string casts to binary.
-        parsed[key] = T.VariantType() if is_text else column.dataType
-        value = f"string(try_cast(record.`{key}` AS binary))" if is_text else f"record.`{key}`"
-        fields.append(f"{value} AS {column.name}")
-    kept = [name for name in documents.columns if name != "body"]
-    poll_time = clock.to_local_time(clock.epoch_to_timestamp("polled"), offset)
-    contents = _contents(feed.array, columns(**published), columns(**parsed), strict)
-    valid = keep_valid(documents.select("*", contents))
-    chosen = valid if only is None else valid.where(only)
+        parsed[key] = T.VariantType() if column.dataType == TEXT else column.dataType
+    contents = _contents(feed.array, columns(**published), columns(**parsed), strict, any_time)
+    return documents.select("*", contents).drop("body")
+
+
+def records_of(
+    parsed: DataFrame, feed: Feed, offset: clock.Clock = 0, keep_empty: bool = False
+) -> DataFrame:
+    """One typed row per record of the parsed documents that have no defect; repeats stay.
+
+    Rows keep the documents' own columns, and gain `record_idx`, the feed's fields and the
+    document's `last_updated` on the clock `offset`, or null if that time cannot be stored. With
+    `keep_empty`, a document without records gives one row whose fields are null.
+    """
+    fields = []
+    for column in feed.record:
+        value = f"record.`{feed.keys.get(column.name, column.name)}`"
+        typed = f"string(try_cast({value} AS binary))" if column.dataType == TEXT else value
+        fields.append(f"{typed} AS {column.name}")
+    kept = [name for name in parsed.columns if name not in ("polled", "records", "defect")]
+    seconds = F.when(is_storable(F.col("polled")), F.col("polled"))
+    explode = "posexplode_outer" if keep_empty else "posexplode"
     return (
-        chosen.withColumn("last_updated", poll_time)
-        .selectExpr(*kept, "last_updated", "posexplode(records) AS (record_idx, record)")
+        keep_valid(parsed)
+        .withColumn("last_updated", clock.to_local_time(clock.epoch_to_timestamp(seconds), offset))
+        .selectExpr(*kept, "last_updated", f"{explode}(records) AS (record_idx, record)")
         .selectExpr(*kept, "record_idx", *fields, "last_updated")
     )
 
 
+def scan_records(
+    documents: DataFrame,
+    feed: Feed,
+    offset: clock.Clock = 0,
+    strict: bool = False,
+    any_time: bool = False,
+) -> DataFrame:
+    """The `records_of` the documents, as `parse_records` reads them."""
+    return records_of(parse_records(documents, feed, strict, any_time), feed, offset)
+
+
 class Poll(NamedTuple):
     """The epoch seconds of a poll, and when its first and last valid page landed."""
 
@@ -196,8 +243,8 @@ def poll_records(documents: DataFrame, feed: Feed, poll: Poll | None) -> DataFra
         return scan_records(documents.where("false"), feed).select(feed.record.names)
     first, last = map(clock.timestamp_literal, (poll.first_fetched, poll.last_fetched))
     landed_with_it = documents.where(F.col("fetched_at").between(first, last))
-    records = scan_records(landed_with_it, feed, only=F.col("polled") == poll.polled)
-    return records.select(feed.record.names)
+    pages = parse_records(landed_with_it, feed).where(F.col("polled") == poll.polled)
+    return records_of(pages, feed).select(feed.record.names)
 
 
 def newest_records(documents: DataFrame, feed: Feed) -> DataFrame:

@@ -1,6 +1,7 @@
 """The landing area, where pollers leave replies: a `doc_id`, `fetched_at` and `body` for each."""
 
 import datetime as dt
+import uuid
 from dataclasses import dataclass, replace
 from functools import reduce
 
@@ -20,6 +21,10 @@ RAW_FOLDERS = {
     "provider_feed": ("providers",),
     "weather_feed": ("weather",),
 }
+RAW_FEEDS = tuple(feed for feeds in RAW_FOLDERS.values() for feed in feeds)
+
+# A folder that holds the replies which landed on one day, in UTC. Glob and regex read it alike.
+_DAY_FOLDER = "-".join("[0-9]" * digits for digits in (4, 2, 2))
 
 
 @dataclass(frozen=True)
@@ -38,6 +43,10 @@ class Landing:
     def path(self, table: str) -> str:
         return f"{self.root}/{table}.parquet"
 
+    def identity(self) -> str:
+        """A name for this area, under which a lake can note how far it has read it."""
+        return str(uuid.uuid5(uuid.NAMESPACE_URL, self.root))
+
     def with_earlier_replies(self) -> "Landing":
         """The same area without the lower limit: a list stays in force until the next one."""
         return replace(self, fetched_from=None)
@@ -95,21 +104,28 @@ class Landing:
 class RawLanding(Landing):
     """A landing area in which each reply is a file of its own, under one of the `RAW_FOLDERS`.
 
-    `only` limits the replies to those with a listed `feed` and `doc_id`.
+    A poller may keep a folder per day there, such as `vehicles/2025-01-06/`. Those before
+    `fetched_from` or before `first_day` are then not even listed. `only` limits the replies to
+    those with a listed `feed` and `doc_id`.
     """
 
+    first_day: dt.date = dt.date.min
     only: DataFrame | None = None
 
+    def with_earlier_replies(self) -> "RawLanding":
+        return replace(self, fetched_from=None, first_day=dt.date.min)
+
     def files(self) -> DataFrame:
         """`feed`, `doc_id`, `fetched_at` and `size_bytes` of all replies. No file is opened."""
-        return self._files(*(feed for feeds in RAW_FOLDERS.values() for feed in feeds)).drop("body")
+        return self._files(*RAW_FEEDS).drop("body")
 
     def _replies(self, table: str, schema: StructType) -> DataFrame:
         return self._files(*RAW_FOLDERS[table]).select(schema.names)
 
     def _files(self, *feeds: str) -> DataFrame:
         def of_feed(feed: str) -> DataFrame:
-            files = read_reply_files(self.spark, f"{self.root}/{feed}", self.fetched_from)
+            folder = f"{self.root}/{feed}"
+            files = read_reply_files(self.spark, folder, self.fetched_from, self.first_day)
             return files.withColumn("feed", F.lit(feed))
 
         files = self.in_fetch_window(reduce(lambda a, b: a.union(b), map(of_feed, feeds)))
@@ -133,26 +149,50 @@ def read_reply_archive(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_reply_files(
-    spark: SparkSession, folder: str, since: dt.datetime | None = None
+    spark: SparkSession,
+    folder: str,
+    since: dt.datetime | None = None,
+    first_day: dt.date = dt.date.min,
 ) -> DataFrame:
-    """The replies, with `size_bytes`, in a folder tree that holds one raw body per file.
+    """The `files_as_replies` of a folder tree. A missing folder has none.
 
-    `doc_id` is the number in a name such as `17.json` directly in the folder, and otherwise a hash
-    of the path. `fetched_at` is when the file was last changed; files older than `since`, in UTC,
-    are not opened. A missing folder has no replies.
+    Files older than `since`, in UTC, are not opened. The folders of days before that time or before
+    `first_day` are not listed.
     """
-    if not storage.exists(spark, folder):
-        sized = schemas.columns(schemas.DOCUMENTS, size_bytes=schemas.LONG)
-        return spark.createDataFrame([], sized).limit(0)
+    paths = _entries_from(spark, folder, max(first_day, since.date()) if since else first_day)
+    if not paths:
+        nulls = (F.lit(None).cast(each.dataType).alias(each.name) for each in schemas.BINARY_FILES)
+        return files_as_replies(spark.range(0).select(*nulls), folder)
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-    files = reader.load(storage.literal(folder))
+    files = reader.load(list(map(storage.literal, paths)))
     if since:
         files = files.where(F.col("modificationTime") >= since.replace(tzinfo=dt.UTC))
-    depth = storage.full_path(spark, folder).count("/") + 1
-    number = F.regexp_extract("path", rf"^(?:[^/]*/){{{depth}}}(0|-?[1-9]\d*)\.json$", 1)
+    return files_as_replies(files, folder)
+
+
+def files_as_replies(files: DataFrame, folder: str) -> DataFrame:
+    """A table or stream of the binary files under `folder` as replies, with `size_bytes`.
+
+    `doc_id` is the number in a name such as `17.json` directly in the folder, and otherwise a hash
+    of the path. `fetched_at` is when the file was last changed, but never after the day whose
+    folder it is in, so that passing over older days cannot lose a reply of a later hour.
+    """
+    inside = f"^(?:[^/]*/){{{storage.full_path(files.sparkSession, folder).count('/') + 1}}}"
+    number = F.regexp_extract("path", rf"{inside}(0|-?[1-9]\d*)\.json$", 1)
+    day = F.regexp_extract("path", f"{inside}({_DAY_FOLDER})/", 1).try_cast("date")
+    last_second = (F.unix_date(day).cast("long") + 1) * 86_400 - 1
+    changed = F.least(F.unix_seconds("modificationTime"), last_second)
     return files.select(
         F.coalesce(number.try_cast("long"), F.xxhash64("path")).alias("doc_id"),
-        epoch_to_timestamp(F.unix_seconds("modificationTime")).alias("fetched_at"),
+        epoch_to_timestamp(changed).alias("fetched_at"),
         F.col("content").cast("string").alias("body"),
         F.col("length").alias("size_bytes"),
     )
+
+
+def _entries_from(spark: SparkSession, folder: str, first_day: dt.date) -> list[str]:
+    """The folder itself or, if it has folders of earlier days, all else that lies in it."""
+    days = storage.matching(spark, folder, _DAY_FOLDER) if first_day > dt.date.min else ()
+    if earlier := {path for path in days if path.rpartition("/")[2] < first_day.isoformat()}:
+        return [path for path in storage.matching(spark, folder, "[^._]*") if path not in earlier]
+    return [folder] if storage.exists(spark, folder) else []

@@ -8,7 +8,7 @@ from kerbflow.functions import clock
 from kerbflow.functions.json_values import ANY_INTEGER, quote_numbers, read_reply
 from kerbflow.functions.values import let, once
 from kerbflow.schemas import DOUBLE, LONG, TEXT, columns
-from kerbflow.sources.feeds import defect, keep_valid
+from kerbflow.sources.feeds import UNSTORABLE_TIME, defect, is_storable, keep_valid
 
 CONDITION = columns(id=LONG, main=TEXT, description=TEXT)
 REPLY = columns(
@@ -30,6 +30,7 @@ def parse_weather(documents: DataFrame, strict: bool = False) -> DataFrame:
         checks = {
             "no_records": F.get(conditions, 0)["id"].isNull(),
             "no_measure": F.exists(measures, lambda measure: measure.isNull()),
+            UNSTORABLE_TIME: ~is_storable(reply["dt"]),
         }
         verdict = defect(reply, "dt", checks, strict)
         return F.struct(reply.alias("reply"), conditions.alias("conditions"), verdict)
@@ -42,9 +43,9 @@ def _measures_as_spelt() -> Column:
     return F.from_json(quote_numbers("body"), _MEASURES)
 
 
-def scan_observations(documents: DataFrame, offset: clock.Clock, strict: bool = False) -> DataFrame:
-    """One lake row, without an id yet, per reply that has a time, a condition and all measures."""
-    valid = keep_valid(parse_weather(documents, strict))
+def observations_of(parsed: DataFrame, offset: clock.Clock) -> DataFrame:
+    """One lake row, without an id yet, per parsed reply with a time, a condition and measures."""
+    valid = keep_valid(parsed)
     observed = clock.to_local_time(clock.epoch_to_timestamp("reply.dt"), offset)
     return valid.withColumns({"spelt": _measures_as_spelt(), "time_request": observed}).selectExpr(
         "doc_id",
@@ -74,15 +75,17 @@ def scan_wordings(documents: DataFrame) -> DataFrame:
 
 
 def scan_conditions(documents: DataFrame) -> DataFrame:
-    """One row per condition of each reply that has a time, with the reply's measures, in UTC."""
-    timed = parse_weather(documents).where(
-        F.col("reply.dt").between(clock.EARLIEST_EPOCH, clock.LATEST_EPOCH)
-    )
+    """One row per condition of each reply that has a time, with the reply's measures.
+
+    `observed_at` is in UTC, and null if it lies outside the years 1 to 9999.
+    """
+    seconds = F.col("reply.dt")
+    timed = parse_weather(documents).where(seconds.isNotNull())
     each = timed.selectExpr("doc_id", "reply", "posexplode(conditions) AS (condition_idx, stated)")
     return each.select(
         "doc_id",
         "condition_idx",
-        clock.epoch_to_timestamp("reply.dt").alias("observed_at"),
+        clock.epoch_to_timestamp(F.when(is_storable(seconds), seconds)).alias("observed_at"),
         F.col("stated.id").try_cast("int").alias("condition_code"),
         "stated.main",
         "stated.description",

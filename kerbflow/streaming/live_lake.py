@@ -1,26 +1,32 @@
 """Loading polls against the provider and station lists of their own time."""
 
-from functools import partial, reduce
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kerbflow import schemas
-from kerbflow.functions import clock
+from kerbflow.functions.clock import service_date
 from kerbflow.operators import filters
-from kerbflow.operators.checkpoints import materialize, materialize_with
+from kerbflow.operators.checkpoints import materialize_with
 from kerbflow.operators.containment import ZoneIndex
 from kerbflow.operators.skew import join_lookup
-from kerbflow.plans.lake.jobs import set_aside_unstorable
+from kerbflow.plans.lake.jobs import load_documents
 from kerbflow.plans.lake.transforms import DEFAULT_RULES, LoadRules
 from kerbflow.schemas import TEXT, TIME, columns
 from kerbflow.session import run_together
 from kerbflow.sources import feeds
-from kerbflow.sources.tables import LoadTable
+from kerbflow.sources.tables import Days, LoadTable
+from kerbflow.streaming.validity import ValidityIndex
 
 _LISTS = {"providers": feeds.PROVIDERS, "information": feeds.STATION_INFORMATION}
-_LIST_TIMES = {"providers": "providers_at", "information": "stations_at"}
+_POLLS = {"vehicles": feeds.VEHICLES, "status": feeds.STATION_STATUS}
+# The lists that each kind of poll meets, and the columns in which its rows record them.
+_MEETS = {
+    "vehicles": {"providers": "providers_at"},
+    "status": {"providers": "providers_at", "information": "stations_at"},
+}
 
 
 class LiveLake:
@@ -28,33 +34,33 @@ class LiveLake:
 
     A poll meets the latest list that is not after it, or else the earliest. Its rows record those
     lists as `providers_at` and `stations_at`. Parsed polls are kept, so that a list which arrives
-    late rewrites just the loads that it governs. Feed the job the stream that `combine` makes.
+    late corrects the polls that it governs. A batch reads only the days of its own polls and of
+    those, and writes each table in one job. Feed the job the stream that `combine` makes.
     """
 
     def __init__(
         self, spark: SparkSession, root: str, zones: ZoneIndex, rules: LoadRules = DEFAULT_RULES
     ):
-        def table(path: str, schema: StructType, dated_by: str | None = "last_updated"):
-            made = LoadTable(spark, f"{root}/{path}.parquet", schema, dated_by)
+        def table(path: str, *bases: StructType, **more) -> LoadTable:
+            schema = columns(*bases, **more)
+            made = LoadTable(spark, f"{root}/{path}.parquet", schema, "last_updated")
             made.create()
             return made
 
         self.spark, self.zones, self.rules = spark, zones, rules
-        self.vehicle_log = table("vehicle_log", columns(schemas.VEHICLE_LOG, providers_at=TIME))
+        self.vehicle_log = table("vehicle_log", schemas.VEHICLE_LOG, providers_at=TIME)
         self.station_status = table(
-            "station_status", columns(schemas.STATION_STATUS, providers_at=TIME, stations_at=TIME)
+            "station_status", schemas.STATION_STATUS, providers_at=TIME, stations_at=TIME
         )
-        self._times = table("parsed/times", columns(feed=TEXT, last_updated=TIME), None)
         self._parsed = {
             "vehicles": table("parsed/vehicles", schemas.VEHICLE_LOG),
-            "status": table("parsed/status", columns(schemas.STATION_STATUS, provider_id=TEXT)),
-            **{
-                name: table(f"parsed/{name}", columns(feed.record, last_updated=TIME))
-                for name, feed in _LISTS.items()
-            },
+            "status": table("parsed/status", schemas.STATION_STATUS, provider_id=TEXT),
         }
-        polls = {"vehicles": feeds.VEHICLES, "status": feeds.STATION_STATUS}
-        self._feeds = _LISTS | {name: rules.published(each) for name, each in polls.items()}
+        self._poll_times = {name: table(f"times/{name}", last_updated=TIME) for name in _POLLS}
+        self.lists_in_force = {}
+        for name, feed in _LISTS.items():
+            self._parsed[name] = table(f"parsed/{name}", feed.record, last_updated=TIME)
+            self.lists_in_force[name] = ValidityIndex(self._parsed[name], f"{root}/{name}_in_force")
 
     @staticmethod
     def combine(vehicles: DataFrame, stations: DataFrame, providers: DataFrame) -> DataFrame:
@@ -63,74 +69,67 @@ class LiveLake:
         return polls.unionByName(providers.withColumn("feed", F.lit("providers")))
 
     def __call__(self, documents: DataFrame, load_id: str) -> None:
-        by_feed = {name: documents.where(F.col("feed") == name) for name in self._feeds}
-        run_together(
-            self.spark,
-            partial(self._store_times, by_feed, load_id),
-            *(partial(self._store_records, *each, load_id) for each in by_feed.items()),
+        def each(step, names, *arguments) -> dict:
+            jobs = (partial(step, name, load_id, *arguments) for name in names)
+            return dict(zip(names, run_together(self.spark, *jobs)))
+
+        each(self._store, self._parsed, documents)
+        each(self._load, _POLLS, each(self._index, _LISTS))
+
+    def _store(self, name: str, load_id: str, batch: DataFrame) -> None:
+        """Keep a feed's records and the times of its polls. An empty list leaves a null row."""
+        rules, table, is_list = self.rules, self._parsed[name], name in _LISTS
+        feed = _LISTS[name] if is_list else rules.published(_POLLS[name])
+
+        def rows(parsed: DataFrame) -> DataFrame:
+            records = feeds.records_of(parsed, feed, rules.offset, keep_empty=is_list)
+            if name == "vehicles":
+                wanted = filters.filter_providers(records, rules.providers)
+                zoned = self.zones.assign(filters.filter_bbox(wanted, rules.box))
+                return filters.drop_unzoned(zoned).withColumnRenamed("bike_id", "vehicle_id")
+            return records.withColumnRenamed("num_bikes_available", "number_vehicles_available")
+
+        load_documents(table, batch.where(F.col("feed") == name), feed, rows, rules, load_id)
+        if not is_list:
+            times = table.read_load(load_id).select("last_updated").distinct()
+            self._poll_times[name].append(times, load_id)
+
+    def _index(self, name: str, load_id: str) -> Days:
+        polled = set().union(*(times.days() for times in self._poll_times.values()))
+        return self.lists_in_force[name].update(load_id, polled)
+
+    def _load(self, name: str, load_id: str, governed: dict[str, Days]) -> None:
+        """Write the load's own polls, and anew the parts with a poll whose list it delivered."""
+        times, lists = self._poll_times[name], _MEETS[name]
+        days = times.days() & times.days_of(load_id).union(*(governed[each] for each in lists))
+        if not days:
+            return
+        polls, is_stale = times.read_loads(days), F.col("load_id") == load_id
+        for each, column in lists.items():
+            polls = self.lists_in_force[each].look_up(polls, days, column, load_id)
+            is_stale |= F.col(f"{column}_arrived")
+        part = F.struct(service_date("last_updated"), "load_id")
+        polls, found = materialize_with(
+            polls,
+            stale=F.collect_set(F.when(is_stale, part)),
+            **{each: F.collect_set(service_date(column)) for each, column in lists.items()},
         )
-        in_force = materialize(self._lists_in_force())
-        arrived = self._times.read_load(load_id)
-        stale = {load_id}
-        for name, column in _LIST_TIMES.items():
-            lists = arrived.where(F.col("feed") == name).selectExpr(f"last_updated AS {column}")
-            governed = in_force.join(lists, column, "left_semi")
-            stale.update(governed.select(F.collect_set("load_id")).first()[0])
-        for load in sorted(stale):
-            polls = in_force.where(F.col("load_id") == load).drop("load_id")
-            jobs = (self._load_vehicles, self._load_status)
-            run_together(self.spark, *(partial(job, polls, load) for job in jobs))
-
-    def _store_times(self, by_feed: dict[str, DataFrame], load_id: str) -> None:
-        """Record when each valid document was polled. An empty list has no other trace."""
-        parsed = (feeds.parse_envelopes(rows, self._feeds[name]) for name, rows in by_feed.items())
-        judged = materialize(reduce(lambda a, b: a.union(b), parsed).drop("body"))
-        polled = clock.to_local_time(clock.epoch_to_timestamp("polled"), self.rules.offset)
-        times = feeds.keep_valid(judged).select("feed", polled.alias("last_updated"))
-        self._times.append(times.distinct(), load_id)
-        set_aside_unstorable(self._times, judged, load_id)
-
-    def _store_records(self, name: str, documents: DataFrame, load_id: str) -> None:
-        rules = self.rules
-        rows = feeds.scan_records(documents, self._feeds[name], rules.offset, rules.strict)
-        if name == "vehicles":
-            wanted = filters.filter_providers(filters.filter_bbox(rows, rules.box), rules.providers)
-            rows = filters.drop_unzoned(self.zones.assign(wanted))
-        lake_names = {"bike_id": "vehicle_id", "num_bikes_available": "number_vehicles_available"}
-        self._parsed[name].append(rows.withColumnsRenamed(lake_names), load_id)
-
-    def _lists_in_force(self) -> DataFrame:
-        """The lists of each load's poll times. The window has a row per poll, not per record."""
-        so_far = Window.partitionBy(F.lit(0)).orderBy("last_updated")
-        always = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        times = self._times.read_loads()
-        for name, column in _LIST_TIMES.items():
-            listed = F.when(F.col("feed") == name, F.col("last_updated"))
-            chosen = F.coalesce(F.max(listed).over(so_far), F.min(listed).over(always))
-            times = times.withColumn(column, chosen)
-        return times.where(~F.col("feed").isin(*_LISTS)).drop("feed").distinct()
-
-    def _entries(self, name: str, polls: DataFrame) -> DataFrame:
-        """The distinct entries of the lists that `polls` meet; other days' lists are not read."""
-        column = _LIST_TIMES[name]
-        needed, found = materialize_with(
-            polls.select(column).distinct(), days=F.collect_set(clock.service_date(column))
-        )
-        stored = self._parsed[name].read(found["days"]).withColumnRenamed("last_updated", column)
-        return stored.join(needed, column, "left_semi").distinct()
+        if not (stale := set(map(tuple, found["stale"]))):
+            return
 
-    def _with_providers(self, name: str, polls: DataFrame, load_id: str, spread: str) -> DataFrame:
-        providers = self._entries("providers", polls).drop("name", "operator")
-        rows, keys = self._parsed[name].read_load(load_id), ["last_updated", "provider_id"]
-        return join_lookup(rows, polls.join(providers, "providers_at"), keys, [spread])
+        def entries(each: str) -> DataFrame:
+            stored = self._parsed[each].read(found[each])
+            listed = stored.withColumnRenamed("last_updated", lists[each])
+            return listed.join(polls, lists[each], "left_semi").distinct()
 
-    def _load_vehicles(self, polls: DataFrame, load_id: str) -> None:
-        self.vehicle_log.append(self._with_providers("vehicles", polls, load_id, "lat"), load_id)
-
-    def _load_status(self, polls: DataFrame, load_id: str) -> None:
-        provided = self._with_providers("status", polls, load_id, "station_id")
-        reports = filters.filter_vehicle_types(provided, self.rules.status_types)
+        in_force = polls.select("last_updated", *lists.values()).distinct()
+        providers = in_force.join(entries("providers").drop("name", "operator"), "providers_at")
+        rows, keys = self._parsed[name].read_parts(stale), ["last_updated", "provider_id"]
+        if name == "vehicles":
+            self.vehicle_log.rewrite(join_lookup(rows, providers, keys, ["lat"]), stale)
+            return
+        providers = filters.filter_vehicle_types(providers, self.rules.status_types)
+        reports = join_lookup(rows, providers, keys, ["station_id"])
         keys = ["stations_at", "station_id"]
-        stations = filters.filter_bbox(self._entries("information", polls), self.rules.box)
-        located = join_lookup(reports, stations.select(keys), keys, ["last_updated"])
-        self.station_status.append(located, load_id)
+        stations = filters.filter_bbox(entries("information"), self.rules.box).select(keys)
+        self.station_status.rewrite(join_lookup(reports, stations, keys, ["last_updated"]), stale)

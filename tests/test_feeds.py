@@ -6,6 +6,7 @@ import random
 import pytest
 
 from kerbflow import schemas
+from kerbflow.plans.explore import queries as scans
 from kerbflow.sources import feeds, landing, weather
 from tests.compare import assert_rows
 from tests.samples import START, at, documents, frame, hour, poll, weather_reply, write_tables
@@ -134,7 +135,7 @@ def test_weather_measures_keep_their_spelling(spark):
         "weather": [{"id": 500, "description": "\\"temp\\": 9"}, {"id": 1, "id": 2}],
         "main": {"t\\u0065mp" : 1.50, "feels_like": -0}, "coord": {"lat": 4.7E1, "lon": 8.0}}"""
     assert_rows(
-        weather.scan_observations(documents(spark, body), offset=1),
+        weather.observations_of(weather.parse_weather(documents(spark, body)), offset=1),
         [(0, "1.50", "500", "4.7E1", "8.0", "-0", at("1970-01-01 01:00"))],
     )
 
@@ -172,3 +173,16 @@ def test_fetch_times_take_each_reply_in_exactly_one_interval(spark, tmp_path):
     chosen = landing.Landing(spark, folder, hour(1), hour(3))
     assert_rows(chosen.vehicles().select("doc_id"), [(1,), (2,)])
     assert chosen.with_earlier_replies().vehicles().count() == 3
+
+
+def test_scans_keep_the_records_of_a_time_that_cannot_be_stored(spark, tmp_path):
+    times = (1_733_702_400_000, -(10**20))
+    polls = [json.dumps({"last_updated": time, "data": {"bikes": [VEHICLE]}}) for time in times]
+    folder = write_tables(
+        tmp_path,
+        vehicle_feed=[(n, START, body) for n, body in enumerate(polls)],
+        weather_feed=[(n, START, weather_reply(dt=time)) for n, time in enumerate(times)],
+    )
+    scanned = scans.scan_vehicles(spark, folder, strict=True)
+    assert_rows(scanned.select("bike_id", "last_updated"), [("v1", None)] * 2)
+    assert_rows(scans.scan_weather(spark, folder).select("temp", "observed_at"), [(4.5, None)] * 2)

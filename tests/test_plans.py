@@ -11,6 +11,7 @@ from kerbflow.plans.lake.store import Lake
 from kerbflow.plans.movement.steps import steps
 from kerbflow.plans.places.queries import assign_zone
 from kerbflow.plans.warehouse import star
+from kerbflow.sources import feeds
 from kerbflow.sources.landing import Landing
 from tests.compare import plan_of
 from tests.samples import hour
@@ -19,7 +20,8 @@ from tests.samples import hour
 def test_the_vehicle_load_needs_no_shuffle_and_repeats_no_costly_step(spark, small_data):
     landing = Landing(spark, small_data)
     lookups = Lookups(landing).providers_and_zones()
-    plan = plan_of(transforms.zoned_vehicles(landing.vehicles(), *lookups))
+    polls = feeds.DefectTally(feeds.parse_records(landing.vehicles(), feeds.VEHICLES)).documents
+    plan = plan_of(transforms.zoned_vehicles(polls, *lookups))
     assert not re.search(r"\bExchange|Python", plan)
     assert plan.count("BroadcastHashJoin") == 2
     # The quick parse and its fallback stand once each, in a single step of the plan.
