@@ -4,18 +4,17 @@ import datetime as dt
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
-from kerbflow import schemas
 from kerbflow.catalog import all_queries
 from kerbflow.functions.clock import Clock
 from kerbflow.functions.geometry import LON_LAT, SUPPORTED_EPSG
 from kerbflow.plans.lake.jobs import LakeLoader, Lookups
 from kerbflow.plans.lake.raw_files import load_new_files
 from kerbflow.plans.lake.store import Lake
-from kerbflow.plans.lake.transforms import DEFAULT_RULES, LoadRules
+from kerbflow.plans.lake.transforms import DEFAULT_RULES, LoadRules, zoned_vehicles
 from kerbflow.plans.places import boundaries
 from kerbflow.plans.quality.quarantine import Quarantine
 from kerbflow.plans.reports.stored import REPORTS
@@ -26,7 +25,7 @@ from kerbflow.plans.warehouse.store import Warehouse
 from kerbflow.plans.warehouse.transfer import Databases
 from kerbflow.session import build_session
 from kerbflow.settings import Box
-from kerbflow.sources import geojson
+from kerbflow.sources import feeds, geojson
 from kerbflow.sources.landing import Landing, RawLanding
 from kerbflow.sources.namespace import Namespace
 from kerbflow.sources.tables import Days
@@ -35,6 +34,7 @@ from kerbflow.streaming.alerts import EmptyStationAlerts
 from kerbflow.streaming.closed_hours import ClosedHours
 from kerbflow.streaming.following import follow
 from kerbflow.streaming.live_lake import LiveLake
+from kerbflow.streaming.live_star import LiveStar
 from kerbflow.streaming.sightings import UniqueSightings
 
 _LOADS = {
@@ -107,7 +107,7 @@ def load(spark: SparkSession, args: Namespace) -> None:
 
 def load_files(spark: SparkSession, args: Namespace) -> None:
     """Load the raw reply files that the lake's register does not list yet."""
-    load_new_files(RawLanding(spark, args.landing), args.lake, _rules(args))
+    load_new_files(RawLanding(spark, args.landing), args.lake, _rules(args), args.all_days)
 
 
 def build(spark: SparkSession, args: Namespace) -> None:
@@ -125,6 +125,11 @@ def load_warehouse(spark: SparkSession, args: Namespace) -> None:
     jobs.load_days(Lake(spark, args.lake), Warehouse(spark, args.warehouse), _days(args))
 
 
+def apply_load(spark: SparkSession, args: Namespace) -> None:
+    """Replace just those days of the warehouse that one load of the lake has changed."""
+    jobs.apply_load(Lake(spark, args.lake), Warehouse(spark, args.warehouse), args.load_id)
+
+
 def catch_up(spark: SparkSession, args: Namespace) -> None:
     """Load every day that the warehouse has not recorded as loaded."""
     jobs.catch_up(Lake(spark, args.lake), Warehouse(spark, args.warehouse), args.before)
@@ -198,19 +203,21 @@ def expire(spark: SparkSession, args: Namespace) -> None:
     retention.expire_sightings(Lake(spark, args.lake), args.keep_from)
 
 
-def _follow(spark: SparkSession, args: Namespace, path: str, schema: StructType) -> DataFrame:
-    return runner.read_stream(spark, path, schema, args.max_files)
+def _followed(spark: SparkSession, args: Namespace) -> Landing:
+    return (RawLanding if args.raw else Landing)(spark, args.landing)
+
+
+def stream_star(spark: SparkSession, args: Namespace) -> None:
+    """Load raw reply files as they land, and keep the lake and the star schema current."""
+    job = LiveStar(RawLanding(spark, args.landing), args.lake, args.warehouse, _rules(args))
+    job.start(args.checkpoint, args.every, args.max_files).awaitTermination()
 
 
 def stream_ingest(spark: SparkSession, args: Namespace) -> None:
     """Append replies to the lake as they land."""
-    landing, lake, rules = Landing(spark, args.landing), Lake(spark, args.lake), _rules(args)
+    landing, lake, rules = _followed(spark, args), Lake(spark, args.lake), _rules(args)
     lookups = Lookups(landing, rules.box, lake)
-
-    def replies(table: str) -> DataFrame:
-        schema = schemas.STATION_DOCUMENTS if table == "station_feed" else schemas.DOCUMENTS
-        return _follow(spark, args, landing.path(table), schema)
-
+    replies = partial(runner.read_replies, landing, max_files=args.max_files)
     if args.feed == "vehicles":
         job = ingest.vehicle_ingest(lake.vehicle_log, lookups, rules)
         documents = replies("vehicle_feed")
@@ -228,24 +235,31 @@ def stream_ingest(spark: SparkSession, args: Namespace) -> None:
 
 def follow_feed(spark: SparkSession, args: Namespace) -> None:
     """Keep a table current from vehicle replies as they land."""
-    kinds = {"unique-sightings": UniqueSightings, "daily-cutoff": availability.DailyCutoff}
-    job = kinds[args.table](spark, args.output)
-    path = Landing(spark, args.landing).path("vehicle_feed")
-    documents = _follow(spark, args, path, schemas.DOCUMENTS)
-    runner.start(documents, job, args.checkpoint, args.every).awaitTermination()
+    landing = _followed(spark, args)
+    documents = runner.read_replies(landing, "vehicle_feed", args.max_files)
+    if args.table == "hourly-availability":
+        polls = feeds.parse_records(documents, feeds.VEHICLES)
+        sightings = zoned_vehicles(polls, *Lookups(landing).providers_and_zones())
+        counts = availability.RunningCounts(spark, args.output)
+        running = counts.start(sightings, args.checkpoint, args.every)
+    else:
+        kinds = {"unique-sightings": UniqueSightings, "daily-cutoff": availability.DailyCutoff}
+        job = kinds[args.table](spark, args.output)
+        running = runner.start(documents, job, args.checkpoint, args.every)
+    running.awaitTermination()
 
 
 def follow_lake(spark: SparkSession, args: Namespace) -> None:
     """Keep a table current as loads reach the lake or are replaced there."""
     lake, options = Lake(spark, args.lake), {"every": args.every, "max_files": args.max_files}
+    if args.table == "station-availability":
+        sums = availability.LiveStationAvailability(lake, args.output)
+        sums.start(args.checkpoint, **options).awaitTermination()
+        return
     if args.table == "closed-hours":
         job, tables = ClosedHours(spark, args.output), [lake.vehicle_log]
     elif args.table == "hourly-availability":
         job, tables = availability.HourlyAvailability(spark, args.output), [lake.vehicle_log]
-    elif args.table == "station-availability":
-        lookups = (lake.station_loc.read(), lake.providers.read())
-        job = availability.StationAvailability(spark, args.output, *lookups)
-        tables = [lake.station_status]
     elif args.table == "weather-join":
         job = availability.WeatherJoin(spark, args.output)
         tables, options["combine"] = [lake.vehicle_log, lake.weather_log], job.combine
@@ -304,10 +318,14 @@ def _add_rules(parser: ArgumentParser) -> None:
     add("--strict", action="store_true", help="fail on an invalid reply instead of skipping it")
 
 
+def _add_raw(parser: ArgumentParser) -> None:
+    parser.add_argument("--raw", action="store_true", help="replies are JSON files, one each")
+
+
 def _add_fetch_times(parser: ArgumentParser) -> None:
     for option in ("--fetched-from", "--fetched-before"):
         parser.add_argument(option, type=dt.datetime.fromisoformat, metavar="UTC_TIME")
-    parser.add_argument("--raw", action="store_true", help="replies are JSON files, one each")
+    _add_raw(parser)
 
 
 def _add_days(parser: ArgumentParser) -> None:
@@ -347,7 +365,10 @@ def build_parser() -> ArgumentParser:
     for named in (loading, building, late, sorting):
         named.add_argument("--load-id", required=named is late, help="a repeat replaces this load")
 
-    command(load_files, "landing lake", _add_rules)
+    command(load_files, "landing lake", _add_rules).add_argument(
+        "--all-days", action="store_true", help="also list the folders of days loaded long ago"
+    )
+    command(apply_load, "lake warehouse").add_argument("load_id")
     command(load_warehouse, "lake warehouse", _add_days)
     command(catch_up, "lake warehouse").add_argument(
         "--before", type=dt.date.fromisoformat, required=True, help="the first day still open"
@@ -370,11 +391,12 @@ def build_parser() -> ArgumentParser:
         "--keep-from", type=dt.date.fromisoformat, required=True, help="the first day to keep whole"
     )
 
-    command(stream_ingest, "landing lake checkpoint", _add_rules, _add_streaming).add_argument(
-        "feed", choices=("vehicles", "station-status", "live", "weather")
-    )
-    command(follow_feed, "landing output checkpoint", _add_streaming).add_argument(
-        "table", choices=("unique-sightings", "daily-cutoff")
+    command(stream_star, "landing lake warehouse checkpoint", _add_rules, _add_streaming)
+    ingesting = command(stream_ingest, "landing lake checkpoint", _add_rules, _add_streaming)
+    ingesting.add_argument("feed", choices=("vehicles", "station-status", "live", "weather"))
+    _add_raw(ingesting)
+    command(follow_feed, "landing output checkpoint", _add_streaming, _add_raw).add_argument(
+        "table", choices=("hourly-availability", "unique-sightings", "daily-cutoff")
     )
     followers = ("hourly-availability", "closed-hours", "station-availability", "weather-join")
     command(follow_lake, "lake output checkpoint", _add_streaming).add_argument(

@@ -11,6 +11,7 @@ from kerbflow.functions.clock import service_date
 from kerbflow.plans.lake.jobs import LakeLoader
 from kerbflow.plans.lake.store import Lake, LakeRows
 from kerbflow.plans.warehouse import star
+from kerbflow.plans.warehouse.changes import days_changed_by
 from kerbflow.plans.warehouse.store import Warehouse
 from kerbflow.session import run_together
 from kerbflow.sources.tables import Days
@@ -67,6 +68,15 @@ def load_locations(features: DataFrame, warehouse: Warehouse) -> None:
     warehouse.location.replace(star.dim_location(features))
 
 
+def apply_load(lake: Lake, warehouse: Warehouse, load_id: str) -> set[dt.date]:
+    """Bring the warehouse up to date with one load of the lake, and return the days replaced."""
+    if lake.providers.has_load(load_id):
+        load_providers(lake, warehouse)
+    if days := days_changed_by(lake, load_id):
+        _reload(lake, warehouse, days)
+    return days
+
+
 def observed_days(lake: Lake) -> list[dt.date]:
     """The service dates that have weather, in order. Other days can have no facts."""
     dates = F.collect_set(service_date("time_request"))

@@ -105,10 +105,14 @@ def sum_zone_hours(station_status: DataFrame, stations: DataFrame) -> DataFrame:
     Reports are summed per station and hour first, so that no station, however often it reports,
     brings more rows to the join than there are hours.
     """
+    return sum_over_zones(sum_station_hours(station_status), stations)
+
+
+def sum_over_zones(station_hours: DataFrame, stations: DataFrame, *also_by: str) -> DataFrame:
+    """The result of `sum_zone_hours` from that of `sum_station_hours`."""
     return (
-        sum_station_hours(station_status)
-        .join(stations, "station_id")
-        .groupBy("provider_id", "hour", F.col("qnr").alias("location_id"))
+        station_hours.join(stations, "station_id")
+        .groupBy("provider_id", "hour", F.col("qnr").alias("location_id"), *also_by)
         .agg(
             F.expr("sum(reports * weight) AS reports"),
             F.expr("coalesce(sum(no_of_vehicles * weight), 0) AS no_of_vehicles"),

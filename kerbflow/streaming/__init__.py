@@ -1,7 +1,7 @@
 """Structured Streaming jobs.
 
-Polls can be days late and must still count, so a watermark would lose rows and state without one
-would grow for ever. These jobs keep their state in tables with a folder per day instead. A batch
-is written under a name of its own, so a replayed batch replaces itself, and only the days that a
-batch touches are read or rewritten.
+Polls can be days late and must still count, so no job has a watermark. Hourly counts are small
+enough for Spark's state store. State that grows with the fleets is kept in tables with a folder per
+day instead. A batch is written under a name of its own, so a replayed batch replaces itself, and
+only the days that a batch touches are read or rewritten.
 """

@@ -1,24 +1,33 @@
 """Hourly availability tables that stay current as polls arrive."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from kerbflow import schemas
 from kerbflow.functions import clock
-from kerbflow.operators.checkpoints import measured_lookup
+from kerbflow.operators.checkpoints import materialize_with, measured_lookup
 from kerbflow.operators.filters import filter_bbox, filter_enabled
+from kerbflow.plans.lake.store import Lake
 from kerbflow.plans.warehouse import star
 from kerbflow.schemas import LONG, TEXT, TIME, columns
 from kerbflow.session import run_together
 from kerbflow.settings import CITY_BOX, LAKE_OFFSET_HOURS, Box
 from kerbflow.sources import feeds
-from kerbflow.sources.tables import DailyTable, Days, LoadTable
+from kerbflow.sources.tables import DailyTable, Days, LoadTable, Part, SnapshotTable
+from kerbflow.streaming import runner
+from kerbflow.streaming.following import follow
 
 _PROVIDER_HOUR = columns(provider_id=TEXT, nearest_hour=TIME)
 ZONE_HOUR = columns(_PROVIDER_HOUR, location_id=LONG)
+_STATION_HOURS = columns(
+    station_id=TEXT, hour=LONG, reports=LONG, no_of_vehicles=LONG, nearest_hour=TIME
+)
+_STATIONS = columns(provider_id=TEXT, station_id=TEXT, qnr=LONG, weight=LONG)
 
 
 class PartialSums:
@@ -37,6 +46,11 @@ class PartialSums:
         self._journal.append(dated, load_id)
         return self._journal.days_of(load_id)
 
+    def correct(self, sums: DataFrame, parts: Collection[Part]) -> Days:
+        """Replace parts of the journal with sums by `load_id` and `hour`; return their days."""
+        self._journal.rewrite(sums.withColumn("nearest_hour", clock.hour_start("hour")), parts)
+        return {day for day, _ in parts}
+
     def days(self) -> Days:
         """The days that any batch has touched."""
         return self._journal.days()
@@ -56,12 +70,47 @@ class _RunningTotals:
         self.table.create()
 
     def _add(self, sums: DataFrame, load_id: str) -> None:
-        if days := self._sums.add(sums, load_id):
+        self._restate(self._sums.add(sums, load_id))
+
+    def _restate(self, days: Days) -> None:
+        if days:
             self.table.replace(self._sums.totals(days), days)
 
 
+class RunningCounts:
+    """Counts a stream's sightings of enabled vehicles per provider, hour and zone.
+
+    The counts live in Spark's state store, and a batch stores only those that it changes, so its
+    work does not depend on what came before. There is no watermark: a sighting counts however late
+    it is. The state grows with hours and zones, but not with the fleets. Sightings cannot be taken
+    back; where batches are replaced, use `HourlyAvailability`.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        schema = columns(ZONE_HOUR, no_of_vehicles=LONG)
+        self.changes = LoadTable(spark, path, schema, "nearest_hour")
+        self.changes.create()
+
+    def start(
+        self, sightings: DataFrame, checkpoint: str, every: str | None = None
+    ) -> StreamingQuery:
+        """Count on from the state in `checkpoint`."""
+        counts = star.count_free_floating(sightings)
+        dated = counts.withColumn("nearest_hour", clock.hour_start("hour"))
+        store = partial(self.changes.append, rebalance=True)
+        return runner.start(dated, store, checkpoint, every, mode="update")
+
+    def read(self, days: Days = None) -> DataFrame:
+        """The current counts of `days`. Counts only grow, so the greatest is the latest."""
+        latest = F.max("no_of_vehicles").alias("no_of_vehicles")
+        return self.changes.read(days).groupBy(ZONE_HOUR.names).agg(latest)
+
+
 class HourlyAvailability(_RunningTotals):
-    """A job that counts sightings of enabled vehicles per provider, hour and zone."""
+    """A job that counts sightings of enabled vehicles per provider, hour and zone.
+
+    A batch that comes again under its name replaces itself, even with other rows.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root, ZONE_HOUR, "no_of_vehicles")
@@ -70,6 +119,12 @@ class HourlyAvailability(_RunningTotals):
         self._add(star.count_free_floating(sightings), load_id)
 
 
+def _counted_stations(station_loc: DataFrame, providers: DataFrame) -> DataFrame:
+    stations = star.dedup_stations(station_loc).withColumn("weight", F.lit(1))
+    known = stations.join(star.dim_provider(providers), "provider_id", "left_semi")
+    return measured_lookup(known.to(_STATIONS))
+
+
 class StationAvailability(_RunningTotals):
     """A job that sums the reports and vehicles of renting stations per provider, hour and zone.
 
@@ -80,14 +135,56 @@ class StationAvailability(_RunningTotals):
         self, spark: SparkSession, root: str, station_loc: DataFrame, providers: DataFrame
     ):
         super().__init__(spark, root, ZONE_HOUR, "reports", "no_of_vehicles")
-        stations = star.dedup_stations(station_loc).withColumn("weight", F.lit(1))
-        known = stations.join(star.dim_provider(providers), "provider_id", "left_semi")
-        self._stations = measured_lookup(known)
+        self._stations = _counted_stations(station_loc, providers)
 
     def __call__(self, status: DataFrame, load_id: str) -> None:
         self._add(star.sum_zone_hours(status, self._stations), load_id)
 
 
+class LiveStationAvailability(_RunningTotals):
+    """The sums of `StationAvailability` over a lake whose stations and providers change as well.
+
+    Each station's hourly sums are kept, whether or not it is known yet. When the lookups change,
+    only the difference to the stations counted so far is joined to them, and the days that it
+    meets are corrected in one job.
+    """
+
+    def __init__(self, lake: Lake, root: str):
+        super().__init__(lake.spark, root, ZONE_HOUR, "reports", "no_of_vehicles")
+        self.lake = lake
+        self._hours = LoadTable(lake.spark, f"{root}/station_hours", _STATION_HOURS, "nearest_hour")
+        self._counted = SnapshotTable(lake.spark, f"{root}/stations", _STATIONS)
+        self._hours.create()
+        self.refresh_stations()
+
+    def start(
+        self, checkpoint: str, every: str | None = None, max_files: int | None = None
+    ) -> StreamingQuery:
+        """Follow the lake's reports, stations and providers."""
+        lookups = [self.lake.station_loc, self.lake.providers]
+        changes = {"lookups": lookups, "on_new_lookups": self.refresh_stations}
+        return follow([self.lake.station_status], self, checkpoint, every, max_files, **changes)
+
+    def __call__(self, status: DataFrame, load_id: str) -> None:
+        hours = star.sum_station_hours(status).withColumn("nearest_hour", clock.hour_start("hour"))
+        self._hours.append(hours, load_id, rebalance=True)
+        self._add(star.sum_over_zones(self._hours.read_load(load_id), self._stations), load_id)
+
+    def refresh_stations(self) -> None:
+        """Correct the sums for stations that have come, gone or moved. A retry does the same."""
+        self._stations = _counted_stations(self.lake.station_loc.read(), self.lake.providers.read())
+        both = self._stations.unionByName(self._counted.read())
+        differing = both.groupBy(both.columns).count().where("count = 1").select("station_id")
+        changed, found = materialize_with(differing, stations=F.count("*"))
+        if not found["stations"]:
+            return
+        met = self._hours.read_loads().join(measured_lookup(changed), "station_id", "left_semi")
+        parts = self._hours.parts_holding(met)
+        sums = star.sum_over_zones(self._hours.read_parts(parts), self._stations, "load_id")
+        self._restate(self._sums.correct(sums, parts))
+        self._counted.replace(self._stations)
+
+
 class DailyCutoff(_RunningTotals):
     """A job that counts enabled vehicles per provider and hour, punctual and late ones apart.
 

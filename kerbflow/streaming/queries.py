@@ -84,9 +84,10 @@ def stream_unique_sightings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_hourly_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running counts of free-floating vehicles per provider, hour and neighbourhood."""
-    job = availability.HourlyAvailability(spark, scratch_folder(spark))
-    replay(job, _counted_sightings(Lake(spark, data_dir)))
-    return job.table.read()
+    counts = availability.RunningCounts(spark, scratch_folder(spark))
+    source = Replay(_counted_sightings(Lake(spark, data_dir)))
+    source.run(partial(counts.start, source.streams[0]))
+    return counts.read()
 
 
 def stream_closed_hours(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,25 +1,61 @@
 """Connecting a stream to a job."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from kerbflow import schemas
 from kerbflow.sources import storage
+from kerbflow.sources.landing import RAW_FOLDERS, Landing, RawLanding, files_as_replies
 
 # A job takes a batch and the name of its load. Given both again, it must change nothing.
 BatchJob = Callable[[DataFrame, str], object]
 
+# By default a stream skips files dated a week before its newest one, as restored files may be.
+_FOR_EVER = "36500d"
+
+
+def _reader(spark: SparkSession, schema: StructType, max_files: int | None) -> DataStreamReader:
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+    return reader.option("maxFilesPerTrigger", max_files) if max_files else reader
+
 
 def read_stream(
     spark: SparkSession, folder: str, schema: StructType, max_files: int | None = None
 ) -> DataFrame:
     """The Parquet files that appear anywhere under `folder`, at most `max_files` in a batch."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(storage.literal(folder))
+    return _reader(spark, schema, max_files).parquet(storage.literal(folder))
+
+
+def read_raw_stream(
+    landing: RawLanding, feeds: Sequence[str], max_files: int | None = None
+) -> DataFrame:
+    """The raw replies that land for some feeds, one row per file, each with its `feed`.
+
+    A feed's folder need not exist yet, and a file counts however old its date is. It must be whole
+    when it appears: write it under a name that starts with a dot, and rename it.
+    """
+
+    def of_feed(feed: str) -> DataFrame:
+        folder = f"{landing.root}/{feed}"
+        reader = _reader(landing.spark, schemas.BINARY_FILES, max_files).format("binaryFile")
+        files = reader.option("maxFileAge", _FOR_EVER).load(storage.if_present(folder))
+        return files_as_replies(files, folder).withColumn("feed", F.lit(feed))
+
+    replies = reduce(lambda a, b: a.union(b), map(of_feed, feeds))
+    return replies.select(schemas.STATION_DOCUMENTS.names)
+
+
+def read_replies(landing: Landing, table: str, max_files: int | None = None) -> DataFrame:
+    """One table of replies as a stream, whether they land as rows or as raw files."""
+    schema = schemas.STATION_DOCUMENTS if table == "station_feed" else schemas.DOCUMENTS
+    if isinstance(landing, RawLanding):
+        return read_raw_stream(landing, RAW_FOLDERS[table], max_files).select(schema.names)
+    return read_stream(landing.spark, landing.path(table), schema, max_files)
 
 
 def writer_for(stream: DataFrame, checkpoint: str, every: str | None = None) -> DataStreamWriter:
@@ -33,9 +69,13 @@ def writer_for(stream: DataFrame, checkpoint: str, every: str | None = None) ->
 
 
 def start(
-    stream: DataFrame, job: BatchJob, checkpoint: str, every: str | None = None
+    stream: DataFrame,
+    job: BatchJob,
+    checkpoint: str,
+    every: str | None = None,
+    mode: str = "append",
 ) -> StreamingQuery:
-    """Run `job` on each batch of `stream`.
+    """Run `job` on each batch of `stream`, or in the `mode` "update" on the sums that it changes.
 
     Load names hold the query's id, which lives as long as the checkpoint, so a query with a new
     checkpoint cannot overwrite an older one's loads.
@@ -45,4 +85,4 @@ def start(
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         job(batch, f"stream-{query_id}-{batch_id}")
 
-    return writer_for(stream, checkpoint, every).foreachBatch(run_batch).start()
+    return writer_for(stream, checkpoint, every).outputMode(mode).foreachBatch(run_batch).start()

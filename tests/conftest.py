@@ -4,6 +4,7 @@ import pytest
 
 from kerbflow.session import build_session
 from tests import awkward, samples
+from tests.site import Site
 
 
 @pytest.fixture(scope="session")
@@ -54,6 +55,11 @@ def empty_data(tmp_path_factory):
     return samples.write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture
+def site(spark, tmp_path):
+    return Site.with_one_poll(tmp_path)
+
+
 @pytest.fixture
 def settings(spark):
     """A function that changes session settings until the end of the test."""
