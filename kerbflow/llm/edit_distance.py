@@ -1,6 +1,8 @@
 """Deciding exactly which pairs of texts are within a number of edits, many pairs at a time."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import cached_property
+from os.path import commonprefix
 
 import numpy as np
 import pandas as pd
@@ -11,9 +13,13 @@ from kerbflow.llm.words import bounds_of, owners_of, ranges
 # Most runs of equal characters end at once, so they are followed in ever longer strides.
 _STRIDES = (4, 256)
 _TRIGRAM_BINS = 1024
-_CELLS_AT_ONCE = 1 << 19
-# One step over bit vectors costs as much in overhead as this many words in it.
-_STEP_OVERHEAD = 2000
+_PAIRS_AT_ONCE = 512
+_MATCH_WORDS_AT_ONCE = 1 << 21
+# What a column costs, in words of an array: a step over arrays by itself, and one of a single pair.
+_STEP_OVERHEAD, _PAIR_OVERHEAD = 1500, 40
+_PIECE, _DRIFT = 8, 24
+_FIRST_BAND = 1024
+_COLUMNS_AT_ONCE = 192
 
 
 def code_points(text: str) -> np.ndarray:
@@ -25,6 +31,7 @@ class EditComparer:
 
     def __init__(self, texts: Sequence[str]):
         spelt = [code_points(text) for text in texts]
+        self._texts = texts
         self.lengths = np.array([len(text) for text in spelt], np.int64)
         self._starts = bounds_of(self.lengths + 1) + 1
         self._trigrams = np.array([_trigram_counts(text) for text in spelt], np.int32)
@@ -41,57 +48,50 @@ class EditComparer:
 
         An edit changes at most three trigrams, which rules out most false pairs beforehand.
         """
-        is_within = np.zeros(len(ones), bool)
-        step = _CELLS_AT_ONCE // (limits.max(initial=0) + _TRIGRAM_BINS) + 1
-        for first in range(0, len(ones), step):
-            some = np.arange(first, min(first + step, len(ones)))
+        is_within = np.abs(self.lengths[ones] - self.lengths[others]) <= limits
+        for some in _batches(is_within):
             surplus = self._trigrams[ones[some]] - self._trigrams[others[some]]
             unshared = np.abs(surplus).sum(axis=1) + np.abs(surplus.sum(axis=1))
-            longer_by = np.abs(self.lengths[ones[some]] - self.lengths[others[some]])
-            some = some[(unshared <= 6 * limits[some]) & (longer_by <= limits[some])]
-            if len(some):
-                is_within[some] = self._decide(ones[some], others[some], limits[some])
+            is_within[some] = unshared <= 6 * limits[some]
+        for some in _batches(is_within):
+            is_within[some] = self._decide(ones[some], others[some], limits[some])
         return is_within
 
     def _decide(self, ones: np.ndarray, others: np.ndarray, limits: np.ndarray) -> np.ndarray:
-        """Both ways are exact. Bit vectors are much cheaper for long texts that share both ends."""
+        """Measure what lies between the equal ends of each pair.
+
+        Cutting as much off both stretches never adds an edit. So where there are many pairs, their
+        beginnings are measured together first, which settles short and unrelated stretches.
+        """
         starts, sizes = self._starts[[ones, others]], self.lengths[[ones, others]]
         prefixes = _equal_runs(self._forwards, *starts)
         suffixes = _equal_runs(self._backwards, *(len(self._characters) - starts - sizes))
-        middles = sizes - np.minimum(prefixes + suffixes, sizes.min(axis=0))
-        height, width = middles.max(axis=1)
-        if width * (len(ones) * height // 64 + _STEP_OVERHEAD) < (limits**2).sum():
-            return _distances(self._characters, starts + prefixes, middles) <= limits
-        return self._follow_diagonals(ones, others, limits)
-
-    def _follow_diagonals(self, ones: np.ndarray, others: np.ndarray, limits: np.ndarray):
-        """Each pass allows one more edit and finds how far every diagonal of every pair's table
-        then gets (Ukkonen, 1985), so near copies are cheap however long they are.
-        """
-        is_within, centre, edits = np.zeros(len(ones), bool), limits.max(initial=0) + 1, 0
-        sizes, starts = self.lengths[[ones, others]], self._starts[[ones, others]]
-        pairs = np.vstack([np.arange(len(ones)), limits, *sizes, *starts])[:, :, None]
-        reached = np.full((len(ones), 2 * centre + 1), -len(self._characters))
-        reached[:, centre] = -1
-        while len(reached):
-            number, limit, height, width, top, left = pairs
-            goal, spare = width - height, limit - edits
-            low, high = max(-edits, (goal - spare).min()), min(edits, (goal + spare).max())
-            diagonals = np.arange(low, high + 1)
-            around = reached[:, centre + low - 1 : centre + high + 2]
-            rows = np.maximum(np.maximum(around[:, 1:-1], around[:, 2:]) + 1, around[:, :-2])
-            rows = np.minimum(rows, np.minimum(height, width - diagonals))
-            here, there = top + np.maximum(rows, 0), left + np.maximum(rows + diagonals, 0)
-            runs = _equal_runs(self._forwards, here.ravel(), there.ravel())
-            around[:, 1:-1] = rows + runs.reshape(rows.shape)
-
-            arrived = reached[np.arange(len(reached)), centre + goal[:, 0]] == height[:, 0]
-            if (is_decided := arrived | (spare[:, 0] == 0)).any():
-                is_within[number[arrived]] = True
-                pairs, reached = pairs[:, ~is_decided], reached[~is_decided]
-            edits += 1
+        starts += prefixes
+        sizes -= np.minimum(prefixes + suffixes, sizes.min(axis=0))
+
+        is_within, is_open = np.ones((2, len(ones)), bool)
+        cuts = np.clip(sizes.max(axis=0) - 3 * limits // 2, 0, sizes.min(axis=0))
+        words = len(ones) * ((sizes[0] - cuts).max() // 64 + 1)
+        is_cheaper = words + _STEP_OVERHEAD < len(ones) * _PAIR_OVERHEAD
+        if is_cheaper and words * self._alphabet_size <= _MATCH_WORDS_AT_ONCE:
+            is_within = _distances(self._characters, starts, sizes - cuts) <= limits
+            is_open = is_within & (cuts > 0)
+        for pair in np.flatnonzero(is_open):
+            limit, places = int(limits[pair]), zip(starts[:, pair], sizes[:, pair])
+            if not _align_easily(self._texts[ones[pair]], self._texts[others[pair]], limit):
+                one, other = (self._characters[start : start + size] for start, size in places)
+                is_within[pair] = _is_within(one, other, limit)
         return is_within
 
+    @cached_property
+    def _alphabet_size(self) -> int:
+        return len(pd.unique(self._characters)) - len(self.lengths)
+
+
+def _batches(is_chosen: np.ndarray) -> Iterator[np.ndarray]:
+    chosen = np.flatnonzero(is_chosen)
+    return (chosen[at : at + _PAIRS_AT_ONCE] for at in range(0, len(chosen), _PAIRS_AT_ONCE))
+
 
 def _equal_runs(windows: np.ndarray, here: np.ndarray, there: np.ndarray) -> np.ndarray:
     """How many characters agree from each two places on."""
@@ -106,6 +106,80 @@ def _equal_runs(windows: np.ndarray, here: np.ndarray, there: np.ndarray) -> np.
     return runs
 
 
+def _align_easily(one: str, other: str, limit: int) -> bool:
+    """Whether matching pieces greedily, and rewriting what lies between them, keeps to the limit.
+
+    That shows most copies to be within it at little cost. Its failure shows nothing.
+    """
+    edits = here = there = 0
+    for start in range(0, len(one) - _PIECE + 1, _PIECE):
+        reach = there + 2 * (start - here) + _PIECE + _DRIFT
+        found = other.find(one[start : start + _PIECE], there, reach)
+        if found >= 0:
+            if start > here or found > there:
+                edits += _rewriting(one[here:start], other[there:found])
+            here, there = start + _PIECE, found + _PIECE
+        elif start - here > min(limit - edits, _FIRST_BAND) + 2 * _PIECE:
+            return False
+    return edits + _rewriting(one[here:], other[there:]) <= limit
+
+
+def _rewriting(one: str, other: str) -> int:
+    """The edits it takes to replace all but the equal ends."""
+    head = len(commonprefix([one, other]))
+    tail = len(commonprefix([one[head:][::-1], other[head:][::-1]]))
+    return max(len(one), len(other)) - head - tail
+
+
+def _is_within(one: np.ndarray, other: np.ndarray, limit: int) -> bool:
+    """Narrow bands of the table are tried first, so near copies are cheap however long they are."""
+    across, down = sorted((one, other), key=len)
+    band = max(_FIRST_BAND, len(down) - len(across))
+    while not _fits_band(down, across, min(band, limit)):
+        if band >= limit:
+            return False
+        band *= 4
+    return True
+
+
+def _fits_band(down: np.ndarray, across: np.ndarray, limit: int) -> bool:
+    """Whether at most `limit` edits make the longer stretch `down` into `across`.
+
+    Only the diagonals that such a path can touch are computed (Ukkonen, 1985), each column as in
+    `_distances`, but in two long integers. The distance never falls along the diagonal that leads
+    to the goal, so the search ends once that exceeds the limit.
+    """
+    surplus = len(down) - len(across)
+    margin = (limit - surplus) // 2
+    top = bottom = at_top = rises = falls = 0
+
+    def descent(rows: int) -> int:
+        above = (1 << rows) - 1
+        return (rises & above).bit_count() - (falls & above).bit_count()
+
+    for first in range(0, len(across), _COLUMNS_AT_ONCE):
+        end = min(first + _COLUMNS_AT_ONCE, len(across))
+        passed = max(first - margin, 0) - top
+        at_top, top = at_top + descent(passed), top + passed
+        known, bottom = (1 << bottom - top) - 1, min(end + surplus + margin, len(down))
+        every = (1 << bottom - top) - 1
+        rises, falls = rises >> passed | every ^ known, falls >> passed & known
+
+        letters = across[first:end].tolist()
+        alphabet = list(set(letters))
+        is_equal = down[top:bottom] == np.array(alphabet, down.dtype)[:, None]
+        packed = np.packbits(is_equal, axis=1, bitorder="little")
+        matches = {letter: int.from_bytes(row, "little") for letter, row in zip(alphabet, packed)}
+        for equal in map(matches.get, letters):
+            level = (((equal & rises) + rises) ^ rises) | equal | falls
+            gains = (falls | (level | rises) ^ every) << 1 | 1
+            rises, falls = ((rises & level) << 1 | (level | gains) ^ every) & every, gains & level
+        at_top += end - first
+        if at_top + descent(end + surplus - top) > limit:
+            return False
+    return True
+
+
 def _distances(characters: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The edit distance of each pair of stretches, by bit vectors (Myers, 1999).
 

@@ -5,16 +5,17 @@ step and the character (Chakraborty, Goldenberg and Koucký, 2016). All texts sh
 walks that an edit has put out of step soon meet again and then stay together. A fingerprint samples
 a few bits of what several such walks read, at steps spread over the whole text.
 
-Many edits keep two walks apart for good, however long the texts are. Candidates for a class
-therefore also come from short chunks that are chosen by their content, wherever they have moved.
+Many edits keep two walks apart for good, so long copies would never agree in a whole band of
+samples. The walks that are banded therefore start afresh at anchors that the content chooses.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
-from itertools import pairwise
+from functools import partial
+from itertools import accumulate, pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -23,16 +24,22 @@ from pyspark.sql import functions as F
 from kerbflow.llm.documents import or_empty
 from kerbflow.llm.edit_distance import EditComparer, code_points
 from kerbflow.llm.linking import BLOCK_BYTES, first_reached, identity_columns, link_documents
-from kerbflow.llm.words import bounds_of, ranges, scramble, slices
-from kerbflow.operators.checkpoints import materialize, measured_lookup
+from kerbflow.llm.words import bounds_of, scramble, slices
+from kerbflow.operators.checkpoints import materialize
 
-# A band is one long: this many samples of four bits.
+# A band of a fingerprint is one long: this many samples of four bits.
 BAND_SAMPLES = 12
 
 _END = 0
 _STEPS_AT_ONCE = 128
-# Every band passes over all chunk hashes of a slice; this keeps them in cache.
-_SAMPLED_BYTES = 1 << 17
+# So few walks are faster one by one than as an array.
+_FEW_WALKS = 24
+# Anchors are chosen in many passes over a slice; this keeps it in cache.
+_ANCHORED_BYTES = 1 << 17
+# An anchor is four symbols, read as one integer. A text is cut into so many cells, and an anchor is
+# chosen among a run of so many.
+_ANCHOR_CHARS = 4
+_CELLS, _RUN_CELLS = 32, 4
 
 
 @dataclass(frozen=True)
@@ -81,11 +88,7 @@ class EditEmbedding:
     def _walk(
         self, symbols: np.ndarray, firsts: np.ndarray, steps: np.ndarray, sampled: np.ndarray
     ) -> np.ndarray:
-        """The symbol read at each sampled step. All walks of all texts, longest first, go at once.
-
-        A coin is the parity of random bits of the symbol: independent for any two different
-        symbols, and always "stay" for the end mark.
-        """
+        """The symbol read at each sampled step. All walks of all texts go at once."""
         read = np.empty(sampled.size, np.uint8)
         stretch_of = sampled.ravel() // _STEPS_AT_ONCE
         by_stretch = np.argsort(stretch_of)
@@ -96,9 +99,7 @@ class EditEmbedding:
             places = np.ascontiguousarray(places[:, :going])
             trail = np.empty((_STEPS_AT_ONCE, self.walks, going), np.uint8)
             masks = coins.integers(256, size=(_STEPS_AT_ONCE, self.walks, 1), dtype=np.uint8)
-            for here, mask in zip(trail, masks):
-                symbols.take(places, out=here, mode="clip")
-                places += np.bitwise_count(here & mask) & 1
+            _take_steps(symbols, masks, places, trail)
             due = by_stretch[first:end]
             sample, text = np.divmod(due, len(steps))
             walk = sample // (self.bands_per_walk * BAND_SAMPLES)
@@ -107,62 +108,90 @@ class EditEmbedding:
 
 
 @dataclass(frozen=True)
-class ChunkSampler:
+class AnchoredWalks:
     """Bands whose chance to agree depends on the share of edits, and not on their number.
 
-    A band joins the chunk with the least hash in each half of a text and the text's rough length.
-    A line that unrelated texts share seldom lies in both halves, so it does not make them meet.
+    A band samples random bits from each step of two short walks, about half a text apart, and
+    adds the text's rough length. Each walk starts at the least hash in one eighth of the text, so
+    two copies start it at the same character however far their edits have moved it. Texts that only
+    share a line or a passage seldom have it in both places.
     """
 
-    n_bands: int = 96
-    chunk_chars: int = 12
-    # Short texts have few chunks, and need smaller ones for some to escape the edits. Each entry is
-    # a length and the size that holds below it. Bands change over one by one, up to twice that.
-    smaller: tuple[tuple[int, int], ...] = ((200, 9), (70, 6), (25, 3))
+    n_bands: int = 64
+    # A short text has few stretches that could escape its edits. So walks take this many steps
+    # per doubling of the length, up to `max_steps`.
+    steps_per_doubling: float = 3.5
+    max_steps: int = 24
     seed: int = 1
 
     def bands(self, texts: pa.Array) -> pa.Array:
         """The bands of each text, which depend on no other text."""
-        lengths = pc.utf8_length(texts).to_numpy()[:, None]
-        stagger = np.arange(self.n_bands) / self.n_bands
-        chunks = self._least_chunks(texts, self.chunk_chars)
-        for length, size in self.smaller:
-            if len(short := np.flatnonzero(lengths < 2 * length)):
-                finer = self._least_chunks(texts.take(short), size)
-                chunks[short] = np.where(lengths[short] < length * 2**stagger, finer, chunks[short])
-        rough_length = (np.log2(lengths + 1) * 2 + stagger).astype(np.uint64)
-        bands = scramble(scramble(chunks) + rough_length) >> np.uint64(64 - 4 * BAND_SAMPLES)
-        offsets = np.arange(len(texts) + 1, dtype=np.int32) * self.n_bands
-        return pa.ListArray.from_arrays(offsets, bands.astype(np.int64).ravel())
+        symbols, bounds = _symbols(texts, marks=_ANCHOR_CHARS - 1)
+        numbers = np.arange(self.n_bands)[:, None]
+        rough_length = np.floor(2 * np.log2(np.diff(bounds)) + numbers * 0.618 % 1)
+        steps = self.steps_per_doubling * np.maximum(rough_length / 2 - 2, 2)
 
-    def _least_chunks(self, texts: pa.Array, size: int) -> np.ndarray:
-        """For each text and band, the least chunk hashes of its two halves, as one number."""
-        symbols, bounds = _symbols(texts)
-        sizes = np.diff(bounds)
-        firsts = bounds_of(sizes + size)
-        padded = np.full(firsts[-1] + size, _END, np.uint8)
-        padded[ranges(firsts[:-1], sizes)] = symbols
-        hashes = np.zeros(firsts[-1], np.uint64)
-        for place in range(size):
-            hashes *= np.uint64(257)
-            hashes += padded[place : place + len(hashes)]
-
-        counts = np.maximum(sizes - size, 2)
-        values = scramble(scramble(hashes[ranges(firsts[:-1], counts)])).astype(np.uint32) | 1
-        halves = bounds_of(np.column_stack([counts // 2, counts - counts // 2]).ravel())[:-1]
+        shape = (self.max_steps, 2 * self.n_bands)
         random = np.random.default_rng([self.seed, 2])
-        multipliers = random.integers(1 << 32, size=self.n_bands, dtype=np.uint32) | 1
-        least = [np.minimum.reduceat(values * multiplier, halves) for multiplier in multipliers]
-        least = np.array(least, np.uint64).T
-        return least[::2] << np.uint64(32) | least[1::2]
+        coins, picks = random.integers(1, 256, size=(2, *shape, 1), dtype=np.uint8)
+        trail = np.empty((*shape, len(texts)), np.uint8)
+        _take_steps(symbols, coins, self._anchors(symbols, bounds), trail)
+        bands = scramble((rough_length * self.n_bands + numbers).astype(np.uint64))
+        for step, (early, late) in enumerate((trail & picks).reshape(-1, 2, *steps.shape)):
+            bands = scramble(bands ^ (early.astype(np.uint64) << 8 | late) * (step < steps))
+        offsets = np.arange(len(texts) + 1, dtype=np.int32) * self.n_bands
+        return pa.ListArray.from_arrays(offsets, bands.view(np.int64).T.ravel())
+
+    def _anchors(self, symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Where in each text the early walks of all bands start, and then the late ones."""
+        grams = np.ndarray(len(symbols), "<u4", np.pad(symbols, (0, _ANCHOR_CHARS)), strides=1)
+        ranked = scramble((grams * (symbols != _END)).astype(np.uint64)) << np.uint64(32)
+        ranked |= np.arange(len(symbols), dtype=np.uint64)
+
+        cells = (bounds[:-1, None] + np.diff(bounds)[:, None] * np.arange(_CELLS) // _CELLS).ravel()
+        random, per_order = np.random.default_rng([self.seed, 3]), _CELLS // _RUN_CELLS // 2
+        orders = random.integers(1 << 32, size=-(-self.n_bands // per_order), dtype=np.uint64)
+        least = np.array([np.minimum.reduceat(ranked ^ order, cells) for order in orders << 32])
+        least = least.reshape(len(orders), -1, _CELLS)
+
+        order, run = np.divmod(np.arange(self.n_bands), per_order)
+        early = run * _RUN_CELLS + order % _RUN_CELLS
+        late = early + _CELLS // 2 + (order % 3 - 1) * _RUN_CELLS
+        among = (np.append(early, late)[:, None] + np.arange(_RUN_CELLS)) % _CELLS
+        chosen = least[np.tile(order, 2)[:, None], :, among].min(axis=1)
+        return chosen.astype(np.uint32).astype(np.int64)
+
+
+def _take_steps(
+    symbols: np.ndarray, masks: np.ndarray, places: np.ndarray, trail: np.ndarray
+) -> None:
+    """Move the `places` of each walk and text on by a step per mask, and note the symbols read.
+
+    A coin is the parity of the symbol's bits under the mask: independent for any two different
+    symbols, and always "stay" for the end mark.
+    """
+    if places.size > _FEW_WALKS:
+        for here, mask in zip(trail, masks):
+            symbols.take(places, out=here, mode="clip")
+            places += np.bitwise_count(here & mask) & 1
+        return
 
+    def step(place: int, mask: int, read: memoryview = symbols.data) -> int:
+        return place + ((read[place] & mask).bit_count() & 1)
 
-def _symbols(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The characters folded to non-zero bytes, an end mark after each text, and their bounds."""
-    bounds = bounds_of(pc.utf8_length(texts).to_numpy() + 1)
+    for walk, text in np.ndindex(places.shape):
+        start = int(places[walk, text])
+        visited = list(accumulate(masks[:, walk, 0].tolist(), step, initial=start))
+        places[walk, text] = visited.pop()
+        trail[:, walk, text] = symbols[visited]
+
+
+def _symbols(texts: pa.Array, marks: int = 1) -> tuple[np.ndarray, np.ndarray]:
+    """The characters folded to non-zero bytes, end marks after each text, and their bounds."""
+    bounds = bounds_of(pc.utf8_length(texts).to_numpy() + marks)
     symbols = np.full(bounds[-1], _END, np.uint8)
     for text, (first, end) in zip(texts, pairwise(bounds.tolist())):
-        symbols[first : end - 1] = code_points(text.as_py()) % 255 + 1
+        symbols[first : end - marks] = code_points(text.as_py()) % 255 + 1
     return symbols, bounds
 
 
@@ -199,52 +228,90 @@ def likeness(first: Column | str, second: Column | str) -> Column:
     return F.greatest(F.lit(0.0), 1 - distance / (F.size(first) * BAND_SAMPLES * 15 / 16))
 
 
+def print_revisions(docs: DataFrame) -> DataFrame:
+    """The fingerprints of each row's `text` and of its revision `edited`, without these texts.
+
+    The result has `doc_id`, `n_chars`, `fingerprint`, `edited_fingerprint` and `edited_digest`,
+    which is null for a null revision. Every row stays.
+    """
+    return docs.select(
+        "doc_id",
+        F.length(or_empty()).cast("long").alias("n_chars"),
+        F.unhex(F.sha2("edited", 256)).alias("edited_digest"),
+        fingerprint("text").alias("fingerprint"),
+        fingerprint("edited").alias("edited_fingerprint"),
+    )
+
+
+def compare_revisions(prints: DataFrame, successors: DataFrame) -> DataFrame:
+    """Each row of `print_revisions` in hexadecimal, with two likenesses of its fingerprint.
+
+    `near_edited` is that to its revision, and `near_next` that to the document which `successors`
+    name as its `next_id`, or null without one. Of several under that id, the least print counts.
+    """
+    by_id = prints.groupBy(F.col("doc_id").alias("next_id"))
+    following = successors.join(by_id.agg(F.min("fingerprint").alias("next")), "next_id")
+    return prints.join(following, "doc_id", "left").select(
+        "doc_id",
+        "n_chars",
+        F.lower(F.hex("edited_digest")).alias("edited_sha256"),
+        as_hex("fingerprint").alias("fingerprint"),
+        as_hex("edited_fingerprint").alias("edited_fingerprint"),
+        likeness("fingerprint", "edited_fingerprint").alias("near_edited"),
+        F.when(F.col("next").isNotNull(), likeness("fingerprint", "next")).alias("near_next"),
+    )
+
+
 def edit_classes(
     docs: DataFrame,
-    fingerprints: DataFrame | None = None,
     max_edit_share: float = 0.1,
     block_bytes: int = BLOCK_BYTES,
-    sampler: ChunkSampler = ChunkSampler(),
+    walks: AnchoredWalks = AnchoredWalks(),
 ) -> DataFrame:
     """One row per document: `doc_id`, `class_id` and `original_id`.
 
-    Documents are candidates if a band of their fingerprints or of their chunks is equal, and linked
-    if their exact edit distance is at most `max_edit_share` of the longer text; a tie counts. No
-    link is false. At any length, the default `sampler` finds nine in ten pairs or more that have a
-    tenth of their characters edited at random, and nearly all with fewer or clustered edits. Edits
-    so evenly spaced that they leave no chunk whole can hide a pair.
+    Documents are candidates if a band of their `walks` is equal, and linked if their exact edit
+    distance is at most `max_edit_share` of the longer text; a tie counts. No link is false. At any
+    length, the default walks find nine in ten pairs or more that have a tenth of their characters
+    edited at random, and nearly all with fewer or clustered edits. Edits so evenly spaced that they
+    disturb every walk can hide a pair.
 
-    `fingerprints` may be a stored table of `identity_columns` and `fingerprint`. A null text counts
-    as empty. Rows with one integer id are one document, rows without are left out, and other
-    columns are ignored.
+    A null text counts as empty. Rows with one integer id are one document, rows without are left
+    out, and other columns are ignored. An empty table gives an empty one.
     """
-    if fingerprints is None:
-        sketch = fingerprint("text").alias("fingerprint")
-        fingerprints = materialize(docs.select(*identity_columns(), sketch))
-    buckets = partial(_candidate_buckets, docs, sampler)
+
+    @F.arrow_udf("array<long>")
+    def band(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return map(walks.bands, slices(batches, _ANCHORED_BYTES))
+
+    banded = materialize(docs.select(*identity_columns(), band(or_empty()).alias("bands")))
     verify = partial(_spanning_links, max_edit_share)
-    return link_documents(
-        docs, fingerprints, buckets, verify, count_links=False, block_bytes=block_bytes
-    )
+    return link_documents(docs, banded, _buckets, verify, False, block_bytes)
 
 
-def _candidate_buckets(docs: DataFrame, sampler: ChunkSampler, originals: DataFrame) -> DataFrame:
-    @F.arrow_udf("array<long>")
-    def sample(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return map(sampler.bands, slices(batches, _SAMPLED_BYTES))
+def _buckets(banded: DataFrame) -> DataFrame:
+    """The buckets in which documents have company. Sorting by range also cuts up crowded ones."""
+    bands = banded.select("doc_id", F.explode("bands").alias("bucket"))
+    in_order = bands.repartitionByRange("bucket", "doc_id").sortWithinPartitions("bucket")
+    shared = in_order.mapInArrow(partial(map, _with_company), bands.schema).distinct()
+    return materialize(shared.join(banded.select("doc_id", "n_bytes"), "doc_id"))
 
-    texts = docs.select(F.col("doc_id").cast("long"), or_empty().alias("text"))
-    texts = texts.join(measured_lookup(originals.select("doc_id")), "doc_id", "left_semi")
-    n_bytes = F.octet_length("text").alias("n_bytes")
-    sampled = materialize(texts.select("doc_id", n_bytes, sample("text").alias("chunks")))
-    by_walks = _band_buckets(originals, "fingerprint", first=sampler.n_bands)
-    return _band_buckets(sampled, "chunks", first=0).union(by_walks)
 
+def _with_company(bands: pa.RecordBatch) -> pa.RecordBatch:
+    """The sorted `bands` that are not alone, each bucket renamed after its members.
 
-def _band_buckets(sketches: DataFrame, column: str, first: int) -> DataFrame:
-    bands = sketches.select("doc_id", "n_bytes", F.posexplode(column).alias("at", "band"))
-    bucket = F.shiftleft(F.col("at").cast("long") + first, 4 * BAND_SAMPLES) + F.col("band")
-    return bands.select("doc_id", "n_bytes", bucket.alias("bucket"))
+    Copies agree in many bands, which thus become one. A bucket at either end of the batch may go on
+    in the next one, so it stays and keeps its name.
+    """
+    if not len(bands):
+        return bands
+    ids, values = bands["doc_id"].to_numpy(), bands["bucket"].to_numpy()
+    bucket = bounds_of(values[1:] != values[:-1])
+    sizes = np.bincount(bucket)
+    names = np.add.reduceat(scramble(scramble(~ids.view(np.uint64))), bounds_of(sizes)[:-1])
+    is_open = (bucket == 0) | (bucket == bucket[-1])
+    renamed = np.where(is_open, values, names.view(np.int64)[bucket])
+    return pa.record_batch({"doc_id": ids, "bucket": renamed}).filter(is_open | (sizes[bucket] > 1))
 
 
 def _spanning_links(max_edit_share: float, tile: pa.Table, wanted: np.ndarray) -> np.ndarray:
@@ -269,8 +336,9 @@ def _spanning_links(max_edit_share: float, tile: pa.Table, wanted: np.ndarray) -
 
 def _share_a_bucket(tile: pa.Table) -> np.ndarray:
     buckets = tile["buckets"].combine_chunks()
-    values, holders = buckets.flatten().to_numpy(), buckets.value_parent_indices().to_numpy()
-    bands = values >> 4 * BAND_SAMPLES
-    by_band = np.tile(-1 - np.arange(len(tile)), (bands.max() + 1, 1))
-    by_band[bands, holders] = values
-    return reduce(np.logical_or, (band[:, None] == band for band in by_band))
+    numbers, names = pd.factorize(buckets.flatten().to_numpy())
+    holders = buckets.value_parent_indices().to_numpy()
+    members = np.zeros((len(names), len(tile) // 8 + 1), np.uint8)
+    np.bitwise_or.at(members, (numbers, holders >> 3), (128 >> (holders & 7)).astype(np.uint8))
+    met = np.bitwise_or.reduceat(members[numbers], bounds_of(np.bincount(holders))[:-1])
+    return np.unpackbits(met, axis=1, count=len(tile)).view(bool)

@@ -1,5 +1,5 @@
 import random
-from itertools import permutations
+from itertools import combinations, permutations
 from statistics import mean
 
 import numpy as np
@@ -11,14 +11,17 @@ from pyspark.sql import functions as F
 
 from kerbflow.llm.edit_distance import EditComparer
 from kerbflow.llm.fingerprints import (
-    ChunkSampler,
+    AnchoredWalks,
     EditEmbedding,
     as_hex,
+    compare_revisions,
     edit_classes,
     fingerprint,
     likeness,
+    print_revisions,
 )
-from tests.llm.corpus import by_id, documents, prose
+from kerbflow.llm.words import scramble
+from tests.llm.corpus import by_id, documents, least_linked, prose
 
 
 def distance(first, second):
@@ -57,6 +60,34 @@ def test_long_texts_that_differ_only_in_the_middle_are_measured_exactly():
     assert not comparer.within(ones, others, distances - 1).any()
 
 
+@pytest.mark.parametrize("length, edits", [(300, 30), (900, 200), (4000, 1900)])
+def test_a_single_pair_is_measured_exactly_in_its_band(spark, length, edits):
+    text = prose(1, 1000)[:length]
+    others = [mistyped(text, edits, random.Random(1)), text[edits // 2 :] + prose(2, edits // 20)]
+    for other in others:
+        ((exact,),) = spark.range(1).select(F.levenshtein(F.lit(text), F.lit(other))).collect()
+        cases = np.array([(0, 1, exact), (1, 0, exact), (0, 1, exact - 1), (1, 0, exact - 1)])
+        assert EditComparer([text, other]).within(*cases.T).tolist() == [True, True, False, False]
+
+
+def test_fingerprints_sample_what_plain_walks_read():
+    texts = ["", "a", *(prose(n, 9 * n) for n in range(1, 8)), "\x00é\U0001f6f4" * 99]
+    embedding, coins = EditEmbedding(), np.random.default_rng([1, 1])
+    masks = np.concatenate([coins.integers(256, size=(128, 8), dtype=np.uint8) for _ in range(9)])
+    for text, bands in zip(texts, embedding.bands(pa.array(texts)).to_pylist()):
+        symbols, trails = [ord(letter) % 255 + 1 for letter in text] + [0], [[] for _ in range(8)]
+        for trail, own in zip(trails, masks.T.tolist()):
+            place = 0
+            for mask in own:
+                trail.append(symbols[place])
+                place += (symbols[place] & mask).bit_count() % 2
+        length = 2 * len(text) + 2 * int((2 * len(text)) ** 0.5) + 1
+        steps = embedding._sampled_steps(np.array([length]))[:, 0].tolist()
+        keys = [(step * 256 + trails[at // 24][step]) * 192 + at for at, step in enumerate(steps)]
+        expected = scramble(scramble(np.array(keys, np.uint64))) >> 60
+        assert [band >> 4 * at & 15 for band in bands for at in range(12)] == expected.tolist()
+
+
 def test_a_fingerprint_does_not_depend_on_the_rest_of_its_batch():
     texts = ["", "a", prose(1, 500), prose(2, 7), "\x00é\U0001f6f4" * 99]
     embedding = EditEmbedding()
@@ -102,10 +133,31 @@ def test_copies_at_the_edit_limit_are_found_at_any_length(spark):
         assert mean(found[n + 120].class_id == n for n in range(first, first + 30)) >= 0.9
 
 
-def test_chunk_bands_do_not_depend_on_the_rest_of_their_batch():
+def test_classes_equal_those_of_all_pairs(spark):
+    chance, texts = random.Random(1), []
+    for n in range(12):
+        texts.append(prose(n, 6 + 2 * n))
+        for share in (0.03, 0.08, 0.2, 0.05):
+            texts.append(mistyped(texts[-1], round(share * len(texts[-1])), chance))
+    pairs = combinations(enumerate(texts), 2)
+    links = [(m, n) for (m, a), (n, b) in pairs if 10 * distance(a, b) <= max(len(a), len(b))]
+    found = by_id(edit_classes(documents(spark, texts)))
+    assert {n: row.class_id for n, row in found.items()} == least_linked(range(60), links)
+
+
+def test_a_document_is_compared_with_its_revision_and_its_successor(spark):
+    docs = documents(spark, [prose(1), prose(2), None], "next", "fingerprint")
+    prints = print_revisions(docs.withColumn("edited", F.concat("text", F.lit("!"))))
+    successors = spark.createDataFrame([(0, 1), (1, 1)], "doc_id long, next_id long")
+    found = by_id(compare_revisions(prints, successors))
+    assert found[0].near_next < 0.2 < 0.9 < found[0].near_edited <= found[1].near_next == 1
+    assert (found[2].n_chars, found[2].edited_sha256, found[2].near_next) == (0, None, None)
+
+
+def test_anchored_bands_do_not_depend_on_the_rest_of_their_batch():
     texts = ["", "a", prose(1, 500), prose(2, 7), prose(3, 20), "\x00é\U0001f6f4" * 99]
-    alone = [ChunkSampler().bands(pa.array([text]))[0].as_py() for text in texts]
-    assert ChunkSampler().bands(pa.array(texts)).to_pylist() == alone
+    alone = [AnchoredWalks().bands(pa.array([text]))[0].as_py() for text in texts]
+    assert AnchoredWalks().bands(pa.array(texts)).to_pylist() == alone
 
 
 def test_odd_rows(spark):
