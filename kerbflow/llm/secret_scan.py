@@ -50,6 +50,7 @@ DETECTORS = (
         is_weak=True,
     ),
     Detector("pass", SECRET, rf"""(?i)(?:pwd|pass|_key){_IS_SET_TO}([^\s"';]+)""", 4, True),
+    Detector("url_pass", SECRET, r"""://[^\s"'<>/:@]*+:([^\s"'<>/@]++)(?=@)""", 4, True),
     Detector("account", IDENTIFIER, rf"(?i)(?:{_ACCOUNT_KEYS}){_IS_SET_TO}([\w.@-]+)", 2, True),
     Detector("url", ENDPOINT, rf"""(?i)((?:{_SCHEMES})://[^\s"'<>]+)""", is_weak=True),
     Detector("host", ENDPOINT, rf"(?i)(?:host(?:name)?|server){_IS_SET_TO}([\w.:-]+)", 3, True),
@@ -57,6 +58,10 @@ DETECTORS = (
 
 # A blank line or the heading of a configuration section ends a scope.
 _SCOPE_END = Detector("scope_end", "scope_end", r"(\n)(?=[ \t\r]*[\n\[])", is_weak=True)
+# The host and path of a URL name a place, however random they look.
+_ADDRESS = Detector(
+    "address", "address", r"""://(?:[^\s"'<>/@]*+@)?([^\s"'<>?#;=]+)""", is_weak=True
+)
 
 
 def scan_secrets(
@@ -69,9 +74,12 @@ def scan_secrets(
     is a `secret` with the nearest `identifier` and the nearest `endpoint`, at least one of them, in
     its scope and at most `reach` characters away; of two equally near, the earlier. Parts of weak
     kinds are listed if they have a complement in scope and reach, whether they are nearest or not.
+    What stands in the host or path of a URL is the secret of no credential, unlike a password
+    before the host or a value in the query.
 
     Null and empty texts get empty lists, and texts of any length are read whole. Repeated rows and
-    null ids stay, each with its own text's findings. Columns named like the results are replaced.
+    null ids stay, each with its own text's findings. Columns named like the results are replaced,
+    and an empty table stays empty.
     """
     parts = materialize(_parts(docs, detectors))
     credentials = materialize(_link(parts, reach))
@@ -107,7 +115,8 @@ def _parts(docs: DataFrame, detectors: Sequence[Detector]) -> DataFrame:
     """
     decisive = [each for each in detectors if each.role == SECRET or not each.is_weak]
     is_suspect = reduce(or_, (F.col("text").rlike(each.pattern) for each in decisive))
-    matches = F.concat(*(_matches(*numbered) for numbered in enumerate([*detectors, _SCOPE_END])))
+    numbered = enumerate([*detectors, _SCOPE_END, _ADDRESS])
+    matches = F.concat(*(_matches(number, detector) for number, detector in numbered))
     suspects = docs.where(is_suspect).select(doc_key(), "text")
     found = suspects.select("doc_key", F.inline(matches)).distinct()
 
@@ -115,9 +124,15 @@ def _parts(docs: DataFrame, detectors: Sequence[Detector]) -> DataFrame:
     placed = found.withColumn("end", end).withColumn("start", F.col("end") - F.col("length"))
     in_text_order = Window.partitionBy("doc_key").orderBy("start")
     scope = F.count_if(F.col("role") == _SCOPE_END.role).over(in_text_order)
+    is_address = F.col("role") == _ADDRESS.role
+    last = F.when(is_address, F.col("start")).otherwise(F.col("end") - 1)
+    by_last = Window.partitionBy("doc_key").orderBy(last)
+    ends_in_address = F.max(F.when(is_address, F.col("end"))).over(by_last) >= F.col("end")
+    is_harmless = (F.col("role") == SECRET) & ends_in_address
+    role = F.when(is_harmless, _ADDRESS.role).otherwise(F.col("role"))
     span = F.struct("start", "number", "end", "kind")
     return placed.where("is_long_enough").select(
-        "doc_key", "role", "is_weak", span.alias("span"), scope.alias("scope")
+        "doc_key", role.alias("role"), "is_weak", span.alias("span"), scope.alias("scope")
     )
 
 

@@ -6,7 +6,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from kerbflow.llm.queries import document_secrets
-from kerbflow.llm.secret_scan import scan_secrets
+from kerbflow.llm.secret_scan import DETECTORS, ENDPOINT, IDENTIFIER, SECRET, scan_secrets
 from tests.llm.corpus import by_id, documents, prose, stored
 
 # All credentials in this file are made up for the tests.
@@ -93,6 +93,44 @@ def test_every_partner_is_reported_and_the_nearest_form_the_credential(spark):
     ]
 
 
+def test_a_plain_link_is_no_credential_but_a_password_in_it_is(spark):
+    picture = "https://cdn.example.org/images/2024/Summer-Holiday.jpg"
+    expected = {
+        picture: [],
+        f"{picture} and {picture} by user=robin": [],
+        f"https://git.example/commit/{'0123abcd' * 5}": [],
+        "postgres://robin:s3!x@db.example/Sales/2024/Summer-Report": ["s3!x"],
+        f"{URL}?sig={OPAQUE}": [OPAQUE],
+    }
+    rows = scan_secrets(documents(spark, expected)).collect()
+    spans = {row.text: [each.secret for each in row.credentials] for row in rows}
+    assert {text: [text[at.start : at.end] for at in spans[text]] for text in spans} == expected
+
+
+def test_the_interval_join_equals_a_nested_loop(spark):
+    pieces = [ACCESS, OPAQUE, "pwd=s3!x", "user=robin", "host=a.db", "ftp://a", "\n\n", "é" * 25]
+    chance = random.Random(1)
+    texts = [" ".join(chance.choices(pieces, k=15)) for _ in range(200)]
+
+    def credentials(text):
+        found = [
+            (each.role, text.count("\n\n", 0, match.start()), match.span(1))
+            for each in DETECTORS
+            for match in re.finditer(each.pattern, text)
+        ]
+        for _, scope, (start, end) in sorted(part for part in found if part[0] == SECRET):
+            gaps = [(max(start - b, a - end, 0), (a, b), role, s) for role, s, (a, b) in found]
+            near = sorted(each for each in gaps if each[0] <= 40 and each[3] == scope)
+            roles = (IDENTIFIER, ENDPOINT)
+            nearest = [next((each[1] for each in near if each[2] == role), None) for role in roles]
+            if any(nearest):
+                yield [(start, end), *nearest]
+
+    for row in scan_secrets(documents(spark, texts), reach=40).collect():
+        spans = [[part and (part.start, part.end) for part in each] for each in row.credentials]
+        assert spans == list(credentials(row.text))
+
+
 def test_odd_rows_keep_their_own_findings(spark):
     dense = f"user=robin {OPAQUE} " * 3000
     rows = [(1, ACCESS), (1, ACCESS), (1, "clean"), (None, ACCESS), (None, None), (2, "")]
