@@ -1,32 +1,61 @@
-"""The wording by which licences are recognised, and wording that only looks like it."""
+"""The wording by which licences are recognised, and wording that only looks like it.
+
+Square brackets mark the words that decide, and that must stand in a text exactly.
+"""
 
 # The names under which each family of licences is granted.
 NAMES = {
-    "MIT": ("the MIT License", "the MIT licence", "the Expat License"),
-    "BSD": ("the BSD License", "the BSD 2-Clause License", "the BSD 3-Clause License"),
-    "Apache": ("the Apache License", "the Apache License, Version 2.0", "the Apache 2.0 license"),
-    "GPL": ("the GNU General Public License", "the GNU GPL", "the GPLv2", "the GPLv3"),
-    "LGPL": ("the GNU Lesser General Public License", "the GNU LGPL", "the LGPLv3"),
-    "AGPL": ("the GNU Affero General Public License", "the GNU AGPL", "the AGPLv3"),
-    "GFDL": ("the GNU Free Documentation License", "the GNU FDL"),
-    "MPL": ("the Mozilla Public License", "the MPL 2.0"),
-    "CC-BY": ("CC BY 3.0", "CC BY 4.0", "a Creative Commons Attribution 4.0 License"),
-    "CC-BY-SA": ("CC BY-SA", "CC BY-SA 4.0", "a Creative Commons Attribution-ShareAlike License"),
+    "MIT": ("the [MIT License]", "the [MIT licence]", "the [Expat License]"),
+    "BSD": ("the [BSD License]", "the [BSD 2-Clause] License", "the [BSD 3-Clause] License"),
+    "Apache": (
+        "the [Apache License]",
+        "the [Apache License], Version 2.0",
+        "the [Apache 2.0] license",
+    ),
+    "GPL": ("the [GNU General Public License]", "the [GNU GPL]", "the [GPLv2]", "the [GPLv3]"),
+    "LGPL": ("the GNU [Lesser General Public License]", "the [GNU LGPL]", "the [LGPLv3]"),
+    "AGPL": ("the GNU [Affero General Public License]", "the [GNU AGPL]", "the [AGPLv3]"),
+    "GFDL": ("the [GNU Free Documentation License]", "the [GNU FDL]"),
+    "MPL": ("the [Mozilla Public License]", "the [MPL 2.0]"),
+    "CC-BY": ("[CC BY 3.0]", "[CC BY 4.0]", "a [Creative Commons Attribution 4.0] License"),
+    "CC-BY-SA": (
+        "[CC BY-SA]",
+        "[CC BY-SA] 4.0",
+        "a [Creative Commons Attribution-ShareAlike] License",
+    ),
     "CC-BY-ND": (
-        "CC BY-ND",
-        "CC BY-ND 4.0",
-        "a Creative Commons Attribution-NoDerivatives License",
+        "[CC BY-ND]",
+        "[CC BY-ND] 4.0",
+        "a [Creative Commons Attribution-NoDerivatives] License",
     ),
     "CC-BY-NC": (
-        "CC BY-NC",
-        "CC BY-NC 4.0",
-        "CC BY-NC-SA 4.0",
-        "CC BY-NC-ND 4.0",
-        "a Creative Commons Attribution-NonCommercial License",
+        "[CC BY-NC]",
+        "[CC BY-NC] 4.0",
+        "[CC BY-NC]-SA 4.0",
+        "[CC BY-NC]-ND 4.0",
+        "a [Creative Commons Attribution-NonCommercial] License",
+        "a [Creative Commons Attribution-NonCommercial]-ShareAlike 4.0 License",
+        "a [Creative Commons Attribution-NonCommercial]-NoDerivatives 4.0 License",
     ),
-    "public-domain": ("CC0", "CC0 1.0 Universal", "the Unlicense"),
+    "public-domain": ("[CC0]", "[CC0] 1.0 Universal", "the [Unlicense]"),
 }
 
+# Names of licences that belong to none of these families.
+OTHER_NAMES = (
+    "the License",
+    "the Artistic License 2.0",
+    "the Boost Software License, Version 1.0",
+    "the ISC licence",
+    "the Common Development and Distribution License",
+    "the European Union Public Licence",
+    "the Microsoft Public License",
+    "the Nethack General Public License",
+    "the Open Database License",
+    "the SIL Open Font License",
+    "a Creative Commons Sampling Plus 1.0 License",
+    "a separate written agreement",
+)
+
 # The sentences in which such a name is a grant.
 GRANTS = (
     "Licensed under {}.",
@@ -39,49 +68,58 @@ GRANTS = (
     "You may use it under {}, version 3 or any later version.",
 )
 
+# The sentences in which it is none.
+DENIALS = (
+    "This project is [not] licensed under {}.",
+    "This work is [not] released under {}.",
+    "It is [no longer] available under {}.",
+    "It was [never] published under {}.",
+    "It may [not] be distributed under the terms of {}.",
+)
+
 # Characteristic sentences of the licences themselves and of their standard notices.
 CLAUSES = {
     "MIT": (
-        "SPDX-License-Identifier: MIT",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy",
+        "SPDX-[License-Identifier: MIT]",
+        "[Permission is hereby granted, free of charge, to any person obtaining a copy of this]",
     ),
     "BSD": (
-        "SPDX-License-Identifier: BSD-3-Clause",
-        "Redistribution and use in source and binary forms, with or without modification",
+        "SPDX-[License-Identifier: BSD]-3-Clause",
+        "[Redistribution and use in source and binary forms], with or without modification",
     ),
     "Apache": (
-        "SPDX-License-Identifier: Apache-2.0",
-        "you may not use this file except in compliance with the License",
+        "SPDX-[License-Identifier: Apache]-2.0",
+        "[Licensed to the Apache Software Foundation] under one or more license agreements",
     ),
     "GPL": (
-        "SPDX-License-Identifier: GPL-3.0",
-        "You should have received a copy of the GNU General Public License",
+        "SPDX-[License-Identifier: GPL]-3.0",
+        "You should have received a copy of the [GNU General Public License]",
     ),
     "LGPL": (
-        "SPDX-License-Identifier: LGPL-3.0",
-        "You should have received a copy of the GNU Lesser General Public License",
+        "SPDX-[License-Identifier: LGPL]-3.0",
+        "You should have received a copy of the GNU [Lesser General Public License]",
     ),
     "AGPL": (
-        "SPDX-License-Identifier: AGPL-3.0",
-        "You should have received a copy of the GNU Affero General Public License",
+        "SPDX-[License-Identifier: AGPL]-3.0",
+        "You should have received a copy of the GNU [Affero General Public License]",
     ),
-    "GFDL": ("Permission is granted to copy, distribute and/or modify this document",),
+    "GFDL": ("[Permission is granted to copy, distribute and/or modify this document]",),
     "MPL": (
-        "SPDX-License-Identifier: MPL-2.0",
-        "This Source Code Form is subject to the terms of the Mozilla Public License",
+        "SPDX-[License-Identifier: MPL]-2.0",
+        "This Source Code Form is subject to the terms of the [Mozilla Public License]",
     ),
     "public-domain": (
-        "This work is dedicated to the public domain.",
-        "This is free and unencumbered software released into the public domain.",
+        "This work is [dedicated to the public domain].",
+        "This is free and unencumbered software [released into the public domain].",
     ),
     "proprietary": (
-        "All rights reserved.",
-        "Copyright by the authors. All rights reserved.",
-        "Alle Rechte vorbehalten.",
-        "Tous droits réservés.",
-        "Todos los derechos reservados.",
-        "No part of this publication may be reproduced without prior written permission.",
-        "Unauthorized copying of this file is strictly prohibited.",
+        "[All rights reserved].",
+        "Copyright by the authors. [All rights reserved].",
+        "[Alle Rechte vorbehalten].",
+        "[Tous droits réservés].",
+        "[Todos los derechos reservados].",
+        "[No part of this publication may be reproduced] without prior written permission.",
+        "[Unauthorized copying of this file] is strictly prohibited.",
     ),
 }
 
@@ -108,3 +146,13 @@ def templates() -> list[tuple[str, str]]:
     named = [(family, name) for family, names in NAMES.items() for name in names]
     granted = [(family, grant.format(name)) for family, name in named for grant in GRANTS]
     return granted + [(family, text) for family, texts in CLAUSES.items() for text in texts]
+
+
+def decoys() -> list[list[str]]:
+    """Three kinds of wording that grant no known licence: lookalikes, other grants and denials."""
+    known = [name for names in NAMES.values() for name in names]
+    return [
+        list(LOOKALIKES),
+        [grant.format(name) for name in OTHER_NAMES for grant in GRANTS],
+        [denial.format(name) for name in known for denial in DENIALS],
+    ]

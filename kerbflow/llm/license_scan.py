@@ -1,12 +1,14 @@
 """Finding licence notices with a paragraph classifier, confirmed against known wordings.
 
-A multinomial logistic regression on word unigrams and bigrams names a paragraph's licence family,
-or "unknown". It learns the families from garbled templates and "unknown" from the corpus's own
-prose. A prediction is confirmed if the paragraph holds most bigrams of one of the family's
-templates. Scanning is a single pass without a shuffle.
+Logistic regressions on word unigrams and bigrams give each paragraph a chance for every licence
+family, and one for "unknown": that it grants none of them. They learn the families from garbled
+templates, and "unknown" from the corpus's own prose, from denials and from the same sentences with
+other licences' names. A prediction is confirmed if the paragraph names the family word for word and
+holds most bigrams of one of its templates. Scanning is a single pass without a shuffle.
 """
 
 import random
+import re
 from collections.abc import Iterator, Sequence
 from itertools import product
 from typing import NamedTuple
@@ -30,8 +32,16 @@ _NOTICES = (
     " similarity: double, is_confirmed: boolean>>"
 )
 _EXAMPLES_PER_FAMILY = 150
-_MAX_BACKGROUND_CHARS = 2000
 _TRAINING_STEPS = 120
+# A line of at least so many characters that ends no sentence was wrapped, and goes on in the next.
+_WRAPPED_CHARS = 20
+_SENTENCE_END = r"""[.!?]["')\s]*$"""
+# A name is denied by one of these words within seven words before it, in the same clause.
+_DENIAL = re.compile(
+    r"(?:\b(?:not|never|cannot|no longer|neither|nor|formerly|previously)|n['’]t)"
+    r"(?:\s+(?!but\b)[\w-]+){0,7}\s+$"
+)
+_DENIAL_CHARS = 200
 
 
 class _Features(NamedTuple):
@@ -50,97 +60,137 @@ class _Features(NamedTuple):
         return np.array(scores)
 
 
+class _Ngrams:
+    """The unigrams and bigrams of the templates and of the wordings that only resemble them."""
+
+    def __init__(self, templates: Sequence[tuple[str, str]]):
+        decoys = [text for kind in license_notices.decoys() for text in kind]
+        words = Words.of(pa.array([text for _, text in templates] + decoys))
+        numbers, self._words = words.numbered()
+        is_inner = np.diff(owners_of(words.bounds)) == 0
+        pairs = numbers[:-1] * len(self._words) + numbers[1:]
+        self._bigrams = pd.Index(distinct(pairs[is_inner]))
+        self.first_bigram, self.width = len(self._words), len(self._words) + len(self._bigrams)
+
+    def features(self, lines: pa.Array, paragraph_of: np.ndarray | None = None) -> _Features:
+        """The n-grams of each line or, given each line's paragraph, of each paragraph."""
+        if paragraph_of is None:
+            paragraph_of = np.arange(len(lines))
+        words = Words.of(lines)
+        numbers = pc.index_in(words.spelling, self._words).fill_null(-1).to_numpy()
+        places = np.flatnonzero(numbers >= 0)
+        numbers = numbers[places].astype(np.int64)
+        rows = paragraph_of[owners_of(words.bounds)[places]]
+        firsts = np.flatnonzero((np.diff(places) == 1) & (np.diff(rows) == 0))
+        pairs = numbers[firsts] * len(self._words) + numbers[firsts + 1]
+        bigrams = self._bigrams.get_indexer(pairs)
+        bigram_cells = (rows[firsts] * self.width + self.first_bigram + bigrams)[bigrams >= 0]
+        cells = distinct(np.concatenate([rows * self.width + numbers, bigram_cells]))
+        return _Features(*np.divmod(cells, self.width), paragraph_of.max(initial=-1) + 1)
+
+    def condensed(self, lines: pa.Array) -> pa.Array:
+        """For each line of any length, a text of bounded length that has the same features."""
+        words = [word.decode() for word in self._words.to_pylist()]
+        pairs = (divmod(pair, len(words)) for pair in self._bigrams)
+        spelt = np.array(words + [f"{words[one]} {words[other]}" for one, other in pairs], object)
+        found = self.features(lines)
+        return pa.array([" … ".join(spelt[found.of(row)]) for row in range(found.count)])
+
+
 class LicenseModel:
     """A classifier for the families of `templates`, fitted against `background` paragraphs.
 
-    Its features are the n-grams of the templates, so its size does not depend on the corpus.
+    In a template, square brackets mark the words that name the family; without them, all do. The
+    features are the n-grams of the known wordings, so its size does not depend on the corpus.
     """
 
     def __init__(self, templates: Sequence[tuple[str, str]], background: Sequence[str]):
         families, wordings = zip(*templates)
         self.classes = [UNKNOWN, *dict.fromkeys(families)]
-        words = Words.of(pa.array(wordings))
-        numbers, self._words = words.numbered()
-        is_inner = np.diff(owners_of(words.bounds)) == 0
-        pairs = numbers[:-1] * len(self._words) + numbers[1:]
-        self._bigrams = pd.Index(distinct(pairs[is_inner]))
-        width = len(self._words) + len(self._bigrams)
-
-        known = self._features(pa.array(wordings))
+        self._ngrams = ngrams = _Ngrams(templates)
+        known = ngrams.features(pa.array(wordings))
         self._template_classes = np.array([self.classes.index(family) for family in families])
-        self._template_bigrams = np.zeros((width, len(templates)), bool)
-        self._template_bigrams[known.columns, known.rows] = known.columns >= len(self._words)
+        self._template_bigrams = np.zeros((ngrams.width, len(templates)), bool)
+        self._template_bigrams[known.columns, known.rows] = known.columns >= ngrams.first_bigram
         self._template_sizes = np.maximum(self._template_bigrams.sum(axis=0), 1)
 
+        names = dict(zip(map(_name_pattern, wordings), self._template_classes))
+        longest_first = sorted(names, key=len, reverse=True)
+        self._names = re.compile("|".join(f"({name})" for name in longest_first))
+        self._name_classes = [names[name] for name in longest_first]
+
         # The corpus is unlabelled, so paragraphs that resemble a template cannot stand for prose.
-        sampled = self._features(pa.array(background, pa.string()))
+        sampled = ngrams.features(pa.array(background, pa.string()))
         resemblance = (self._held(sampled.of(row)).max() for row in range(sampled.count))
         prose = [text for text, held in zip(background, resemblance) if held < 0.5]
-        texts, labels = zip(*_examples(templates, prose))
-        labels = np.array([self.classes.index(label) for label in labels])
-        is_held_out = np.arange(len(texts)) % 5 == 0
-        self._weights = np.zeros((len(self.classes), width))
-        self._bias = np.zeros((len(self.classes), 1))
-        self._train(self._features(pa.array(texts).filter(~is_held_out)), labels[~is_held_out])
-        self._calibrate(self._features(pa.array(texts).filter(is_held_out)), labels[is_held_out])
+        texts, granted = zip(*_examples(templates, prose))
+        labels = np.array([[name in held for held in granted] for name in self.classes])
+        texts, is_held_out = pa.array(texts), np.arange(len(texts)) % 5 == 0
+        self._weights = np.zeros((len(self.classes), ngrams.width))
+        shares = labels.mean(axis=1, keepdims=True)
+        self._bias = np.log(shares / (1 - shares))
+        self._train(ngrams.features(texts.filter(~is_held_out)), labels[:, ~is_held_out])
+        self._calibrate(ngrams.features(texts.filter(is_held_out)), labels[:, is_held_out])
 
     def probabilities(self, paragraphs: pa.Array) -> np.ndarray:
         """For each of `classes` and each paragraph, the chance that it is of that class."""
-        return _softmax(self._features(paragraphs).times(self._weights) + self._bias)
-
-    def notices(self, texts: pa.Array, separator: str, min_similarity: float) -> pa.Array:
-        """Per text, the paragraphs that are less likely unknown than not."""
-        split = pc.split_pattern(texts, separator)
-        paragraphs, bounds = split.flatten(), split.offsets.to_numpy()
-        features = self._features(paragraphs)
-        chances = _softmax(features.times(self._weights) + self._bias)
-        rows = np.flatnonzero(chances[0] < 0.5)
-        best = chances[1:, rows].argmax(axis=0) + 1
-        similarity = np.array(
-            [
-                self._held(features.of(row))[self._template_classes == family].max()
-                for row, family in zip(rows, best)
-            ]
-        )
-
-        lengths = pc.utf8_length(paragraphs).to_numpy()
-        places, owners = bounds_of(lengths + len(separator)), owners_of(bounds)[rows]
-        starts = places[rows] - places[bounds[owners]]
+        return self._chances(self._ngrams.features(paragraphs))
+
+    def notices(self, texts: pa.Array, min_probability: float, min_similarity: float) -> pa.Array:
+        """Per text, each paragraph with each family that is likely enough in it."""
+        split = pc.split_pattern(texts, "\n")
+        lines, bounds = split.flatten(), split.offsets.to_numpy()
+        lengths = pc.utf8_length(lines).to_numpy()
+        tails = pc.utf8_slice_codeunits(lines, -4)
+        is_last = np.array(pc.match_substring_regex(tails, _SENTENCE_END))
+        is_last |= (lengths < _WRAPPED_CHARS) | (np.roll(lengths, -1) <= 1)
+        is_last[bounds[1:] - 1] = True
+        ends = np.flatnonzero(is_last) + 1
+        firsts = np.append(0, ends[:-1])
+
+        features = self._ngrams.features(lines, bounds_of(is_last)[:-1])
+        chances = self._chances(features)
+        rows, families = np.nonzero(chances[1:].T >= min_probability)
+        families, firsts, ends = families + 1, firsts[rows], ends[rows]
+        similarity, is_named = np.zeros(len(rows)), np.zeros(len(rows), bool)
+        for at, (row, family) in enumerate(zip(rows, families)):
+            similarity[at] = self._held(features.of(row))[self._template_classes == family].max()
+            is_named[at] = family in self._named(" ".join(lines[firsts[at] : ends[at]].to_pylist()))
+
+        places, owners = bounds_of(lengths + 1), owners_of(bounds)[firsts]
         fields = {
-            "family": pa.array(self.classes).take(best),
-            "start": starts,
-            "end": starts + lengths[rows],
-            "probability": chances[best, rows],
+            "family": pa.array(self.classes).take(families),
+            "start": places[firsts] - places[bounds[owners]],
+            "end": places[ends] - 1 - places[bounds[owners]],
+            "probability": chances[families, rows],
             "similarity": similarity,
-            "is_confirmed": similarity >= min_similarity,
+            "is_confirmed": is_named & (similarity >= min_similarity),
         }
         found = pa.StructArray.from_arrays(list(fields.values()), list(fields))
         return lists_by_owner(owners, found, len(texts))
 
-    def _features(self, paragraphs: pa.Array) -> _Features:
-        words = Words.of(paragraphs)
-        numbers = pc.index_in(words.spelling, self._words).fill_null(-1).to_numpy()
-        places = np.flatnonzero(numbers >= 0)
-        numbers, rows = numbers[places].astype(np.int64), owners_of(words.bounds)[places]
-        firsts = np.flatnonzero((np.diff(places) == 1) & (np.diff(rows) == 0))
-        pairs = numbers[firsts] * len(self._words) + numbers[firsts + 1]
-        bigrams = self._bigrams.get_indexer(pairs)
-        width = len(self._words) + len(self._bigrams)
-        bigram_cells = (rows[firsts] * width + len(self._words) + bigrams)[bigrams >= 0]
-        cells = distinct(np.concatenate([rows * width + numbers, bigram_cells]))
-        return _Features(*np.divmod(cells, width), len(paragraphs))
+    def _chances(self, features: _Features) -> np.ndarray:
+        return np.exp(-np.logaddexp(0, -features.times(self._weights) - self._bias))
 
     def _held(self, ngrams: np.ndarray) -> np.ndarray:
         """For each template, the share of its bigrams that are among `ngrams`."""
         return self._template_bigrams[ngrams].sum(axis=0) / self._template_sizes
 
+    def _named(self, paragraph: str) -> set[int]:
+        """The families whose name stands in a paragraph, neither denied nor within a longer one."""
+        text = paragraph.lower()
+        return {
+            self._name_classes[name.lastindex - 1]
+            for name in self._names.finditer(text)
+            if not _DENIAL.search(text, max(name.start() - _DENIAL_CHARS, 0), name.start())
+        }
+
     def _train(self, features: _Features, labels: np.ndarray, penalty: float = 0.1) -> None:
         """Minimise the ridge-penalised log loss with AdaGrad, which suits rare features."""
+        transposed = _Features(features.columns, features.rows, self._ngrams.width)
         weight_energy, bias_energy = 1e-9, 1e-9
         for _ in range(_TRAINING_STEPS):
-            errors = _softmax(features.times(self._weights) + self._bias)
-            errors[labels, np.arange(features.count)] -= 1
-            transposed = _Features(features.columns, features.rows, self._weights.shape[1])
+            errors = self._chances(features) - labels
             weight_slope = transposed.times(errors) + penalty * self._weights
             bias_slope = errors.sum(axis=1, keepdims=True)
             weight_energy += weight_slope**2
@@ -149,36 +199,41 @@ class LicenseModel:
             self._bias -= bias_slope / np.sqrt(bias_energy)
 
     def _calibrate(self, features: _Features, labels: np.ndarray) -> None:
-        """Scale all scores, and shift that of "unknown", for the least held-out log loss."""
-        scores = features.times(self._weights) + self._bias
-        is_unknown = np.arange(len(self.classes))[:, None] == 0
-
-        def loss(setting: tuple[float, float]) -> float:
-            chances = _softmax(setting[0] * scores + setting[1] * is_unknown)
-            return -np.log(chances[labels, np.arange(features.count)] + 1e-12).sum()
-
-        scale, shift = min(product(np.geomspace(0.5, 2, 9), np.linspace(-2, 2, 9)), key=loss)
-        self._weights, self._bias = scale * self._weights, scale * self._bias + shift * is_unknown
+        """Scale and shift each class's scores for the least held-out log loss (Platt, 1999)."""
+        grid = np.array(list(product(np.geomspace(0.5, 2, 9), np.linspace(-2, 2, 9))))
+        for number, scores in enumerate(features.times(self._weights) + self._bias):
+            margins = (grid[:, :1] * scores + grid[:, 1:]) * np.where(labels[number], 1, -1)
+            scale, shift = grid[np.logaddexp(0, -margins).sum(axis=1).argmin()]
+            self._weights[number] *= scale
+            self._bias[number] = scale * self._bias[number] + shift
 
 
-def _softmax(scores: np.ndarray) -> np.ndarray:
-    raised = np.exp(scores - scores.max(axis=0))
-    return raised / raised.sum(axis=0)
+def _name_pattern(wording: str) -> str:
+    marked = re.search(r"\[(.+)]", wording)
+    words = re.findall(r"\w+", (marked[1] if marked else wording).lower())
+    return r"\b" + r"\W+".join(words) + r"\b"
 
 
 def _examples(
     templates: Sequence[tuple[str, str]], prose: Sequence[str]
-) -> Iterator[tuple[str, str]]:
-    """Labelled paragraphs: known wordings with words left out, often amid prose, and prose."""
-    chance = random.Random(1)
-    wordings = {UNKNOWN: list(license_notices.LOOKALIKES)}
+) -> Iterator[tuple[str, set[str]]]:
+    """Paragraphs with their classes: prose, and one or two wordings with words left out."""
+    chance, wordings = random.Random(1), {}
     for family, text in templates:
         wordings.setdefault(family, []).append(text)
-    for family, _ in product(wordings, range(_EXAMPLES_PER_FAMILY)):
-        kept = [word for word in chance.choice(wordings[family]).split() if chance.random() > 0.05]
+    kinds = [({family}, texts) for family, texts in wordings.items()]
+    kinds += [(set(), texts) for texts in license_notices.decoys()] * 2
+
+    def garbled(texts: Sequence[str]) -> str:
+        pieces = re.findall(r"\[.+?]|[^\s[]+", chance.choice(texts))
+        return " ".join(piece for piece in pieces if piece[0] == "[" or chance.random() > 0.1)
+
+    for kind, _ in product(kinds, range(_EXAMPLES_PER_FAMILY)):
+        chosen = [kind, chance.choice(kinds)] if chance.random() < 0.25 else [kind]
         context = chance.choice(prose) if prose and chance.random() < 0.5 else ""
-        yield " ".join([context, *kept]), family
-    yield from ((text, UNKNOWN) for text in [*prose, *[""] * _EXAMPLES_PER_FAMILY])
+        families = set().union(*(granted for granted, _ in chosen))
+        yield " ".join([context, *(garbled(texts) for _, texts in chosen)]), families or {UNKNOWN}
+    yield from ((text, {UNKNOWN}) for text in [*prose, *[""] * _EXAMPLES_PER_FAMILY])
 
 
 def fit_license_model(
@@ -187,33 +242,42 @@ def fit_license_model(
     """A model for `templates`, (family, wording) pairs that default to those built in.
 
     Prose is learned from a repeatable sample of at most `max_background` lines of `docs`, one per
-    document and none longer than 2,000 characters. An empty corpus still gives a model.
+    document and of any length. An empty corpus still gives a model.
     """
+    templates = templates or license_notices.templates()
+    ngrams = _Ngrams(templates)
+
+    @F.arrow_udf("string")
+    def condense(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return map(ngrams.condensed, slices(batches))
+
     line = let(F.split("text", "\n"), lambda lines: lines[F.pmod(F.hash("doc_id"), F.size(lines))])
-    picked = docs.select("doc_id", line.alias("line"))
-    usable = F.when(F.length("line") <= _MAX_BACKGROUND_CHARS, F.col("line"))
-    sample = bounded_sample(picked.withColumn("line", usable), max_background, "doc_id").collect()
-    background = list(dict.fromkeys(row.line for row in sample if row.line))
-    return LicenseModel(templates or license_notices.templates(), background)
+    picked = docs.select("doc_id", condense(or_empty(line)).alias("line"))
+    sample = bounded_sample(picked, max_background, "doc_id").collect()
+    return LicenseModel(templates, list(dict.fromkeys(row.line for row in sample if row.line)))
 
 
 def scan_licenses(
-    docs: DataFrame, model: LicenseModel, separator: str = "\n", min_similarity: float = 0.65
+    docs: DataFrame, model: LicenseModel, min_probability: float = 0.5, min_similarity: float = 0.65
 ) -> DataFrame:
     """Every row of `docs` with its `notices` and the sorted families of the confirmed `licenses`.
 
-    A notice is a paragraph, between `separator`s, with its likeliest `family`, its `start` and
-    `end` in code points, that family's `probability` and the `similarity` to its nearest template.
-    It `is_confirmed` from `min_similarity` on. Of equally likely families the first listed wins.
+    A paragraph is a line, or several if they were wrapped within a sentence. A notice is one, with
+    its `start` and `end` in code points, and a `family` whose own `probability` there is at least
+    `min_probability`. It `is_confirmed` if the paragraph names that family without denying it and
+    its `similarity` to the family's nearest template is at least `min_similarity`. A paragraph with
+    several likely families, equally likely or not, has a notice for each, in the order of the
+    templates.
 
     Each text is read whole and by itself, so null ids and repeated rows stay as they are. Null and
-    empty texts get empty lists. Columns named like the results are replaced.
+    empty texts get empty lists, and an empty table stays empty. Columns named like the results are
+    replaced.
     """
 
     @F.arrow_udf(_NOTICES)
     def classify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in slices(batches):
-            yield model.notices(texts, separator, min_similarity)
+            yield model.notices(texts, min_probability, min_similarity)
 
     confirmed = F.filter("notices", lambda notice: notice["is_confirmed"])["family"]
     scanned = docs.withColumn("notices", classify(or_empty()))

@@ -50,6 +50,39 @@ def test_a_prediction_counts_only_if_a_template_confirms_it(spark, model):
     assert not any(found[n].licenses for n in range(1, len(texts)))
 
 
+def test_only_licences_that_are_granted_by_name_are_confirmed(spark, model):
+    wrapped = "It is licensed under a Creative Commons Attribution-\nNonCommercial-ShareAlike"
+    expected = {
+        # The first licence is made up for the test.
+        "Distributed under the terms of the Acme Commercial License.": [],
+        license_notices.GRANTS[6].format("the Eclipse Public License"): [],
+        "This work is licensed under the zlib License.": [],
+        "This project is not licensed under the MIT License.": [],
+        "SPDX-License-Identifier: EPL-2.0": [],
+        f"{wrapped} 4.0 International License.": ["CC-BY-NC"],
+        "Licensed under the Apache License. Released under the GNU GPL.": ["Apache", "GPL"],
+        "Available under the MIT License or under the Apache License.": ["Apache", "MIT"],
+        f"It isn't published under the GPLv3. {MIT}": ["MIT"],
+    }
+    found = by_id(scan_licenses(documents(spark, expected), model))
+    assert {row.text: row.licenses for row in found.values()} == expected
+    assert [(each.start, each.end) for each in found[5].notices] == [(0, len(found[5].text))]
+    assert [each.family for each in found[7].notices] == ["MIT", "Apache"]
+
+
+def test_grants_are_confirmed_as_by_a_plain_search_for_their_names(spark, model):
+    # Some of these names are made up for the test, and the model has met none of them.
+    others = "Eclipse Public,zlib,Acme Commercial,Academic Free,PHP,Sleepycat,Business Source"
+    others += ",Server Side Public,Free Art,GNU Harbour,MITRE,Apache Helicopter,Mozilla Trademark"
+    names = [(f"the {name} License", []) for name in others.split(",")]
+    for family, known in license_notices.NAMES.items():
+        names += [(name.replace("[", "").replace("]", ""), [family]) for name in known]
+    cases = [(each.format(name), held) for name, held in names for each in license_notices.GRANTS]
+    texts = [f"{prose(n, 20)}\n{grant}\n{prose(-n, 20)}" for n, (grant, _) in enumerate(cases)]
+    found = by_id(scan_licenses(documents(spark, texts), model))
+    assert [(grant, found[n].licenses) for n, (grant, _) in enumerate(cases)] == cases
+
+
 def test_all_notices_of_a_corpus_are_found_and_no_others(spark, medium_data):
     marks = {
         "Apache": "Apache License",
