@@ -46,7 +46,7 @@ def find_overlaps(
 
     Null and empty texts have no words, and an empty benchmark hits nothing. An item without id hits
     words but is not listed. Rows equal in id, even a null one, and in text are one document. Other
-    columns are ignored.
+    columns are ignored, and an empty table of documents gives an empty result.
     """
     searches = (
         docs.select(doc_key(), _search(block, window, shard_bytes).alias("found"))

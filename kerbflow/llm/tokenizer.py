@@ -38,7 +38,7 @@ class Tokenizer:
 
     Each value is handled by itself and whole, so ids, repeated rows and other columns do not
     matter. Null counts as the empty text, which has no tokens. Of pairs with equal rank the
-    leftmost merges first. There are no special tokens.
+    leftmost merges first. There are no special tokens. An empty table stays empty.
     """
 
     def __init__(

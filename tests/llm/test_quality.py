@@ -2,6 +2,8 @@ import math
 import random
 from statistics import mean
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -26,6 +28,25 @@ def test_held_out_labels_are_predicted_and_have_no_influence(spark, medium_data)
     assert all(again[doc_id].score == pytest.approx(row.score) for doc_id, row in found.items())
 
 
+def test_the_strengths_are_those_of_a_plain_gradient_descent(spark):
+    chance = random.Random(1)
+    texts = [reworded(prose(n, 40 + n), *range(n % 40), mark="$$") for n in range(60)]
+    pairs = [(n % 60, chance.randrange(60)) for n in range(600)]
+    pairs = [sorted(pair, key=lambda n: n % 40 + chance.gauss(0, 8)) for pair in pairs]
+    features = quality.text_features(pa.array(texts))
+    features = features / np.maximum(features.std(axis=0), 0.01)
+    gains = np.array([features[winner] - features[loser] for winner, loser in pairs])
+    weights, rate = np.zeros(features.shape[1]), 4 / np.linalg.norm(gains, 2) ** 2
+    for _ in range(30_000):
+        weights += rate * (gains.T @ (1 / (1 + np.exp(gains @ weights))) - weights)
+
+    docs = documents(spark, texts)
+    ranker = quality.fit_ranker(docs, spark.createDataFrame(pairs, PREFERENCES))
+    found = by_id(quality.score_documents(docs, ranker))
+    strengths = [found[n].strength for n in range(60)]
+    assert np.corrcoef(strengths, features @ weights)[0, 1] == pytest.approx(1, abs=1e-8)
+
+
 def test_noisy_preferences_reveal_an_order_that_the_quantile_cuts(spark):
     chance = random.Random(1)
     docs = documents(spark, [reworded(prose(n, 200), *range(n), mark="$") for n in range(200)])
