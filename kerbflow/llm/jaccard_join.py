@@ -134,7 +134,7 @@ def jaccard_classes(
 
     A null text counts as empty, and texts without words are linked only to equal ones. Texts of any
     length are read whole. Rows with one integer id are one document, rows without are left out, and
-    other columns are ignored.
+    other columns are ignored. An empty table gives an empty one.
     """
 
     @F.arrow_udf("binary")
@@ -147,10 +147,17 @@ def jaccard_classes(
 
 
 def drop_near_duplicates(docs: DataFrame, classes: DataFrame) -> DataFrame:
-    """One row of each class, that with the least id, unchanged. Rows without an id all stay."""
+    """One row of each class, that with the least id, unchanged. Rows without an id all stay.
+
+    Of several rows with that id, one with the least text stays. Only such rows are shuffled.
+    """
     others = classes.where("doc_id != class_id").select("doc_id")
-    firsts = docs.where("doc_id IS NOT NULL").join(measured_lookup(others), "doc_id", "left_anti")
-    return docs.where("doc_id IS NULL").unionByName(firsts.dropDuplicates(["doc_id"]))
+    repeated = docs.groupBy("doc_id").count().where("count > 1").select("doc_id")
+    chosen = measured_lookup(repeated.join(others, "doc_id", "left_anti"))
+    unique = docs.join(measured_lookup(others.union(chosen)), "doc_id", "left_anti")
+    least = F.min_by(F.struct(*docs.columns), or_empty()).alias("row")
+    rest = docs.join(chosen, "doc_id", "left_semi").groupBy("doc_id").agg(least)
+    return unique.select(docs.columns).union(rest.select("row.*"))
 
 
 def _nodes(forest: Forest, signed: DataFrame) -> DataFrame:

@@ -77,6 +77,13 @@ def test_components_of_a_long_chain_and_a_hub(spark):
     assert dict(found.collect()) == least_linked({end for edge in edges for end in edge}, edges)
 
 
+def test_of_several_texts_under_one_id_the_least_stays(spark):
+    docs = documents(spark, [(1, "b"), (1, "a"), (1, "c"), (2, "x"), (2, "y"), (3, "z")], "row")
+    classes = spark.createDataFrame([(1, 1), (2, 1), (3, 3)], "doc_id long, class_id long")
+    kept = drop_near_duplicates(docs, classes).collect()
+    assert sorted(map(tuple, kept)) == [(1, "a", "mine"), (3, "z", "mine")]
+
+
 def test_odd_rows(spark):
     long = prose(1, 100_000)
     rows = [(1, None), (2, ""), (3, "?"), (4, "Two words"), (4, "Two words"), (5, "two, WORDS!")]
