@@ -9,6 +9,7 @@ Many edits keep two walks apart for good, so long copies would never agree in a
 samples. The walks that are banded therefore start afresh at anchors that the content chooses.
 """
 
+import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -20,18 +21,27 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from kerbflow.llm.documents import or_empty
 from kerbflow.llm.edit_distance import EditComparer, code_points
 from kerbflow.llm.linking import BLOCK_BYTES, first_reached, identity_columns, link_documents
 from kerbflow.llm.words import bounds_of, scramble, slices
 from kerbflow.operators.checkpoints import materialize
+from kerbflow.schemas import LONG, columns
 
 # A band of a fingerprint is one long: this many samples of four bits.
 BAND_SAMPLES = 12
 
+_PRINTS = columns(
+    n_chars=LONG,
+    edited_digest=T.BinaryType(),
+    fingerprint=T.ArrayType(LONG),
+    edited_fingerprint=T.ArrayType(LONG),
+)
 _END = 0
-_STEPS_AT_ONCE = 128
+# The places of so many texts' walks stay in cache for so many steps.
+_TEXTS_AT_ONCE, _STEPS_AT_ONCE = 1024, 128
 # So few walks are faster one by one than as an array.
 _FEW_WALKS = 24
 # Anchors are chosen in many passes over a slice; this keeps it in cache.
@@ -52,23 +62,26 @@ class EditEmbedding:
 
     def bands(self, texts: pa.Array) -> pa.Array:
         """The fingerprint of each text: its bands, walk by walk."""
+        longest_first = np.argsort(-pc.utf8_length(texts).to_numpy(), kind="stable")
+        bands = np.zeros((len(texts), self.walks * self.bands_per_walk), np.int64)
+        for first in range(0, len(texts), _TEXTS_AT_ONCE):
+            some = longest_first[first : first + _TEXTS_AT_ONCE]
+            bands[some] = self._sample(texts.take(some))
+        offsets = np.arange(len(texts) + 1, dtype=np.int32) * bands.shape[1]
+        return pa.ListArray.from_arrays(offsets, bands.ravel())
+
+    def _sample(self, texts: pa.Array) -> np.ndarray:
+        """The bands of texts that come longest first."""
         symbols, bounds = _symbols(texts)
         lengths = np.diff(bounds) - 1
         # A walk takes two steps per character on average. Past the text it reads the end mark.
         steps = 2 * lengths + 2 * np.sqrt(2 * lengths).astype(np.int64) + 1
-        longest_first = np.argsort(-steps, kind="stable")
-        steps, firsts = steps[longest_first], bounds[longest_first]
         sampled = self._sampled_steps(steps)
-        read = self._walk(symbols, firsts, steps, sampled)
+        read = self._walk(symbols, bounds[:-1], steps, sampled)
 
-        bands = np.zeros((len(texts), self.walks * self.bands_per_walk), np.int64)
-        for sample, (step, symbol) in enumerate(zip(sampled, read)):
-            key = (step.astype(np.int64) << 8 | symbol) * len(sampled) + sample
-            bits = (scramble(scramble(key.astype(np.uint64))) >> np.uint64(60)).astype(np.int64)
-            band, place = divmod(sample, BAND_SAMPLES)
-            bands[longest_first, band] |= bits << 4 * place
-        offsets = np.arange(len(texts) + 1, dtype=np.int32) * bands.shape[1]
-        return pa.ListArray.from_arrays(offsets, bands.ravel())
+        keys = (sampled.T.astype(np.int64) << 8 | read.T) * len(sampled) + np.arange(len(sampled))
+        bits = (scramble(scramble(keys.astype(np.uint64))) >> np.uint64(60)).astype(np.int64)
+        return (bits.reshape(len(texts), -1, BAND_SAMPLES) << 4 * np.arange(BAND_SAMPLES)).sum(2)
 
     def _sampled_steps(self, steps: np.ndarray) -> np.ndarray:
         """For each sample and text, a step drawn evenly from those of the text's walk.
@@ -171,9 +184,11 @@ def _take_steps(
     symbols, and always "stay" for the end mark.
     """
     if places.size > _FEW_WALKS:
-        for here, mask in zip(trail, masks):
-            symbols.take(places, out=here, mode="clip")
-            places += np.bitwise_count(here & mask) & 1
+        coins, ones = np.ones((2, *places.shape), np.uint8)
+        for here, mask in zip(trail, masks.repeat(places.shape[1], axis=2)):
+            symbols.take(places, out=here, mode="wrap")
+            np.bitwise_count(np.bitwise_and(here, mask, coins), coins)
+            places += np.bitwise_and(coins, ones, coins)
         return
 
     def step(place: int, mask: int, read: memoryview = symbols.data) -> int:
@@ -191,7 +206,9 @@ def _symbols(texts: pa.Array, marks: int = 1) -> tuple[np.ndarray, np.ndarray]:
     bounds = bounds_of(pc.utf8_length(texts).to_numpy() + marks)
     symbols = np.full(bounds[-1], _END, np.uint8)
     for text, (first, end) in zip(texts, pairwise(bounds.tolist())):
-        symbols[first : end - marks] = code_points(text.as_py()) % 255 + 1
+        points = code_points(text.as_py())
+        # Unlike the remainder, division is vectorised.
+        symbols[first : end - marks] = points - points // 255 * 255 + 1
     return symbols, bounds
 
 
@@ -228,19 +245,24 @@ def likeness(first: Column | str, second: Column | str) -> Column:
     return F.greatest(F.lit(0.0), 1 - distance / (F.size(first) * BAND_SAMPLES * 15 / 16))
 
 
-def print_revisions(docs: DataFrame) -> DataFrame:
-    """The fingerprints of each row's `text` and of its revision `edited`, without these texts.
+def print_revisions(docs: DataFrame, embedding: EditEmbedding = EditEmbedding()) -> DataFrame:
+    """The fingerprints of each row's `versions`, a struct of a `text` and its revision `edited`.
 
-    The result has `doc_id`, `n_chars`, `fingerprint`, `edited_fingerprint` and `edited_digest`,
-    which is null for a null revision. Every row stays.
+    The result has `doc_id`, `n_chars`, `fingerprint`, `edited_fingerprint` and the SHA-256
+    `edited_digest`, which is null for a null revision. Every row stays.
     """
-    return docs.select(
-        "doc_id",
-        F.length(or_empty()).cast("long").alias("n_chars"),
-        F.unhex(F.sha2("edited", 256)).alias("edited_digest"),
-        fingerprint("text").alias("fingerprint"),
-        fingerprint("edited").alias("edited_fingerprint"),
-    )
+
+    @F.arrow_udf(_PRINTS)
+    def describe(versions: pa.Array) -> pa.Array:
+        texts, revisions = versions.flatten()
+        bands = embedding.bands(pa.chunked_array([texts, revisions]).fill_null("").combine_chunks())
+        contents = (revision.as_buffer() for revision in revisions)
+        digests = [None if each is None else hashlib.sha256(each).digest() for each in contents]
+        lengths = pc.utf8_length(texts).fill_null(0).cast(pa.int64())
+        fields = [lengths, pa.array(digests, pa.binary()), bands[: len(texts)], bands[len(texts) :]]
+        return pa.StructArray.from_arrays(fields, _PRINTS.names)
+
+    return docs.select("doc_id", describe("versions").alias("prints")).select("doc_id", "prints.*")
 
 
 def compare_revisions(prints: DataFrame, successors: DataFrame) -> DataFrame:
@@ -318,11 +340,14 @@ def _spanning_links(max_edit_share: float, tile: pa.Table, wanted: np.ndarray) -
     """Enough verified links to connect all that is connected; other pairs are never measured.
 
     In each pass every document tries twice as many candidates from other components as before.
+    Those in most buckets come first: they lie amid their variants, and so are the nearest.
     """
+    order = np.argsort(-pc.list_value_length(tile["buckets"]).to_numpy(), kind="stable")
     comparer = EditComparer(tile["text"].to_pylist())
     untried, linked, tries = wanted & _share_a_bucket(tile), np.zeros_like(wanted), 1
     while untried.any():
-        chosen = untried & (untried.cumsum(axis=1, dtype=np.int32) <= tries)
+        chosen = untried.copy()
+        chosen[:, order] &= untried[:, order].cumsum(axis=1, dtype=np.int32) <= tries
         chosen = chosen | chosen.T
         ones, others = np.triu(chosen).nonzero()
         longer = np.maximum(comparer.lengths[ones], comparer.lengths[others])

@@ -147,7 +147,8 @@ def test_classes_equal_those_of_all_pairs(spark):
 
 def test_a_document_is_compared_with_its_revision_and_its_successor(spark):
     docs = documents(spark, [prose(1), prose(2), None], "next", "fingerprint")
-    prints = print_revisions(docs.withColumn("edited", F.concat("text", F.lit("!"))))
+    versions = F.expr("struct(text, text || '!' AS edited)")
+    prints = print_revisions(docs.withColumn("versions", versions))
     successors = spark.createDataFrame([(0, 1), (1, 1)], "doc_id long, next_id long")
     found = by_id(compare_revisions(prints, successors))
     assert found[0].near_next < 0.2 < 0.9 < found[0].near_edited <= found[1].near_next == 1
