@@ -5,7 +5,6 @@ terms, a shard of documents at a time, and reads them only as deep as it must (A
 and Valduriez, 2007). Scores are integers, so they do not depend on shards or on the order of sums.
 """
 
-import string
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -18,8 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbflow.llm.documents import or_empty
+from kerbflow.llm.shingles import words_of
 from kerbflow.llm.top_k import Blocks, Leaders, merge_hits
-from kerbflow.llm.words import WORD, Words, bounds_of, distinct, owners_of, ranges, slices
+from kerbflow.llm.words import Words, bounds_of, distinct, owners_of, ranges, slices
 from kerbflow.operators.checkpoints import materialize, materialize_with
 from kerbflow.operators.skew import join_lookup
 
@@ -72,8 +72,7 @@ def rank_documents(
     text_size = F.octet_length("text").cast("long")
     different = queries.select("query_id", "text").distinct()
     asked = materialize(different.withColumn("query", F.monotonically_increasing_id()))
-    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
-    each_term = F.explode(F.regexp_extract_all(lowered, F.lit(WORD), 0)).alias("term")
+    each_term = F.explode(words_of("text")).alias("term")
     terms = asked.select("query", each_term).groupBy("query", "term").count()
 
     any_term = docs.sparkSession.range(1, numPartitions=1).select(F.lit(_ANY_TERM))

@@ -14,13 +14,14 @@ from pyspark.sql import functions as F
 
 from kerbflow.functions.values import let
 from kerbflow.llm.documents import attach, doc_key, with_text
-from kerbflow.llm.shingles import similar_pairs
-from kerbflow.operators.checkpoints import materialize, materialize_with, measured_lookup
+from kerbflow.operators.checkpoints import materialize, measured_lookup
 from kerbflow.operators.skew import join_lookup
 
 WILDCARD = "<*>"
 
 _TOKEN_WITH_DIGIT = r"(?<![^ ])[^ \d]*+\d[^ ]*+"
+_PLAIN_WORD = r"(?<![^ ])[^ \d\p{L}]*+\p{L}[^ \d]*+(?![^ ])"
+_VARIANT = ["leaf", "line_id"]
 _DROPPED = "kerbflow_dropped_lines"
 
 
@@ -28,8 +29,9 @@ _DROPPED = "kerbflow_dropped_lines"
 class TemplateTree:
     """How lines are parsed, and when a template counts as recurring.
 
-    Tokens are separated by blanks, and one with a digit is a variable field. That would leave next
-    to nothing of a line of up to `short_tokens`, so there only the digits vary, if it has letters.
+    Tokens are separated by blanks, and one with a digit is a variable field. But a template must
+    keep some literal text. Where that would leave no letter, and in a line of up to `short_tokens`,
+    only the digits vary, and a line without letters stands as it is.
     """
 
     # Leading tokens that, with the number of tokens, choose a leaf.
@@ -47,6 +49,7 @@ class TemplateTree:
     passage_bytes: int = 200
     min_passage_texts: int = 2
     # Lines within both of these sizes recur by chance in any prose, so more texts must hold them.
+    # The same goes for lines that share nothing but their leading tokens.
     short_tokens: int = 2
     short_bytes: int = 24
     min_short_texts: int = 10
@@ -56,7 +59,8 @@ def recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> Dat
     """The lines with a recurring template: `doc_key`, `line_no` from 0, `template`, `n_texts`.
 
     `first` is the key with the least id among all that hold the template, and `is_first` marks its
-    text. A line that resembles several templates is listed for each.
+    text. A line that resembles several templates is listed for each. Of equally frequent lines,
+    the one with the greatest hash is the seed of a template, whatever the order of the rows.
     """
     lines = _parse(docs, tree)
     n_texts = F.count_distinct("doc_key.text_hash").alias("n_texts")
@@ -66,7 +70,9 @@ def recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> Dat
     lines = _mask_fields(join_lookup(lines, busy, ["leaf"], ["doc_key"]), tree)
     lines = materialize(lines.withColumn("line_id", F.xxhash64("line")))
 
-    variants = materialize(lines.groupBy("leaf", "line_id", "line").agg(n_texts, needed, first))
+    tallies = lines.groupBy(_VARIANT).agg(n_texts, needed, first)
+    spelt = lines.select(*_VARIANT, "line").dropDuplicates(_VARIANT)
+    variants = materialize(spelt.join(tallies, _VARIANT))
     followers = materialize(_follow_seeds(variants, tree))
     alone = variants.where(recurs).withColumnsRenamed({"line_id": "seed_id", "line": "seed"})
     templates = materialize(_generalise(followers.unionByName(alone, allowMissingColumns=True)))
@@ -74,10 +80,13 @@ def recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> Dat
         templates.select("leaf", "seed_id", "seed_id")
     )
 
-    uses = join_lookup(lines.drop("line"), members, ["leaf", "line_id"], ["doc_key"])
+    uses = join_lookup(lines.drop("line"), members, _VARIANT, ["doc_key"])
     counted = uses.groupBy("leaf", "seed_id").agg(n_texts, first)
-    enough = counted.where(F.col("n_texts") >= tree.min_texts)
-    common = materialize(enough.join(templates, ["leaf", "seed_id"]))
+    enough = counted.where(F.col("n_texts") >= tree.min_texts).join(templates, ["leaf", "seed_id"])
+    is_whole_leaf = F.col("varies") & _leaf_suffices(_n_tokens(F.col("template")), tree)
+    common = materialize(
+        enough.where(~is_whole_leaf | (F.col("n_texts") >= tree.min_short_texts)).drop("varies")
+    )
     # A passage whose template is not common recurs by itself, without the lines that resemble it.
     passages = alone.join(common, ["leaf", "seed_id"], "left_anti").selectExpr(
         "leaf", "seed_id", "n_texts", "first", "seed AS template", "true AS is_alone"
@@ -102,52 +111,15 @@ def drop_recurring_lines(
 
     No row is dropped: a text of only such lines becomes empty, and a null text stays null. All
     other lines stay as they are, at any length. Repeated rows and null ids are treated like any
-    other copy or document. `n_chars` is brought up to date, and other columns pass unchanged.
+    other copy or document. `n_chars` is brought up to date, and other columns pass unchanged. An
+    empty table stays empty.
     """
     found = recurring_lines(docs, tree)
-    return _without_lines(docs, found.where("NOT is_first") if keep_first else found, report)
-
-
-def drop_repeats_outside_copies(
-    docs: DataFrame, threshold: float, shingle_words: int, tree: TemplateTree = TemplateTree()
-) -> DataFrame:
-    """`drop_recurring_lines` with `keep_first`, which also spares the first text's near copies.
-
-    They can then still be recognised and dropped whole. A near copy has an id of its own, and its
-    shingles reach the Jaccard `threshold` with the first text's, both before and after the two lose
-    their other lines. Texts that fall short lose more lines, so this is repeated until none does.
-    """
-    pair = ["one", "other"]
-    repeats = materialize(
-        recurring_lines(docs, tree)
-        .where("NOT is_first")
-        .drop("template", "n_texts", "is_first")
-        .selectExpr("*", "doc_key.text_hash AS one", "first.text_hash AS other")
-    )
-
-    def named_in(pairs: DataFrame) -> DataFrame:
-        named = measured_lookup(pairs.selectExpr("stack(2, one, other) AS text_hash").distinct())
-        texts = docs.select("doc_id", "text", doc_key()["text_hash"].alias("text_hash"))
-        return texts.join(named, "text_hash", "left_semi").dropDuplicates(["text_hash"])
+    return without_lines(docs, found.where("NOT is_first") if keep_first else found, report)
 
-    def verified(pairs: DataFrame, texts: DataFrame) -> tuple[DataFrame, int]:
-        similar = similar_pairs(pairs, texts, threshold, shingle_words)
-        stored, counted = materialize_with(similar, pairs=F.count("*"))
-        return stored, counted["pairs"]
 
-    def outside(copies: DataFrame) -> DataFrame:
-        return join_lookup(repeats, copies, pair, ["doc_key"], "left_anti")
-
-    offered = materialize(repeats.where("doc_key.doc_id != first.doc_id").select(pair).distinct())
-    copies, count = verified(offered, named_in(offered))
-    texts, before = materialize(named_in(copies)), None
-    while count and count != before:
-        before = count
-        copies, count = verified(copies, _without_lines(texts, outside(copies)))
-    return _without_lines(docs, outside(copies))
-
-
-def _without_lines(docs: DataFrame, found: DataFrame, report: str | None = None) -> DataFrame:
+def without_lines(docs: DataFrame, found: DataFrame, report: str | None = None) -> DataFrame:
+    """Every row of `docs` without the lines that `found` lists by `doc_key` and `line_no`."""
     numbers = F.sort_array(F.collect_set("line_no")).alias(_DROPPED)
     dropped = found.groupBy("doc_key").agg(numbers)
 
@@ -175,6 +147,11 @@ def _has_few_tokens(line: Column, tree: TemplateTree) -> Column:
     return F.substring_index(line, " ", tree.short_tokens) == line
 
 
+def _leaf_suffices(n_tokens: Column, tree: TemplateTree) -> Column:
+    """Whether the leading tokens alone make lines of this length similar enough."""
+    return n_tokens * tree.similarity <= tree.depth
+
+
 def _is_passage(line: Column, tree: TemplateTree) -> Column:
     return (F.octet_length(line) >= tree.passage_bytes) | (_n_tokens(line) >= tree.passage_tokens)
 
@@ -215,7 +192,7 @@ def _mask_fields(lines: DataFrame, tree: TemplateTree) -> DataFrame:
     both = F.array(ordinary, form(F.xxhash64(line), line, needed))
     forms = F.when(is_figures, both).otherwise(F.array(form(F.col("leaf"), masked, needed)))
     fields = (
-        F.when(~_has_few_tokens(line, tree), _masked(line))
+        F.when(~_has_few_tokens(line, tree) & line.rlike(_PLAIN_WORD), _masked(line))
         .when(line.rlike(r"\p{L}"), F.regexp_replace(line, r"\d+", WILDCARD))
         .otherwise(line)
     )
@@ -225,8 +202,8 @@ def _mask_fields(lines: DataFrame, tree: TemplateTree) -> DataFrame:
 def _follow_seeds(variants: DataFrame, tree: TemplateTree) -> DataFrame:
     """Each distinct line with the seeds it resembles, and the `fields` in which it differs.
 
-    A seed is the most frequent line with a given part. A line is thus compared with at most
-    `tree.parts` others, however many its leaf holds.
+    A seed is the most frequent line with a given part, or of the whole leaf if that suffices. A
+    line is thus compared with at most `tree.parts` others, however many its leaf holds.
     """
     cut = (
         variants.withColumn("tokens", F.split("line", " "))
@@ -235,7 +212,8 @@ def _follow_seeds(variants: DataFrame, tree: TemplateTree) -> DataFrame:
     )
     places = F.sequence(F.lit(tree.depth + 1), F.size("tokens"), "width")
     hashes = F.transform(places, lambda place: F.xxhash64(place, F.slice("tokens", place, "width")))
-    parts = cut.select("leaf", "line_id", "n_texts", F.explode(hashes).alias("part"))
+    keys = F.when(_leaf_suffices(F.size("tokens"), tree), F.array("leaf")).otherwise(hashes)
+    parts = cut.select("leaf", "line_id", "n_texts", F.explode(keys).alias("part"))
 
     seed_id = F.max(F.struct("n_texts", "line_id"))["line_id"].alias("seed_id")
     holders = parts.groupBy("leaf", "part").agg(seed_id, F.count("*").alias("holders"))
@@ -244,9 +222,10 @@ def _follow_seeds(variants: DataFrame, tree: TemplateTree) -> DataFrame:
     offered = materialize(offered.select("leaf", "line_id", "seed_id").distinct())
 
     seeds = variants.selectExpr("leaf", "line_id AS seed_id", "line AS seed")
-    seeds = seeds.join(offered.select("leaf", "seed_id").distinct(), ["leaf", "seed_id"])
+    seeds = seeds.join(measured_lookup(offered.select("seed_id").distinct()), "seed_id")
+    lines = variants.join(measured_lookup(offered.select("line_id").distinct()), "line_id")
     pairs = join_lookup(offered, seeds, ["leaf", "seed_id"], ["line_id"])
-    pairs = pairs.join(variants, ["leaf", "line_id"]).withColumn(
+    pairs = pairs.join(lines, _VARIANT).withColumn(
         "differs", F.zip_with(F.split("line", " "), F.split("seed", " "), lambda a, b: a != b)
     )
     fields = F.array_compact(F.transform("differs", lambda differs, at: F.when(differs, at)))
@@ -257,11 +236,16 @@ def _follow_seeds(variants: DataFrame, tree: TemplateTree) -> DataFrame:
 
 
 def _generalise(members: DataFrame) -> DataFrame:
-    """Each seed's `template`: its tokens, with a wildcard wherever any of its lines differs."""
+    """Each seed's `template`: its tokens, with a wildcard wherever any of its lines differs.
+
+    A seed of which nothing but wildcards would be left has none.
+    """
     varying = members.select("leaf", "seed_id", "seed", F.explode_outer("fields").alias("field"))
     seeds = varying.groupBy("leaf", "seed_id", "seed").agg(F.collect_set("field").alias("fields"))
     tokens = F.transform(
         F.split("seed", " "),
         lambda token, at: F.when(F.array_contains("fields", at), WILDCARD).otherwise(token),
     )
-    return seeds.select("leaf", "seed_id", F.array_join(tokens, " ").alias("template"))
+    worded = seeds.where(F.exists(tokens, lambda token: token != WILDCARD))
+    template, varies = F.array_join(tokens, " "), F.size("fields") > 0
+    return worded.select("leaf", "seed_id", template.alias("template"), varies.alias("varies"))

@@ -1,6 +1,7 @@
-"""The Jaccard similarity of given pairs of texts, with built-in Spark functions only.
+"""Comparing texts by their runs of words, with built-in Spark functions only.
 
-Words and shingles are those of `words.Words`, so a pair that passes here passes in a Jaccard join.
+Words and runs are those of `words.Words`, so a pair that passes here passes in a Jaccard join, and
+a text that is hit here is hit in a decontamination. A text is a row of `text_hash` and `text`.
 """
 
 import string
@@ -9,38 +10,91 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbflow.functions.values import let
-from kerbflow.operators.checkpoints import materialize
-from kerbflow.operators.skew import join_lookup
+from kerbflow.llm.words import WORD
+from kerbflow.operators.checkpoints import materialize, materialize_with, measured_lookup
+from kerbflow.operators.skew import SALT, join_lookup, salt_hot_keys
 
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# A sketch holds the least shingle of each of so many bins.
+_SKETCH_BINS = 24
+# A text that is the partner of more pairs than this meets them in several tasks.
+_PAIRS_PER_TASK = 256
 
 
-def shingle_set(text: Column | str, size: int) -> Column:
-    """The hashes of a text's different runs of `size` words. Fewer words are one run."""
+def words_of(text: Column | str) -> Column:
+    """The words of a text, with A-Z lowered."""
+    lowered = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    return F.regexp_extract_all(lowered, F.lit(WORD), 0)
 
-    def runs(words: Column) -> Column:
-        firsts = F.sequence(F.lit(1), F.greatest(F.size(words) - size + 1, F.lit(1)))
-        hashes = F.transform(firsts, lambda first: F.xxhash64(F.slice(words, first, size)))
-        return F.when(F.size(words) > 0, F.array_distinct(hashes))
 
-    lowered = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-    return F.coalesce(let(F.regexp_extract_all(lowered, F.lit(_WORD), 0), runs), F.array())
+def named_in(texts: DataFrame, rows: DataFrame, *columns: str) -> DataFrame:
+    """The `texts` whose hash stands in any of these columns of `rows`."""
+    named = rows.select(F.explode(F.array(*columns)).alias("text_hash")).distinct()
+    return texts.join(measured_lookup(named), "text_hash", "left_semi")
+
+
+def holding_windows(texts: DataFrame, items: DataFrame, window: int) -> DataFrame:
+    """The `text_hash` of the texts that hold `window` words of an item, or all of a shorter one."""
+    worded = _worded(items).withColumn("size", F.least(F.size("words"), F.lit(window)))
+    windows, found = materialize_with(
+        _runs(worded, F.col("size")).select("run", "size").distinct(), sizes=F.collect_set("size")
+    )
+    sizes = F.explode(F.lit(found["sizes"]).cast("array<int>"))
+    runs = _runs(_worded(texts, "text_hash").withColumn("size", sizes), F.col("size"))
+    hits = join_lookup(runs, windows, ["run"], ["text_hash"], "left_semi")
+    return hits.select("text_hash").distinct()
+
+
+def likely_pairs(pairs: DataFrame, texts: DataFrame, threshold: float, size: int) -> DataFrame:
+    """The `pairs` (`one`, `other`) whose sketches agree in half as many bins as `threshold` asks.
+
+    No text is shuffled for this. At a similarity of 0.8, one pair in a hundred thousand fails.
+    """
+    in_bin = F.pmod("run", _SKETCH_BINS)
+    least = (F.min(F.when(in_bin == number, F.hash("run"))) for number in range(_SKETCH_BINS))
+    runs = _runs(_worded(named_in(texts, pairs, "one", "other"), "text_hash"), F.lit(size))
+    sketches = materialize(runs.groupBy("text_hash").agg(F.array(*least)))
+    agreeing = F.size(F.array_remove(F.zip_with("own", "theirs", F.equal_null), False))
+    dealt, others = salt_hot_keys(pairs, sketches.toDF("other", "theirs"), ["other"], ["one"])
+    both = dealt.join(sketches.toDF("one", "own"), "one").join(others, ["other", SALT])
+    likely = both.where(agreeing >= _SKETCH_BINS * threshold / 2)
+    return materialize(likely.select("one", "other"))
 
 
 def similar_pairs(pairs: DataFrame, texts: DataFrame, threshold: float, size: int) -> DataFrame:
-    """The `pairs` (`one`, `other`) that reach `threshold`, of `texts` with a unique `text_hash`.
+    """The `pairs` (`one`, `other`) whose shingles of `size` words reach the Jaccard `threshold`.
 
     One text may be the `other` of very many pairs. Texts without words are similar to none.
     """
-    sets = materialize(texts.select("text_hash", shingle_set("text", size).alias("shingles")))
-    sizes = materialize(sets.select("text_hash", F.size("shingles")))
-    sized = join_lookup(pairs, sizes.toDF("other", "n_other"), ["other"], ["one"])
-    sized = sized.join(sizes.toDF("one", "n_one"), "one")
-    ceiling = F.try_divide(F.least("n_one", "n_other"), F.greatest("n_one", "n_other"))
-    possible = materialize(sized.where(ceiling >= threshold))
-
-    others = sets.toDF("other", "theirs").join(possible.select("other").distinct(), "other")
-    both = join_lookup(possible.join(sets.toDF("one", "own"), "one"), others, ["other"], ["one"])
-    common = F.size(F.array_intersect("own", "theirs"))
-    similarity = let(common, lambda n: F.try_divide(n, F.col("n_one") + F.col("n_other") - n))
-    return both.where(similarity >= threshold).select("one", "other")
+
+    def shingles(words: Column) -> Column:
+        firsts = _firsts(words, F.lit(size))
+        hashes = F.transform(firsts, lambda first: F.xxhash64(F.slice(words, first, size)))
+        return F.when(F.size(words) > 0, F.array_distinct(hashes))
+
+    def similarity(sets: Column) -> Column:
+        total = F.array_size(sets[0]) + F.array_size(sets[1])
+        return let(F.size(F.array_intersect(sets[0], sets[1])), lambda both: both / (total - both))
+
+    named = named_in(texts, pairs, "one", "other").select("text_hash", "text")
+    unique = named.dropDuplicates(["text_hash"])
+    theirs = unique.toDF("other", "theirs")
+    dealt, others = salt_hot_keys(pairs, theirs, ["other"], ["one"], _PAIRS_PER_TASK)
+    paired = dealt.join(unique.toDF("one", "own"), "one").join(others, ["other", SALT])
+    sets = F.transform(F.array(words_of("own"), words_of("theirs")), shingles)
+    return materialize(paired.where(let(sets, similarity) >= threshold).select("one", "other"))
+
+
+def _worded(texts: DataFrame, *kept: str) -> DataFrame:
+    """The texts that have `words`. Behind a generator, these are split off only once."""
+    worded = texts.select(*kept, F.explode(F.array(words_of("text"))).alias("words"))
+    return worded.where(F.size("words") > 0)
+
+
+def _firsts(words: Column, size: Column) -> Column:
+    return F.sequence(F.lit(1), F.greatest(F.size(words) - size + 1, F.lit(1)))
+
+
+def _runs(worded: DataFrame, size: Column) -> DataFrame:
+    """A row with the hash of each `run` of `size` words. Fewer words are one run."""
+    each = worded.withColumn("first", F.explode(_firsts(F.col("words"), size)))
+    return each.withColumn("run", F.xxhash64(F.slice("words", "first", size))).drop("words")

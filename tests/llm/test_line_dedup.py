@@ -1,6 +1,9 @@
-from collections import Counter
+import random
+import re
+from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from kerbflow.llm.line_dedup import drop_recurring_lines, recurring_lines
 from kerbflow.llm.queries import documents_without_boilerplate
@@ -70,6 +73,52 @@ def test_lines_of_one_or_two_tokens_recur_too(spark):
     assert [found[n].text.split("\n") for n in range(10)] == [staying for _, staying in pages]
 
 
+def test_a_leaf_can_be_a_template_but_figures_alone_cannot(spark):
+    def page(n):
+        name = "".join(chr(ord("a") + int(digit)) for digit in str(n))
+        staying = [f"{n} {n + 40} {n * 7}", f"{n} {n} {n} {name}", *[f"Seldom by {name}"] * (n < 9)]
+        return [f"Posted by {name}", f"{n}kg {n}cm {n}ml"], staying
+
+    pages = [page(n) for n in range(30)]
+    texts = ["\n".join(going + staying) for going, staying in pages]
+    found = by_id(drop_recurring_lines(documents(spark, texts)))
+    assert [found[n].text.split("\n") for n in range(30)] == [staying for _, staying in pages]
+
+
+def test_random_lines_recur_as_in_a_plain_template_tree(spark):
+    chance = random.Random(1)
+
+    def line():
+        later = chance.choices(["up", "on", "by", "at", "x1", "22"], k=chance.randint(1, 5))
+        return " ".join([*chance.choices("abcde", k=2), *later])
+
+    texts, places = [[line() for _ in range(8)] for _ in range(150)], defaultdict(set)
+    for doc_id, lines in enumerate(texts):
+        for line_no, each in enumerate(lines):
+            places[tuple(re.sub(r"\S*\d\S*", "<*>", each).split())].add((doc_id, line_no))
+    hashes = documents(spark, map(" ".join, places)).select("text", F.xxhash64("text")).collect()
+    tie_breaks = {tuple(text.split()): number for text, number in hashes}
+
+    def n_texts(*lines):
+        return len({doc_id for each in lines for doc_id, _ in places[each]})
+
+    groups = defaultdict(set)
+    for own in places:
+        leaf = [other for other in places if (len(other), other[:2]) == (len(own), own[:2])]
+        for at in range(2, len(own)):
+            met = [other for other in leaf if len(own) == 3 or other[at] == own[at]]
+            seed = max(met, key=lambda other: (n_texts(other), tie_breaks[other]))
+            if sum(a == b for a, b in zip(own, seed)) / len(own) >= 0.6:
+                groups[seed] |= {own, seed}
+    common = [group for seed, group in groups.items() if n_texts(*group) >= (10, 5)[len(seed) > 3]]
+    recurring = {each for each in places if n_texts(each) >= 5}.union(*common)
+    assert 0.1 < len(recurring) / len(places) < 0.9
+
+    found = recurring_lines(documents(spark, map("\n".join, texts))).collect()
+    expected = set().union(*(places[each] for each in recurring))
+    assert {(row.doc_key.doc_id, row.line_no) for row in found} == expected
+
+
 def test_in_a_corpus_repeated_lines_go_and_nearly_all_unique_ones_stay(spark, medium_data):
     docs = stored(medium_data, "documents")
     different = {doc["text"] for doc in docs}

@@ -3,7 +3,11 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
+from kerbflow.llm.decontamination import find_overlaps
+from kerbflow.llm.documents import read_table
+from kerbflow.llm.jaccard_join import jaccard_classes
 from kerbflow.llm.tokenizer import Tokenizer
+from kerbflow.operators.checkpoints import materialize
 from tests.llm.corpus import by_id, documents, prose, reworded
 
 BANNER = "We use cookies on this site."
@@ -52,6 +56,37 @@ def test_only_texts_that_remain_near_copies_keep_a_repeated_line(spark, data_dir
     assert [found[n].text for n in range(16)] == expected
 
 
+def test_dropping_lines_hides_no_leak_and_no_near_copy(spark, data_dir):
+    leaks = [f"{prose(n)}\n{LEAK}" for n in range(3)]
+    with_banner = [f"{BANNER}\n{prose(n)}" for n in range(3, 8)]
+    # Each variant is a near copy of the last text, and of no other.
+    lines = [prose(n, 30) for n in range(100, 108)]
+    variants = [
+        [reworded(line, 7, 20) if at // 2 == changed else line for at, line in enumerate(lines)]
+        for changed in range(5)
+    ]
+    # These two reach the threshold only with the banner.
+    body = prose(201, 110)
+    barely = [f"{BANNER}\n{prose(200, 25)}\n{text}" for text in (body, reworded(body, 20, 40, 60))]
+    docs = documents(spark, [*leaks, *with_banner, *map("\n".join, variants), *barely])
+    for _, stage in corpus_pipeline.STAGES[1:4]:
+        docs = materialize(stage(spark, docs, data_dir))
+    found = by_id(docs)
+    assert sorted(found) == [3, 4, 5, 6, 7, 8, 13]
+    assert [found[n].text for n in range(4, 8)] == [prose(n) for n in range(4, 8)]
+
+
+def test_in_a_corpus_no_leak_and_no_two_near_copies_survive(spark, large_data):
+    kept = docs = read_table(spark, large_data, "documents").repartition(8)
+    for _, stage in corpus_pipeline.STAGES[:4]:
+        kept = materialize(stage(spark, kept, large_data))
+    whole = docs.join(kept, "doc_id", "left_semi")
+    hits = find_overlaps(whole, read_table(spark, large_data, "benchmark")).where("n_hit > 0")
+    assert hits.select("doc_id").collect() == []
+    assert jaccard_classes(whole).where("n_links > 0").collect() == []
+    assert kept.count() > 0.7 * docs.count()
+
+
 @pytest.mark.parametrize("texts", [[], [None]])
 def test_every_stage_accepts_an_empty_table_and_a_null_text(spark, data_dir, texts):
     docs = documents(spark, texts, "lang")
