@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from kerbflow.llm.decontamination import drop_contaminated, find_overlaps
 from kerbflow.llm.documents import read_table
-from kerbflow.llm.jaccard_join import Forest, drop_near_duplicates, jaccard_classes
-from kerbflow.llm.line_dedup import drop_repeats_outside_copies
+from kerbflow.llm.jaccard_join import drop_near_duplicates, jaccard_classes
+from kerbflow.llm.line_sparing import drop_repeats_sparingly
 from kerbflow.llm.quality import drop_rejected
 from kerbflow.llm.queries import rate_documents
 from kerbflow.llm.tokenizer import Tokenizer
@@ -32,16 +32,18 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop lines of recurring templates from all but the first text that holds them.
 
-    Its verified near copies keep them for the next stage, which would not recognise their stumps.
-    Every row stays, even if no line does. Null texts stay null, and copies stay copies.
+    Its verified near copies keep them, and so do texts with a passage of the benchmark: the later
+    stages would not recognise their stumps. Every row stays, even if no line does. Null texts stay
+    null, and copies stay copies.
     """
-    return drop_repeats_outside_copies(docs, Forest.threshold, Forest.shingle_words)
+    return drop_repeats_sparingly(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, that with the least id, of each class of exact and near copies.
 
     Null and empty texts are copies of each other. Rows without an id are in no class, and stay.
+    Of several rows with one id, one with the least text stays.
     """
     return drop_near_duplicates(docs, jaccard_classes(docs, count_links=False))
 
