@@ -68,7 +68,8 @@ def test_compaction_keeps_one_of_each_row_and_then_removes_nothing(spark, tmp_pa
     history.compact(source, once)
     history.compact(once, twice)
     assert_rows(twice.read(), set(source.read().collect()))
-    assert len(twice.read().inputFiles()) == len(twice.days())
+    row_files = [file for file in twice.read().inputFiles() if file.endswith(".parquet")]
+    assert len(row_files) == len(twice.days())
     with pytest.raises(ValueError):
         history.compact(once, once)
 
