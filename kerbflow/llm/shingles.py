@@ -54,9 +54,7 @@ def likely_pairs(pairs: DataFrame, texts: DataFrame, threshold: float, size: int
     runs = _runs(_worded(named_in(texts, pairs, "one", "other"), "text_hash"), F.lit(size))
     sketches = materialize(runs.groupBy("text_hash").agg(F.array(*least)))
     agreeing = F.size(F.array_remove(F.zip_with("own", "theirs", F.equal_null), False))
-    dealt, others = salt_hot_keys(pairs, sketches.toDF("other", "theirs"), ["other"], ["one"])
-    both = dealt.join(sketches.toDF("one", "own"), "one").join(others, ["other", SALT])
-    likely = both.where(agreeing >= _SKETCH_BINS * threshold / 2)
+    likely = _side_by_side(pairs, sketches).where(agreeing >= _SKETCH_BINS * threshold / 2)
     return materialize(likely.select("one", "other"))
 
 
@@ -76,10 +74,7 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame, threshold: float, size: in
         return let(F.size(F.array_intersect(sets[0], sets[1])), lambda both: both / (total - both))
 
     named = named_in(texts, pairs, "one", "other").select("text_hash", "text")
-    unique = named.dropDuplicates(["text_hash"])
-    theirs = unique.toDF("other", "theirs")
-    dealt, others = salt_hot_keys(pairs, theirs, ["other"], ["one"], _PAIRS_PER_TASK)
-    paired = dealt.join(unique.toDF("one", "own"), "one").join(others, ["other", SALT])
+    paired = _side_by_side(pairs, named.dropDuplicates(["text_hash"]))
     sets = F.transform(F.array(words_of("own"), words_of("theirs")), shingles)
     return materialize(paired.where(let(sets, similarity) >= threshold).select("one", "other"))
 
@@ -98,3 +93,10 @@ def _runs(worded: DataFrame, size: Column) -> DataFrame:
     """A row with the hash of each `run` of `size` words. Fewer words are one run."""
     each = worded.withColumn("first", F.explode(_firsts(F.col("words"), size)))
     return each.withColumn("run", F.xxhash64(F.slice("words", "first", size))).drop("words")
+
+
+def _side_by_side(pairs: DataFrame, values: DataFrame) -> DataFrame:
+    """Each pair with its `own` value and with `theirs`, from rows of a text's hash and a value."""
+    theirs = values.toDF("other", "theirs")
+    dealt, others = salt_hot_keys(pairs, theirs, ["other"], ["one"], _PAIRS_PER_TASK)
+    return dealt.join(values.toDF("one", "own"), "one").join(others, ["other", SALT])
