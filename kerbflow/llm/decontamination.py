@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from kerbflow.llm.documents import attach, doc_key, or_empty, with_text, without
 from kerbflow.llm.fm_index import FmIndex
 from kerbflow.llm.words import Words, bounds_of, lists_by_owner, owners_of, slices, utf8_bytes
-from kerbflow.operators.checkpoints import materialize_with
+from kerbflow.operators.checkpoints import materialize, materialize_with
 
 _BETWEEN_DOCUMENTS = 1
 _FIRST_WORD = 2
@@ -33,6 +33,7 @@ def find_overlaps(
     window: int = 10,
     shard_bytes: int = 2 << 20,
     block_bytes: int = 4 << 20,
+    blocks_per_pass: int = 8,
 ) -> DataFrame:
     """For each document, what it shares with the items (`item_id`, `text`) of `benchmark`.
 
@@ -41,17 +42,26 @@ def find_overlaps(
     any occurrence), the sorted `item_ids` as text, and the `spans` to remove: occurrences that
     overlap or touch are merged into (`start`, `end`, `words`), in code points, end exclusive.
 
-    The benchmark is measured and sent out in blocks of about `block_bytes`, and the documents are
-    read once per block. A shard holds whole documents of about `shard_bytes`, or one longer one.
+    The benchmark is measured and cut into blocks of about `block_bytes`. A pass over the documents
+    indexes each shard once and searches `blocks_per_pass` blocks in it. A larger benchmark takes
+    several passes in turn, so no more blocks than that are ever broadcast. A shard holds whole
+    documents of about `shard_bytes`, or one longer one.
 
     Null and empty texts have no words, and an empty benchmark hits nothing. An item without id hits
     words but is not listed. Rows equal in id, even a null one, and in text are one document. Other
     columns are ignored, and an empty table of documents gives an empty result.
     """
-    searches = (
-        docs.select(doc_key(), _search(block, window, shard_bytes).alias("found"))
-        for block in _blocks(benchmark, block_bytes)
-    )
+    blocks, searches = _blocks(benchmark, block_bytes), []
+    while blocks:
+        chosen, blocks = blocks[:blocks_per_pass], blocks[blocks_per_pass:]
+        sent = [docs.sparkSession.sparkContext.broadcast(block.toArrow()) for block in chosen]
+        search = docs.select(doc_key(), _search(sent, window, shard_bytes).alias("found"))
+        if blocks:
+            # The last pass lists every document, so the others need to keep only their hits.
+            search = materialize(search.where("size(found.starts) > 0"))
+            for block in sent:
+                block.destroy()
+        searches.append(search)
 
     def gathered(name: str) -> Column:
         return F.sort_array(F.flatten(F.collect_list(f"found.{name}")))
@@ -94,24 +104,24 @@ def cut_overlaps(docs: DataFrame, overlaps: DataFrame) -> DataFrame:
     return with_text(marked, F.when(F.col("text").isNotNull(), F.array_join(F.expr(kept), "")))
 
 
-def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[Broadcast]:
-    """The benchmark as broadcast Arrow tables of bounded size; at least one."""
+def _blocks(benchmark: DataFrame, block_bytes: int) -> list[DataFrame]:
+    """The benchmark in parts of bounded size; at least one."""
     items = benchmark.select(F.col("item_id").cast("string"), or_empty().alias("text")).distinct()
     items, size = materialize_with(items, bytes=F.sum(F.octet_length("text") + 32))
     count = math.ceil((size["bytes"] or 1) / block_bytes)
-    for number in range(count):
-        block = items.where(F.pmod(F.xxhash64("item_id", "text"), count) == number)
-        yield benchmark.sparkSession.sparkContext.broadcast(block.toArrow())
+    block = F.pmod(F.xxhash64("item_id", "text"), count)
+    return [items.where(block == number) for number in range(count)]
 
 
-def _search(block: Broadcast, window: int, shard_bytes: int) -> Column:
+def _search(blocks: list[Broadcast], window: int, shard_bytes: int) -> Column:
     @F.arrow_udf(_FINDINGS)
     def search_shards(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        phrases = _Phrases(block.value, window)
-        for shard in slices(batches, shard_bytes):
-            yield phrases.findings(shard)
+        phrases = [_Phrases(block.value, window) for block in blocks]
+        for texts in slices(batches, shard_bytes):
+            yield _Shard(texts).findings(phrases)
 
-    return search_shards(or_empty())
+    # Or else a filter on the findings would be pushed down as a second search.
+    return search_shards.asNondeterministic()(or_empty())
 
 
 class _Phrases:
@@ -119,17 +129,28 @@ class _Phrases:
 
     def __init__(self, items: pa.Table, window: int):
         words = Words.of(items["text"].combine_chunks())
-        self._numbers, self._vocabulary = words.numbered()
-        self._firsts, self._lengths, bounds = words.windows(window)
-        self._items = owners_of(bounds)
-        self._item_ids = items["item_id"].combine_chunks()
+        self.numbers, self.vocabulary = words.numbered()
+        self.firsts, self.lengths, bounds = words.windows(window)
+        self.items = owners_of(bounds)
+        self.item_ids = items["item_id"].to_numpy()
+
+
+class _Shard:
+    """Some whole texts, and the index of their words."""
 
-    def findings(self, shard: pa.Array) -> pa.Array:
+    def __init__(self, texts: pa.Array):
+        self._texts, self._words = texts, Words.of(texts)
+        numbers, self._vocabulary = self._words.numbered()
+        symbols = np.insert(numbers + _FIRST_WORD, self._words.bounds[1:], _BETWEEN_DOCUMENTS)
+        self._index = FmIndex(symbols)
+
+    def findings(self, blocks: list[_Phrases]) -> pa.Array:
         """Per text, its number of words, the start and end of each occurrence, and their items."""
-        words = Words.of(shard)
-        occurrences, items = self._occurrences(words)
+        words, count = self._words, len(self._texts)
+        occurrences, hits = map(pd.concat, zip(*map(self._occurrences, blocks)))
+        occurrences, hits = occurrences.sort_values("first"), hits.sort_values("text")
         texts = occurrences["text"].to_numpy()
-        data, offsets = utf8_bytes(shard)
+        data, offsets = utf8_bytes(self._texts)
         continuation_bytes = np.flatnonzero(data & 0xC0 == 0x80)
 
         def chars(places: np.ndarray) -> np.ndarray:
@@ -138,43 +159,41 @@ class _Phrases:
         def listed(word: np.ndarray, byte: np.ndarray) -> pa.Array:
             fields = [word - words.bounds[texts], chars(byte) - chars(offsets[texts])]
             places = pa.StructArray.from_arrays(fields, ["word", "char"])
-            return lists_by_owner(texts, places, len(shard))
+            return lists_by_owner(texts, places, count)
 
         first, end = occurrences["first"].to_numpy(), occurrences["end"].to_numpy()
-        hits = occurrences[["text", "phrase"]].drop_duplicates().merge(items, on="phrase")
-        hits = hits[["text", "item"]].drop_duplicates().sort_values("text")
-        item_ids = self._item_ids.take(hits["item"].to_numpy())
+        item_ids = pa.array(hits["item_id"].to_numpy(), pa.string(), from_pandas=True)
         columns = {
             "n_words": np.diff(words.bounds),
             "starts": listed(first, words.starts[first]),
             "ends": listed(end, words.ends[end - 1]),
-            "item_ids": lists_by_owner(hits["text"].to_numpy(), item_ids, len(shard)),
+            "item_ids": lists_by_owner(hits["text"].to_numpy(), item_ids, count),
         }
         return pa.StructArray.from_arrays(list(columns.values()), list(columns))
 
-    def _occurrences(self, words: Words) -> tuple[pd.DataFrame, pd.DataFrame]:
-        """Where each distinct `phrase` occurs, by `text`, and the items that each belongs to."""
-        numbers, vocabulary = words.numbered()
-        index = FmIndex(np.insert(numbers + _FIRST_WORD, words.bounds[1:], _BETWEEN_DOCUMENTS))
-
-        in_shard = pc.index_in(vocabulary, self._vocabulary).fill_null(-1).to_numpy()
-        symbol_of = np.zeros(len(self._vocabulary), np.int64)
-        symbol_of[in_shard[in_shard >= 0]] = np.flatnonzero(in_shard >= 0) + _FIRST_WORD
-        symbols = symbol_of[self._numbers]
+    def _occurrences(self, block: _Phrases) -> tuple[pd.DataFrame, pd.DataFrame]:
+        """Where the block's windows occur, by `text`, and each `item_id` that a text hits."""
+        in_block = pc.index_in(self._vocabulary, block.vocabulary).fill_null(-1).to_numpy()
+        symbol_of = np.zeros(len(block.vocabulary), np.int64)
+        symbol_of[in_block[in_block >= 0]] = np.flatnonzero(in_block >= 0) + _FIRST_WORD
+        symbols = symbol_of[block.numbers]
         absent = bounds_of(symbols == 0)
-        windows = np.flatnonzero(absent[self._firsts + self._lengths] == absent[self._firsts])
-        low, high = index.search(symbols, self._firsts[windows], self._lengths[windows])
+        windows = np.flatnonzero(absent[block.firsts + block.lengths] == absent[block.firsts])
+        low, high = self._index.search(symbols, block.firsts[windows], block.lengths[windows])
 
         # Equal windows end in equal rows, and are located only once.
-        found = np.column_stack([low, high - low, self._lengths[windows]])[low < high]
+        found = np.column_stack([low, high - low, block.lengths[windows]])[low < high]
         phrases, phrase_of = np.unique(found, axis=0, return_inverse=True)
         first_rows, counts, lengths = phrases.T
-        positions = index.locate(first_rows, counts)
+        positions = self._index.locate(first_rows, counts)
         phrase = owners_of(bounds_of(counts))
-        text_starts = words.bounds + np.arange(len(words.bounds))
+        text_starts = self._words.bounds + np.arange(len(self._words.bounds))
         text = np.searchsorted(text_starts, positions, side="right") - 1
         first = positions - text
-        end = first + lengths[phrase]
-        occurrences = {"text": text, "phrase": phrase, "first": first, "end": end}
-        items = {"phrase": phrase_of.ravel(), "item": self._items[windows[low < high]]}
-        return pd.DataFrame(occurrences).sort_values("first"), pd.DataFrame(items).drop_duplicates()
+        occurrences = pd.DataFrame({"text": text, "first": first, "end": first + lengths[phrase]})
+
+        holders = pd.DataFrame({"text": text, "phrase": phrase}).drop_duplicates()
+        items = {"phrase": phrase_of.ravel(), "item": block.items[windows[low < high]]}
+        hits = holders.merge(pd.DataFrame(items).drop_duplicates(), on="phrase")
+        hits = hits[["text", "item"]].drop_duplicates()
+        return occurrences, hits.assign(item_id=block.item_ids[hits["item"].to_numpy()])

@@ -46,7 +46,11 @@ def test_the_index_locates_exactly_the_occurrences(text, step, data):
     assert sorted(index.locate(low, high - low)) == expected
 
 
-@pytest.mark.parametrize("sizes", [{}, {"shard_bytes": 500, "block_bytes": 600}])
+@pytest.mark.parametrize(
+    "sizes",
+    [{}, {"shard_bytes": 500, "block_bytes": 600}, {"block_bytes": 300, "blocks_per_pass": 2}],
+    ids=["one block", "one pass", "several passes"],
+)
 def test_overlaps_equal_a_plain_search_however_the_work_is_cut(spark, sizes):
     chance = random.Random(1)
 
