@@ -7,7 +7,7 @@ sets are then compared exactly.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -143,7 +143,8 @@ def jaccard_classes(
 
     signed = materialize(docs.select(*identity_columns(), sign(or_empty()).alias("paths")))
     nodes = partial(_nodes, forest)
-    return link_documents(docs, signed, nodes, forest.verify, count_links, block_bytes)
+    within_half = replace(forest, threshold=(1 + forest.threshold) / 2).verify
+    return link_documents(docs, signed, nodes, forest.verify, count_links, block_bytes, within_half)
 
 
 def drop_near_duplicates(docs: DataFrame, classes: DataFrame) -> DataFrame:

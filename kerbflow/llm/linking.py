@@ -5,9 +5,11 @@ of bounded size, and a task compares one block, or the members of two blocks tha
 a tile. Every candidate pair lies in at most one tile, however many buckets propose it, and a tile
 returns one row per document.
 
-Counting links takes a tile for every two blocks of a crowd. Where classes are enough, each block is
-first compared with the crowd's least member alone, and all that connects to it is settled: such
-documents need not meet each other, so a crowd of near copies costs linear time.
+A crowd fills several blocks. Each is first compared with the crowd's least member alone, and the
+documents that this settles need not meet each other, so they cost linear time. Where classes are
+enough, all that connects to that member is settled. Where links are counted, it is what lies within
+half a link's distance of it: by the triangle inequality, every two such documents are linked. The
+rest of a crowd takes a tile for every two blocks.
 """
 
 from collections.abc import Callable
@@ -47,31 +49,38 @@ def link_documents(
     compare: Compare,
     count_links: bool,
     block_bytes: int = BLOCK_BYTES,
+    within_half: Compare | None = None,
 ) -> DataFrame:
     """One row per non-null `doc_id`, with `class_id`, `original_id` and, if wanted, `n_links`.
 
     `sketches` is a stored table with the `identity_columns` of `docs`. `to_buckets` turns some of
     its rows into (`doc_id`, `n_bytes`, `bucket`). A class is named after the least id that links
     connect, and an original is the least id with the same text. Copies count as linked.
+
+    If links are a bound on a metric, `within_half` compares by half that bound.
     """
     members = _with_originals(sketches.where("doc_id IS NOT NULL"))
     originals = members.where("doc_id = original_id")
     copies = originals.where("copies > 1").select("doc_id", "copies").distinct()
     texts = docs.select(F.col("doc_id").cast("long"), or_empty().alias("text"))
 
-    def verified(seats: DataFrame) -> DataFrame:
-        weighted = seats.join(copies, "doc_id", "left").fillna({"copies": 1})
-        return materialize(_verify(texts.join(measured_lookup(weighted), "doc_id"), compare))
+    def weighted(rows: DataFrame) -> DataFrame:
+        return rows.join(copies, "doc_id", "left").fillna({"copies": 1})
+
+    def verified(seats: DataFrame, by: Compare = compare) -> DataFrame:
+        return materialize(_verify(texts.join(measured_lookup(weighted(seats)), "doc_id"), by))
 
     packed = _pack(_homes(to_buckets(originals)), block_bytes)
-    if count_links or packed.where("blocks > 1").isEmpty():
+    if (count_links and within_half is None) or packed.where("blocks > 1").isEmpty():
         verdicts = verified(_seats(packed))
     else:
-        spokes = verified(_seats_beside_home(packed))
+        settles = _only_with_first(within_half) if count_links else compare
+        spokes = verified(_seats_beside_home(packed), settles)
         at_home = spokes.selectExpr("doc_id", "root AS home", "true AS is_settled").distinct()
         homes = packed.drop("is_settled", "blocks").join(at_home, ["doc_id", "home"], "left")
-        repacked = _pack(materialize(homes.fillna({"is_settled": False})), block_bytes)
-        verdicts = spokes.union(verified(_seats(repacked)))
+        homes = materialize(homes.fillna({"is_settled": False}))
+        settled = _cliques(weighted(homes.where("is_settled"))) if count_links else spokes
+        verdicts = settled.union(verified(_seats(_pack(homes, block_bytes))))
 
     roots = least_connected(verdicts.selectExpr("doc_id AS node", "root AS other"))
     counts = verdicts.groupBy(F.col("doc_id").alias("node")).agg(F.sum("links").alias("links"))
@@ -150,6 +159,23 @@ def _seats_beside_home(packed: DataFrame) -> DataFrame:
     return crowd.select(guests.columns).union(guests).withColumn("meets", F.array("block"))
 
 
+def _only_with_first(compare: Compare) -> Compare:
+    """`compare`, limited to the pairs with a tile's least id."""
+
+    def compare_with_first(tile: pa.Table, wanted: np.ndarray) -> np.ndarray:
+        is_first = np.arange(len(wanted)) == 0
+        return compare(tile, wanted & (is_first | is_first[:, None]))
+
+    return compare_with_first
+
+
+def _cliques(settled: DataFrame) -> DataFrame:
+    """What `_verify` would find among documents of which all with one `home` are linked."""
+    totals = settled.groupBy("home").agg(F.sum("copies").alias("total"))
+    counted = join_lookup(settled, totals, ["home"], ["doc_id"])
+    return counted.selectExpr("doc_id", "home AS root", "total - copies AS links")
+
+
 def _seats(packed: DataFrame) -> DataFrame:
     """Each document with the blocks that it `meets`: its own, and other parties' in its buckets.
 

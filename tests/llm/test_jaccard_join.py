@@ -5,6 +5,7 @@ from itertools import combinations, pairwise
 import pyarrow as pa
 import pytest
 
+from kerbflow.llm import linking
 from kerbflow.llm.components import least_connected
 from kerbflow.llm.jaccard_join import Forest, drop_near_duplicates, jaccard_classes
 from kerbflow.llm.queries import near_duplicate_classes
@@ -46,6 +47,21 @@ def test_crowds_and_chains_that_span_many_blocks_lose_no_link(spark):
     assert by_id(uncounted) == by_id(found.drop("n_links"))
 
 
+def test_the_texts_of_a_close_crowd_travel_once_and_all_links_are_counted(spark, monkeypatch):
+    travelled, verify = [], linking._verify
+
+    def counting(seated, compare):
+        travelled.append(seated.selectExpr("explode(meets)").count())
+        return verify(seated, compare)
+
+    monkeypatch.setattr(linking, "_verify", counting)
+    crowd = [reworded(prose(1, 400), place) for place in range(300)]
+    texts = crowd + crowd[:10]
+    found = jaccard_classes(documents(spark, texts), block_bytes=100_000)
+    assert_as_by_all_pairs(found, dict(enumerate(texts)))
+    assert sum(travelled) < 1.1 * len(crowd)
+
+
 @pytest.mark.parametrize("target", [0.7, 0.9, 0.99])
 def test_prefixes_shorten_until_pairs_at_the_threshold_reach_the_target_recall(target):
     forest = Forest(target_recall=target, trees=8, sparse_leaves=0)
