@@ -204,12 +204,16 @@ def expire(spark: SparkSession, args: Namespace) -> None:
 
 
 def _followed(spark: SparkSession, args: Namespace) -> Landing:
-    return (RawLanding if args.raw else Landing)(spark, args.landing)
+    if args.raw:
+        return RawLanding(spark, args.landing, first_day=args.first_day or dt.date.min)
+    if args.first_day:
+        raise ValueError("Only raw replies lie in a folder per day; --first-day needs --raw.")
+    return Landing(spark, args.landing)
 
 
 def stream_star(spark: SparkSession, args: Namespace) -> None:
     """Load raw reply files as they land, and keep the lake and the star schema current."""
-    job = LiveStar(RawLanding(spark, args.landing), args.lake, args.warehouse, _rules(args))
+    job = LiveStar(_followed(spark, args), args.lake, args.warehouse, _rules(args))
     job.start(args.checkpoint, args.every, args.max_files).awaitTermination()
 
 
@@ -340,6 +344,13 @@ def _add_streaming(parser: ArgumentParser) -> None:
     parser.add_argument("--max-files", type=int, help="most files in one batch")
 
 
+def _add_reply_stream(parser: ArgumentParser) -> None:
+    _add_streaming(parser)
+    parser.add_argument(
+        "--first-day", type=dt.date.fromisoformat, help="list no raw folder of an earlier day"
+    )
+
+
 def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="kerbflow", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -391,11 +402,12 @@ def build_parser() -> ArgumentParser:
         "--keep-from", type=dt.date.fromisoformat, required=True, help="the first day to keep whole"
     )
 
-    command(stream_star, "landing lake warehouse checkpoint", _add_rules, _add_streaming)
-    ingesting = command(stream_ingest, "landing lake checkpoint", _add_rules, _add_streaming)
+    whole = command(stream_star, "landing lake warehouse checkpoint", _add_rules, _add_reply_stream)
+    whole.set_defaults(raw=True)
+    ingesting = command(stream_ingest, "landing lake checkpoint", _add_rules, _add_reply_stream)
     ingesting.add_argument("feed", choices=("vehicles", "station-status", "live", "weather"))
     _add_raw(ingesting)
-    command(follow_feed, "landing output checkpoint", _add_streaming, _add_raw).add_argument(
+    command(follow_feed, "landing output checkpoint", _add_reply_stream, _add_raw).add_argument(
         "table", choices=("hourly-availability", "unique-sightings", "daily-cutoff")
     )
     followers = ("hourly-availability", "closed-hours", "station-availability", "weather-join")

@@ -24,7 +24,8 @@ RAW_FOLDERS = {
 RAW_FEEDS = tuple(feed for feeds in RAW_FOLDERS.values() for feed in feeds)
 
 # A folder that holds the replies which landed on one day, in UTC. Glob and regex read it alike.
-_DAY_FOLDER = "-".join("[0-9]" * digits for digits in (4, 2, 2))
+_DAY_CHARACTERS = ["[-]" if letter == "-" else "[0-9]" for letter in "YYYY-MM-DD"]
+_DAY_FOLDER = "".join(_DAY_CHARACTERS)
 
 
 @dataclass(frozen=True)
@@ -190,6 +191,24 @@ def files_as_replies(files: DataFrame, folder: str) -> DataFrame:
     )
 
 
+def pattern_from(folder: str, first_day: dt.date) -> str:
+    """A pattern for all that is or will be in `folder`, but for the folders of earlier days.
+
+    Patterns cannot say "not", so this one lists the ways in which a name can be no earlier day's:
+    it is that day or a later one, it breaks the form of a date, or it is too short or too long.
+    """
+    if first_day == dt.date.min:
+        return storage.if_present(folder)
+    day = first_day.isoformat()
+    names = [day, "[^0-9._]*", f"{_DAY_FOLDER}?*"]
+    for place, allowed in enumerate(_DAY_CHARACTERS):
+        if day[place] not in "-9":
+            names.append(f"{day[:place]}[{int(day[place]) + 1}-9]*")
+        if start := "".join(_DAY_CHARACTERS[:place]):
+            names += [start, f"{start}[^{allowed[1:]}*"]
+    return f"{storage.literal(folder)}/{storage.any_of(names)}"
+
+
 def _entries_from(spark: SparkSession, folder: str, first_day: dt.date) -> list[str]:
     """The folder itself or, if it has folders of earlier days, all else that lies in it."""
     days = storage.matching(spark, folder, _DAY_FOLDER) if first_day > dt.date.min else ()

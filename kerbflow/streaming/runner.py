@@ -10,7 +10,13 @@ from pyspark.sql.types import StructType
 
 from kerbflow import schemas
 from kerbflow.sources import storage
-from kerbflow.sources.landing import RAW_FOLDERS, Landing, RawLanding, files_as_replies
+from kerbflow.sources.landing import (
+    RAW_FOLDERS,
+    Landing,
+    RawLanding,
+    files_as_replies,
+    pattern_from,
+)
 
 # A job takes a batch and the name of its load. Given both again, it must change nothing.
 BatchJob = Callable[[DataFrame, str], object]
@@ -38,12 +44,16 @@ def read_raw_stream(
 
     A feed's folder need not exist yet, and a file counts however old its date is. It must be whole
     when it appears: write it under a name that starts with a dot, and rename it.
+
+    The folders of days before the area's `first_day` are not listed, and what they hold is not
+    read. A stream may resume from its checkpoint with a later first day, or with an earlier one to
+    fetch what it has passed over; either way it reads no file twice.
     """
 
     def of_feed(feed: str) -> DataFrame:
         folder = f"{landing.root}/{feed}"
         reader = _reader(landing.spark, schemas.BINARY_FILES, max_files).format("binaryFile")
-        files = reader.option("maxFileAge", _FOR_EVER).load(storage.if_present(folder))
+        files = reader.option("maxFileAge", _FOR_EVER).load(pattern_from(folder, landing.first_day))
         return files_as_replies(files, folder).withColumn("feed", F.lit(feed))
 
     replies = reduce(lambda a, b: a.union(b), map(of_feed, feeds))

@@ -13,6 +13,7 @@ from kerbflow.plans.warehouse import jobs as warehouse_jobs
 from kerbflow.plans.warehouse import star
 from kerbflow.sources import landing
 from kerbflow.sources.landing import Landing, RawLanding
+from kerbflow.streaming import runner
 from kerbflow.streaming.availability import RunningCounts
 from kerbflow.streaming.live_star import LiveStar
 from tests.compare import assert_rows
@@ -108,6 +109,36 @@ def test_streamed_raw_files_give_the_rows_of_streamed_tables_once_each(spark, si
     assert counts.changes.read().count() == 3
 
 
+def test_a_stream_passes_over_earlier_days_and_resumes_with_any_first_day(spark, tmp_path):
+    def streamed(first_day, *landed):
+        def job(batch, _):
+            seen.extend(row.body for row in batch.collect())
+
+        for name in landed:
+            land_file(tmp_path / "area [1]" / "vehicles" / name, name, hour(0))
+        seen, area = [], RawLanding(spark, str(tmp_path / "area [1]"), first_day=first_day.date())
+        replies = runner.read_raw_stream(area, ["vehicles", "weather"])
+        runner.start(replies, job, str(tmp_path / "checkpoint")).awaitTermination()
+        return sorted(seen)
+
+    earlier = ["1999-12-31/a", "2024-11-30/a", "2024-12-08/07/a"]
+    wanted = ["2024-12-09/a", "2024-12-10/07/a", "2025-01-01/a"]
+    undated = ["17.json", "2023/a", "2023-01/a", "2023-01-01.json", "20230101/a", "more/a"]
+    hidden = [".18.json", "_staged/a", "2024-12-09/.b"]
+    assert streamed(hour(0), *earlier, *wanted, *undated, *hidden) == sorted(wanted + undated)
+    assert streamed(hour(24), "2024-12-09/late", "2024-12-11/a") == ["2024-12-11/a"]
+    assert streamed(hour(0).min) == [*earlier, "2024-12-09/late"]
+
+
+def test_the_star_stream_leaves_out_the_days_before_its_first(spark, site):
+    one_more = poll("bikes", [VEHICLE], hour(7))
+    land_file(site.root / "landing/vehicles/2024-12-08/1.json", one_more, hour(0))
+    site.run("stream-star --first-day 2024-12-09", "landing lake warehouse checkpoint")
+    assert_rows(live_star(spark, site).warehouse.fact.read(), facts_at(hour(8), 1))
+    with pytest.raises(ValueError, match="needs --raw"):
+        site.run("stream-ingest vehicles --first-day 2024-12-09", "landing lake checkpoint")
+
+
 def test_each_late_reply_corrects_the_days_that_it_affects_and_no_other(spark, site):
     job = live_star(spark, site)
     fact = job.warehouse.fact
