@@ -3,10 +3,12 @@
 Both sides are first counted per spot: a grid cell in one hour. A task then matches the counts of a
 tile of spots, so its work is bounded by the map and the calendar however crowded a spot is. Rows
 are numbered so that each spot is a range of numbers, and a match of counts pairs two such ranges.
+Only spots that stay free and can reach beyond their tile go on to be matched in shifted tiles.
 """
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 from itertools import product
 from typing import NamedTuple
 
@@ -16,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbflow.functions.distance import METRES_PER_DEGREE
-from kerbflow.operators.checkpoints import materialize
+from kerbflow.operators.checkpoints import materialize, materialize_with
 from kerbflow.operators.numbering import number_rows
 
 _AXES = ("hour", "cell_y", "cell_x")
@@ -68,10 +70,16 @@ def pair_off(rows: DataFrame, key: str, identity: str, reach: Reach) -> tuple[Da
 
     offsets = reach.offsets()
     tile = np.maximum(_LEAST_TILE, _TILINGS * offsets.max(axis=0)).tolist()
-    for shift in range(_TILINGS):
+
+    def match_tiles(spots: DataFrame, shift: int) -> DataFrame:
         tiles = (F.floor(F.col(axis) / size + shift / _TILINGS) for axis, size in zip(_AXES, tile))
         by_tile = spots.withColumn("tile", F.array(*tiles)).groupBy("key", "tile")
-        spots = by_tile.applyInArrow(_tile_matcher(offsets, tile), f"{_SPOTS}, {_RANGES}")
+        return by_tile.applyInArrow(_tile_matcher(offsets, tile), f"{_SPOTS}, {_RANGES}")
+
+    is_open = (F.col("partner") == 0) & _reaches_beyond_tile(offsets, tile)
+    spots, found = materialize_with(match_tiles(spots, 0), open=F.count_if(is_open))
+    if found["open"]:
+        spots = spots.union(reduce(match_tiles, range(1, _TILINGS), spots.where(is_open)))
 
     links = materialize(
         spots.where("partner > 0")
@@ -86,6 +94,16 @@ def pair_off(rows: DataFrame, key: str, identity: str, reach: Reach) -> tuple[Da
     return pairs.select(key, "end", F.col(identity).alias("start")), rest
 
 
+def _reaches_beyond_tile(offsets: np.ndarray, tile: list[int]) -> Column:
+    """Whether a spot could have a partner outside its unshifted tile."""
+    hours, *cells = offsets.max(axis=0).tolist()
+    hour = F.pmod("hour", tile[0])
+    beyond = F.when(F.col("is_start"), hour < hours).otherwise(hour + hours >= tile[0])
+    for axis, size, margin in zip(_AXES[1:], tile[1:], cells):
+        beyond |= ~F.pmod(axis, size).between(margin, size - 1 - margin)
+    return beyond
+
+
 def _tile_matcher(offsets: np.ndarray, tile: list[int]):
     """A function that splits a tile's free ranges into matched ones, with a `partner`, and a rest.
 

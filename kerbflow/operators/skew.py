@@ -29,10 +29,33 @@ def reduce_hot_keys(
     counted = sample.groupBy(key).count()
     frequent = counted.where(F.col("count") >= _SAMPLED_HOT_ROWS).select(key)
     hot, found = materialize_with(frequent, keys=F.count("*"))
-    if not found["keys"]:
+    return reduce_keys(rows, hot if found["keys"] else None, reduce)
+
+
+def distinct_and_hot_keys(
+    rows: DataFrame, columns: Sequence[str], key: str, hot_rows: int = HOT_ROWS
+) -> tuple[DataFrame, DataFrame | None]:
+    """From one pass over `rows`: all distinct values of `columns`, and the hot keys, if any."""
+    is_sampled = F.rand(seed=1) < _SAMPLED_HOT_ROWS / hot_rows
+    sampled = rows.select(*columns, F.when(is_sampled, F.col(key)).alias(key))
+    counted = sampled.groupingSets([columns, [key]], *columns, key).agg(
+        F.count("*").alias("count"), (F.grouping(key) == 1).alias("is_value")
+    )
+    is_hot = F.col(key).isNotNull() & (F.col("count") >= _SAMPLED_HOT_ROWS)
+    both, found = materialize_with(counted.where(F.col("is_value") | is_hot), keys=F.count(key))
+    hot = both.where(is_hot).select(key) if found["keys"] else None
+    return both.where("is_value").select(*columns), hot
+
+
+def reduce_keys(
+    rows: DataFrame, keys: DataFrame | None, reduce: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """`rows`, with those of the listed `keys` replaced by what `reduce` makes of them."""
+    if keys is None:
         return rows
-    hot = measured_lookup(hot)
-    return rows.join(hot, key, "left_anti").unionByName(reduce(rows.join(hot, key, "left_semi")))
+    listed, names = measured_lookup(keys), keys.columns
+    reduced = reduce(rows.join(listed, names, "left_semi"))
+    return rows.join(listed, names, "left_anti").unionByName(reduced)
 
 
 def salt_hot_keys(

@@ -24,7 +24,7 @@ from kerbflow.functions.clock import epoch_seconds, hour_number, service_date
 from kerbflow.functions.distance import metres_between
 from kerbflow.operators.checkpoints import materialize
 from kerbflow.operators.pairing import Reach, grid_cell, pair_off
-from kerbflow.operators.skew import join_lookup, reduce_hot_keys
+from kerbflow.operators.skew import distinct_and_hot_keys, join_lookup, reduce_keys
 from kerbflow.plans.movement.steps import MAX_GAP_HOURS, MIN_MOVE_METRES
 from kerbflow.session import run_together
 
@@ -48,11 +48,18 @@ class TripRules:
 
 
 def vehicle_events(vehicle_log: DataFrame, rules: TripRules = TripRules()) -> DataFrame:
-    """One row per ride, relocation, service, collection and deployment."""
+    """One row per ride, relocation, service, collection and deployment.
+
+    The log is read twice: for the polled hours and the hot ids, and then to follow each id.
+    """
+    sightings = vehicle_log.select(
+        "provider_id", "vehicle_id", hour_number("last_updated").alias("hour"), *_SEEN
+    )
+    hours, hot_ids = distinct_and_hot_keys(sightings, ["provider_id", "hour"], "vehicle_id")
     changes, polls = run_together(
         vehicle_log.sparkSession,
-        lambda: materialize(_changes(vehicle_log, rules)),
-        lambda: materialize(_numbered_polls(vehicle_log)),
+        lambda: materialize(_changes(sightings, hot_ids, rules)),
+        lambda: materialize(_numbered_polls(hours)),
     )
     known = changes.where("is_change").selectExpr("provider_id", "before AS left", "seen AS back")
     events = materialize(known.unionByName(_link_ids(changes, known, rules)))
@@ -77,21 +84,19 @@ def zone_demand(events: DataFrame) -> DataFrame:
     )
 
 
-def _changes(vehicle_log: DataFrame, rules: TripRules) -> DataFrame:
+def _changes(sightings: DataFrame, hot_ids: DataFrame | None, rules: TripRules) -> DataFrame:
     """Each id's first and last sighting, and those that follow a move or a long absence.
 
     The last sighting of each hour is used. An hour whose only poll lists the id at two places is
     passed over, since choosing the wrong one would invent a ride there and another one back.
     """
-    identified = vehicle_log.where("vehicle_id IS NOT NULL").select(
-        "provider_id", "vehicle_id", hour_number("last_updated").alias("hour"), *_SEEN
-    )
+    identified = sightings.where("vehicle_id IS NOT NULL")
     order = ", ".join(_SEEN)
     in_time = f"OVER (PARTITION BY vehicle_id, provider_id ORDER BY hour, {order})"
     in_hour = f"OVER (PARTITION BY vehicle_id, provider_id, hour ORDER BY {order})"
     carried = ("hour", *_SEEN)
     tracked = (
-        reduce_hot_keys(identified, "vehicle_id", _ends_of_each_hour)
+        reduce_keys(identified, hot_ids, _ends_of_each_hour)
         .selectExpr(
             "*",
             f"lead(hour) {in_hour} IS NULL AS ends_hour",
@@ -128,9 +133,8 @@ def _ends_of_each_hour(sightings: DataFrame) -> DataFrame:
     return hourly.select(*keys, F.inline("ends"))
 
 
-def _numbered_polls(vehicle_log: DataFrame) -> DataFrame:
+def _numbered_polls(hours: DataFrame) -> DataFrame:
     """Each provider's polled hours, with how many of them lie before and after."""
-    hours = vehicle_log.select("provider_id", hour_number("last_updated").alias("hour")).distinct()
     return hours.selectExpr(
         "*",
         "row_number() OVER (PARTITION BY provider_id ORDER BY hour) - 1 AS polls_before",
@@ -160,10 +164,8 @@ def _link_ids(changes: DataFrame, known: DataFrame, rules: TripRules) -> DataFra
     arrivals = known.where(_has_moved()).groupBy(_spot("back", rules).alias("spot")).count()
     racks = arrivals.where(F.col("count") >= rules.rack_arrivals).selectExpr("spot", "true AS rack")
     spotted = loose.withColumn("spot", _spot("seen", rules))
-    loose = materialize(
-        join_lookup(spotted, racks, ["spot"], ["seen"], "left").selectExpr(
-            *loose.columns, "seen.hour", "seen.lat", "seen.lon", "rack IS NOT NULL AS at_rack"
-        )
+    loose = join_lookup(spotted, racks, ["spot"], ["seen"], "left").selectExpr(
+        *loose.columns, "seen.hour", "seen.lat", "seen.lon", "rack IS NOT NULL AS at_rack"
     )
 
     radius = rules.same_spot_metres
@@ -175,9 +177,10 @@ def _link_ids(changes: DataFrame, known: DataFrame, rules: TripRules) -> DataFra
     sides = [F.expr("if(is_start, NULL, seen) AS left"), F.expr("if(is_start, seen, NULL) AS back")]
     linked = []
     for reach, taking_part in stages:
+        loose = materialize(loose)
         pairs, rest = pair_off(loose.where(taking_part), "provider_id", "seen", reach)
         linked.append(pairs.toDF("provider_id", "left", "back"))
-        loose = materialize(loose.where(f"NOT ({taking_part})").unionByName(rest))
+        loose = loose.where(f"NOT ({taking_part})").unionByName(rest)
     return reduce(lambda a, b: a.union(b), linked, loose.select("provider_id", *sides))
 
 

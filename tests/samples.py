@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -50,6 +51,18 @@ def frame(spark: SparkSession, schema: StructType | str, rows: list[tuple]) -> D
     return spark.createDataFrame(_arrow(rows, schema), schema)
 
 
+def counted(rows: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same rows, and a tally that grows by one each time one of them is computed."""
+    tally = rows.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            tally.add(len(batch))
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema), tally
+
+
 def write_parquet(path: Path, schema: StructType, rows: list[tuple]) -> None:
     path.parent.mkdir(parents=True, exist_ok=True)
     pq.write_table(_arrow(rows, schema), path)

@@ -4,10 +4,11 @@ import random
 import pytest
 
 from kerbflow import schemas
+from kerbflow.functions.distance import METRES_PER_DEGREE
 from kerbflow.operators.pairing import Reach, pair_off
 from kerbflow.plans.movement import patterns, trips
 from tests.compare import assert_rows
-from tests.samples import frame, hour, metres, sighting
+from tests.samples import counted, frame, hour, metres, sighting
 
 
 def parked(vehicle, hours, lat, **others):
@@ -90,6 +91,29 @@ def test_a_whole_rack_of_changed_ids_is_linked_and_a_van_load_is_no_ride(spark):
     )
 
 
+def test_the_log_is_read_twice(spark):
+    rows = parked("old", range(6), 47.33) + parked("new", range(7, 20), 47.34)
+    log, reads = counted(frame(spark, schemas.VEHICLE_LOG, rows))
+    assert_rows(trips.vehicle_events(log).select("kind"), [("ride",)])
+    assert reads.value == 2 * len(rows)
+
+
+def test_pairs_at_the_limit_of_reach_meet_wherever_tiles_end(spark):
+    def lat(cell):
+        return (cell + 0.5) * 10 / METRES_PER_DEGREE
+
+    moves = [(at, 100, 0) for at in range(-100, 100)]
+    moves += [(at, cell, step) for at in (10, 94) for cell in range(-9, 270) for step in (-5, 5)]
+    rows = []
+    for n, (at, cell, step) in enumerate(moves):
+        rows.append((2 * n, f"{n}", False, at, lat(cell), lat(100)))
+        rows.append((2 * n + 1, f"{n}", True, at + 3, lat(cell + step), lat(100)))
+    schema = "id long, fleet string, is_start boolean, hour long, lat double, lon double"
+    pairs, rest = pair_off(frame(spark, schema, rows), "fleet", "id", Reach(3, 50, 10))
+    assert_rows(pairs, [(f"{n}", 2 * n, 2 * n + 1) for n in range(len(moves))])
+    assert_rows(rest, [])
+
+
 def test_pairing_leaves_no_end_with_a_free_start_in_reach(spark):
     chance = random.Random(1)
     racks = [(chance.uniform(47.3, 47.4), chance.uniform(8.5, 8.6)) for _ in range(3)]

@@ -6,7 +6,7 @@ import pytest
 
 from kerbflow.catalog import all_queries
 from kerbflow.operators.checkpoints import BROADCAST_LIMIT_SETTING
-from kerbflow.operators.skew import SALT, reduce_hot_keys, salt_hot_keys
+from kerbflow.operators.skew import SALT, distinct_and_hot_keys, reduce_hot_keys, salt_hot_keys
 from kerbflow.plans.movement import queries, steps, trips
 from kerbflow.plans.reports import stations
 from tests.compare import assert_as_defined, assert_rows
@@ -22,6 +22,15 @@ def test_only_hot_keys_are_reduced(spark):
     assert_rows(reduced.groupBy("key").count(), [("hot", 1), ("cold", 3), (None, 2)])
 
 
+def test_one_pass_gives_every_distinct_value_and_only_the_hot_keys(spark):
+    keyed = [("hot", 1)] * 900 + [("cold", 2), ("cold", None)] + [(None, 3)] * 900
+    rows = frame(spark, "key string, value long", keyed)
+    values, hot = distinct_and_hot_keys(rows, ["value"], "key", hot_rows=300)
+    assert_rows(values, [(1,), (2,), (3,), (None,)])
+    assert_rows(hot, [("hot",)])
+    assert distinct_and_hot_keys(rows, ["value"], "key")[1] is None
+
+
 def test_only_hot_keys_are_split_and_the_join_stays_whole(spark):
     rows = spark.range(1000).selectExpr("id", "if(id < 900, 0, id % 3 + 1) AS key")
     lookup = spark.range(3).selectExpr("id AS key", "id * 10 AS value")
@@ -51,8 +60,13 @@ def test_hot_keys_change_no_result(spark, awkward_data, monkeypatch, module, nam
 
 
 def test_hot_ids_change_no_vehicle_event(spark, awkward_data, monkeypatch):
+    def find_some(*arguments):
+        hours, hot_ids = distinct_and_hot_keys(*arguments, **EASILY_HOT.keywords)
+        assert hot_ids is not None
+        return hours, hot_ids
+
     events = queries.ride_or_relocation(spark, awkward_data).collect()
-    monkeypatch.setattr(trips, "reduce_hot_keys", EASILY_HOT)
+    monkeypatch.setattr(trips, "distinct_and_hot_keys", find_some)
     assert_rows(queries.ride_or_relocation(spark, awkward_data), events)
 
 
