@@ -1,8 +1,10 @@
 """Restating stored sightings and stations under new neighbourhood boundaries."""
 
+import datetime as dt
 from dataclasses import replace
 from functools import partial
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,20 +33,30 @@ class Rezoning:
 
         self.inside, self.outside = tables(root), tables(f"{root}/outside")
 
-    def restate(self, lake: Lake, zones: ZoneIndex, days: Days = None) -> None:
-        """Replace the copies of the stations and of the sightings of `days`, leaving `lake`."""
-        writes = []
-        for name in _ZONED_TABLES:
-            source = getattr(lake, name)
-            if source.is_same_as(self.inside[name]):
-                raise ValueError("Restating needs a target other than its source.")
-            stored = source.read(days if source.dated_by else None)
-            unzoned = stored.withColumnsRenamed({"qname": "old_qname", "qnr": "old_qnr"})
-            zoned = zones.assign(unzoned)
-            for tables, wanted in ((self.inside, "IS NOT NULL"), (self.outside, "IS NULL")):
-                rows = zoned.where(f"qname {wanted}")
-                writes.append(partial(tables[name].append, rows, "restated", days=days))
-        run_together(lake.spark, *writes)
+    def restate(
+        self, lake: Lake, zones: ZoneIndex, days: Days = None, days_per_step: int = 7
+    ) -> None:
+        """Replace the copies of the stations and of the sightings of `days`, leaving `lake`.
+
+        Each row is read and given its zone once, and waits on its executor's disk until both copies
+        are written. A lake with a folder per day goes in steps, so that only `days_per_step` wait.
+        """
+        if any(getattr(lake, name).is_same_as(self.inside[name]) for name in _ZONED_TABLES):
+            raise ValueError("Restating needs a target other than its source.")
+
+        def restate_table(name: str) -> None:
+            source, inside, outside = getattr(lake, name), self.inside[name], self.outside[name]
+            for step in _steps(source, inside.days() | outside.days(), days, days_per_step):
+                stored = source.read(step)
+                unzoned = stored.withColumnsRenamed({"qname": "old_qname", "qnr": "old_qnr"})
+                zoned = zones.assign(unzoned).persist(StorageLevel.DISK_ONLY)
+                try:
+                    inside.append(zoned.where("qname IS NOT NULL"), "restated", days=step)
+                    outside.append(zoned.where("qname IS NULL"), "restated", days=step)
+                finally:
+                    zoned.unpersist()
+
+        run_together(lake.spark, *(partial(restate_table, name) for name in _ZONED_TABLES))
 
     def movements(self) -> DataFrame:
         """Per `source` table, old and new zone: the rows kept, changed or now outside."""
@@ -60,3 +72,11 @@ class Rezoning:
         sightings, stations = map(outcomes, _ZONED_TABLES)
         both = sightings.union(stations)
         return both.groupBy(both.columns).agg(F.count("*").alias("row_count"))
+
+
+def _steps(source: LoadTable, copied: set[dt.date], days: Days, size: int) -> list[Days]:
+    """`days` in runs of `size`. All days include `copied` ones that the source has lost."""
+    if not source.dated_by or (days is None and not source.days()):
+        return [None]
+    chosen = sorted(source.days() | copied if days is None else days)
+    return [chosen[first : first + size] for first in range(0, max(len(chosen), 1), size)]

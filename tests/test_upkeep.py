@@ -5,11 +5,12 @@ from kerbflow.operators.containment import ZoneIndex
 from kerbflow.plans.lake.store import Lake
 from kerbflow.plans.quality import quarantine
 from kerbflow.plans.upkeep import history, merges
+from kerbflow.plans.upkeep.rezoning import Rezoning
 from kerbflow.plans.upkeep.stations import StationRegister
 from kerbflow.plans.upkeep.vehicles import VehicleStates
 from kerbflow.sources.landing import Landing
 from tests.compare import assert_as_defined, assert_rows
-from tests.samples import frame, hour, sighting
+from tests.samples import counted, feature, frame, hour, ring, sighting
 
 
 @pytest.mark.parametrize(
@@ -81,3 +82,29 @@ def test_quarantine_keeps_every_body_in_exactly_one_table(spark, tmp_path, awkwa
     assert_rows(tables.accepted.read().union(tables.rejected.read().drop("reason")), landed)
     with pytest.raises(RuntimeError, match="exactly one"):
         quarantine.check_each_once(landed, tables.accepted.read())
+
+
+def test_rezoning_assigns_each_row_once_and_a_rerun_replaces_both_copies(
+    spark, tmp_path, monkeypatch
+):
+    lake, tallies, assign = Lake(spark, str(tmp_path / "lake")), [], ZoneIndex.assign
+    lake.create()
+    rows = [sighting("v", hour(24 * day), lat) for day in range(3) for lat in (47.36, 47.39)]
+    lake.vehicle_log.append(frame(spark, schemas.VEHICLE_LOG, rows))
+    rezoning = Rezoning(spark, str(tmp_path / "copy"))
+
+    def counting(zones, points):
+        zoned, tally = counted(assign(zones, points))
+        tallies.append(tally)
+        return zoned
+
+    def outcomes(qnr, north):
+        zone = frame(spark, schemas.ZONE_FEATURES, [feature(qnr, [ring(8.5, 47.35, 8.6, north)])])
+        rezoning.restate(lake, ZoneIndex.of_features(zone), days_per_step=2)
+        return rezoning.movements().select("outcome", "row_count")
+
+    monkeypatch.setattr(ZoneIndex, "assign", counting)
+    assert_rows(outcomes(1, 47.38), [("kept", 3), ("outside", 3)])
+    assert sum(tally.value for tally in tallies) == len(rows)
+    lake.vehicle_log.detach(hour(0).date(), str(tmp_path / "expired"))
+    assert_rows(outcomes(2, 47.40), [("changed", 4)])
