@@ -1,6 +1,7 @@
 """Alerts for renting stations that stay empty."""
 
 import datetime as dt
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from kerbflow.operators.checkpoints import materialize, measured_lookup
 from kerbflow.operators.runs import consecutive_runs, run_columns
 from kerbflow.plans.reports.series import station_stock
 from kerbflow.schemas import INT, LONG, TEXT, TIME, columns
+from kerbflow.session import run_together
 from kerbflow.sources.tables import DailyTable, Days, LoadTable
 
 ALERTS = columns(station_id=TEXT, first_hour=TIME, last_hour=TIME, hours=LONG)
@@ -54,21 +56,25 @@ class EmptyStationAlerts:
                 .where("pmod(hour, 24) = 23")
                 .withColumn("service_date", hour_date("hour"))
             )
-            stored = self._open_at_midnight
-            if days == later or not _changed(stored, stations, still_open, days[-1:]):
+            alerts = (
+                spells.withColumn("first", F.col("since"))
+                .withColumn("service_date", hour_date(F.col("last") + 1))
+                .select("station_id", *run_columns(), "service_date")
+                .where(F.col("hours") >= self.min_hours)
+            )
+            settled = {*days, *(day + _ONE_DAY for day in (days if days == later else days[:-1]))}
+            alert_days, open_days = run_together(
+                stations.sparkSession,
+                partial(_changed, self.table, stations, alerts, settled),
+                partial(_changed, self._open_at_midnight, stations, still_open, days),
+            )
+            if days == later or days[-1] not in open_days:
                 break
             days = later[: 2 * len(days)]
 
-        alerts = (
-            spells.withColumn("first", F.col("since"))
-            .withColumn("service_date", hour_date(F.col("last") + 1))
-            .select("station_id", *run_columns(), "service_date")
-            .where(F.col("hours") >= self.min_hours)
-        )
-        settled = {*days, *(day + _ONE_DAY for day in (days if days == later else days[:-1]))}
         # The open spells tell a retry how far to go, so they are written last.
-        _patch(self.table, stations, alerts, settled)
-        _patch(self._open_at_midnight, stations, still_open, days)
+        _patch(self.table, stations, alerts, alert_days)
+        _patch(self._open_at_midnight, stations, still_open, open_days)
 
     def _spells(self, stations: DataFrame, days: list[dt.date]) -> DataFrame:
         """The stations' runs of empty hours on `days`, each with the hour `since` it began."""
@@ -95,8 +101,8 @@ def _changed(table: DailyTable, stations: DataFrame, rows: DataFrame, days: Days
 
 def _patch(table: DailyTable, stations: DataFrame, rows: DataFrame, days: Days) -> None:
     """Make `rows` what `table` holds for the `stations` on `days`."""
-    if changed := _changed(table, stations, rows, days):
-        others = table.read_dated(changed).join(stations, "station_id", "left_anti")
-        patched = others.unionByName(rows.where(F.col("service_date").isin(changed)))
+    if days:
+        others = table.read_dated(days).join(stations, "station_id", "left_anti")
+        patched = others.unionByName(rows.where(F.col("service_date").isin(*days)))
         midnight = F.col("service_date").cast("timestamp_ntz")
-        table.replace(patched.withColumn("midnight", midnight), changed)
+        table.replace(patched.withColumn("midnight", midnight), days)
