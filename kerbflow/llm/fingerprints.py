@@ -41,7 +41,7 @@ _PRINTS = columns(
 )
 _END = 0
 # The places of so many texts' walks stay in cache for so many steps.
-_TEXTS_AT_ONCE, _STEPS_AT_ONCE = 1024, 128
+_TEXTS_AT_ONCE, _STEPS_AT_ONCE = 512, 128
 # So few walks are faster one by one than as an array.
 _FEW_WALKS = 24
 # Anchors are chosen in many passes over a slice; this keeps it in cache.
@@ -62,22 +62,32 @@ class EditEmbedding:
 
     def bands(self, texts: pa.Array) -> pa.Array:
         """The fingerprint of each text: its bands, walk by walk."""
+        return self.bands_by_version(texts)[0]
+
+    def bands_by_version(self, texts: pa.Array, *revisions: pa.Array) -> list[pa.Array]:
+        """The `bands` of some texts and of each revision of them.
+
+        Up to their first difference a revision and its text have the same walks, taken only once.
+        """
+        versions, n_bands = (texts, *revisions), self.walks * self.bands_per_walk
         longest_first = np.argsort(-pc.utf8_length(texts).to_numpy(), kind="stable")
-        bands = np.zeros((len(texts), self.walks * self.bands_per_walk), np.int64)
+        bands = np.zeros((len(versions), len(texts), n_bands), np.int64)
         for first in range(0, len(texts), _TEXTS_AT_ONCE):
             some = longest_first[first : first + _TEXTS_AT_ONCE]
-            bands[some] = self._sample(texts.take(some))
-        offsets = np.arange(len(texts) + 1, dtype=np.int32) * bands.shape[1]
-        return pa.ListArray.from_arrays(offsets, bands.ravel())
-
-    def _sample(self, texts: pa.Array) -> np.ndarray:
-        """The bands of texts that come longest first."""
+            together = pa.concat_arrays([version.take(some) for version in versions])
+            leaders = np.arange(len(together)) % len(some)
+            bands[:, some] = self._sample(together, leaders).reshape(len(versions), -1, n_bands)
+        offsets = np.arange(len(texts) + 1, dtype=np.int32) * n_bands
+        return [pa.ListArray.from_arrays(offsets, version.ravel()) for version in bands]
+
+    def _sample(self, texts: pa.Array, leaders: np.ndarray) -> np.ndarray:
+        """The bands of texts, each of which may begin like the one that `leaders` names for it."""
         symbols, bounds = _symbols(texts)
         lengths = np.diff(bounds) - 1
         # A walk takes two steps per character on average. Past the text it reads the end mark.
         steps = 2 * lengths + 2 * np.sqrt(2 * lengths).astype(np.int64) + 1
         sampled = self._sampled_steps(steps)
-        read = self._walk(symbols, bounds[:-1], steps, sampled)
+        read = self._walk(_Walkers(symbols, bounds, leaders, self.walks), steps, sampled)
 
         keys = (sampled.T.astype(np.int64) << 8 | read.T) * len(sampled) + np.arange(len(sampled))
         bits = (scramble(scramble(keys.astype(np.uint64))) >> np.uint64(60)).astype(np.int64)
@@ -98,28 +108,53 @@ class EditEmbedding:
             [each[np.searchsorted(each, steps) - 1].astype(np.uint32) for each in choices.T]
         )
 
-    def _walk(
-        self, symbols: np.ndarray, firsts: np.ndarray, steps: np.ndarray, sampled: np.ndarray
-    ) -> np.ndarray:
+    def _walk(self, walkers: "_Walkers", steps: np.ndarray, sampled: np.ndarray) -> np.ndarray:
         """The symbol read at each sampled step. All walks of all texts go at once."""
         read = np.empty(sampled.size, np.uint8)
         stretch_of = sampled.ravel() // _STEPS_AT_ONCE
         by_stretch = np.argsort(stretch_of)
         coins = np.random.default_rng([self.seed, 1])
-        places = np.tile(firsts, (self.walks, 1))
         for stretch, (first, end) in enumerate(pairwise(bounds_of(np.bincount(stretch_of)))):
-            going = np.count_nonzero(steps > stretch * _STEPS_AT_ONCE)
-            places = np.ascontiguousarray(places[:, :going])
-            trail = np.empty((_STEPS_AT_ONCE, self.walks, going), np.uint8)
             masks = coins.integers(256, size=(_STEPS_AT_ONCE, self.walks, 1), dtype=np.uint8)
-            _take_steps(symbols, masks, places, trail)
+            trail, lanes = walkers.advance(masks, steps > stretch * _STEPS_AT_ONCE)
             due = by_stretch[first:end]
             sample, text = np.divmod(due, len(steps))
             walk = sample // (self.bands_per_walk * BAND_SAMPLES)
-            read[due] = trail[sampled.ravel()[due] % _STEPS_AT_ONCE, walk, text]
+            read[due] = trail[sampled.ravel()[due] % _STEPS_AT_ONCE, walk, lanes[text]]
         return read.reshape(sampled.shape)
 
 
+class _Walkers:
+    """Where the walks of some texts stand. A text follows its leader while both read the same."""
+
+    def __init__(self, symbols: np.ndarray, bounds: np.ndarray, leaders: np.ndarray, walks: int):
+        self._symbols, self._firsts, self._leaders = symbols, bounds[:-1], leaders.copy()
+        self._places = np.tile(self._firsts, (walks, 1))
+        self._follows = leaders != np.arange(len(leaders))
+        self._shared = np.zeros(len(leaders), np.int64)
+        for text in np.flatnonzero(self._follows):
+            own, led = (symbols[bounds[each] : bounds[each + 1]] for each in (text, leaders[text]))
+            differs = own[: len(led)] != led[: len(own)]
+            self._shared[text] = differs.argmax() if differs.any() else len(differs)
+
+    def advance(self, masks: np.ndarray, is_going: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Take a step per mask; return the symbols by step, walk and lane, and each text's lane."""
+        texts = np.flatnonzero(self._follows)
+        leaders = self._leaders[texts]
+        reached = self._places[:, leaders] - self._firsts[leaders]
+        parts = (reached.max(axis=0) + len(masks) > self._shared[texts]) | ~is_going[leaders]
+        texts = texts[parts]
+        self._places[:, texts] = self._firsts[texts] + reached[:, parts]
+        self._leaders[texts], self._follows[texts] = texts, False
+
+        walking = np.flatnonzero(is_going & ~self._follows)
+        places = self._places.take(walking, axis=1)
+        trail = np.empty((len(masks), *places.shape), np.uint8)
+        _take_steps(self._symbols, masks, places, trail)
+        self._places[:, walking] = places
+        return trail, np.searchsorted(walking, self._leaders)
+
+
 @dataclass(frozen=True)
 class AnchoredWalks:
     """Bands whose chance to agree depends on the share of edits, and not on their number.
@@ -184,11 +219,12 @@ def _take_steps(
     symbols, and always "stay" for the end mark.
     """
     if places.size > _FEW_WALKS:
-        coins, ones = np.ones((2, *places.shape), np.uint8)
+        (coins, ones), moves = np.ones((2, *places.shape), np.uint8), np.empty_like(places)
         for here, mask in zip(trail, masks.repeat(places.shape[1], axis=2)):
             symbols.take(places, out=here, mode="wrap")
             np.bitwise_count(np.bitwise_and(here, mask, coins), coins)
-            places += np.bitwise_and(coins, ones, coins)
+            moves[:] = np.bitwise_and(coins, ones, coins)
+            places += moves
         return
 
     def step(place: int, mask: int, read: memoryview = symbols.data) -> int:
@@ -255,11 +291,11 @@ def print_revisions(docs: DataFrame, embedding: EditEmbedding = EditEmbedding())
     @F.arrow_udf(_PRINTS)
     def describe(versions: pa.Array) -> pa.Array:
         texts, revisions = versions.flatten()
-        bands = embedding.bands(pa.chunked_array([texts, revisions]).fill_null("").combine_chunks())
+        bands = embedding.bands_by_version(texts.fill_null(""), revisions.fill_null(""))
         contents = (revision.as_buffer() for revision in revisions)
         digests = [None if each is None else hashlib.sha256(each).digest() for each in contents]
         lengths = pc.utf8_length(texts).fill_null(0).cast(pa.int64())
-        fields = [lengths, pa.array(digests, pa.binary()), bands[: len(texts)], bands[len(texts) :]]
+        fields = [lengths, pa.array(digests, pa.binary()), *bands]
         return pa.StructArray.from_arrays(fields, _PRINTS.names)
 
     return docs.select("doc_id", describe("versions").alias("prints")).select("doc_id", "prints.*")

@@ -96,6 +96,17 @@ def test_a_fingerprint_does_not_depend_on_the_rest_of_its_batch():
     assert len(np.unique(alone)) == np.size(alone)
 
 
+@pytest.mark.parametrize("copies", [1, 40])
+def test_revisions_that_share_walks_get_the_fingerprints_they_have_alone(copies):
+    text, other = prose(1, 300), prose(2, 300)
+    pairs = [(text, text[:kept] + other[:500]) for kept in (0, 1, 127, 128, 129, 700, len(text))]
+    pairs += [(text, text[:kept]) for kept in range(0, 1300, 100)]
+    pairs += [(text, text), ("", text), ("", ""), ("a" * 900, "a" * 3000), ("é" * 900, "é" * 400)]
+    pairs += [(prose(3, 3000), prose(3, 3000)[:9000] + other)]
+    embedding, versions = EditEmbedding(), list(map(pa.array, zip(*pairs * copies)))
+    assert embedding.bands_by_version(*versions) == list(map(embedding.bands, versions))
+
+
 def test_likeness_falls_with_the_edits_wherever_they_are(spark):
     chance, pairs = random.Random(1), []
     for n in range(40):
