@@ -22,11 +22,13 @@ from pyspark.sql import functions as F
 from kerbflow.llm.components import least_connected
 from kerbflow.llm.documents import or_empty
 from kerbflow.operators.checkpoints import materialize, measured_lookup
-from kerbflow.operators.skew import join_lookup
+from kerbflow.operators.skew import SALT, join_lookup, salt_hot_keys
 
 BLOCK_BYTES = 2 << 20
 # What a document weighs besides its text. This keeps a block to about a thousand documents.
 _ROW_BYTES = 2048
+# One task finds the rivals of about so many parties of a bucket.
+_PARTIES_PER_TASK = 64
 
 # Given a tile's `text` and `buckets`, and a matrix of the pairs that it is to decide, the symmetric
 # matrix of those that are linked.
@@ -183,26 +185,32 @@ def _seats(packed: DataFrame) -> DataFrame:
     """
     party = F.expr("if(is_settled, home, block) AS party")
     seated = packed.select("doc_id", "block", party, F.explode("buckets").alias("bucket"))
-    rivals = (
-        seated.groupBy("bucket", "party")
-        .agg(F.collect_set("block").alias("blocks"))
-        .groupBy("bucket")
-        .agg(F.collect_list(F.struct("party", "blocks")).alias("parties"))
-        .where("size(parties) > 1")
-        .withColumn("party", F.explode("parties.party"))
-        .withColumn("rivals", F.expr("flatten(filter(parties, p -> p.party != party).blocks)"))
-        .drop("parties")
-    )
     own = F.expr("if(party = block, array(block), array())")
     meets = F.array_union(own, F.flatten(F.collect_set("rivals")))
     return (
-        join_lookup(seated, rivals, ["bucket", "party"], ["doc_id"], "left")
+        join_lookup(seated, _rivals(seated), ["bucket", "party"], ["doc_id"], "left")
         .groupBy("doc_id", "block", "party")
         .agg(meets.alias("meets"), F.collect_list("bucket").alias("buckets"))
         .drop("party")
     )
 
 
+def _rivals(seated: DataFrame) -> DataFrame:
+    """For each `bucket` and `party`, the blocks of the bucket's other parties, if there are any.
+
+    A bucket's parties are dealt over many tasks. The number of tasks is stated, since Spark would
+    merge them by the little that they read.
+    """
+    blocks = materialize(seated.selectExpr("bucket", "party AS rival", "block").distinct())
+    parties = blocks.selectExpr("bucket", "rival AS party").distinct()
+    sides = salt_hot_keys(parties, blocks, ["bucket"], ["party"], _PARTIES_PER_TASK)
+    tasks = int(seated.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    share = ["bucket", SALT]
+    dealt, offered = (side.repartition(tasks, *share) for side in sides)
+    met = dealt.join(offered.hint("merge"), share).where("party != rival")
+    return met.groupBy(*share, "party").agg(F.collect_set("block").alias("rivals")).drop(SALT)
+
+
 def _verify(seated: DataFrame, compare: Compare) -> DataFrame:
     """Per tile and linked document: the least id it reaches there (`root`) and its `links`."""
 

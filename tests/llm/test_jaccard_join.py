@@ -62,6 +62,17 @@ def test_the_texts_of_a_close_crowd_travel_once_and_all_links_are_counted(spark,
     assert sum(travelled) < 1.1 * len(crowd)
 
 
+def test_the_rivals_in_one_crowded_bucket_are_found_by_many_tasks(spark):
+    seats = [(1, block, block) for block in range(600)] + [(1, 0, -1), (2, 7, 7), (2, 7, 8)]
+    seated = spark.createDataFrame(seats * 2, "bucket long, party long, block long")
+    found = linking._rivals(seated).selectExpr("*", "spark_partition_id() AS task").collect()
+    assert sorted((row.bucket, row.party) for row in found) == [(1, n) for n in range(600)]
+    for row in found:
+        others = [block for bucket, party, block in seats if bucket == 1 and party != row.party]
+        assert sorted(row.rivals) == sorted(others)
+    assert max(Counter(row.task for row in found).values()) < 300
+
+
 @pytest.mark.parametrize("target", [0.7, 0.9, 0.99])
 def test_prefixes_shorten_until_pairs_at_the_threshold_reach_the_target_recall(target):
     forest = Forest(target_recall=target, trees=8, sparse_leaves=0)
