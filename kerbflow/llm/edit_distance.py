@@ -30,16 +30,18 @@ class EditComparer:
     """Compares the texts of one tile by insertions, deletions and substitutions of characters."""
 
     def __init__(self, texts: Sequence[str]):
-        spelt = [code_points(text) for text in texts]
-        self._texts = texts
-        self.lengths = np.array([len(text) for text in spelt], np.int64)
-        self._starts = bounds_of(self.lengths + 1) + 1
-        self._trigrams = np.array([_trigram_counts(text) for text in spelt], np.int32)
-        # Each text has an end mark of its own, which stops every run of equal characters.
-        marked = [np.append(text, np.int32(-1 - number)) for number, text in enumerate(spelt)]
-        self._characters = np.concatenate([marked[-1][-1:], *marked])
+        self._texts, margin = texts, _STRIDES[-1]
+        self.lengths = np.array([len(text) for text in texts], np.int64)
+        self._starts = bounds_of(self.lengths + 1) + margin
+        self._characters = np.zeros(self._starts[-1] + margin, np.int32)
+        self._trigrams = np.empty((len(texts), _TRIGRAM_BINS), np.int32)
+        for number, (start, spelt) in enumerate(zip(self._starts, map(code_points, texts))):
+            self._characters[start : start + len(spelt)] = spelt
+            self._trigrams[number] = _trigram_counts(spelt)
+        # The marks around the texts all differ, and so stop every run of equal characters.
+        self._characters[self._starts - 1] = -1 - np.arange(len(self._starts))
         self._forwards, self._backwards = (
-            sliding_window_view(np.pad(self._characters[::way], (0, _STRIDES[-1])), _STRIDES[-1])
+            sliding_window_view(np.ascontiguousarray(self._characters[::way]), margin)
             for way in (1, -1)
         )
 

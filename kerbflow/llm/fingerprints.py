@@ -65,22 +65,22 @@ class EditEmbedding:
         return self.bands_by_version(texts)[0]
 
     def bands_by_version(self, texts: pa.Array, *revisions: pa.Array) -> list[pa.Array]:
-        """The `bands` of some texts and of each revision of them.
+        """The `bands` of some texts and of each revision of them. Null counts as empty.
 
         Up to their first difference a revision and its text have the same walks, taken only once.
         """
         versions, n_bands = (texts, *revisions), self.walks * self.bands_per_walk
-        longest_first = np.argsort(-pc.utf8_length(texts).to_numpy(), kind="stable")
+        longest_first = np.argsort(-_lengths(texts), kind="stable")
         bands = np.zeros((len(versions), len(texts), n_bands), np.int64)
         for first in range(0, len(texts), _TEXTS_AT_ONCE):
             some = longest_first[first : first + _TEXTS_AT_ONCE]
-            together = pa.concat_arrays([version.take(some) for version in versions])
+            together = pa.chunked_array([each.slice(at, 1) for each in versions for at in some])
             leaders = np.arange(len(together)) % len(some)
             bands[:, some] = self._sample(together, leaders).reshape(len(versions), -1, n_bands)
         offsets = np.arange(len(texts) + 1, dtype=np.int32) * n_bands
         return [pa.ListArray.from_arrays(offsets, version.ravel()) for version in bands]
 
-    def _sample(self, texts: pa.Array, leaders: np.ndarray) -> np.ndarray:
+    def _sample(self, texts: pa.ChunkedArray, leaders: np.ndarray) -> np.ndarray:
         """The bands of texts, each of which may begin like the one that `leaders` names for it."""
         symbols, bounds = _symbols(texts)
         lengths = np.diff(bounds) - 1
@@ -237,12 +237,16 @@ def _take_steps(
         trail[:, walk, text] = symbols[visited]
 
 
-def _symbols(texts: pa.Array, marks: int = 1) -> tuple[np.ndarray, np.ndarray]:
+def _lengths(texts: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return pc.utf8_length(texts).fill_null(0).to_numpy().astype(np.int64)
+
+
+def _symbols(texts: pa.Array | pa.ChunkedArray, marks: int = 1) -> tuple[np.ndarray, np.ndarray]:
     """The characters folded to non-zero bytes, end marks after each text, and their bounds."""
-    bounds = bounds_of(pc.utf8_length(texts).to_numpy() + marks)
+    bounds = bounds_of(_lengths(texts) + marks)
     symbols = np.full(bounds[-1], _END, np.uint8)
     for text, (first, end) in zip(texts, pairwise(bounds.tolist())):
-        points = code_points(text.as_py())
+        points = code_points(text.as_py() or "")
         # Unlike the remainder, division is vectorised.
         symbols[first : end - marks] = points - points // 255 * 255 + 1
     return symbols, bounds
@@ -256,7 +260,7 @@ def fingerprint(text: Column | str, embedding: EditEmbedding = EditEmbedding())
 
     @F.arrow_udf("array<long>")
     def embed(texts: pa.Array) -> pa.Array:
-        return embedding.bands(texts.fill_null(""))
+        return embedding.bands(texts)
 
     return embed(text)
 
@@ -291,11 +295,10 @@ def print_revisions(docs: DataFrame, embedding: EditEmbedding = EditEmbedding())
     @F.arrow_udf(_PRINTS)
     def describe(versions: pa.Array) -> pa.Array:
         texts, revisions = versions.flatten()
-        bands = embedding.bands_by_version(texts.fill_null(""), revisions.fill_null(""))
+        bands = embedding.bands_by_version(texts, revisions)
         contents = (revision.as_buffer() for revision in revisions)
         digests = [None if each is None else hashlib.sha256(each).digest() for each in contents]
-        lengths = pc.utf8_length(texts).fill_null(0).cast(pa.int64())
-        fields = [lengths, pa.array(digests, pa.binary()), *bands]
+        fields = [pa.array(_lengths(texts)), pa.array(digests, pa.binary()), *bands]
         return pa.StructArray.from_arrays(fields, _PRINTS.names)
 
     return docs.select("doc_id", describe("versions").alias("prints")).select("doc_id", "prints.*")
