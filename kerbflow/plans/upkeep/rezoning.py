@@ -10,6 +10,7 @@ from kerbflow.operators.containment import ZoneIndex
 from kerbflow.plans.lake.store import Lake
 from kerbflow.schemas import LONG, TEXT, columns
 from kerbflow.session import run_together
+from kerbflow.sources.routing import append_routed
 from kerbflow.sources.tables import Days, LoadTable
 
 _ZONED_TABLES = ("vehicle_log", "station_loc")
@@ -32,7 +33,10 @@ class Rezoning:
         self.inside, self.outside = tables(root), tables(f"{root}/outside")
 
     def restate(self, lake: Lake, zones: ZoneIndex, days: Days = None) -> None:
-        """Replace the copies of the stations and of the sightings of `days`, leaving `lake`."""
+        """Replace the copies of the stations and of the sightings of `days`, leaving `lake`.
+
+        Each row is read and given its zone once.
+        """
         writes = []
         for name in _ZONED_TABLES:
             source = getattr(lake, name)
@@ -40,10 +44,9 @@ class Rezoning:
                 raise ValueError("Restating needs a target other than its source.")
             stored = source.read(days if source.dated_by else None)
             unzoned = stored.withColumnsRenamed({"qname": "old_qname", "qnr": "old_qnr"})
-            zoned = zones.assign(unzoned)
-            for tables, wanted in ((self.inside, "IS NOT NULL"), (self.outside, "IS NULL")):
-                rows = zoned.where(f"qname {wanted}")
-                writes.append(partial(tables[name].append, rows, "restated", days=days))
+            zoned, is_inside = zones.assign(unzoned), F.col("qname").isNotNull()
+            tables = {True: self.inside[name], False: self.outside[name]}
+            writes.append(partial(append_routed, zoned, is_inside, tables, "restated", days))
         run_together(lake.spark, *writes)
 
     def movements(self) -> DataFrame:

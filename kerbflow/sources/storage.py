@@ -1,8 +1,9 @@
 """Folder operations on whatever file system Spark itself reads: HDFS, object stores or local."""
 
 import re
-from collections.abc import Collection
-from contextlib import closing
+import uuid
+from collections.abc import Collection, Iterator
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -42,6 +43,18 @@ def make_folder(spark: SparkSession, path: str) -> None:
         raise OSError(f"Cannot create the folder {path}")
 
 
+@contextmanager
+def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new folder within `parent`, hidden from Spark's readers, that goes when the block ends."""
+    folder = f"{parent}/_staged-{uuid.uuid4().hex}"
+    make_folder(spark, folder)
+    try:
+        yield folder
+    finally:
+        system, location = _open(spark, folder)
+        system.delete(location, True)
+
+
 def literal(path: str) -> str:
     """`path` escaped for Spark's readers, which take brackets, braces and stars as a pattern."""
     return re.sub(r"[][{}*?]", r"\\\g<0>", path)

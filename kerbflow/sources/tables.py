@@ -32,6 +32,13 @@ def new_load_id() -> str:
     return uuid.uuid4().hex
 
 
+def checked_load_id(load_id: str | None) -> str:
+    """`load_id` if it can name a folder, or a new one if none is given."""
+    if load_id and not re.fullmatch(r"[A-Za-z0-9._-]+", load_id):
+        raise ValueError(f"A load id holds only letters, digits, '.', '_' and '-': {load_id!r}")
+    return load_id or new_load_id()
+
+
 @dataclass(frozen=True)
 class Table:
     """What all tables share. With the timestamp `dated_by`, rows lie in a folder per day."""
@@ -151,13 +158,25 @@ class LoadTable(Table):
         Polls arrive roughly in time order and are written without a shuffle. Ask to `rebalance`
         rows that come from a shuffle, or every task would write a small file for every day.
         """
-        load_id = load_id or new_load_id()
-        if not re.fullmatch(r"[A-Za-z0-9._-]+", load_id):
-            raise ValueError(f"A load id holds only letters, digits, '.', '_' and '-': {load_id!r}")
+        load_id = checked_load_id(load_id)
         named = rows.withColumn("load_id", F.lit(load_id))
         self._write(named, [load_id], self._stored_parts(load_id, days), rebalance)
         return load_id
 
+    def adopt(self, staged: "LoadTable", load_id: str, days: Days = None) -> None:
+        """Like `append`, for a load that lies ready in a like table on the same file system.
+
+        Its folders are moved in. Only a load that replaces an earlier one has to be copied.
+        """
+        if self._stored_parts(load_id, days):
+            self.append(staged.read_load(load_id), load_id, days=days)
+            return
+        self.require_folders()
+        self.create()
+        with self._log.writing([load_id]):
+            for folder in map(self.folder_of, sorted(staged._stored_parts(load_id))):
+                storage.publish(self.spark, f"{staged.path}/{folder}", f"{self.path}/{folder}")
+
     def rewrite(self, rows: DataFrame, parts: Collection[Part], rebalance: bool = False) -> None:
         """Make `rows`, which carry their `load_id`, the content of `parts`, all in one job."""
         if parts:
