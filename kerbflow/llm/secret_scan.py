@@ -77,6 +77,9 @@ def scan_secrets(
     What stands in the host or path of a URL is the secret of no credential, unlike a password
     before the host or a value in the query.
 
+    A span covers the value alone. Its `match_start` is where the whole match begins, which in an
+    assignment is at the keyword.
+
     Null and empty texts get empty lists, and texts of any length are read whole. Repeated rows and
     null ids stay, each with its own text's findings. Columns named like the results are replaced,
     and an empty table stays empty.
@@ -88,7 +91,7 @@ def scan_secrets(
     reported = parts.where("NOT is_weak").select("doc_key", "span").union(linked)
 
     def shown(span: Column) -> Column:
-        fields = (span[name].alias(name) for name in ("kind", "start", "end"))
+        fields = (span[name].alias(name) for name in ("kind", "start", "end", "match_start"))
         return F.when(span.isNotNull(), F.struct(*fields))
 
     def shown_together(credential: Column) -> Column:
@@ -130,7 +133,8 @@ def _parts(docs: DataFrame, detectors: Sequence[Detector]) -> DataFrame:
     ends_in_address = F.max(F.when(is_address, F.col("end"))).over(by_last) >= F.col("end")
     is_harmless = (F.col("role") == SECRET) & ends_in_address
     role = F.when(is_harmless, _ADDRESS.role).otherwise(F.col("role"))
-    span = F.struct("start", "number", "end", "kind")
+    match_start = (F.col("end") - F.col("match_length")).alias("match_start")
+    span = F.struct("start", "number", "end", "kind", match_start)
     return placed.where("is_long_enough").select(
         "doc_key", role.alias("role"), "is_weak", span.alias("span"), scope.alias("scope")
     )
@@ -155,6 +159,7 @@ def _matches(number: int, detector: Detector) -> Column:
             place.alias("place"),
             (F.length(piece["gap"]) + F.length(piece["match"])).alias("advance"),
             length.alias("length"),
+            F.length(piece["match"]).alias("match_length"),
             (length >= detector.min_length).alias("is_long_enough"),
         )
 

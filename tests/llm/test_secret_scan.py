@@ -27,7 +27,7 @@ PATTERNS = (
 
 def certain_spans(text):
     found = sorted(
-        (match.start(1), order, f"{kind}:{match.start(1)}:{match.end(1)}")
+        (match.start(), order, f"{kind}:{match.start()}:{match.end()}")
         for order, (kind, pattern, shortest) in enumerate(PATTERNS)
         for match in re.finditer(pattern, text or "")
         if len(match[1]) >= shortest
@@ -59,6 +59,18 @@ def test_certain_kinds_equal_a_plain_search(spark, medium_data, tmp_path):
         assert [row.n_assign, row.n_access, row.n_hex] == counts
 
 
+def test_an_assignment_is_reported_and_ordered_from_its_keyword(spark, tmp_path):
+    texts = ["\U0001f6f4 Token = 'abcdef'", f"{ACCESS}TOKEN:{'0a' * 12}", "user=token:abcdef"]
+    pq.write_table(pa.table({"doc_id": range(3), "text": texts}), tmp_path / "documents.parquet")
+    found = by_id(document_secrets(spark, str(tmp_path)))
+    assert [found[doc_id].spans for doc_id in range(3)] == [
+        "assign:2:17",
+        "access:0:25,assign:20:50,hex:26:50",
+        "assign:5:17,account:5:10",
+    ]
+    assert found[0].base_sha256 == hashlib.sha256(b"assign:2:17").hexdigest()
+
+
 def test_weak_parts_are_reported_only_with_a_complement_in_scope_and_reach(spark):
     both = [("access", ACCESS), ("opaque", OPAQUE)]
     expected = {
