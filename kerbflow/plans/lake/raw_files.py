@@ -40,7 +40,7 @@ def load_new_files(
     if not all_days and (newest := loaded_until.latest()):
         landing = replace(landing, first_day=(newest - _GRACE).date())
     new, found = materialize_with(
-        landing.files().join(register.read(), _FILE, "left_anti"),
+        landing.files().join(register.read().hint("merge"), _FILE, "left_anti"),
         first=F.min("fetched_at"),
         last=F.max("fetched_at"),
     )

@@ -1,17 +1,19 @@
 """The landing area, where pollers leave replies: a `doc_id`, `fetched_at` and `body` for each."""
 
 import datetime as dt
+import re
 import uuid
 from dataclasses import dataclass, replace
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kerbflow import schemas
 from kerbflow.functions.clock import epoch_to_timestamp, timestamp_literal
 from kerbflow.sources import storage
+from kerbflow.sources.file_trees import FileTree, mounted_path, read_listed
 from kerbflow.sources.tables import SnapshotTable
 
 # For each table of replies, the folders that stand for it in a raw landing area.
@@ -116,6 +118,12 @@ class RawLanding(Landing):
     def with_earlier_replies(self) -> "RawLanding":
         return replace(self, fetched_from=None, first_day=dt.date.min)
 
+    def station_status(self) -> DataFrame:
+        return self._files("status").select(schemas.DOCUMENTS.names)
+
+    def station_information(self) -> DataFrame:
+        return self._files("information").select(schemas.DOCUMENTS.names)
+
     def files(self) -> DataFrame:
         """`feed`, `doc_id`, `fetched_at` and `size_bytes` of all replies. No file is opened."""
         return self._files(*RAW_FEEDS).drop("body")
@@ -126,13 +134,11 @@ class RawLanding(Landing):
     def _files(self, *feeds: str) -> DataFrame:
         def of_feed(feed: str) -> DataFrame:
             folder = f"{self.root}/{feed}"
-            files = read_reply_files(self.spark, folder, self.fetched_from, self.first_day)
+            only = None if self.only is None else self.only.where(F.col("feed") == feed)
+            files = read_reply_files(self.spark, folder, self.fetched_from, self.first_day, only)
             return files.withColumn("feed", F.lit(feed))
 
-        files = self.in_fetch_window(reduce(lambda a, b: a.union(b), map(of_feed, feeds)))
-        if self.only is None:
-            return files
-        return files.join(self.only, ["feed", "doc_id"], "left_semi")
+        return self.in_fetch_window(reduce(lambda a, b: a.union(b), map(of_feed, feeds)))
 
 
 def write_reply_archive(documents: DataFrame, folder: str) -> None:
@@ -154,23 +160,45 @@ def read_reply_files(
     folder: str,
     since: dt.datetime | None = None,
     first_day: dt.date = dt.date.min,
+    only: DataFrame | None = None,
 ) -> DataFrame:
     """The `files_as_replies` of a folder tree. A missing folder has none.
 
     Files older than `since`, in UTC, are not opened. The folders of days before that time or before
-    `first_day` are not listed.
+    `first_day` are not listed. `only` limits the replies to those with a listed `doc_id`.
     """
-    paths = _entries_from(spark, folder, max(first_day, since.date()) if since else first_day)
-    if not paths:
+
+    def wanted(files: DataFrame) -> DataFrame:
+        if since:
+            files = files.where(F.col("modificationTime") >= since.replace(tzinfo=dt.UTC))
+        if only is None:
+            return files
+        return files.withColumn("doc_id", _doc_id(spark, folder)).join(only, "doc_id", "left_semi")
+
+    first_day = max(first_day, since.date()) if since else first_day
+    tree = reply_tree(spark, folder, first_day)
+    if tree and tree.is_large():
+        files = read_listed(wanted(tree.listing(spark)))
+    elif paths := _entries_from(spark, folder, first_day):
+        reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+        files = wanted(reader.load(list(map(storage.literal, paths))))
+    else:
         nulls = (F.lit(None).cast(each.dataType).alias(each.name) for each in schemas.BINARY_FILES)
-        return files_as_replies(spark.range(0).select(*nulls), folder)
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-    files = reader.load(list(map(storage.literal, paths)))
-    if since:
-        files = files.where(F.col("modificationTime") >= since.replace(tzinfo=dt.UTC))
+        files = spark.range(0).select(*nulls)
     return files_as_replies(files, folder)
 
 
+def reply_tree(spark: SparkSession, folder: str, first_day: dt.date) -> FileTree | None:
+    """All that is in `folder` but for the folders of earlier days; None unless it is mounted."""
+
+    def is_earlier_day(name: str) -> bool:
+        return name < first and bool(day.fullmatch(name))
+
+    first, day = first_day.isoformat(), re.compile(_DAY_FOLDER)
+    mounted = mounted_path(spark, folder)
+    return FileTree(mounted, is_earlier_day) if mounted else None
+
+
 def files_as_replies(files: DataFrame, folder: str) -> DataFrame:
     """A table or stream of the binary files under `folder` as replies, with `size_bytes`.
 
@@ -178,13 +206,12 @@ def files_as_replies(files: DataFrame, folder: str) -> DataFrame:
     of the path. `fetched_at` is when the file was last changed, but never after the day whose
     folder it is in, so that passing over older days cannot lose a reply of a later hour.
     """
-    inside = f"^(?:[^/]*/){{{storage.full_path(files.sparkSession, folder).count('/') + 1}}}"
-    number = F.regexp_extract("path", rf"{inside}(0|-?[1-9]\d*)\.json$", 1)
+    inside = _inside(files.sparkSession, folder)
     day = F.regexp_extract("path", f"{inside}({_DAY_FOLDER})/", 1).try_cast("date")
     last_second = (F.unix_date(day).cast("long") + 1) * 86_400 - 1
     changed = F.least(F.unix_seconds("modificationTime"), last_second)
     return files.select(
-        F.coalesce(number.try_cast("long"), F.xxhash64("path")).alias("doc_id"),
+        _doc_id(files.sparkSession, folder).alias("doc_id"),
         epoch_to_timestamp(changed).alias("fetched_at"),
         F.col("content").cast("string").alias("body"),
         F.col("length").alias("size_bytes"),
@@ -209,6 +236,16 @@ def pattern_from(folder: str, first_day: dt.date) -> str:
     return f"{storage.literal(folder)}/{storage.any_of(names)}"
 
 
+def _inside(spark: SparkSession, folder: str) -> str:
+    """A regex for the part of a file's path that names `folder`."""
+    return f"^(?:[^/]*/){{{storage.full_path(spark, folder).count('/') + 1}}}"
+
+
+def _doc_id(spark: SparkSession, folder: str) -> Column:
+    number = F.regexp_extract("path", rf"{_inside(spark, folder)}(0|-?[1-9]\d*)\.json$", 1)
+    return F.coalesce(number.try_cast("long"), F.xxhash64("path"))
+
+
 def _entries_from(spark: SparkSession, folder: str, first_day: dt.date) -> list[str]:
     """The folder itself or, if it has folders of earlier days, all else that lies in it."""
     days = storage.matching(spark, folder, _DAY_FOLDER) if first_day > dt.date.min else ()
