@@ -53,8 +53,7 @@ class LiveStar:
         self, checkpoint: str, every: str | None = None, max_files: int | None = None
     ) -> StreamingQuery:
         """Follow the folders of all feeds, from where `checkpoint` says that they were left."""
-        replies = runner.read_raw_stream(self.landing, list(_LOADS), max_files)
-        return runner.start(replies, self, checkpoint, every)
+        return runner.start_raw(self.landing, list(_LOADS), self, checkpoint, every, max_files)
 
     def __call__(self, replies: DataFrame, load_id: str) -> None:
         if not (arrived := self._batch.take(replies)):

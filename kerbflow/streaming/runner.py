@@ -1,7 +1,7 @@
 """Connecting a stream to a job."""
 
 from collections.abc import Callable, Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +9,9 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQ
 from pyspark.sql.types import StructType
 
 from kerbflow import schemas
+from kerbflow.session import run_together
 from kerbflow.sources import storage
+from kerbflow.sources.file_trees import mounted_path, with_content
 from kerbflow.sources.landing import (
     RAW_FOLDERS,
     Landing,
@@ -17,6 +19,7 @@ from kerbflow.sources.landing import (
     files_as_replies,
     pattern_from,
 )
+from kerbflow.streaming.journal import ENTRIES, Journal
 
 # A job takes a batch and the name of its load. Given both again, it must change nothing.
 BatchJob = Callable[[DataFrame, str], object]
@@ -38,7 +41,10 @@ def read_stream(
 
 
 def read_raw_stream(
-    landing: RawLanding, feeds: Sequence[str], max_files: int | None = None
+    landing: RawLanding,
+    feeds: Sequence[str],
+    max_files: int | None = None,
+    journal: Journal | None = None,
 ) -> DataFrame:
     """The raw replies that land for some feeds, one row per file, each with its `feed`.
 
@@ -48,13 +54,21 @@ def read_raw_stream(
     The folders of days before the area's `first_day` are not listed, and what they hold is not
     read. A stream may resume from its checkpoint with a later first day, or with an earlier one to
     fetch what it has passed over; either way it reads no file twice.
+
+    With a `journal` the stream reads the files as they are noted there. Without one, Spark lists
+    the folders itself and keeps all names in the session's memory.
     """
 
+    def files(feed: str, folder: str) -> DataFrame:
+        if journal:
+            pages = 1 if max_files else None
+            return with_content(read_stream(landing.spark, journal.folder(feed), ENTRIES, pages))
+        reader = _reader(landing.spark, schemas.BINARY_FILES, max_files).format("binaryFile")
+        return reader.option("maxFileAge", _FOR_EVER).load(pattern_from(folder, landing.first_day))
+
     def of_feed(feed: str) -> DataFrame:
         folder = f"{landing.root}/{feed}"
-        reader = _reader(landing.spark, schemas.BINARY_FILES, max_files).format("binaryFile")
-        files = reader.option("maxFileAge", _FOR_EVER).load(pattern_from(folder, landing.first_day))
-        return files_as_replies(files, folder).withColumn("feed", F.lit(feed))
+        return files_as_replies(files(feed, folder), folder).withColumn("feed", F.lit(feed))
 
     replies = reduce(lambda a, b: a.union(b), map(of_feed, feeds))
     return replies.select(schemas.STATION_DOCUMENTS.names)
@@ -96,3 +110,37 @@ def start(
         job(batch, f"stream-{query_id}-{batch_id}")
 
     return writer_for(stream, checkpoint, every).outputMode(mode).foreachBatch(run_batch).start()
+
+
+def start_raw(
+    landing: RawLanding,
+    feeds: Sequence[str],
+    job: BatchJob,
+    checkpoint: str,
+    every: str | None = None,
+    max_files: int | None = None,
+) -> StreamingQuery:
+    """Run `job` on each batch of `read_raw_stream`, with a journal in the `checkpoint`.
+
+    New files are looked for at the start and, given an interval, after each batch for the next one.
+    An area that is not mounted, or a checkpoint that was begun without a journal, gets none.
+    """
+    spark, journal = landing.spark, Journal(landing, f"{checkpoint}/journal")
+    is_new = not storage.exists(spark, f"{checkpoint}/offsets")
+    if not (mounted_path(spark, landing.root) and (is_new or storage.exists(spark, journal.root))):
+        return start(read_raw_stream(landing, feeds, max_files), job, checkpoint, every)
+
+    def look_for_files() -> None:
+        run_together(spark, *(partial(journal.note_new_files, feed, max_files) for feed in feeds))
+
+    def run_batch(batch: DataFrame, load_id: str) -> None:
+        job(batch, load_id)
+        if every:
+            look_for_files()
+
+    look_for_files()
+    # This source adds no row, but makes a batch run even while the journal has nothing new.
+    ticks = spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1, numPartitions=1)
+    replies = read_raw_stream(landing, feeds, max_files, journal)
+    ticking = replies.unionByName(ticks.where("value < 0").select(), allowMissingColumns=True)
+    return start(ticking, run_batch, checkpoint, every)
