@@ -1,48 +1,33 @@
 """The nearest site within a distance of each point, exactly, however densely either side lies.
 
-Joining on cells as wide as the search distance would pair every point of a busy square with every
-site there. Instead both sides are summarised per cell, and cells are linked to cells. A link is
-dropped when all of its sites are further off than a site already known. Where the remaining links
-still stand for many comparisons, both sides are split four by four and the step repeats. Only
-then are points compared with sites, and only across the links that are left.
+The map is cut into tiles several search distances wide. A site is shuffled to its own tile, and a
+point to each tile within its reach, so what moves grows with the rows and not with their density.
+Crowded tiles are dealt into shares, and sparse ones are bundled into blocks. Each block names its
+closest sites for its points, and the great-circle distance decides among those of all blocks.
 
 Positions are not matched across the 180th meridian.
 """
 
-from collections.abc import Iterator, Sequence
-from functools import partial, reduce
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbflow.functions.distance import (
-    METRES_PER_DEGREE,
-    Extent,
-    cells_near,
-    least_metres,
-    margins,
-    metres_sql,
-    most_metres,
-)
+from kerbflow.functions.distance import METRES_PER_DEGREE, Extent, cells_near, metres_sql
 from kerbflow.functions.values import let, once
-from kerbflow.operators.checkpoints import materialize, materialize_with, measured_lookup
-from kerbflow.operators.skew import join_lookup
-from kerbflow.session import run_together
+from kerbflow.operators.box_search import POINT, closest_sites
+from kerbflow.operators.checkpoints import materialize_with
+from kerbflow.operators.skew import SALT, TASK_ROWS, partition_by_rows, salt_hot_keys
 
-# Grid coordinates have this many bits below the widest cell; a cell is a prefix of them.
-_GRID_BITS = 24
-_SPLIT_BITS = 2
-_CHILDREN = 4**_SPLIT_BITS
+# The width of a tile, in search distances.
+_TILE_WIDTH = 8
+# Several blocks make a task, which evens out their sizes.
+_BLOCK_ROWS = 50_000
+# A task compares no more pairs of a point and a box of sites at a time.
+_FEW_PAIRS = 20_000
 
-# A cell is split only if its points would each meet more sites than this...
-_FEW_SITES = 24
-# ...and the comparisons outnumber the links that a split can make by this factor.
-_LINK_COST = 2
-# So few comparisons in all crowded cells together take less time than another level.
-_FEW_PAIRS = 200_000
-
-_POINTS, _SITES = Extent.named("point"), Extent.named("site")
-_POINT_CELL, _SITE_CELL = ["point_y", "point_x"], ["site_y", "site_x"]
+_SITE = ["lat", "lon", "label"]
 
 
 def nearest_within(
@@ -54,11 +39,8 @@ def nearest_within(
     the columns `on` are considered. Equal distances go to the least label. Both added columns are
     null where no site is near enough.
     """
-    on = list(on)
-    gridded_points = materialize(_on_grid(points, metres))
-    gridded_sites = _on_grid(sites.select(*on, "lat", "lon", F.col(label).alias("label")), metres)
-    levels = _descend(gridded_points, gridded_sites, metres, on)
-    with_sites = reduce(lambda a, b: a.unionByName(b), levels)
+    labelled = sites.select(*on, "lat", "lon", F.col(label).alias("label"))
+    with_sites = _with_sites(points, labelled, metres, list(on))
     distance = metres_sql("lat", "lon", "site.lat", "site.lon")
     walks = F.expr(f"transform(sites, site -> struct({distance} AS metres, site.label))")
     match = let(F.array_min(walks), lambda found: F.when(found["metres"] <= metres, found))
@@ -66,139 +48,51 @@ def nearest_within(
     return matched.select(*points.columns, F.col("label").alias(label), "metres")
 
 
-def _on_grid(rows: DataFrame, metres: float) -> DataFrame:
-    scale = 2**_GRID_BITS * METRES_PER_DEGREE / metres
-    return rows.selectExpr(
-        "*", f"floor(lat * {scale}D) AS grid_y", f"floor(lon * {scale}D) AS grid_x"
-    )
+def _with_sites(points: DataFrame, sites: DataFrame, metres: float, on: list[str]) -> DataFrame:
+    """Each point with the few `sites` that can be its nearest, as one array."""
+    place, few_pairs = [*on, "lat", "lon"], _FEW_PAIRS
 
+    def search(block: pa.Table) -> pa.Table:
+        return closest_sites(block, on, metres, few_pairs)
 
-def _in_cells(rows: DataFrame, side: str, shift: int) -> DataFrame:
-    return rows.selectExpr(
-        "*", *(f"shiftright(grid_{axis}, {shift}) AS {side}_{axis}" for axis in "yx")
+    numbered, found = materialize_with(
+        points.withColumn(POINT, F.monotonically_increasing_id()), points=F.count("*")
     )
-
-
-def _summarise(rows: DataFrame, side: str, on: list[str]) -> DataFrame:
-    """Per cell: how many rows it has, their bounds, and the longitude of the southernmost."""
-    return rows.groupBy(*on, f"{side}_y", f"{side}_x").agg(
-        F.count("*").alias(f"{side}_count"),
-        F.min_by("lon", "lat").alias(f"{side}_south_lon"),
-        *Extent.named(side).around("lat", "lon"),
+    shares = _in_shares(numbered.select(*place, POINT), sites, metres, on)
+    count = found["points"] + sites.count()
+    blocks = count // _BLOCK_ROWS + points.sparkSession.sparkContext.defaultParallelism
+    bundled = shares.withColumn("block", F.pmod("share", blocks)).drop("share")
+    by_block = partition_by_rows(bundled, count, "block").groupBy("block")
+    closest = by_block.applyInArrow(search, bundled.select(POINT, *_SITE).schema)
+
+    def by_point(rows: DataFrame) -> DataFrame:
+        return partition_by_rows(rows, found["points"], POINT)
+
+    near = by_point(closest).groupBy(POINT).agg(F.collect_list(F.struct(*_SITE)).alias("sites"))
+    return by_point(numbered).join(near.hint("merge"), POINT, "left")
+
+
+def _in_shares(points: DataFrame, sites: DataFrame, metres: float, on: list[str]) -> DataFrame:
+    """Both sides in one table, where a point has a `share` in common with each site in reach."""
+    width = _TILE_WIDTH * metres / METRES_PER_DEGREE
+    place, tile = [*on, "lat", "lon"], F.xxhash64(*on, "tile_y", "tile_x").alias("share")
+    rows, columns = cells_near(Extent.of_point("lat", "lon"), metres, width)
+    points = (
+        points.dropna(subset=place)
+        .withColumn("tile_y", F.explode(rows))
+        .withColumn("tile_x", F.explode(columns))
+        .select(*points.columns, tile)
     )
-
-
-def _with_sites(points: DataFrame, sites: DataFrame, links: DataFrame, on: list[str]) -> DataFrame:
-    """Each point with the `sites` within reach of its cell, as one array.
-
-    A cell that is not split has few of them. Its points are then never gathered or multiplied.
-    """
-    in_reach = F.expr("lat BETWEEN south AND north AND lon BETWEEN west AND east")
-    linked = links.join(sites, [*on, *_SITE_CELL]).where(in_reach)
-    cell = [*on, *_POINT_CELL]
-    near = linked.groupBy(cell).agg(F.collect_set(F.struct("lat", "lon", "label")).alias("sites"))
-    return join_lookup(points, near, cell, ["lat", "lon"], "left")
-
-
-def _descend(
-    points: DataFrame, sites: DataFrame, metres: float, on: list[str]
-) -> Iterator[DataFrame]:
-    """The points with their `sites`, level by level, down to the first without a crowded cell."""
-    crowded = None
-    for shift in range(_GRID_BITS, -1, -_SPLIT_BITS):
-        points, sites = _in_cells(points, "point", shift), _in_cells(sites, "site", shift)
-        point_cells, site_cells = _summarise(points, "point", on), _summarise(sites, "site", on)
-        if crowded is None:
-            candidates = _neighbours(point_cells, metres).join(site_cells, [*on, *_SITE_CELL])
-        else:
-            candidates = _split(_split(crowded, point_cells, "point", on), site_cells, "site", on)
-        links, found = materialize_with(
-            _prune(candidates, on, may_split=shift > 0),
-            crowded_pairs=F.expr("coalesce(sum(if(crowded, pairs, 0)), 0)"),
-        )
-        if found["crowded_pairs"] <= _FEW_PAIRS:
-            yield _with_sites(points, sites, links, on)
-            return
-        crowded = links.where("crowded").select(*on, *_POINT_CELL, *_SITE_CELL, "reach")
-        settled = _linked(points, crowded, [*on, *_POINT_CELL], "left_anti")
-        yield _with_sites(settled, sites, links.where("NOT crowded"), on)
-        points, sites = run_together(
-            points.sparkSession,
-            partial(_crowded_points, points, crowded, on),
-            partial(_crowded_sites, sites, crowded, on),
-        )
-
-
-def _linked(
-    rows: DataFrame, links: DataFrame, cell: list[str], how: str = "left_semi"
-) -> DataFrame:
-    return rows.join(measured_lookup(links.select(cell).distinct()), cell, how)
-
-
-def _crowded_points(points: DataFrame, crowded: DataFrame, on: list[str]) -> DataFrame:
-    """The points that deeper levels have to read."""
-    return materialize(_linked(points, crowded, [*on, *_POINT_CELL]).drop(*_POINT_CELL))
-
-
-def _crowded_sites(sites: DataFrame, crowded: DataFrame, on: list[str]) -> DataFrame:
-    """The sites that deeper levels have to read: one per position, as no split can part those."""
-    linked = _linked(sites, crowded, [*on, *_SITE_CELL])
-    positions = linked.groupBy("grid_y", "grid_x", "lat", "lon", *on)
-    return materialize(positions.agg(F.min("label").alias("label")))
-
-
-def _neighbours(point_cells: DataFrame, metres: float) -> DataFrame:
-    """Each of the widest point cells with every site cell that lies within `metres` of it."""
-    rows, columns = cells_near(_POINTS, metres, width=metres / METRES_PER_DEGREE)
-    return (
-        point_cells.withColumn("reach", F.lit(float(metres)))
-        .withColumn("site_y", F.explode(rows))
-        .withColumn("site_x", F.explode(columns))
-    )
-
-
-def _split(links: DataFrame, children: DataFrame, side: str, on: list[str]) -> DataFrame:
-    """Replace the cell at one end of each link by those of its children that hold rows."""
-    parents = {f"{side}_{axis}": f"parent_{axis}" for axis in "yx"}
-    with_parent = children.selectExpr(
-        "*", *(f"shiftright({cell}, {_SPLIT_BITS}) AS {name}" for cell, name in parents.items())
+    sites = (
+        sites.dropna(subset=place)
+        .selectExpr("*", f"floor(lat / {width}D) AS tile_y", f"floor(lon / {width}D) AS tile_x")
+        .select(*sites.columns, tile)
     )
-    joined = links.withColumnsRenamed(parents).join(with_parent, [*on, *parents.values()])
-    return joined.drop(*parents.values())
 
+    def split(crowd: DataFrame, others: DataFrame, spread: list[str]) -> list[DataFrame]:
+        sides = salt_hot_keys(crowd, others, ["share"], spread, TASK_ROWS)
+        return [side.withColumn("share", F.xxhash64("share", SALT)).drop(SALT) for side in sides]
 
-def _prune(candidates: DataFrame, on: list[str], may_split: bool) -> DataFrame:
-    """Tighten each point cell's `reach`, drop the links beyond it and mark the cells to split.
-
-    `reach` is a distance within which every point of the cell finds its answer. The window holds
-    one row per linked cell, not per site.
-    """
-    cell = Window.partitionBy(*on, *_POINT_CELL)
-    to_known_site = most_metres(_POINTS, Extent.of_point(_SITES.south, "site_south_lon"))
-    kept = (
-        candidates.withColumn("gap", least_metres(_POINTS, _SITES))
-        .where("gap <= reach")
-        .withColumn("reach", F.min(F.least("reach", to_known_site)).over(cell))
-        .where("gap <= reach")
-    )
-    sized = kept.withColumns(
-        {
-            "sites": F.sum("site_count").over(cell),
-            "site_children": F.expr(f"sum(least(site_count, {_CHILDREN}))").over(cell),
-        }
-    )
-    crowded = f"""{may_split} AND sites > {_FEW_SITES} AND double(point_count) * sites
-        > {_LINK_COST} * least(point_count, {_CHILDREN}) * site_children"""
-    reach_lat, reach_lon = margins(_POINTS, "reach")
-    return sized.selectExpr(
-        *on,
-        *_POINT_CELL,
-        *_SITE_CELL,
-        "reach",
-        f"{_POINTS.south} - {reach_lat} AS south",
-        f"{_POINTS.north} + {reach_lat} AS north",
-        f"{_POINTS.west} - {reach_lon} AS west",
-        f"{_POINTS.east} + {reach_lon} AS east",
-        "double(site_count) * point_count AS pairs",
-        f"{crowded} AS crowded",
-    )
+    sites, points = split(sites, points, _SITE)
+    points, sites = split(points, sites, [POINT])
+    return points.unionByName(sites, allowMissingColumns=True)

@@ -1,21 +1,37 @@
 """Shrinking or splitting hot keys before a window or a join gathers each key's rows."""
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kerbflow.functions import ColumnOrName
 from kerbflow.operators.checkpoints import materialize_with, measure, measured_lookup
 
 # A key with more rows than about this is hot.
 HOT_ROWS = 50_000
 # Such a key leaves this many rows in the sample, so one twice as large cannot be overlooked.
 _SAMPLED_HOT_ROWS = 100
+# A task that sorts or groups its rows is given about so many.
+TASK_ROWS = 250_000
 
 SALT = "kerbflow_salt"
 _WAYS = "kerbflow_ways"
 
 
+def partition_by_rows(rows: DataFrame, count: int, *keys: ColumnOrName) -> DataFrame:
+    """`rows`, of which there are about `count`, partitioned by `keys` into tasks of bounded size.
+
+    Spark sizes partitions by compressed bytes and never makes more than the session's number, so
+    narrow rows that compress well would otherwise reach a task by the million.
+    """
+    if count <= TASK_ROWS:
+        return rows.repartition(*keys)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(cores, math.ceil(count / TASK_ROWS)), *keys)
+
+
 def reduce_hot_keys(
     rows: DataFrame, key: str, reduce: Callable[[DataFrame], DataFrame], hot_rows: int = HOT_ROWS
 ) -> DataFrame:

@@ -10,7 +10,7 @@ from kerbflow.functions.distance import METRES_PER_DEGREE, Extent, cells_near, l
 from kerbflow.operators.checkpoints import materialize
 from kerbflow.operators.components import label_components
 from kerbflow.operators.nearest import nearest_within
-from kerbflow.plans.reports.series import station_stock
+from kerbflow.plans.reports.series import by_station_hour, station_stock
 
 WALK_METRES = 500.0
 HUB_LINK_METRES = 100.0
@@ -42,7 +42,7 @@ def alternatives_to_empty_stations(
     metres: float = WALK_METRES,
 ) -> DataFrame:
     """For each hour in which a station is empty, the nearest free-floating vehicle for hire."""
-    empty = station_stock(station_status).where("stock = 0").drop("stock")
+    empty = station_stock(by_station_hour(station_status)).where("stock = 0").drop("stock")
     stranded = empty.join(station_positions(station_loc), "station_id")
     for_hire = vehicle_log.where("NOT is_disabled AND NOT is_reserved")
     vehicles = for_hire.withColumn("hour", hour_number("last_updated"))

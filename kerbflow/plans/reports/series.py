@@ -11,7 +11,7 @@ from kerbflow.functions.clock import hour_number
 from kerbflow.functions.values import finite_number
 from kerbflow.operators.checkpoints import materialize
 from kerbflow.operators.runs import count_distinct_per_hour
-from kerbflow.operators.skew import reduce_hot_keys
+from kerbflow.operators.skew import partition_by_rows, reduce_hot_keys
 from kerbflow.settings import WET_CONDITIONS
 
 _STATES_STOCK = "is_renting AND number_vehicles_available >= 0"
@@ -42,6 +42,15 @@ def zone_supply(vehicle_log: DataFrame) -> DataFrame:
     return filled.groupBy("qnr", "hour").agg(F.sum("supply").alias("supply"))
 
 
+def by_station_hour(station_status: DataFrame) -> DataFrame:
+    """The same reports, in tasks of bounded size that can group them by station and hour.
+
+    Nearly every report is a group of its own, so grouping before the shuffle only takes memory.
+    """
+    keys = ("station_id", hour_number("last_updated"))
+    return partition_by_rows(station_status, station_status.count(), *keys)
+
+
 def _station_reports(station_status: DataFrame) -> DataFrame:
     return station_status.select(
         "station_id",

@@ -2,10 +2,12 @@
 
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from kerbflow import schemas
-from kerbflow.operators import nearest
+from kerbflow.operators import box_search, nearest
 from kerbflow.operators.components import label_components
 from kerbflow.plans.places.walking import hubs
 from tests.compare import assert_rows
@@ -71,6 +73,53 @@ def test_two_crowds_side_by_side_are_not_compared_pair_by_pair(spark, monkeypatc
     assert sum(compared) < 5000 * 5000 / 50
 
 
+def test_a_site_is_shuffled_once_however_dense_the_sites_are(spark):
+    def lattice(count, name):
+        position = ("47.3D + id % 997 / 1e4 AS lat", "8.4D + id % 991 / 1e4 AS lon")
+        return spark.range(count).selectExpr(*position, f"id AS {name}")
+
+    points = lattice(1000, box_search.POINT)
+    for count in (1000, 200_000):
+        shares = nearest._in_shares(points, lattice(count, "label"), 500, [])
+        sites, copies = shares.selectExpr("count(label)", f"count({box_search.POINT})").first()
+        assert sites == count and copies < 2000
+
+
+def test_crowded_tiles_are_dealt_into_shares_without_losing_a_site_or_a_point(spark, monkeypatch):
+    monkeypatch.setattr(nearest, "TASK_ROWS", 40)
+    chance = random.Random(3)
+    spots = scattered(chance, 150, 47.37, 8.53, 1e-4) * 2
+    places = scattered(chance, 200, 47.37, 8.53, 1e-4) * 2
+    sites = [(*place, number) for number, place in enumerate(places)]
+    found = nearest.nearest_within(
+        frame(spark, "lat double, lon double", [*spots, (None, 8.53)]),
+        frame(spark, "lat double, lon double, label int", [*sites, (47.37, None, -1)]),
+        500,
+        "label",
+    )
+    answers = (min((metres(*spot, *site[:2]), site[2]) for site in sites) for spot in spots)
+    expected = [(*spot, label, apart) for spot, (apart, label) in zip(spots, answers)]
+    assert_rows(found, [*expected, (None, 8.53, None, None)])
+
+
+def test_a_block_measures_few_of_the_distances_between_two_crowds(monkeypatch):
+    measured, length = [], box_search._length
+
+    def counted(vectors):
+        measured.append(len(vectors))
+        return length(vectors)
+
+    monkeypatch.setattr(box_search, "_length", counted)
+    chance = random.Random(1)
+    crowds = [scattered(chance, 20_000, lat, 8.53, 3e-5) for lat in (47.3703, 47.37)]
+    lat, lon = zip(*crowds[0], *crowds[1])
+    numbers = [*range(20_000), *[None] * 20_000]
+    block = pa.table({"lat": lat, "lon": lon, box_search.POINT: numbers, "label": numbers[::-1]})
+    found = box_search.closest_sites(block, [], 500, 20_000)
+    assert len(found[box_search.POINT].unique()) == 20_000
+    assert sum(measured) < 20_000 * 20_000 / 50
+
+
 def test_hubs_agree_with_brute_force(spark):
     chance = random.Random(2)
     chain = [(47.33, 8.45 + step * 0.0013) for step in range(120)]
