@@ -77,7 +77,7 @@ def station_hours(station_status: DataFrame) -> DataFrame:
 def station_series(station_status: DataFrame) -> DataFrame:
     """`station_hours` partitioned by station, so that work per station needs no second shuffle."""
     reports = reduce_hot_keys(_station_reports(station_status), "station_id", _one_per_hour)
-    return _one_per_hour(reports.repartition("station_id"))
+    return _one_per_hour(partition_by_rows(reports, station_status.count(), "station_id"))
 
 
 def station_stock(station_status: DataFrame) -> DataFrame:
