@@ -1,6 +1,6 @@
 """Appending the rows of one computation to several tables, each row to one of them.
 
-Filtering once per table would read and compute all rows once per table. Here a single write sorts
+Filtering once per table would read and compute all rows once per table. Here a single write deals
 them into a folder per table, and each table then takes its folders over.
 """
 
@@ -15,6 +15,7 @@ from kerbflow.functions.clock import service_date
 from kerbflow.schemas import TEXT, columns
 from kerbflow.session import run_together
 from kerbflow.sources import storage
+from kerbflow.sources.open_files import file_per_folder
 from kerbflow.sources.table_types import conform, refuse
 from kerbflow.sources.tables import Days, LoadTable, checked_load_id
 
@@ -56,6 +57,7 @@ def append_routed(
         def hand_over(number: int, table: LoadTable) -> None:
             table.adopt(replace(table, path=f"{staging}/rows/{_TARGET}={number}"), load_id, days)
 
-        typed.write.partitionBy(*folders.names).parquet(f"{staging}/rows")
+        with file_per_folder(spark):
+            typed.write.partitionBy(*folders.names).parquet(f"{staging}/rows")
         run_together(spark, *(partial(hand_over, *each) for each in enumerate(targets)))
     return load_id
