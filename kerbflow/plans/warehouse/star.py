@@ -18,6 +18,7 @@ from kerbflow.functions.values import finite_number
 from kerbflow.operators.containment import city_zones
 from kerbflow.operators.filters import filter_enabled, filter_renting, filter_vehicle_types
 from kerbflow.plans.lake.store import LakeRows
+from kerbflow.plans.reports.series import by_station_hour
 from kerbflow.settings import LIGHT_VEHICLE_TYPES
 
 
@@ -142,7 +143,7 @@ def fact_availability(lake: LakeRows, summaries: DataFrame | None = None) -> Dat
         counts = add_expired(counts, summaries)
     free_floating = counts.join(providers, "provider_id", "left")
     docked = (
-        sum_zone_hours(lake.station_status, dedup_stations(lake.station_loc))
+        sum_zone_hours(by_station_hour(lake.station_status), dedup_stations(lake.station_loc))
         .join(providers.groupBy("provider_id").agg(F.count("*").alias("versions")), "provider_id")
         .withColumn("no_of_vehicles", F.expr("no_of_vehicles * versions"))
         .join(providers, "provider_id")

@@ -18,6 +18,7 @@ from kerbflow.functions.clock import service_date
 from kerbflow.operators.filters import filter_service_days
 from kerbflow.schemas import DATE, TEXT, columns
 from kerbflow.sources import storage
+from kerbflow.sources.open_files import file_per_folder
 from kerbflow.sources.table_types import TableDefinition, conform
 from kerbflow.sources.write_log import WriteLog
 
@@ -121,7 +122,8 @@ class Table:
         if outdated:
             typed = typed.observe(written, F.collect_set(F.struct(*keys)).alias("parts"))
         writer = typed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(*keys).parquet(self.path)
+        with file_per_folder(typed.sparkSession):
+            writer.partitionBy(*keys).parquet(self.path)
         for part in set(outdated) - set(map(tuple, written.get["parts"])) if outdated else ():
             folder = f"{self.path}/{self.folder_of(part)}"
             self._scan(self.schema, []).write.mode("overwrite").parquet(folder)

@@ -51,3 +51,9 @@ def test_the_setting_lasts_until_the_last_write_ends_and_yields_to_the_session(s
     with file_per_folder(spark):
         assert spark.conf.get(OPEN_FILES_SETTING) == "0"
     assert spark.conf.get(OPEN_FILES_SETTING, None) == "0"
+
+
+def test_a_load_is_written_as_it_comes(spark, tmp_path):
+    table = table_at(spark, tmp_path)
+    table.append(readings(spark, tmp_path))
+    assert (table.read().count(), len(table.days())) == (COUNT, 3)
