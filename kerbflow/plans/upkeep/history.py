@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from kerbflow.functions import clock
 from kerbflow.operators.containment import ZoneIndex
 from kerbflow.operators.filters import drop_unzoned, filter_enabled
+from kerbflow.operators.skew import partition_by_rows
 from kerbflow.settings import LAKE_OFFSET_HOURS, LEGACY_OFFSET_HOURS
 from kerbflow.sources.tables import Days, LoadTable, new_load_id
 
@@ -20,11 +21,15 @@ def migrate_legacy(legacy_log: DataFrame, zones: ZoneIndex, vehicle_log: LoadTab
     """
     on_lake_clock = clock.add_hours("last_updated", LAKE_OFFSET_HOURS - LEGACY_OFFSET_HOURS)
     sightings = legacy_log.where("vehicle_id IS NOT NULL").withColumn("last_updated", on_lake_clock)
-    days = sightings.select(clock.service_date("last_updated").alias("day")).distinct().collect()
-    hour = clock.hour_number("last_updated").alias("hour")
-    stored = vehicle_log.read([row.day for row in days]).select("vehicle_id", hour).distinct()
-    offered = sightings.distinct().select("*", hour)
-    missing = offered.join(stored, ["vehicle_id", "hour"], "left_anti")
+    per_day = dict(sightings.groupBy(clock.service_date("last_updated")).count().collect())
+    hour, key = clock.hour_number("last_updated").alias("hour"), ["vehicle_id", "hour"]
+    stored = vehicle_log.read(list(per_day)).select("vehicle_id", hour).dropna()
+    count = sum(per_day.values()) + stored.count()
+
+    def unique(rows: DataFrame) -> DataFrame:
+        return partition_by_rows(rows, count, *key).distinct()
+
+    missing = unique(sightings.select("*", hour)).join(unique(stored), key, "left_anti")
     zoned = drop_unzoned(zones.assign(missing))
     vehicle_log.append(zoned, _MIGRATED + new_load_id(), rebalance=True)
 

@@ -1,6 +1,7 @@
 import pytest
 
 from kerbflow import schemas
+from kerbflow.operators import skew
 from kerbflow.operators.containment import ZoneIndex
 from kerbflow.plans.lake.store import Lake
 from kerbflow.plans.quality import quarantine
@@ -49,6 +50,24 @@ def test_a_late_sighting_moves_first_seen_but_not_the_position(spark, tmp_path):
     assert_rows(state, [(47.4, hour(5), hour(1))])
 
 
+def test_a_large_migration_is_compared_in_bounded_tasks(spark, tmp_path, awkward_data, monkeypatch):
+    source, table = Lake(spark, awkward_data), Lake(spark, str(tmp_path)).vehicle_log
+    zones = ZoneIndex.of_features(Landing(spark, awkward_data).zone_features())
+    table.append(source.vehicle_log.read())
+    legacy = source.legacy_log.read().where("vehicle_id IS NOT NULL")
+    tasks, assign = [], ZoneIndex.assign
+
+    def counting_tasks(index, missing):
+        tasks.append(missing.rdd.getNumPartitions())
+        return assign(index, missing)
+
+    monkeypatch.setattr(skew, "TASK_ROWS", legacy.count() // 20)
+    monkeypatch.setattr(ZoneIndex, "assign", counting_tasks)
+    history.migrate_legacy(legacy, zones, table)
+    assert tasks[0] >= 20
+    assert_as_defined(history.migration_counts(table), "legacy_migration", awkward_data)
+
+
 def test_migrating_twice_adds_nothing_and_rewrites_no_file(spark, tmp_path, awkward_data):
     source, table = Lake(spark, awkward_data), Lake(spark, str(tmp_path)).vehicle_log
     zones = ZoneIndex.of_features(Landing(spark, awkward_data).zone_features())
