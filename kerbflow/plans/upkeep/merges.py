@@ -5,6 +5,8 @@ On its first run a job starts the table from the lake. Every run then merges the
 
 from pyspark.sql import DataFrame
 
+from kerbflow import schemas
+from kerbflow.operators.checkpoints import materialize
 from kerbflow.plans.lake.jobs import Lookups
 from kerbflow.plans.lake.store import Lake
 from kerbflow.plans.lake.transforms import zoned_stations
@@ -38,7 +40,8 @@ def merge_vehicle_states(landing: Landing, lake: Lake, path: str) -> DataFrame:
     states = VehicleStates(lake.spark, path)
     if not states.table.is_written():
         states.merge(lake.vehicle_log.read())
-    states.merge(feeds.scan_sightings(landing.vehicles(), LAKE_OFFSET_HOURS))
+    polled = feeds.scan_sightings(landing.vehicles(), LAKE_OFFSET_HOURS)
+    states.merge(materialize(polled.select(schemas.LEGACY_LOG.names)))
     return states.table.read()
 
 

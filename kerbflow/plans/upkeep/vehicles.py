@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from kerbflow import schemas
 from kerbflow.functions.clock import since_epoch
 from kerbflow.functions.values import nulls_last
+from kerbflow.operators.checkpoints import materialize, measured_lookup
 from kerbflow.sources.tables import SnapshotTable
 
 STATE = schemas.columns(schemas.LEGACY_LOG, first_seen=schemas.TIME)
@@ -21,11 +22,10 @@ class VehicleStates:
         """Fold sightings into the table.
 
         Stored rows and new ones go through the same minimum, so neither their order nor repeats
-        matter, a late sighting never replaces a newer one, and each task sends on at most one row
-        per vehicle.
+        matter, and a late sighting never replaces a newer one. `sightings` is read twice.
         """
         usable = sightings.where("vehicle_id IS NOT NULL AND lat IS NOT NULL AND lon IS NOT NULL")
-        arriving = usable.withColumn("first_seen", F.col("last_updated")).to(STATE)
+        arriving = _contenders(usable.to(schemas.LEGACY_LOG))
         newest_first = nulls_last("age", "lat", "lon", "provider_id", "is_disabled", "is_reserved")
         merged = (
             self.table.read()
@@ -39,3 +39,20 @@ class VehicleStates:
             )
         )
         self.table.replace(merged.select("vehicle_id", "latest.*", "last_updated", "first_seen"))
+
+
+def _contenders(sightings: DataFrame) -> DataFrame:
+    """Each vehicle's sightings at its latest time, and one without a position for `first_seen`.
+
+    To pick whole rows Spark sorts all that a task holds, whereas finding the times takes one entry
+    per vehicle. A sighting that only shares its hash with a latest one loses to that later.
+    """
+    times = materialize(
+        sightings.groupBy("vehicle_id").agg(
+            F.max("last_updated").alias("last_updated"), F.min("last_updated").alias("first_seen")
+        )
+    )
+    stamp = F.xxhash64("vehicle_id", "last_updated").alias("stamp")
+    wanted = measured_lookup(times.select(stamp))
+    latest = sightings.select("*", stamp).join(wanted, "stamp", "left_semi").drop("stamp")
+    return latest.unionByName(times, allowMissingColumns=True)

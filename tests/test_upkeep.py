@@ -5,7 +5,7 @@ from kerbflow.operators import skew
 from kerbflow.operators.containment import ZoneIndex
 from kerbflow.plans.lake.store import Lake
 from kerbflow.plans.quality import quarantine
-from kerbflow.plans.upkeep import history, merges
+from kerbflow.plans.upkeep import history, merges, vehicles
 from kerbflow.plans.upkeep.stations import StationRegister
 from kerbflow.plans.upkeep.vehicles import VehicleStates
 from kerbflow.sources.landing import Landing
@@ -50,6 +50,17 @@ def test_a_late_sighting_moves_first_seen_but_not_the_position(spark, tmp_path):
     assert_rows(state, [(47.4, hour(5), hour(1))])
 
 
+def test_only_the_latest_sightings_of_a_vehicle_are_sorted(spark, tmp_path):
+    rows = [sighting("v", hour(time), lat=47.3) for time in range(200)]
+    rows += [sighting("v", hour(200), lon=lon) for lon in (8.54, 8.52)]
+    log = frame(spark, schemas.VEHICLE_LOG, rows)
+    assert_rows(vehicles._contenders(log).select("lon"), [(8.52,), (8.54,), (None,)])
+    states = VehicleStates(spark, str(tmp_path))
+    states.merge(log)
+    state = states.table.read().select("lat", "lon", "last_updated", "first_seen")
+    assert_rows(state, [(47.37, 8.52, hour(200), hour(0))])
+
+
 def test_a_large_migration_is_compared_in_bounded_tasks(spark, tmp_path, awkward_data, monkeypatch):
     source, table = Lake(spark, awkward_data), Lake(spark, str(tmp_path)).vehicle_log
     zones = ZoneIndex.of_features(Landing(spark, awkward_data).zone_features())
