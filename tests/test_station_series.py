@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from kerbflow.functions.clock import hour_start
 from kerbflow.plans.models.stations import _risk_examples
+from kerbflow.plans.reports.stations import turnover
 
 
 def reports(spark, stations, hours):
@@ -22,3 +23,8 @@ def per_task(rows, value):
 def test_risk_examples_are_made_in_bounded_tasks(spark):
     sizes = per_task(_risk_examples(reports(spark, 30_000, 100), 3), F.count("*"))
     assert sum(sizes) == 30_000 * 100 and max(sizes) < 300_000
+
+
+def test_turnover_is_found_in_bounded_tasks(spark):
+    sizes = per_task(turnover(reports(spark, 30_000, 100)), F.sum("compared_hours"))
+    assert sum(sizes) == 30_000 * 99 and max(sizes) < 300_000
