@@ -5,6 +5,7 @@ import time
 import pytest
 
 from kerbflow.schemas import LONG, TIME, columns
+from kerbflow.sources.namespace import Namespace
 from kerbflow.sources.open_files import OPEN_FILES_SETTING, file_per_folder
 from kerbflow.sources.routing import append_routed
 from kerbflow.sources.tables import LoadTable
@@ -57,3 +58,11 @@ def test_a_load_is_written_as_it_comes(spark, tmp_path):
     table = table_at(spark, tmp_path)
     table.append(readings(spark, tmp_path))
     assert (table.read().count(), len(table.days())) == (COUNT, 3)
+
+
+def test_a_load_by_name_is_written_as_it_comes(spark, tmp_path):
+    table_at(spark, tmp_path / "readings.parquet").create()
+    named = Namespace(spark, str(tmp_path), "unsorted")
+    named.publish()
+    named.load("readings", readings(spark, tmp_path))
+    assert named.read("readings").count() == COUNT
