@@ -15,6 +15,10 @@ HOT_ROWS = 50_000
 _SAMPLED_HOT_ROWS = 100
 # A task that sorts or groups its rows is given about so many.
 TASK_ROWS = 250_000
+# It is given up to so many times more if that keeps the shuffle within the setting below.
+_STRETCH = 8
+# The most partitions for which Spark streams rows straight into its shuffle files.
+_STREAMED_SETTING = "spark.shuffle.sort.bypassMergeThreshold"
 
 SALT = "kerbflow_salt"
 _WAYS = "kerbflow_ways"
@@ -25,11 +29,17 @@ def partition_by_rows(rows: DataFrame, count: int, *keys: ColumnOrName) -> DataF
 
     Spark sizes partitions by compressed bytes and never makes more than the session's number, so
     narrow rows that compress well would otherwise reach a task by the million.
+
+    Too many partitions cost memory as well: beyond `_STREAMED_SETTING`, each task that reads the
+    rows buffers its whole split, uncompressed. Somewhat larger partitions take far less than that.
     """
     if count <= TASK_ROWS:
         return rows.repartition(*keys)
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(max(cores, math.ceil(count / TASK_ROWS)), *keys)
+    context, tasks = rows.sparkSession.sparkContext, math.ceil(count / TASK_ROWS)
+    streamed = int(context.getConf().get(_STREAMED_SETTING, "200"))
+    if tasks <= streamed * _STRETCH:
+        tasks = min(tasks, streamed)
+    return rows.repartition(max(context.defaultParallelism, tasks), *keys)
 
 
 def reduce_hot_keys(

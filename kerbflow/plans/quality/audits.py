@@ -10,7 +10,7 @@ from kerbflow.functions.clock import hour_number, hour_start
 from kerbflow.functions.values import sum_or_zero
 from kerbflow.operators.runs import gaps_between, run_columns
 from kerbflow.plans.lake.store import LakeRows
-from kerbflow.plans.reports.series import hourly_supply, station_hours
+from kerbflow.plans.reports.series import hourly_supply, station_series
 
 # For each dimension, the fact's column and the dimension's own name for it.
 _KEYS = {
@@ -76,7 +76,7 @@ def overcount(fact: DataFrame, lake: LakeRows) -> DataFrame:
     free_floating = hourly_supply(lake.vehicle_log).withColumnRenamed("supply", "free_vehicles")
     known = lake.station_loc.selectExpr("station_id", "true AS is_known").distinct()
     docked = (
-        station_hours(lake.station_status)
+        station_series(lake.station_status)
         .join(known, "station_id", "left")
         .selectExpr("hour", "if(is_known, stock, 0) AS station_vehicles")
     )

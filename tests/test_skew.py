@@ -6,7 +6,13 @@ import pytest
 
 from kerbflow.catalog import all_queries
 from kerbflow.operators.checkpoints import BROADCAST_LIMIT_SETTING
-from kerbflow.operators.skew import SALT, distinct_and_hot_keys, reduce_hot_keys, salt_hot_keys
+from kerbflow.operators.skew import (
+    SALT,
+    distinct_and_hot_keys,
+    partition_by_rows,
+    reduce_hot_keys,
+    salt_hot_keys,
+)
 from kerbflow.plans.movement import queries, steps, trips
 from kerbflow.plans.reports import stations
 from tests.compare import assert_as_defined, assert_rows
@@ -16,6 +22,12 @@ from tests.samples import frame
 EASILY_HOT = partial(reduce_hot_keys, hot_rows=220)
 
 
+@pytest.mark.parametrize(("millions", "tasks"), [(35, 140), (210, 200), (400, 200), (401, 1604)])
+def test_a_shuffle_is_streamed_while_its_tasks_stay_bounded(spark, millions, tasks):
+    rows = partition_by_rows(spark.range(3, numPartitions=1), millions * 1_000_000, "id")
+    assert rows.rdd.getNumPartitions() == max(tasks, spark.sparkContext.defaultParallelism)
+
+
 def test_only_hot_keys_are_reduced(spark):
     rows = frame(spark, "key string", [("hot",)] * 900 + [("cold",)] * 3 + [(None,)] * 2)
     reduced = reduce_hot_keys(rows, "key", lambda hot: hot.distinct(), hot_rows=300)

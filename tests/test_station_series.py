@@ -1,10 +1,28 @@
 """Work per station stays in tasks of bounded size as the stations multiply."""
 
+import re
+
+import pytest
 from pyspark.sql import functions as F
 
+from kerbflow.catalog import all_queries
 from kerbflow.functions.clock import hour_start
+from kerbflow.operators import skew
+from kerbflow.plans.lake.store import Lake
 from kerbflow.plans.models.stations import _risk_examples
 from kerbflow.plans.reports.stations import turnover
+from tests.compare import assert_as_defined, plan_of
+
+MANY_TASKS = 20
+
+
+@pytest.fixture
+def outgrown_lake(spark, settings, monkeypatch, awkward_data):
+    """A lake whose reports fill `MANY_TASKS` tasks, and whose stations cannot be broadcast."""
+    lake = Lake(spark, awkward_data)
+    settings("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr(skew, "TASK_ROWS", lake.station_status.read().count() // MANY_TASKS)
+    return lake
 
 
 def reports(spark, stations, hours):
@@ -20,6 +38,12 @@ def per_task(rows, value):
     return [row[1] for row in rows.groupBy(F.spark_partition_id()).agg(value).collect()]
 
 
+def tasks_by_station(rows):
+    """The number of tasks after each shuffle by station alone."""
+    shuffles = re.findall(r"hashpartitioning\(station_id#\d+, (\d+)\)", plan_of(rows))
+    return list(map(int, shuffles))
+
+
 def test_risk_examples_are_made_in_bounded_tasks(spark):
     sizes = per_task(_risk_examples(reports(spark, 30_000, 100), 3), F.count("*"))
     assert sum(sizes) == 30_000 * 100 and max(sizes) < 300_000
@@ -28,3 +52,13 @@ def test_risk_examples_are_made_in_bounded_tasks(spark):
 def test_turnover_is_found_in_bounded_tasks(spark):
     sizes = per_task(turnover(reports(spark, 30_000, 100)), F.sum("compared_hours"))
     assert sum(sizes) == 30_000 * 99 and max(sizes) < 300_000
+
+
+@pytest.mark.parametrize(
+    "name", ["station_turnover", "station_reliability", "fact_overcount_audit"]
+)
+def test_more_reports_make_more_tasks_for_hourly_stocks(spark, outgrown_lake, name):
+    rows = all_queries()[name](spark, outgrown_lake.root)
+    assert max(tasks_by_station(rows)) >= MANY_TASKS
+    assert not re.search(r"hashpartitioning\(station_id#\d+, hour#", plan_of(rows))
+    assert_as_defined(rows, name, outgrown_lake.root)
