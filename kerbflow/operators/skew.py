@@ -58,6 +58,19 @@ def reduce_hot_keys(
     return reduce_keys(rows, hot if found["keys"] else None, reduce)
 
 
+def reduce_by_key(
+    rows: DataFrame, count: int, key: str, reduce: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """What `reduce` makes of about `count` rows, partitioned by `key` into tasks of bounded size.
+
+    A window or join on that key then runs in the same tasks. `reduce` must accept its own result,
+    since hot keys pass through it twice.
+    """
+    if count > TASK_ROWS:
+        rows = reduce_hot_keys(rows, key, reduce)
+    return reduce(partition_by_rows(rows, count, key))
+
+
 def distinct_and_hot_keys(
     rows: DataFrame, columns: Sequence[str], key: str, hot_rows: int = HOT_ROWS
 ) -> tuple[DataFrame, DataFrame | None]:

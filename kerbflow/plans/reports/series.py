@@ -11,7 +11,7 @@ from kerbflow.functions.clock import hour_number
 from kerbflow.functions.values import finite_number
 from kerbflow.operators.checkpoints import materialize
 from kerbflow.operators.runs import count_distinct_per_hour
-from kerbflow.operators.skew import partition_by_rows, reduce_hot_keys
+from kerbflow.operators.skew import partition_by_rows, reduce_by_key
 from kerbflow.settings import WET_CONDITIONS
 
 _STATES_STOCK = "is_renting AND number_vehicles_available >= 0"
@@ -76,8 +76,8 @@ def station_hours(station_status: DataFrame) -> DataFrame:
 
 def station_series(station_status: DataFrame) -> DataFrame:
     """`station_hours` partitioned by station, so that work per station needs no second shuffle."""
-    reports = reduce_hot_keys(_station_reports(station_status), "station_id", _one_per_hour)
-    return _one_per_hour(partition_by_rows(reports, station_status.count(), "station_id"))
+    reports = _station_reports(station_status)
+    return reduce_by_key(reports, station_status.count(), "station_id", _one_per_hour)
 
 
 def station_stock(station_status: DataFrame) -> DataFrame:

@@ -17,8 +17,8 @@ from kerbflow.functions.clock import calendar_parts, hour_number, hour_start
 from kerbflow.functions.values import finite_number
 from kerbflow.operators.containment import city_zones
 from kerbflow.operators.filters import filter_enabled, filter_renting, filter_vehicle_types
+from kerbflow.operators.skew import reduce_by_key
 from kerbflow.plans.lake.store import LakeRows
-from kerbflow.plans.reports.series import by_station_hour
 from kerbflow.settings import LIGHT_VEHICLE_TYPES
 
 
@@ -73,16 +73,23 @@ def count_free_floating(vehicle_log: DataFrame) -> DataFrame:
 
 
 def sum_station_hours(station_status: DataFrame) -> DataFrame:
-    """Reports and vehicles of each renting station per `hour`. Every poll in an hour counts."""
-    return (
-        filter_renting(station_status)
-        .groupBy("station_id", hour_number("last_updated").alias("hour"))
-        .agg(
-            F.count("*").alias("reports"),
-            F.sum("number_vehicles_available").alias("no_of_vehicles"),
-        )
+    """Reports and vehicles of each renting station per `hour`. Every poll in an hour counts.
+
+    The sums lie in bounded tasks by station, and stay there for a join with any number of stations.
+    """
+    reports = filter_renting(station_status).select(
+        "station_id",
+        hour_number("last_updated").alias("hour"),
+        F.expr("1L AS reports"),
+        F.col("number_vehicles_available").alias("no_of_vehicles"),
     )
 
+    def add_up(rows: DataFrame) -> DataFrame:
+        sums = (F.sum(name).alias(name) for name in ("reports", "no_of_vehicles"))
+        return rows.groupBy("station_id", "hour").agg(*sums)
+
+    return reduce_by_key(reports, station_status.count(), "station_id", add_up)
+
 
 def join_station_providers(station_loc: DataFrame, providers: DataFrame) -> DataFrame:
     """Each distinct version of a scooter or bike station, with each version of its provider."""
@@ -143,7 +150,7 @@ def fact_availability(lake: LakeRows, summaries: DataFrame | None = None) -> Dat
         counts = add_expired(counts, summaries)
     free_floating = counts.join(providers, "provider_id", "left")
     docked = (
-        sum_zone_hours(by_station_hour(lake.station_status), dedup_stations(lake.station_loc))
+        sum_zone_hours(lake.station_status, dedup_stations(lake.station_loc))
         .join(providers.groupBy("provider_id").agg(F.count("*").alias("versions")), "provider_id")
         .withColumn("no_of_vehicles", F.expr("no_of_vehicles * versions"))
         .join(providers, "provider_id")

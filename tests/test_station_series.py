@@ -11,7 +11,8 @@ from kerbflow.operators import skew
 from kerbflow.plans.lake.store import Lake
 from kerbflow.plans.models.stations import _risk_examples
 from kerbflow.plans.reports.stations import turnover
-from tests.compare import assert_as_defined, plan_of
+from kerbflow.plans.warehouse import star
+from tests.compare import assert_as_defined, assert_rows, plan_of
 
 MANY_TASKS = 20
 
@@ -62,3 +63,24 @@ def test_more_reports_make_more_tasks_for_hourly_stocks(spark, outgrown_lake, na
     assert max(tasks_by_station(rows)) >= MANY_TASKS
     assert not re.search(r"hashpartitioning\(station_id#\d+, hour#", plan_of(rows))
     assert_as_defined(rows, name, outgrown_lake.root)
+
+
+def test_station_hours_are_summed_and_joined_in_bounded_tasks(spark, settings):
+    settings("spark.sql.autoBroadcastJoinThreshold", "-1")
+    stations = spark.range(30_000).selectExpr("string(id) AS station_id")
+    joined = star.sum_station_hours(reports(spark, 30_000, 100)).join(stations, "station_id")
+    sizes = per_task(joined, F.sum("reports"))
+    assert sum(sizes) == 30_000 * 100 and max(sizes) < 300_000
+
+
+def test_facts_keep_their_tasks_when_stations_cannot_be_broadcast(outgrown_lake):
+    facts = star.fact_availability(outgrown_lake.rows())
+    assert min(tasks_by_station(facts)) >= MANY_TASKS
+    assert_as_defined(facts, "fact_availability", outgrown_lake.root)
+
+
+def test_a_station_that_floods_the_feed_is_summed_whole(spark):
+    flood = reports(spark, 150_000, 2).withColumn("station_id", F.lit("flood"))
+    sums = star.sum_station_hours(flood.union(reports(spark, 1, 2)))
+    flooded = [("flood", 0, 150_000, 0), ("flood", 1, 150_000, 150_000)]
+    assert_rows(sums, [*flooded, ("0", 0, 1, 0), ("0", 1, 1, 1)])
