@@ -34,6 +34,13 @@ def test_only_hot_keys_are_reduced(spark):
     assert_rows(reduced.groupBy("key").count(), [("hot", 1), ("cold", 3), (None, 2)])
 
 
+def test_the_same_rows_give_the_same_hot_keys(spark):
+    # Every key lies right at the limit, so the sample alone decides which ones are hot.
+    rows = spark.range(60 * 300).selectExpr("id % 60 AS key")
+    reduced = partial(reduce_hot_keys, rows, "key", lambda hot: hot.distinct(), hot_rows=300)
+    assert_rows(reduced().groupBy("key").count(), reduced().groupBy("key").count())
+
+
 def test_one_pass_gives_every_distinct_value_and_only_the_hot_keys(spark):
     keyed = [("hot", 1)] * 900 + [("cold", 2), ("cold", None)] + [(None, 3)] * 900
     rows = frame(spark, "key string, value long", keyed)
